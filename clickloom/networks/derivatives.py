@@ -1,0 +1,164 @@
+"""Array operations that know their derivative, so that each formula is written only once.
+
+On plain arrays they are plain numpy. On ``Tracked`` arrays they also note how to pass a gradient
+back, and ``backward`` replays those notes in reverse.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+
+
+class Tracked:
+    """An array whose gradient is wanted, or that was computed from one."""
+
+    __array_ufunc__ = None
+
+    def __init__(self, value: np.ndarray, tape: list, sources: Sequence[tuple[Tracked, Callable]] = ()):
+        self.value, self.shape, self.tape, self.sources = value, value.shape, tape, sources
+        self.gradient: np.ndarray | None = None
+        tape.append(self)
+
+    def __add__(self, other):
+        return _result(self.value + plain(other), (self, lambda g: g), (other, lambda g: g))
+
+    def __sub__(self, other):
+        return _result(self.value - plain(other), (self, lambda g: g), (other, np.negative))
+
+    def __rsub__(self, other):
+        return _result(other - self.value, (self, np.negative))
+
+    def __mul__(self, other):
+        return _result(self.value * plain(other), (self, lambda g: g * plain(other)), (other, lambda g: g * self.value))
+
+    __radd__, __rmul__ = __add__, __mul__
+
+    def __pow__(self, power: float):
+        return _result(self.value**power, (self, lambda g: g * power * self.value ** (power - 1)))
+
+    def __getitem__(self, index):
+        """Select entries; ``index`` must not name any entry twice (see ``take``)."""
+
+        def scatter(g):
+            full = np.zeros_like(self.value)
+            full[index] = g
+            return full
+
+        return _result(self.value[index], (self, scatter))
+
+    def reshape(self, *shape: int):
+        """As in numpy."""
+        return _result(self.value.reshape(shape), (self, lambda g: g.reshape(self.shape)))
+
+    def swapaxes(self, first: int, second: int):
+        """As in numpy."""
+        return _result(self.value.swapaxes(first, second), (self, lambda g: g.swapaxes(first, second)))
+
+    def sum(self, axis: int | None = None, keepdims: bool = False):
+        """As in numpy."""
+        kept = self.value.sum(axis, keepdims=True)
+        total = kept if keepdims else kept.squeeze(axis)
+        return _result(total, (self, lambda g: np.broadcast_to(g.reshape(kept.shape), self.shape)))
+
+
+Array = np.ndarray | Tracked
+
+
+def plain(x: Array) -> np.ndarray:
+    """The numbers of an array, tracked or not."""
+    return x.value if isinstance(x, Tracked) else x
+
+
+def _result(value: np.ndarray, *sources: tuple[Array, Callable]) -> Array:
+    tracked = [source for source in sources if isinstance(source[0], Tracked)]
+    return Tracked(value, tracked[0][0].tape, tracked) if tracked else value
+
+
+def backward(loss: Tracked) -> None:
+    """Set ``gradient`` on every tracked array that the loss depends on."""
+    loss.gradient = np.ones_like(loss.value)
+    while loss.tape:
+        step = loss.tape.pop()
+        if step.gradient is None:
+            continue
+        for source, derivative in step.sources:
+            part = derivative(step.gradient)
+            if part.shape != source.shape:
+                padded = (1,) * (part.ndim - len(source.shape)) + source.shape
+                part = part.sum(tuple(axis for axis, size in enumerate(padded) if size == 1)).reshape(source.shape)
+            source.gradient = part if source.gradient is None else source.gradient + part
+
+
+def matmul(left: Array, right: Array) -> Array:
+    """A matrix product; a stack times one matrix runs as a single BLAS call."""
+    if len(left.shape) > 2 and len(right.shape) == 2:
+        return matmul(left.reshape(-1, left.shape[-1]), right).reshape(*left.shape[:-1], right.shape[1])
+    a, b = plain(left), plain(right)
+    return _result(a @ b, (left, lambda g: g @ b.swapaxes(-1, -2)), (right, lambda g: a.swapaxes(-1, -2) @ g))
+
+
+def concat(parts: Sequence[Array], axis: int = -1) -> Array:
+    """Arrays joined end to end."""
+    if len(parts) == 1:
+        return parts[0]
+    joined = np.concatenate([plain(part) for part in parts], axis)
+    ends = np.cumsum([part.shape[axis] for part in parts])
+    lead = (slice(None),) * (axis % joined.ndim)
+    spans = [(*lead, slice(end - part.shape[axis], end)) for part, end in zip(parts, ends)]
+    return _result(joined, *((part, lambda g, span=span: g[span]) for part, span in zip(parts, spans)))
+
+
+def take(x: Array, index: np.ndarray) -> Array:
+    """The entries ``index`` along the last axis but one, repeats allowed."""
+    return _result(plain(x).take(index, -2), (x, lambda g: np.eye(x.shape[-2], dtype=g.dtype)[:, index] @ g))
+
+
+def largest(x: Array, count: int, axis: int) -> Array:
+    """The ``count`` largest entries along an axis, descending."""
+    if not isinstance(x, Tracked):
+        return np.sort(x, axis).take(range(-1, -count - 1, -1), axis)
+    order = np.argsort(-x.value, axis).take(range(count), axis)
+    index = list(np.indices(order.shape, sparse=True))
+    index[axis] = order
+    return x[tuple(index)]
+
+
+def relu(x: Array) -> Array:
+    """``max(0, x)``, with slope 0 at 0."""
+    y = np.maximum(plain(x), 0)
+    return _result(y, (x, lambda g: g * (y > 0)))
+
+
+def tanh(x: Array) -> Array:
+    """The hyperbolic tangent."""
+    y = np.tanh(plain(x))
+    return _result(y, (x, lambda g: g * (1 - y * y)))
+
+
+def sigmoid(x: Array) -> Array:
+    """The probability that a logit stands for."""
+    with np.errstate(over="ignore"):
+        y = 1 / (1 + np.exp(-plain(x)))
+    return _result(y, (x, lambda g: g * y * (1 - y)))
+
+
+def softplus(x: Array) -> Array:
+    """``ln(1 + e^x)``, without overflow."""
+    return _result(np.logaddexp(plain(x), 0), (x, lambda g: g * sigmoid(plain(x))))
+
+
+def log(x: Array) -> Array:
+    """The natural logarithm."""
+    return _result(np.log(plain(x)), (x, lambda g: g / plain(x)))
+
+
+def softmax(x: Array, mask: np.ndarray | None = None) -> Array:
+    """Shares along the last axis; masked-out entries get 0, also where all of them are."""
+    scores = plain(x) if mask is None else np.where(mask, plain(x), -np.inf)
+    limits = np.finfo(scores.dtype)
+    y = scores - scores.max(-1, keepdims=True, initial=limits.min)
+    np.exp(y, out=y)
+    y /= np.maximum(y.sum(-1, keepdims=True), limits.tiny)
+    return _result(y, (x, lambda g: y * (g - (g * y).sum(-1, keepdims=True))))

@@ -1,0 +1,209 @@
+"""What one task does with one block of examples: gradients, and a pass of minibatch updates."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from clickloom.features import Embedded, of_kind
+from clickloom.model import Model
+from clickloom.networks import derivatives as d
+from clickloom.networks.layers import Layers
+from clickloom.operators.blocks import KEY, Examples, Vectors, row_width, to_lists
+
+# Layers and the loss travel as rows of these pseudo tables, so one aggregation merges everything.
+LAYER_ROWS, LOSS_ROW = "#layers", "#loss"
+
+
+@dataclass(frozen=True)
+class Settings:
+    """How a model is trained: Adagrad on the summed loss of each minibatch.
+
+    Attributes:
+        epochs: How often every training row is seen, at most.
+        batch_size: Rows per update; a small block uses smaller batches to get enough updates.
+        linear_rate: The learning rate of the linear term.
+        embedding_rate: The learning rate of embeddings.
+        layer_rate: The learning rate of all other layers.
+        initial_squares: What each parameter's sum of squared gradients starts from.
+        l2: The penalty on squared weights and embeddings, applied where a batch uses them.
+        layer_l2: The penalty on squared layer parameters.
+        initial_spread: The standard deviation of new embeddings.
+        prior_mass: How many occurrences a token's present row weighs when blocks' results are merged.
+        patience: Stop after so many epochs in a row without a new lowest validation loss.
+        remeasure: Report training loss as measured after each epoch, not as met during it.
+    """
+
+    epochs: int = 2
+    batch_size: int = 256
+    linear_rate: float = 0.05
+    embedding_rate: float = 0.05
+    layer_rate: float = 0.02
+    initial_squares: float = 1.0
+    l2: float = 1e-5
+    layer_l2: float = 0.0
+    initial_spread: float = 0.01
+    prior_mass: float = 8.0
+    seed: int = 1024
+    patience: int | None = None
+    remeasure: bool = False
+
+    def __post_init__(self):
+        if min(self.epochs, self.batch_size, self.initial_squares, self.prior_mass) <= 0:
+            raise ValueError("epochs, batch_size, initial_squares and prior_mass must be positive")
+
+
+@dataclass(frozen=True)
+class FlatLayers:
+    """The trainable layers as one long vector, cut into rows of ``width`` numbers."""
+
+    shapes: dict[tuple[str, str], tuple[int, ...]]
+    width: int
+
+    @classmethod
+    def of(cls, model: Model, layers: Layers, frozen: Sequence[str] = ()) -> FlatLayers:
+        """The layout of all layers but those whose name starts with one of ``frozen``."""
+        shapes = {key: value.shape for key, value in sorted(layers.items()) if not key[0].startswith(tuple(frozen))}
+        return cls(shapes, max(row_width(model.features), 16))
+
+    def flatten(self, layers: dict, dtype: type) -> np.ndarray:
+        """The vector of the given arrays or constants; a missing one counts as 0."""
+        size = sum(map(math.prod, self.shapes.values()))
+        flat = np.zeros(size + -size % self.width, dtype)
+        for key, view in self.views(flat).items():
+            if layers.get(key) is not None:
+                view[...] = layers[key]
+        return flat
+
+    def views(self, flat: np.ndarray) -> Layers:
+        """The layers as views of the vector."""
+        ends = np.cumsum([math.prod(shape) for shape in self.shapes.values()], dtype=int)
+        return {key: part.reshape(shape) for (key, shape), part in zip(self.shapes.items(), np.split(flat, ends))}
+
+    def from_rows(self, rows: pa.Table, column: str) -> np.ndarray:
+        """The vector that ``pseudo_rows`` cut up."""
+        rows = rows.filter(pc.equal(rows["table_name"], LAYER_ROWS))
+        return pc.list_flatten(rows[column].take(pc.sort_indices(rows["token"].cast(pa.int64())))).to_numpy()
+
+
+def pseudo_rows(table_name: str, count: int) -> pa.Table:
+    """The keys of ``count`` rows of a pseudo table."""
+    return pa.table([pa.repeat(table_name, count), pa.array(np.arange(count)).cast(pa.string())], KEY)
+
+
+def with_columns(keys: pa.Table, **columns: np.ndarray) -> pa.Table:
+    """Rows of the given keys and array columns."""
+    return pa.table([*keys.columns, *map(to_lists, columns.values())], [*KEY, *columns])
+
+
+class Block:
+    """Labelled examples, with a compact copy of just the embedding rows that they use."""
+
+    def __init__(self, rows: pa.Table, vectors: Vectors, model: Model, weight: str | None, dtype: type):
+        self.model, self.dtype = model, dtype
+        self.examples = Examples(rows, model.features, vectors)
+        # Position -1 sorts first; shifted down by one, it again points at the closing row of zeros.
+        used, local, counts = np.unique(self.examples.positions, return_inverse=True, return_counts=True)
+        self.used, self.counts, self.examples.positions = used[1:], counts[1:], local - 1
+        self.rows = vectors.matrix("weights", row_width(model.features), dtype, self.used)
+        self._labels = [rows[task.label].to_numpy().astype(dtype) for task in model.tasks]
+        self._weights = rows[weight].to_numpy().astype(dtype) if weight else np.ones(rows.num_rows, dtype)
+
+    def gradients(self, chosen: np.ndarray, trained: Layers, fixed: Layers, noise=None):
+        """For the chosen examples: the summed loss, the rows used, their gradients and the layers'."""
+        tape, fetched = [], []
+
+        def fetch(positions: np.ndarray) -> d.Tracked:
+            fetched.append((positions, d.Tracked(self.rows[positions], tape)))
+            return fetched[-1][1]
+
+        layers = {key: d.Tracked(value, tape) for key, value in trained.items()}
+        net = self.model.net({**fixed, **layers}, noise=noise)
+        outputs = self.model.forward(net, self.examples.inputs(chosen, fetch, self.dtype))
+        loss = (self.model.losses(outputs, [label[chosen] for label in self._labels]) * self._weights[chosen]).sum()
+        d.backward(loss)
+
+        width = self.rows.shape[1]
+        used, slots = np.unique(np.concatenate([positions.ravel() for positions, _ in fetched]), return_inverse=True)
+        parts = [np.zeros_like(rows.value) if rows.gradient is None else rows.gradient for _, rows in fetched]
+        cells = (slots[:, None] * width + np.arange(width)).ravel()
+        sums = np.bincount(cells, np.concatenate([part.ravel() for part in parts])).reshape(-1, width)
+        known = used >= 0
+        by_layer = {key: layer.gradient for key, layer in layers.items()}
+        return float(loss.value), used[known], sums[known].astype(self.dtype), by_layer
+
+
+def _minibatches(examples: Examples, batch_size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Shuffled batches. Unusually long lists are batched together, so that they pad no others."""
+    size = min(batch_size, max(examples.size // 32, 16))
+    order = random.permutation(examples.size)
+    order = order[np.argsort(examples.longest[order] // 32, kind="stable")]
+    return (order[start : start + size] for start in random.permutation(range(0, examples.size, size)))
+
+
+def train_block(
+    rows: pa.Table,
+    vectors: Vectors,
+    model: Model,
+    settings: Settings,
+    weight: str | None,
+    layout: FlatLayers,
+    start: tuple[np.ndarray, np.ndarray, Layers],
+    random: np.random.Generator,
+) -> pa.Table:
+    """Train on one block and propose new ``weights`` and ``squares``, each row with its ``mass``.
+
+    The proposals of all blocks, and each token's present row with ``prior_mass``, are then averaged
+    by mass. A token's change is stretched so that this average *adds* the changes where blocks saw
+    the token rarely and barely moved it, and takes their *mean* where each had time to settle it.
+    """
+    block = Block(rows, vectors, model, weight, np.float32)
+    keys = vectors.table.select(KEY).take(block.used)
+    squares = vectors.matrix("squares", block.rows.shape[1], np.float32, block.used)
+    before = block.rows[:-1].copy(), squares[:-1].copy()
+    flat, flat_squares, fixed = start[0].copy(), start[1].copy(), start[2]
+
+    frozen = [feature.table for feature in of_kind(model.features, Embedded) if not feature.trainable]
+    rates = np.full(before[0].shape, settings.embedding_rate, np.float32)
+    rates[pc.is_in(keys["table_name"], pa.array(frozen, pa.string())).to_numpy()] = 0
+    rates[:, 0] = settings.linear_rate
+    flat_rates = layout.flatten(
+        {key: settings.linear_rate if key[0] == model.linear_layer else settings.layer_rate for key in layout.shapes},
+        np.float32,
+    )
+
+    total_loss, trained = 0.0, layout.views(flat)
+    for chosen in _minibatches(block.examples, settings.batch_size, random):
+        loss, used, gradient, by_layer = block.gradients(chosen, trained, fixed, random)
+        total_loss += loss
+        gradient += 2 * settings.l2 * block.rows[used]
+        squares[used] += gradient * gradient
+        block.rows[used] -= rates[used] * gradient / np.sqrt(settings.initial_squares + squares[used])
+
+        gradient = layout.flatten(by_layer, np.float32)
+        if settings.layer_l2:
+            gradient += 2 * settings.layer_l2 * flat
+        flat_squares += gradient * gradient
+        flat -= flat_rates * gradient / np.sqrt(settings.initial_squares + flat_squares)
+    if not math.isfinite(total_loss):
+        raise FloatingPointError("the training loss is not finite: check the labels or lower the learning rates")
+
+    def proposed(keys: pa.Table, weights: np.ndarray, squares: np.ndarray, mass) -> pa.Table:
+        return with_columns(keys, weights=weights, squares=squares, mass=np.ones(len(weights)) * mass)
+
+    stretch = (1 + settings.prior_mass / block.counts[:, None]).astype(np.float32)
+    moved = (old + (new[:-1] - old) * stretch for old, new in zip(before, (block.rows, squares)))
+    cut = (vector.reshape(-1, layout.width) for vector in (flat, flat_squares))
+    mean_loss = np.full((1, 1), total_loss / rows.num_rows, np.float32)
+    return pa.concat_tables(
+        [
+            proposed(keys, *moved, block.counts),
+            proposed(pseudo_rows(LAYER_ROWS, len(flat) // layout.width), *cut, rows.num_rows),
+            proposed(pseudo_rows(LOSS_ROW, 1), mean_loss, mean_loss, rows.num_rows),
+        ]
+    )
