@@ -21,3 +21,8 @@ def logit_loss(label: str, logit: str) -> str:
 def squared_error(label: str, pred: str) -> str:
     """The squared difference of prediction and label."""
     return f"(({pred} - {label}) * ({pred} - {label}))"
+
+
+def of_kind(kind: str, label: str, pred: str) -> str:
+    """The loss that a ``binary`` or a ``regression`` task is trained on."""
+    return {"binary": log_loss, "regression": squared_error}[kind](label, pred)

@@ -30,6 +30,10 @@ def is_complete(vector: str, dim: int) -> str:
     return f"coalesce(array_size({vector}) = {dim} AND {finite}, false)"
 
 
+def _products(left: str, right: str, dim: int) -> list[str]:
+    return [f"{a} * {b}" for a, b in zip(components(left, dim), components(right, dim))]
+
+
 def product(left: str, right: str, dim: int) -> str:
     """The element-wise product."""
     return sql.array(_products(left, right, dim))

@@ -40,13 +40,7 @@ class Tracked:
 
     def __getitem__(self, index):
         """Select entries; ``index`` must not name any entry twice (see ``take``)."""
-
-        def scatter(g):
-            full = np.zeros_like(self.value)
-            full[index] = g
-            return full
-
-        return _result(self.value[index], (self, scatter))
+        return _result(self.value[index], (self, lambda g: scatter(g, index, self.shape)))
 
     def reshape(self, *shape: int):
         """As in numpy."""
@@ -115,6 +109,13 @@ def take(x: Array, index: np.ndarray) -> Array:
     return _result(plain(x).take(index, -2), (x, lambda g: np.eye(x.shape[-2], dtype=g.dtype)[:, index] @ g))
 
 
+def scatter(x: Array, index, shape: tuple[int, ...]) -> Array:
+    """Zeros of the given shape, with ``x`` at ``index``."""
+    full = np.zeros(shape, plain(x).dtype)
+    full[index] = plain(x)
+    return _result(full, (x, lambda g: g[index]))
+
+
 def largest(x: Array, count: int, axis: int) -> Array:
     """The ``count`` largest entries along an axis, descending."""
     if not isinstance(x, Tracked):

@@ -168,28 +168,31 @@ def _memory_states(net: Net, name: str, steps: list[Array], masks: list[np.ndarr
 def dsin(net: Net, x: Inputs, history, session_length: int, hidden=HIDDEN, heads=4, offsets=True) -> Outputs:
     """Deep session interest network: an interest per session, and how interests follow each other.
 
-    The lists hold the sessions end to end, each padded to ``session_length``; the dense feature
-    ``session_sizes`` says how many slots of each are used.
+    The lists hold the sessions end to end, without padding; the dense feature ``session_sizes`` says
+    how many slots each has.
     """
-    sizes = x.column("session_sizes")
+    sizes = x.column("session_sizes").astype(int)
     examples, sessions = sizes.shape
     listed, _ = _history(x, history)
     dim = listed.shape[2]
-    places = np.minimum(np.arange(sessions * session_length), listed.shape[1] - 1)
-    slots = d.take(listed, places).reshape(examples, sessions, session_length, dim)
+    # Only sessions that exist are encoded; the first always is, so that there is at least one.
+    owner, rank = np.nonzero((sizes > 0) | (np.arange(sizes.size) == 0).reshape(sizes.shape))
+    places = (sizes.cumsum(1) - sizes)[owner, rank, None] + np.arange(session_length)
+    used = np.arange(session_length) < sizes[owner, rank, None]
+    slots = d.scatter(listed[owner.repeat(used.sum(1)), places[used]], used, (*used.shape, dim))
     if offsets:
-        by_place = net.bias("session/rank", sessions)[:, None, None] + net.bias("session/slot", session_length)[:, None]
-        slots = slots + (by_place + net.bias("session/component", dim))
-    slots = slots.reshape(-1, session_length, dim)
+        by_rank = d.take(net.bias("session/rank", sessions)[:, None], rank)
+        by_place = by_rank + net.bias("session/slot", session_length)
+        slots = slots + by_place[..., None] + net.bias("session/component", dim)
 
-    used = np.arange(session_length) < sizes.reshape(-1, 1)
     others = used[:, None] & ~np.eye(session_length, dtype=bool)
     encoded = _encode(net, "within", slots if offsets else _with_positions(slots), others, heads, False)
-    interests = _weighted_sum(used / np.maximum(sizes.reshape(-1, 1), 1), encoded).reshape(examples, sessions, dim)
+    shares = (used / np.maximum(used.sum(1, keepdims=True), 1)).astype(d.plain(slots).dtype)
+    interests = d.scatter(_weighted_sum(shares, encoded), (owner, rank), (examples, sessions, dim))
 
     present, both_ways = sizes > 0, 0.0
     for label, way in (("forward", 1), ("backward", -1)):
-        steps = [interests[:, rank] for rank in range(sessions)][::way]
+        steps = [interests[:, place] for place in range(sessions)][::way]
         for level in range(2):
             steps = _memory_states(net, f"{label}{level}", steps, list(present.T[::way, :, None]))
         both_ways = both_ways + d.concat(steps[::way]).reshape(examples, sessions, dim) * 0.5

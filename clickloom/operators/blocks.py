@@ -145,6 +145,12 @@ class EmbeddingTable:
                 self._shared = self.rows.sparkSession.sparkContext.broadcast(self.rows.toArrow().combine_chunks())
             return self._shared
 
+    def prepare(self) -> EmbeddingTable:
+        """Broadcast a small table now, beside other work, instead of on first use."""
+        if self.is_small:
+            self._broadcast()
+        return self
+
     def release(self) -> None:
         """Free the broadcast copy, once no plan needs this table any more."""
         if self._shared is not None:
@@ -158,15 +164,20 @@ class EmbeddingTable:
         features: Sequence[Feature],
         work: Callable[[pa.Table, Vectors], pa.Table],
         schema: str,
+        columns: Sequence[str] = ("weights",),
     ) -> DataFrame:
-        """Run ``work`` once per block, each in a task of its own; examples carry their ``BLOCK``."""
+        """Run ``work`` once per block, each in a task of its own; examples carry their ``BLOCK``.
+
+        ``columns`` are those of this table that the work reads.
+        """
         runtime.ship_package(examples.sparkSession)
         grouped = examples.repartitionById(blocks, BLOCK).groupBy(BLOCK)
         if self.is_small:
             shared = self._broadcast()
             return grouped.applyInArrow(lambda rows: work(rows, Vectors(shared.value)), schema)
         asked = requests(examples, features, BLOCK).withColumnRenamed(BLOCK, "_asker")
-        answers = asked.join(self.rows.hint("merge"), KEY).repartitionById(blocks, "_asker").groupBy("_asker")
+        entries = self.rows.select(*KEY, *columns).hint("merge")
+        answers = asked.join(entries, KEY).repartitionById(blocks, "_asker").groupBy("_asker")
         return grouped.cogroup(answers).applyInArrow(lambda rows, found: work(rows, Vectors(found)), schema)
 
     def map_batches(

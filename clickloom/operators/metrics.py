@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions import sql
+from clickloom.functions import losses, sql
+from clickloom.model import BINARY, Task
 
 _SUMS = ("n", "weight_sum", "labels", "preds", "losses", "errors", "positive", "negative")
 _MEANS = (
@@ -64,6 +65,30 @@ def means_and_auc(rows: DataFrame, by: Sequence[str], loss: str, weight: str = "
     )
 
 
+def evaluate(scored: DataFrame, tasks: Sequence[Task], by: Sequence[str] = (), weight: str = "1") -> DataFrame:
+    """Per group and ``task``: ``n``, the ``loss`` that it is trained on, ``mae``, ``auc`` and calibration.
+
+    ``scored`` has each task's label and prediction. A regression task has no ``auc``.
+    """
+
+    def outcome(task: Task) -> str:
+        label, pred = f"double({sql.name(task.label)})", sql.name(task.output("pred"))
+        return (
+            f"struct({sql.text(task.name or task.label)} AS task, {task.kind == BINARY} AS _ranked, "
+            f"{label} AS label, {pred} AS pred, {losses.of_kind(task.kind, label, pred)} AS _loss)"
+        )
+
+    outcomes = scored.selectExpr(*map(sql.name, by), f"{weight} AS _weight", f"inline({sql.array(map(outcome, tasks))})")
+    groups = [*by, "task", "_ranked"]
+    if any(task.kind == BINARY for task in tasks):
+        measured = means_and_auc(outcomes, groups, "_loss", "_weight", "if(_ranked, pred, NULL)")
+    else:
+        measured = means(outcomes, groups, "_loss", "_weight").selectExpr("*", "double(NULL) AS auc")
+    return measured.selectExpr(
+        *map(sql.name, by), "task", "n", "loss", "mae", "if(_ranked, auc, NULL) AS auc", "label_mean", "prediction_mean"
+    )
+
+
 def threshold_auc(rows: DataFrame, by: Sequence[str], thresholds: int = 200) -> DataFrame:
     """``n``, ``true_positives``, ``false_positives`` and trapezoid ``auc`` at evenly spaced thresholds.
 

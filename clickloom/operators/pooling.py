@@ -57,8 +57,9 @@ def pool_weighted(slots: DataFrame, key: str, dim: int) -> DataFrame:
         F.expr(f"{vectors.summed('vector', dim, share)} AS soft"),
         F.expr(f"coalesce(sum({share}), 1D) AS shares"),
     )
-    both = f"stack(2, false, raw, true, {vectors.divided('soft', 'shares', dim)}) AS (normalized, sum_vec)"
-    return grouped.selectExpr(sql.name(key), "slots", both).selectExpr(
+    sums = {"false": "raw", "true": vectors.divided("soft", "shares", dim)}
+    both = sql.array(f"struct({flag} AS normalized, {total} AS sum_vec)" for flag, total in sums.items())
+    return grouped.selectExpr(sql.name(key), "slots", f"inline({both})").selectExpr(
         "* EXCEPT (slots)", f"{_mean('sum_vec', 'slots', dim)} AS mean_vec"
     )
 

@@ -39,6 +39,11 @@ def split(
     return frame.withColumn("subset", subset.otherwise(TRAIN))
 
 
+def split_by_time(frame: DataFrame, key: str, time: str, test_share: float) -> DataFrame:
+    """Add ``subset``: the latest share of the rows is test, and all earlier ones train."""
+    return frame.withColumn("subset", F.when(ordering.in_tail(frame, [time, key], test_share), TEST).otherwise(TRAIN))
+
+
 def balance_classes(frame: DataFrame, label: str, classes: Sequence[int] = (0, 1)) -> DataFrame:
     """The rows of the given classes, with a ``sample_weight`` that makes the classes weigh the same."""
     labelled = frame.where(F.col(label).isin(*classes))

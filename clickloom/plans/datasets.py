@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.features import table_dims
+from clickloom.features import Category, Dense, table_dims
 from clickloom.functions import scalars, sequences, sql
 from clickloom.model import Model
+from clickloom.operators import encoding
 from clickloom.operators.histories import Timeline
 from clickloom.operators.lookup import Lookup
 from clickloom.operators.scoring import Predictor
@@ -63,6 +64,18 @@ HISTORY_FEATURES = ("item_id", "cate_id")
 CLICKS = Timeline("user_id", "event_time", "event_id", counted="click = 1 AND item_id != 0")
 
 
+def saved_ad_model(family: str, scope: str = "", **options) -> Model:
+    """The description of a saved ad model whose own layers are named ``<scope or family>/...``."""
+    features = [Category(column, AD_DIM, table=f"ad/{column}") for column in tables.AD_CATEGORIES]
+    features += [Dense(column) for column in tables.AD_DENSE]
+    return Model(family, features, options=options, scope=scope, linear_layer="ad/linear", scale_layer="ad/scale")
+
+
+def grouped_mobile_features() -> list[Category]:
+    """The 21 mobile features in their context, user and item groups."""
+    return [Category(name, MOBILE_DIM, table=f"mobile/{name}", group=group) for name, group in MOBILE_FEATURES.items()]
+
+
 def mobile_impressions(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """Each mobile impression once: its id, the ``extra`` expressions and the 21 features."""
     return tables.MOBILE_LOG.read_distinct(spark, data_dir, *extra, *MOBILE_COLUMNS)
@@ -73,6 +86,12 @@ def with_genre_list(ratings: DataFrame) -> DataFrame:
     return ratings.selectExpr("rating_id", "rating", *RATING_FEATURES, f"{sequences.pieces('genres')} AS genres")
 
 
+def rating_hash_sizes(ratings: DataFrame) -> dict[str, int]:
+    """The hash space of each viewer and film feature."""
+    counts = dict(encoding.distinct_counts(ratings, RATING_FEATURES).collect())
+    return {name: max(HASH_SPACE_FACTOR * counts[name], 1) for name in RATING_FEATURES}
+
+
 def census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every census line with its status and parsed fields."""
     lines = tables.CENSUS_LINES.read_spread(spark, data_dir)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from clickloom.functions import losses, sql, vectors
 from clickloom.operators import encoding, metrics
 from clickloom.plans import datasets
-from clickloom.plans.scoring.ads import saved_ad_model
 from clickloom.sources import outputs, tables
 from clickloom.sources.outputs import Output
 from clickloom.sources.weights import Weights
@@ -18,7 +17,7 @@ from clickloom.sources.weights import Weights
 
 def saved_model_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate the saved DeepFM model on the labelled ad log: one row of metrics."""
-    predictor = Weights.read(spark, data_dir).predictor(saved_ad_model("deepfm"))
+    predictor = Weights.read(spark, data_dir).predictor(datasets.saved_ad_model("deepfm"))
     labelled = tables.AD_LOG.read_spread(spark, data_dir).where(datasets.LABELLED)
     scored = predictor.predict(labelled, ["impression_id", "label"], ["logit", "pred"])
     measured = metrics.means_and_auc(scored, [], losses.logit_loss("label", "logit"), score="logit")
@@ -29,7 +28,7 @@ def saved_model_evaluate(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def pair_attention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and the largest attention that the saved attentional model gives each feature pair."""
-    predictor = Weights.read(spark, data_dir).predictor(saved_ad_model("afm"))
+    predictor = Weights.read(spark, data_dir).predictor(datasets.saved_ad_model("afm"))
     attended = predictor.predict(tables.AD_LOG.read_spread(spark, data_dir), ["impression_id"], ["attention"])
     left, right = zip(*combinations(tables.AD_CATEGORIES, 2))
     return (

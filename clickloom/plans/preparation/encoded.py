@@ -104,12 +104,6 @@ def _longest_genre_list(ratings: DataFrame) -> int:
     return ratings.selectExpr("coalesce(max(size(genres)), 0)").collect()[0][0]
 
 
-def rating_hash_sizes(ratings: DataFrame) -> dict[str, int]:
-    """The hash space of each viewer and film feature."""
-    counts = dict(encoding.distinct_counts(ratings, datasets.RATING_FEATURES).collect())
-    return {name: max(datasets.HASH_SPACE_FACTOR * counts[name], 1) for name in datasets.RATING_FEATURES}
-
-
 def rating_features_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number six rating features by rank, and the genres from 1 by first appearance; 0 is padding."""
     output = Output(spark, output_dir)
@@ -132,7 +126,7 @@ def rating_features_hashed(spark: SparkSession, data_dir: str, output_dir: str |
     output = Output(spark, output_dir)
     ratings = datasets.with_genre_list(tables.MOVIE_RATINGS.read(spark, data_dir))
     sizes, longest = runtime.concurrently(
-        spark, lambda: rating_hash_sizes(ratings), lambda: _longest_genre_list(ratings)
+        spark, lambda: datasets.rating_hash_sizes(ratings), lambda: _longest_genre_list(ratings)
     )
     hashed = ratings.selectExpr(
         "rating_id",

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import runtime
-from clickloom.features import Category, Dense
 from clickloom.functions import interactions, scalars, sql
 from clickloom.model import Model
 from clickloom.networks.layers import Layers
 from clickloom.operators import scoring
 from clickloom.operators.fields import aggregate_fields
-from clickloom.plans.datasets import AD_DIM, AD_TABLES
+from clickloom.plans.datasets import AD_DIM, AD_TABLES, LABELLED, saved_ad_model
+from clickloom.plans.scoring.completion import completed_model
 from clickloom.sources import tables
 from clickloom.sources.outputs import Output
 from clickloom.sources.weights import Weights, embedding_lookup, layer_arrays
@@ -19,13 +19,6 @@ from clickloom.sources.weights import Weights, embedding_lookup, layer_arrays
 KEY = "impression_id"
 
 
-def saved_ad_model(family: str, scope: str = "", **options) -> Model:
-    """The description of a saved ad model whose own layers are named ``<scope or family>/...``."""
-    features = [Category(column, AD_DIM, table=f"ad/{column}") for column in tables.AD_CATEGORIES]
-    features += [Dense(column) for column in tables.AD_DENSE]
-    return Model(family, features, options=options, scope=scope, linear_layer="ad/linear", scale_layer="ad/scale")
-
-
 def _score(spark: SparkSession, data_dir: str, output_dir: str | None, model: Model, *shown: str) -> DataFrame:
     predictor = Weights.read(spark, data_dir).predictor(model)
     scored = predictor.predict(tables.AD_LOG.read_spread(spark, data_dir), [KEY], [*shown, "logit", "pred"])
@@ -152,3 +145,14 @@ def score_edcn(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def score_ccpm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score with the convolutional model that slides over fields and keeps the largest responses."""
     return _score(spark, data_dir, output_dir, saved_ad_model("ccpm"))
+
+
+def score_fgcnn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score with the model that generates new fields by convolution and crosses them with the given ones.
+
+    Where only its embeddings are saved, its layers are fitted first; see ``completed_model``.
+    """
+    output, log = Output(spark, output_dir), tables.AD_LOG.read_spread(spark, data_dir)
+    model = saved_ad_model("fgcnn", channels=(6, 8), maps=1)
+    predictor = completed_model(output, Weights.read(spark, data_dir), model, log.where(LABELLED), KEY)
+    return output.table("predictions", predictor.predict(log, [KEY], ["logit", "pred"]))

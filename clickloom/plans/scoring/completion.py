@@ -1,0 +1,33 @@
+"""Saved models whose network is not among the saved layers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from clickloom import training
+from clickloom.model import Model
+from clickloom.operators.scoring import Predictor
+from clickloom.sources import outputs
+from clickloom.sources.outputs import Output
+from clickloom.sources.weights import Weights, load_model, save_model
+from clickloom.training import Settings
+
+_LAYERS_ONLY = Settings(epochs=1, linear_rate=0, embedding_rate=0, initial_spread=0)
+
+
+def completed_model(output: Output, saved: Weights, model: Model, labelled: DataFrame, key: str) -> Predictor:
+    """The model in the output's folder ``model`` if there is one, or else the model in the saved weights.
+
+    If those have none of the model's own layers, the layers are fitted for one epoch on the
+    ``labelled`` rows, over the saved embeddings as they are, and the result is saved to that folder.
+    Scores of those same rows then say nothing about accuracy on new ones.
+    """
+    if outputs.versions(output.spark, output.path("model")):
+        return load_model(output.spark, output.path("model"))
+    embeddings, layers = saved.needed_by(model)
+    if any(name.startswith(f"{model.scope}/") for name, _ in layers):
+        return Predictor(model, embeddings, layers)
+    data = training.stage(labelled, key, model)
+    fitted = training.fit(model, data, _LAYERS_ONLY, output.path("checkpoints"), embeddings.rows, layers)
+    save_model(fitted.predictor, output.path("model"))
+    return fitted.predictor

@@ -25,17 +25,9 @@ PAIR_DIM = 4
 REGIONS = 4
 
 
-def grouped_mobile_features() -> list[Category]:
-    """The 21 mobile features in their context, user and item groups."""
-    return [
-        Category(name, MOBILE_DIM, table=f"mobile/{name}", group=group)
-        for name, group in datasets.MOBILE_FEATURES.items()
-    ]
-
-
 def score_flen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score with the field-leveraged model, which crosses features between and within their groups."""
-    predictor = Weights.read(spark, data_dir).predictor(Model("flen", grouped_mobile_features()))
+    predictor = Weights.read(spark, data_dir).predictor(Model("flen", datasets.grouped_mobile_features()))
     impressions = datasets.mobile_impressions(spark, data_dir)
     scored = predictor.predict(impressions, ["id"], ["field_interaction", "logit", "pred"])
     return Output(spark, output_dir).table("predictions", scored)

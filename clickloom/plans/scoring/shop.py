@@ -8,44 +8,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import runtime
-from clickloom.features import Category, CategoryList, Dense, Feature
-from clickloom.model import Model, Task
+from clickloom.features import Dense
+from clickloom.model import Model
 from clickloom.operators import histories
-from clickloom.plans import datasets
+from clickloom.operators.histories import Sessions
+from clickloom.plans import datasets, shop_models
 from clickloom.plans.datasets import HISTORY_FEATURES, SHOP_DIMS
+from clickloom.plans.scoring.completion import completed_model
+from clickloom.plans.shop_models import CLICK_AND_CONVERSION, history_lists, history_model, shop_features
 from clickloom.sources import tables
 from clickloom.sources.outputs import Output
 
-CLICK_AND_CONVERSION = (Task("click", name="ctr"), Task("converted", name="ctcvr"))
 ITEM_ONLY = ("item_id",)
 
 
-def shop_features(names: Sequence[str] = tuple(SHOP_DIMS), missing: str | None = None) -> list[Feature]:
-    """The named id features of a shop event or sample."""
-    return [Category(name, SHOP_DIMS[name], table=f"shop/{name}", missing=missing) for name in names]
-
-
-def history_lists(
-    names: Sequence[str], length: str | None, missing: str | None = None, prefix: str = "hist_"
-) -> list[Feature]:
-    """Unpooled lists that share the embeddings of the named features.
-
-    Slots count by the column ``length`` or, without one, where no list holds null or 0.
-    """
-    columns = tuple(prefix + name for name in names)
-    slots = {"length": length} if length else {"masked_by": columns}
-    return [
-        CategoryList(column, SHOP_DIMS[name], table=f"shop/{name}", missing=missing, combiner=None, **slots)
-        for name, column in zip(names, columns)
-    ]
-
-
-def history_model(family: str, history: Sequence[str], length: str | None, missing: str | None = None) -> Model:
-    """A model over all ids, the pay score and the lists of the ``history`` features."""
-    features = [*shop_features(missing=missing), Dense("pay_score"), *history_lists(history, length, missing)]
-    return Model(family, features, options={"history": history})
-
-
 def _history_part(family: str, history: Sequence[str], scope: str = "", **options) -> Model:
     features = [*shop_features(history), *history_lists(history, "seq_length")]
     return Model(family, features, options={"history": history, **options}, scope=scope)
@@ -104,6 +80,20 @@ def behavior_history_score(spark: SparkSession, data_dir: str, output_dir: str |
     return Output(spark, output_dir).table("predictions", predictor.predict(samples, ["event_id", "seq_length"]))
 
 
+def score_dsin(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sessions: Sessions = Sessions()
+) -> DataFrame:
+    """Score every event that has a user and a time with the session interest model.
+
+    Where only its embeddings and offsets are saved, its layers are fitted first; see ``completed_model``.
+    """
+    output, model = Output(spark, output_dir), shop_models.session_model(sessions, ITEM_ONLY)
+    samples = runtime.rereadable(shop_models.session_samples(spark, data_dir, sessions, ITEM_ONLY))
+    saved = datasets.shop_weights(spark, data_dir, model)
+    predictor = completed_model(output, saved, model, samples.where("click IN (0, 1)"), "event_id")
+    return output.table("predictions", predictor.predict(samples, ["event_id"], ["logit", "pred"]))
+
+
 def _two_task_model(family: str, scope: str = "") -> Model:
     return Model(family, [*shop_features(), Dense("pay_score")], CLICK_AND_CONVERSION, scope=scope)
 

@@ -91,15 +91,20 @@ class Weights:
         )
         return cls(embeddings, _layer_table(rows.sparkSession, predictor.layers))
 
-    def predictors(self, *models: Model) -> list[Predictor]:
-        """Load models that share their embeddings, refusing absent layers and sizes that don't fit."""
+    def needed_by(self, *models: Model) -> tuple[EmbeddingTable, Layers]:
+        """The checked embedding tables of the models, and whatever layers are saved in their scopes."""
         scopes = {name.partition("/")[0] for model in models for name, _ in dry_run(model, {}, seed=0)[0]}
         dims = table_dims([feature for model in models for feature in model.features])
         embeddings, layers = runtime.concurrently(
             self.layers.sparkSession,
-            lambda: embedding_table(self.embeddings, dims),
+            lambda: embedding_table(self.embeddings, dims).prepare(),
             lambda: layer_arrays(self.layers, *sorted(scopes)),
         )
+        return embeddings, layers
+
+    def predictors(self, *models: Model) -> list[Predictor]:
+        """Load models that share their embeddings, refusing absent layers and sizes that don't fit."""
+        embeddings, layers = self.needed_by(*models)
         return [Predictor(model, embeddings, dry_run(model, layers)[0]) for model in models]
 
     def predictor(self, model: Model) -> Predictor:

@@ -17,6 +17,7 @@ from clickloom.operators import scoring
 from clickloom.operators.blocks import BLOCK
 from clickloom.operators.sampling import TRAIN, VALIDATION
 from clickloom.sources import files
+from clickloom.training.checkpoints import checksum
 
 # Small tables are still cut into this many blocks, as long as each gets a few batches of rows.
 _FEWEST_BLOCKS = 8
@@ -33,7 +34,7 @@ class TrainingSet:
 
     examples: DataFrame
     dealt: DataFrame
-    key: str
+    carried: list[str]
     weight: str | None
     train_rows: int
     validation_rows: int
@@ -42,6 +43,16 @@ class TrainingSet:
     steps: int
     blocks: int
 
+    @property
+    def key(self) -> str:
+        """The column that tells rows apart; the first of those ``carried`` beside the model inputs."""
+        return self.carried[0]
+
+    @property
+    def identity(self) -> tuple[int, ...]:
+        """What tells these training rows, so laid out, from any others."""
+        return self.checksum, self.train_rows, self.steps, self.blocks
+
     def step(self, number: int) -> DataFrame:
         """The training rows of one step, each with its block."""
         return self.dealt.where(f"_step = {number}").drop("_step")
@@ -53,15 +64,10 @@ def layout(rows: int, block_rows: int, min_steps: int = 1) -> tuple[int, int]:
     More steps merge the blocks' results more often; more blocks keep more cores busy.
     """
     needed = math.ceil(rows / block_rows)
-    steps = max(min_steps, math.ceil(math.sqrt(needed / _FEWEST_BLOCKS)), 1)
+    steps = max(min(min_steps, rows // _FEWEST_BLOCK_ROWS), math.ceil(math.sqrt(needed / _FEWEST_BLOCKS)), 1)
     return steps, max(math.ceil(needed / steps), min(_FEWEST_BLOCKS, rows // (steps * _FEWEST_BLOCK_ROWS)), 1)
 
 
-def checksum(columns: Sequence[str]) -> str:
-    """Aggregate: a digest of the rows' content, the same in any order."""
-    return f"bit_xor(xxhash64({sql.names(columns)}))"
-
-
 def stage(
     rows: DataFrame, key: str, model: Model, keep: Sequence[str] = (), weight: str | None = None, min_steps: int = 1
 ) -> TrainingSet:
@@ -77,7 +83,8 @@ def stage(
         rows = rows.withColumn("subset", F.lit(TRAIN))
     labels = [task.label for task in model.tasks]
     fitted = [key, *labels, *([weight] if weight else [])]
-    examples = runtime.rereadable(scoring.encode(rows, model.features, list(dict.fromkeys([*fitted, "subset", *keep]))))
+    carried = list(dict.fromkeys([*fitted, "subset", *keep]))
+    examples = runtime.rereadable(scoring.encode(rows, model.features, carried))
     fitted += model_inputs(model.features)
 
     trains = f"subset = {sql.text(TRAIN)}"
@@ -96,4 +103,6 @@ def stage(
     if steps > 1:
         dealt = files.materialize(dealt.repartition(steps * blocks, "_step", BLOCK), "steps", ["_step"])
     label_means = {label: mean for label, mean in zip(labels, means) if mean is not None}
-    return TrainingSet(examples, dealt, key, weight, train_rows, validation_rows, label_means, digest or 0, steps, blocks)
+    return TrainingSet(
+        examples, dealt, carried, weight, train_rows, validation_rows, label_means, digest or 0, steps, blocks
+    )

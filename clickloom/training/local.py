@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,13 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from clickloom.features import Embedded, of_kind
+from clickloom.functions import sql
 from clickloom.model import Model
 from clickloom.networks import derivatives as d
 from clickloom.networks.layers import Layers
 from clickloom.operators.blocks import KEY, Examples, Vectors, row_width, to_lists
+from clickloom.operators.scoring import chunks
 
 # Layers and the loss travel as rows of these pseudo tables, so one aggregation merges everything.
 LAYER_ROWS, LOSS_ROW = "#layers", "#loss"
+IS_PSEUDO_ROW = sql.one_of("table_name", (LAYER_ROWS, LOSS_ROW))
 
 
 @dataclass(frozen=True)
@@ -66,10 +69,10 @@ class FlatLayers:
     width: int
 
     @classmethod
-    def of(cls, model: Model, layers: Layers, frozen: Sequence[str] = ()) -> FlatLayers:
-        """The layout of all layers but those whose name starts with one of ``frozen``."""
-        shapes = {key: value.shape for key, value in sorted(layers.items()) if not key[0].startswith(tuple(frozen))}
-        return cls(shapes, max(row_width(model.features), 16))
+    def of(cls, model: Model, layers: Layers) -> FlatLayers:
+        """The layout of all layers but a saved scaling, which is never trained."""
+        shapes = {key: value.shape for key, value in sorted(layers.items()) if key[0] != model.scale_layer}
+        return cls(shapes, max(row_width(model.features), 16 if shapes else 1))
 
     def flatten(self, layers: dict, dtype: type) -> np.ndarray:
         """The vector of the given arrays or constants; a missing one counts as 0."""
@@ -85,20 +88,30 @@ class FlatLayers:
         ends = np.cumsum([math.prod(shape) for shape in self.shapes.values()], dtype=int)
         return {key: part.reshape(shape) for (key, shape), part in zip(self.shapes.items(), np.split(flat, ends))}
 
+    def to_rows(self, **columns: tuple[np.ndarray, float]) -> pa.Table:
+        """The rows of both pseudo tables; each column is given as its vector and its loss."""
+        cut = {name: flat.reshape(-1, self.width) for name, (flat, _) in columns.items()}
+        loss = {name: np.full((1, 1), value, flat.dtype) for name, (flat, value) in columns.items()}
+        return pa.concat_tables([_pseudo_rows(LAYER_ROWS, cut), _pseudo_rows(LOSS_ROW, loss)])
+
     def from_rows(self, rows: pa.Table, column: str) -> np.ndarray:
-        """The vector that ``pseudo_rows`` cut up."""
+        """The vector that ``to_rows`` cut up."""
         rows = rows.filter(pc.equal(rows["table_name"], LAYER_ROWS))
         return pc.list_flatten(rows[column].take(pc.sort_indices(rows["token"].cast(pa.int64())))).to_numpy()
 
 
-def pseudo_rows(table_name: str, count: int) -> pa.Table:
-    """The keys of ``count`` rows of a pseudo table."""
-    return pa.table([pa.repeat(table_name, count), pa.array(np.arange(count)).cast(pa.string())], KEY)
+def stored_loss(rows: pa.Table, column: str) -> float:
+    """The loss that ``FlatLayers.to_rows`` put among the rows."""
+    return rows.filter(pc.equal(rows["table_name"], LOSS_ROW))[column][0][0].as_py()
+
 
+def _with_columns(keys: pa.Table, columns: dict[str, np.ndarray]) -> pa.Table:
+    return pa.table([*keys.columns, *map(to_lists, columns.values())], [*keys.column_names, *columns])
 
-def with_columns(keys: pa.Table, **columns: np.ndarray) -> pa.Table:
-    """Rows of the given keys and array columns."""
-    return pa.table([*keys.columns, *map(to_lists, columns.values())], [*KEY, *columns])
+
+def _pseudo_rows(table_name: str, columns: dict[str, np.ndarray]) -> pa.Table:
+    places = pa.array(np.arange(len(next(iter(columns.values())))))
+    return _with_columns(pa.table([pa.repeat(table_name, len(places)), places.cast(pa.string())], KEY), columns)
 
 
 class Block:
@@ -138,6 +151,26 @@ class Block:
         return float(loss.value), used[known], sums[known].astype(self.dtype), by_layer
 
 
+def summed_gradients(
+    batches: Iterable[pa.Table], vectors: Vectors, model: Model, layout: FlatLayers, layers: Layers
+) -> pa.Table:
+    """The ``gradient`` of the examples' summed loss for each row that they use, in double precision."""
+    precise = {key: value.astype(np.float64) for key, value in layers.items()}
+    trained = {key: precise[key] for key in layout.shapes}
+    by_row, flat = np.zeros((vectors.table.num_rows, row_width(model.features))), layout.flatten({}, np.float64)
+    total_loss = 0.0
+    for rows in batches:
+        block = Block(rows, vectors, model, None, np.float64)
+        for chosen in chunks(block.examples):
+            loss, used, gradient, by_layer = block.gradients(chosen, trained, precise)
+            total_loss += loss
+            by_row[block.used[used]] += gradient
+            flat += layout.flatten(by_layer, np.float64)
+    used = np.flatnonzero(by_row.any(1))
+    stored = _with_columns(vectors.table.select(KEY).take(used), {"gradient": by_row[used]})
+    return pa.concat_tables([stored, layout.to_rows(gradient=(flat, total_loss))])
+
+
 def _minibatches(examples: Examples, batch_size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
     """Shuffled batches. Unusually long lists are batched together, so that they pad no others."""
     size = min(batch_size, max(examples.size // 32, 16))
@@ -153,7 +186,8 @@ def train_block(
     settings: Settings,
     weight: str | None,
     layout: FlatLayers,
-    start: tuple[np.ndarray, np.ndarray, Layers],
+    layers: Layers,
+    layer_squares: np.ndarray,
     random: np.random.Generator,
 ) -> pa.Table:
     """Train on one block and propose new ``weights`` and ``squares``, each row with its ``mass``.
@@ -166,7 +200,7 @@ def train_block(
     keys = vectors.table.select(KEY).take(block.used)
     squares = vectors.matrix("squares", block.rows.shape[1], np.float32, block.used)
     before = block.rows[:-1].copy(), squares[:-1].copy()
-    flat, flat_squares, fixed = start[0].copy(), start[1].copy(), start[2]
+    flat, flat_squares = layout.flatten(layers, np.float32), layer_squares.copy()
 
     frozen = [feature.table for feature in of_kind(model.features, Embedded) if not feature.trainable]
     rates = np.full(before[0].shape, settings.embedding_rate, np.float32)
@@ -179,7 +213,7 @@ def train_block(
 
     total_loss, trained = 0.0, layout.views(flat)
     for chosen in _minibatches(block.examples, settings.batch_size, random):
-        loss, used, gradient, by_layer = block.gradients(chosen, trained, fixed, random)
+        loss, used, gradient, by_layer = block.gradients(chosen, trained, layers, random)
         total_loss += loss
         gradient += 2 * settings.l2 * block.rows[used]
         squares[used] += gradient * gradient
@@ -193,17 +227,8 @@ def train_block(
     if not math.isfinite(total_loss):
         raise FloatingPointError("the training loss is not finite: check the labels or lower the learning rates")
 
-    def proposed(keys: pa.Table, weights: np.ndarray, squares: np.ndarray, mass) -> pa.Table:
-        return with_columns(keys, weights=weights, squares=squares, mass=np.ones(len(weights)) * mass)
-
     stretch = (1 + settings.prior_mass / block.counts[:, None]).astype(np.float32)
-    moved = (old + (new[:-1] - old) * stretch for old, new in zip(before, (block.rows, squares)))
-    cut = (vector.reshape(-1, layout.width) for vector in (flat, flat_squares))
-    mean_loss = np.full((1, 1), total_loss / rows.num_rows, np.float32)
-    return pa.concat_tables(
-        [
-            proposed(keys, *moved, block.counts),
-            proposed(pseudo_rows(LAYER_ROWS, len(flat) // layout.width), *cut, rows.num_rows),
-            proposed(pseudo_rows(LOSS_ROW, 1), mean_loss, mean_loss, rows.num_rows),
-        ]
-    )
+    weights, squares = (old + (new[:-1] - old) * stretch for old, new in zip(before, (block.rows, squares)))
+    stored = _with_columns(keys, {"weights": weights, "squares": squares, "mass": block.counts.astype(float)})
+    others = layout.to_rows(weights=(flat, total_loss / rows.num_rows), squares=(flat_squares, 0.0))
+    return pa.concat_tables([stored, _with_columns(others, {"mass": np.full(others.num_rows, float(rows.num_rows))})])
