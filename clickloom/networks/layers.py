@@ -32,19 +32,19 @@ class Net:
     def _key(self, name: str, part: str) -> tuple[str, str]:
         return (name if "/" in name else f"{self.scope}/{name}", part)
 
-    def _array(self, name: str, part: str, shape: tuple[int, ...], fill: float | None) -> Array:
+    def _array(self, name: str, part: str, shape: tuple[int, ...], fill: float | np.ndarray | None) -> Array:
         key = self._key(name, part)
         if key not in self.layers:
             if self.create is None:
                 raise ValueError(f"the model lacks layer {key[0]}")
             spread = (2 / sum(shape)) ** 0.5
-            self.layers[key] = self.create.normal(0, spread, shape) if fill is None else np.full(shape, float(fill))
+            self.layers[key] = self.create.normal(0, spread, shape) if fill is None else np.full(shape, fill, float)
         found = self.used[key] = self.layers[key]
         if found.shape != shape:
             raise ValueError(f"the {part} of layer {key[0]} has shape {found.shape}, but {shape} is needed")
         return found
 
-    def kernel(self, name: str, rows: int, columns: int, fill: float | None = None) -> Array:
+    def kernel(self, name: str, rows: int, columns: int, fill: float | np.ndarray | None = None) -> Array:
         """A layer's kernel; a new one is random unless ``fill`` is given."""
         return self._array(name, "kernel", (rows, columns), fill)
 
@@ -58,6 +58,11 @@ class Net:
         units = units if saved is None else saved.shape[1]
         return d.matmul(x, self.kernel(name, x.shape[-1], units)) + self.bias(name, units)
 
+    def rescale(self, name: str, x: Array, gain: float = 1.0) -> Array:
+        """The learned scale and shift of a normalisation; a new one only multiplies by ``gain``."""
+        width = x.shape[-1]
+        return d.matmul(x, self.kernel(name, width, width, np.eye(width) * gain)) + self.bias(name, width)
+
     def hidden(self, name: str, x: Array, units: int, activation: str | None = None) -> Array:
         """A dense layer followed by the activation and, in training, dropout."""
         y = ACTIVATIONS[activation or self.activation](self.dense(name, x, units))

@@ -69,7 +69,8 @@ def _encode(net: Net, scope: str, slots: Array, visible: np.ndarray, heads: int,
             return z
         centred = z - z.sum(2, keepdims=True) * (1 / dim)
         variance = (centred * centred).sum(2, keepdims=True) * (1 / dim)
-        return net.dense(f"{scope}/norm", centred * (variance + 1e-9) ** -0.5, dim)
+        # A small first gain keeps the position waves from drowning the new, small embeddings beside them.
+        return net.rescale(f"{scope}/norm", centred * (variance + 1e-9) ** -0.5, gain=0.1)
 
     u = normed(slots + ix.self_attention(net, scope + "/{}", slots, heads, dim // heads, True, visible))
     return normed(u + net.dense(f"{scope}/narrow", d.relu(net.dense(f"{scope}/widen", u, 4 * dim)), dim))

@@ -246,7 +246,7 @@ def onn(net: Net, x: Inputs, hidden=HIDDEN, sum_pairs=False, normalize=False) ->
     sums = products.sum(2)
     crossed = sums if sum_pairs else ix.flatten(products)
     if normalize:
-        crossed = net.dense("norm", crossed, crossed.shape[1])
+        crossed = net.rescale("norm", crossed)
     return {"pair_sums": sums, "logit": _deep(net, d.concat([crossed, x.dense]), hidden)}
 
 

@@ -44,10 +44,13 @@ def split_by_time(frame: DataFrame, key: str, time: str, test_share: float) -> D
     return frame.withColumn("subset", F.when(ordering.in_tail(frame, [time, key], test_share), TEST).otherwise(TRAIN))
 
 
-def balance_classes(frame: DataFrame, label: str, classes: Sequence[int] = (0, 1)) -> DataFrame:
-    """The rows of the given classes, with a ``sample_weight`` that makes the classes weigh the same."""
+def balance_classes(frame: DataFrame, label: str, classes: Sequence[int] = (0, 1), counted: str = "true") -> DataFrame:
+    """The rows of the given classes, with a ``sample_weight`` that makes the classes weigh the same.
+
+    The weights follow from the rows for which ``counted`` holds; a class without any gets null.
+    """
     labelled = frame.where(F.col(label).isin(*classes))
-    sizes = dict(labelled.groupBy(label).count().collect())
+    sizes = dict(labelled.where(counted).groupBy(label).count().collect())
     weights = {str(value): sum(sizes.values()) / (len(sizes) * size) for value, size in sizes.items()}
     weight = f"{sql.constant(weights, 'map<string, double>')}[string({sql.name(label)})]"
     return labelled.selectExpr("*", f"{weight} AS sample_weight")

@@ -4,14 +4,3 @@ A job takes ``(spark, data_dir)`` and returns its result as a DataFrame. One tha
 an ``output_dir``; see ``clickloom.sources.outputs``. A ``.sql`` file named after a job states the
 same result in DuckDB's SQL, and the tests compare the two.
 """
-
-from __future__ import annotations
-
-from collections.abc import Callable
-from importlib import resources
-
-
-def stated_sql(job: Callable) -> str:
-    """The SQL statement of a job's result."""
-    package = job.__module__.rpartition(".")[0]
-    return resources.files(package).joinpath(f"{job.__name__}.sql").read_text("utf-8")

@@ -12,7 +12,7 @@ from clickloom.sources.outputs import Output
 from clickloom.sources.weights import Weights, load_model, save_model
 from clickloom.training import Settings
 
-_LAYERS_ONLY = Settings(epochs=1, linear_rate=0, embedding_rate=0, initial_spread=0)
+_LAYERS_ONLY = Settings(linear_rate=0, embedding_rate=0, initial_spread=0)
 
 
 def completed_model(output: Output, saved: Weights, model: Model, labelled: DataFrame, key: str) -> Predictor:

@@ -14,15 +14,14 @@ from clickloom.plans.training import steps
 from clickloom.plans.training.steps import HELD_OUT, IS_TEST
 from clickloom.sources import files
 from clickloom.sources.outputs import Output
-from clickloom.training import Settings
+from clickloom.training import DEEP_ONLY, Settings
 
 KEY = "line_no"
 INCOME_AND_MARITAL = (Task("label_income", name="income"), Task("label_marital", name="marital"))
-CENSUS_SETTINGS = Settings(epochs=3)
 
 
 def census_multitask_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = CENSUS_SETTINGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEEP_ONLY
 ) -> DataFrame:
     """Predict high income and never having married with one gated mixture of three experts.
 

@@ -88,11 +88,12 @@ def stage(
     fitted += model_inputs(model.features)
 
     trains = f"subset = {sql.text(TRAIN)}"
+    mass = f"if({trains}, double({sql.name(weight) if weight else 1}), NULL)"
     train_rows, validation_rows, digest, *means = examples.selectExpr(
         f"count_if({trains})",
         f"count_if(subset = {sql.text(VALIDATION)})",
         f"{checksum(fitted)} FILTER (WHERE {trains})",
-        *(f"avg({sql.name(label)}) FILTER (WHERE {trains})" for label in labels),
+        *(f"try_divide(sum({mass} * {sql.name(label)}), sum({mass}))" for label in labels),
     ).collect()[0]
 
     steps, blocks = layout(train_rows, runtime.BLOCK_ROWS.of(rows.sparkSession), min_steps)

@@ -27,6 +27,8 @@ IS_PSEUDO_ROW = sql.one_of("table_name", (LAYER_ROWS, LOSS_ROW))
 class Settings:
     """How a model is trained: Adagrad on the summed loss of each minibatch.
 
+    The defaults suit click models with a linear term, whose held-out loss levels off after one epoch.
+
     Attributes:
         epochs: How often every training row is seen, at most.
         batch_size: Rows per update; a small block uses smaller batches to get enough updates.
@@ -42,16 +44,16 @@ class Settings:
         remeasure: Report training loss as measured after each epoch, not as met during it.
     """
 
-    epochs: int = 2
+    epochs: int = 1
     batch_size: int = 256
-    linear_rate: float = 0.05
+    linear_rate: float = 0.2
     embedding_rate: float = 0.05
     layer_rate: float = 0.02
     initial_squares: float = 1.0
     l2: float = 1e-5
     layer_l2: float = 0.0
     initial_spread: float = 0.01
-    prior_mass: float = 8.0
+    prior_mass: float = 4.0
     seed: int = 1024
     patience: int | None = None
     remeasure: bool = False
@@ -61,6 +63,10 @@ class Settings:
             raise ValueError("epochs, batch_size, initial_squares and prior_mass must be positive")
 
 
+# Without a linear term, all that is known of a value must reach the output through its embedding.
+DEEP_ONLY = Settings(epochs=2, embedding_rate=0.3, layer_rate=0.05, prior_mass=2.0)
+
+
 @dataclass(frozen=True)
 class FlatLayers:
     """The trainable layers as one long vector, cut into rows of ``width`` numbers."""

@@ -169,7 +169,8 @@ def _step(state: _State, data: TrainingSet, settings: Settings, layout: FlatLaye
 
     def mean(column: str) -> str:
         parts = (f"float(try_divide(sum(get({column}, {k}) * mass), sum(mass)))" for k in range(layout.width))
-        return f"slice({sql.array(parts)}, 1, max(size({column}))) AS {column}"
+        # Proposals are padded to the longest embedding; the present row has the table's own length.
+        return f"slice({sql.array(parts)}, 1, min(size({column}))) AS {column}"
 
     return proposals.union(present).groupBy(*KEY).agg(*(F.expr(mean(column)) for column in merged))
 
