@@ -88,6 +88,11 @@ class CategoryList(Embedded):
             raise ValueError(f"the combiner of {self.name} must be one of {COMBINERS}")
         object.__setattr__(self, "masked_by", tuple(self.masked_by))
 
+    def _tokens(self, values: str) -> str:
+        if self.hashed or self.missing is not None:
+            return f"transform({values}, _id -> {self._token('_id', True)})"
+        return f"cast({values} AS array<string>)"
+
     def _used(self, values: str) -> str:
         """The entries of ``values``, a list parallel to this feature, in the slots that count."""
         if self.length:
@@ -181,7 +186,7 @@ def model_inputs(features: Sequence[Feature]) -> dict[str, str]:
         if isinstance(feature, Category):
             inputs[input_name(feature)] = feature._token(column, feature.table in padded)
         elif isinstance(feature, CategoryList):
-            inputs[input_name(feature)] = f"transform({feature._used(column)}, _id -> {feature._token('_id', True)})"
+            inputs[input_name(feature)] = feature._tokens(feature._used(column))
             if feature.weights:
                 weight = scalars.finite_or(f"get({sql.name(feature.weights)}, _slot)")
                 inputs[weights_name(feature)] = feature._used(f"transform({column}, (_id, _slot) -> {weight})")

@@ -31,6 +31,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def text_at(values: Iterable[str], position: str) -> str:
+    """The text at a position of a constant list."""
+    return f"{array(map(text, values))}[{position}]"
+
+
 def total(terms: Iterable[str]) -> str:
     """The sum of the given expressions; 0 without any."""
     return f"({' + '.join(terms) or '0D'})"

@@ -55,7 +55,8 @@ FAMILIES = {
     "bst": sequential.bst,
     "dien": sequential.dien,
     "dsin": sequential.dsin,
-    # Parts of the history models, to compute their results as columns.
+    # Parts of the models above, to compute their results as columns.
+    "pairs": tabular.pair_features,
     "attention_pooling": sequential.attention_pooling,
     "transformer": sequential.transformer,
     "interest_evolution": sequential.interest_evolution,

@@ -250,6 +250,23 @@ def onn(net: Net, x: Inputs, hidden=HIDDEN, sum_pairs=False, normalize=False) ->
     return {"pair_sums": sums, "logit": _deep(net, d.concat([crossed, x.dense]), hidden)}
 
 
+def pair_features(net: Net, x: Inputs) -> Outputs:
+    """Every pair's products: plain, summed, through the pair's own weights, and with the left field projected."""
+    v = x.fields
+    _, fields, dim = v.shape
+    left, right = ix.pair_indices(fields)
+    each = d.concat([net.dense(f"each{field}", v[:, field : field + 1], dim) for field in range(fields - 1)], 1)
+    products = ix.pair_products(v)
+    return {
+        "product": products,
+        "inner_product": products.sum(2),
+        "outer_vec": ix.outer_products(net, "vec", v, "vector"),
+        "outer_num": ix.outer_products(net, "num", v, "number"),
+        "bilinear_all": d.take(net.dense("all", v, dim), left) * d.take(v, right),
+        "bilinear_each": d.take(each, left) * d.take(v, right),
+    }
+
+
 def region_mixture(net: Net, x: Inputs, regions=4, logistic=True) -> Outputs:
     """A soft split into regions with a linear learner each.
 

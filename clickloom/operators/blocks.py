@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from threading import Lock
 
 import numpy as np
@@ -45,16 +46,20 @@ def to_lists(values: np.ndarray, mask: np.ndarray | None = None) -> pa.Array:
 
 
 class Vectors:
-    """The embedding rows that one task holds. Position -1 stands for an absent token."""
+    """The embedding rows that one task holds. Position -1 stands for an absent token.
+
+    The index is built on first use, so a broadcast copy builds it once per Python worker.
+    """
 
     def __init__(self, table: pa.Table):
         self.table = table
-        names = table["table_name"].combine_chunks().dictionary_encode()
-        tokens, owners = table["token"].to_numpy(), names.indices.to_numpy()
-        self._tables = {}
-        for code, name in enumerate(names.dictionary.to_pylist()):
-            positions = np.flatnonzero(owners == code)
-            self._tables[name] = pd.Index(tokens[positions]), np.append(positions, -1)
+
+    @cached_property
+    def _tables(self) -> dict[str, tuple[pd.Index, np.ndarray]]:
+        names = self.table["table_name"].combine_chunks().dictionary_encode()
+        tokens, owners = self.table["token"].to_numpy(), names.indices.to_numpy()
+        places = {name: np.flatnonzero(owners == code) for code, name in enumerate(names.dictionary.to_pylist())}
+        return {name: (pd.Index(tokens[own]), np.append(own, -1)) for name, own in places.items()}
 
     def find(self, table_name: str, tokens: pa.Array) -> np.ndarray:
         """The position of each token's row."""
@@ -65,9 +70,9 @@ class Vectors:
         found = positions[index.get_indexer(distinct.dictionary.to_numpy(zero_copy_only=False))]
         return found[distinct.indices.to_numpy()]
 
-    def matrix(self, column: str, width: int, dtype: type, positions: np.ndarray | None = None) -> np.ndarray:
-        """A list column, or its rows at ``positions``, padded with zeros and closed by a row of zeros."""
-        lists = self.table[column] if positions is None else self.table[column].take(positions)
+    def matrix(self, column: str, width: int, dtype: type, positions: np.ndarray) -> np.ndarray:
+        """The rows of a list column at ``positions``, padded with zeros and closed by a row of zeros."""
+        lists = self.table[column].take(positions)
         sizes = np.append(pc.list_value_length(lists).to_numpy(), 0)
         matrix = np.zeros((len(sizes), width), dtype)
         matrix[np.arange(width) < sizes[:, None]] = pc.list_flatten(lists).to_numpy()
@@ -75,7 +80,7 @@ class Vectors:
 
 
 class Examples:
-    """Encoded examples as arrays, each token replaced by the position of its row.
+    """Encoded examples as arrays, each token replaced by the place of its row among those ``used``.
 
     ``positions`` lists the categories row by row, then the entries of each list feature, then -1.
     """
@@ -95,7 +100,9 @@ class Examples:
             self._lists[feature.name] = sum(map(len, found)), sizes.cumsum() - sizes, sizes, weights
             found.append(vectors.find(feature.table, columns[feature.name].flatten()))
             self.longest = np.maximum(self.longest, sizes)
-        self.positions = np.concatenate([*found, [-1]])
+        # Position -1 comes first; shifted down by one, it again points at the closing row of zeros.
+        places, used = pd.factorize(np.concatenate([[-1], *found, [-1]]))
+        self.used, self.positions = used[1:], places[1:] - 1
 
         numbers = [
             np.reshape(columns[feature.name].flatten() if feature.width > 1 else columns[feature.name], (self.size, -1))
@@ -142,7 +149,8 @@ class EmbeddingTable:
     def _broadcast(self) -> Broadcast:
         with self._sharing:
             if self._shared is None:
-                self._shared = self.rows.sparkSession.sparkContext.broadcast(self.rows.toArrow().combine_chunks())
+                vectors = Vectors(self.rows.toArrow().combine_chunks())
+                self._shared = self.rows.sparkSession.sparkContext.broadcast(vectors)
             return self._shared
 
     def prepare(self) -> EmbeddingTable:
@@ -174,7 +182,7 @@ class EmbeddingTable:
         grouped = examples.repartitionById(blocks, BLOCK).groupBy(BLOCK)
         if self.is_small:
             shared = self._broadcast()
-            return grouped.applyInArrow(lambda rows: work(rows, Vectors(shared.value)), schema)
+            return grouped.applyInArrow(lambda rows: work(rows, shared.value), schema)
         asked = requests(examples, features, BLOCK).withColumnRenamed(BLOCK, "_asker")
         entries = self.rows.select(*KEY, *columns).hint("merge")
         answers = asked.join(entries, KEY).repartitionById(blocks, "_asker").groupBy("_asker")
@@ -195,7 +203,7 @@ class EmbeddingTable:
 
             def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tables = (pa.Table.from_batches([batch]) for batch in batches if batch.num_rows)
-                for result in work(tables, Vectors(shared.value)):
+                for result in work(tables, shared.value):
                     yield from result.to_batches()
 
             return examples.mapInArrow(in_place, schema)

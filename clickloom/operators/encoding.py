@@ -14,49 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
-from clickloom.functions import scalars, sql
+from clickloom.functions import sql
+from clickloom.operators.fields import aggregate_fields, of_type, stack, tokens
 from clickloom.operators.lookup import Lookup
 from clickloom.operators.ordering import number_rows
 
 
-def _of_type(frame: DataFrame, columns: Sequence[str], kind: type) -> list[str]:
-    return [column for column in columns if isinstance(frame.schema[column].dataType, kind)]
-
-
-def tokens(frame: DataFrame, columns: Sequence[str]) -> str:
-    """An expression that lists the values of ``columns`` as text, null as -1."""
-    reals = _of_type(frame, columns, FractionalType)
-    # Adding zero turns -0.0 into 0.0, so that equal numbers give equal text.
-    return sql.array(
-        f"string(coalesce({sql.name(column)}, -1) + 0D)" if column in reals else scalars.token(sql.name(column))
-        for column in columns
-    )
-
-
-def name_at(names: Sequence[str], slot: str) -> str:
-    """An expression for the name at a position of a constant list."""
-    return f"{sql.array(map(sql.text, names))}[{slot}]"
-
-
-def stack(frame: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """One row ``(*keep, feature, token)`` per row and column."""
-    kept = [sql.name(column) for column in keep]
-    slots = frame.selectExpr(*kept, f"posexplode({tokens(frame, columns)}) AS (slot, token)")
-    return slots.selectExpr(*kept, f"{name_at(columns, 'slot')} AS feature", "token")
-
-
-def distinct_counts(frame: DataFrame, columns: Sequence[str], relative_error: float | None = None) -> DataFrame:
-    """``(feature, size)`` for every column: exact, or estimated with the given standard error.
+def distinct_counts(stacked: DataFrame, features: Sequence[str], relative_error: float | None = None) -> DataFrame:
+    """``(feature, size)`` of rows ``(feature, token)``: exact, or estimated with the given standard error.
 
     The estimate shuffles one fixed-size sketch per task and feature instead of the values.
     """
-    stacked = stack(frame, columns)
     if relative_error is None:
-        sizes = stacked.distinct().groupBy("feature").count()
+        stacked, size = stacked.distinct(), F.count("token")
     else:
-        sizes = stacked.groupBy("feature").agg(F.approx_count_distinct("token", relative_error))
-    none = frame.sparkSession.sql(f"SELECT explode({sql.array(map(sql.text, columns))}) AS feature, 0L AS size")
-    return none.union(sizes).groupBy("feature").agg(F.sum("size").alias("size"))
+        size = F.approx_count_distinct("token", relative_error)
+    none = stacked.sparkSession.sql(f"SELECT explode({sql.array(map(sql.text, features))}), NULL")
+    return stacked.union(none).groupBy("feature").agg(size.alias("size"))
 
 
 @dataclass(frozen=True)
@@ -83,17 +57,19 @@ class Dictionary:
 
         Tokens that the dictionary lacks get ``default``.
         """
-        features = [*columns, listed] if listed else list(columns)
-        items = f"concat({tokens(rows, columns)}, coalesce({sql.name(listed) if listed else 'NULL'}, array()))"
+        if not listed:
+            keep = [row_key, *(column for column in rows.columns if column not in (row_key, *columns))]
+            ids = (f"coalesce(max(token_id) FILTER (WHERE slot = {slot}), {default})" for slot in range(len(columns)))
+            return aggregate_fields(rows, keep, columns, "", self._lookup, sparse_ids=sql.array(ids))
+        features = [*columns, listed]
+        items = f"concat({tokens(rows, columns)}, coalesce({sql.name(listed)}, array()))"
         asking = rows.selectExpr(f"* EXCEPT ({sql.names(features)})", f"{items} AS _tokens")
-        feature = name_at(features, f"least(slot, {len(features) - 1})")
-        found = self._lookup.join_each(
-            asking, row_key, "_tokens", [feature, "item"], "token_id", f"{default}L", "_ids"
+        keys = [sql.text_at(features, f"least(slot, {len(columns)})"), "item"]
+        return self._lookup.join_each(asking, row_key, "_tokens", keys, "token_id", f"{default}L", "_ids").selectExpr(
+            "* EXCEPT (_ids)",
+            f"slice(_ids, 1, {len(columns)}) AS sparse_ids",
+            f"slice(_ids, {len(columns) + 1}, size(_ids)) AS {sql.name(listed)}",
         )
-        outputs = [f"slice(_ids, 1, {len(columns)}) AS sparse_ids"] if columns else []
-        if listed:
-            outputs.append(f"slice(_ids, {len(columns) + 1}, size(_ids)) AS {sql.name(listed)}")
-        return found.selectExpr("* EXCEPT (_ids)", *outputs)
 
 
 def fit_sorted(stacked: DataFrame, frame: DataFrame) -> tuple[Dictionary, dict[str, int]]:
@@ -102,14 +78,11 @@ def fit_sorted(stacked: DataFrame, frame: DataFrame) -> tuple[Dictionary, dict[s
     ``stacked`` holds rows ``(feature, token)``. A feature that is a numeric column of ``frame`` is
     numbered in numeric order, any other in code point order.
     """
-    keyed = stacked.distinct().selectExpr(
-        "feature",
-        "token",
-        *(
-            f"if({sql.one_of('feature', _of_type(frame, frame.columns, kind))}, try_cast(token AS {cast}), NULL) AS _{cast}"
-            for kind, cast in ((IntegralType, "bigint"), (FractionalType, "double"))
-        ),
+    numbers = (
+        f"if({sql.one_of('feature', of_type(frame, kind))}, try_cast(token AS {cast}), NULL) AS _{cast}"
+        for kind, cast in ((IntegralType, "bigint"), (FractionalType, "double"))
     )
+    keyed = stacked.distinct().selectExpr("feature", "token", *numbers)
     numbered = number_rows(keyed, ["_bigint", "_double", "token"], "token_id", per="feature")
     return Dictionary(numbered.rows.select("feature", "token", "token_id")), numbered.sizes
 

@@ -1,4 +1,4 @@
-"""Shallow models in plain SQL: a row's fields joined to their weights, then aggregated."""
+"""A row's categorical fields as one row each: to count them, or to look them up and aggregate."""
 
 from __future__ import annotations
 
@@ -6,23 +6,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
-from clickloom.functions import sql
-from clickloom.operators import encoding
+from clickloom.functions import scalars, sql
 from clickloom.operators.lookup import Lookup
 
 
+def of_type(frame: DataFrame, kind: type) -> list[str]:
+    """The columns whose type is of the given kind."""
+    return [field.name for field in frame.schema if isinstance(field.dataType, kind)]
+
+
+def tokens(frame: DataFrame, columns: Sequence[str]) -> str:
+    """An expression that lists the values of ``columns`` as text, null as -1."""
+    reals = of_type(frame, FractionalType)
+    # Adding zero turns -0.0 into 0.0, so that equal numbers give equal text.
+    return sql.array(
+        f"string(coalesce({sql.name(column)}, -1) + 0D)" if column in reals else scalars.token(sql.name(column))
+        for column in columns
+    )
+
+
+def stack(frame: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """One row ``(*keep, feature, token)`` per row and column."""
+    kept = [sql.name(column) for column in keep]
+    slots = frame.selectExpr(*kept, f"posexplode({tokens(frame, columns)}) AS (slot, token)")
+    return slots.selectExpr(*kept, f"{sql.text_at(columns, 'slot')} AS feature", "token")
+
+
 def aggregate_fields(
-    rows: DataFrame, keep: Sequence[str], fields: Sequence[str], scope: str, saved: Lookup, **aggregates: str
+    rows: DataFrame, keep: Sequence[str], fields: Sequence[str], prefix: str, saved: Lookup, **aggregates: str
 ) -> DataFrame:
     """The ``keep`` columns, key first, and named aggregates over each row's fields.
 
-    A field ``F`` is looked up in the table ``<scope>/F``; aggregates see the columns of its entry,
-    all null for an unknown value. They combine before the shuffle, so after a broadcast lookup one
-    short row per example is exchanged.
+    A value of field ``F`` is looked up under the name ``<prefix>F``. Aggregates see the field's
+    ``slot`` and the columns of its entry, all null for an unknown value. They combine before the
+    shuffle, so after a broadcast lookup one short row per example is exchanged.
     """
-    slots = rows.selectExpr(*map(sql.name, keep), f"posexplode({encoding.tokens(rows, fields)}) AS (_slot, _token)")
-    table = encoding.name_at([f"{scope}/{field}" for field in fields], "_slot")
+    slots = rows.selectExpr(*map(sql.name, keep), f"posexplode({tokens(rows, fields)}) AS (slot, _token)")
+    table = sql.text_at([prefix + field for field in fields], "slot")
     values = {column: column for column in saved.table.columns if column not in saved.keys}
     found = saved.join(slots, [table, "_token"], values, keep[0])
     return found.groupBy(*keep).agg(*(F.expr(f"{value} AS {sql.name(name)}") for name, value in aggregates.items()))

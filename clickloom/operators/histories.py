@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom import runtime
 from clickloom.functions import sequences, sql
 from clickloom.sources import files
 
@@ -76,13 +75,12 @@ def with_history(events: DataFrame, timeline: Timeline, features: Sequence[str],
     rows = _with_context(segments, tails, timeline, f"lead(_segment, {length}) {timeline.over()}")
 
     recent = timeline.over("_segment", "_counted", frame=f"ROWS {length - 1} PRECEDING")
-    rows = rows.selectExpr("*", f"{_running_lists(features, recent)} AS _running")
+    rows = rows.selectExpr("*", f"{_running_lists(features, length, recent)} AS _running")
     rows = rows.selectExpr("*", f"last(_running, true) {timeline.over('_segment', frame=_BEFORE)} AS _history")
-    lists = [f"_history.{sql.name(feature)}" for feature in features]
     return rows.where("NOT _context").selectExpr(
         *map(sql.name, events.columns),
-        *(f"{sequences.padded(ids, length)} AS {sql.name('hist_' + name)}" for ids, name in zip(lists, features)),
-        f"{sequences.length(lists[0])} AS seq_length",
+        *(f"{_list_of('_history', name, length)} AS {sql.name('hist_' + name)}" for name in features),
+        "coalesce(_history._length, 0) AS seq_length",
     )
 
 
@@ -109,7 +107,7 @@ def with_sessions(events: DataFrame, timeline: Timeline, features: Sequence[str]
     for step in (
         f"_counted AND {sessions.is_break(f'last(if(_counted, {time}, NULL), true) {before}', time)} AS _opens",
         f"sum(int(_opens)) {timeline.over('_segment', frame=_SO_FAR)} AS _session",
-        f"{_running_lists(features, recent)} AS _running",
+        f"{_running_lists(features, sessions.length, recent)} AS _running",
         f"last(_running, true) {before} AS _latest",
         f"if(_opens, reverse(collect_list(if(_opens, _latest, NULL)) {openings}), NULL) AS _ended",
         f"last(_ended, true) {before} AS _earlier",
@@ -121,7 +119,7 @@ def with_sessions(events: DataFrame, timeline: Timeline, features: Sequence[str]
         *map(sql.name, events.columns),
         f"least(int(_latest IS NOT NULL) + {sequences.length('_earlier')}, {sessions.count}) AS sess_length",
         *(
-            f"{sequences.padded(f'{session}.{sql.name(name)}', sessions.length)} AS {sql.name(f'sess_{rank}_{name}')}"
+            f"{_list_of(session, name, sessions.length)} AS {sql.name(f'sess_{rank}_{name}')}"
             for rank, session in enumerate(ranked)
             for name in features
         ),
@@ -153,8 +151,13 @@ def next_steps(samples: DataFrame, key: str, items: str, negatives: str, length:
     )
 
 
+def _segment_count(events: DataFrame) -> int:
+    # Naming the number keeps adaptive execution from merging segments, whose rows grow many times wider.
+    return int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _ranged(events: DataFrame, timeline: Timeline) -> DataFrame:
-    ranged = timeline.placed(events).repartitionByRange(timeline.user, timeline.time, timeline.key)
+    ranged = timeline.placed(events).repartitionByRange(_segment_count(events), timeline.user, timeline.time, timeline.key)
     return ranged.selectExpr("*", "spark_partition_id() AS _segment")
 
 
@@ -181,14 +184,18 @@ def _with_context(segments: DataFrame, tails: DataFrame, timeline: Timeline, dis
         .selectExpr(*own, "true AS _context", "explode(sequence(_segment + 1, _until)) AS _segment")
     )
     rows = segments.selectExpr(*own, "false AS _context", "_segment").union(context)
-    return rows.repartition(runtime.task_count(segments), timeline.user, "_segment")
+    return rows.repartitionById(_segment_count(segments), "_segment")
 
 
-def _running_lists(features: Sequence[str], window: str) -> str:
-    lists = ", ".join(
-        f"collect_list(if(_counted, coalesce({name}, 0), NULL)) {window} AS {name}" for name in map(sql.name, features)
-    )
-    return f"if(_counted, struct({lists}), NULL)"
+def _running_lists(features: Sequence[str], length: int, window: str) -> str:
+    """On a counted event: the padded list of each feature over the window, and their ``_length``."""
+    lists = {name: f"collect_list(if(_counted, coalesce({name}, 0), NULL)) {window}" for name in map(sql.name, features)}
+    padded = (f"slice(concat({ids}, array_repeat(0L, {length})), 1, {length}) AS {name}" for name, ids in lists.items())
+    return f"if(_counted, struct({', '.join(padded)}, int(count(*) {window}) AS _length), NULL)"
+
+
+def _list_of(lists: str, feature: str, length: int) -> str:
+    return f"coalesce({lists}.{sql.name(feature)}, array_repeat(0L, {length}))"
 
 
 def _number_sessions(clicks: DataFrame, timeline: Timeline, sessions: Sessions, *parts: str) -> DataFrame:

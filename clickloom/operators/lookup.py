@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from clickloom import runtime
-from clickloom.functions import sequences, sql
+from clickloom.functions import scalars, sequences, sql
 from clickloom.sources import files
 
 # At 16 bytes each, this bounds the broadcast list of split keys. Other keys are joined unsplit.
 MAX_SPLIT_KEYS = 200_000
+# Keys are counted on a sample, in which one that has just become frequent shows about this often.
+_SAMPLED_ROWS = 1000
 _OVERHEAD_BYTES = 16
 
 
@@ -103,10 +105,11 @@ def refold(slots: DataFrame, row_key: str, value: str, name: str) -> DataFrame:
 def _join_split(asking: DataFrame, entries: DataFrame, on: list[str], row_key: str) -> DataFrame:
     limit = runtime.HOT_KEY_ROWS.of(asking.sparkSession)
     digest = f"xxhash64({sql.names(on)}) AS _digest"
+    share = min(_SAMPLED_ROWS / limit, 1.0)
     frequent = (
-        asking.selectExpr(digest)
-        .groupBy("_digest")
-        .agg(F.expr(f"ceil(count(*) / {limit}) AS _splits"))
+        asking.where(f"{scalars.uniform(0, sql.name(row_key))} < {sql.number(share)}")
+        .groupBy(F.expr(digest))
+        .agg(F.expr(f"ceil(count(*) / {sql.number(limit * share)}) AS _splits"))
         .where("_splits > 1")
         .orderBy(F.desc("_splits"))
         .limit(MAX_SPLIT_KEYS)

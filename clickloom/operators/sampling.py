@@ -6,6 +6,7 @@ under any partitioning and when a task is retried.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -64,13 +65,15 @@ def shuffled_batches(stored: DataFrame, key: str, batch_size: int, epochs: int,
     """
     if batch_size < 1 or epochs < 1:
         raise ValueError("batch_size and epochs must be at least 1")
-    tasks = runtime.task_count(stored)
-    draw = scalars.uniform(seed, "epoch", sql.name(key))
+    ranges = math.ceil(runtime.task_count(stored) / 2)
     drawn = stored.selectExpr(f"explode(sequence(0, {epochs - 1})) AS epoch", "*").selectExpr(
-        "*", f"epoch * {tasks} + int({draw} * {tasks}) AS _range"
+        "*",
+        f"{scalars.uniform(seed, 'epoch', sql.name(key))} AS _draw",
+        f"epoch * {ranges} + int(_draw * {ranges}) AS _range",
     )
     before = ordering.rows_before(dict(drawn.groupBy("_range").count().collect()), "_range")
-    place = f"{before} + row_number() OVER (PARTITION BY _range ORDER BY {draw}, {sql.name(key)}) - 1"
-    return drawn.selectExpr("* EXCEPT (_range)", f"{place} AS _place").selectExpr(
-        "* EXCEPT (_place)", f"_place div {batch_size} AS batch_no", f"int(_place % {batch_size}) AS slot"
+    place = f"{before} + row_number() OVER (PARTITION BY epoch, _range ORDER BY _draw, {sql.name(key)}) - 1"
+    placed = drawn.repartitionById(epochs * ranges, "_range").selectExpr("*", f"{place} AS _place")
+    return placed.selectExpr(
+        "* EXCEPT (_draw, _range, _place)", f"_place div {batch_size} AS batch_no", f"int(_place % {batch_size}) AS slot"
     )

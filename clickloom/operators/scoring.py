@@ -102,9 +102,9 @@ def score_together(
 
     def work(batches: Iterator[pa.Table], vectors: Vectors) -> Iterator[pa.Table]:
         precise = [{key: value.astype(np.float64) for key, value in each.items()} for each in shared_layers.value]
-        stored = vectors.matrix("weights", row_width(features), np.float64)
         for rows in batches:
             batch, kept, scored = Examples(rows, features, vectors), rows.select(keep).combine_chunks(), []
+            stored = vectors.matrix("weights", row_width(features), np.float64, batch.used)
             for chosen in chunks(batch):
                 arrays = kept.take(chosen).columns
                 for (model, outputs), layers in zip(models, precise):

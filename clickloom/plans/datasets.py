@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.features import Category, Dense, table_dims
 from clickloom.functions import scalars, sequences, sql
 from clickloom.model import Model
-from clickloom.operators import encoding
+from clickloom.operators import encoding, fields
 from clickloom.operators.histories import Timeline
 from clickloom.operators.lookup import Lookup
 from clickloom.operators.scoring import Predictor
@@ -88,7 +88,7 @@ def with_genre_list(ratings: DataFrame) -> DataFrame:
 
 def rating_hash_sizes(ratings: DataFrame) -> dict[str, int]:
     """The hash space of each viewer and film feature."""
-    counts = dict(encoding.distinct_counts(ratings, RATING_FEATURES).collect())
+    counts = dict(encoding.distinct_counts(fields.stack(ratings, RATING_FEATURES), RATING_FEATURES).collect())
     return {name: max(HASH_SPACE_FACTOR * counts[name], 1) for name in RATING_FEATURES}
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions import losses, sql, vectors
-from clickloom.operators import encoding, metrics
+from clickloom.operators import encoding, fields, metrics
 from clickloom.plans import datasets
 from clickloom.sources import outputs, tables
 from clickloom.sources.outputs import Output
@@ -36,8 +36,8 @@ def pair_attention_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("pair")
         .agg(F.expr("avg(share) AS mean_attention"), F.expr("max(share) AS max_attention"))
         .selectExpr(
-            f"{encoding.name_at(left, 'pair')} AS left_feature",
-            f"{encoding.name_at(right, 'pair')} AS right_feature",
+            f"{sql.text_at(left, 'pair')} AS left_feature",
+            f"{sql.text_at(right, 'pair')} AS right_feature",
             "mean_attention",
             "max_attention",
         )
@@ -55,7 +55,7 @@ def embedding_export(spark: SparkSession, data_dir: str, output_dir: str | None
     A value without saved weights gets zeros and ``is_stored`` false.
     """
     log = tables.AD_LOG.read(spark, data_dir)
-    dictionary, _ = encoding.fit_sorted(encoding.stack(log, tables.AD_CATEGORIES), log)
+    dictionary, _ = encoding.fit_sorted(fields.stack(log, tables.AD_CATEGORIES), log)
     exported = dictionary.entries.join(_ad_embeddings(spark, data_dir), ["feature", "token"], "left").selectExpr(
         "feature",
         "token",
@@ -70,7 +70,7 @@ def embedding_export(spark: SparkSession, data_dir: str, output_dir: str | None
 def embedding_l2_penalty(spark: SparkSession, data_dir: str, strength: float = 1e-5) -> DataFrame:
     """Each ad feature's L2 penalty on its whole saved table, and on the vectors that the log looks up."""
     # Values are counted before the join, so it is one-to-one however often a value occurs.
-    uses = encoding.stack(tables.AD_LOG.read(spark, data_dir), tables.AD_CATEGORIES).groupBy("feature", "token").count()
+    uses = fields.stack(tables.AD_LOG.read(spark, data_dir), tables.AD_CATEGORIES).groupBy("feature", "token").count()
     stored = _ad_embeddings(spark, data_dir).selectExpr("*", f"{vectors.squared_norm('embedding')} AS norm")
     terms = stored.join(uses, ["feature", "token"], "left").selectExpr(
         "feature", "1 AS stored", "norm", "double(linear_weight) * linear_weight AS linear", "count * norm AS looked_up"

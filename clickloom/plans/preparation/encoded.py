@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import runtime
 from clickloom.functions import scalars, sequences, sql
-from clickloom.operators import encoding, scaling
+from clickloom.operators import encoding, fields, scaling
 from clickloom.plans import datasets
 from clickloom.sources import files, tables
 from clickloom.sources.outputs import Output
@@ -31,19 +31,17 @@ def encode_numbered(
     """Rows with ``sparse_ids`` and ``dense_values``; dictionaries, sizes and ranges go to ``output``."""
     (dictionary, sizes), ranges = runtime.concurrently(
         output.spark,
-        lambda: encoding.fit_sorted(encoding.stack(rows, categories), rows),
+        lambda: encoding.fit_sorted(fields.stack(rows, categories), rows),
         lambda: scaling.fit_ranges(rows, dense),
     )
-    scaled = rows.selectExpr(
-        *map(sql.name, [key, *keep, *categories]), f"{sql.array(scaling.scaled(ranges))} AS dense_values"
-    )
     encoded, _ = runtime.concurrently(
         output.spark,
-        lambda: dictionary.encode(scaled, key, categories),
+        lambda: dictionary.encode(rows.select(key, *keep, *categories, *dense), key, categories),
         lambda: output.table("dictionaries", dictionary.entries),
     )
     output.report("encoders", {"vocabulary_sizes": sizes, "ranges": ranges})
-    return encoded.select(key, *keep, "sparse_ids", "dense_values")
+    dense_values = f"{sql.array(scaling.scaled(ranges))} AS dense_values"
+    return encoded.selectExpr(*map(sql.name, [key, *keep]), "sparse_ids", dense_values)
 
 
 def ad_features_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +75,7 @@ def mobile_features_prepare(spark: SparkSession, data_dir: str, output_dir: str
     features = list(datasets.MOBILE_FEATURES)
     extra = ("click", f"{scalars.day_of('hour_code')} AS day_text", f"{scalars.hour_of('hour_code')} AS hour_text")
     log = tables.MOBILE_LOG.read(spark, data_dir).selectExpr(*datasets.MOBILE_COLUMNS)
-    dictionary, sizes = encoding.fit_sorted(encoding.stack(log, features), log)
+    dictionary, sizes = encoding.fit_sorted(fields.stack(log, features), log)
 
     grouped = dictionary.encode(datasets.mobile_impressions(spark, data_dir, *extra), "id", features).selectExpr(
         "* EXCEPT (sparse_ids)",
@@ -110,7 +108,7 @@ def rating_features_prepare(spark: SparkSession, data_dir: str, output_dir: str
     ratings = datasets.with_genre_list(tables.MOVIE_RATINGS.read_spread(spark, data_dir))
     (ranked, sizes), genres, longest = runtime.concurrently(
         spark,
-        lambda: encoding.fit_sorted(encoding.stack(ratings, datasets.RATING_FEATURES), ratings),
+        lambda: encoding.fit_sorted(fields.stack(ratings, datasets.RATING_FEATURES), ratings),
         lambda: encoding.fit_list(ratings, "genres", "rating_id"),
         lambda: _longest_genre_list(ratings),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions import scalars, sql
-from clickloom.operators import encoding
+from clickloom.operators import encoding, fields
 from clickloom.plans import datasets
 from clickloom.sources import outputs, tables, vocabulary
 from clickloom.sources.outputs import Output
@@ -63,7 +63,8 @@ def vocabulary_extend(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table size of every ad category when numbered, hashed or padded, and its automatic length."""
-    return encoding.distinct_counts(tables.AD_LOG.read(spark, data_dir), tables.AD_CATEGORIES).selectExpr(
+    values = fields.stack(tables.AD_LOG.read(spark, data_dir), tables.AD_CATEGORIES)
+    return encoding.distinct_counts(values, tables.AD_CATEGORIES).selectExpr(
         "feature",
         "size AS vocabulary_size",
         f"{datasets.HASH_SPACE_FACTOR} * size AS hash_size",
@@ -74,14 +75,16 @@ def vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_sizes_approx(spark: SparkSession, data_dir: str, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct counts of the text features of both ad logs, to choose hash spaces cheaply."""
+    sources = {tables.AD_LOG: tables.AD_CATEGORIES, tables.MOBILE_LOG: MOBILE_TEXT_FEATURES}
     ads, mobile = (
-        encoding.distinct_counts(table.read(spark, data_dir), columns, relative_error).selectExpr(
-            f"{sql.text(table.name)} AS source",
-            "feature",
-            "size AS estimate",
-            f"{datasets.HASH_SPACE_FACTOR} * size AS hash_size",
-            f"{scalars.auto_dim('size')} AS auto_dim",
-        )
-        for table, columns in ((tables.AD_LOG, tables.AD_CATEGORIES), (tables.MOBILE_LOG, MOBILE_TEXT_FEATURES))
+        fields.stack(table.read(spark, data_dir), columns).selectExpr(f"'{table.name}/' || feature AS feature", "token")
+        for table, columns in sources.items()
+    )
+    names = [f"{table.name}/{column}" for table, columns in sources.items() for column in columns]
+    return encoding.distinct_counts(ads.union(mobile), names, relative_error).selectExpr(
+        "split_part(feature, '/', 1) AS source",
+        "split_part(feature, '/', 2) AS feature",
+        "size AS estimate",
+        f"{datasets.HASH_SPACE_FACTOR} * size AS hash_size",
+        f"{scalars.auto_dim('size')} AS auto_dim",
     )
-    return ads.union(mobile)

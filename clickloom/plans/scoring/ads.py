@@ -48,7 +48,7 @@ def score_fm(spark: SparkSession, data_dir: str, output_dir: str | None = None)
         rows,
         [KEY, "dense_term"],
         tables.AD_CATEGORIES,
-        "ad",
+        "ad/",
         embeddings,
         sparse_term=interactions.linear_term("linear_weight"),
         fm_logit=interactions.pairwise_term("embedding", AD_DIM),

@@ -4,22 +4,18 @@ from __future__ import annotations
 
 from itertools import combinations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom import runtime
 from clickloom.features import Category
 from clickloom.functions import interactions, scalars, sql, vectors
 from clickloom.model import Model
-from clickloom.operators import encoding
 from clickloom.operators.fields import aggregate_fields
-from clickloom.operators.lookup import Lookup
 from clickloom.plans import datasets
 from clickloom.plans.datasets import MOBILE_CORE, MOBILE_DIM
-from clickloom.sources import tables
+from clickloom.sources import files, tables
 from clickloom.sources.outputs import Output
-from clickloom.sources.weights import Weights, checked_tables, embedding_lookup, layer_arrays
+from clickloom.sources.weights import Weights, embedding_lookup
 
 PAIR_DIM = 4
 REGIONS = 4
@@ -40,21 +36,21 @@ def _field_aware(saved: Weights) -> Weights:
         others = (other for other in MOBILE_CORE if other != field)
         parts.update((f"pair/{field}/{other}", place) for place, other in enumerate(others))
     rows = saved.embeddings.where(sql.one_of("table_name", parts)).selectExpr(
-        "split_part(table_name, '/', 2) AS field",
+        "split_part(table_name, '/', 2) AS table_name",
         "token",
         "linear_weight",
         "embedding",
         f"{sql.constant(parts, 'map<string, int>')}[table_name] AS part",
     )
-    joined = ", ".join(
-        vectors.or_zeros(f"first(embedding) FILTER (WHERE part = {place})", PAIR_DIM)
-        for place in range(len(MOBILE_CORE) - 1)
+    own = (f"if(part = {place}, embedding, NULL)" for place in range(len(MOBILE_CORE) - 1))
+    misfit = f"bool_or(part >= 0 AND size(embedding) != {PAIR_DIM})"
+    joined = f"concat({', '.join(vectors.summed(vector, PAIR_DIM) for vector in own)})"
+    # Each sum has one term at most. A part of the wrong length leaves no embedding, which loading refuses.
+    wide = rows.groupBy("table_name", "token").agg(
+        F.expr("float(sum(if(part = -1, linear_weight, 0))) AS linear_weight"),
+        F.expr(f"cast(if({misfit}, array(), {joined}) AS array<float>) AS embedding"),
     )
-    wide = rows.groupBy("field", "token").agg(
-        F.expr("coalesce(first(linear_weight) FILTER (WHERE part = -1), float(0)) AS linear_weight"),
-        F.expr(f"concat({joined}) AS embedding"),
-    )
-    return Weights(wide.withColumnRenamed("field", "table_name"), saved.layers)
+    return Weights(files.materialize(wide, "field-aware"), saved.layers)
 
 
 def score_onn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,7 +70,7 @@ def score_region_mixture(spark: SparkSession, data_dir: str, output_dir: str | N
         tables.MOBILE_LOG.read_distinct(spark, data_dir, *MOBILE_CORE),
         ["id"],
         MOBILE_CORE,
-        "mixture",
+        "mixture/",
         embedding_lookup(tables.EMBEDDING_WEIGHTS.read(spark, data_dir), dims),
         sums=vectors.summed("embedding", 2 * REGIONS),
         bias=interactions.linear_term("linear_weight"),
@@ -89,55 +85,16 @@ def score_region_mixture(spark: SparkSession, data_dir: str, output_dir: str | N
     return Output(spark, output_dir).table("predictions", scored)
 
 
-def _matrix(rows) -> str:
-    return sql.constant(np.array(rows, float).reshape(len(rows), -1).tolist(), "array<array<double>>")
-
-
 def pair_interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inner, outer and bilinear products of the 15 pairs of six fields, as columns for other learners.
-
-    A field's bilinear projections depend on its value alone, so they are computed once per stored
-    value, before the lookup. What remains per impression is element-wise, without Python.
-    """
-    saved, dim = Weights.read(spark, data_dir), MOBILE_DIM
-    names = [f"mobile/{field}" for field in MOBILE_CORE]
-    (stored, size), layers = runtime.concurrently(
-        spark,
-        lambda: checked_tables(saved.embeddings, dict.fromkeys(names, dim)),
-        lambda: layer_arrays(saved.layers, "pairs"),
-    )
-    # The last field is never on the left of a pair, so its place holds the projection for all fields.
-    common = len(names) - 1
-    projections = [*(f"pairs/each{field}" for field in range(common)), "pairs/all"]
-    kernels, biases = (_matrix([layers[name, part] for name in projections]) for part in ("kernel", "bias"))
-
-    def projected(which: str) -> str:
-        return vectors.affine("embedding", f"{kernels}[{which}]", f"{biases}[{which}]", dim)
-
-    entries = stored.selectExpr(
-        f"int(array_position({sql.array(map(sql.text, names))}, table_name)) - 1 AS field",
-        "token",
-        f"struct(embedding AS plain, {projected(str(common))} AS for_all, {projected('field')} AS for_each) AS entry",
-    )
-    absent = f"struct({vectors.zeros(dim)} AS plain, {biases}[{common}] AS for_all, {biases}[slot] AS for_each)"
+    """Inner, outer and bilinear products of the 15 pairs of six fields, as columns for other learners."""
+    model = Model("pairs", [Category(field, MOBILE_DIM, table=f"mobile/{field}") for field in MOBILE_CORE])
+    products = ["product", "inner_product", "outer_vec", "outer_num", "bilinear_all", "bilinear_each"]
     impressions = tables.MOBILE_LOG.read_distinct(spark, data_dir, *MOBILE_CORE)
-    asking = impressions.selectExpr("id", f"{encoding.tokens(impressions, MOBILE_CORE)} AS tokens")
-    fields = Lookup(entries, "field", "token", size_bytes=3 * size).join_each(
-        asking, "id", "tokens", ["slot", "item"], "entry", absent, "fields"
-    )
-
-    pairs = sql.constant(list(combinations(range(len(names)), 2)), "array<array<int>>")
-    paired = fields.selectExpr("id", "fields", f"posexplode({pairs}) AS (pair, sides)").selectExpr(
-        "id", "pair", "sides", "fields[sides[0]] AS own", "fields[sides[1]].plain AS other"
-    )
-    return paired.selectExpr("*", "own.*").selectExpr(
+    crossed = Weights.read(spark, data_dir).predictor(model).predict(impressions, ["id"], products)
+    left, right = zip(*combinations(MOBILE_CORE, 2))
+    return crossed.selectExpr("*", f"explode(sequence(0, {len(left) - 1})) AS pair").selectExpr(
         "id",
-        f"{encoding.name_at(MOBILE_CORE, 'sides[0]')} AS left_field",
-        f"{encoding.name_at(MOBILE_CORE, 'sides[1]')} AS right_field",
-        f"{vectors.product('plain', 'other', dim)} AS product",
-        f"{sql.total(vectors.components('product', dim))} AS inner_product",
-        f"{vectors.dot('product', _matrix(layers['pairs/vec', 'kernel']) + '[pair]', dim)} AS outer_vec",
-        f"inner_product * {_matrix(layers['pairs/num', 'kernel'])}[pair][0] AS outer_num",
-        f"{vectors.product('for_all', 'other', dim)} AS bilinear_all",
-        f"{vectors.product('for_each', 'other', dim)} AS bilinear_each",
+        f"{sql.text_at(left, 'pair')} AS left_field",
+        f"{sql.text_at(right, 'pair')} AS right_field",
+        *(f"{column}[pair] AS {column}" for column in products),
     )

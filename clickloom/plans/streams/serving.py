@@ -35,7 +35,7 @@ def stream_mobile_score(
             impressions.selectExpr("id", *datasets.MOBILE_COLUMNS).distinct(),
             ["id"],
             list(MOBILE_FEATURES),
-            "mobile",
+            "mobile/",
             saved,
             unknown_features="int(count_if(embedding IS NULL))",
             logit=f"{interactions.linear_term('linear_weight')} + {interactions.pairwise_term('embedding', MOBILE_DIM)}",

@@ -78,7 +78,7 @@ def interaction_features_train(
         _labelled(spark, data_dir),
         [KEY, "label", *tables.AD_DENSE],
         tables.AD_CATEGORIES,
-        "ad",
+        "ad/",
         embedding_lookup(tables.EMBEDDING_WEIGHTS.read(spark, data_dir), AD_TABLES),
         linear=interactions.linear_term("linear_weight"),
         crossed=interactions.bi_interaction("embedding", AD_DIM),

@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 
 from clickloom.sources import files
 
-STORED_BYTES_PER_TASK = 32 << 20
+_STORED_BYTES_PER_TASK = 32 << 20
+# A table with fewer bytes than this has too few row groups to keep all cores evenly busy.
+_IDLE_BYTES_PER_CORE = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -48,15 +50,15 @@ def _estimated_bytes(frame: DataFrame) -> int:
 
 
 def task_count(stored: DataFrame) -> int:
-    """How many tasks suit a table read from files: one per core at least, more as it grows."""
+    """How many tasks suit a table read from files: one per core, more as it grows."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(_estimated_bytes(stored) / STORED_BYTES_PER_TASK))
+    return max(cores, math.ceil(_estimated_bytes(stored) / _STORED_BYTES_PER_TASK))
 
 
 def spread(stored: DataFrame, key: str) -> DataFrame:
-    """Deal out a table that is too small to occupy every core; a larger one is not shuffled."""
+    """Deal out a table that is too small to occupy the cores; a larger one is not shuffled."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, key) if task_count(stored) == cores else stored
+    return stored.repartition(cores, key) if _estimated_bytes(stored) < cores * _IDLE_BYTES_PER_CORE else stored
 
 
 def rereadable(frame: DataFrame) -> DataFrame:

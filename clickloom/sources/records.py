@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from clickloom.functions import scalars, sql
+from clickloom.functions import sql, vectors
 
 
 @dataclass(frozen=True)
@@ -46,30 +46,31 @@ class RecordLayout:
         ``ok``; the values are null unless it is ok. Features that the layout lacks are ignored.
         """
         floats = (*self.dense, self.label)
+        names = (*self.ids, *floats)
 
-        def asked(names: tuple[str, ...], kind: str) -> str:
-            named = f"filter(features, f -> {sql.one_of('f.name', names)})"
-            return f"sort_array(transform({named}, f -> struct(f.name, f.{kind} AS list)))"
+        def lists(asked: tuple[str, ...], kind: str) -> str:
+            places = (f"int(array_position(_names, {sql.text(name)})) - 1" for name in asked)
+            return sql.array(f"get(features, {place}).{kind}" for place in places)
 
-        def value(found: str, names: tuple[str, ...], name: str) -> str:
-            return f"get(get({found}, {sorted(names).index(name)}).list, 0)"
-
-        # Sorted by name, a complete record has every feature at a known place. As a generator the
-        # sorting runs once per record, whatever is later filtered on its result.
-        found = f"struct({asked(self.ids, 'int64_list')} AS _ids, {asked(floats, 'float_list')} AS _floats)"
-        label = value("_floats", floats, self.label)
-        single = "f -> array_size(f.list) <=> 1 AND get(f.list, 0) IS NOT NULL"
+        # With as many known names as asked for, none of them twice, each occurs exactly once.
+        known = f"filter(_names, name -> {sql.one_of('name', names)})"
+        single = "list -> array_size(list) <=> 1 AND get(list, 0) IS NOT NULL"
         status = f"""CASE
-            WHEN NOT (_ids.name <=> {sql.array(map(sql.text, sorted(self.ids)))}
-                AND _floats.name <=> {sql.array(map(sql.text, sorted(floats)))}) THEN 'bad_names'
+            WHEN NOT array_size(_known) <=> {len(names)} OR size(array_distinct(_known)) < {len(names)} THEN 'bad_names'
             WHEN NOT (forall(_ids, {single}) AND forall(_floats, {single})) THEN 'bad_shape'
-            WHEN NOT (forall(_ids, f -> f.list[0] >= 0 AND f.list[0] < {self.id_limit}L)
-                AND forall(_floats, f -> {scalars.is_finite('f.list[0]')}) AND {label} IN (0, 1)) THEN 'bad_value'
+            WHEN array_min(flatten(_ids)) < 0 OR array_max(flatten(_ids)) >= {self.id_limit}L
+                OR NOT {vectors.is_complete('flatten(_floats)', len(floats))}
+                OR _floats[{len(self.dense)}][0] NOT IN (0, 1) THEN 'bad_value'
             ELSE 'ok' END"""
-        judged = records.selectExpr("*", f"inline(array({found}))").selectExpr("*", f"{status} AS status")
+        judged = (
+            records.selectExpr("*", "features.name AS _names")
+            .selectExpr("*", f"{lists(self.ids, 'int64_list')} AS _ids", f"{lists(floats, 'float_list')} AS _floats")
+            .selectExpr("*", f"{known} AS _known")
+            .selectExpr("*", f"{status} AS status")
+        )
         return judged.selectExpr(
-            "* EXCEPT (_ids, _floats)",
-            f"if(status = 'ok', {sql.array(value('_ids', self.ids, name) for name in self.ids)}, NULL) AS sparse_ids",
-            f"if(status = 'ok', {sql.array(value('_floats', floats, name) for name in self.dense)}, NULL) AS dense_values",
-            f"if(status = 'ok', {label}, NULL) AS label",
+            "* EXCEPT (_names, _known, _ids, _floats)",
+            "if(status = 'ok', flatten(_ids), NULL) AS sparse_ids",
+            f"if(status = 'ok', slice(flatten(_floats), 1, {len(self.dense)}), NULL) AS dense_values",
+            f"if(status = 'ok', _floats[{len(self.dense)}][0], NULL) AS label",
         )

@@ -32,7 +32,7 @@ class Table:
         Rows with equal keys are exact copies, so whole rows are compared: that is a plain hash
         aggregation, which also collapses any number of copies before the shuffle.
         """
-        return self.read(spark, data_dir).selectExpr(self.key, *columns).distinct()
+        return self.read_spread(spark, data_dir).selectExpr(self.key, *columns).distinct()
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, oldest first."""

@@ -32,12 +32,11 @@ MAX_LAYER_BYTES = 1 << 30
 def checked_tables(embeddings: DataFrame, dims: Mapping[str, int]) -> tuple[DataFrame, int]:
     """The rows of the named embedding tables and their bytes; refuses other lengths than ``dims``."""
     rows = embeddings.where(sql.one_of("table_name", dims))
-    expected = f"{sql.constant(dict(dims), 'map<string, int>')}[table_name]"
-    misfit, size = rows.selectExpr(
-        f"min(if(array_size(embedding) <=> {expected}, NULL, table_name))", f"coalesce(sum({row_bytes(rows)}), 0)"
-    ).collect()[0]
-    if misfit:
-        raise ValueError(f"embedding table {misfit} holds vectors whose length is not {dims[misfit]}")
+    misfit = f"NOT array_size(embedding) <=> {sql.constant(dict(dims), 'map<string, int>')}[table_name]"
+    misfits, size = rows.selectExpr(f"count_if({misfit})", f"coalesce(sum({row_bytes(rows)}), 0)").collect()[0]
+    if misfits:
+        table = rows.where(misfit).first().table_name
+        raise ValueError(f"embedding table {table} holds vectors whose length is not {dims[table]}")
     return rows, size
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from clickloom.sources import files, outputs
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
 
 
 def run_available(stream: DataFrame, checkpoint_dir: str, process: Callable[[DataFrame, int], None]) -> None:
@@ -23,13 +25,15 @@ def run_available(stream: DataFrame, checkpoint_dir: str, process: Callable[[Dat
     """
     conf = stream.sparkSession.conf
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    chosen = conf.get(_STATE_STORE, None)
-    conf.set(_STATE_STORE, chosen or _ON_DISK)
-    try:
-        query = writer.foreachBatch(process).trigger(availableNow=True).start()
-    finally:
-        if chosen is None:
-            conf.unset(_STATE_STORE)
+    # A query copies the settings when it starts, so the session is left as it was.
+    with _starting:
+        chosen = conf.get(_STATE_STORE, None)
+        conf.set(_STATE_STORE, chosen or _ON_DISK)
+        try:
+            query = writer.foreachBatch(process).trigger(availableNow=True).start()
+        finally:
+            if chosen is None:
+                conf.unset(_STATE_STORE)
     query.awaitTermination()
 
 

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from clickloom import runtime
 from clickloom.functions import interactions, scalars, sql
-from clickloom.operators import encoding
-from clickloom.operators.fields import aggregate_fields
-from clickloom.operators.lookup import Lookup, measured_bytes
+from clickloom.operators.fields import aggregate_fields, stack
+from clickloom.operators.lookup import Lookup
 from clickloom.sources import files, outputs
 from clickloom.streaming.batches import run_available
 
-_SCOPE = "online"
-_WEIGHTS = "table_name string, token string, weight double, squares double"
+_WEIGHTS = "feature string, token string, weight double, squares double"
 _BIAS = "_bias"
 
 
@@ -44,18 +42,18 @@ class OnlineLearner:
         if done and done[-1].number > batch_id:
             return
         key, fields, weights = self.keep[0], [*self.features, _BIAS], self.weights()
-        rows = rows.withColumn(_BIAS, F.lit(""))
-        known = Lookup(weights.drop("squares"), "table_name", "token", size_bytes=measured_bytes(weights) if done else 0)
+        rows = rows.selectExpr("*", f"'' AS {_BIAS}")
+        known = Lookup(weights.drop("squares"), "feature", "token")
         pred = scalars.sigmoid(interactions.linear_term("weight"))
         draft = outputs.Draft(self.spark, self.folder, batch_id + 1)
-        predictions = draft.add(aggregate_fields(rows, self.keep, fields, _SCOPE, known, pred=pred), "predictions")
-
-        errors = rows.join(predictions.select(key, "pred"), key).withColumn("error", F.col("pred") - F.col(self.label))
-        pulls = encoding.stack(errors, fields, "error").selectExpr(f"'{_SCOPE}/' || feature", "token", "0D", "0D", "error")
-        sums = weights.withColumn("error", F.lit(0.0)).union(pulls).groupBy("table_name", "token")
-        squares = "sum(squares) + sum(error) * sum(error)"
-        change = f"{sql.number(self.rate)} * sum(error) / sqrt({sql.number(self.initial_squares)} + {squares})"
-        draft.add(sums.agg(F.expr(f"sum(weight) - {change} AS weight"), F.expr(f"{squares} AS squares")), "weights")
+        predictions = draft.add(aggregate_fields(rows, self.keep, fields, "", known, pred=pred), "predictions")
+
+        errors = rows.join(predictions.select(key, "pred"), key).selectExpr("*", f"pred - {sql.name(self.label)} AS error")
+        sums = weights.unionByName(stack(errors, fields, "error"), allowMissingColumns=True).groupBy("feature", "token")
+        summed = sums.agg(*(F.expr(f"coalesce(sum({name}), 0D) AS _{name}") for name in ("weight", "squares", "error")))
+        squares = "_squares + _error * _error"
+        change = f"{sql.number(self.rate)} * _error / sqrt({sql.number(self.initial_squares)} + {squares})"
+        draft.add(summed.selectExpr("feature", "token", f"_weight - {change} AS weight", f"{squares} AS squares"), "weights")
         draft.commit()
 
     def weights(self) -> DataFrame:

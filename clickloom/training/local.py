@@ -126,9 +126,7 @@ class Block:
     def __init__(self, rows: pa.Table, vectors: Vectors, model: Model, weight: str | None, dtype: type):
         self.model, self.dtype = model, dtype
         self.examples = Examples(rows, model.features, vectors)
-        # Position -1 sorts first; shifted down by one, it again points at the closing row of zeros.
-        used, local, counts = np.unique(self.examples.positions, return_inverse=True, return_counts=True)
-        self.used, self.counts, self.examples.positions = used[1:], counts[1:], local - 1
+        self.used = self.examples.used
         self.rows = vectors.matrix("weights", row_width(model.features), dtype, self.used)
         self._labels = [rows[task.label].to_numpy().astype(dtype) for task in model.tasks]
         self._weights = rows[weight].to_numpy().astype(dtype) if weight else np.ones(rows.num_rows, dtype)
@@ -233,8 +231,9 @@ def train_block(
     if not math.isfinite(total_loss):
         raise FloatingPointError("the training loss is not finite: check the labels or lower the learning rates")
 
-    stretch = (1 + settings.prior_mass / block.counts[:, None]).astype(np.float32)
+    counts = np.bincount(block.examples.positions + 1)[1:].astype(float)
+    stretch = (1 + settings.prior_mass / counts[:, None]).astype(np.float32)
     weights, squares = (old + (new[:-1] - old) * stretch for old, new in zip(before, (block.rows, squares)))
-    stored = _with_columns(keys, {"weights": weights, "squares": squares, "mass": block.counts.astype(float)})
+    stored = _with_columns(keys, {"weights": weights, "squares": squares, "mass": counts})
     others = layout.to_rows(weights=(flat, total_loss / rows.num_rows), squares=(flat_squares, 0.0))
     return pa.concat_tables([stored, _with_columns(others, {"mass": np.full(others.num_rows, float(rows.num_rows))})])
