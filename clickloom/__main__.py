@@ -41,6 +41,7 @@ def job_options(job: catalog.Job, assignments: Sequence[str]) -> dict[str, Any]:
             raise ValueError(f"{job.__name__} has no option {name}, only {list(parameters)[2:]}")
         value = _parsed(text)
         options[name] = replace(options.get(name, parameters[name].default), **{field: value}) if field else value
+    inspect.signature(job).bind("spark", "data_dir", **options)
     return options
 
 

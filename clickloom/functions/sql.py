@@ -17,8 +17,8 @@ def names(columns: Iterable[str]) -> str:
 
 
 def text(value: str) -> str:
-    """A string constant."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string constant; ``${`` is escaped too, which Spark would take for a variable."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def number(value: float) -> str:

@@ -143,7 +143,7 @@ class Model:
         outputs = FAMILIES[self.family](net, x, **named, **self.options)
 
         if self.family in _WITH_LINEAR_TERM:
-            wide = (x.linear_weights * outputs["factors"] if "factors" in outputs else x.linear_weights).sum(1)
+            wide = x.linear_sum(outputs.get("factors"))
             if x.linear_numbers.shape[1]:
                 wide = wide + net.score(self.linear_layer, x.linear_numbers)
             outputs.update(wide_logit=wide, logit=wide + outputs["logit"])

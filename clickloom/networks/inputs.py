@@ -46,10 +46,16 @@ class Inputs:
         self._columns = [feature for feature in of_kind(features, Dense) for _ in range(feature.width)]
         self.lists, self.numbers, self.size = lists, numbers, len(numbers)
 
-    @cached_property
-    def linear_weights(self) -> Array:
-        """The weight of each field of the linear term: (examples, fields)."""
-        return self._rows[:, [place for place, field in enumerate(self._fields) if field.linear], 0]
+    @property
+    def has_linear_fields(self) -> bool:
+        """Whether any field enters the linear term."""
+        return any(field.linear for field in self._fields)
+
+    def linear_sum(self, factors: Array | None = None) -> Array:
+        """The summed weights of the linear term's fields; ``factors`` scale those that are deep fields too."""
+        weights = self._rows[:, :, 0] * np.array([field.linear for field in self._fields], bool)
+        total = weights.sum(1)
+        return total if factors is None else total + (weights[:, self._deep] * (factors - 1)).sum(1)
 
     @cached_property
     def linear_numbers(self) -> Array:

@@ -24,7 +24,7 @@ class Net:
     during training only, and drives dropout.
     """
 
-    def __init__(self, layers: dict, scope: str, activation: str, dropout: float, create=None, noise=None):
+    def __init__(self, layers: dict, scope: str, activation: str = "relu", dropout: float = 0.0, create=None, noise=None):
         self.layers, self.scope, self.activation, self.dropout = layers, scope, activation, dropout
         self.create, self.noise = create, noise
         self.used: dict = {}

@@ -283,6 +283,6 @@ def region_mixture(net: Net, x: Inputs, regions=4, logistic=True) -> Outputs:
     shares, learners = d.softmax(sums[:, :regions]), sums[:, regions:]
     learners = d.sigmoid(learners) if logistic else learners
     pred = (shares * learners).sum(1)
-    if x.linear_weights.shape[1]:
-        pred = pred * d.sigmoid(x.linear_weights.sum(1))
+    if x.has_linear_fields:
+        pred = pred * d.sigmoid(x.linear_sum())
     return {"region_scores": shares, "learner_scores": learners, "pred": pred}

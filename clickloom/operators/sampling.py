@@ -71,7 +71,8 @@ def shuffled_batches(stored: DataFrame, key: str, batch_size: int, epochs: int,
         f"{scalars.uniform(seed, 'epoch', sql.name(key))} AS _draw",
         f"epoch * {ranges} + int(_draw * {ranges}) AS _range",
     )
-    before = ordering.rows_before(dict(drawn.groupBy("_range").count().collect()), "_range")
+    sizes = dict(drawn.groupBy("_range").count().collect())
+    before = f"{ordering.rows_before(sizes, '_range')} - epoch * {sum(sizes.values()) // epochs}L"
     place = f"{before} + row_number() OVER (PARTITION BY epoch, _range ORDER BY _draw, {sql.name(key)}) - 1"
     placed = drawn.repartitionById(epochs * ranges, "_range").selectExpr("*", f"{place} AS _place")
     return placed.selectExpr(

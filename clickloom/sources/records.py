@@ -49,8 +49,8 @@ class RecordLayout:
         names = (*self.ids, *floats)
 
         def lists(asked: tuple[str, ...], kind: str) -> str:
-            places = (f"int(array_position(_names, {sql.text(name)})) - 1" for name in asked)
-            return sql.array(f"get(features, {place}).{kind}" for place in places)
+            place = "int(array_position(_names, name)) - 1"
+            return f"transform({sql.array(map(sql.text, asked))}, name -> get(features, {place}).{kind})"
 
         # With as many known names as asked for, none of them twice, each occurs exactly once.
         known = f"filter(_names, name -> {sql.one_of('name', names)})"
@@ -62,8 +62,9 @@ class RecordLayout:
                 OR NOT {vectors.is_complete('flatten(_floats)', len(floats))}
                 OR _floats[{len(self.dense)}][0] NOT IN (0, 1) THEN 'bad_value'
             ELSE 'ok' END"""
+        # As a generator the names are listed once per record, not again for each feature.
         judged = (
-            records.selectExpr("*", "features.name AS _names")
+            records.selectExpr("*", "explode(array(transform(features, feature -> feature.name))) AS _names")
             .selectExpr("*", f"{lists(self.ids, 'int64_list')} AS _ids", f"{lists(floats, 'float_list')} AS _floats")
             .selectExpr("*", f"{known} AS _known")
             .selectExpr("*", f"{status} AS status")

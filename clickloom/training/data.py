@@ -102,7 +102,8 @@ def stage(
         *map(sql.name, fitted), f"int({place} % {blocks}) AS {BLOCK}", f"int({place} div {blocks}) AS _step"
     )
     if steps > 1:
-        dealt = files.materialize(dealt.repartition(steps * blocks, "_step", BLOCK), "steps", ["_step"])
+        file_per_block = dealt.repartitionById(steps * blocks, F.expr(f"_step * {blocks} + {BLOCK}"))
+        dealt = files.materialize(file_per_block, "steps", ["_step"])
     label_means = {label: mean for label, mean in zip(labels, means) if mean is not None}
     return TrainingSet(
         examples, dealt, carried, weight, train_rows, validation_rows, label_means, digest or 0, steps, blocks

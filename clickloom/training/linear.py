@@ -28,8 +28,12 @@ from clickloom.sources import files
 BIAS = -1
 _MAX_ITERATIONS = 1000
 _REMEMBERED_STEPS = 6
+_BYTES_PER_WEIGHT = 16
+# Spark ML ends once twenty iterations together gain less than this.
+_TOLERANCE = 3e-5
 # The table-based fit ends once the objective is provably this close to its minimum.
 _GAP = 5e-4
+_ENTRIES = "inline(pairs) AS (index, amount)"
 
 
 @dataclass(frozen=True)
@@ -44,9 +48,9 @@ def fit_linear(examples: DataFrame, key: str, size: int, kind: str, l2: float) -
     """Fit rows with a ``label`` and a sparse vector of ``size``: ascending ``indices`` and their ``amounts``."""
     if l2 <= 0:
         raise ValueError("l2 must be positive, or the minimum need not exist")
-    if 8 * size <= runtime.BROADCAST_BYTES.of(examples.sparkSession):
+    if _BYTES_PER_WEIGHT * size <= runtime.BROADCAST_BYTES.of(examples.sparkSession):
         return _fit_vector(examples, size, kind, l2)
-    return _fit_table(files.materialize(examples, "examples"), key, size, kind, l2)
+    return _fit_table(_TableObjective(files.materialize(examples, "examples"), key, size, kind, l2))
 
 
 def _describe_labels(examples: DataFrame, kind: str) -> tuple[int, float]:
@@ -66,7 +70,7 @@ def _fit_vector(examples: DataFrame, size: int, kind: str, l2: float) -> LinearF
     stored = spark.read.schema(schema).parquet(files.literal_pattern(path))
 
     _, spread = _describe_labels(stored, kind)
-    shared = {"maxIter": _MAX_ITERATIONS, "standardization": False, "tol": 1e-5}
+    shared = {"maxIter": _MAX_ITERATIONS, "standardization": False, "tol": _TOLERANCE}
     # Spark ML halves the penalty; in a regression it halves the loss too, and scales labels by their spread.
     if kind == BINARY:
         learner, scale = LogisticRegression(regParam=2 * l2, family="binomial", **shared), 1.0
@@ -78,59 +82,84 @@ def _fit_vector(examples: DataFrame, size: int, kind: str, l2: float) -> LinearF
     return LinearFit(spark.createDataFrame(pa.table(weights)), objectives)
 
 
-def _fit_table(examples: DataFrame, key: str, size: int, kind: str, l2: float) -> LinearFit:
-    """L-BFGS on rows ``(index, scale, weight, basis)``.
+@dataclass(frozen=True)
+class _Trial:
+    """Weights after a step, with each example's ``slope`` of the loss under them."""
+
+    weights: DataFrame
+    slopes: DataFrame
+    objective: float
+    mean_slope: float
+    shift: float
+
 
-    ``basis`` holds the index's component of each remembered step and gradient change, then of the
-    gradient. All are in units of ``scale``, which gives rare and frequent values the same curvature.
+class _TableObjective:
+    """The objective and its gradient at weights ``(index, mean, scale, weight, basis)``.
+
+    Amounts are centred on their ``mean`` and steps taken in units of ``scale``, which gives rare and
+    frequent values the same curvature. ``basis`` holds the index's component of each remembered
+    step and gradient change, then of the gradient.
     """
-    count, _ = _describe_labels(examples, kind)
-    pairs = f"arrays_zip(concat(array({BIAS}L), indices), concat(array(1D), amounts))"
-    entries = examples.selectExpr(f"{sql.name(key)} AS example", "label", f"inline({pairs}) AS (index, amount)")
-    if kind == BINARY:
-        loss, slope, bend = losses.logit_loss("label", "z"), f"{scalars.sigmoid('z')} - label", 0.25
-    else:
-        loss, slope, bend = losses.squared_error("label", "z"), "2 * (z - label)", 2.0
-    penalty = f"if(index = {BIAS}, 0D, {sql.number(l2)})"
-
-    def moved(state: DataFrame, step: str) -> tuple[DataFrame, DataFrame, float]:
-        """The weights after a step, each example's logit under them, and their objective."""
-        trial = state.selectExpr("* EXCEPT (weight)", f"{step} AS step", "weight + scale * step AS weight")
-        weights = Lookup(trial.select("index", "weight"), "index", size_bytes=16 * size)
-        found = weights.join(entries, ["index"], {"weight": "weight"}, "example")
-        logits = files.materialize(found.groupBy("example", "label").agg(F.expr("sum(amount * weight) AS z")), "logits")
-        terms = logits.selectExpr(f"{loss} / {count} AS term").union(trial.selectExpr(f"{penalty} * weight * weight"))
-        return trial, logits, terms.agg(F.sum("term")).collect()[0][0]
-
-    def remembering(trial: DataFrame, logits: DataFrame, basis: str) -> DataFrame:
-        slopes = entries.join(logits.selectExpr("example", f"{slope} AS slope"), "example")
-        pulls = slopes.groupBy("index").agg(F.expr(f"sum(amount * slope) / {count} AS pull"))
-        gradient = f"scale * (coalesce(pull, 0D) + 2 * {penalty} * weight) AS gradient"
-        state = trial.join(pulls, "index", "left").selectExpr("*", gradient)
-        return files.materialize(state.selectExpr("index", "scale", "weight", f"{basis} AS basis"), "weights")
-
-    curvature = f"{sql.number(bend)} * sum(amount * amount) / {count} + {sql.number(2 * l2)}"
-    origin = entries.groupBy("index").agg(F.expr(f"pow({curvature}, -0.5D) AS scale"), F.lit(0.0).alias("weight"))
-    trial, logits, objective = moved(files.materialize(origin, "weights"), "0D")
-    state, objectives = remembering(trial, logits, "array(gradient)"), [objective]
 
+    def __init__(self, examples: DataFrame, key: str, size: int, kind: str, l2: float):
+        self.count, _ = _describe_labels(examples, kind)
+        pairs = f"arrays_zip(concat(array({BIAS}L), indices), concat(array(1D), amounts))"
+        self.examples = examples.selectExpr(f"{sql.name(key)} AS example", "label", f"{pairs} AS pairs")
+        self.size, self.l2, self.penalty = size, l2, f"if(index = {BIAS}, 0D, {sql.number(l2)})"
+        if kind == BINARY:
+            self.loss, self.slope, self.bend = losses.logit_loss("label", "z"), f"{scalars.sigmoid('z')} - label", 0.25
+        else:
+            self.loss, self.slope, self.bend = losses.squared_error("label", "z"), "2 * (z - label)", 2.0
+
+    def origin(self) -> DataFrame:
+        sums = self.examples.selectExpr(_ENTRIES).groupBy("index").agg(
+            F.expr(f"if(index = {BIAS}, 0D, sum(amount) / {self.count}) AS mean"),
+            F.expr(f"sum(amount * amount) / {self.count} AS square"),
+        )
+        curvature = f"{sql.number(self.bend)} * (square - mean * mean) + {sql.number(2 * self.l2)}"
+        start = sums.selectExpr("index", "mean", f"pow({curvature}, -0.5D) AS scale", "0D AS weight")
+        return files.materialize(start, "weights")
+
+    def moved(self, state: DataFrame, step: str) -> _Trial:
+        weights = state.selectExpr("* EXCEPT (weight)", f"{step} AS step", "weight + scale * step AS weight")
+        shift, penalty = weights.selectExpr("sum(weight * mean)", f"sum({self.penalty} * weight * weight)").first()
+        lookup = Lookup(weights.select("index", "weight"), "index", size_bytes=_BYTES_PER_WEIGHT * self.size)
+        found = lookup.join(self.examples.selectExpr("example", "label", _ENTRIES), ["index"], {"w": "weight"}, "example")
+        logits = found.groupBy("example", "label").agg(F.expr(f"sum(amount * w) - {sql.number(shift)} AS z"))
+        slopes = files.materialize(logits.selectExpr("example", f"{self.loss} AS loss", f"{self.slope} AS slope"), "slopes")
+        loss, mean_slope = slopes.selectExpr("avg(loss)", "avg(slope)").first()
+        return _Trial(weights, slopes, loss + penalty, mean_slope, shift)
+
+    def accepted(self, trial: _Trial, basis: str) -> DataFrame:
+        """The next state; ``basis`` is an expression over the old one, the ``step`` and the new ``gradient``."""
+        entries = self.examples.join(trial.slopes, "example").selectExpr("slope", _ENTRIES)
+        pulls = entries.groupBy("index").agg(F.expr(f"sum(amount * slope) / {self.count} AS pull"))
+        gradient = f"scale * (pull - mean * {sql.number(trial.mean_slope)} + 2 * {self.penalty} * weight)"
+        state = trial.weights.join(pulls, "index").selectExpr("*", f"{gradient} AS gradient")
+        return files.materialize(state.selectExpr("index", "mean", "scale", "weight", f"{basis} AS basis"), "weights")
+
+
+def _fit_table(objective: _TableObjective) -> LinearFit:
+    trial = objective.moved(objective.origin(), "0D")
+    state, objectives = objective.accepted(trial, "array(gradient)"), [trial.objective]
     for iteration in range(_MAX_ITERATIONS):
         width = 2 * min(iteration, _REMEMBERED_STEPS) + 1
         products, squared_gradient = _dot_products(state, width)
         # The penalty makes the objective strongly convex, so the gradient bounds the remaining gap.
-        if squared_gradient / (4 * l2) <= _GAP:
-            return LinearFit(state.select("index", "weight"), objectives)
+        if squared_gradient / (4 * objective.l2) <= _GAP:
+            uncentred = f"weight - if(index = {BIAS}, {sql.number(trial.shift)}, 0D) AS weight"
+            return LinearFit(state.selectExpr("index", uncentred), objectives)
         direction = _direction(products)
         while True:
             step = sql.total(f"{sql.number(share)} * basis[{k}]" for k, share in enumerate(direction))
-            trial, logits, objective = moved(state, step)
-            if objective <= objectives[-1] + 1e-4 * direction @ products[-1] + 1e-12:
+            trial = objective.moved(state, step)
+            if trial.objective <= objectives[-1] + 1e-4 * direction @ products[-1] + 1e-12:
                 break
             direction = direction / 2
         kept = min(width - 1, 2 * _REMEMBERED_STEPS - 2)
         basis = f"concat(slice(basis, {width - kept}, {kept}), array(step, gradient - basis[{width - 1}], gradient))"
-        state = remembering(trial, logits, basis)
-        objectives.append(objective)
+        state = objective.accepted(trial, basis)
+        objectives.append(trial.objective)
     raise ArithmeticError(f"the linear fit has not converged after {_MAX_ITERATIONS} iterations")
 
 

@@ -1,12 +1,15 @@
 """Running jobs and comparing their rows."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
+from itertools import count
 from math import isclose
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 
 from clickloom.plans import catalog
 
@@ -28,6 +31,24 @@ def run_selected(request, fixture: str, run) -> dict[str, Future]:
         return {name: pool.submit(run, name) for name in {item.callspec.params["name"]: None for item in chosen}}
 
 
+@contextmanager
+def stopping_at(owner: type, method: str, call: int, after: bool = False, expected: bool = True):
+    """Stop the enclosed run at the given call of a method, before or ``after`` that call has its effect."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise RuntimeError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, interrupted)
+        with pytest.raises(Exception, match="stopped on purpose") if expected else nullcontext():
+            yield
+
+
 def sql_rows(statement: str, data_dir: str) -> list[dict]:
     """What DuckDB makes of a statement over the tables of a folder."""
     with duckdb.connect() as database:
