@@ -20,15 +20,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickloom import runtime
 from clickloom.features import Category, CategoryList, Dense, Feature, input_name, of_kind, table_dims, weights_name
 from clickloom.functions import sql
 from clickloom.networks.inputs import Inputs, Slots
+from clickloom.operators.lookup import BLOCK, with_block
 
 KEY = ["table_name", "token"]
-BLOCK = "_block"
 
 
 def row_width(features: Sequence[Feature]) -> int:
@@ -174,18 +173,20 @@ class EmbeddingTable:
         schema: str,
         columns: Sequence[str] = ("weights",),
     ) -> DataFrame:
-        """Run ``work`` once per block, each in a task of its own; examples carry their ``BLOCK``.
+        """Run ``work`` once per block; examples carry their ``BLOCK``.
 
         ``columns`` are those of this table that the work reads.
         """
         runtime.ship_package(examples.sparkSession)
-        grouped = examples.repartitionById(blocks, BLOCK).groupBy(BLOCK)
+        tasks = min(blocks, runtime.shuffle_tasks(examples.sparkSession))
+        dealt = examples.repartitionById(tasks, BLOCK)
+        grouped = dealt.groupBy(BLOCK)
         if self.is_small:
             shared = self._broadcast()
             return grouped.applyInArrow(lambda rows: work(rows, shared.value), schema)
-        asked = requests(examples, features, BLOCK).withColumnRenamed(BLOCK, "_asker")
+        asked = requests(dealt, features, BLOCK).withColumnRenamed(BLOCK, "_asker")
         entries = self.rows.select(*KEY, *columns).hint("merge")
-        answers = asked.join(entries, KEY).repartitionById(blocks, "_asker").groupBy("_asker")
+        answers = asked.join(entries, KEY).repartitionById(tasks, "_asker").groupBy("_asker")
         return grouped.cogroup(answers).applyInArrow(lambda rows, found: work(rows, Vectors(found)), schema)
 
     def map_batches(
@@ -209,7 +210,8 @@ class EmbeddingTable:
             return examples.mapInArrow(in_place, schema)
         examples = runtime.rereadable(examples)
         blocks = max(math.ceil(examples.count() / runtime.BLOCK_ROWS.of(examples.sparkSession)), 1)
-        dealt = examples.withColumn(BLOCK, F.expr(f"int(pmod(xxhash64({sql.name(key)}), {blocks}))"))
-        return self.map_blocks(
-            dealt, blocks, features, lambda rows, found: pa.concat_tables(work(iter([rows]), found)), schema
-        )
+
+        def per_block(rows: pa.Table, found: Vectors) -> pa.Table:
+            return pa.concat_tables(work(iter([rows]), found))
+
+        return self.map_blocks(with_block(examples, key, blocks), blocks, features, per_block, schema)

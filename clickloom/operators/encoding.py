@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
+from clickloom import runtime
 from clickloom.functions import sql
 from clickloom.operators.fields import aggregate_fields, of_type, stack, tokens
-from clickloom.operators.lookup import Lookup
+from clickloom.operators.lookup import BLOCK, Lookup, in_blocks
 from clickloom.operators.ordering import number_rows
 
 
@@ -45,10 +46,11 @@ class Dictionary:
 
     def encode_columns(self, rows: DataFrame, row_key: str, outputs: Mapping[str, str], default: int = 0) -> DataFrame:
         """Add one id column per entry ``feature column: output name``; meant for a few features."""
+        rows = in_blocks(rows, row_key, self._lookup)
         for column, output in outputs.items():
             keys = [sql.text(column), f"{tokens(rows, [column])}[0]"]
             rows = self._lookup.join(rows, keys, {output: "token_id"}, row_key)
-        return rows.fillna(default, list(outputs.values()))
+        return rows.fillna(default, list(outputs.values())).drop(BLOCK)
 
     def encode(
         self, rows: DataFrame, row_key: str, columns: Sequence[str], listed: str | None = None, default: int = 0
@@ -145,7 +147,7 @@ def one_hot(rows: DataFrame, row_key: str, columns: Sequence[str], listed: str |
     start = f"{sql.constant(starts, 'map<string, bigint>')}[feature]"
     positions = dictionary.entries.selectExpr("feature", "token", f"token_id + {start} AS token_id")
 
-    encoded = Dictionary(positions).encode(rows, row_key, columns, listed)
+    encoded = Dictionary(positions).encode(runtime.spread(rows, row_key), row_key, columns, listed)
     indices, amounts = "sparse_ids", f"array_repeat(1D, {len(columns)})"
     if listed:
         ids = sql.name(listed)

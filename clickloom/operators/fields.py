@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from clickloom.functions import scalars, sql
-from clickloom.operators.lookup import Lookup
+from clickloom.operators.lookup import Lookup, in_blocks, regroup
 
 
 def of_type(frame: DataFrame, kind: type) -> list[str]:
@@ -40,11 +39,11 @@ def aggregate_fields(
     """The ``keep`` columns, key first, and named aggregates over each row's fields.
 
     A value of field ``F`` is looked up under the name ``<prefix>F``. Aggregates see the field's
-    ``slot`` and the columns of its entry, all null for an unknown value. They combine before the
-    shuffle, so after a broadcast lookup one short row per example is exchanged.
+    ``slot`` and the columns of its entry, all null for an unknown value. They combine in the task
+    that unfolded the row, so no shuffle ever carries a row per field.
     """
-    slots = rows.selectExpr(*map(sql.name, keep), f"posexplode({tokens(rows, fields)}) AS (slot, _token)")
+    unfolded = f"posexplode({tokens(rows, fields)}) AS (slot, _token)"
+    slots = in_blocks(rows, keep[0], saved).selectExpr(f"* EXCEPT ({sql.names(fields)})", unfolded)
     table = sql.text_at([prefix + field for field in fields], "slot")
     values = {column: column for column in saved.table.columns if column not in saved.keys}
-    found = saved.join(slots, [table, "_token"], values, keep[0])
-    return found.groupBy(*keep).agg(*(F.expr(f"{value} AS {sql.name(name)}") for name, value in aggregates.items()))
+    return regroup(saved.join(slots, [table, "_token"], values, keep[0]), keep, **aggregates)

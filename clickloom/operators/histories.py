@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom import runtime
 from clickloom.functions import sequences, sql
 from clickloom.sources import files
 
@@ -151,13 +152,10 @@ def next_steps(samples: DataFrame, key: str, items: str, negatives: str, length:
     )
 
 
-def _segment_count(events: DataFrame) -> int:
-    # Naming the number keeps adaptive execution from merging segments, whose rows grow many times wider.
-    return int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _ranged(events: DataFrame, timeline: Timeline) -> DataFrame:
-    ranged = timeline.placed(events).repartitionByRange(_segment_count(events), timeline.user, timeline.time, timeline.key)
+    # Naming the number keeps adaptive execution from merging segments, whose rows grow many times wider.
+    segments = runtime.shuffle_tasks(events.sparkSession)
+    ranged = timeline.placed(events).repartitionByRange(segments, timeline.user, timeline.time, timeline.key)
     return ranged.selectExpr("*", "spark_partition_id() AS _segment")
 
 
@@ -184,7 +182,7 @@ def _with_context(segments: DataFrame, tails: DataFrame, timeline: Timeline, dis
         .selectExpr(*own, "true AS _context", "explode(sequence(_segment + 1, _until)) AS _segment")
     )
     rows = segments.selectExpr(*own, "false AS _context", "_segment").union(context)
-    return rows.repartitionById(_segment_count(segments), "_segment")
+    return rows.repartitionById(runtime.shuffle_tasks(segments.sparkSession), "_segment")
 
 
 def _running_lists(features: Sequence[str], length: int, window: str) -> str:

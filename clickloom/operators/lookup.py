@@ -1,4 +1,11 @@
-"""Left joins to dictionaries and embedding tables of any size."""
+"""Left joins to dictionaries and embedding tables of any size.
+
+A table is broadcast if its measured size allows. Otherwise the rows are dealt into *blocks* by a
+hash of their own key, each block asks the table for its distinct values, and the answers are
+shuffled to the block and joined there. Rows are never shuffled by the value that they look up, so
+one that fills a third of all rows is spread like any other and costs one request per block. Lists
+are unfolded and folded again within their block, which moves nothing.
+"""
 
 from __future__ import annotations
 
@@ -9,14 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from clickloom import runtime
-from clickloom.functions import scalars, sequences, sql
-from clickloom.sources import files
+from clickloom.functions import sequences, sql
 
-# At 16 bytes each, this bounds the broadcast list of split keys. Other keys are joined unsplit.
-MAX_SPLIT_KEYS = 200_000
-# Keys are counted on a sample, in which one that has just become frequent shows about this often.
-_SAMPLED_ROWS = 1000
+BLOCK = "_block"
 _OVERHEAD_BYTES = 16
+# A block's answers are no larger than the table. Up to this many times the broadcast limit they are
+# hashed in memory; beyond that they are sorted, which can spill.
+_HASHED_BROADCASTS = 8
 
 
 def _bytes(value: str, data_type: DataType) -> str:
@@ -43,25 +49,24 @@ def measured_bytes(frame: DataFrame) -> int:
 
 
 class Lookup:
-    """A table with one row per key, to be joined to far more rows that refer to it.
-
-    It is broadcast if its measured size allows. Otherwise both sides are shuffled, and the rows of
-    each frequent key are split over several tasks that all get a copy of that key's entry.
-    """
+    """A table with one row per key, to be joined to far more rows that refer to it."""
 
     def __init__(self, table: DataFrame, *keys: str, size_bytes: int | None = None):
         self.table, self.keys = table, keys
         size_bytes = measured_bytes(table) if size_bytes is None else size_bytes
-        self.is_small = size_bytes <= runtime.BROADCAST_BYTES.of(table.sparkSession)
+        limit = runtime.BROADCAST_BYTES.of(table.sparkSession)
+        self.is_small = size_bytes <= limit
+        self._strategy = "shuffle_hash" if size_bytes <= _HASHED_BROADCASTS * limit else "merge"
 
     def join(self, rows: DataFrame, keys: Sequence[str], values: Mapping[str, str], row_key: str) -> DataFrame:
         """Add ``values``, named expressions over the table, to ``rows``; null without an entry.
 
-        ``keys`` are expressions over ``rows``, one per key column of the table. ``row_key`` tells
-        rows apart and decides how those of a frequent key are split.
+        ``keys`` are expressions over ``rows``, one per key column of the table. ``row_key`` tells rows apart.
         """
         on = [f"_key{index}" for index in range(len(self.keys))]
-        asking = rows.selectExpr("*", *(f"{key} AS {alias}" for key, alias in zip(keys, on, strict=True)))
+        asking = in_blocks(rows, row_key, self).selectExpr(
+            "*", *(f"{key} AS {alias}" for key, alias in zip(keys, on, strict=True))
+        )
         entries = self.table.selectExpr(
             *(f"{sql.name(key)} AS {alias}" for key, alias in zip(self.keys, on)),
             *(f"{value} AS {sql.name(name)}" for name, value in values.items()),
@@ -69,7 +74,9 @@ class Lookup:
         if self.is_small:
             joined = asking.join(F.broadcast(entries), on, "left")
         else:
-            joined = _join_split(asking, entries, on, row_key)
+            answers = asking.select(BLOCK, *on).distinct().join(entries.hint("merge"), on)
+            delivered = answers.repartitionById(runtime.shuffle_tasks(rows.sparkSession), BLOCK)
+            joined = asking.join(delivered.hint(self._strategy), [BLOCK, *on], "left")
         return joined.selectExpr(*map(sql.name, [*rows.columns, *values]))
 
     def join_each(
@@ -79,48 +86,44 @@ class Lookup:
 
         ``keys`` are expressions over ``slot`` and ``item``; ``default`` stands for absent entries.
         """
-        found = self.join(unfold(rows, row_key, items), keys, {"_value": value}, row_key)
+        found = self.join(unfold(in_blocks(rows, row_key, self), items), keys, {"_value": value}, row_key)
         return refold(found, row_key, f"coalesce(_value, {default})", name)
 
 
-def unfold(rows: DataFrame, row_key: str, items: str) -> DataFrame:
+def in_blocks(rows: DataFrame, row_key: str, *lookups: Lookup) -> DataFrame:
+    """The rows with their ``BLOCK`` and partitioned by it, unless all ``lookups`` are broadcast.
+
+    Call this before unfolding lists, or before several joins, so that the rows are dealt only once.
+    """
+    if all(lookup.is_small for lookup in lookups) or BLOCK in rows.columns:
+        return rows
+    blocks = runtime.shuffle_tasks(rows.sparkSession)
+    return with_block(rows, row_key, blocks).repartitionById(blocks, BLOCK)
+
+
+def with_block(rows: DataFrame, row_key: str, blocks: int) -> DataFrame:
+    """Add each row's ``BLOCK``, one of so many of about equal size."""
+    return rows.selectExpr("*", f"int(pmod(xxhash64({sql.name(row_key)}), {blocks})) AS {BLOCK}")
+
+
+def regroup(slots: DataFrame, keep: Sequence[str], **aggregates: str) -> DataFrame:
+    """The ``keep`` columns of the rows that were unfolded into ``slots``, and named aggregates over each."""
+    grouped = slots.groupBy(*keep, *({BLOCK} & set(slots.columns)))
+    return grouped.agg(*(F.expr(f"{value} AS {sql.name(name)}") for name, value in aggregates.items())).drop(BLOCK)
+
+
+def unfold(rows: DataFrame, items: str) -> DataFrame:
     """One row per entry of a list column, as ``slot`` and ``item``; one without a slot if it has none.
 
-    The other columns travel with the first slot only, so that ``refold`` needs no second join.
+    What ``refold`` restores travels with the first slot only, so it needs no second join.
     """
-    rest = sql.names(column for column in rows.columns if column != items)
-    slots = rows.selectExpr(
-        sql.name(row_key), f"struct({rest}) AS _rest", f"posexplode_outer({sql.name(items)}) AS (slot, item)"
-    )
-    return slots.withColumn("_rest", F.expr("if(slot > 0, NULL, _rest)"))
+    rest = sql.names(column for column in rows.columns if column not in (items, BLOCK))
+    slots = rows.selectExpr("*", f"posexplode_outer({sql.name(items)}) AS (slot, item)")
+    return slots.selectExpr("*", f"if(slot > 0, NULL, struct({rest})) AS _rest")
 
 
 def refold(slots: DataFrame, row_key: str, value: str, name: str) -> DataFrame:
     """Undo ``unfold``, listing an expression in slot order. Each group is one original row."""
     listed = f"sort_array(collect_list(if(slot IS NULL, NULL, struct(slot, {value} AS value)))).value"
-    grouped = slots.groupBy(row_key).agg(F.expr("first(_rest, true) AS _rest"), F.expr(f"{listed} AS _listed"))
-    return grouped.selectExpr("_rest.*", f"_listed AS {sql.name(name)}")
-
-
-def _join_split(asking: DataFrame, entries: DataFrame, on: list[str], row_key: str) -> DataFrame:
-    limit = runtime.HOT_KEY_ROWS.of(asking.sparkSession)
-    digest = f"xxhash64({sql.names(on)}) AS _digest"
-    share = min(_SAMPLED_ROWS / limit, 1.0)
-    frequent = (
-        asking.where(f"{scalars.uniform(0, sql.name(row_key))} < {sql.number(share)}")
-        .groupBy(F.expr(digest))
-        .agg(F.expr(f"ceil(count(*) / {sql.number(limit * share)}) AS _splits"))
-        .where("_splits > 1")
-        .orderBy(F.desc("_splits"))
-        .limit(MAX_SPLIT_KEYS)
-    )
-    # Both sides must see the same list, also when a task is rerun.
-    frequent = F.broadcast(files.materialize(frequent, "frequent-keys"))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.selectExpr("*", digest).join(frequent, "_digest", "left")
-        return marked.selectExpr("* EXCEPT (_digest, _splits)", f"{salt} AS _salt")
-
-    left = salted(asking, f"pmod(xxhash64({sql.name(row_key)}), coalesce(_splits, 1))")
-    right = salted(entries, "explode(sequence(0L, coalesce(_splits, 1) - 1))")
-    return left.join(right.hint("merge"), [*on, "_salt"], "left")
+    folded = regroup(slots, [row_key], _rest="first(_rest, true)", _listed=listed)
+    return folded.selectExpr("_rest.*", f"_listed AS {sql.name(name)}")

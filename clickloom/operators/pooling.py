@@ -1,7 +1,7 @@
 """Pooling the vectors of a list's slots into one.
 
-The input has one row per slot, with its ``vector``. Sums and maxima are plain aggregates, so after
-a broadcast lookup each list is pooled before anything is shuffled.
+The input has one row per slot, with its ``vector``. Sums and maxima are plain aggregates, so each
+list is pooled in the task that unfolded it.
 """
 
 from __future__ import annotations
@@ -9,9 +9,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickloom.functions import sequences, sql, vectors
+from clickloom.operators.lookup import regroup
 
 # Keeps the mean of an empty list at 0 instead of null.
 MEAN_EPSILON = 1e-8
@@ -37,7 +37,7 @@ def pool(slots: DataFrame, key: str, dim: int, masks: Mapping[str, str]) -> Data
             f"struct({sql.text(rule)} AS mask_rule, int(count_if({counts})) AS slots, "
             f"{sums} AS sum_vec, {peaks} AS max_vec)"
         )
-    grouped = slots.groupBy(key).agg(F.expr(f"{sql.array(pooled)} AS pooled"))
+    grouped = regroup(slots, [key], pooled=sql.array(pooled))
     return grouped.selectExpr(sql.name(key), "inline(pooled)").selectExpr(
         "* EXCEPT (max_vec)", f"{_mean('sum_vec', 'slots', dim)} AS mean_vec", "max_vec"
     )
@@ -51,16 +51,18 @@ def pool_weighted(slots: DataFrame, key: str, dim: int) -> DataFrame:
     both cases.
     """
     share = "exp(weight - peak)"
-    grouped = slots.groupBy(key).agg(
-        F.expr("count(weight) AS slots"),
-        F.expr(f"{vectors.summed('vector', dim, 'weight')} AS raw"),
-        F.expr(f"{vectors.summed('vector', dim, share)} AS soft"),
-        F.expr(f"coalesce(sum({share}), 1D) AS shares"),
+    grouped = regroup(
+        slots,
+        [key],
+        used="count(weight)",
+        raw=vectors.summed("vector", dim, "weight"),
+        soft=vectors.summed("vector", dim, share),
+        shares=f"coalesce(sum({share}), 1D)",
     )
     sums = {"false": "raw", "true": vectors.divided("soft", "shares", dim)}
     both = sql.array(f"struct({flag} AS normalized, {total} AS sum_vec)" for flag, total in sums.items())
-    return grouped.selectExpr(sql.name(key), "slots", f"inline({both})").selectExpr(
-        "* EXCEPT (slots)", f"{_mean('sum_vec', 'slots', dim)} AS mean_vec"
+    return grouped.selectExpr(sql.name(key), "used", f"inline({both})").selectExpr(
+        "* EXCEPT (used)", f"{_mean('sum_vec', 'used', dim)} AS mean_vec"
     )
 
 
@@ -69,9 +71,8 @@ def pool_k_max(slots: DataFrame, key: str, dim: int, k: int, padded_length: int)
     if not 1 <= k <= padded_length:
         raise ValueError(f"k must lie between 1 and the padded length {padded_length}, not {k}")
     # A group is the slots of one input row.
-    tops = slots.groupBy(key).agg(
-        *(F.expr(f"{sequences.k_max(f'collect_list(vector[{index}])', k)} AS top{index}") for index in range(dim))
-    )
+    largest = {f"top{index}": sequences.k_max(f"collect_list(vector[{index}])", k) for index in range(dim)}
+    tops = regroup(slots, [key], **largest)
     return tops.selectExpr("*", "explode(sequence(1, size(top0))) AS place").selectExpr(
         sql.name(key), "place", f"{sql.array(f'top{index}[place - 1]' for index in range(dim))} AS top_vec"
     )

@@ -36,7 +36,7 @@ def encode_numbered(
     )
     encoded, _ = runtime.concurrently(
         output.spark,
-        lambda: dictionary.encode(rows.select(key, *keep, *categories, *dense), key, categories),
+        lambda: dictionary.encode(runtime.spread(rows, key).select(key, *keep, *categories, *dense), key, categories),
         lambda: output.table("dictionaries", dictionary.entries),
     )
     output.report("encoders", {"vocabulary_sizes": sizes, "ranges": ranges})
@@ -47,7 +47,7 @@ def encode_numbered(
 def ad_features_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the ad log's 26 categories by rank and min-max scale its 13 counts."""
     output = Output(spark, output_dir)
-    log = tables.AD_LOG.read_spread(spark, data_dir)
+    log = tables.AD_LOG.read(spark, data_dir)
     encoded = encode_numbered(log, "impression_id", ["label"], tables.AD_CATEGORIES, tables.AD_DENSE, output)
     return output.table("encoded", encoded)
 
@@ -105,7 +105,7 @@ def _longest_genre_list(ratings: DataFrame) -> int:
 def rating_features_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number six rating features by rank, and the genres from 1 by first appearance; 0 is padding."""
     output = Output(spark, output_dir)
-    ratings = datasets.with_genre_list(tables.MOVIE_RATINGS.read_spread(spark, data_dir))
+    ratings = datasets.with_genre_list(tables.MOVIE_RATINGS.read(spark, data_dir))
     (ranked, sizes), genres, longest = runtime.concurrently(
         spark,
         lambda: encoding.fit_sorted(fields.stack(ratings, datasets.RATING_FEATURES), ratings),
@@ -113,7 +113,8 @@ def rating_features_prepare(spark: SparkSession, data_dir: str, output_dir: str
         lambda: _longest_genre_list(ratings),
     )
     dictionary = encoding.Dictionary(ranked.entries.union(genres.entries))
-    encoded = dictionary.encode(ratings, "rating_id", datasets.RATING_FEATURES, "genres").selectExpr(
+    numbered = dictionary.encode(runtime.spread(ratings, "rating_id"), "rating_id", datasets.RATING_FEATURES, "genres")
+    encoded = numbered.selectExpr(
         "* EXCEPT (genres)", f"{sequences.padded('genres', longest)} AS genre_ids", "size(genres) AS genre_count"
     )
     return _publish(output, encoded, dictionary.entries, vocabulary_sizes=sizes, padded_length=longest)
@@ -143,6 +144,6 @@ def rating_features_hashed(spark: SparkSession, data_dir: str, output_dir: str |
 
 def linear_input_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse one-hot input of a linear rating model, with the genre list as mean-pooled counts."""
-    ratings = datasets.with_genre_list(tables.MOVIE_RATINGS.read_spread(spark, data_dir)).drop("rating")
+    ratings = datasets.with_genre_list(tables.MOVIE_RATINGS.read(spark, data_dir)).drop("rating")
     sparse = encoding.one_hot(ratings, "rating_id", datasets.RATING_FEATURES, "genres")
     return sparse.rows.selectExpr("rating_id", f"{sparse.size}L AS vector_size", "indices", "amounts")

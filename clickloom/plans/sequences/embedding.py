@@ -43,7 +43,7 @@ def history_embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         "concat(array(cate_id), coalesce(hist_cate_id, array())) AS cate_id",
     )
     paired = samples.selectExpr("sample_id", "slice(arrays_zip(item_id, cate_id), 1, size(item_id)) AS pairs")
-    slots = lookup.unfold(paired, "sample_id", "pairs")
+    slots = lookup.unfold(lookup.in_blocks(paired, "sample_id", items, saved), "pairs")
     slots = items.join(slots, ["item.item_id"], {"item_id_vec": "item_vec"}, "sample_id")
     slots = _with_embedding(saved, slots, "cate_id", "item.cate_id", "sample_id")
     return lookup.refold(slots, "sample_id", f"concat({_found('item_id')}, {_found('cate_id')})", "found").selectExpr(
@@ -65,7 +65,8 @@ def deep_input_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Lookup(catalog, "item_id"),
         *(lambda feature=feature: _saved_embeddings(spark, data_dir, feature) for feature in embedded),
     )
-    rows = tables.BEHAVIOR_LOG.read_distinct(spark, data_dir, *SHOP_DIMS, "pay_score")
+    events = tables.BEHAVIOR_LOG.read_distinct(spark, data_dir, *SHOP_DIMS, "pay_score")
+    rows = lookup.in_blocks(events, "event_id", items, *saved)
     rows = items.join(rows, ["item_id"], {"item_id_vec": "item_vec", "picture": "picture"}, "event_id")
     for feature, embeddings in zip(embedded, saved):
         rows = _with_embedding(embeddings, rows, feature, feature, "event_id")

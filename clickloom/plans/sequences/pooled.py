@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions import scalars, sequences, vectors
 from clickloom.operators import pooling
+from clickloom.operators.lookup import in_blocks
 from clickloom.plans import datasets
 from clickloom.plans.datasets import ITEM_DIM
 from clickloom.sources import tables
@@ -13,34 +14,31 @@ from clickloom.sources import tables
 _USED = sequences.used_slots("hist_item_id", "seq_length")
 
 
-def _with_vectors(slots: DataFrame, data_dir: str) -> DataFrame:
-    items = datasets.item_vectors(slots.sparkSession, data_dir)
+def _item_slots(spark: SparkSession, data_dir: str, *steps: str) -> DataFrame:
+    """The samples unfolded by ``steps``, which add columns in turn, with the ``vector`` of each ``item``."""
+    items = datasets.item_vectors(spark, data_dir)
+    slots = in_blocks(tables.HISTORY_SAMPLES.read_spread(spark, data_dir), "sample_id", items)
+    for step in steps:
+        slots = slots.selectExpr("*", step)
     found = items.join(slots, ["item"], {"found": "item_vec"}, "sample_id")
-    return found.selectExpr("* EXCEPT (found)", f"{vectors.or_zeros('found', ITEM_DIM)} AS vector")
+    return found.selectExpr("*", f"{vectors.or_zeros('found', ITEM_DIM)} AS vector")
 
 
 def history_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, mean and maximum of each history, with slots counted by ``length`` and by ``nonzero`` id."""
-    slots = tables.HISTORY_SAMPLES.read_spread(spark, data_dir).selectExpr(
-        "sample_id", "seq_length", "posexplode_outer(hist_item_id) AS (slot, item)"
-    )
-    masks = {"length": "slot < seq_length", "nonzero": "item != 0"}
-    return pooling.pool(_with_vectors(slots, data_dir), "sample_id", ITEM_DIM, masks)
+    slots = _item_slots(spark, data_dir, "posexplode_outer(hist_item_id) AS (slot, item)")
+    return pooling.pool(slots, "sample_id", ITEM_DIM, {"length": "slot < seq_length", "nonzero": "item != 0"})
 
 
 def history_weighted_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum and mean of each history under its per-slot weights, raw and normalised by softmax."""
     weight = scalars.finite_or("get(hist_weight, slot)")
-    slots = (
-        tables.HISTORY_SAMPLES.read_spread(spark, data_dir)
-        .selectExpr("sample_id", f"transform({_USED}, (item, slot) -> struct(item, {weight} AS weight)) AS slots")
-        .selectExpr("*", "array_max(slots.weight) AS peak")
-        .selectExpr("sample_id", "peak", "inline_outer(slots)")
-    )
-    return pooling.pool_weighted(_with_vectors(slots, data_dir), "sample_id", ITEM_DIM)
+    weighted = f"transform({_USED}, (item, slot) -> struct(item, {weight} AS weight)) AS weighted"
+    slots = _item_slots(spark, data_dir, weighted, "array_max(weighted.weight) AS peak", "inline_outer(weighted)")
+    return pooling.pool_weighted(slots, "sample_id", ITEM_DIM)
 
 
 def history_k_max_pooling(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` largest values of every component along each history; ``k`` must fit the padded length."""
-    slots = tables.HISTORY_SAMPLES.read_spread(spark, data_dir).selectExpr("sample_id", f"explode({_USED}) AS item")
-    return pooling.pool_k_max(_with_vectors(slots, data_dir), "sample_id", ITEM_DIM, k, datasets.HISTORY_LENGTH)
+    slots = _item_slots(spark, data_dir, f"explode({_USED}) AS item")
+    return pooling.pool_k_max(slots, "sample_id", ITEM_DIM, k, datasets.HISTORY_LENGTH)

@@ -31,7 +31,7 @@ def linear_click_fit(spark: SparkSession, data_dir: str, output_dir: str | None
     Fails unless both labels occur. The scaling is saved in the report ``ranges``.
     """
     output = Output(spark, output_dir)
-    labelled = tables.AD_LOG.read_spread(spark, data_dir).where(datasets.LABELLED)
+    labelled = tables.AD_LOG.read(spark, data_dir).where(datasets.LABELLED)
     sparse, ranges = runtime.concurrently(
         spark,
         lambda: encoding.one_hot(labelled, "impression_id", tables.AD_CATEGORIES),
@@ -51,7 +51,7 @@ def linear_click_fit(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def linear_rating_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None, l2: float = 1e-5) -> DataFrame:
     """Fit a rating model with a weight per viewer and film value, plus the mean weight of the genres."""
-    rated = datasets.with_genre_list(tables.MOVIE_RATINGS.read_spread(spark, data_dir)).where("rating IS NOT NULL")
+    rated = datasets.with_genre_list(tables.MOVIE_RATINGS.read(spark, data_dir)).where("rating IS NOT NULL")
     sparse = encoding.one_hot(rated.withColumnRenamed("rating", "label"), "rating_id", datasets.RATING_FEATURES, "genres")
     fitted = fit_linear(sparse.rows, "rating_id", sparse.size, REGRESSION, l2)
     return _publish(Output(spark, output_dir), fitted, sparse.positions, {})

@@ -39,8 +39,6 @@ class Setting:
 
 # The largest measured size of a table that is broadcast instead of shuffled.
 BROADCAST_BYTES = Setting("spark.clickloom.broadcastBytes", 64 << 20)
-# A join key with more rows than this is split over several tasks.
-HOT_KEY_ROWS = Setting("spark.clickloom.hotKeyRows", 1_000_000)
 # How many examples one task holds in memory while it trains or scores.
 BLOCK_ROWS = Setting("spark.clickloom.blockRows", 32_768)
 
@@ -55,6 +53,11 @@ def task_count(stored: DataFrame) -> int:
     return max(cores, math.ceil(_estimated_bytes(stored) / _STORED_BYTES_PER_TASK))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many partitions a shuffle of whole rows gets: what the session says, and one per core at least."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(stored: DataFrame, key: str) -> DataFrame:
     """Deal out a table that is too small to occupy the cores; a larger one is not shuffled."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

@@ -14,7 +14,7 @@ from clickloom.features import model_inputs
 from clickloom.functions import sql
 from clickloom.model import Model
 from clickloom.operators import scoring
-from clickloom.operators.blocks import BLOCK
+from clickloom.operators.lookup import BLOCK
 from clickloom.operators.sampling import TRAIN, VALIDATION
 from clickloom.sources import files
 from clickloom.training.checkpoints import checksum

@@ -23,8 +23,8 @@ from clickloom.features import Embedded, of_kind, table_dims
 from clickloom.functions import losses, scalars, sql
 from clickloom.model import BINARY, Model
 from clickloom.networks.layers import Layers
-from clickloom.operators.blocks import BLOCK, KEY, EmbeddingTable, Vectors, requests
-from clickloom.operators.lookup import measured_bytes
+from clickloom.operators.blocks import KEY, EmbeddingTable, Vectors, requests
+from clickloom.operators.lookup import BLOCK, measured_bytes
 from clickloom.operators.sampling import TRAIN, VALIDATION
 from clickloom.operators.scoring import Predictor, dry_run
 from clickloom.training.checkpoints import Checkpoints, layer_digest, table_digest

@@ -8,10 +8,9 @@ from pyspark.sql import SparkSession
 
 from tests.support import odd_tables
 
-# Makes small tables take the paths of huge ones: nothing is broadcast, keys are split and slices are many.
+# Makes small tables take the paths of huge ones: nothing is broadcast, and blocks and slices are many.
 STRAINED = {
     "spark.clickloom.broadcastBytes": 0,
-    "spark.clickloom.hotKeyRows": 20,
     "spark.clickloom.blockRows": 200,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,

@@ -127,7 +127,7 @@ def test_linear_rating_model_reaches_the_minimum(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize("kind", ["binary", "regression"])
 def test_weights_too_many_to_broadcast_reach_the_minimum_too(configured, kind):
-    session = configured({"spark.clickloom.broadcastBytes": 0, "spark.clickloom.hotKeyRows": 100})
+    session = configured({"spark.clickloom.broadcastBytes": 0})
     examples = session.range(0, 300, 1, 2).selectExpr(
         "id",
         "array(id % 3, 3 + id % 7, 10) AS indices",

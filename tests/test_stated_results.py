@@ -29,7 +29,7 @@ def test_on_odd_rows(name, broadcast, odd_dir):
     assert_same_rows(broadcast[name].result(), expected)
 
 
-def test_with_split_keys_and_nothing_broadcast(name, shuffled, odd_dir):
+def test_with_nothing_broadcast(name, shuffled, odd_dir):
     assert_same_rows(shuffled[name].result(), sql_rows(stated_sql(JOBS[name]), odd_dir))
 
 
