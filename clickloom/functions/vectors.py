@@ -49,12 +49,6 @@ def divided(vector: str, divisor: str, dim: int) -> str:
     return sql.array(f"{value} / ({divisor})" for value in components(vector, dim))
 
 
-def affine(vector: str, kernel: str, bias: str, outputs: int) -> str:
-    """``vector · kernel + bias``, with the kernel written row by row in one flat array."""
-    terms = f"transform({vector}, (_x, _row) -> _x * {kernel}[_row * {outputs} + _out])"
-    return f"transform({bias}, (_bias, _out) -> aggregate({terms}, _bias, (_sum, _term) -> _sum + _term))"
-
-
 def squared_norm(vector: str) -> str:
     """The sum of squares of a vector of any length."""
     return f"aggregate({vector}, 0D, (_sum, _x) -> _sum + double(_x) * _x)"

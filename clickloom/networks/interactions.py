@@ -10,6 +10,9 @@ from clickloom.networks import derivatives as d
 from clickloom.networks.derivatives import Array
 from clickloom.networks.layers import Net
 
+# In a very long list only so many entries attend at a time, which keeps the memory of scoring linear.
+_RECEIVERS = 256
+
 
 def check_choice(option: str, value: str, *choices: str) -> None:
     """Refuse an option that is none of the given choices."""
@@ -95,9 +98,14 @@ def self_attention(net: Net, pattern: str, v: Array, heads: int, size: int, scal
         net.dense(pattern.format(role), v, heads * size).reshape(examples, entries, heads, size).swapaxes(1, 2)
         for role in ("query", "key", "value")
     )
-    scores = d.matmul(query * size**-0.5 if scaled else query, key.swapaxes(2, 3))
-    shares = d.softmax(scores, None if mask is None else mask[:, None])
-    return d.matmul(shares, value).swapaxes(1, 2).reshape(examples, entries, heads * size)
+    visible = np.broadcast_to(True if mask is None else mask, (examples, entries, entries))
+
+    def received_by(span: slice) -> Array:
+        scores = d.matmul(query[:, :, span] * (size**-0.5 if scaled else 1), key.swapaxes(2, 3))
+        return d.matmul(d.softmax(scores, None if mask is None else visible[:, None, span]), value)
+
+    received = d.concat([received_by(slice(start, start + _RECEIVERS)) for start in range(0, entries, _RECEIVERS)], 2)
+    return received.swapaxes(1, 2).reshape(examples, entries, heads * size)
 
 
 def convolve(net: Net, name: str, x: Array, width: int, channels: int) -> Array:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from itertools import count, takewhile
 
 import numpy as np
@@ -16,6 +17,7 @@ Layers = dict[tuple[str, str], np.ndarray]
 ACTIVATIONS = {"relu": d.relu, "sigmoid": d.sigmoid, "tanh": d.tanh, "linear": lambda x: x}
 
 
+@dataclass
 class Net:
     """A model's layers as its formula sees them.
 
@@ -24,10 +26,13 @@ class Net:
     during training only, and drives dropout.
     """
 
-    def __init__(self, layers: dict, scope: str, activation: str = "relu", dropout: float = 0.0, create=None, noise=None):
-        self.layers, self.scope, self.activation, self.dropout = layers, scope, activation, dropout
-        self.create, self.noise = create, noise
-        self.used: dict = {}
+    layers: dict
+    scope: str
+    activation: str = "relu"
+    dropout: float = 0.0
+    create: np.random.Generator | None = None
+    noise: np.random.Generator | None = None
+    used: dict = field(default_factory=dict)
 
     def _key(self, name: str, part: str) -> tuple[str, str]:
         return (name if "/" in name else f"{self.scope}/{name}", part)

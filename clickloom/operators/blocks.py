@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 from threading import Lock
 
 import numpy as np
@@ -44,6 +44,12 @@ def to_lists(values: np.ndarray, mask: np.ndarray | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), to_lists(entries))
 
 
+@cache
+def _recycle_temporaries() -> None:
+    """Once a process has freed one large array, glibc reuses the memory of smaller ones instead of remapping it."""
+    np.empty(31 << 20, np.uint8)
+
+
 class Vectors:
     """The embedding rows that one task holds. Position -1 stands for an absent token.
 
@@ -70,26 +76,28 @@ class Vectors:
         return found[distinct.indices.to_numpy()]
 
     def matrix(self, column: str, width: int, dtype: type, positions: np.ndarray) -> np.ndarray:
-        """The rows of a list column at ``positions``, padded with zeros and closed by a row of zeros."""
+        """A row of zeros, then the rows of a list column at ``positions``, all padded to ``width``."""
         lists = self.table[column].take(positions)
-        sizes = np.append(pc.list_value_length(lists).to_numpy(), 0)
+        sizes = np.append(0, pc.list_value_length(lists).to_numpy())
         matrix = np.zeros((len(sizes), width), dtype)
         matrix[np.arange(width) < sizes[:, None]] = pc.list_flatten(lists).to_numpy()
         return matrix
 
 
 class Examples:
-    """Encoded examples as arrays, each token replaced by the place of its row among those ``used``.
+    """Encoded examples as arrays, their tokens numbered from 1 in the order of the rows ``used``.
 
-    ``positions`` lists the categories row by row, then the entries of each list feature, then -1.
+    Id 0 is kept for padding and absent tokens. ``ids`` starts with one such 0, then lists the
+    categories row by row, then the entries of each list feature.
     """
 
     def __init__(self, rows: pa.Table, features: Sequence[Feature], vectors: Vectors):
+        _recycle_temporaries()
         self.features, self.size = features, rows.num_rows
         columns = {feature.name: rows[input_name(feature)].combine_chunks() for feature in features}
         singles = [vectors.find(feature.table, columns[feature.name]) for feature in of_kind(features, Category)]
         self._fields = len(singles)
-        found = [np.array(singles, np.int64).T.ravel()]
+        found = [[-1], np.array(singles, np.int64).T.ravel()]
 
         self._lists = {}
         self.longest = np.ones(self.size, np.int64)
@@ -99,26 +107,25 @@ class Examples:
             self._lists[feature.name] = sum(map(len, found)), sizes.cumsum() - sizes, sizes, weights
             found.append(vectors.find(feature.table, columns[feature.name].flatten()))
             self.longest = np.maximum(self.longest, sizes)
-        # Position -1 comes first; shifted down by one, it again points at the closing row of zeros.
-        places, used = pd.factorize(np.concatenate([[-1], *found, [-1]]))
-        self.used, self.positions = used[1:], places[1:] - 1
+        self.ids, positions = pd.factorize(np.concatenate(found))
+        self.used = positions[1:]
 
         numbers = [
             np.reshape(columns[feature.name].flatten() if feature.width > 1 else columns[feature.name], (self.size, -1))
             for feature in of_kind(features, Dense)
         ]
-        self._numbers = np.hstack([np.empty((self.size, 0)), *numbers])
+        self.numbers = np.hstack([np.empty((self.size, 0)), *numbers])
 
     def inputs(self, chosen: np.ndarray, fetch: Callable, dtype: type) -> Inputs:
-        """The model input of some examples; ``fetch`` turns an array of positions into their rows."""
+        """The model input of some examples; ``fetch`` turns an array of ids into their rows."""
         slots, lists = np.arange(self.longest[chosen].max()), {}
         for name, (base, starts, sizes, weights) in self._lists.items():
             mask, entries = slots < sizes[chosen, None], starts[chosen, None] + slots
             if weights is not None:
                 weights = weights[np.where(mask, entries, -1)].astype(dtype)
-            lists[name] = Slots(fetch(self.positions[np.where(mask, base + entries, -1)]), mask, weights)
-        singles = fetch(self.positions[chosen[:, None] * self._fields + np.arange(self._fields)])
-        return Inputs(self.features, singles, lists, self._numbers[chosen].astype(dtype))
+            lists[name] = Slots(fetch(self.ids[(base + entries) * mask]), mask, weights)
+        singles = fetch(self.ids[1 + chosen[:, None] * self._fields + np.arange(self._fields)])
+        return Inputs(self.features, singles, lists, self.numbers[chosen].astype(dtype))
 
 
 def requests(rows: DataFrame, features: Sequence[Feature], *keep: str) -> DataFrame:

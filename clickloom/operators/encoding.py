@@ -7,7 +7,7 @@ one range sort, and encoding one join, however many features there are.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -74,6 +74,27 @@ class Dictionary:
         )
 
 
+@dataclass(frozen=True)
+class Encoders:
+    """How raw rows get the columns that a model's features name; saved with the model.
+
+    Attributes:
+        derived: Columns to add or replace, as SQL expressions over the raw ones.
+        coded: For each column that goes through the ``vocabulary``, the name of its id column.
+        vocabulary: The entries of a ``Dictionary``.
+    """
+
+    derived: Mapping[str, str] = field(default_factory=dict)
+    coded: Mapping[str, str] = field(default_factory=dict)
+    vocabulary: DataFrame | None = None
+
+    def apply(self, rows: DataFrame, row_key: str) -> DataFrame:
+        """The rows with the derived and the coded columns."""
+        if self.derived:
+            rows = rows.withColumns({name: F.expr(value) for name, value in self.derived.items()})
+        return Dictionary(self.vocabulary).encode_columns(rows, row_key, self.coded) if self.coded else rows
+
+
 def fit_sorted(stacked: DataFrame, frame: DataFrame) -> tuple[Dictionary, dict[str, int]]:
     """Number each feature's distinct tokens from 0, and return the vocabulary sizes too.
 

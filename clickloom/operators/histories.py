@@ -187,9 +187,13 @@ def _with_context(segments: DataFrame, tails: DataFrame, timeline: Timeline, dis
 
 def _running_lists(features: Sequence[str], length: int, window: str) -> str:
     """On a counted event: the padded list of each feature over the window, and their ``_length``."""
-    lists = {name: f"collect_list(if(_counted, coalesce({name}, 0), NULL)) {window}" for name in map(sql.name, features)}
-    padded = (f"slice(concat({ids}, array_repeat(0L, {length})), 1, {length}) AS {name}" for name, ids in lists.items())
-    return f"if(_counted, struct({', '.join(padded)}, int(count(*) {window}) AS _length), NULL)"
+
+    def padded(name: str) -> str:
+        ids = f"collect_list(if(_counted, coalesce({name}, 0), NULL)) {window}"
+        return f"slice(concat({ids}, array_repeat(0L, {length})), 1, {length}) AS {name}"
+
+    lists = ", ".join(padded(sql.name(feature)) for feature in features)
+    return f"if(_counted, struct({lists}, int(count(*) {window}) AS _length), NULL)"
 
 
 def _list_of(lists: str, feature: str, length: int) -> str:

@@ -78,7 +78,8 @@ def evaluate(scored: DataFrame, tasks: Sequence[Task], by: Sequence[str] = (), w
             f"{label} AS label, {pred} AS pred, {losses.of_kind(task.kind, label, pred)} AS _loss)"
         )
 
-    outcomes = scored.selectExpr(*map(sql.name, by), f"{weight} AS _weight", f"inline({sql.array(map(outcome, tasks))})")
+    per_task = f"inline({sql.array(map(outcome, tasks))})"
+    outcomes = scored.selectExpr(*map(sql.name, by), f"{weight} AS _weight", per_task)
     groups = [*by, "task", "_ranked"]
     if any(task.kind == BINARY for task in tasks):
         measured = means_and_auc(outcomes, groups, "_loss", "_weight", "if(_ranked, pred, NULL)")

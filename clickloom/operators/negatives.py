@@ -31,9 +31,10 @@ def with_negative_history(
     # An item that the catalog lacks has place 0 and excludes nothing.
     others = f"nullif({pool.count}L - int(own > 0), 0)"
     draw = f"pmod(xxhash64({seed}L, {sql.name(timeline.key)}, slot), {others})"
+    place = f"(own + {draw}) % {max(pool.count, 1)}L + 1"
     drawn = histories.selectExpr(
         "* EXCEPT (_own, hist__own)",
-        f"transform(slice(hist__own, 1, seq_length), (own, slot) -> (own + {draw}) % {max(pool.count, 1)}L + 1) AS _drawn",
+        f"transform(slice(hist__own, 1, seq_length), (own, slot) -> {place}) AS _drawn",
     )
     found = Lookup(places, "place").join_each(
         drawn, timeline.key, "_drawn", ["item"], f"struct({sql.names(features)})", "NULL", "_items"

@@ -76,5 +76,7 @@ def shuffled_batches(stored: DataFrame, key: str, batch_size: int, epochs: int,
     place = f"{before} + row_number() OVER (PARTITION BY epoch, _range ORDER BY _draw, {sql.name(key)}) - 1"
     placed = drawn.repartitionById(epochs * ranges, "_range").selectExpr("*", f"{place} AS _place")
     return placed.selectExpr(
-        "* EXCEPT (_draw, _range, _place)", f"_place div {batch_size} AS batch_no", f"int(_place % {batch_size}) AS slot"
+        "* EXCEPT (_draw, _range, _place)",
+        f"_place div {batch_size} AS batch_no",
+        f"int(_place % {batch_size}) AS slot",
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from clickloom.model import Model
 from clickloom.networks.inputs import Inputs, Slots
 from clickloom.networks.layers import Layers
 from clickloom.operators.blocks import EmbeddingTable, Examples, Vectors, row_width, to_lists
+from clickloom.operators.encoding import Encoders
 
 # Examples are scored a few at a time, so that intermediate arrays stay small.
 _CHUNK_EXAMPLES = 256
@@ -67,10 +68,11 @@ class Predictor:
     model: Model
     embeddings: EmbeddingTable
     layers: Layers
+    encoders: Encoders = field(default_factory=Encoders)
 
     def predict(self, rows: DataFrame, keep: Sequence[str], outputs: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns of raw rows, their key first, and ``outputs``, by default each task's pred."""
-        return self.score(encode(rows, self.model.features, keep), keep, outputs)
+        return self.score(encode(self.encoders.apply(rows, keep[0]), self.model.features, keep), keep, outputs)
 
     def score(self, examples: DataFrame, keep: Sequence[str], outputs: Sequence[str] = ()) -> DataFrame:
         """As ``predict``, for rows that are already encoded."""

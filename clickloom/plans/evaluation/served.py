@@ -17,7 +17,8 @@ _GROUP = ("model_name", "task")
 
 
 def _predictions(spark: SparkSession, data_dir: str, usable: str, *extra: str) -> DataFrame:
-    return tables.SERVED_PREDICTIONS.read_distinct(spark, data_dir, *_GROUP, "label", "pred", *extra).where(usable)
+    served = tables.SERVED_PREDICTIONS.read(spark, data_dir).where(usable)
+    return served.selectExpr("prediction_id", *_GROUP, "label", "pred", *extra).distinct()
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT line_no, string_split(line, ',') AS f, CASE
         WHEN line IS NULL OR len(f) != 43 THEN 'bad_width'
         WHEN list_bool_and([
@@ -20,4 +20,4 @@ SELECT line_no, status,
     f[34] AS country_father, f[35] AS country_mother, f[36] AS country_self, f[37] AS citizenship,
     f[38]::DOUBLE AS own_or_self, f[39] AS vet_question, f[40]::DOUBLE AS vet_benefits, f[41]::DOUBLE AS weeks_worked,
     f[42]::DOUBLE AS year, f[43] AS income_50k
-FROM (SELECT line_no, status, CASE WHEN status = 'ok' THEN [nullif(x, '') FOR x IN f] END AS f FROM judged)
+FROM (SELECT line_no, status, CASE WHEN status = 'ok' THEN [nullif(x, '') FOR x IN f] END AS f FROM checked)

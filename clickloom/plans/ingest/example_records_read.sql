@@ -6,7 +6,7 @@ WITH asked AS (
             FOR k IN range(1, 15)
         ] AS floats
     FROM example_records
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN NOT list_bool_and([len(x) = 1 FOR x IN ids] || [len(x) = 1 FOR x IN floats]) THEN 'bad_names'
         WHEN NOT list_bool_and(
@@ -22,4 +22,4 @@ SELECT record_id, file_set, status,
     CASE WHEN status = 'ok' THEN [x[1][1] FOR x IN ids] END AS sparse_ids,
     CASE WHEN status = 'ok' THEN [x[1][1] FOR x IN floats[1:13]] END AS dense_values,
     CASE WHEN status = 'ok' THEN floats[14][1][1] END AS label
-FROM judged
+FROM checked

@@ -14,7 +14,9 @@ WITH rated AS (
     SELECT rating_id, generate_subscripts(sparse_ids, 1) AS block, unnest(sparse_ids) AS id, 1::DOUBLE AS amount
     FROM rated
     UNION ALL
-    SELECT rating_id, 7, dense_rank() OVER (ORDER BY piece), count(*) / total FROM slots GROUP BY rating_id, piece, total
+    SELECT rating_id, 7, dense_rank() OVER (ORDER BY piece), count(*) / total
+    FROM slots
+    GROUP BY rating_id, piece, total
 ), placed AS (
     SELECT *, dense_rank() OVER (ORDER BY block, id) - 1 AS place FROM held
 )

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT sample_id, [
         if(user_id >= 0, NULL, 'user_id'),
         if(gender BETWEEN 0 AND 1, NULL, 'gender'),
@@ -13,4 +13,4 @@ WITH judged AS (
     FROM history_samples
 )
 SELECT sample_id, [name FOR name IN names IF name IS NOT NULL] AS failed, list_count(names) = 0 AS is_valid
-FROM judged
+FROM checked

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.functions import scalars, sql
+from clickloom.functions import scalars
 from clickloom.operators import encoding, fields
 from clickloom.plans import datasets
 from clickloom.sources import outputs, tables, vocabulary
@@ -26,9 +26,9 @@ def vocabulary_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     are counted in the report ``line_counts``.
     """
     output = Output(spark, output_dir)
-    judged = vocabulary.judge(tables.VOCABULARY_LINES.read(spark, data_dir))
-    stored = output.screened("vocabulary", judged, "status = 'ok'")
-    output.report("line_counts", dict(stored.groupBy("status").count().collect()))
+    checked = vocabulary.with_status(tables.VOCABULARY_LINES.read(spark, data_dir))
+    stored = output.screened("vocabulary", checked, "status = 'ok'")
+    output.count_statuses("line_counts", stored)
     return stored
 
 

@@ -15,7 +15,7 @@ def score_with_model(
 ) -> DataFrame:
     """Score the Parquet table ``data_dir`` with the latest model in the folder ``model_dir``.
 
-    The table needs the column ``key`` and those that the model's features name, not yet encoded.
+    The table needs the column ``key`` and the raw columns that the model was trained on.
     """
     rows = runtime.spread(spark.read.parquet(files.literal_pattern(data_dir)), key)
     return Output(spark, output_dir).table("predictions", load_model(spark, model_dir).predict(rows, [key]))

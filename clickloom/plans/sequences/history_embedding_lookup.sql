@@ -3,7 +3,8 @@ WITH used AS (
 ), slots AS (
     SELECT sample_id, 0 AS slot, item_id, cate_id FROM used
     UNION ALL
-    SELECT sample_id, slot, items[slot], hist_cate_id[slot] FROM (SELECT *, generate_subscripts(items, 1) AS slot FROM used)
+    SELECT sample_id, slot, items[slot], hist_cate_id[slot]
+    FROM (SELECT *, generate_subscripts(items, 1) AS slot FROM used)
 ), found AS (
     SELECT sample_id, slot,
         coalesce(item_vec, repeat([0::FLOAT], 8)) || coalesce(embedding, repeat([0::FLOAT], 4)) AS vector

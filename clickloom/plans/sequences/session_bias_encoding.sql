@@ -9,7 +9,8 @@ WITH events AS (
     WHERE click = 1 AND item_id != 0
 ), clicks AS (
     SELECT *,
-        count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS session
+        count(*) FILTER (pause > INTERVAL 30 MINUTE)
+            OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS session
     FROM paused
 ), kept AS (
     SELECT *, (max(session) OVER (PARTITION BY user_id) - session)::INT AS session_rank

@@ -23,6 +23,7 @@ def stream_online_training(
     output = Output(spark, output_dir)
     day_code = f"regexp_extract(hour_code, {sql.text(_HOUR_CODE)}, 1) AS day_code"
     rows = datasets.mobile_impressions(spark, data_dir, "click", day_code).where("click IN (0, 1) AND day_code != ''")
-    learner = OnlineLearner(spark, output.path("model"), ["id", "day_code"], "click", list(datasets.MOBILE_FEATURES), rate)
+    features = list(datasets.MOBILE_FEATURES)
+    learner = OnlineLearner(spark, output.path("model"), ["id", "day_code"], "click", features, rate)
     replay_periods(rows, "day_code", output.folder, learner.learn)
     return learner.predictions("id string, day_code string, pred double")

@@ -10,7 +10,7 @@ from clickloom.plans.evaluation.served import TASK_LOSS, USABLE
 from clickloom.plans.streams import FILES_PER_BATCH
 from clickloom.sources import tables
 from clickloom.sources.outputs import Output
-from clickloom.streaming.batches import BatchTable, run_available
+from clickloom.streaming.batches import BatchTable, first_deliveries, run_available
 
 
 def stream_hourly_metrics(
@@ -27,11 +27,11 @@ def stream_hourly_metrics(
     """
     output = Output(spark, output_dir)
     served = tables.SERVED_PREDICTIONS.read_stream(spark, data_dir, files_per_batch)
-    usable = served.where(f"served_at IS NOT NULL AND ({USABLE})")
-    if horizon:
-        usable = usable.withWatermark("served_at", horizon)
-    once = usable.dropDuplicates(["prediction_id", "served_at"]).withColumn("hour", F.window("served_at", "1 hour"))
-    hourly = metrics.means(once, ["hour", "model_name", "task"], TASK_LOSS).selectExpr(
+    columns = ["prediction_id", "served_at", "model_name", "task", "label", "pred"]
+    usable = served.where(f"served_at IS NOT NULL AND ({USABLE})").select(*columns)
+    once = first_deliveries(usable, "prediction_id", "served_at", horizon)
+    windowed = once.withColumn("hour", F.window("served_at", "1 hour"))
+    hourly = metrics.means(windowed, ["hour", "model_name", "task"], TASK_LOSS).selectExpr(
         "hour.start AS hour_start", "model_name", "task", "n", "label_mean", "prediction_mean", "mae", "loss"
     )
     table = BatchTable(spark, output.path("metrics"), hourly.schema.toDDL(), keys=["hour_start", "model_name", "task"])

@@ -29,6 +29,7 @@ def stream_mobile_score(
     saved = weights.embedding_lookup(tables.EMBEDDING_WEIGHTS.read(spark, data_dir), dims)
     schema = "id string, unknown_features int, logit double, pred double"
     predictions = BatchTable(spark, output.path("predictions"), schema, keys=["id"])
+    logit = f"{interactions.linear_term('linear_weight')} + {interactions.pairwise_term('embedding', MOBILE_DIM)}"
 
     def score(impressions: DataFrame, batch_id: int) -> None:
         scored = aggregate_fields(
@@ -38,7 +39,7 @@ def stream_mobile_score(
             "mobile/",
             saved,
             unknown_features="int(count_if(embedding IS NULL))",
-            logit=f"{interactions.linear_term('linear_weight')} + {interactions.pairwise_term('embedding', MOBILE_DIM)}",
+            logit=logit,
         )
         predictions.write(scored.selectExpr("*", f"{scalars.sigmoid('logit')} AS pred"), batch_id)
 

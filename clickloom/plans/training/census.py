@@ -35,7 +35,7 @@ def census_multitask_train(
         spark,
         lambda: sampling.split(usable, KEY, HELD_OUT, HELD_OUT),
         lambda: steps.scaled_features(usable, datasets.CENSUS_DENSE),
-        lambda: output.report("line_counts", dict(lines.groupBy("status").count().collect())),
+        lambda: output.count_statuses("line_counts", lines),
     )
     features = [*map(Category, datasets.CENSUS_CATEGORIES), *dense]
     model = Model("mmoe", features, INCOME_AND_MARITAL, options={"tower": ()})

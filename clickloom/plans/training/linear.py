@@ -52,6 +52,6 @@ def linear_click_fit(spark: SparkSession, data_dir: str, output_dir: str | None
 def linear_rating_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None, l2: float = 1e-5) -> DataFrame:
     """Fit a rating model with a weight per viewer and film value, plus the mean weight of the genres."""
     rated = datasets.with_genre_list(tables.MOVIE_RATINGS.read(spark, data_dir)).where("rating IS NOT NULL")
-    sparse = encoding.one_hot(rated.withColumnRenamed("rating", "label"), "rating_id", datasets.RATING_FEATURES, "genres")
-    fitted = fit_linear(sparse.rows, "rating_id", sparse.size, REGRESSION, l2)
+    sparse = encoding.one_hot(rated, "rating_id", datasets.RATING_FEATURES, "genres")
+    fitted = fit_linear(sparse.rows.withColumnRenamed("rating", "label"), "rating_id", sparse.size, REGRESSION, l2)
     return _publish(Output(spark, output_dir), fitted, sparse.positions, {})

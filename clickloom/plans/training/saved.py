@@ -86,24 +86,27 @@ def interaction_features_train(
     features = f"concat(array(linear), crossed, {sql.array(map(scalars.finite_or, tables.AD_DENSE))}) AS features"
     rows = files.materialize(sampling.split(summed.selectExpr(KEY, "label", features), KEY, steps.HELD_OUT), "features")
 
+    training_rows = rows.where(F.col("subset") == sampling.TRAIN)
+    if training_rows.isEmpty():
+        scored = rows.withColumn("pred", F.lit(0.5))
+    else:
+        learner = learner or LogisticRegression(regParam=1e-4, tol=1e-4, family="binomial")
+        fitted = _on_log_counts(learner).fit(training_rows)
+        draft = Draft(spark, output.path("learner"))
+        fitted.save(f"{draft.folder.path}/stages")
+        draft.commit()
+        scored = fitted.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("pred"))
+    return steps.publish(output, scored, [Task()]).selectExpr(KEY, "label", "features", steps.IS_TEST, "pred")
+
+
+def _on_log_counts(learner: Estimator) -> Pipeline:
+    """The learner behind stages that turn ``features`` into its input, with the counts on a log scale."""
     values = vectors.components("features", 1 + AD_DIM + len(tables.AD_DENSE))
     inputs = {
         f"x{place}": value if place <= AD_DIM else f"signum({value}) * log1p(abs({value}))"
         for place, value in enumerate(values)
     }
-    learner = learner or LogisticRegression(regParam=1e-4, family="binomial")
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(f'{x} AS {name}' for name, x in inputs.items())} FROM __THIS__"),
-        VectorAssembler(inputCols=list(inputs), outputCol="inputs"),
-        learner.copy().setFeaturesCol("inputs"),
-    ]
-    fitted = Pipeline(stages=stages).fit(rows.where(F.col("subset") == sampling.TRAIN))
-
-    def save_learner() -> None:
-        draft = Draft(spark, output.path("learner"))
-        fitted.save(f"{draft.folder.path}/stages")
-        draft.commit()
-
-    scored = fitted.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("pred"))
-    predictions, _ = runtime.concurrently(spark, lambda: steps.publish(output, scored, [Task()]), save_learner)
-    return predictions.selectExpr(KEY, "label", "features", steps.IS_TEST, "pred")
+    columns = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
+    spread_out = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+    assembled = VectorAssembler(inputCols=list(inputs), outputCol="inputs")
+    return Pipeline(stages=[spread_out, assembled, learner.copy().setFeaturesCol("inputs")])

@@ -43,20 +43,13 @@ def publish(output: Output, scored: DataFrame, tasks: Sequence[Task], by: Sequen
     return stored
 
 
-def train(
-    output: Output,
-    model: Model,
-    data: TrainingSet,
-    settings: Settings,
-    shown: Sequence[str] = (),
-    **encoders: DataFrame,
-) -> DataFrame:
+def train(output: Output, model: Model, data: TrainingSet, settings: Settings, shown: Sequence[str] = ()) -> DataFrame:
     """Train and save one model, and return its outputs ``shown`` for the rows of all subsets."""
     predictor = fit(output, model, data, settings)
     predictions, _ = runtime.concurrently(
         output.spark,
         lambda: publish(output, predictor.score(data.examples, data.carried, shown), model.tasks),
-        lambda: save_model(predictor, output.path("model"), **encoders),
+        lambda: save_model(predictor, output.path("model")),
     )
     return predictions
 

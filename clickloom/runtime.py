@@ -58,10 +58,10 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(stored: DataFrame, key: str) -> DataFrame:
+def spread(stored: DataFrame, key: str, bytes_per_core: int = _IDLE_BYTES_PER_CORE) -> DataFrame:
     """Deal out a table that is too small to occupy the cores; a larger one is not shuffled."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, key) if _estimated_bytes(stored) < cores * _IDLE_BYTES_PER_CORE else stored
+    return stored.repartition(cores, key) if _estimated_bytes(stored) < cores * bytes_per_core else stored
 
 
 def rereadable(frame: DataFrame) -> DataFrame:

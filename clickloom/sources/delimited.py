@@ -57,14 +57,12 @@ def parse_lines(lines: DataFrame, fields: Sequence[str], numeric: Collection[str
         WHEN NOT ({' AND '.join(numbers) or 'true'}) THEN 'bad_number'
         ELSE 'ok' END"""
     # As a generator the split runs once per line; a filter on the result cannot copy it per field.
-    judged = lines.selectExpr("*", "explode(array(split(line, ',', -1))) AS _parts").selectExpr(
+    checked = lines.selectExpr("*", "explode(array(split(line, ',', -1))) AS _parts").selectExpr(
         "*", f"{status} AS status"
     )
-    return judged.selectExpr(
-        "* EXCEPT (_parts)",
-        *(
-            f"if(status = 'ok' AND {part} != '', try_cast({part} AS {'double' if field in numeric else 'string'}), NULL) "
-            f"AS {sql.name(field)}"
-            for field, part in parts.items()
-        ),
-    )
+
+    def typed(field: str) -> str:
+        value = f"try_cast({parts[field]} AS double)" if field in numeric else parts[field]
+        return f"if(status = 'ok' AND {parts[field]} != '', {value}, NULL) AS {sql.name(field)}"
+
+    return checked.selectExpr("* EXCEPT (_parts)", *map(typed, fields))

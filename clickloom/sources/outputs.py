@@ -114,6 +114,10 @@ class Output:
         Draft(self.spark, self.path(name)).commit(report=content)
         log.info("%s: %s", name, content)
 
+    def count_statuses(self, name: str, frame: DataFrame) -> None:
+        """Report how many rows have each ``status``, a column of a few fixed names."""
+        self.report(name, dict(frame.groupBy("status").count().collect()))
+
     def screened(self, name: str, frame: DataFrame, sound: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish sound rows under ``outcome=accepted`` and the rest under ``outcome=quarantine``.
 

@@ -63,13 +63,13 @@ class RecordLayout:
                 OR _floats[{len(self.dense)}][0] NOT IN (0, 1) THEN 'bad_value'
             ELSE 'ok' END"""
         # As a generator the names are listed once per record, not again for each feature.
-        judged = (
+        checked = (
             records.selectExpr("*", "explode(array(transform(features, feature -> feature.name))) AS _names")
             .selectExpr("*", f"{lists(self.ids, 'int64_list')} AS _ids", f"{lists(floats, 'float_list')} AS _floats")
             .selectExpr("*", f"{known} AS _known")
             .selectExpr("*", f"{status} AS status")
         )
-        return judged.selectExpr(
+        return checked.selectExpr(
             "* EXCEPT (_names, _known, _ids, _floats)",
             "if(status = 'ok', flatten(_ids), NULL) AS sparse_ids",
             f"if(status = 'ok', slice(flatten(_floats), 1, {len(self.dense)}), NULL) AS dense_values",

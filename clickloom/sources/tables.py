@@ -32,7 +32,9 @@ class Table:
         Rows with equal keys are exact copies, so whole rows are compared: that is a plain hash
         aggregation, which also collapses any number of copies before the shuffle.
         """
-        return self.read_spread(spark, data_dir).selectExpr(self.key, *columns).distinct()
+        distinct = self.read(spark, data_dir).selectExpr(self.key, *columns).distinct()
+        # The shuffle spreads the rows, unless they are so few that adaptive execution merges its partitions.
+        return runtime.spread(distinct, self.key, bytes_per_core=256 << 10)
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its files, oldest first."""

@@ -7,7 +7,9 @@ Weights are two Parquet tables: ``embeddings`` (table_name, token, linear_weight
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from clickloom.functions import sql
 from clickloom.model import Model
 from clickloom.networks.layers import Layers
 from clickloom.operators.blocks import KEY, EmbeddingTable, to_lists
+from clickloom.operators.encoding import Encoders
 from clickloom.operators.lookup import Lookup, measured_bytes, row_bytes
 from clickloom.operators.scoring import Predictor, dry_run
 from clickloom.sources import outputs
@@ -121,14 +124,14 @@ class Weights:
         counted = tables.union(layers).groupBy("part").agg(F.expr("array(sum(vectors), sum(numbers))"))
         return dict(counted.collect())
 
-    def save(self, folder: str, model: Model | None = None, **encoders: DataFrame) -> None:
+    def save(self, folder: str, vocabulary: DataFrame | None = None, **facts: Any) -> None:
         """Add a version to a model folder; until it is complete, the earlier one is what loads."""
         spark = self.layers.sparkSession
         draft = outputs.Draft(spark, folder)
-        tables = {"embeddings": self.embeddings, "layers": self.layers, **encoders}
-        writes = (lambda part=part, frame=frame: draft.add(frame, part) for part, frame in tables.items())
+        tables = {"embeddings": self.embeddings, "layers": self.layers, "vocabulary": vocabulary}
+        writes = (partial(draft.add, frame, part) for part, frame in tables.items() if frame is not None)
         sizes, *_ = runtime.concurrently(spark, self.sizes, *writes)
-        draft.commit(sizes=sizes, model=model and model.to_json())
+        draft.commit(sizes=sizes, **facts)
 
     @classmethod
     def load(cls, spark: SparkSession, version: outputs.Version) -> Weights:
@@ -154,15 +157,19 @@ def _layer_table(spark: SparkSession, layers: Layers) -> DataFrame:
     return spark.createDataFrame(pa.table({"layer": names, "kernel": kernels, "bias": biases}))
 
 
-def save_model(predictor: Predictor, folder: str, **encoders: DataFrame) -> None:
-    """Save weights, feature declarations and any dictionaries: all that later scoring needs."""
-    Weights.of(predictor).save(folder, predictor.model, **encoders)
+def save_model(predictor: Predictor, folder: str) -> None:
+    """Save weights, feature declarations and encoders: all that later scoring needs."""
+    encoders = predictor.encoders
+    facts = {"model": predictor.model.to_json(), "derived": dict(encoders.derived), "coded": dict(encoders.coded)}
+    Weights.of(predictor).save(folder, encoders.vocabulary, **facts)
 
 
 def load_model(spark: SparkSession, folder: str) -> Predictor:
     """The latest complete model that ``save_model`` put in a folder."""
     version = outputs.latest(spark, folder)
-    description = version.manifest(spark)["model"]
-    if description is None:
+    facts = version.manifest(spark)
+    if "model" not in facts:
         raise ValueError(f"{version.path} holds weights only; use Weights.load and declare the model")
-    return Weights.load(spark, version).predictor(Model.from_json(description))
+    vocabulary = version.table(spark, "vocabulary") if facts["coded"] else None
+    predictor = Weights.load(spark, version).predictor(Model.from_json(facts["model"]))
+    return replace(predictor, encoders=Encoders(facts["derived"], facts["coded"], vocabulary))

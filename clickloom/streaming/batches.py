@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,19 @@ def run_available(stream: DataFrame, checkpoint_dir: str, process: Callable[[Dat
     query.awaitTermination()
 
 
+def first_deliveries(stream: DataFrame, key: str, time: str, horizon: str | None = None) -> DataFrame:
+    """Each row of a stream once; rows of equal ``key`` are copies. A ``horizon`` on ``time`` bounds the state.
+
+    Stateful deduplication shuffles every row, so copies are first thinned out where they are read.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(~batch[key].to_pandas().duplicated().to_numpy()) for batch in batches)
+
+    fewer = stream.mapInArrow(thinned, stream.schema)
+    return (fewer.withWatermark(time, horizon) if horizon else fewer).dropDuplicates([key, time])
+
+
 class BatchTable:
     """A table that a stream appends to or, given ``keys``, upserts into.
 

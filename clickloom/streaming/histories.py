@@ -37,9 +37,8 @@ class HistoryTable:
         both = clicks.union(stored.selectExpr(sql.name(user), "inline(events)")).distinct()
         # Spark applies this limit in every task before the shuffle too, so no user overloads one task.
         aged = both.selectExpr("*", f"row_number() {timeline.over(newest_first=True)} AS _age")
-        event = F.struct(timeline.time, timeline.key, *self.features)
-        changed = aged.where(f"_age <= {self.length}").groupBy(user).agg(F.sort_array(F.collect_list(event)).alias("events"))
-        self._table.write(changed, batch_id)
+        listed = F.sort_array(F.collect_list(F.struct(timeline.time, timeline.key, *self.features)))
+        self._table.write(aged.where(f"_age <= {self.length}").groupBy(user).agg(listed.alias("events")), batch_id)
 
     def read(self) -> DataFrame:
         """Per user, the padded ``hist_<feature>`` lists, oldest first, ``seq_length`` and ``last_click_time``."""

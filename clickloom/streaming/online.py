@@ -41,20 +41,28 @@ class OnlineLearner:
         done = outputs.versions(self.spark, self.folder)
         if done and done[-1].number > batch_id:
             return
-        key, fields, weights = self.keep[0], [*self.features, _BIAS], self.weights()
-        rows = rows.selectExpr("*", f"'' AS {_BIAS}")
-        known = Lookup(weights.drop("squares"), "feature", "token")
-        pred = scalars.sigmoid(interactions.linear_term("weight"))
+        rows, weights = rows.selectExpr("*", f"'' AS {_BIAS}"), self.weights()
         draft = outputs.Draft(self.spark, self.folder, batch_id + 1)
-        predictions = draft.add(aggregate_fields(rows, self.keep, fields, "", known, pred=pred), "predictions")
+        predictions = draft.add(self._predict(rows, weights), "predictions")
+        draft.add(self._updated(weights, rows, predictions), "weights")
+        draft.commit()
 
-        errors = rows.join(predictions.select(key, "pred"), key).selectExpr("*", f"pred - {sql.name(self.label)} AS error")
-        sums = weights.unionByName(stack(errors, fields, "error"), allowMissingColumns=True).groupBy("feature", "token")
-        summed = sums.agg(*(F.expr(f"coalesce(sum({name}), 0D) AS _{name}") for name in ("weight", "squares", "error")))
+    def _predict(self, rows: DataFrame, weights: DataFrame) -> DataFrame:
+        known = Lookup(weights.drop("squares"), "feature", "token")
+        pred = scalars.sigmoid(interactions.linear_term("weight"))
+        return aggregate_fields(rows, self.keep, [*self.features, _BIAS], "", known, pred=pred)
+
+    def _updated(self, weights: DataFrame, rows: DataFrame, predictions: DataFrame) -> DataFrame:
+        """Stored weights and the batch's errors meet in one aggregation, which also adds the new values."""
+        predicted = rows.join(predictions.select(self.keep[0], "pred"), self.keep[0])
+        errors = predicted.selectExpr("*", f"pred - {sql.name(self.label)} AS error")
+        terms = weights.unionByName(stack(errors, [*self.features, _BIAS], "error"), allowMissingColumns=True)
+        summed = terms.groupBy("feature", "token").agg(
+            *(F.expr(f"coalesce(sum({name}), 0D) AS _{name}") for name in ("weight", "squares", "error"))
+        )
         squares = "_squares + _error * _error"
         change = f"{sql.number(self.rate)} * _error / sqrt({sql.number(self.initial_squares)} + {squares})"
-        draft.add(summed.selectExpr("feature", "token", f"_weight - {change} AS weight", f"{squares} AS squares"), "weights")
-        draft.commit()
+        return summed.selectExpr("feature", "token", f"_weight - {change} AS weight", f"{squares} AS squares")
 
     def weights(self) -> DataFrame:
         """The weights after the last complete batch."""
@@ -63,7 +71,8 @@ class OnlineLearner:
 
     def predictions(self, schema: str) -> DataFrame:
         """The ``keep`` columns and ``pred`` of all complete batches."""
-        paths = [files.literal_pattern(f"{done.path}/predictions") for done in outputs.versions(self.spark, self.folder)]
+        done = outputs.versions(self.spark, self.folder)
+        paths = [files.literal_pattern(f"{version.path}/predictions") for version in done]
         return self.spark.read.schema(schema).parquet(*paths) if paths else runtime.small_table(self.spark, [], schema)
 
 

@@ -47,7 +47,7 @@ class Checkpoints:
         complete = outputs.versions(self.spark, self.folder)
         return (complete[-1].table(self.spark), complete[-1].manifest(self.spark)["progress"]) if complete else None
 
-    def save(self, state: DataFrame, progress: dict[str, Any]) -> DataFrame:
+    def save(self, state: DataFrame, **progress: Any) -> DataFrame:
         """Write a state and return it as stored. Of the states written here, the last two are kept."""
         draft = outputs.Draft(self.spark, self.folder)
         stored = draft.add(state)

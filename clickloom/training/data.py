@@ -14,6 +14,7 @@ from clickloom.features import model_inputs
 from clickloom.functions import sql
 from clickloom.model import Model
 from clickloom.operators import scoring
+from clickloom.operators.encoding import Encoders
 from clickloom.operators.lookup import BLOCK
 from clickloom.operators.sampling import TRAIN, VALIDATION
 from clickloom.sources import files
@@ -34,6 +35,7 @@ class TrainingSet:
 
     examples: DataFrame
     dealt: DataFrame
+    encoders: Encoders
     carried: list[str]
     weight: str | None
     train_rows: int
@@ -69,12 +71,20 @@ def layout(rows: int, block_rows: int, min_steps: int = 1) -> tuple[int, int]:
 
 
 def stage(
-    rows: DataFrame, key: str, model: Model, keep: Sequence[str] = (), weight: str | None = None, min_steps: int = 1
+    rows: DataFrame,
+    key: str,
+    model: Model,
+    *,
+    encoders: Encoders = Encoders(),
+    keep: Sequence[str] = (),
+    weight: str | None = None,
+    min_steps: int = 1,
 ) -> TrainingSet:
     """Encode labelled rows for a model and deal out those that train.
 
     Args:
         rows: One row per ``key``. Its column ``subset`` says which rows train; without it all do.
+        encoders: Applied to the rows first, and later by the trained model to the rows that it scores.
         keep: Further columns that predictions should be able to show.
         weight: A column with each row's weight in the loss.
         min_steps: At least so many steps, and thereby checkpoints, per epoch.
@@ -84,7 +94,7 @@ def stage(
     labels = [task.label for task in model.tasks]
     fitted = [key, *labels, *([weight] if weight else [])]
     carried = list(dict.fromkeys([*fitted, "subset", *keep]))
-    examples = runtime.rereadable(scoring.encode(rows, model.features, carried))
+    examples = runtime.rereadable(scoring.encode(encoders.apply(rows, key), model.features, carried))
     fitted += model_inputs(model.features)
 
     trains = f"subset = {sql.text(TRAIN)}"
@@ -106,5 +116,5 @@ def stage(
         dealt = files.materialize(file_per_block, "steps", ["_step"])
     label_means = {label: mean for label, mean in zip(labels, means) if mean is not None}
     return TrainingSet(
-        examples, dealt, carried, weight, train_rows, validation_rows, label_means, digest or 0, steps, blocks
+        examples, dealt, encoders, carried, weight, train_rows, validation_rows, label_means, digest or 0, steps, blocks
     )

@@ -96,7 +96,7 @@ def descend(
         measurements = [*progress["measurements"], measured]
     while len(measurements) < rule.steps:
         gradient = _gradient(predictor, examples, key, layout)
-        state = checkpoints.save(_updated(state, gradient, rule, count), {"measurements": measurements})
+        state = checkpoints.save(_updated(state, gradient, rule, count), measurements=measurements)
         predictor, measured = load(state)
         measurements.append(measured)
     if measure_last:

@@ -22,8 +22,9 @@ from pyspark.sql.types import StructType
 from clickloom import runtime
 from clickloom.functions import losses, scalars, sql
 from clickloom.model import BINARY
-from clickloom.operators.lookup import Lookup
+from clickloom.operators.lookup import Lookup, in_blocks, regroup
 from clickloom.sources import files
+from clickloom.training.checkpoints import Checkpoints
 
 BIAS = -1
 _MAX_ITERATIONS = 1000
@@ -106,6 +107,7 @@ class _TableObjective:
         pairs = f"arrays_zip(concat(array({BIAS}L), indices), concat(array(1D), amounts))"
         self.examples = examples.selectExpr(f"{sql.name(key)} AS example", "label", f"{pairs} AS pairs")
         self.size, self.l2, self.penalty = size, l2, f"if(index = {BIAS}, 0D, {sql.number(l2)})"
+        self._states, self._slopes = (Checkpoints(examples.sparkSession, None) for _ in range(2))
         if kind == BINARY:
             self.loss, self.slope, self.bend = losses.logit_loss("label", "z"), f"{scalars.sigmoid('z')} - label", 0.25
         else:
@@ -118,15 +120,16 @@ class _TableObjective:
         )
         curvature = f"{sql.number(self.bend)} * (square - mean * mean) + {sql.number(2 * self.l2)}"
         start = sums.selectExpr("index", "mean", f"pow({curvature}, -0.5D) AS scale", "0D AS weight")
-        return files.materialize(start, "weights")
+        return self._states.save(start)
 
     def moved(self, state: DataFrame, step: str) -> _Trial:
         weights = state.selectExpr("* EXCEPT (weight)", f"{step} AS step", "weight + scale * step AS weight")
         shift, penalty = weights.selectExpr("sum(weight * mean)", f"sum({self.penalty} * weight * weight)").first()
         lookup = Lookup(weights.select("index", "weight"), "index", size_bytes=_BYTES_PER_WEIGHT * self.size)
-        found = lookup.join(self.examples.selectExpr("example", "label", _ENTRIES), ["index"], {"w": "weight"}, "example")
-        logits = found.groupBy("example", "label").agg(F.expr(f"sum(amount * w) - {sql.number(shift)} AS z"))
-        slopes = files.materialize(logits.selectExpr("example", f"{self.loss} AS loss", f"{self.slope} AS slope"), "slopes")
+        entries = in_blocks(self.examples, "example", lookup).selectExpr("*", _ENTRIES)
+        found = lookup.join(entries, ["index"], {"weight": "weight"}, "example")
+        logits = regroup(found, ["example", "label"], z=f"sum(amount * weight) - {sql.number(shift)}")
+        slopes = self._slopes.save(logits.selectExpr("example", f"{self.loss} AS loss", f"{self.slope} AS slope"))
         loss, mean_slope = slopes.selectExpr("avg(loss)", "avg(slope)").first()
         return _Trial(weights, slopes, loss + penalty, mean_slope, shift)
 
@@ -136,7 +139,7 @@ class _TableObjective:
         pulls = entries.groupBy("index").agg(F.expr(f"sum(amount * slope) / {self.count} AS pull"))
         gradient = f"scale * (pull - mean * {sql.number(trial.mean_slope)} + 2 * {self.penalty} * weight)"
         state = trial.weights.join(pulls, "index").selectExpr("*", f"{gradient} AS gradient")
-        return files.materialize(state.selectExpr("index", "mean", "scale", "weight", f"{basis} AS basis"), "weights")
+        return self._states.save(state.selectExpr("index", "mean", "scale", "weight", f"{basis} AS basis"))
 
 
 def _fit_table(objective: _TableObjective) -> LinearFit:

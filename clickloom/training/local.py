@@ -21,6 +21,8 @@ from clickloom.operators.scoring import chunks
 # Layers and the loss travel as rows of these pseudo tables, so one aggregation merges everything.
 LAYER_ROWS, LOSS_ROW = "#layers", "#loss"
 IS_PSEUDO_ROW = sql.one_of("table_name", (LAYER_ROWS, LOSS_ROW))
+# Minibatches run in single precision, which a larger dense input could overflow.
+_LARGEST_INPUT = 1e9
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,7 @@ class Settings:
         embedding_rate: The learning rate of embeddings.
         layer_rate: The learning rate of all other layers.
         initial_squares: What each parameter's sum of squared gradients starts from.
+        gradient_limit: Larger gradients are cut to this, so that one outlier cannot stall later updates.
         l2: The penalty on squared weights and embeddings, applied where a batch uses them.
         layer_l2: The penalty on squared layer parameters.
         initial_spread: The standard deviation of new embeddings.
@@ -50,6 +53,7 @@ class Settings:
     embedding_rate: float = 0.05
     layer_rate: float = 0.02
     initial_squares: float = 1.0
+    gradient_limit: float = 256.0
     l2: float = 1e-5
     layer_l2: float = 0.0
     initial_spread: float = 0.01
@@ -78,7 +82,8 @@ class FlatLayers:
     def of(cls, model: Model, layers: Layers) -> FlatLayers:
         """The layout of all layers but a saved scaling, which is never trained."""
         shapes = {key: value.shape for key, value in sorted(layers.items()) if key[0] != model.scale_layer}
-        return cls(shapes, max(row_width(model.features), 16 if shapes else 1))
+        # Merging pays for the widest row on every row, so only very large layers are cut wider than embeddings.
+        return cls(shapes, max(row_width(model.features), min(sum(map(math.prod, shapes.values())) // 16_384, 32)))
 
     def flatten(self, layers: dict, dtype: type) -> np.ndarray:
         """The vector of the given arrays or constants; a missing one counts as 0."""
@@ -129,28 +134,28 @@ class Block:
         self.used = self.examples.used
         self.rows = vectors.matrix("weights", row_width(model.features), dtype, self.used)
         self._labels = [rows[task.label].to_numpy().astype(dtype) for task in model.tasks]
-        self._weights = rows[weight].to_numpy().astype(dtype) if weight else np.ones(rows.num_rows, dtype)
+        self.weights = rows[weight].to_numpy().astype(dtype) if weight else np.ones(rows.num_rows, dtype)
 
     def gradients(self, chosen: np.ndarray, trained: Layers, fixed: Layers, noise=None):
-        """For the chosen examples: the summed loss, the rows used, their gradients and the layers'."""
+        """For the chosen examples: the summed loss, the ids used, their rows' gradients and the layers'."""
         tape, fetched = [], []
 
-        def fetch(positions: np.ndarray) -> d.Tracked:
-            fetched.append((positions, d.Tracked(self.rows[positions], tape)))
+        def fetch(ids: np.ndarray) -> d.Tracked:
+            fetched.append((ids, d.Tracked(self.rows[ids], tape)))
             return fetched[-1][1]
 
         layers = {key: d.Tracked(value, tape) for key, value in trained.items()}
         net = self.model.net({**fixed, **layers}, noise=noise)
         outputs = self.model.forward(net, self.examples.inputs(chosen, fetch, self.dtype))
-        loss = (self.model.losses(outputs, [label[chosen] for label in self._labels]) * self._weights[chosen]).sum()
+        loss = (self.model.losses(outputs, [label[chosen] for label in self._labels]) * self.weights[chosen]).sum()
         d.backward(loss)
 
         width = self.rows.shape[1]
-        used, slots = np.unique(np.concatenate([positions.ravel() for positions, _ in fetched]), return_inverse=True)
+        used, slots = np.unique(np.concatenate([ids.ravel() for ids, _ in fetched]), return_inverse=True)
         parts = [np.zeros_like(rows.value) if rows.gradient is None else rows.gradient for _, rows in fetched]
         cells = (slots[:, None] * width + np.arange(width)).ravel()
         sums = np.bincount(cells, np.concatenate([part.ravel() for part in parts])).reshape(-1, width)
-        known = used >= 0
+        known = used > 0
         by_layer = {key: layer.gradient for key, layer in layers.items()}
         return float(loss.value), used[known], sums[known].astype(self.dtype), by_layer
 
@@ -168,7 +173,7 @@ def summed_gradients(
         for chosen in chunks(block.examples):
             loss, used, gradient, by_layer = block.gradients(chosen, trained, precise)
             total_loss += loss
-            by_row[block.used[used]] += gradient
+            by_row[block.used[used - 1]] += gradient
             flat += layout.flatten(by_layer, np.float64)
     used = np.flatnonzero(by_row.any(1))
     stored = _with_columns(vectors.table.select(KEY).take(used), {"gradient": by_row[used]})
@@ -201,39 +206,47 @@ def train_block(
     the token rarely and barely moved it, and takes their *mean* where each had time to settle it.
     """
     block = Block(rows, vectors, model, weight, np.float32)
+    block.examples.numbers = block.examples.numbers.clip(-_LARGEST_INPUT, _LARGEST_INPUT)
     keys = vectors.table.select(KEY).take(block.used)
     squares = vectors.matrix("squares", block.rows.shape[1], np.float32, block.used)
-    before = block.rows[:-1].copy(), squares[:-1].copy()
+    before = block.rows[1:].copy(), squares[1:].copy()
     flat, flat_squares = layout.flatten(layers, np.float32), layer_squares.copy()
-
-    frozen = [feature.table for feature in of_kind(model.features, Embedded) if not feature.trainable]
-    rates = np.full(before[0].shape, settings.embedding_rate, np.float32)
-    rates[pc.is_in(keys["table_name"], pa.array(frozen, pa.string())).to_numpy()] = 0
-    rates[:, 0] = settings.linear_rate
-    flat_rates = layout.flatten(
-        {key: settings.linear_rate if key[0] == model.linear_layer else settings.layer_rate for key in layout.shapes},
-        np.float32,
-    )
+    rates, flat_rates = _learning_rates(model, settings, keys["table_name"], layout)
 
     total_loss, trained = 0.0, layout.views(flat)
     for chosen in _minibatches(block.examples, settings.batch_size, random):
-        loss, used, gradient, by_layer = block.gradients(chosen, trained, layers, random)
+        loss, used, by_row, by_layer = block.gradients(chosen, trained, layers, random)
         total_loss += loss
-        gradient += 2 * settings.l2 * block.rows[used]
-        squares[used] += gradient * gradient
-        block.rows[used] -= rates[used] * gradient / np.sqrt(settings.initial_squares + squares[used])
-
-        gradient = layout.flatten(by_layer, np.float32)
-        if settings.layer_l2:
-            gradient += 2 * settings.layer_l2 * flat
-        flat_squares += gradient * gradient
-        flat -= flat_rates * gradient / np.sqrt(settings.initial_squares + flat_squares)
+        own = block.rows[used], squares[used]
+        block.rows[used], squares[used] = _adagrad(*own, by_row, rates[used], settings.l2, settings)
+        _adagrad(flat, flat_squares, layout.flatten(by_layer, np.float32), flat_rates, settings.layer_l2, settings)
     if not math.isfinite(total_loss):
         raise FloatingPointError("the training loss is not finite: check the labels or lower the learning rates")
 
-    counts = np.bincount(block.examples.positions + 1)[1:].astype(float)
+    counts = np.bincount(block.examples.ids)[1:].astype(float)
     stretch = (1 + settings.prior_mass / counts[:, None]).astype(np.float32)
-    weights, squares = (old + (new[:-1] - old) * stretch for old, new in zip(before, (block.rows, squares)))
+    weights, squares = (old + (new[1:] - old) * stretch for old, new in zip(before, (block.rows, squares)))
     stored = _with_columns(keys, {"weights": weights, "squares": squares, "mass": counts})
-    others = layout.to_rows(weights=(flat, total_loss / rows.num_rows), squares=(flat_squares, 0.0))
+    others = layout.to_rows(weights=(flat, total_loss / (block.weights.sum() or 1)), squares=(flat_squares, 0.0))
     return pa.concat_tables([stored, _with_columns(others, {"mass": np.full(others.num_rows, float(rows.num_rows))})])
+
+
+def _learning_rates(model: Model, settings: Settings, tables: pa.Array, layout: FlatLayers) -> tuple[np.ndarray, ...]:
+    """The rate of every number in a block's rows, which belong to the given tables, and in the flat layers."""
+    frozen = [feature.table for feature in of_kind(model.features, Embedded) if not feature.trainable]
+    rates = np.full((1 + len(tables), row_width(model.features)), settings.embedding_rate, np.float32)
+    rates[1:][pc.is_in(tables, pa.array(frozen, pa.string())).to_numpy()] = 0
+    rates[:, 0] = settings.linear_rate
+    of_layer = {model.linear_layer: settings.linear_rate}
+    by_layer = {key: of_layer.get(key[0], settings.layer_rate) for key in layout.shapes}
+    return rates, layout.flatten(by_layer, np.float32)
+
+
+def _adagrad(weights, squares, gradient, rates, l2: float, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """Update ``weights`` and ``squares`` in place, and return them."""
+    if l2:
+        gradient += 2 * l2 * weights
+    gradient.clip(-settings.gradient_limit, settings.gradient_limit, out=gradient)
+    squares += gradient * gradient
+    weights -= rates * gradient / np.sqrt(settings.initial_squares + squares)
+    return weights, squares

@@ -89,25 +89,25 @@ def fit(
         stored, progress = resumed
     else:
         progress = {"steps": 0, "losses": [], "history": []}
-        stored = checkpoints.save(_first_embeddings(model, data, settings, embeddings), progress)
+        stored = checkpoints.save(_first_embeddings(model, data, settings, embeddings), **progress)
     # Training changes the table's numbers but not its rows, so one measurement holds for all steps.
     size_bytes = measured_bytes(stored.where(f"NOT {IS_PSEUDO_ROW}"))
     state = _load(stored, size_bytes, model, layout, first_layers)
 
     history = [Epoch(**epoch) for epoch in progress["history"]]
     step_losses = [*progress["losses"], state.step_loss][: progress["steps"]]
-    while data.train_rows and not _is_finished(history, settings):
+    while data.train_rows + data.validation_rows and not _is_finished(history, settings):
         epoch = len(history) + 1
-        for step in range(len(step_losses), data.steps):
+        for step in range(len(step_losses), data.steps if data.train_rows else 0):
             progress = {"steps": step + 1, "losses": step_losses, "history": [asdict(past) for past in history]}
-            stored = checkpoints.save(_step(state, data, settings, layout, epoch, step), progress)
+            stored = checkpoints.save(_step(state, data, settings, layout, epoch, step), **progress)
             state.predictor.embeddings.release()
             state = _load(stored, size_bytes, model, layout, first_layers)
             step_losses.append(state.step_loss)
         history.append(_measure(state.predictor, data, settings, epoch, step_losses))
         log.info("%s: %s", model.scope, history[-1])
         step_losses = []
-    return Fitted(state.predictor, history)
+    return Fitted(replace(state.predictor, encoders=data.encoders), history)
 
 
 def _centred(model: Model, data: TrainingSet) -> Model:
@@ -177,14 +177,15 @@ def _step(state: _State, data: TrainingSet, settings: Settings, layout: FlatLaye
 
 def _measure(predictor: Predictor, data: TrainingSet, settings: Settings, epoch: int, step_losses: list) -> Epoch:
     subsets = [TRAIN] * settings.remeasure + [VALIDATION] * bool(data.validation_rows)
-    found = {TRAIN: fmean(step_losses)}
+    found = {TRAIN: fmean(step_losses) if step_losses else None}
     if subsets:
         tasks = predictor.model.tasks
         keep = [data.key, "subset", *(task.label for task in tasks), *filter(None, [data.weight])]
         scored = predictor.score(data.examples.where(sql.one_of("subset", subsets)), keep)
         loss = sql.total(losses.of_kind(task.kind, sql.name(task.label), task.output("pred")) for task in tasks)
         weight = sql.name(data.weight) if data.weight else "1"
-        found.update(scored.groupBy("subset").agg(F.expr(f"try_divide(sum({loss} * {weight}), sum({weight}))")).collect())
+        mean_loss = F.expr(f"try_divide(sum({loss} * {weight}), sum({weight}))")
+        found.update(scored.groupBy("subset").agg(mean_loss).collect())
     return Epoch(epoch, found[TRAIN], found.get(VALIDATION))
 
 

@@ -159,6 +159,7 @@ def _samples(rows, chance):
             "seq_length": chance.choice([None, -3, 0, 1, 2, 7, 20, 2**31 - 1]),
         }
     yield {"sample_id": -1, "label": 0}
+    yield {**rows[0], "sample_id": 2**40, "hist_item_id": items * 20, "seq_length": 300}
 
 
 def _served(rows, chance):

@@ -22,7 +22,10 @@ def test_single_settings_change_and_the_others_stay():
     assert (settings.epochs, settings.l2, settings.linear_rate) == (7, 0.5, 0.3)
 
 
-@pytest.mark.parametrize("arguments", ["no_such_job a b", "rating_train a b depth=3", "rating_train a b settings.epochs=0", "score_with_model a b"])
+@pytest.mark.parametrize(
+    "arguments",
+    ["no_such_job a b", "rating_train a b depth=3", "rating_train a b settings.epochs=0", "score_with_model a b"],
+)
 def test_mistakes_end_with_a_usage_message(arguments, capsys):
     with pytest.raises(SystemExit):
         main(arguments.split())

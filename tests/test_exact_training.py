@@ -120,7 +120,8 @@ def test_linear_rating_model_reaches_the_minimum(spark, odd_dir, tmp_path):
         shares = {("genres", piece): count / pieces.total() for piece, count in pieces.items()}
         examples.append({(name, token(row[name])): 1 for name in RATING_FEATURES} | shares)
     weights = fitted_weights(JOBS["linear_rating_fit"](spark, odd_dir, str(tmp_path)))
-    reached, least = objective_and_minimum(examples, [row["rating"] for row in rows], weights, ("bias", ""), False, 1e-5)
+    ratings = [row["rating"] for row in rows]
+    reached, least = objective_and_minimum(examples, ratings, weights, ("bias", ""), False, 1e-5)
     assert least <= reached < least + 2e-4
     assert outputs.read_report(spark, str(tmp_path / "objectives"))[-1] == pytest.approx(reached)
 
@@ -136,9 +137,11 @@ def test_weights_too_many_to_broadcast_reach_the_minimum_too(configured, kind):
     )
     fitted, rows = fit_linear(examples, "id", 11, kind, l2=1e-3), rows_of(examples)
     vectors, labels = [dict(zip(row["indices"], row["amounts"])) for row in rows], [row["label"] for row in rows]
-    reached, least = objective_and_minimum(vectors, labels, dict(fitted.weights.collect()), BIAS, kind == "binary", 1e-3)
+    weights = dict(fitted.weights.collect())
+    reached, least = objective_and_minimum(vectors, labels, weights, BIAS, kind == "binary", 1e-3)
     assert least <= reached < least + 5e-4
-    assert fitted.objectives == sorted(fitted.objectives, reverse=True) and fitted.objectives[-1] == pytest.approx(reached)
+    assert fitted.objectives == sorted(fitted.objectives, reverse=True)
+    assert fitted.objectives[-1] == pytest.approx(reached)
 
 
 def test_a_click_model_needs_both_labels(spark, tiny_dir, tmp_path):

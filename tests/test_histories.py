@@ -22,7 +22,8 @@ def log():
     for number in range(500):
         second += chance.choice([0, 1, 10] if number // 70 % 2 else [0, 1, 10, 11, 30])
         clicked = not 300 < number < 380 and chance.random() < 0.7
-        events.append((number, chance.choice([1, 2, 2, 2, 2, 3]), START + timedelta(seconds=second), clicked, number + 1))
+        who = chance.choice([1, 2, 2, 2, 2, 3])
+        events.append((number, who, START + timedelta(seconds=second), clicked, number + 1))
     return events
 
 

@@ -44,7 +44,7 @@ def model(family, features=FIELDS, tasks=(Task(),), activation="tanh", **options
 MODELS = [
     *(model(family) for family in ("linear", "fm", "afm")),
     model("fm", tasks=[Task(kind="regression")], groups=["1"]),
-    *(model(family, **SMALL) for family in ("wdl", "fnn", "mlp", "deepfm", "nfm", "fwfm", "ifm", "difm", "flen", "ccpm")),
+    *(model(family, **SMALL) for family in "wdl fnn mlp deepfm nfm fwfm ifm difm flen ccpm".split()),
     *(model("mlp", activation=activation, **SMALL) for activation in ("relu", "sigmoid", "linear")),
     *(model("dcn", form=form, **SMALL) for form in ("vector", "matrix")),
     model("dcn", hidden=()),

@@ -62,7 +62,8 @@ def test_a_frequent_value_is_looked_up_in_all_tasks(skewed, entries):
 
 
 def test_unfolded_fields_are_joined_and_summed_where_they_are(skewed, entries):
-    summed = aggregate_fields(skewed, ["id"], ["value", "other"], "", Lookup(entries, "feature", "token"), z="sum(weight)")
+    weights = Lookup(entries, "feature", "token")
+    summed = aggregate_fields(skewed, ["id"], ["value", "other"], "", weights, total="sum(weight)")
     down_to_unfolding = plan_of(summed).partition("Generate")[0]
     assert "Join" in down_to_unfolding and "Exchange" not in down_to_unfolding
 

@@ -27,7 +27,9 @@ def test_comma_separated_files_keep_every_value(spark, tmp_path):
     assert_same_rows(rows_of(JOBS["ratings_csv_load"](spark, str(tmp_path / "files"))), expected)
 
 
-@pytest.mark.parametrize("text", [HEADER.replace("user_id,movie_id", "movie_id,user_id") + "\n1,2,3,4,5,,,,6,7,8", HEADER + "\n1,x"])
+@pytest.mark.parametrize(
+    "text", [HEADER.replace("user_id,movie_id", "movie_id,user_id") + "\n1,2,3,4,5,,,,6,7,8", HEADER + "\n1,x"]
+)
 def test_a_wrong_header_or_line_fails_the_load(spark, tmp_path, text):
     (tmp_path / "ratings.csv").write_text(text)
     with pytest.raises(Exception, match="header does not conform|MALFORMED_RECORD"):
@@ -38,7 +40,8 @@ def test_a_vocabulary_file_gives_the_first_value_of_a_key_and_zero_for_others(sp
     (tmp_path / "words.csv").write_text("value,key\n1,oak\n2,elm\n3,ash\n9,oak\n")
     entries = vocabulary.entries(vocabulary.read_lines(spark, str(tmp_path / "words.csv"), "word"), "word")
     words = spark.sql("SELECT explode(array('oak', 'ash', 'oakelm')) AS word")
-    assert dict(Dictionary(entries).encode_columns(words, "word", {"word": "id"}).collect()) == {"oak": 1, "ash": 3, "oakelm": 0}
+    coded = Dictionary(entries).encode_columns(words, "word", {"word": "id"})
+    assert dict(coded.collect()) == {"oak": 1, "ash": 3, "oakelm": 0}
 
 
 @pytest.mark.parametrize(

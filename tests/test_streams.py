@@ -31,7 +31,8 @@ def test_late_files_and_stops_change_nothing(spark, odd_dir, tmp_path, name):
 
     # The rows are in random order, so copies and late rows fall into different files. One run stops
     # before its batch is visible, the next just after that and before the stream has noted it.
-    stops = [stopping_at(outputs.Draft, "commit", 1), stopping_at(outputs.Draft, "commit", 2, after=True), nullcontext()]
+    commit = outputs.Draft, "commit"
+    stops = [stopping_at(*commit, 1), stopping_at(*commit, 2, after=True), nullcontext()]
     for part, stop in enumerate(stops):
         pq.write_table(arriving.take(list(range(part, arriving.num_rows, 3))), inbox / f"part-{part}.parquet")
         with stop:

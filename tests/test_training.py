@@ -76,7 +76,8 @@ def test_regressor_beats_the_mean_on_held_out_rows(name, trained):
 
 @pytest.mark.parametrize("name", ["fm_rating_train"])
 def test_returned_factors_give_the_reported_validation_error(name, trained, spark, small_dir, folder):
-    table = {(row.feature, row.token): np.append(row.weight, row.embedding) for row in trained[name].result().itertuples()}
+    result = trained[name].result()
+    table = {(row.feature, row.token): np.append(row.weight, row.embedding) for row in result.itertuples()}
     rated = sorted((row for row in read(small_dir, "movie_ratings") if row["rating"]), key=lambda row: row["rating_id"])
     features, head = ("movie_id", "user_id", "gender", "age", "occupation", "zip"), len(rated) * 4 // 5
     keys = [[("bias", ""), *((feature, formulas.token(row[feature])) for feature in features)] for row in rated]
@@ -102,7 +103,8 @@ def test_training_ends_with_the_first_epoch_that_does_not_improve(name, trained)
 
 @pytest.mark.parametrize("name", ["pretrained_frozen_train"])
 def test_frozen_embeddings_stay_the_pretrained_ones(name, trained, small_dir):
-    saved, items = formulas.Saved(small_dir), {row["event_id"]: row["item_id"] for row in read(small_dir, "behavior_log")}
+    saved = formulas.Saved(small_dir)
+    items = {row["event_id"]: row["item_id"] for row in read(small_dir, "behavior_log")}
     for row in trained[name].result().itertuples():
         assert list(row.item_embedding) == list(saved.item(items[row.event_id]))
 
@@ -130,14 +132,44 @@ def test_interaction_features_follow_from_the_saved_embeddings(name, trained, sm
         assert np.allclose(row.features, [ad.w.sum(), *ad.products.sum(0), *counts])
 
 
-@pytest.mark.parametrize("name", ["ad_click_train", "ad_click_train_hashed"])
-def test_the_saved_model_scores_raw_rows_as_the_job_did(name, trained, spark, small_dir, folder):
-    options = {"model_dir": str(folder / name / "model"), "key": "impression_id"}
-    scored = JOBS["score_with_model"](spark, f"{small_dir}/ad_log.parquet", **options).toPandas()
-    both = trained[name].result().merge(scored, on="impression_id", how="left")
+@pytest.mark.parametrize(
+    ("name", "table", "key"),
+    [
+        ("ad_click_train", "ad_log", "impression_id"),
+        ("ad_click_train_hashed", "ad_log", "impression_id"),
+        ("mobile_click_train", "mobile_log", "id"),
+        ("rating_genres_train_vocabulary", "movie_ratings", "rating_id"),
+    ],
+)
+def test_the_saved_model_scores_raw_rows_as_the_job_did(name, table, key, trained, spark, small_dir, folder):
+    model_dir = str(folder / name / "model")
+    scored = JOBS["score_with_model"](spark, f"{small_dir}/{table}.parquet", model_dir=model_dir, key=key).toPandas()
+    both = trained[name].result().merge(scored, on=key, how="left")
     assert np.allclose(both.pred_x, both.pred_y, rtol=0, atol=1e-12)
 
 
+@pytest.mark.parametrize(
+    ("name", "order_matters"),
+    [("history_attention_train", False), ("history_transformer_train", True), ("history_evolution_train", True)],
+)
+def test_which_slots_a_trained_history_model_heeds(name, order_matters, trained, spark, small_dir, folder):
+    trained[name].result()
+    row = next(row for row in read(small_dir, "history_samples") if row["seq_length"] == 6 and row["hist_item_id"])
+    items, categories = row["hist_item_id"][:6], row["hist_cate_id"][:6]
+    variants = [
+        {"hist_item_id": items, "hist_cate_id": categories},
+        {"hist_item_id": items[::-1], "hist_cate_id": categories[::-1]},
+        {"hist_item_id": items[:1] * 6, "hist_cate_id": categories[:1] * 6},
+        {"hist_item_id": items * 2, "hist_cate_id": categories + [0] * 6, "neg_hist_item_id": None},
+    ]
+    rows = [row | variant | {"sample_id": number} for number, variant in enumerate(variants)]
+    samples = spark.createDataFrame(odd_tables.like(small_dir, "history_samples", rows))
+    preds = dict(load_model(spark, str(folder / name / "model")).predict(samples, ["sample_id"]).collect())
+    reordered, replaced, extended = (abs(preds[variant] - preds[0]) for variant in (1, 2, 3))
+    assert reordered > 1e-5 if order_matters else reordered < 1e-12
+    assert replaced > 1e-5 and extended < 1e-12
+
+
 @pytest.mark.parametrize(
     ("job", "table", "key", "label"),
     [
@@ -225,3 +257,11 @@ def test_rows_count_by_their_weight(spark):
     model = Model("linear", [Category("a")], [Task(kind="regression")])
     data = training.stage(rows, "id", model, weight="weight")
     assert predictions(training.fit(model, data).predictor, data)[0]["pred"] == pytest.approx(0.9, abs=0.03)
+
+
+def test_an_extreme_dense_value_does_not_derail_training(spark):
+    rows = spark.range(4000).selectExpr("id", "id % 2 AS a", "a AS label", "if(id % 999 = 0, 1e300D, 0.5D) AS x")
+    model = Model("wdl", [Category("a"), Dense("x")], options={"hidden": (8,)})
+    data = training.stage(rows, "id", model)
+    scored = predictions(training.fit(model, data).predictor, data)
+    assert auc([row["label"] for row in scored], [row["pred"] for row in scored]) > 0.99
