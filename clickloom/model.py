@@ -70,13 +70,15 @@ _PROBABILITY_MARGIN = 1e-6
 class Task:
     """Something to predict from the column ``label``.
 
-    In a multi-task model ``name`` ends the names of its outputs. ``offset`` is a constant part of
-    the logit, which training sets so that a new model starts at the mean label.
+    In a multi-task model ``name`` ends the names of its outputs, and ``loss_weight`` scales its
+    loss. ``offset`` is a constant part of the logit, which training sets so that a new model starts
+    at the mean label.
     """
 
     label: str = "label"
     kind: str = BINARY
     name: str = ""
+    loss_weight: float = 1.0
     offset: float = 0.0
 
     def __post_init__(self):
@@ -98,6 +100,7 @@ class Model:
         scope: The prefix of the model's layer names, by default the family.
         activation: The activation of hidden layers.
         dropout: The share of hidden units that training drops.
+        batch_norm: Whether hidden layers are normalised before their activation.
         linear_layer: The layer that weighs dense values in the linear term.
         scale_layer: A saved layer that dense values pass through first.
     """
@@ -110,6 +113,7 @@ class Model:
     scope: str = ""
     activation: str = "relu"
     dropout: float = 0.0
+    batch_norm: bool = False
     linear_layer: str = "wide/linear"
     scale_layer: str | None = None
 
@@ -133,7 +137,7 @@ class Model:
 
     def net(self, layers: dict, create=None, noise=None) -> Net:
         """The given layers under this model's names; see ``Net``."""
-        return Net(layers, self.scope, self.activation, self.dropout, create, noise)
+        return Net(layers, self.scope, self.activation, self.dropout, self.batch_norm, create, noise)
 
     def forward(self, net: Net, x: Inputs) -> dict[str, Any]:
         """All outputs for a batch."""
@@ -159,11 +163,12 @@ class Model:
         for task, label in zip(self.tasks, labels):
             logit, pred = outputs.get(task.output("logit")), outputs[task.output("pred")]
             if task.kind == REGRESSION:
-                total = total + (pred - label) ** 2
+                loss = (pred - label) ** 2
             elif logit is not None:
-                total = total + d.softplus(logit) - logit * label
+                loss = d.softplus(logit) - logit * label
             else:
-                total = total - d.log(pred * (2 * label - 1) + (1 - label + _PROBABILITY_MARGIN))
+                loss = 0 - d.log(pred * (2 * label - 1) + (1 - label + _PROBABILITY_MARGIN))
+            total = total + loss * task.loss_weight
         return total
 
     def to_json(self) -> dict[str, Any]:

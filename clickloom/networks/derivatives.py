@@ -155,6 +155,13 @@ def log(x: Array) -> Array:
     return _result(np.log(plain(x)), (x, lambda g: g / plain(x)))
 
 
+def standardize(x: Array, axis: int, epsilon: float) -> Array:
+    """Mean 0 and population variance 1 along an axis."""
+    share = 1 / x.shape[axis]
+    centred = x - x.sum(axis, keepdims=True) * share
+    return centred * ((centred * centred).sum(axis, keepdims=True) * share + epsilon) ** -0.5
+
+
 def softmax(x: Array, mask: np.ndarray | None = None) -> Array:
     """Shares along the last axis; masked-out entries get 0, also where all of them are."""
     scores = plain(x) if mask is None else np.where(mask, plain(x), -np.inf)

@@ -88,7 +88,21 @@ def mix(experts: Sequence[Array], gate: Array) -> Array:
     return sum(expert * gate[:, index : index + 1] for index, expert in enumerate(experts))
 
 
-def self_attention(net: Net, pattern: str, v: Array, heads: int, size: int, scaled: bool, mask=None) -> Array:
+def _similarities(net: Net, pattern: str, query: Array, key: Array, kind: str) -> Array:
+    """Every query against every key: by ``dot`` product, ``scaled``, ``cosine``, ``normed`` or ``additive``."""
+    check_choice("similarity", kind, "dot", "scaled", "cosine", "normed", "additive")
+    size = query.shape[3]
+    if kind == "additive":
+        summed = query[:, :, :, None] + key[:, :, None] + net.bias(pattern.format("shift"), size)
+        return net.score(pattern.format("similarity"), d.tanh(summed))
+    if kind == "cosine":
+        query, key = (x * ((x * x).sum(3, keepdims=True) + 1e-12) ** -0.5 for x in (query, key))
+    if kind == "normed":
+        query, key = d.standardize(query, 3, 1e-9), d.standardize(key, 3, 1e-9)
+    return d.matmul(query * {"dot": 1, "cosine": 20}.get(kind, size**-0.5), key.swapaxes(2, 3))
+
+
+def self_attention(net: Net, pattern: str, v: Array, heads: int, size: int, similarity: str, mask=None) -> Array:
     """Multi-head attention among the entries of axis 1; ``pattern`` names the three projections.
 
     ``mask[example, receiver, sender]`` says who may attend to whom.
@@ -101,7 +115,7 @@ def self_attention(net: Net, pattern: str, v: Array, heads: int, size: int, scal
     visible = np.broadcast_to(True if mask is None else mask, (examples, entries, entries))
 
     def received_by(span: slice) -> Array:
-        scores = d.matmul(query[:, :, span] * (size**-0.5 if scaled else 1), key.swapaxes(2, 3))
+        scores = _similarities(net, pattern, query[:, :, span], key, similarity)
         return d.matmul(d.softmax(scores, None if mask is None else visible[:, None, span]), value)
 
     received = d.concat([received_by(slice(start, start + _RECEIVERS)) for start in range(0, entries, _RECEIVERS)], 2)

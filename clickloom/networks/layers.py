@@ -14,7 +14,10 @@ from clickloom.networks.derivatives import Array
 # A model's layers, by (layer name, "kernel" or "bias").
 Layers = dict[tuple[str, str], np.ndarray]
 
-ACTIVATIONS = {"relu": d.relu, "sigmoid": d.sigmoid, "tanh": d.tanh, "linear": lambda x: x}
+_PLAIN_ACTIVATIONS = {"relu": d.relu, "sigmoid": d.sigmoid, "tanh": d.tanh, "linear": lambda x: x}
+ACTIVATIONS = (*_PLAIN_ACTIVATIONS, "prelu", "dice")
+# The share of a minibatch's statistics in the running ones that scoring uses.
+_RECENT_SHARE = 0.1
 
 
 @dataclass
@@ -23,13 +26,14 @@ class Net:
 
     A name without a slash belongs to the model's own ``scope``. With ``create``, a random
     generator, absent layers are initialised; without it they are an error. ``noise`` is given
-    during training only, and drives dropout.
+    during training only, and drives dropout and batch statistics.
     """
 
     layers: dict
     scope: str
     activation: str = "relu"
     dropout: float = 0.0
+    batch_norm: bool = False
     create: np.random.Generator | None = None
     noise: np.random.Generator | None = None
     used: dict = field(default_factory=dict)
@@ -68,9 +72,35 @@ class Net:
         width = x.shape[-1]
         return d.matmul(x, self.kernel(name, width, width, np.eye(width) * gain)) + self.bias(name, width)
 
+    def standardized(self, name: str, x: Array, epsilon: float) -> Array:
+        """Each unit at mean 0 and variance 1: by the batch in training, else by the running statistics."""
+        units = x.shape[-1]
+        mean, variance = d.plain(self.bias(f"{name}.mean", units)), d.plain(self.bias(f"{name}.variance", units, 1))
+        if self.noise is None or self.create is not None:
+            return (x - mean) * (variance + epsilon) ** -0.5
+        rows = x.reshape(-1, units)
+        mean += _RECENT_SHARE * (d.plain(rows).mean(0) - mean)
+        variance += _RECENT_SHARE * (d.plain(rows).var(0) - variance)
+        return d.standardize(rows, 0, epsilon).reshape(*x.shape)
+
+    def activate(self, name: str, x: Array, activation: str) -> Array:
+        """An activation; ``prelu`` and ``dice`` learn a slope for values below 0 and below the mean."""
+        if activation in _PLAIN_ACTIVATIONS:
+            return _PLAIN_ACTIVATIONS[activation](x)
+        if activation not in ACTIVATIONS:
+            raise ValueError(f"an activation must be one of {ACTIVATIONS}, not {activation!r}")
+        upper = d.relu(x) if activation == "prelu" else x * d.sigmoid(self.standardized(f"{name}.dice", x, 1e-9))
+        return upper + (x - upper) * self.bias(f"{name}.slope", x.shape[-1])
+
     def hidden(self, name: str, x: Array, units: int, activation: str | None = None) -> Array:
-        """A dense layer followed by the activation and, in training, dropout."""
-        y = ACTIVATIONS[activation or self.activation](self.dense(name, x, units))
+        """A dense layer and the given activation or, without one, the model's normalisation, activation and dropout."""
+        y = self.dense(name, x, units)
+        if activation:
+            return self.activate(name, y, activation)
+        if self.batch_norm:
+            gain, shift = self.bias(f"{name}.gain", y.shape[-1], 1), self.bias(f"{name}.shift", y.shape[-1])
+            y = self.standardized(name, y, 1e-3) * gain + shift
+        y = self.activate(name, y, self.activation)
         if self.dropout and self.noise is not None:
             kept = self.noise.random(y.shape) >= self.dropout
             y = y * kept * (1 / (1 - self.dropout))
@@ -84,6 +114,7 @@ class Net:
             x = self.hidden(f"{name}.{level}", x, size, activation)
         return x
 
-    def score(self, name: str, x: Array) -> Array:
-        """A dense layer with a single output: one number per vector."""
-        return d.matmul(x, self.kernel(name, x.shape[-1], 1)).reshape(*x.shape[:-1]) + self.bias(name, 1)
+    def score(self, name: str, x: Array, start: float | None = None) -> Array:
+        """A dense layer with a single output: one number per vector. With ``start``, a new one gives just that."""
+        kernel = self.kernel(name, x.shape[-1], 1, None if start is None else 0.0)
+        return d.matmul(x, kernel).reshape(*x.shape[:-1]) + self.bias(name, 1, start or 0.0)

@@ -15,19 +15,22 @@ from clickloom.networks.inputs import Inputs
 from clickloom.networks.layers import Net
 from clickloom.networks.tabular import HIDDEN, Outputs
 
-ATTENTION = (64, 16)
-
 
 def _history(x: Inputs, history, prefix: str = "hist_") -> tuple[Array, np.ndarray]:
     return x.sequence([prefix + name for name in history])
 
 
-def _attend(net: Net, prefix: str, query: Array, keys: Array, mask: np.ndarray, units, normalize=True) -> Array:
-    """How relevant each slot is to the candidate; 0 for unused slots."""
+def _attend(
+    net: Net, prefix: str, query: Array, keys: Array, mask, attention=(64, 16), normalize=True, activation="sigmoid"
+) -> Array:
+    """How relevant each slot is to the candidate, by a network of ``attention`` units; 0 for unused slots."""
     query = query[:, None] * np.ones_like(d.plain(keys)[..., :1])
     compared = d.concat([query, keys, query - keys, query * keys])
-    scores = net.score(f"{prefix}score", net.stack(f"{prefix}attend", compared, units, "sigmoid"))
-    return d.softmax(scores, mask) if normalize else scores * mask
+    hidden = net.stack(f"{prefix}attend", compared, attention, activation)
+    if normalize:
+        return d.softmax(net.score(f"{prefix}score", hidden), mask)
+    # Random scores, summed over a long history, would drown the other inputs of a new model.
+    return net.score(f"{prefix}score", hidden, start=0.05) * mask
 
 
 def _weighted_sum(scores: Array, keys: Array) -> Array:
@@ -38,10 +41,10 @@ def _read_out(net: Net, x: Inputs, summary: Array, hidden) -> Array:
     return net.score("head", net.stack("dnn", d.concat([x.flat, summary, x.dense]), hidden))
 
 
-def attention_pooling(net: Net, x: Inputs, history, attention=(80, 40), normalize=False) -> Outputs:
+def attention_pooling(net: Net, x: Inputs, history, attention=(80, 40), normalize=False, **attending) -> Outputs:
     """The history pooled by each slot's relevance to the candidate."""
     keys, mask = _history(x, history)
-    scores = _attend(net, "", x.vector(history), keys, mask, attention, normalize)
+    scores = _attend(net, "", x.vector(history), keys, mask, attention, normalize, **attending)
     return {"scores": (scores, mask), "pooled": _weighted_sum(scores, keys)}
 
 
@@ -50,44 +53,44 @@ def din(net: Net, x: Inputs, history, hidden=HIDDEN, **pooling) -> Outputs:
     return {"logit": _read_out(net, x, attention_pooling(net, x, history, **pooling)["pooled"], hidden)}
 
 
-def _with_positions(slots: Array) -> Array:
+def _with_positions(slots: Array, amplitude: float | None = None) -> Array:
     _, length, dim = slots.shape
     component = np.arange(dim)
     angles = np.arange(length)[:, None] / 10000 ** (2 * (component // 2) / dim)
-    waves = np.where(component % 2, np.cos(angles), np.sin(angles)) * dim**0.5
+    waves = np.where(component % 2, np.cos(angles), np.sin(angles)) * (dim**0.5 if amplitude is None else amplitude)
     return slots + waves.astype(d.plain(slots).dtype)
 
 
-def _encode(net: Net, scope: str, slots: Array, visible: np.ndarray, heads: int, normalize: bool) -> Array:
+def _encode(net: Net, scope: str, slots: Array, visible, heads: int, normalize: bool, similarity="scaled") -> Array:
     """One transformer block: self-attention and a feed-forward layer, each with a residual."""
     dim = slots.shape[2]
     if dim % heads:
         raise ValueError(f"slots of {dim} numbers cannot be cut into {heads} heads")
 
     def normed(z: Array) -> Array:
-        if not normalize:
-            return z
-        centred = z - z.sum(2, keepdims=True) * (1 / dim)
-        variance = (centred * centred).sum(2, keepdims=True) * (1 / dim)
-        # A small first gain keeps the position waves from drowning the new, small embeddings beside them.
-        return net.rescale(f"{scope}/norm", centred * (variance + 1e-9) ** -0.5, gain=0.1)
-
-    u = normed(slots + ix.self_attention(net, scope + "/{}", slots, heads, dim // heads, True, visible))
+        # A small first gain keeps the result from drowning the new, small embeddings beside it.
+        return net.rescale(f"{scope}/norm", d.standardize(z, 2, 1e-9), gain=0.1) if normalize else z
+
+    u = normed(slots + ix.self_attention(net, scope + "/{}", slots, heads, dim // heads, similarity, visible))
     return normed(u + net.dense(f"{scope}/narrow", d.relu(net.dense(f"{scope}/widen", u, 4 * dim)), dim))
 
 
-def transformer(net: Net, x: Inputs, history, heads=4, depth=1) -> Outputs:
-    """Every slot encoded with its position and by self-attention over the history."""
+def transformer(net: Net, x: Inputs, history, heads=4, depth=1, amplitude=None, similarity="scaled") -> Outputs:
+    """Every slot encoded with its position and by self-attention over the history.
+
+    The ``amplitude`` of the position waves is by default the square root of a slot's length.
+    """
     slots, mask = _history(x, history)
     for level in range(depth):
-        slots = _encode(net, f"encoder{level or ''}", _with_positions(slots), mask[:, None], heads, True)
+        placed = _with_positions(slots, amplitude)
+        slots = _encode(net, f"encoder{level or ''}", placed, mask[:, None], heads, True, similarity)
     return {"encoded": (slots, mask)}
 
 
 def bst(net: Net, x: Inputs, history, hidden=HIDDEN, **encoding) -> Outputs:
     """Behaviour sequence transformer: the encoded history, pooled by attention to the candidate."""
     slots, mask = transformer(net, x, history, **encoding)["encoded"]
-    scores = _attend(net, "", x.vector(history), slots, mask, ATTENTION)
+    scores = _attend(net, "", x.vector(history), slots, mask)
     return {"logit": _read_out(net, x, _weighted_sum(scores, slots), hidden)}
 
 
@@ -120,7 +123,7 @@ def _next_item_loss(net: Net, x: Inputs, sampled, states: Array) -> Array:
     return ((d.softplus(0 - clicked) + d.softplus(unclicked)) * steps).sum(1)
 
 
-def interest_evolution(net: Net, x: Inputs, history, cell="scaled_gate", normalize=True) -> Outputs:
+def interest_evolution(net: Net, x: Inputs, history, cell="scaled_gate", **attending) -> Outputs:
     """The interest that one recurrent layer extracts and a second evolves towards the candidate.
 
     Attention scales the second layer's update gate (``scaled_gate``), stands in for it (``gate``),
@@ -130,7 +133,7 @@ def interest_evolution(net: Net, x: Inputs, history, cell="scaled_gate", normali
     slots, mask = _history(x, history)
     states = _gated_states(net, "extract", slots, mask)
     attended = _gated_states(net, "evolve", states, mask) if cell == "output" else states
-    scores = _attend(net, "evolve/", x.vector(history), attended, mask, ATTENTION, normalize)
+    scores = _attend(net, "evolve/", x.vector(history), attended, mask, **attending)
     if cell == "output":
         evolved = _weighted_sum(scores, attended)
     elif cell == "input":
@@ -199,7 +202,7 @@ def dsin(net: Net, x: Inputs, history, session_length: int, hidden=HIDDEN, heads
         both_ways = both_ways + d.concat(steps[::way]).reshape(examples, sessions, dim) * 0.5
 
     pooled = [
-        _weighted_sum(_attend(net, prefix, x.vector(history), keys, present, ATTENTION), keys)
+        _weighted_sum(_attend(net, prefix, x.vector(history), keys, present), keys)
         for prefix, keys in (("interest_", interests), ("sequence_", both_ways))
     ]
     return {"logit": _read_out(net, x, d.concat(pooled), hidden)}

@@ -93,13 +93,13 @@ def dcn_mix(net: Net, x: Inputs, hidden=HIDDEN, depth=2, experts=4, rank=32) ->
     return {"logit": _beside_deep(net, x, u if depth else None, hidden)}
 
 
-def xdeepfm(net: Net, x: Inputs, hidden=HIDDEN, maps=(128, 128), split_half=True) -> Outputs:
+def xdeepfm(net: Net, x: Inputs, hidden=HIDDEN, maps=(128, 128), split_half=True, activation="relu") -> Outputs:
     """A compressed interaction network, which crosses fields per component, beside a network."""
     start = state = x.fields.swapaxes(1, 2)
     kept = []
     for level, size in enumerate(maps):
         outer = (start[..., None] * state[:, :, None]).reshape(*start.shape[:2], -1)
-        state = shown = d.relu(net.dense(f"cin{level}", outer, size))
+        state = shown = net.hidden(f"cin{level}", outer, size, activation)
         if split_half and level < len(maps) - 1:
             if size % 2:
                 raise ValueError("all layers but the last need an even size to be split in half")
@@ -109,8 +109,8 @@ def xdeepfm(net: Net, x: Inputs, hidden=HIDDEN, maps=(128, 128), split_half=True
     return {"cin_logit": compressed, "logit": compressed + _deep(net, x.joined, hidden)}
 
 
-def _field_attention(net: Net, level, v: Array, heads: int, size: int, scaled: bool, residual: bool) -> Array:
-    attended = ix.self_attention(net, f"{{}}{level}", v, heads, size, scaled)
+def _field_attention(net: Net, level, v: Array, heads: int, size: int, similarity: str, residual: bool) -> Array:
+    attended = ix.self_attention(net, f"{{}}{level}", v, heads, size, similarity)
     return d.relu(attended + net.dense(f"res{level}", v, heads * size) if residual else attended)
 
 
@@ -118,7 +118,7 @@ def autoint(net: Net, x: Inputs, hidden=HIDDEN, depth=3, heads=2, head_size=8, r
     """Layers of self-attention between fields, beside a network."""
     v = x.fields
     for level in range(depth):
-        v = _field_attention(net, level, v, heads, head_size, False, residual)
+        v = _field_attention(net, level, v, heads, head_size, "dot", residual)
     return {"logit": _beside_deep(net, x, ix.flatten(v) if depth else None, hidden)}
 
 
@@ -174,7 +174,7 @@ def ifm(net: Net, x: Inputs, hidden=HIDDEN) -> Outputs:
 
 def difm(net: Net, x: Inputs, hidden=HIDDEN, heads=8, head_size=8, residual=True) -> Outputs:
     """A factorisation machine whose fields are rescaled by self-attention and by a network."""
-    attended = ix.flatten(_field_attention(net, "", x.fields, heads, head_size, True, residual))
+    attended = ix.flatten(_field_attention(net, "", x.fields, heads, head_size, "scaled", residual))
     return _input_aware(x, net.dense("attfactor", attended, x.fields.shape[1]) + _network_factors(net, x, hidden))
 
 

@@ -74,6 +74,7 @@ def with_history(events: DataFrame, timeline: Timeline, features: Sequence[str],
     newest = f"row_number() {timeline.over('_segment', newest_first=True)}"
     tails = _continued(segments, timeline).selectExpr("*", f"{newest} AS _age").where(f"_age <= {length}")
     rows = _with_context(segments, tails, timeline, f"lead(_segment, {length}) {timeline.over()}")
+    rows = rows.repartitionById(_segment_count(events), "_segment")
 
     recent = timeline.over("_segment", "_counted", frame=f"ROWS {length - 1} PRECEDING")
     rows = rows.selectExpr("*", f"{_running_lists(features, length, recent)} AS _running")
@@ -99,7 +100,7 @@ def with_sessions(events: DataFrame, timeline: Timeline, features: Sequence[str]
         f"RANGE BETWEEN {sessions.count} FOLLOWING AND {sessions.count} FOLLOWING)"
     )
     displaced = f"least(lead(_segment, {sessions.length}) {timeline.over('_session')}, min(_segment) {later_session})"
-    rows = _with_context(segments, tails, timeline, displaced)
+    rows = _with_context(segments, tails, timeline, displaced).repartitionById(_segment_count(events), "_segment")
 
     time, before = sql.name(timeline.time), timeline.over("_segment", frame=_BEFORE)
     recent = timeline.over("_segment", "_counted", "_session", frame=f"ROWS {sessions.length - 1} PRECEDING")
@@ -152,10 +153,14 @@ def next_steps(samples: DataFrame, key: str, items: str, negatives: str, length:
     )
 
 
+def _segment_count(events: DataFrame) -> int:
+    # Naming a number keeps adaptive execution from merging segments, whose rows grow many times wider.
+    return min(runtime.task_count(events), runtime.shuffle_tasks(events.sparkSession))
+
+
 def _ranged(events: DataFrame, timeline: Timeline) -> DataFrame:
-    # Naming the number keeps adaptive execution from merging segments, whose rows grow many times wider.
-    segments = runtime.shuffle_tasks(events.sparkSession)
-    ranged = timeline.placed(events).repartitionByRange(segments, timeline.user, timeline.time, timeline.key)
+    order = (timeline.user, timeline.time, timeline.key)
+    ranged = timeline.placed(events).repartitionByRange(_segment_count(events), *order)
     return ranged.selectExpr("*", "spark_partition_id() AS _segment")
 
 
@@ -181,8 +186,7 @@ def _with_context(segments: DataFrame, tails: DataFrame, timeline: Timeline, dis
         .where("_until > _segment")
         .selectExpr(*own, "true AS _context", "explode(sequence(_segment + 1, _until)) AS _segment")
     )
-    rows = segments.selectExpr(*own, "false AS _context", "_segment").union(context)
-    return rows.repartitionById(runtime.shuffle_tasks(segments.sparkSession), "_segment")
+    return segments.selectExpr(*own, "false AS _context", "_segment").union(context)
 
 
 def _running_lists(features: Sequence[str], length: int, window: str) -> str:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, FloatType, StringType, StructType
 
 from clickloom import runtime
 from clickloom.functions import sequences, sql
@@ -35,7 +35,8 @@ def _bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type.elementType, (StringType, StructType, ArrayType)):
         entries = f"aggregate({value}, 0L, (_sum, _entry) -> _sum + {_bytes('_entry', data_type.elementType)})"
         return f"{_OVERHEAD_BYTES}L + coalesce({entries}, 0)"
-    return f"{_OVERHEAD_BYTES}L + 8L * {sequences.length(value)}"
+    entry_bytes = 4 if isinstance(data_type.elementType, FloatType) else 8
+    return f"{_OVERHEAD_BYTES}L + {entry_bytes}L * {sequences.length(value)}"
 
 
 def row_bytes(frame: DataFrame) -> str:

@@ -48,6 +48,7 @@ CENSUS_FIELDS = tuple(
     mig_prev_sunbelt num_emp fam_under_18 country_father country_mother country_self citizenship
     own_or_self vet_question vet_benefits weeks_worked year income_50k""".split()
 )
+# The fields that are quantities; all others are categories.
 CENSUS_DENSE = tuple(
     """age wage_per_hour capital_gains capital_losses stock_dividends instance_weight num_emp
     own_or_self vet_benefits weeks_worked year""".split()

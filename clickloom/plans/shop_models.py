@@ -40,10 +40,12 @@ def history_lists(
     return _lists(names, missing, prefix, **slots)
 
 
-def history_model(family: str, history: Sequence[str], length: str | None, missing: str | None = None) -> Model:
+def history_model(
+    family: str, history: Sequence[str], length: str | None, missing: str | None = None, **options
+) -> Model:
     """A model over all ids, the pay score and the lists of the ``history`` features."""
     features = [*shop_features(missing=missing), Dense("pay_score"), *history_lists(history, length, missing)]
-    return Model(family, features, options={"history": history})
+    return Model(family, features, options={"history": history, **options})
 
 
 def session_model(sessions: Sessions, history: Sequence[str], missing: str | None = None) -> Model:

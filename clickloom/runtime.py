@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from clickloom.sources import files
 
-_STORED_BYTES_PER_TASK = 32 << 20
 # A table with fewer bytes than this has too few row groups to keep all cores evenly busy.
 _IDLE_BYTES_PER_CORE = 8 << 20
 
@@ -39,6 +38,8 @@ class Setting:
 
 # The largest measured size of a table that is broadcast instead of shuffled.
 BROADCAST_BYTES = Setting("spark.clickloom.broadcastBytes", 64 << 20)
+# How many bytes of stored input go to one task that builds histories or lays out batches.
+TASK_BYTES = Setting("spark.clickloom.taskBytes", 16 << 20)
 # How many examples one task holds in memory while it trains or scores.
 BLOCK_ROWS = Setting("spark.clickloom.blockRows", 32_768)
 
@@ -50,7 +51,7 @@ def _estimated_bytes(frame: DataFrame) -> int:
 def task_count(stored: DataFrame) -> int:
     """How many tasks suit a table read from files: one per core, more as it grows."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(_estimated_bytes(stored) / _STORED_BYTES_PER_TASK))
+    return max(cores, math.ceil(_estimated_bytes(stored) / TASK_BYTES.of(stored.sparkSession)))
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -1,7 +1,7 @@
 """Distributed training: minibatch steps, exact full-gradient steps, and convex linear fits."""
 
 from clickloom.training.data import TrainingSet, stage
-from clickloom.training.local import DEEP_ONLY, Settings
+from clickloom.training.settings import DEEP_ONLY, Settings
 from clickloom.training.trainer import Fitted, fit
 
 __all__ = ["DEEP_ONLY", "Fitted", "Settings", "TrainingSet", "fit", "stage"]

@@ -22,7 +22,7 @@ from clickloom.operators.blocks import KEY, EmbeddingTable, Vectors
 from clickloom.operators.scoring import Predictor
 from clickloom.training import local
 from clickloom.training.checkpoints import Checkpoints, checksum, layer_digest, table_digest
-from clickloom.training.local import IS_PSEUDO_ROW, LAYER_ROWS, LOSS_ROW, FlatLayers
+from clickloom.training.rows import IS_EMBEDDING, LAYERS, LOSS, FlatLayers, vector_of
 
 
 @dataclass(frozen=True)
@@ -79,13 +79,12 @@ def descend(
     checkpoints = Checkpoints(spark, checkpoint_dir, *identity)
 
     def load(stored: DataFrame) -> tuple[Predictor, tuple[float, float]]:
-        embeddings = EmbeddingTable(
-            stored.where(f"NOT {IS_PSEUDO_ROW}").select(*KEY, "weights"), start.embeddings.size_bytes
-        )
+        embeddings = EmbeddingTable(stored.where(IS_EMBEDDING).select(*KEY, "weights"), start.embeddings.size_bytes)
+        others = stored.where(f"NOT ({IS_EMBEDDING})").select(*KEY, "weights")
         layer_rows, measured, _ = runtime.concurrently(
-            spark, stored.where(IS_PSEUDO_ROW).toArrow, lambda: _loss_and_norm(stored, count), embeddings.prepare
+            spark, others.toArrow, lambda: _loss_and_norm(stored, count), embeddings.prepare
         )
-        layers = {**start.layers, **layout.views(layout.from_rows(layer_rows, "weights"))}
+        layers = {**start.layers, **layout.views(vector_of(layer_rows, LAYERS))}
         return Predictor(model, embeddings, layers), measured
 
     # A checkpoint holds the gradient that led to it, and the measurements of all earlier ones.
@@ -97,6 +96,8 @@ def descend(
     while len(measurements) < rule.steps:
         gradient = _gradient(predictor, examples, key, layout)
         state = checkpoints.save(_updated(state, gradient, rule, count), measurements=measurements)
+        if predictor is not start:
+            predictor.embeddings.release()
         predictor, measured = load(state)
         measurements.append(measured)
     if measure_last:
@@ -106,7 +107,7 @@ def descend(
 
 def _first_state(start: Predictor, layout: FlatLayers) -> DataFrame:
     embeddings = start.embeddings.rows.selectExpr(*KEY, "cast(weights AS array<double>) AS weights")
-    others = layout.to_rows(weights=(layout.flatten(start.layers, np.float64), 0.0))
+    others = layout.to_rows("weights", {LAYERS: layout.flatten(start.layers, np.float64), LOSS: np.zeros(1)})
     return embeddings.union(embeddings.sparkSession.createDataFrame(others)).selectExpr(
         "*", "array_repeat(0D, size(weights)) AS squares"
     )
@@ -127,7 +128,7 @@ def _gradient(predictor: Predictor, examples: DataFrame, key: str, layout: FlatL
 
 def _updated(state: DataFrame, gradient: DataFrame, rule: Descent, count: int) -> DataFrame:
     rate = f"""CASE
-        WHEN table_name = {sql.text(LAYER_ROWS)} THEN {sql.number(rule.layer_rate)}
+        WHEN table_name = {sql.text(LAYERS)} THEN {sql.number(rule.layer_rate)}
         WHEN k = 0 THEN {sql.number(rule.linear_rate)}
         ELSE {sql.number(rule.embedding_rate)} END"""
     scale = f"{count}D" if rule.initial_squares is None else f"sqrt({sql.number(rule.initial_squares)} + squares[k])"
@@ -141,7 +142,7 @@ def _updated(state: DataFrame, gradient: DataFrame, rule: Descent, count: int) -
 
 
 def _loss_and_norm(gradient: DataFrame, count: int) -> tuple[float, float]:
-    is_loss = f"table_name = {sql.text(LOSS_ROW)}"
+    is_loss = f"table_name = {sql.text(LOSS)}"
     loss, squares = gradient.selectExpr(
         f"sum(gradient[0]) FILTER (WHERE {is_loss})",
         f"coalesce(sum({vectors.squared_norm('gradient')}) FILTER (WHERE NOT {is_loss}), 0D)",

@@ -5,139 +5,49 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from clickloom.features import Embedded, of_kind
-from clickloom.functions import sql
 from clickloom.model import Model
 from clickloom.networks import derivatives as d
 from clickloom.networks.layers import Layers
 from clickloom.operators.blocks import KEY, Examples, Vectors, row_width, to_lists
 from clickloom.operators.scoring import chunks
+from clickloom.training.rows import LAYER_SQUARES, LAYERS, LOSS, FlatLayers
+from clickloom.training.settings import Settings
 
-# Layers and the loss travel as rows of these pseudo tables, so one aggregation merges everything.
-LAYER_ROWS, LOSS_ROW = "#layers", "#loss"
-IS_PSEUDO_ROW = sql.one_of("table_name", (LAYER_ROWS, LOSS_ROW))
 # Minibatches run in single precision, which a larger dense input could overflow.
 _LARGEST_INPUT = 1e9
+_FEWEST_UPDATES, _SMALLEST_BATCH = 32, 16
+# Lists whose lengths differ by less than this are batched together.
+_LENGTH_CLASS = 32
 
 
-@dataclass(frozen=True)
-class Settings:
-    """How a model is trained: Adagrad on the summed loss of each minibatch.
-
-    The defaults suit click models with a linear term, whose held-out loss levels off after one epoch.
-
-    Attributes:
-        epochs: How often every training row is seen, at most.
-        batch_size: Rows per update; a small block uses smaller batches to get enough updates.
-        linear_rate: The learning rate of the linear term.
-        embedding_rate: The learning rate of embeddings.
-        layer_rate: The learning rate of all other layers.
-        initial_squares: What each parameter's sum of squared gradients starts from.
-        gradient_limit: Larger gradients are cut to this, so that one outlier cannot stall later updates.
-        l2: The penalty on squared weights and embeddings, applied where a batch uses them.
-        layer_l2: The penalty on squared layer parameters.
-        initial_spread: The standard deviation of new embeddings.
-        prior_mass: How many occurrences a token's present row weighs when blocks' results are merged.
-        patience: Stop after so many epochs in a row without a new lowest validation loss.
-        remeasure: Report training loss as measured after each epoch, not as met during it.
-    """
-
-    epochs: int = 1
-    batch_size: int = 256
-    linear_rate: float = 0.2
-    embedding_rate: float = 0.05
-    layer_rate: float = 0.02
-    initial_squares: float = 1.0
-    gradient_limit: float = 256.0
-    l2: float = 1e-5
-    layer_l2: float = 0.0
-    initial_spread: float = 0.01
-    prior_mass: float = 4.0
-    seed: int = 1024
-    patience: int | None = None
-    remeasure: bool = False
-
-    def __post_init__(self):
-        if min(self.epochs, self.batch_size, self.initial_squares, self.prior_mass) <= 0:
-            raise ValueError("epochs, batch_size, initial_squares and prior_mass must be positive")
-
-
-# Without a linear term, all that is known of a value must reach the output through its embedding.
-DEEP_ONLY = Settings(epochs=2, embedding_rate=0.3, layer_rate=0.05, prior_mass=2.0)
-
-
-@dataclass(frozen=True)
-class FlatLayers:
-    """The trainable layers as one long vector, cut into rows of ``width`` numbers."""
-
-    shapes: dict[tuple[str, str], tuple[int, ...]]
-    width: int
-
-    @classmethod
-    def of(cls, model: Model, layers: Layers) -> FlatLayers:
-        """The layout of all layers but a saved scaling, which is never trained."""
-        shapes = {key: value.shape for key, value in sorted(layers.items()) if key[0] != model.scale_layer}
-        # Merging pays for the widest row on every row, so only very large layers are cut wider than embeddings.
-        return cls(shapes, max(row_width(model.features), min(sum(map(math.prod, shapes.values())) // 16_384, 32)))
-
-    def flatten(self, layers: dict, dtype: type) -> np.ndarray:
-        """The vector of the given arrays or constants; a missing one counts as 0."""
-        size = sum(map(math.prod, self.shapes.values()))
-        flat = np.zeros(size + -size % self.width, dtype)
-        for key, view in self.views(flat).items():
-            if layers.get(key) is not None:
-                view[...] = layers[key]
-        return flat
-
-    def views(self, flat: np.ndarray) -> Layers:
-        """The layers as views of the vector."""
-        ends = np.cumsum([math.prod(shape) for shape in self.shapes.values()], dtype=int)
-        return {key: part.reshape(shape) for (key, shape), part in zip(self.shapes.items(), np.split(flat, ends))}
-
-    def to_rows(self, **columns: tuple[np.ndarray, float]) -> pa.Table:
-        """The rows of both pseudo tables; each column is given as its vector and its loss."""
-        cut = {name: flat.reshape(-1, self.width) for name, (flat, _) in columns.items()}
-        loss = {name: np.full((1, 1), value, flat.dtype) for name, (flat, value) in columns.items()}
-        return pa.concat_tables([_pseudo_rows(LAYER_ROWS, cut), _pseudo_rows(LOSS_ROW, loss)])
-
-    def from_rows(self, rows: pa.Table, column: str) -> np.ndarray:
-        """The vector that ``to_rows`` cut up."""
-        rows = rows.filter(pc.equal(rows["table_name"], LAYER_ROWS))
-        return pc.list_flatten(rows[column].take(pc.sort_indices(rows["token"].cast(pa.int64())))).to_numpy()
-
-
-def stored_loss(rows: pa.Table, column: str) -> float:
-    """The loss that ``FlatLayers.to_rows`` put among the rows."""
-    return rows.filter(pc.equal(rows["table_name"], LOSS_ROW))[column][0][0].as_py()
+class Gradients(NamedTuple):
+    """A summed loss, and its gradient by the rows of the given ids and by layer."""
 
-
-def _with_columns(keys: pa.Table, columns: dict[str, np.ndarray]) -> pa.Table:
-    return pa.table([*keys.columns, *map(to_lists, columns.values())], [*keys.column_names, *columns])
-
-
-def _pseudo_rows(table_name: str, columns: dict[str, np.ndarray]) -> pa.Table:
-    places = pa.array(np.arange(len(next(iter(columns.values())))))
-    return _with_columns(pa.table([pa.repeat(table_name, len(places)), places.cast(pa.string())], KEY), columns)
+    loss: float
+    ids: np.ndarray
+    by_row: np.ndarray
+    by_layer: Layers
 
 
 class Block:
-    """Labelled examples, with a compact copy of just the embedding rows that they use."""
+    """Labelled examples, with a compact copy of just the embedding ``rows`` that they use."""
 
     def __init__(self, rows: pa.Table, vectors: Vectors, model: Model, weight: str | None, dtype: type):
         self.model, self.dtype = model, dtype
         self.examples = Examples(rows, model.features, vectors)
-        self.used = self.examples.used
-        self.rows = vectors.matrix("weights", row_width(model.features), dtype, self.used)
-        self._labels = [rows[task.label].to_numpy().astype(dtype) for task in model.tasks]
+        self.rows = vectors.matrix("weights", row_width(model.features), dtype, self.examples.used)
+        self.labels = [rows[task.label].to_numpy().astype(dtype) for task in model.tasks]
         self.weights = rows[weight].to_numpy().astype(dtype) if weight else np.ones(rows.num_rows, dtype)
 
-    def gradients(self, chosen: np.ndarray, trained: Layers, fixed: Layers, noise=None):
-        """For the chosen examples: the summed loss, the ids used, their rows' gradients and the layers'."""
+    def gradients(self, chosen: np.ndarray, trained: Layers, fixed: Layers, noise=None) -> Gradients:
+        """The gradients of the chosen examples' weighted loss."""
         tape, fetched = [], []
 
         def fetch(ids: np.ndarray) -> d.Tracked:
@@ -147,17 +57,17 @@ class Block:
         layers = {key: d.Tracked(value, tape) for key, value in trained.items()}
         net = self.model.net({**fixed, **layers}, noise=noise)
         outputs = self.model.forward(net, self.examples.inputs(chosen, fetch, self.dtype))
-        loss = (self.model.losses(outputs, [label[chosen] for label in self._labels]) * self.weights[chosen]).sum()
+        loss = (self.model.losses(outputs, [label[chosen] for label in self.labels]) * self.weights[chosen]).sum()
         d.backward(loss)
 
+        # An id that occurs several times gets the sum of its gradients; id 0 is padding and gets none.
         width = self.rows.shape[1]
-        used, slots = np.unique(np.concatenate([ids.ravel() for ids, _ in fetched]), return_inverse=True)
+        ids, places = np.unique(np.concatenate([ids.ravel() for ids, _ in fetched]), return_inverse=True)
         parts = [np.zeros_like(rows.value) if rows.gradient is None else rows.gradient for _, rows in fetched]
-        cells = (slots[:, None] * width + np.arange(width)).ravel()
+        cells = (places[:, None] * width + np.arange(width)).ravel()
         sums = np.bincount(cells, np.concatenate([part.ravel() for part in parts])).reshape(-1, width)
-        known = used > 0
         by_layer = {key: layer.gradient for key, layer in layers.items()}
-        return float(loss.value), used[known], sums[known].astype(self.dtype), by_layer
+        return Gradients(float(loss.value), ids[ids > 0], sums[ids > 0].astype(self.dtype), by_layer)
 
 
 def summed_gradients(
@@ -166,87 +76,104 @@ def summed_gradients(
     """The ``gradient`` of the examples' summed loss for each row that they use, in double precision."""
     precise = {key: value.astype(np.float64) for key, value in layers.items()}
     trained = {key: precise[key] for key in layout.shapes}
-    by_row, flat = np.zeros((vectors.table.num_rows, row_width(model.features))), layout.flatten({}, np.float64)
-    total_loss = 0.0
+    by_row = np.zeros((vectors.table.num_rows, row_width(model.features)))
+    by_layer, loss = layout.flatten({}, np.float64), np.zeros(1)
     for rows in batches:
         block = Block(rows, vectors, model, None, np.float64)
         for chosen in chunks(block.examples):
-            loss, used, gradient, by_layer = block.gradients(chosen, trained, precise)
-            total_loss += loss
-            by_row[block.used[used - 1]] += gradient
-            flat += layout.flatten(by_layer, np.float64)
+            found = block.gradients(chosen, trained, precise)
+            loss += found.loss
+            by_row[block.examples.used[found.ids - 1]] += found.by_row
+            by_layer += layout.flatten(found.by_layer, np.float64)
     used = np.flatnonzero(by_row.any(1))
-    stored = _with_columns(vectors.table.select(KEY).take(used), {"gradient": by_row[used]})
-    return pa.concat_tables([stored, layout.to_rows(gradient=(flat, total_loss))])
+    stored = vectors.table.select(KEY).take(used).append_column("gradient", to_lists(by_row[used]))
+    return pa.concat_tables([stored, layout.to_rows("gradient", {LAYERS: by_layer, LOSS: loss})])
+
+
+@dataclass(frozen=True)
+class BlockTrainer:
+    """What all tasks of one step share: the model, and its layers with their sums of squared gradients."""
+
+    model: Model
+    settings: Settings
+    weight: str | None
+    layout: FlatLayers
+    layers: Layers
+    layer_squares: np.ndarray
+
+    def propose(self, rows: pa.Table, vectors: Vectors, random: np.random.Generator) -> pa.Table:
+        """Train on one block and propose new ``weights`` and ``squares``, each row with its ``mass``.
+
+        The proposals of all blocks, and each token's present row with ``prior_mass``, are then averaged
+        by mass. A token's change is stretched so that this average *adds* the changes where blocks saw
+        the token rarely and barely moved it, and takes their *mean* where each had time to settle it.
+        """
+        block = Block(rows, vectors, self.model, self.weight, np.float32)
+        block.examples.numbers.clip(-_LARGEST_INPUT, _LARGEST_INPUT, out=block.examples.numbers)
+        keys = vectors.table.select(KEY).take(block.examples.used)
+        squares = vectors.matrix("squares", 2, np.float32, block.examples.used)
+        before = block.rows[1:].copy(), squares[1:].copy()
+        others = self.layout.to_rows("weights", self._train(block, squares, keys["table_name"], random))
+
+        counts = np.bincount(block.examples.ids)[1:].astype(float)
+        stretch = (1 + self.settings.prior_mass / counts[:, None]).astype(np.float32)
+        weights, squares = (old + (new[1:] - old) * stretch for old, new in zip(before, (block.rows, squares)))
+        proposed = pa.concat_tables([keys.append_column("weights", to_lists(weights)), others])
+        squares = np.pad(squares, [(0, others.num_rows), (0, 0)])
+        mass = np.pad(counts, (0, others.num_rows), constant_values=rows.num_rows)
+        return proposed.append_column("squares", to_lists(squares)).append_column("mass", pa.array(mass))
+
+    def _train(self, block: Block, squares: np.ndarray, tables: pa.Array, random) -> dict[str, np.ndarray]:
+        """Update the block's rows and their ``squares`` in place; returns the layers' vectors and the loss."""
+        settings, layout = self.settings, self.layout
+        flat, flat_squares = layout.flatten(self.layers, np.float32), self.layer_squares.copy()
+        (row_rates, dims), flat_rates = self._row_rates(tables), self._layer_rates()
+        # A row's first sum of squares serves its linear weight, and the second all of its embedding.
+        served_by = np.arange(block.rows.shape[1]).clip(max=1)
+
+        total_loss, trained = 0.0, layout.views(flat)
+        for chosen in _minibatches(block.examples, settings.batch_size, random):
+            loss, ids, by_row, by_layer = block.gradients(chosen, trained, self.layers, random)
+            total_loss += loss
+
+            gradient = self._penalised(by_row, block.rows[ids], settings.l2)
+            squares[ids, 0] += gradient[:, 0] ** 2
+            squares[ids, 1] += (gradient[:, 1:] ** 2).sum(1) / dims[ids]
+            scale = np.sqrt(settings.initial_squares + squares[ids])
+            block.rows[ids] -= row_rates[ids] * gradient / scale[:, served_by]
+
+            gradient = self._penalised(layout.flatten(by_layer, np.float32), flat, settings.layer_l2)
+            flat_squares += gradient * gradient
+            flat -= flat_rates * gradient / np.sqrt(settings.initial_squares + flat_squares)
+        if not math.isfinite(total_loss):
+            raise FloatingPointError("the training loss is not finite: check the labels or lower the learning rates")
+        mean_loss = np.float32([total_loss / (block.weights.sum() or 1)])
+        return {LAYERS: flat, LAYER_SQUARES: flat_squares, LOSS: mean_loss}
+
+    def _penalised(self, gradient: np.ndarray, weights: np.ndarray, l2: float) -> np.ndarray:
+        if l2:
+            gradient += 2 * l2 * weights
+        return gradient.clip(-self.settings.gradient_limit, self.settings.gradient_limit, out=gradient)
+
+    def _row_rates(self, tables: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """By id: the learning rate of each number in the row, and the length of its embedding."""
+        features = of_kind(self.model.features, Embedded)
+        owners = pc.index_in(tables, pa.array([feature.table for feature in features], pa.string())).to_numpy()
+        trainable = np.append(False, np.array([feature.trainable for feature in features])[owners])
+        dims = np.append(1, np.array([max(feature.dim, 1) for feature in features])[owners])
+        rates = np.outer(trainable, np.full(row_width(features), self.settings.embedding_rate))
+        rates[:, 0] = self.settings.linear_rate
+        return rates.astype(np.float32), dims.astype(np.float32)
+
+    def _layer_rates(self) -> np.ndarray:
+        special = {self.model.linear_layer: self.settings.linear_rate}
+        rates = {key: special.get(key[0], self.settings.layer_rate) for key in self.layout.shapes}
+        return self.layout.flatten(rates, np.float32)
 
 
 def _minibatches(examples: Examples, batch_size: int, random: np.random.Generator) -> Iterator[np.ndarray]:
     """Shuffled batches. Unusually long lists are batched together, so that they pad no others."""
-    size = min(batch_size, max(examples.size // 32, 16))
+    size = min(batch_size, max(examples.size // _FEWEST_UPDATES, _SMALLEST_BATCH))
     order = random.permutation(examples.size)
-    order = order[np.argsort(examples.longest[order] // 32, kind="stable")]
+    order = order[np.argsort(examples.longest[order] // _LENGTH_CLASS, kind="stable")]
     return (order[start : start + size] for start in random.permutation(range(0, examples.size, size)))
-
-
-def train_block(
-    rows: pa.Table,
-    vectors: Vectors,
-    model: Model,
-    settings: Settings,
-    weight: str | None,
-    layout: FlatLayers,
-    layers: Layers,
-    layer_squares: np.ndarray,
-    random: np.random.Generator,
-) -> pa.Table:
-    """Train on one block and propose new ``weights`` and ``squares``, each row with its ``mass``.
-
-    The proposals of all blocks, and each token's present row with ``prior_mass``, are then averaged
-    by mass. A token's change is stretched so that this average *adds* the changes where blocks saw
-    the token rarely and barely moved it, and takes their *mean* where each had time to settle it.
-    """
-    block = Block(rows, vectors, model, weight, np.float32)
-    block.examples.numbers = block.examples.numbers.clip(-_LARGEST_INPUT, _LARGEST_INPUT)
-    keys = vectors.table.select(KEY).take(block.used)
-    squares = vectors.matrix("squares", block.rows.shape[1], np.float32, block.used)
-    before = block.rows[1:].copy(), squares[1:].copy()
-    flat, flat_squares = layout.flatten(layers, np.float32), layer_squares.copy()
-    rates, flat_rates = _learning_rates(model, settings, keys["table_name"], layout)
-
-    total_loss, trained = 0.0, layout.views(flat)
-    for chosen in _minibatches(block.examples, settings.batch_size, random):
-        loss, used, by_row, by_layer = block.gradients(chosen, trained, layers, random)
-        total_loss += loss
-        own = block.rows[used], squares[used]
-        block.rows[used], squares[used] = _adagrad(*own, by_row, rates[used], settings.l2, settings)
-        _adagrad(flat, flat_squares, layout.flatten(by_layer, np.float32), flat_rates, settings.layer_l2, settings)
-    if not math.isfinite(total_loss):
-        raise FloatingPointError("the training loss is not finite: check the labels or lower the learning rates")
-
-    counts = np.bincount(block.examples.ids)[1:].astype(float)
-    stretch = (1 + settings.prior_mass / counts[:, None]).astype(np.float32)
-    weights, squares = (old + (new[1:] - old) * stretch for old, new in zip(before, (block.rows, squares)))
-    stored = _with_columns(keys, {"weights": weights, "squares": squares, "mass": counts})
-    others = layout.to_rows(weights=(flat, total_loss / (block.weights.sum() or 1)), squares=(flat_squares, 0.0))
-    return pa.concat_tables([stored, _with_columns(others, {"mass": np.full(others.num_rows, float(rows.num_rows))})])
-
-
-def _learning_rates(model: Model, settings: Settings, tables: pa.Array, layout: FlatLayers) -> tuple[np.ndarray, ...]:
-    """The rate of every number in a block's rows, which belong to the given tables, and in the flat layers."""
-    frozen = [feature.table for feature in of_kind(model.features, Embedded) if not feature.trainable]
-    rates = np.full((1 + len(tables), row_width(model.features)), settings.embedding_rate, np.float32)
-    rates[1:][pc.is_in(tables, pa.array(frozen, pa.string())).to_numpy()] = 0
-    rates[:, 0] = settings.linear_rate
-    of_layer = {model.linear_layer: settings.linear_rate}
-    by_layer = {key: of_layer.get(key[0], settings.layer_rate) for key in layout.shapes}
-    return rates, layout.flatten(by_layer, np.float32)
-
-
-def _adagrad(weights, squares, gradient, rates, l2: float, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """Update ``weights`` and ``squares`` in place, and return them."""
-    if l2:
-        gradient += 2 * l2 * weights
-    gradient.clip(-settings.gradient_limit, settings.gradient_limit, out=gradient)
-    squares += gradient * gradient
-    weights -= rates * gradient / np.sqrt(settings.initial_squares + squares)
-    return weights, squares

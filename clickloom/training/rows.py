@@ -1,0 +1,66 @@
+"""Layers and losses as rows beside the embeddings, so that one aggregation merges a whole model."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from clickloom.functions import sql
+from clickloom.model import Model
+from clickloom.networks.layers import Layers
+from clickloom.operators.blocks import KEY, row_width, to_lists
+
+# The names under which these rows stand in the column ``table_name``.
+LAYERS, LAYER_SQUARES, LOSS = "#layers", "#layer squares", "#loss"
+IS_EMBEDDING = f"NOT {sql.one_of('table_name', (LAYERS, LAYER_SQUARES, LOSS))}"
+
+_MOST_ROWS, _WIDEST_ROW = 16_384, 64
+
+
+@dataclass(frozen=True)
+class FlatLayers:
+    """The trainable layers as one long vector, cut into rows of ``width`` numbers."""
+
+    shapes: dict[tuple[str, str], tuple[int, ...]]
+    width: int
+
+    @classmethod
+    def of(cls, model: Model, layers: Layers) -> FlatLayers:
+        """The layout of all layers but a saved scaling, which is never trained."""
+        shapes = {key: value.shape for key, value in sorted(layers.items()) if key[0] != model.scale_layer}
+        # Merging pays for the widest row on every row, so only large layers are cut wider than embeddings.
+        wanted = 2 * sum(map(math.prod, shapes.values())) // _MOST_ROWS
+        return cls(shapes, max(row_width(model.features), min(wanted, _WIDEST_ROW)))
+
+    def flatten(self, layers: dict, dtype: type) -> np.ndarray:
+        """The vector of the given arrays or constants; a missing one counts as 0."""
+        size = sum(map(math.prod, self.shapes.values()))
+        flat = np.zeros(size + -size % self.width, dtype)
+        for key, view in self.views(flat).items():
+            if layers.get(key) is not None:
+                view[...] = layers[key]
+        return flat
+
+    def views(self, flat: np.ndarray) -> Layers:
+        """The layers as views of the vector."""
+        ends = np.cumsum([math.prod(shape) for shape in self.shapes.values()], dtype=int)
+        return {key: part.reshape(shape) for (key, shape), part in zip(self.shapes.items(), np.split(flat, ends))}
+
+    def to_rows(self, column: str, vectors: dict[str, np.ndarray]) -> pa.Table:
+        """Rows ``(table_name, token, <column>)`` of the named vectors; the token is the row's place."""
+        tables = []
+        for name, vector in vectors.items():
+            cut = vector.reshape(-1, 1 if name == LOSS else self.width)
+            places = pa.array(np.arange(len(cut))).cast(pa.string())
+            tables.append(pa.table([pa.repeat(name, len(cut)), places, to_lists(cut)], [*KEY, column]))
+        return pa.concat_tables(tables)
+
+
+def vector_of(rows: pa.Table, name: str) -> np.ndarray:
+    """The named vector that ``FlatLayers.to_rows`` cut into ``weights``."""
+    own = rows.filter(pc.equal(rows["table_name"], name))
+    return pc.list_flatten(own["weights"].take(pc.sort_indices(own["token"].cast(pa.int64())))).to_numpy()

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from statistics import fmean
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clickloom import runtime
 from clickloom.features import Embedded, of_kind, table_dims
-from clickloom.functions import losses, scalars, sql
+from clickloom.functions import losses, scalars, sql, vectors
 from clickloom.model import BINARY, Model
 from clickloom.networks.layers import Layers
 from clickloom.operators.blocks import KEY, EmbeddingTable, Vectors, requests
@@ -29,7 +31,9 @@ from clickloom.operators.sampling import TRAIN, VALIDATION
 from clickloom.operators.scoring import Predictor, dry_run
 from clickloom.training.checkpoints import Checkpoints, layer_digest, table_digest
 from clickloom.training.data import TrainingSet
-from clickloom.training.local import IS_PSEUDO_ROW, FlatLayers, Settings, stored_loss, train_block
+from clickloom.training.local import BlockTrainer
+from clickloom.training.rows import IS_EMBEDDING, LAYER_SQUARES, LAYERS, LOSS, FlatLayers, vector_of
+from clickloom.training.settings import Settings
 
 log = logging.getLogger("clickloom")
 
@@ -91,7 +95,7 @@ def fit(
         progress = {"steps": 0, "losses": [], "history": []}
         stored = checkpoints.save(_first_embeddings(model, data, settings, embeddings), **progress)
     # Training changes the table's numbers but not its rows, so one measurement holds for all steps.
-    size_bytes = measured_bytes(stored.where(f"NOT {IS_PSEUDO_ROW}"))
+    size_bytes = measured_bytes(stored.where(IS_EMBEDDING))
     state = _load(stored, size_bytes, model, layout, first_layers)
 
     history = [Epoch(**epoch) for epoch in progress["history"]]
@@ -100,8 +104,8 @@ def fit(
         epoch = len(history) + 1
         for step in range(len(step_losses), data.steps if data.train_rows else 0):
             progress = {"steps": step + 1, "losses": step_losses, "history": [asdict(past) for past in history]}
-            stored = checkpoints.save(_step(state, data, settings, layout, epoch, step), **progress)
-            state.predictor.embeddings.release()
+            with _step(state, data, settings, layout, epoch, step) as merged:
+                stored = checkpoints.save(merged, **progress)
             state = _load(stored, size_bytes, model, layout, first_layers)
             step_losses.append(state.step_loss)
         history.append(_measure(state.predictor, data, settings, epoch, step_losses))
@@ -131,48 +135,57 @@ def _first_embeddings(model: Model, data: TrainingSet, settings: Settings, given
     }
     tokens = requests(data.dealt, model.features).selectExpr(
         "*",
+        f"xxhash64({settings.seed}L, table_name, token) AS digest",
         f"{sql.constant(dims, 'map<string, int>')}[table_name] AS dim",
         f"{sql.constant(spans, 'map<string, double>')}[table_name] AS span",
     )
-    drawn = f"float(if(k = 0, 0, span * ({scalars.uniform(settings.seed, *KEY, 'k')} - 0.5D)))"
-    weights = f"transform(sequence(0, dim), k -> {drawn})"
+    drawn = (f"float(span * ({scalars.uniform(k, 'digest')} - 0.5D))" for k in range(max(dims.values(), default=0)))
+    weights = f"slice({sql.array(['float(0)', *drawn])}, 1, 1 + dim)"
     if given is not None:
         tokens = tokens.join(given.select(*KEY, "weights"), KEY, "full")
         weights = f"coalesce(cast(weights AS array<float>), {weights})"
-    return tokens.selectExpr(*KEY, f"{weights} AS weights").selectExpr(
-        "*", "array_repeat(float(0), size(weights)) AS squares"
-    )
+    return tokens.selectExpr(*KEY, f"{weights} AS weights", f"{vectors.zeros(2)} AS squares")
 
 
 def _load(stored: DataFrame, size_bytes: int, model: Model, layout: FlatLayers, first_layers: Layers) -> _State:
     """The state that a checkpoint holds. Only its layers, whose size the model fixes, are collected."""
-    embeddings = EmbeddingTable(stored.where(f"NOT {IS_PSEUDO_ROW}"), size_bytes)
-    rows, _ = runtime.concurrently(stored.sparkSession, stored.where(IS_PSEUDO_ROW).toArrow, embeddings.prepare)
+    embeddings = EmbeddingTable(stored.where(IS_EMBEDDING), size_bytes)
+    others = stored.where(f"NOT ({IS_EMBEDDING})")
+    rows, _ = runtime.concurrently(stored.sparkSession, others.toArrow, embeddings.prepare)
     if not rows.num_rows:
         return _State(Predictor(model, embeddings, first_layers), layout.flatten({}, np.float32), None)
-    layers = {**first_layers, **layout.views(layout.from_rows(rows, "weights"))}
-    return _State(Predictor(model, embeddings, layers), layout.from_rows(rows, "squares"), stored_loss(rows, "weights"))
+    predictor = Predictor(model, embeddings, {**first_layers, **layout.views(vector_of(rows, LAYERS))})
+    return _State(predictor, vector_of(rows, LAYER_SQUARES), float(vector_of(rows, LOSS)[0]))
 
 
-def _step(state: _State, data: TrainingSet, settings: Settings, layout: FlatLayers, epoch: int, step: int) -> DataFrame:
-    """The next state: the blocks' proposals and the present embeddings, averaged by mass."""
-    model, embeddings, key, weight = state.predictor.model, state.predictor.embeddings, data.key, data.weight
-    shared = data.examples.sparkSession.sparkContext.broadcast((state.predictor.layers, state.layer_squares))
+@contextmanager
+def _step(
+    state: _State, data: TrainingSet, settings: Settings, layout: FlatLayers, epoch: int, step: int
+) -> Iterator[DataFrame]:
+    """The plan of the next state. Leaving the context frees what was broadcast of the present one."""
+    model, embeddings, key = state.predictor.model, state.predictor.embeddings, data.key
+    trainer = BlockTrainer(model, settings, data.weight, layout, state.predictor.layers, state.layer_squares)
+    shared = data.examples.sparkSession.sparkContext.broadcast(trainer)
 
-    def work(rows: pa.Table, vectors: Vectors) -> pa.Table:
+    def work(rows: pa.Table, found: Vectors) -> pa.Table:
         random = np.random.default_rng([settings.seed, epoch, step, rows[BLOCK][0].as_py()])
-        return train_block(rows.sort_by(key), vectors, model, settings, weight, layout, *shared.value, random)
+        return shared.value.propose(rows.sort_by(key), found, random)
 
-    merged = ("weights", "squares")
-    proposals = embeddings.map_blocks(data.step(step), data.blocks, model.features, work, _PROPOSALS, merged)
+    read = ("weights", "squares")
+    proposals = embeddings.map_blocks(data.step(step), data.blocks, model.features, work, _PROPOSALS, read)
     present = embeddings.rows.selectExpr("*", f"{sql.number(settings.prior_mass)} AS mass")
+    yield _mean_by_mass(proposals.union(present), layout.width)
+    shared.destroy()
+    embeddings.release()
+
 
-    def mean(column: str) -> str:
-        parts = (f"float(try_divide(sum(get({column}, {k}) * mass), sum(mass)))" for k in range(layout.width))
-        # Proposals are padded to the longest embedding; the present row has the table's own length.
-        return f"slice({sql.array(parts)}, 1, min(size({column}))) AS {column}"
+def _mean_by_mass(rows: DataFrame, width: int) -> DataFrame:
+    def mean(column: str, length: int) -> str:
+        return sql.array(f"float(sum(get({column}, {k}) * mass) / sum(mass))" for k in range(length))
 
-    return proposals.union(present).groupBy(*KEY).agg(*(F.expr(mean(column)) for column in merged))
+    # Proposals are padded to the longest embedding; a token's present row has its table's own length.
+    weights = f"slice({mean('weights', width)}, 1, min(size(weights))) AS weights"
+    return rows.groupBy(*KEY).agg(F.expr(weights), F.expr(f"{mean('squares', 2)} AS squares"))
 
 
 def _measure(predictor: Predictor, data: TrainingSet, settings: Settings, epoch: int, step_losses: list) -> Epoch:
@@ -182,7 +195,10 @@ def _measure(predictor: Predictor, data: TrainingSet, settings: Settings, epoch:
         tasks = predictor.model.tasks
         keep = [data.key, "subset", *(task.label for task in tasks), *filter(None, [data.weight])]
         scored = predictor.score(data.examples.where(sql.one_of("subset", subsets)), keep)
-        loss = sql.total(losses.of_kind(task.kind, sql.name(task.label), task.output("pred")) for task in tasks)
+        loss = sql.total(
+            f"{sql.number(task.loss_weight)} * {losses.of_kind(task.kind, sql.name(task.label), task.output('pred'))}"
+            for task in tasks
+        )
         weight = sql.name(data.weight) if data.weight else "1"
         mean_loss = F.expr(f"try_divide(sum({loss} * {weight}), sum({weight}))")
         found.update(scored.groupBy("subset").agg(mean_loss).collect())

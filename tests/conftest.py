@@ -12,9 +12,10 @@ from tests.support import odd_tables
 STRAINED = {
     "spark.clickloom.broadcastBytes": 0,
     "spark.clickloom.blockRows": 200,
+    "spark.clickloom.taskBytes": 1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.shuffle.partitions": 7,
+    "spark.sql.shuffle.partitions": 11,
     "spark.sql.ansi.enabled": False,
     "spark.sql.session.timeZone": "Asia/Kolkata",
 }

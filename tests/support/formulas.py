@@ -57,10 +57,10 @@ def ending(logit, **shown):
 
 
 class Saved:
-    """The saved weights of a folder."""
+    """The saved weights of a folder; ``layers`` may stand in for its own."""
 
-    def __init__(self, data_dir):
-        layers, stored = read(data_dir, "layer_weights"), read(data_dir, "embedding_weights")
+    def __init__(self, data_dir, layers=None):
+        layers, stored = layers or read(data_dir, "layer_weights"), read(data_dir, "embedding_weights")
         self.kernel = {row["layer"]: np.array(row["kernel"]) for row in layers}
         self.bias = {row["layer"]: np.array(row["bias"]) for row in layers}
         self.vectors = {(row["table_name"], row["token"]): np.array(row["embedding"]) for row in stored}
@@ -96,9 +96,9 @@ class Saved:
         parts = [slice(start, start + size) for start in range(0, query.shape[1], size)]
         return np.hstack([softmax(query[:, part] @ key[:, part].T * scale) @ value[:, part] for part in parts])
 
-    def relevance(self, model, q, keys):
-        hidden = (self.stack(f"{model}/attend", join(q, k, q - k, q * k), sigmoid) for k in keys)
-        return np.array([self(f"{model}/score", h)[0] for h in hidden])
+    def relevance(self, model, q, keys, part=""):
+        hidden = (self.stack(f"{model}/{part}attend", join(q, k, q - k, q * k), sigmoid) for k in keys)
+        return np.array([self(f"{model}/{part}score", h)[0] for h in hidden])
 
 
 class Ad:
@@ -237,6 +237,17 @@ def score_ccpm(s, a):
     return ending(a.linear + s.deep("ccpm", np.stack(kept, 1).ravel()))
 
 
+def score_fgcnn(s, a):
+    state, fields = a.v[:, :, None], list(a.v)
+    for level in range(2):
+        padded = np.pad(state, [(3, 3), (0, 0), (0, 0)])
+        windows = [[padded[t : t + 7, component].ravel() for component in range(4)] for t in range(len(state))]
+        responses = np.tanh(s(f"fgcnn/conv{level}", np.array(windows)))
+        state = np.array([np.maximum(*responses[t : t + 2]) for t in range(0, len(state) - 1, 2)])
+        fields += list(np.tanh(s(f"fgcnn/recombine{level}", state.ravel())).reshape(-1, 4))
+    return ending(a.linear + s.deep("fgcnn", join(fields, [left @ right for left, right in combinations(fields, 2)])))
+
+
 def score_flen(s, row):
     keys = [[(f"mobile/{name}", mobile_token(row, name)) for name in group] for group in MOBILE_GROUPS]
     groups = [np.array([s.vector(*key, 16) for key in group]) for group in keys]
@@ -379,12 +390,48 @@ def score_dien(s, row):
     return _with_summary(s, "dien", row, history_interest_evolution(s, row)["evolved"])
 
 
-def with_earlier_clicks(events, *required):
-    """Each placed event once, with its user's latest 20 earlier clicks whose ``required`` ids are set."""
+def _remembered(s, layer, entries):
+    output, memory, outputs = np.zeros(8), np.zeros(8), []
+    for entry in entries:
+        admit, keep, show, fresh = np.split(s(layer, join(entry, output)), 4)
+        memory = sigmoid(keep) * memory + sigmoid(admit) * np.tanh(fresh)
+        output = sigmoid(show) * np.tanh(memory)
+        outputs.append(output)
+    return outputs
+
+
+def _session_interest(s, rank, items):
+    offset = s.bias["session/rank"][rank] + s.bias["session/component"]
+    e = np.array([s.item(item) + s.bias["session/slot"][slot] + offset for slot, item in enumerate(items)])
+    query, key, value = (s(f"within/{role}", e).reshape(-1, 4, 2) for role in ("query", "key", "value"))
+    u = e.copy()
+    for slot in range(len(e)):
+        others = np.arange(len(e)) != slot
+        u[slot] += join(*(softmax(key[others, h] @ query[slot, h] / 2**0.5) @ value[others, h] for h in range(4)))
+    return (u + s("within/narrow", relu(s("within/widen", u)))).mean(0)
+
+
+def score_dsin(s, row, clicks):
+    sessions = []
+    for earlier, click in zip([None, *clicks], clicks):
+        if earlier is None or (click["event_time"] - earlier["event_time"]).total_seconds() > 1800:
+            sessions.insert(0, [])
+        sessions[0].append(click["item_id"])
+    interests = [_session_interest(s, rank, items[-10:]) for rank, items in enumerate(sessions[:5])]
+    forward = _remembered(s, "dsin/forward1", _remembered(s, "dsin/forward0", interests))
+    backward = _remembered(s, "dsin/backward1", _remembered(s, "dsin/backward0", interests[::-1]))[::-1]
+    attended = {"interest_": interests, "sequence_": [(one + other) / 2 for one, other in zip(forward, backward)]}
+    candidate = s.item(row["item_id"])
+    pooled = [_pooled(softmax(s.relevance("dsin", candidate, keys, part)), keys, 8) for part, keys in attended.items()]
+    return _with_summary(s, "dsin", row, pooled)
+
+
+def with_earlier_clicks(events, *required, most=20):
+    """Each placed event once, with its user's latest earlier clicks whose ``required`` ids are set."""
     placed = [row for row in distinct(events, "event_id") if row["user_id"] is not None and row["event_time"]]
     clicks = {}
     for row in sorted(placed, key=lambda row: (row["event_time"], row["event_id"])):
         earlier = clicks.setdefault(row["user_id"], [])
-        yield row, earlier[-20:]
+        yield row, earlier[-most:]
         if row["click"] == 1 and all(row[name] for name in required):
             earlier.append(row)

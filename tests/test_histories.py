@@ -29,7 +29,7 @@ def log():
 
 @pytest.fixture(scope="module")
 def events(configured, log):
-    session = configured({"spark.sql.shuffle.partitions": 29})
+    session = configured({"spark.sql.shuffle.partitions": 29, "spark.clickloom.taskBytes": 1})
     return runtime.small_table(session, log, "id int, who int, time timestamp, clicked boolean, item bigint")
 
 

@@ -33,7 +33,7 @@ HISTORY = [
 SESSIONS = [*HISTORY[:-1], Dense("session_sizes", 3, linear=False, deep=False)]
 LENGTHS = [0, 1, 3, 4, 2]
 TWO_TASKS = [Task("label", name="a"), Task("other", name="b")]
-MIXED_TASKS = [Task("label", name="a"), Task("other", "regression", name="b")]
+MIXED_TASKS = [Task("label", name="a"), Task("other", "regression", name="b", loss_weight=0.5)]
 SMALL, ITEM = {"hidden": (5, 3)}, {"history": ["item"], "hidden": (5,)}
 
 
@@ -45,7 +45,8 @@ MODELS = [
     *(model(family) for family in ("linear", "fm", "afm")),
     model("fm", tasks=[Task(kind="regression")], groups=["1"]),
     *(model(family, **SMALL) for family in "wdl fnn mlp deepfm nfm fwfm ifm difm flen ccpm".split()),
-    *(model("mlp", activation=activation, **SMALL) for activation in ("relu", "sigmoid", "linear")),
+    *(model("mlp", activation=activation, **SMALL) for activation in ("relu", "sigmoid", "linear", "prelu", "dice")),
+    Model("mlp", FIELDS, options=SMALL, batch_norm=True, dropout=0.3),
     *(model("dcn", form=form, **SMALL) for form in ("vector", "matrix")),
     model("dcn", hidden=()),
     model("dcnmix", rank=2, **SMALL),
@@ -63,7 +64,9 @@ MODELS = [
     model("mmoe", tasks=MIXED_TASKS, expert=(4,), tower=(), gate=(2,)),
     model("ple", tasks=TWO_TASKS, own=2, expert=(4,), tower=(3,)),
     *(model("din", HISTORY, normalize=normalize, **ITEM) for normalize in (True, False)),
+    Model("din", HISTORY, options={**ITEM, "activation": "dice"}),
     model("bst", HISTORY, heads=2, depth=2, **ITEM),
+    *(model("bst", HISTORY, heads=1, similarity=kind, **ITEM) for kind in ("cosine", "normed", "additive")),
     *(model("dien", HISTORY, cell=cell, **ITEM) for cell in ("scaled_gate", "gate", "input", "output")),
     *(model("dsin", SESSIONS, session_length=3, heads=2, offsets=offsets, **ITEM) for offsets in (True, False)),
 ]
@@ -111,7 +114,9 @@ def test_gradients_match_finite_differences(model):
     _, used, by_row, by_layer = evaluate()
     row_gradient = np.zeros_like(block.rows)
     row_gradient[used] = by_row
-    for values, gradient in [(block.rows[:-1], row_gradient[:-1]), *((layers[key], by_layer[key]) for key in layers)]:
+    # Running statistics have no gradient, and must not affect the loss in training.
+    layer_gradients = [(layers[key], 0 if gradient is None else gradient) for key, gradient in by_layer.items()]
+    for values, gradient in [(block.rows[1:], row_gradient[1:]), *layer_gradients]:
         nudge, losses = random.normal(0, 1e-7, values.shape), []
         for move in (nudge, -2 * nudge):
             values += move

@@ -34,6 +34,7 @@ def skewed(configured):
     session = configured(
         {
             "spark.clickloom.broadcastBytes": 0,
+            "spark.clickloom.taskBytes": 1,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
             "spark.sql.shuffle.partitions": 16,

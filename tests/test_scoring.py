@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from clickloom.sources import outputs
-from clickloom.sources.weights import Weights
 from tests.support import formulas, odd_tables
 from tests.support.odd_tables import read
 from tests.support.results import JOBS, assert_same_rows, auc, rows_of, run_selected
@@ -101,19 +100,31 @@ def test_evaluation_without_rows_is_one_row_of_nulls(spark, empty_dir):
     assert list(measured.values()) == [0, None, None, None, None]
 
 
-@pytest.mark.parametrize(
-    ("name", "table", "key", "label"),
-    [("score_fgcnn", "ad_log", "impression_id", "label"), ("score_dsin", "behavior_log", "event_id", "click")],
-)
-def test_absent_layers_are_fitted_once_over_the_saved_embeddings(spark, small_dir, tmp_path, name, table, key, label):
-    first = rows_of(JOBS[name](spark, small_dir, str(tmp_path)))
-    labels = {row[key]: row[label] for row in read(small_dir, table)}
-    assert auc([labels[row[key]] for row in first], [row["pred"] for row in first]) > 0.65
-
-    assert_same_rows(rows_of(JOBS[name](spark, small_dir, str(tmp_path))), first)
-    (version,) = outputs.versions(spark, str(tmp_path / "model"))
-    kept, given = Weights.load(spark, version).embeddings, Weights.read(spark, small_dir).embeddings
-    assert kept.join(given, ["table_name", "token"], "left_semi").exceptAll(given).isEmpty()
+def with_fitted_layers(spark, data_dir, output_dir):
+    """The given embeddings, which fitting must leave alone, with the layers of the only saved model."""
+    (version,) = outputs.versions(spark, str(output_dir / "model"))
+    return formulas.Saved(data_dir, rows_of(version.table(spark, "layers")))
+
+
+def test_absent_convolution_layers_are_fitted_once_and_match_their_formula(spark, odd_dir, tmp_path):
+    first, again = (rows_of(JOBS["score_fgcnn"](spark, odd_dir, str(tmp_path))) for _ in range(2))
+    saved = with_fitted_layers(spark, odd_dir, tmp_path)
+    expected = [
+        {"impression_id": row["impression_id"], **formulas.score_fgcnn(saved, formulas.Ad(saved, row))}
+        for row in read(odd_dir, "ad_log")
+    ]
+    assert_same_rows(first, expected)
+    assert_same_rows(again, expected)
+
+
+def test_absent_session_layers_are_fitted_and_match_their_formula(spark, odd_dir, tmp_path):
+    scored = rows_of(JOBS["score_dsin"](spark, odd_dir, str(tmp_path)))
+    saved = with_fitted_layers(spark, odd_dir, tmp_path)
+    expected = [
+        {"event_id": row["event_id"], **formulas.score_dsin(saved, row, clicks)}
+        for row, clicks in formulas.with_earlier_clicks(read(odd_dir, "behavior_log"), "item_id", most=10**6)
+    ]
+    assert_same_rows(scored, expected)
 
 
 @pytest.mark.parametrize(

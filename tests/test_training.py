@@ -265,3 +265,12 @@ def test_an_extreme_dense_value_does_not_derail_training(spark):
     data = training.stage(rows, "id", model)
     scored = predictions(training.fit(model, data).predictor, data)
     assert auc([row["label"] for row in scored], [row["pred"] for row in scored]) > 0.99
+
+
+def test_running_statistics_carry_over_from_training_to_scoring(spark):
+    rows = spark.range(6000).selectExpr(
+        "id", "50 + id % 10 AS x", "int(x > 54) AS label", "if(id < 5000, 'train', 'validation') AS subset"
+    )
+    model = Model("mlp", [Dense("x")], options={"hidden": (8,)}, activation="dice", batch_norm=True)
+    fitted = training.fit(model, training.stage(rows, "id", model), Settings(epochs=2, layer_rate=0.1))
+    assert fitted.history[-1].validation_loss < 0.2
