@@ -11,138 +11,53 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache, cached_property
 from threading import Lock
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from clickloom import runtime
-from clickloom.features import Category, CategoryList, Dense, Feature, input_name, of_kind, table_dims, weights_name
+from clickloom.features import Category, CategoryList, Embedded, Feature, input_name, of_kind, table_dims
 from clickloom.functions import sql
-from clickloom.networks.inputs import Inputs, Slots
+from clickloom.networks.examples import Vectors
 from clickloom.operators.lookup import BLOCK, with_block
 
 KEY = ["table_name", "token"]
 
 
-def row_width(features: Sequence[Feature]) -> int:
-    """How many numbers the longest stored row has: a linear weight and an embedding."""
-    return 1 + max(table_dims(features).values(), default=0)
-
-
-def to_lists(values: np.ndarray, mask: np.ndarray | None = None) -> pa.Array:
-    """An array as an Arrow column, one list level per further axis; ``mask`` picks from the second."""
-    if values.ndim == 1:
-        return pa.array(values)
-    sizes = np.full(len(values), values.shape[1]) if mask is None else mask.sum(1)
-    entries = values.reshape(sizes.sum(), *values.shape[2:]) if mask is None else values[mask]
-    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), to_lists(entries))
-
-
-@cache
-def _recycle_temporaries() -> None:
-    """Once a process has freed one large array, glibc reuses the memory of smaller ones instead of remapping it."""
-    np.empty(31 << 20, np.uint8)
-
-
-class Vectors:
-    """The embedding rows that one task holds. Position -1 stands for an absent token.
-
-    The index is built on first use, so a broadcast copy builds it once per Python worker.
-    """
-
-    def __init__(self, table: pa.Table):
-        self.table = table
-
-    @cached_property
-    def _tables(self) -> dict[str, tuple[pd.Index, np.ndarray]]:
-        names = self.table["table_name"].combine_chunks().dictionary_encode()
-        tokens, owners = self.table["token"].to_numpy(), names.indices.to_numpy()
-        places = {name: np.flatnonzero(owners == code) for code, name in enumerate(names.dictionary.to_pylist())}
-        return {name: (pd.Index(tokens[own]), np.append(own, -1)) for name, own in places.items()}
-
-    def find(self, table_name: str, tokens: pa.Array) -> np.ndarray:
-        """The position of each token's row."""
-        if table_name not in self._tables:
-            return np.full(len(tokens), -1)
-        index, positions = self._tables[table_name]
-        distinct = tokens.dictionary_encode(null_encoding="encode")
-        found = positions[index.get_indexer(distinct.dictionary.to_numpy(zero_copy_only=False))]
-        return found[distinct.indices.to_numpy()]
-
-    def matrix(self, column: str, width: int, dtype: type, positions: np.ndarray) -> np.ndarray:
-        """A row of zeros, then the rows of a list column at ``positions``, all padded to ``width``."""
-        lists = self.table[column].take(positions)
-        sizes = np.append(0, pc.list_value_length(lists).to_numpy())
-        matrix = np.zeros((len(sizes), width), dtype)
-        matrix[np.arange(width) < sizes[:, None]] = pc.list_flatten(lists).to_numpy()
-        return matrix
-
-
-class Examples:
-    """Encoded examples as arrays, their tokens numbered from 1 in the order of the rows ``used``.
-
-    Id 0 is kept for padding and absent tokens. ``ids`` starts with one such 0, then lists the
-    categories row by row, then the entries of each list feature.
-    """
-
-    def __init__(self, rows: pa.Table, features: Sequence[Feature], vectors: Vectors):
-        _recycle_temporaries()
-        self.features, self.size = features, rows.num_rows
-        columns = {feature.name: rows[input_name(feature)].combine_chunks() for feature in features}
-        singles = [vectors.find(feature.table, columns[feature.name]) for feature in of_kind(features, Category)]
-        self._fields = len(singles)
-        found = [[-1], np.array(singles, np.int64).T.ravel()]
-
-        self._lists = {}
-        self.longest = np.ones(self.size, np.int64)
-        for feature in of_kind(features, CategoryList):
-            sizes = columns[feature.name].value_lengths().to_numpy()
-            weights = np.append(pc.list_flatten(rows[weights_name(feature)]), 0.0) if feature.weights else None
-            self._lists[feature.name] = sum(map(len, found)), sizes.cumsum() - sizes, sizes, weights
-            found.append(vectors.find(feature.table, columns[feature.name].flatten()))
-            self.longest = np.maximum(self.longest, sizes)
-        self.ids, positions = pd.factorize(np.concatenate(found))
-        self.used = positions[1:]
-
-        numbers = [
-            np.reshape(columns[feature.name].flatten() if feature.width > 1 else columns[feature.name], (self.size, -1))
-            for feature in of_kind(features, Dense)
-        ]
-        self.numbers = np.hstack([np.empty((self.size, 0)), *numbers])
-
-    def inputs(self, chosen: np.ndarray, fetch: Callable, dtype: type) -> Inputs:
-        """The model input of some examples; ``fetch`` turns an array of ids into their rows."""
-        slots, lists = np.arange(self.longest[chosen].max()), {}
-        for name, (base, starts, sizes, weights) in self._lists.items():
-            mask, entries = slots < sizes[chosen, None], starts[chosen, None] + slots
-            if weights is not None:
-                weights = weights[np.where(mask, entries, -1)].astype(dtype)
-            lists[name] = Slots(fetch(self.ids[(base + entries) * mask]), mask, weights)
-        singles = fetch(self.ids[1 + chosen[:, None] * self._fields + np.arange(self._fields)])
-        return Inputs(self.features, singles, lists, self.numbers[chosen].astype(dtype))
-
-
-def requests(rows: DataFrame, features: Sequence[Feature], *keep: str) -> DataFrame:
-    """The distinct ``(*keep, table_name, token)`` that encoded examples refer to."""
+def used_tokens(examples: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """The distinct ``(table_name, token)`` that encoded examples refer to."""
     singles, lists = of_kind(features, Category), of_kind(features, CategoryList)
     groups = [f"cast(array({sql.names(map(input_name, singles))}) AS array<string>)"]
     groups += [sql.name(input_name(feature)) for feature in lists]
     tables = sql.constant([feature.table for feature in singles + lists], "array<string>")
     return (
-        rows.selectExpr(*keep, f"posexplode({sql.array(groups)}) AS (_list, _tokens)")
-        .selectExpr(*keep, "_list", "posexplode(_tokens) AS (_slot, token)")
+        examples.selectExpr(f"posexplode({sql.array(groups)}) AS (_list, _tokens)")
+        .selectExpr("_list", "posexplode(_tokens) AS (_slot, token)")
         .where("token IS NOT NULL")
-        .selectExpr(*keep, f"{tables}[if(_list = 0, _slot, _list + {len(singles) - 1})] AS table_name", "token")
+        .selectExpr(f"{tables}[if(_list = 0, _slot, _list + {len(singles) - 1})] AS table_name", "token")
         .distinct()
     )
 
 
+def _requests(blocks: GroupedData, features: Sequence[Feature]) -> DataFrame:
+    """Each block's distinct tokens. Reading whole rows here lets Spark shuffle them once for both uses."""
+
+    def asked_by(rows: pa.Table) -> pa.Table:
+        chunks = {table: [] for table in table_dims(features)}
+        for feature in of_kind(features, Embedded):
+            column = rows[input_name(feature)]
+            chunks[feature.table] += (pc.list_flatten(column) if isinstance(feature, CategoryList) else column).chunks
+        tokens = [pa.chunked_array(own, pa.string()).unique().drop_null() for own in chunks.values()]
+        names = pa.chunked_array(map(pa.repeat, chunks, map(len, tokens)), pa.string())
+        askers = pa.repeat(rows[BLOCK][0], len(names))
+        return pa.table([askers, names, pa.chunked_array(tokens, pa.string())], ["_asker", *KEY]).combine_chunks()
+
+    return blocks.applyInArrow(asked_by, "_asker int, table_name string, token string")
+
+
 class EmbeddingTable:
     """Rows ``(table_name, token, ...)`` of a known size, and the ways to bring them to examples."""
 
@@ -186,12 +101,11 @@ class EmbeddingTable:
         """
         runtime.ship_package(examples.sparkSession)
         tasks = min(blocks, runtime.shuffle_tasks(examples.sparkSession))
-        dealt = examples.repartitionById(tasks, BLOCK)
-        grouped = dealt.groupBy(BLOCK)
+        grouped = examples.repartitionById(tasks, BLOCK).groupBy(BLOCK)
         if self.is_small:
             shared = self._broadcast()
             return grouped.applyInArrow(lambda rows: work(rows, shared.value), schema)
-        asked = requests(dealt, features, BLOCK).withColumnRenamed(BLOCK, "_asker")
+        asked = _requests(grouped, features)
         entries = self.rows.select(*KEY, *columns).hint("merge")
         answers = asked.join(entries, KEY).repartitionById(tasks, "_asker").groupBy("_asker")
         return grouped.cogroup(answers).applyInArrow(lambda rows, found: work(rows, Vectors(found)), schema)
@@ -215,7 +129,6 @@ class EmbeddingTable:
                     yield from result.to_batches()
 
             return examples.mapInArrow(in_place, schema)
-        examples = runtime.rereadable(examples)
         blocks = max(math.ceil(examples.count() / runtime.BLOCK_ROWS.of(examples.sparkSession)), 1)
 
         def per_block(rows: pa.Table, found: Vectors) -> pa.Table:

@@ -65,9 +65,9 @@ class Dictionary:
             return aggregate_fields(rows, keep, columns, "", self._lookup, sparse_ids=sql.array(ids))
         features = [*columns, listed]
         items = f"concat({tokens(rows, columns)}, coalesce({sql.name(listed)}, array()))"
-        asking = rows.selectExpr(f"* EXCEPT ({sql.names(features)})", f"{items} AS _tokens")
+        asking = rows.selectExpr(f"* EXCEPT ({sql.names(features)})", f"{items} AS _ids")
         keys = [sql.text_at(features, f"least(slot, {len(columns)})"), "item"]
-        return self._lookup.join_each(asking, row_key, "_tokens", keys, "token_id", f"{default}L", "_ids").selectExpr(
+        return self._lookup.join_each(asking, row_key, "_ids", keys, "token_id", f"{default}L").selectExpr(
             "* EXCEPT (_ids)",
             f"slice(_ids, 1, {len(columns)}) AS sparse_ids",
             f"slice(_ids, {len(columns) + 1}, size(_ids)) AS {sql.name(listed)}",

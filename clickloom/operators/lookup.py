@@ -81,14 +81,14 @@ class Lookup:
         return joined.selectExpr(*map(sql.name, [*rows.columns, *values]))
 
     def join_each(
-        self, rows: DataFrame, row_key: str, items: str, keys: Sequence[str], value: str, default: str, name: str
+        self, rows: DataFrame, row_key: str, items: str, keys: Sequence[str], value: str, default: str
     ) -> DataFrame:
-        """Replace the list column ``items`` by ``name``, the list of its entries' values.
+        """Replace the list column ``items`` by the list of its entries' values.
 
         ``keys`` are expressions over ``slot`` and ``item``; ``default`` stands for absent entries.
         """
         found = self.join(unfold(in_blocks(rows, row_key, self), items), keys, {"_value": value}, row_key)
-        return refold(found, row_key, f"coalesce(_value, {default})", name)
+        return refold(found, row_key, f"coalesce(_value, {default})", items)
 
 
 def in_blocks(rows: DataFrame, row_key: str, *lookups: Lookup) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clickloom.functions import sequences, sql
 from clickloom.operators.histories import Timeline, with_history
-from clickloom.operators.lookup import Lookup
+from clickloom.operators.lookup import Lookup, measured_bytes
 from clickloom.operators.ordering import number_rows
 
 
@@ -17,33 +19,47 @@ def with_negative_history(
 ) -> DataFrame:
     """Add the item history and ``neg_hist_<feature>``: per used slot, another item drawn evenly.
 
-    ``features`` are columns of ``catalog``, the first being the item id that ``events`` has too.
+    ``features`` are id columns of ``catalog``, the first being the item id that ``events`` has too.
     The catalog is numbered, and each slot draws one of the places other than its own item's, so no
     draw is ever rejected or repeated. A slot for which no other item exists holds 0.
     """
     item = sql.name(features[0])
-    pool = number_rows(catalog.select(*features).where(f"{item} != 0"), features[:1], "_index")
-    places = pool.rows.selectExpr("* EXCEPT (_index)", "_index + 1 AS place")
+    ids = catalog.selectExpr(*(f"bigint(coalesce({name}, 0)) AS {name}" for name in map(sql.name, features)))
+    numbered = number_rows(ids.where(f"{item} != 0"), features[:1], "place")
+    pool, size_bytes = numbered.rows, measured_bytes(numbered.rows)
 
-    placed = Lookup(places, features[0]).join(events, [item], {"_own": "place"}, timeline.key)
-    histories = with_history(placed, timeline, [features[0], "_own"], length)
-
-    # An item that the catalog lacks has place 0 and excludes nothing.
-    others = f"nullif({pool.count}L - int(own > 0), 0)"
-    draw = f"pmod(xxhash64({seed}L, {sql.name(timeline.key)}, slot), {others})"
-    place = f"(own + {draw}) % {max(pool.count, 1)}L + 1"
+    # ``_after`` is the place that follows an item's own; 0 for an unknown item, which excludes nothing.
+    by_item = Lookup(pool, features[0], size_bytes=size_bytes)
+    placed = by_item.join(events, [item], {"_after": "place + 1"}, timeline.key)
+    histories = with_history(placed, timeline, [features[0], "_after"], length)
+    others = f"nullif({numbered.count}L - int(after > 0), 0)"
+    place = f"(after + pmod(xxhash64({seed}L, {sql.name(timeline.key)}, slot), {others})) % {max(numbered.count, 1)}L"
     drawn = histories.selectExpr(
-        "* EXCEPT (_own, hist__own)",
-        f"transform(slice(hist__own, 1, seq_length), (own, slot) -> {place}) AS _drawn",
-    )
-    found = Lookup(places, "place").join_each(
-        drawn, timeline.key, "_drawn", ["item"], f"struct({sql.names(features)})", "NULL", "_items"
-    )
-    return found.selectExpr(
-        "* EXCEPT (_items)",
-        *(
-            f"{sequences.padded(f'transform(_items, x -> coalesce(x.{sql.name(name)}, 0))', length)} "
-            f"AS {sql.name('neg_hist_' + name)}"
-            for name in features
-        ),
+        "* EXCEPT (_after, hist__after)",
+        f"transform(slice(hist__after, 1, seq_length), (after, slot) -> {place}) AS _drawn",
     )
+
+    by_place = Lookup(pool, "place", size_bytes=size_bytes)
+    if by_place.is_small:
+        lists = _taken_in_place(pool, features)
+    else:
+        drawn = by_place.join_each(drawn, timeline.key, "_drawn", ["item"], f"struct({sql.names(features)})", "NULL")
+        lists = {name: F.expr(f"transform(_drawn, found -> coalesce(found.{sql.name(name)}, 0))") for name in features}
+    names = [f"neg_hist_{feature}" for feature in features]
+    found = drawn.withColumns(dict(zip(names, lists.values()))).drop("_drawn")
+    return found.withColumns({name: F.expr(sequences.padded(sql.name(name), length)) for name in names})
+
+
+def _taken_in_place(pool: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    """Each feature at the places ``_drawn``. Indexing a broadcast pool needs neither a join nor a shuffle."""
+    shared = pool.sparkSession.sparkContext.broadcast(pool.toArrow().sort_by("place").combine_chunks())
+
+    def taken(feature: str) -> Column:
+        @F.arrow_udf("array<bigint>")
+        def take(places: pa.Array) -> pa.Array:
+            values = shared.value[feature].take(places.values).combine_chunks().fill_null(0)
+            return pa.ListArray.from_arrays(places.offsets, values)
+
+        return take("_drawn")
+
+    return {feature: taken(feature) for feature in features}

@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame
 from clickloom.features import Category, CategoryList, Dense, Feature, model_inputs, of_kind
 from clickloom.functions import sql
 from clickloom.model import Model
+from clickloom.networks.examples import Examples, Vectors, chunks, row_width, to_lists
 from clickloom.networks.inputs import Inputs, Slots
 from clickloom.networks.layers import Layers
-from clickloom.operators.blocks import EmbeddingTable, Examples, Vectors, row_width, to_lists
+from clickloom.operators.blocks import EmbeddingTable
 from clickloom.operators.encoding import Encoders
 
-# Examples are scored a few at a time, so that intermediate arrays stay small.
-_CHUNK_EXAMPLES = 256
-_CHUNK_SLOTS = 8192
-
 
 def encode(rows: DataFrame, features: Sequence[Feature], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and the model inputs of raw rows; needs no shuffle and suits streams."""
@@ -47,16 +44,6 @@ def dry_run(model: Model, layers: Layers, seed: int | None = None) -> tuple[Laye
     return net.used, {name: "array<" * depth + "double" + ">" * depth for name, depth in depths.items() if depth >= 0}
 
 
-def chunks(examples: Examples) -> Iterator[np.ndarray]:
-    """The examples in small groups of similar list length, which keeps padding low."""
-    order = np.argsort(examples.longest, kind="stable")
-    while len(order):
-        lengths = examples.longest[order[:_CHUNK_EXAMPLES]]
-        count = max(int((lengths * np.arange(1, len(lengths) + 1) <= _CHUNK_SLOTS).sum()), 1)
-        yield order[:count]
-        order = order[count:]
-
-
 @dataclass(frozen=True)
 class Predictor:
     """A model and its weights.

@@ -20,8 +20,9 @@ from clickloom import runtime
 from clickloom.features import table_dims
 from clickloom.functions import sql
 from clickloom.model import Model
+from clickloom.networks.examples import to_lists
 from clickloom.networks.layers import Layers
-from clickloom.operators.blocks import KEY, EmbeddingTable, to_lists
+from clickloom.operators.blocks import KEY, EmbeddingTable
 from clickloom.operators.encoding import Encoders
 from clickloom.operators.lookup import Lookup, measured_bytes, row_bytes
 from clickloom.operators.scoring import Predictor, dry_run

@@ -112,9 +112,16 @@ def stage(
         *map(sql.name, fitted), f"int({place} % {blocks}) AS {BLOCK}", f"int({place} div {blocks}) AS _step"
     )
     if steps > 1:
-        file_per_block = dealt.repartitionById(steps * blocks, F.expr(f"_step * {blocks} + {BLOCK}"))
-        dealt = files.materialize(file_per_block, "steps", ["_step"])
+        dealt = _stored_by_step(dealt, steps, blocks)
     label_means = {label: mean for label, mean in zip(labels, means) if mean is not None}
     return TrainingSet(
         examples, dealt, encoders, carried, weight, train_rows, validation_rows, label_means, digest or 0, steps, blocks
     )
+
+
+def _stored_by_step(dealt: DataFrame, steps: int, blocks: int) -> DataFrame:
+    """Give each step a folder, so that it reads only its own rows; a task writes one file of one step."""
+    spark = dealt.sparkSession
+    files_per_step = min(blocks, max(runtime.shuffle_tasks(spark) // steps, _FEWEST_BLOCKS))
+    file_number = F.expr(f"_step * {files_per_step} + {BLOCK} % {files_per_step}")
+    return files.materialize(dealt.repartitionById(steps * files_per_step, file_number), "steps", ["_step"])

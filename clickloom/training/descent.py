@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from clickloom import runtime
 from clickloom.functions import sql, vectors
+from clickloom.networks.examples import Vectors
 from clickloom.operators import scoring
-from clickloom.operators.blocks import KEY, EmbeddingTable, Vectors
+from clickloom.operators.blocks import KEY, EmbeddingTable
 from clickloom.operators.scoring import Predictor
 from clickloom.training import local
 from clickloom.training.checkpoints import Checkpoints, checksum, layer_digest, table_digest

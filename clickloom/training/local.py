@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from clickloom.features import Embedded, of_kind
 from clickloom.model import Model
 from clickloom.networks import derivatives as d
+from clickloom.networks.examples import Examples, Vectors, chunks, row_width, to_lists
 from clickloom.networks.layers import Layers
-from clickloom.operators.blocks import KEY, Examples, Vectors, row_width, to_lists
-from clickloom.operators.scoring import chunks
+from clickloom.operators.blocks import KEY
 from clickloom.training.rows import LAYER_SQUARES, LAYERS, LOSS, FlatLayers
 from clickloom.training.settings import Settings
 

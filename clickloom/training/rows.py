@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 
 from clickloom.functions import sql
 from clickloom.model import Model
+from clickloom.networks.examples import row_width, to_lists
 from clickloom.networks.layers import Layers
-from clickloom.operators.blocks import KEY, row_width, to_lists
+from clickloom.operators.blocks import KEY
 
 # The names under which these rows stand in the column ``table_name``.
 LAYERS, LAYER_SQUARES, LOSS = "#layers", "#layer squares", "#loss"

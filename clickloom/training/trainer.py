@@ -1,7 +1,7 @@
 """Minibatch training, with the model held as a table.
 
 One step is one Spark job. Each block of examples is joined to the embedding rows that it uses and
-trained on in a task of its own; an aggregation by ``(table_name, token)`` then merges what the
+trained on by one task; an aggregation by ``(table_name, token)`` then merges what the
 blocks propose, and the result is written as the next checkpoint. A token gets at most one proposal
 per block, so a frequent one weighs on no task more than a rare one.
 """
@@ -24,8 +24,9 @@ from clickloom import runtime
 from clickloom.features import Embedded, of_kind, table_dims
 from clickloom.functions import losses, scalars, sql, vectors
 from clickloom.model import BINARY, Model
+from clickloom.networks.examples import Vectors
 from clickloom.networks.layers import Layers
-from clickloom.operators.blocks import KEY, EmbeddingTable, Vectors, requests
+from clickloom.operators.blocks import KEY, EmbeddingTable, used_tokens
 from clickloom.operators.lookup import BLOCK, measured_bytes
 from clickloom.operators.sampling import TRAIN, VALIDATION
 from clickloom.operators.scoring import Predictor, dry_run
@@ -92,18 +93,19 @@ def fit(
     if resumed := checkpoints.latest():
         stored, progress = resumed
     else:
-        progress = {"steps": 0, "losses": [], "history": []}
+        progress = {"losses": [], "history": []}
         stored = checkpoints.save(_first_embeddings(model, data, settings, embeddings), **progress)
     # Training changes the table's numbers but not its rows, so one measurement holds for all steps.
     size_bytes = measured_bytes(stored.where(IS_EMBEDDING))
     state = _load(stored, size_bytes, model, layout, first_layers)
 
     history = [Epoch(**epoch) for epoch in progress["history"]]
-    step_losses = [*progress["losses"], state.step_loss][: progress["steps"]]
+    # The progress lists the losses of the epoch's earlier steps; the latest step's is in the table itself.
+    step_losses = [] if state.step_loss is None else [*progress["losses"], state.step_loss]
     while data.train_rows + data.validation_rows and not _is_finished(history, settings):
         epoch = len(history) + 1
         for step in range(len(step_losses), data.steps if data.train_rows else 0):
-            progress = {"steps": step + 1, "losses": step_losses, "history": [asdict(past) for past in history]}
+            progress = {"losses": step_losses, "history": [asdict(past) for past in history]}
             with _step(state, data, settings, layout, epoch, step) as merged:
                 stored = checkpoints.save(merged, **progress)
             state = _load(stored, size_bytes, model, layout, first_layers)
@@ -133,7 +135,7 @@ def _first_embeddings(model: Model, data: TrainingSet, settings: Settings, given
         feature.table: settings.initial_spread * 12**0.5 * feature.trainable
         for feature in of_kind(model.features, Embedded)
     }
-    tokens = requests(data.dealt, model.features).selectExpr(
+    tokens = used_tokens(data.dealt, model.features).selectExpr(
         "*",
         f"xxhash64({settings.seed}L, table_name, token) AS digest",
         f"{sql.constant(dims, 'map<string, int>')}[table_name] AS dim",

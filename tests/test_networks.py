@@ -10,8 +10,8 @@ from clickloom import Category, CategoryList, Dense, Model, Task
 from clickloom.features import Embedded, input_name, table_dims, weights_name
 from clickloom.model import FAMILIES
 from clickloom.networks import interactions
+from clickloom.networks.examples import Vectors
 from clickloom.networks.layers import Net
-from clickloom.operators.blocks import Vectors
 from clickloom.operators.scoring import dry_run
 from clickloom.training.local import Block
 
