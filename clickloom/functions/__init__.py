@@ -1,6 +1,7 @@
 """Row-level building blocks, as Spark SQL expressions.
 
 Every function takes SQL expressions and returns one, ready for ``selectExpr`` or ``F.expr``. A
-projection over dozens of features thus reaches Spark in one call, unrolled for code generation.
+projection over dozens of features, unrolled for code generation, thus reaches Spark as a few texts;
+built from ``Column`` objects it would take hundreds of calls into the JVM, a millisecond each.
 The expressions give the same results with ANSI mode on or off.
 """

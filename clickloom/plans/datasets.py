@@ -128,13 +128,11 @@ def pretrained_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shop_weights(spark: SparkSession, data_dir: str, model: Model) -> Weights:
+def shop_weights(spark: SparkSession, data_dir: str, model: Model, layers: DataFrame | None = None) -> Weights:
     """The saved weights that a shop model may need, with item embeddings taken from the catalog."""
-    embeddings = pretrained_items(spark, data_dir)
-    if others := table_dims(model.features).keys() - {"shop/item_id"}:
-        saved = tables.EMBEDDING_WEIGHTS.read(spark, data_dir).where(sql.one_of("table_name", sorted(others)))
-        embeddings = saved.union(embeddings)
-    return Weights(embeddings, tables.LAYER_WEIGHTS.read(spark, data_dir))
+    saved = Weights.read(spark, data_dir, layers)
+    others = sql.one_of("table_name", sorted(table_dims(model.features).keys() - {"shop/item_id"}))
+    return Weights(saved.embeddings.where(others).union(pretrained_items(spark, data_dir)), saved.layers)
 
 
 def shop_predictor(spark: SparkSession, data_dir: str, model: Model) -> Predictor:

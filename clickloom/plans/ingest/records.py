@@ -17,10 +17,9 @@ def example_records_read(spark: SparkSession, data_dir: str, output_dir: str | N
     Sound records are written by file set; the others are quarantined with their status and content.
     """
     parsed = datasets.AD_RECORD.parse(tables.EXAMPLE_RECORDS.read_spread(spark, data_dir))
-    # A folder name cannot tell empty text from null, so the column itself stays in the files.
-    routed = parsed.selectExpr(
-        "* EXCEPT (features)", "if(status = 'ok', NULL, features) AS features", "file_set AS subset"
-    )
+    # Not every text makes a folder name, so unexpected sets share one and the column stays in the files.
+    folder = "if(file_set IN ('train', 'test'), file_set, 'other') AS subset"
+    routed = parsed.selectExpr("* EXCEPT (features)", "if(status = 'ok', NULL, features) AS features", folder)
     stored = Output(spark, output_dir).screened("records", routed, "status = 'ok'", ["subset"])
     return stored.drop("features", "subset")
 

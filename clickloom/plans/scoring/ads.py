@@ -10,13 +10,13 @@ from clickloom.model import Model
 from clickloom.networks.layers import Layers
 from clickloom.operators import scoring
 from clickloom.operators.fields import aggregate_fields
-from clickloom.plans.datasets import AD_DIM, AD_TABLES, LABELLED, saved_ad_model
-from clickloom.plans.scoring.completion import completed_model
+from clickloom.plans.datasets import AD_DIM, AD_TABLES, saved_ad_model
 from clickloom.sources import tables
 from clickloom.sources.outputs import Output
 from clickloom.sources.weights import Weights, embedding_lookup, layer_arrays
 
 KEY = "impression_id"
+FGCNN = saved_ad_model("fgcnn", channels=(6, 8), maps=1)
 
 
 def _score(spark: SparkSession, data_dir: str, output_dir: str | None, model: Model, *shown: str) -> DataFrame:
@@ -147,12 +147,13 @@ def score_ccpm(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return _score(spark, data_dir, output_dir, saved_ad_model("ccpm"))
 
 
-def score_fgcnn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_fgcnn(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layers: DataFrame | None = None
+) -> DataFrame:
     """Score with the model that generates new fields by convolution and crosses them with the given ones.
 
-    Where only its embeddings are saved, its layers are fitted first; see ``completed_model``.
+    ``layers`` is the model's layer table, where that is kept apart from ``layer_weights``.
     """
-    output, log = Output(spark, output_dir), tables.AD_LOG.read_spread(spark, data_dir)
-    model = saved_ad_model("fgcnn", channels=(6, 8), maps=1)
-    predictor = completed_model(output, Weights.read(spark, data_dir), model, log.where(LABELLED), KEY)
-    return output.table("predictions", predictor.predict(log, [KEY], ["logit", "pred"]))
+    predictor = Weights.read(spark, data_dir, layers).predictor(FGCNN)
+    scored = predictor.predict(tables.AD_LOG.read_spread(spark, data_dir), [KEY], ["logit", "pred"])
+    return Output(spark, output_dir).table("predictions", scored)

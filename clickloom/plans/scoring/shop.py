@@ -14,7 +14,6 @@ from clickloom.operators import histories
 from clickloom.operators.histories import Sessions
 from clickloom.plans import datasets, shop_models
 from clickloom.plans.datasets import HISTORY_FEATURES, SHOP_DIMS
-from clickloom.plans.scoring.completion import completed_model
 from clickloom.plans.shop_models import CLICK_AND_CONVERSION, history_lists, history_model, shop_features
 from clickloom.sources import tables
 from clickloom.sources.outputs import Output
@@ -81,17 +80,23 @@ def behavior_history_score(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def score_dsin(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sessions: Sessions = Sessions()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layers: DataFrame | None = None,
+    sessions: Sessions = Sessions(),
 ) -> DataFrame:
-    """Score every event that has a user and a time with the session interest model.
+    """Score every event that has a user and a time with the session interest model, over its earlier sessions.
 
-    Where only its embeddings and offsets are saved, its layers are fitted first; see ``completed_model``.
+    ``layers`` is the model's layer table, where that is kept apart from ``layer_weights``.
     """
-    output, model = Output(spark, output_dir), shop_models.session_model(sessions, ITEM_ONLY)
-    samples = runtime.rereadable(shop_models.session_samples(spark, data_dir, sessions, ITEM_ONLY))
-    saved = datasets.shop_weights(spark, data_dir, model)
-    predictor = completed_model(output, saved, model, samples.where("click IN (0, 1)"), "event_id")
-    return output.table("predictions", predictor.predict(samples, ["event_id"], ["logit", "pred"]))
+    model = shop_models.session_model(sessions, ITEM_ONLY)
+    samples, predictor = runtime.concurrently(
+        spark,
+        lambda: shop_models.session_samples(spark, data_dir, sessions, ITEM_ONLY),
+        lambda: datasets.shop_weights(spark, data_dir, model, layers).predictor(model),
+    )
+    return Output(spark, output_dir).table("predictions", predictor.predict(samples, ["event_id"], ["logit", "pred"]))
 
 
 def _two_task_model(family: str, scope: str = "") -> Model:

@@ -30,11 +30,10 @@ def census_multitask_train(
     output = Output(spark, output_dir)
     status = F.expr("if(status = 'ok' AND label_income IS NULL, 'unlabelled', status)")
     lines = files.materialize(datasets.labelled_census(spark, data_dir).withColumn("status", status), "census")
-    usable = lines.where("status = 'ok'")
     rows, dense, _ = runtime.concurrently(
         spark,
-        lambda: sampling.split(usable, KEY, HELD_OUT, HELD_OUT),
-        lambda: steps.scaled_features(usable, datasets.CENSUS_DENSE),
+        lambda: sampling.split(lines.where("status = 'ok'"), KEY, HELD_OUT, HELD_OUT),
+        lambda: steps.scaled_features(lines.where("status IN ('ok', 'unlabelled')"), datasets.CENSUS_DENSE),
         lambda: output.count_statuses("line_counts", lines),
     )
     features = [*map(Category, datasets.CENSUS_CATEGORIES), *dense]

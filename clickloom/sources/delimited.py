@@ -43,6 +43,13 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_breaks_in_fields:
     )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One text file as rows ``(line_no, line)``; ``line_no`` rises through the file, with gaps."""
+    # Within a task the low bits count the rows, and a split holds no more lines than bytes.
+    line_no = f"2 * _metadata.file_block_start + (monotonically_increasing_id() & {2**33 - 1}L)"
+    return spark.read.text(files.literal_pattern(path)).selectExpr(f"{line_no} AS line_no", "value AS line")
+
+
 def parse_lines(lines: DataFrame, fields: Sequence[str], numeric: Collection[str], skip: int = 0) -> DataFrame:
     """Add ``status`` and the named fields of an unquoted ``line``, after ``skip`` unnamed ones.
 

@@ -79,9 +79,10 @@ class Weights:
     layers: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Weights:
-        """The weights that lie among the input tables."""
-        return cls(EMBEDDING_WEIGHTS.read(spark, data_dir), LAYER_WEIGHTS.read(spark, data_dir))
+    def read(cls, spark: SparkSession, data_dir: str, layers: DataFrame | None = None) -> Weights:
+        """The weights that lie among the input tables; ``layers`` may stand in for the saved ones."""
+        layers = LAYER_WEIGHTS.read(spark, data_dir) if layers is None else layers
+        return cls(EMBEDDING_WEIGHTS.read(spark, data_dir), layers)
 
     @classmethod
     def of(cls, predictor: Predictor) -> Weights:
@@ -92,7 +93,7 @@ class Weights:
             "float(weights[0]) AS linear_weight",
             "cast(slice(weights, 2, size(weights)) AS array<float>) AS embedding",
         )
-        return cls(embeddings, _layer_table(rows.sparkSession, predictor.layers))
+        return cls(embeddings, layer_table(rows.sparkSession, predictor.layers))
 
     def needed_by(self, *models: Model) -> tuple[EmbeddingTable, Layers]:
         """The checked embedding tables of the models, and whatever layers are saved in their scopes."""
@@ -145,7 +146,7 @@ class Weights:
         return weights
 
 
-def _layer_table(spark: SparkSession, layers: Layers) -> DataFrame:
+def layer_table(spark: SparkSession, layers: Layers) -> DataFrame:
     """Layers in stored form; a part that a layer lacks is an empty list."""
     names = sorted({name for name, _ in layers})
     if not names:

@@ -49,28 +49,29 @@ def fit_linear(examples: DataFrame, key: str, size: int, kind: str, l2: float) -
     """Fit rows with a ``label`` and a sparse vector of ``size``: ascending ``indices`` and their ``amounts``."""
     if l2 <= 0:
         raise ValueError("l2 must be positive, or the minimum need not exist")
-    if _BYTES_PER_WEIGHT * size <= runtime.BROADCAST_BYTES.of(examples.sparkSession):
-        return _fit_vector(examples, size, kind, l2)
-    return _fit_table(_TableObjective(files.materialize(examples, "examples"), key, size, kind, l2))
-
-
-def _describe_labels(examples: DataFrame, kind: str) -> tuple[int, float]:
-    count, spread = examples.selectExpr("count(*)", "stddev_samp(label)").collect()[0]
-    if not count or (kind == BINARY and not spread):
-        raise ValueError("a linear fit needs labelled rows and, for a binary task, both labels")
-    return count, spread or 0.0
-
-
-def _fit_vector(examples: DataFrame, size: int, kind: str, l2: float) -> LinearFit:
     spark = examples.sparkSession
-    # Written in the stored form of a sparse ML vector and read back as one, rows never meet Python.
+    is_small = _BYTES_PER_WEIGHT * size <= runtime.BROADCAST_BYTES.of(spark)
+    stored = _as_vectors(examples, size) if is_small else files.materialize(examples, "examples")
+    count, spread = stored.selectExpr("count(*)", "coalesce(stddev_samp(label), 0D)").first()
+    if kind == BINARY and not spread:
+        raise ValueError("a linear click model needs rows with both labels")
+    if not count:
+        return LinearFit(runtime.small_table(spark, [(BIAS, 0.0)], "index bigint, weight double"), [])
+    if is_small:
+        return _fit_vector(stored, spread, kind, l2)
+    return _fit_table(_TableObjective(stored, key, count, size, kind, l2))
+
+
+def _as_vectors(examples: DataFrame, size: int) -> DataFrame:
+    """Written in the stored form of a sparse ML vector and read back as one, the rows never meet Python."""
     sparse = f"struct(0Y AS type, {size} AS size, cast(indices AS array<int>) AS indices, amounts AS values)"
-    path = files.scratch_path(spark, "vectors")
+    path = files.scratch_path(examples.sparkSession, "vectors")
     examples.selectExpr("double(label) AS label", f"{sparse} AS features").write.parquet(path)
     schema = StructType().add("label", "double").add("features", VectorUDT())
-    stored = spark.read.schema(schema).parquet(files.literal_pattern(path))
+    return examples.sparkSession.read.schema(schema).parquet(files.literal_pattern(path))
+
 
-    _, spread = _describe_labels(stored, kind)
+def _fit_vector(stored: DataFrame, spread: float, kind: str, l2: float) -> LinearFit:
     shared = {"maxIter": _MAX_ITERATIONS, "standardization": False, "tol": _TOLERANCE}
     # Spark ML halves the penalty; in a regression it halves the loss too, and scales labels by their spread.
     if kind == BINARY:
@@ -78,9 +79,10 @@ def _fit_vector(examples: DataFrame, size: int, kind: str, l2: float) -> LinearF
     else:
         learner, scale = LinearRegression(regParam=l2 * spread, solver="l-bfgs", **shared), 2 * spread**2
     fitted = learner.fit(stored)
-    weights = {"index": np.arange(BIAS, size), "weight": np.append(fitted.intercept, fitted.coefficients.toArray())}
+    weights = np.append(fitted.intercept, fitted.coefficients.toArray())
+    indexed = pa.table({"index": BIAS + np.arange(len(weights)), "weight": weights})
     objectives = [scale * objective for objective in fitted.summary.objectiveHistory]
-    return LinearFit(spark.createDataFrame(pa.table(weights)), objectives)
+    return LinearFit(stored.sparkSession.createDataFrame(indexed), objectives)
 
 
 @dataclass(frozen=True)
@@ -102,11 +104,11 @@ class _TableObjective:
     step and gradient change, then of the gradient.
     """
 
-    def __init__(self, examples: DataFrame, key: str, size: int, kind: str, l2: float):
-        self.count, _ = _describe_labels(examples, kind)
+    def __init__(self, examples: DataFrame, key: str, count: int, size: int, kind: str, l2: float):
+        self.count, self.size, self.l2 = count, size, l2
         pairs = f"arrays_zip(concat(array({BIAS}L), indices), concat(array(1D), amounts))"
         self.examples = examples.selectExpr(f"{sql.name(key)} AS example", "label", f"{pairs} AS pairs")
-        self.size, self.l2, self.penalty = size, l2, f"if(index = {BIAS}, 0D, {sql.number(l2)})"
+        self.penalty = f"if(index = {BIAS}, 0D, {sql.number(l2)})"
         self._states, self._slopes = (Checkpoints(examples.sparkSession, None) for _ in range(2))
         if kind == BINARY:
             self.loss, self.slope, self.bend = losses.logit_loss("label", "z"), f"{scalars.sigmoid('z')} - label", 0.25

@@ -148,3 +148,11 @@ def test_a_click_model_needs_both_labels(spark, tiny_dir, tmp_path):
     clicked = [row for row in read(tiny_dir, "ad_log") if row["label"] != 0]
     with pytest.raises(ValueError, match="both labels"):
         JOBS["linear_click_fit"](spark, odd_tables.changed(tiny_dir, tmp_path, ad_log=clicked))
+
+
+@pytest.mark.parametrize(("rating", "bias"), [(4, 4.0), (None, 0.0)])
+def test_equal_or_no_ratings_leave_only_a_bias(spark, tiny_dir, tmp_path, rating, bias):
+    rows = [{**row, "rating": rating} for row in read(tiny_dir, "movie_ratings")]
+    data_dir = odd_tables.changed(tiny_dir, tmp_path, movie_ratings=rows)
+    weights = fitted_weights(JOBS["linear_rating_fit"](spark, data_dir))
+    assert weights.pop(("bias", "")) == bias and not any(weights.values())

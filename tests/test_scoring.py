@@ -5,7 +5,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from clickloom.sources import outputs
+from clickloom.operators.histories import Sessions
+from clickloom.operators.scoring import dry_run
+from clickloom.plans.scoring.ads import FGCNN
+from clickloom.plans.shop_models import session_model
+from clickloom.sources.weights import layer_table
 from tests.support import formulas, odd_tables
 from tests.support.odd_tables import read
 from tests.support.results import JOBS, assert_same_rows, auc, rows_of, run_selected
@@ -100,31 +104,30 @@ def test_evaluation_without_rows_is_one_row_of_nulls(spark, empty_dir):
     assert list(measured.values()) == [0, None, None, None, None]
 
 
-def with_fitted_layers(spark, data_dir, output_dir):
-    """The given embeddings, which fitting must leave alone, with the layers of the only saved model."""
-    (version,) = outputs.versions(spark, str(output_dir / "model"))
-    return formulas.Saved(data_dir, rows_of(version.table(spark, "layers")))
+def random_layers(spark, model):
+    """A layer table with made-up numbers, for a model that the given tables lack."""
+    random, (layers, _) = np.random.default_rng(2), dry_run(model, {}, seed=1)
+    return layer_table(spark, {key: value + random.normal(0, 0.02, value.shape) for key, value in layers.items()})
 
 
-def test_absent_convolution_layers_are_fitted_once_and_match_their_formula(spark, odd_dir, tmp_path):
-    first, again = (rows_of(JOBS["score_fgcnn"](spark, odd_dir, str(tmp_path))) for _ in range(2))
-    saved = with_fitted_layers(spark, odd_dir, tmp_path)
+def test_convolution_model_matches_its_formula(spark, odd_dir):
+    layers = random_layers(spark, FGCNN)
+    saved = formulas.Saved(odd_dir, rows_of(layers))
     expected = [
         {"impression_id": row["impression_id"], **formulas.score_fgcnn(saved, formulas.Ad(saved, row))}
         for row in read(odd_dir, "ad_log")
     ]
-    assert_same_rows(first, expected)
-    assert_same_rows(again, expected)
+    assert_same_rows(rows_of(JOBS["score_fgcnn"](spark, odd_dir, layers=layers)), expected)
 
 
-def test_absent_session_layers_are_fitted_and_match_their_formula(spark, odd_dir, tmp_path):
-    scored = rows_of(JOBS["score_dsin"](spark, odd_dir, str(tmp_path)))
-    saved = with_fitted_layers(spark, odd_dir, tmp_path)
+def test_session_model_matches_its_formula(spark, odd_dir):
+    layers = random_layers(spark, session_model(Sessions(), ["item_id"]))
+    saved = formulas.Saved(odd_dir, rows_of(layers))
     expected = [
         {"event_id": row["event_id"], **formulas.score_dsin(saved, row, clicks)}
         for row, clicks in formulas.with_earlier_clicks(read(odd_dir, "behavior_log"), "item_id", most=10**6)
     ]
-    assert_same_rows(scored, expected)
+    assert_same_rows(rows_of(JOBS["score_dsin"](spark, odd_dir, layers=layers)), expected)
 
 
 @pytest.mark.parametrize(

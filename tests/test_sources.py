@@ -36,6 +36,14 @@ def test_a_wrong_header_or_line_fails_the_load(spark, tmp_path, text):
         JOBS["ratings_csv_load"](spark, str(tmp_path))
 
 
+def test_line_numbers_rise_across_the_splits_of_a_file(configured, tmp_path):
+    lines = [str(number) * (number % 3) for number in range(400)]
+    (tmp_path / "lines.txt").write_text("\n".join(lines) + "\n")
+    session = configured({"spark.sql.files.maxPartitionBytes": 200})
+    numbered = dict(delimited.read_lines(session, str(tmp_path / "lines.txt")).collect())
+    assert [numbered[number] for number in sorted(numbered)] == lines
+
+
 def test_a_vocabulary_file_gives_the_first_value_of_a_key_and_zero_for_others(spark, tmp_path):
     (tmp_path / "words.csv").write_text("value,key\n1,oak\n2,elm\n3,ash\n9,oak\n")
     entries = vocabulary.entries(vocabulary.read_lines(spark, str(tmp_path / "words.csv"), "word"), "word")
