@@ -49,6 +49,7 @@ class Table:
 AD_DENSE = tuple(f"i{number}" for number in range(1, 14))
 AD_CATEGORIES = tuple(f"c{number}" for number in range(1, 27))
 
+# Display ad impressions: 13 heavy-tailed counts, 26 anonymous categories and whether the ad was clicked.
 AD_LOG = Table(
     "ad_log",
     ", ".join(
@@ -58,12 +59,14 @@ AD_LOG = Table(
     ),
     "impression_id",
 )
+# Encoded ad impressions as training records, each a list of named features.
 EXAMPLE_RECORDS = Table(
     "example_records",
     """record_id bigint, file_set string,
     features array<struct<name: string, int64_list: array<bigint>, float_list: array<float>>>""",
     "record_id",
 )
+# Mobile ad impressions; ``hour_code`` reads YYMMDDHH. An impression may be delivered more than once.
 MOBILE_LOG = Table(
     "mobile_log",
     """id string, click int, hour_code string, c1 int, banner_pos int, site_id string,
@@ -72,25 +75,31 @@ MOBILE_LOG = Table(
     c14 int, c15 int, c16 int, c17 int, c18 int, c19 int, c20 int, c21 int""",
     "id",
 )
+# Ratings with their film and viewer; ``genres`` are joined by ``|``.
 MOVIE_RATINGS = Table(
     "movie_ratings",
     """rating_id bigint, user_id bigint, movie_id bigint, rating int, rated_at bigint, title string,
     genres string, gender string, age int, occupation int, zip string""",
     "rating_id",
 )
+# The lines of hand-kept ``value,key`` files, one file per feature.
 VOCABULARY_LINES = Table("vocabulary_lines", "line_no bigint, feature string, line string", "line_no")
+# The lines of a headerless, comma-separated census file.
 CENSUS_LINES = Table("census_lines", "line_no bigint, line string", "line_no")
+# Items shown in a shop, with clicks and conversions. Events may arrive late and more than once.
 BEHAVIOR_LOG = Table(
     "behavior_log",
     """event_id bigint, user_id bigint, gender int, item_id bigint, cate_id bigint, pay_score double,
     click int, conversion int, event_time timestamp, received_at timestamp""",
     "event_id",
 )
+# The shop's items, with a pretrained embedding and picture features.
 ITEM_CATALOG = Table(
     "item_catalog",
     "item_id bigint, cate_id bigint, item_vec array<float>, pic_vec array<float>",
     "item_id",
 )
+# Labelled shop samples that come with a padded history, oldest slot first.
 HISTORY_SAMPLES = Table(
     "history_samples",
     """sample_id bigint, user_id bigint, gender int, item_id bigint, cate_id bigint,
@@ -98,13 +107,16 @@ HISTORY_SAMPLES = Table(
     hist_weight array<float>, neg_hist_item_id array<bigint>, seq_length int, label int""",
     "sample_id",
 )
+# What the models in service predicted, and what then happened. Rows may be late or repeated.
 SERVED_PREDICTIONS = Table(
     "served_predictions",
     """prediction_id bigint, model_name string, task string, label double, pred double,
     sample_weight double, served_at timestamp, logged_at timestamp""",
     "prediction_id",
 )
+# Saved weights per feature value; ``table_name`` and ``token`` together are unique.
 EMBEDDING_WEIGHTS = Table(
     "embedding_weights", "table_name string, token string, linear_weight float, embedding array<float>"
 )
+# Saved network layers, named ``model/layer``; a kernel has one list per input.
 LAYER_WEIGHTS = Table("layer_weights", "layer string, kernel array<array<float>>, bias array<float>", "layer")

@@ -14,6 +14,7 @@ from clickloom.features import model_inputs
 from clickloom.functions import sql
 from clickloom.model import Model
 from clickloom.operators import scoring
+from clickloom.operators.blocks import used_tokens
 from clickloom.operators.encoding import Encoders
 from clickloom.operators.lookup import BLOCK
 from clickloom.operators.sampling import TRAIN, VALIDATION
@@ -31,10 +32,17 @@ class TrainingSet:
 
     The layout follows from the rows' keys and number alone, so results depend neither on how the
     input is partitioned nor on the size of the cluster. Models with the same inputs can share it.
+
+    Attributes:
+        examples: The model inputs and the ``carried`` columns of all rows.
+        dealt: The training rows, each with its step and block.
+        tokens: The distinct ``(table_name, token)`` of the training rows.
+        checksum: A digest of the training rows.
     """
 
     examples: DataFrame
     dealt: DataFrame
+    tokens: DataFrame
     encoders: Encoders
     carried: list[str]
     weight: str | None
@@ -97,25 +105,36 @@ def stage(
     examples = runtime.rereadable(scoring.encode(encoders.apply(rows, key), model.features, carried))
     fitted += model_inputs(model.features)
 
-    trains = f"subset = {sql.text(TRAIN)}"
+    spark, trains = rows.sparkSession, f"subset = {sql.text(TRAIN)}"
     mass = f"if({trains}, double({sql.name(weight) if weight else 1}), NULL)"
-    train_rows, validation_rows, digest, *means = examples.selectExpr(
+    summary = examples.selectExpr(
         f"count_if({trains})",
         f"count_if(subset = {sql.text(VALIDATION)})",
         f"{checksum(fitted)} FILTER (WHERE {trains})",
         *(f"try_divide(sum({mass} * {sql.name(label)}), sum({mass}))" for label in labels),
-    ).collect()[0]
+    )
+    (train_rows, validation_rows, digest, *means), tokens = runtime.concurrently(
+        spark, summary.first, lambda: files.materialize(used_tokens(examples.where(trains), model.features), "tokens")
+    )
 
-    steps, blocks = layout(train_rows, runtime.BLOCK_ROWS.of(rows.sparkSession), min_steps)
+    steps, blocks = layout(train_rows, runtime.BLOCK_ROWS.of(spark), min_steps)
     place = f"pmod(xxhash64({sql.name(key)}, 'deal'), {steps * blocks})"
     dealt = examples.where(trains).selectExpr(
         *map(sql.name, fitted), f"int({place} % {blocks}) AS {BLOCK}", f"int({place} div {blocks}) AS _step"
     )
-    if steps > 1:
-        dealt = _stored_by_step(dealt, steps, blocks)
-    label_means = {label: mean for label, mean in zip(labels, means) if mean is not None}
     return TrainingSet(
-        examples, dealt, encoders, carried, weight, train_rows, validation_rows, label_means, digest or 0, steps, blocks
+        examples=examples,
+        dealt=_stored_by_step(dealt, steps, blocks) if steps > 1 else dealt,
+        tokens=tokens,
+        encoders=encoders,
+        carried=carried,
+        weight=weight,
+        train_rows=train_rows,
+        validation_rows=validation_rows,
+        label_means={label: mean for label, mean in zip(labels, means) if mean is not None},
+        checksum=digest or 0,
+        steps=steps if train_rows else 0,
+        blocks=blocks,
     )
 
 

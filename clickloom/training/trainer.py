@@ -26,7 +26,7 @@ from clickloom.functions import losses, scalars, sql, vectors
 from clickloom.model import BINARY, Model
 from clickloom.networks.examples import Vectors
 from clickloom.networks.layers import Layers
-from clickloom.operators.blocks import KEY, EmbeddingTable, used_tokens
+from clickloom.operators.blocks import KEY, EmbeddingTable
 from clickloom.operators.lookup import BLOCK, measured_bytes
 from clickloom.operators.sampling import TRAIN, VALIDATION
 from clickloom.operators.scoring import Predictor, dry_run
@@ -64,7 +64,7 @@ class _State:
 
     predictor: Predictor
     layer_squares: np.ndarray
-    step_loss: float | None
+    step_loss: float | None = None
 
 
 def fit(
@@ -92,22 +92,22 @@ def fit(
 
     if resumed := checkpoints.latest():
         stored, progress = resumed
+        state = _load(stored, measured_bytes(stored.where(IS_EMBEDDING)), model, layout, first_layers)
+        history = [Epoch(**epoch) for epoch in progress["history"]]
+        # The progress lists the losses of the epoch's earlier steps; the latest step's is in the table itself.
+        step_losses = [*progress["losses"], state.step_loss]
     else:
-        progress = {"losses": [], "history": []}
-        stored = checkpoints.save(_first_embeddings(model, data, settings, embeddings), **progress)
-    # Training changes the table's numbers but not its rows, so one measurement holds for all steps.
-    size_bytes = measured_bytes(stored.where(IS_EMBEDDING))
-    state = _load(stored, size_bytes, model, layout, first_layers)
+        first = runtime.rereadable(_first_embeddings(model, data.tokens, settings, embeddings))
+        predictor = Predictor(model, EmbeddingTable(first, measured_bytes(first)), first_layers)
+        state, history, step_losses = _State(predictor, layout.flatten({}, np.float32)), [], []
 
-    history = [Epoch(**epoch) for epoch in progress["history"]]
-    # The progress lists the losses of the epoch's earlier steps; the latest step's is in the table itself.
-    step_losses = [] if state.step_loss is None else [*progress["losses"], state.step_loss]
+    # Training changes the table's numbers but not its rows, so one measurement holds for all steps.
+    size_bytes = state.predictor.embeddings.size_bytes
     while data.train_rows + data.validation_rows and not _is_finished(history, settings):
         epoch = len(history) + 1
-        for step in range(len(step_losses), data.steps if data.train_rows else 0):
-            progress = {"losses": step_losses, "history": [asdict(past) for past in history]}
+        for step in range(len(step_losses), data.steps):
             with _step(state, data, settings, layout, epoch, step) as merged:
-                stored = checkpoints.save(merged, **progress)
+                stored = checkpoints.save(merged, losses=step_losses, history=[asdict(past) for past in history])
             state = _load(stored, size_bytes, model, layout, first_layers)
             step_losses.append(state.step_loss)
         history.append(_measure(state.predictor, data, settings, epoch, step_losses))
@@ -128,14 +128,15 @@ def _centred(model: Model, data: TrainingSet) -> Model:
     return replace(model, tasks=tasks)
 
 
-def _first_embeddings(model: Model, data: TrainingSet, settings: Settings, given: DataFrame | None) -> DataFrame:
-    """A row for every given token and every token of the training rows. Random numbers are hashes."""
+def _first_embeddings(model: Model, tokens: DataFrame, settings: Settings, given: DataFrame | None) -> DataFrame:
+    """The given rows, and a new one for every other token. Its random numbers are hashes of the token."""
     dims = table_dims(model.features)
+    # Numbers drawn evenly from a range of this width have the wanted spread.
     spans = {
         feature.table: settings.initial_spread * 12**0.5 * feature.trainable
         for feature in of_kind(model.features, Embedded)
     }
-    tokens = used_tokens(data.dealt, model.features).selectExpr(
+    tokens = tokens.selectExpr(
         "*",
         f"xxhash64({settings.seed}L, table_name, token) AS digest",
         f"{sql.constant(dims, 'map<string, int>')}[table_name] AS dim",
@@ -154,8 +155,6 @@ def _load(stored: DataFrame, size_bytes: int, model: Model, layout: FlatLayers,
     embeddings = EmbeddingTable(stored.where(IS_EMBEDDING), size_bytes)
     others = stored.where(f"NOT ({IS_EMBEDDING})")
     rows, _ = runtime.concurrently(stored.sparkSession, others.toArrow, embeddings.prepare)
-    if not rows.num_rows:
-        return _State(Predictor(model, embeddings, first_layers), layout.flatten({}, np.float32), None)
     predictor = Predictor(model, embeddings, {**first_layers, **layout.views(vector_of(rows, LAYERS))})
     return _State(predictor, vector_of(rows, LAYER_SQUARES), float(vector_of(rows, LOSS)[0]))
 

@@ -27,8 +27,10 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", 8)
         .config("spark.driver.memory", "4g")
-        # On tiny tables the optimising compiler costs more than it gains.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        # Tiny tables and thousands of plans: few tasks per table, and generated code is kept for reuse.
+        .config("spark.default.parallelism", 3)
+        .config("spark.sql.codegen.cache.maxEntries", 5000)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)

@@ -228,13 +228,13 @@ def test_shuffled_embeddings_and_other_partitions_train_the_same_model(unbroken,
     assert_same_rows(predictions(training.fit(MODEL, data, SETTINGS).predictor, data), unbroken[2], 1e-6)
 
 
-@pytest.mark.parametrize("completed", [2, 3])
+@pytest.mark.parametrize("completed", [1, 2])
 def test_a_stopped_run_resumes_to_the_same_result(unbroken, tmp_path, completed):
     data, fitted, scored = unbroken
     with stopping_at(outputs.Draft, "commit", completed + 1):
         training.fit(MODEL, data, SETTINGS, str(tmp_path))
-    # One checkpoint precedes the four steps; resuming may write only those that are missing.
-    with stopping_at(Checkpoints, "save", 5 - completed + 1, expected=False):
+    # Of the four steps, the resumed run may take only those that are missing.
+    with stopping_at(Checkpoints, "save", 4 - completed + 1, expected=False):
         resumed = training.fit(MODEL, data, SETTINGS, str(tmp_path))
     assert_same_rows(predictions(resumed.predictor, data), scored, 1e-6)
     assert_same_rows(list(map(vars, resumed.history)), list(map(vars, fitted.history)), 1e-6)
