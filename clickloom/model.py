@@ -143,8 +143,7 @@ class Model:
         """All outputs for a batch."""
         if self.scale_layer:
             x.numbers = net.dense(self.scale_layer, x.numbers, x.numbers.shape[1])
-        named = {"tasks": [task.name for task in self.tasks]} if self.family in _MULTITASK else {}
-        outputs = FAMILIES[self.family](net, x, **named, **self.options)
+        outputs = FAMILIES[self.family](net, x, **self._task_options(), **self.options)
 
         if self.family in _WITH_LINEAR_TERM:
             wide = x.linear_sum(outputs.get("factors"))
@@ -157,6 +156,12 @@ class Model:
                 outputs[task.output("pred")] = d.sigmoid(logit) if task.kind == BINARY else logit
         return outputs
 
+    def _task_options(self) -> dict[str, Any]:
+        """What the family's formula must know about the tasks."""
+        if self.family in _MULTITASK:
+            return {"tasks": [task.name for task in self.tasks]}
+        return {"binary": self.tasks[0].kind == BINARY} if self.family == "region_mixture" else {}
+
     def losses(self, outputs: Mapping[str, Any], labels: Sequence[Array]) -> Array:
         """Each example's loss, summed over the tasks: log loss or squared error."""
         total = outputs.get("extra_loss", 0.0)

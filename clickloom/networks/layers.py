@@ -61,11 +61,18 @@ class Net:
         """A layer's bias."""
         return self._array(name, "bias", (length,), fill)
 
-    def dense(self, name: str, x: Array, units: int) -> Array:
-        """``x · kernel + bias``; a saved layer keeps its own number of units."""
+    def _affine(self, name: str, x: Array, units: int, start: float | None) -> Array:
+        kernel = self.kernel(name, x.shape[-1], units, None if start is None else 0.0)
+        return d.matmul(x, kernel) + self.bias(name, units, start or 0.0)
+
+    def dense(self, name: str, x: Array, units: int, start: float | None = None) -> Array:
+        """``x · kernel + bias``. A saved layer keeps its number of units; a new one is random, or gives ``start``."""
         saved = self.layers.get(self._key(name, "kernel"))
-        units = units if saved is None else saved.shape[1]
-        return d.matmul(x, self.kernel(name, x.shape[-1], units)) + self.bias(name, units)
+        return self._affine(name, x, units if saved is None else saved.shape[1], start)
+
+    def score(self, name: str, x: Array, start: float | None = None) -> Array:
+        """A dense layer with a single output: one number per vector."""
+        return self._affine(name, x, 1, start).reshape(*x.shape[:-1])
 
     def rescale(self, name: str, x: Array, gain: float = 1.0) -> Array:
         """The learned scale and shift of a normalisation; a new one only multiplies by ``gain``."""
@@ -113,8 +120,3 @@ class Net:
         for level, size in enumerate(saved or units):
             x = self.hidden(f"{name}.{level}", x, size, activation)
         return x
-
-    def score(self, name: str, x: Array, start: float | None = None) -> Array:
-        """A dense layer with a single output: one number per vector. With ``start``, a new one gives just that."""
-        kernel = self.kernel(name, x.shape[-1], 1, None if start is None else 0.0)
-        return d.matmul(x, kernel).reshape(*x.shape[:-1]) + self.bias(name, 1, start or 0.0)

@@ -164,7 +164,8 @@ def _input_aware(x: Inputs, factors: Array) -> Outputs:
 def _network_factors(net: Net, x: Inputs, hidden) -> Array:
     if not hidden:
         raise ValueError("field factors need hidden layers")
-    return net.dense("factor", net.stack("dnn", x.flat, hidden), x.fields.shape[1])
+    # A new model starts with equal factors, as a plain factorisation machine.
+    return net.dense("factor", net.stack("dnn", x.flat, hidden), x.fields.shape[1], start=1.0)
 
 
 def ifm(net: Net, x: Inputs, hidden=HIDDEN) -> Outputs:
@@ -175,7 +176,8 @@ def ifm(net: Net, x: Inputs, hidden=HIDDEN) -> Outputs:
 def difm(net: Net, x: Inputs, hidden=HIDDEN, heads=8, head_size=8, residual=True) -> Outputs:
     """A factorisation machine whose fields are rescaled by self-attention and by a network."""
     attended = ix.flatten(_field_attention(net, "", x.fields, heads, head_size, "scaled", residual))
-    return _input_aware(x, net.dense("attfactor", attended, x.fields.shape[1]) + _network_factors(net, x, hidden))
+    by_attention = net.dense("attfactor", attended, x.fields.shape[1], start=0.0)
+    return _input_aware(x, by_attention + _network_factors(net, x, hidden))
 
 
 def edcn(net: Net, x: Inputs, depth=2, form="vector", bridge="concatenate", temperature=1.0) -> Outputs:
@@ -267,8 +269,8 @@ def pair_features(net: Net, x: Inputs) -> Outputs:
     }
 
 
-def region_mixture(net: Net, x: Inputs, regions=4, logistic=True) -> Outputs:
-    """A soft split into regions with a linear learner each.
+def region_mixture(net: Net, x: Inputs, binary: bool, regions=4, region_groups=None, learner_groups=None) -> Outputs:
+    """A soft split into regions with a linear learner each; either may be limited to some field groups.
 
     A value's embedding holds its weights for the regions, then for the learners. Features of the
     linear term, if any, form a bias score that multiplies the prediction.
@@ -277,11 +279,14 @@ def region_mixture(net: Net, x: Inputs, regions=4, logistic=True) -> Outputs:
         raise ValueError("a mixture needs at least two regions")
     if x.fields.shape[2] != 2 * regions:
         raise ValueError(f"{regions} regions need embeddings of length {2 * regions}")
-    sums = x.fields.sum(1)
-    if x.dense.shape[1]:
-        sums = sums + d.matmul(x.dense, net.kernel("dense", x.dense.shape[1], 2 * regions))
-    shares, learners = d.softmax(sums[:, :regions]), sums[:, regions:]
-    learners = d.sigmoid(learners) if logistic else learners
+
+    def summed(name: str, groups, part: slice) -> Array:
+        total = sum(v[:, :, part].sum(1) for v in x.groups(groups))
+        return total + d.matmul(x.dense, net.kernel(name, x.dense.shape[1], regions)) if x.dense.shape[1] else total
+
+    shares = d.softmax(summed("regions", region_groups, slice(regions)))
+    learners = summed("learners", learner_groups, slice(regions, None))
+    learners = d.sigmoid(learners) if binary else learners
     pred = (shares * learners).sum(1)
     if x.has_linear_fields:
         pred = pred * d.sigmoid(x.linear_sum())

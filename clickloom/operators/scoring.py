@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ def score_together(
     keep, embeddings, features = list(keep), wanted[0][0].embeddings, wanted[0][0].model.features
     needed = examples.selectExpr(*map(sql.name, dict.fromkeys([*keep, *model_inputs(features)])))
     types = {column: needed.schema[column].dataType.simpleString() for column in keep}
-    models, used = [], []
+    parts = []
     for predictor, columns in wanted:
         if predictor.embeddings is not embeddings or predictor.model.features != features:
             raise ValueError("models scored together must share their features and embeddings")
@@ -85,26 +86,46 @@ def score_together(
         if unknown := set(columns.values()) - set(offered):
             raise ValueError(f"{predictor.model.family} has no output {sorted(unknown)}, only {sorted(offered)}")
         types.update((column, offered[output]) for column, output in columns.items())
-        models.append((predictor.model, list(columns.values())))
-        used.append(layers)
-    shared_layers = examples.sparkSession.sparkContext.broadcast(used)
+        parts.append(_Part(predictor.model, layers, dict(columns)))
+    shared = examples.sparkSession.sparkContext.broadcast(parts)
 
     def work(batches: Iterator[pa.Table], vectors: Vectors) -> Iterator[pa.Table]:
-        precise = [{key: value.astype(np.float64) for key, value in each.items()} for each in shared_layers.value]
-        for rows in batches:
-            batch, kept, scored = Examples(rows, features, vectors), rows.select(keep).combine_chunks(), []
-            stored = vectors.matrix("weights", row_width(features), np.float64, batch.used)
-            for chosen in chunks(batch):
-                arrays = kept.take(chosen).columns
-                for (model, outputs), layers in zip(models, precise):
-                    results = model.forward(model.net(layers), batch.inputs(chosen, stored.__getitem__, np.float64))
-                    arrays += [_to_column(results[output]) for output in outputs]
-                scored.append(pa.table(arrays, list(types)))
-            yield pa.concat_tables(scored).combine_chunks()
+        return (_score_batch(rows, vectors, keep, shared.value) for rows in batches)
 
     schema = ", ".join(f"{sql.name(column)} {data_type}" for column, data_type in types.items())
     return embeddings.map_batches(needed, keep[0], features, work, schema)
 
 
+@dataclass(frozen=True)
+class _Part:
+    """What tasks need of one model: its layers, and the output that fills each of its columns."""
+
+    model: Model
+    layers: Layers
+    columns: dict[str, str]
+
+    @cached_property
+    def _precise_layers(self) -> Layers:
+        return {key: value.astype(np.float64) for key, value in self.layers.items()}
+
+    def fill(self, inputs: Inputs) -> dict[str, pa.Array]:
+        outputs = self.model.forward(self.model.net(self._precise_layers), inputs)
+        return {column: _to_column(outputs[output]) for column, output in self.columns.items()}
+
+
+def _score_batch(rows: pa.Table, vectors: Vectors, keep: list[str], parts: Sequence[_Part]) -> pa.Table:
+    features = parts[0].model.features
+    examples = Examples(rows, features, vectors)
+    stored = vectors.matrix("weights", row_width(features), np.float64, examples.used)
+    order, scored = list(chunks(examples)), []
+    for chosen in order:
+        columns = {}
+        for part in parts:
+            columns.update(part.fill(examples.inputs(chosen, stored.__getitem__, np.float64)))
+        scored.append(pa.table(columns))
+    kept, filled = rows.select(keep).take(np.concatenate(order)), pa.concat_tables(scored)
+    return pa.table([*kept.columns, *filled.columns], [*keep, *filled.column_names]).combine_chunks()
+
+
 def _to_column(result: np.ndarray | tuple[np.ndarray, np.ndarray]) -> pa.Array:
     return to_lists(*result) if isinstance(result, tuple) else to_lists(result)

@@ -8,7 +8,7 @@ does not depend on partitioning. Tokens without a stored row stay zeros.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +67,8 @@ def descend(
     The history describes the weights before each step; ``measure_last`` adds a pass for the final ones.
     """
     spark, model = rows.sparkSession, start.model
-    examples = runtime.rereadable(scoring.encode(rows, model.features, [key, *(task.label for task in model.tasks)]))
+    keep = [key, *(task.label for task in model.tasks)]
+    examples = runtime.rereadable(scoring.encode(start.encoders.apply(rows, key), model.features, keep))
     (count, digest), origin = runtime.concurrently(
         spark,
         lambda: examples.selectExpr("count(*)", checksum(examples.columns)).collect()[0],
@@ -80,13 +81,14 @@ def descend(
     checkpoints = Checkpoints(spark, checkpoint_dir, *identity)
 
     def load(stored: DataFrame) -> tuple[Predictor, tuple[float, float]]:
-        embeddings = EmbeddingTable(stored.where(IS_EMBEDDING).select(*KEY, "weights"), start.embeddings.size_bytes)
+        # The same rows as at the start, in double precision.
+        embeddings = EmbeddingTable(stored.where(IS_EMBEDDING).select(*KEY, "weights"), 2 * start.embeddings.size_bytes)
         others = stored.where(f"NOT ({IS_EMBEDDING})").select(*KEY, "weights")
         layer_rows, measured, _ = runtime.concurrently(
             spark, others.toArrow, lambda: _loss_and_norm(stored, count), embeddings.prepare
         )
         layers = {**start.layers, **layout.views(vector_of(layer_rows, LAYERS))}
-        return Predictor(model, embeddings, layers), measured
+        return replace(start, embeddings=embeddings, layers=layers), measured
 
     # A checkpoint holds the gradient that led to it, and the measurements of all earlier ones.
     state, predictor, measurements = _first_state(start, layout), start, []

@@ -59,6 +59,7 @@ MODELS = [
     model("fgcnn", channels=(2, 3), width=3, **SMALL),
     *(model("onn", sum_pairs=summed, normalize=summed, **SMALL) for summed in (True, False)),
     model("region_mixture", regions=3),
+    model("region_mixture", tasks=[Task(kind="regression")], regions=3, region_groups=["0"], learner_groups=["1"]),
     model("shared_bottom", tasks=MIXED_TASKS, bottom=(4,), tower=(3,)),
     model("esmm", tasks=TWO_TASKS, tower=(3,)),
     model("mmoe", tasks=MIXED_TASKS, expert=(4,), tower=(), gate=(2,)),

@@ -68,6 +68,13 @@ def test_classifier_ranks_held_out_rows(name, trained, spark, folder):
             assert pytest.approx(auc(own[label], own[pred])) in reported
 
 
+def test_families_outside_the_default_jobs_learn_too(spark, small_dir, tmp_path):
+    families = ["autoint", "difm", "dcnmix", "deepfefm", "fgcnn", "linear"]
+    JOBS["other_models_train"](spark, small_dir, str(tmp_path), families=families)
+    measured = outputs.read_report(spark, str(tmp_path / "metrics"))
+    assert {row["model"] for row in measured if row["auc"] > 0.75} == set(families)
+
+
 @pytest.mark.parametrize("name", REGRESSORS)
 def test_regressor_beats_the_mean_on_held_out_rows(name, trained):
     rows = held_out(trained[name].result())
