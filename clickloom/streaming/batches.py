@@ -56,46 +56,59 @@ class BatchTable:
 
     Each batch becomes one numbered version, so a batch that is replayed after a stop is recognised
     and skipped. A version holds only its batch's rows, and readers take the latest row of each key.
-    Every ``merge_every`` batches an upserted table is written whole, which keeps reads short.
+    To keep reads short, every 16th version also takes in the 15 before it, every 256th the 255
+    before it, and so on; a row is thus rewritten only a few times, however long the stream runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str] = (), merge_every: int = 32):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str] = (), merge_every: int = 16):
         self.spark, self.folder, self.schema, self.keys, self.merge_every = spark, folder, schema, keys, merge_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch, which has at most one row per key; suits ``foreachBatch``."""
-        number = batch_id + 1
-        if any(version.number == number for version in outputs.versions(self.spark, self.folder)):
+        number, live = batch_id + 1, self._live()
+        if live and live[-1].number > number:
+            raise ValueError(f"{self.folder} is ahead of the stream; it belongs to another checkpoint")
+        if live and live[-1].number == number:
             # Stateful operators commit their state only when the batch is consumed.
             rows.write.format("noop").mode("overwrite").save()
             return
+        taken_in = [self._rows(version) for version in live if version.number > self._starts_after(number)]
         draft = outputs.Draft(self.spark, self.folder, number)
-        draft.add(self._latest([*map(self._rows, self._live()), rows]) if self._is_whole(number) else rows)
-        draft.commit()
+        draft.add(self._merged([*taken_in, rows]))
+        draft.commit(keys=list(self.keys), merge_every=self.merge_every)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> BatchTable:
+        """The table that a stream has been writing to a folder."""
+        version = outputs.latest(spark, folder)
+        facts = version.manifest(spark)
+        return cls(spark, folder, version.table(spark).schema.toDDL(), facts["keys"], facts["merge_every"])
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The present content; ``narrow`` may pick keys before their versions are compared."""
-        live = self._live()
-        if not live:
-            return runtime.small_table(self.spark, [], self.schema)
-        if not self.keys or len(live) == 1:
-            return narrow(self._rows(*live))
-        return self._latest(list(map(self._rows, live)), narrow)
+        parts = [self._rows(version) for version in self._live()]
+        return self._merged(parts, narrow) if parts else runtime.small_table(self.spark, [], self.schema)
 
-    def _is_whole(self, number: int) -> bool:
-        return bool(self.keys) and number % self.merge_every == 0
+    def _starts_after(self, number: int) -> int:
+        """The latest version that the one of this number does not take in."""
+        span = 1
+        while number % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return number - span
 
     def _live(self) -> list[outputs.Version]:
-        versions = outputs.versions(self.spark, self.folder)
-        base = max((version.number for version in versions if self._is_whole(version.number)), default=0)
-        return [version for version in versions if version.number >= base]
-
-    def _rows(self, *versions: outputs.Version) -> DataFrame:
-        paths = (files.literal_pattern(f"{version.path}/data") for version in versions)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _latest(self, parts: list[DataFrame], narrow: Callable = lambda rows: rows) -> DataFrame:
-        columns = parts[0].columns
+        """The versions that no later one has taken in, oldest first."""
+        live = []
+        for version in outputs.versions(self.spark, self.folder):
+            live = [earlier for earlier in live if earlier.number <= self._starts_after(version.number)] + [version]
+        return live
+
+    def _rows(self, version: outputs.Version) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(files.literal_pattern(f"{version.path}/data"))
+
+    def _merged(self, parts: list[DataFrame], narrow: Callable = lambda rows: rows) -> DataFrame:
+        if not self.keys or len(parts) == 1:
+            return narrow(reduce(DataFrame.unionByName, parts))
         aged = reduce(DataFrame.unionByName, (part.withColumn("_order", F.lit(at)) for at, part in enumerate(parts)))
-        latest = F.expr(f"max_by(struct({sql.names(columns)}), _order) AS _row")
+        latest = F.expr(f"max_by(struct({sql.names(parts[0].columns)}), _order) AS _row")
         return narrow(aged).groupBy(*self.keys).agg(latest).select("_row.*")

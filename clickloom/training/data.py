@@ -24,6 +24,8 @@ from clickloom.training.checkpoints import checksum
 # Small tables are still cut into this many blocks, as long as each gets a few batches of rows.
 _FEWEST_BLOCKS = 8
 _FEWEST_BLOCK_ROWS = 256
+# How many embedding rows an epoch may write per training row.
+_REWRITES_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -68,13 +70,16 @@ class TrainingSet:
         return self.dealt.where(f"_step = {number}").drop("_step")
 
 
-def layout(rows: int, block_rows: int, min_steps: int = 1) -> tuple[int, int]:
-    """Steps per epoch and blocks per step. Both grow with the square root of the rows.
+def layout(rows: int, tokens: int, block_rows: int, min_steps: int = 1) -> tuple[int, int]:
+    """Steps per epoch and blocks per step.
 
-    More steps merge the blocks' results more often; more blocks keep more cores busy.
+    More steps merge the blocks' results more often, and more blocks keep more cores busy, so both
+    grow with the square root of the rows. But every step rewrites the table of ``tokens``: where
+    that is large, there are fewer steps, which keeps an epoch's cost linear in the rows.
     """
     needed = math.ceil(rows / block_rows)
-    steps = max(min(min_steps, rows // _FEWEST_BLOCK_ROWS), math.ceil(math.sqrt(needed / _FEWEST_BLOCKS)), 1)
+    steps = min(math.ceil(math.sqrt(needed / _FEWEST_BLOCKS)), _REWRITES_PER_ROW * rows // max(tokens, 1))
+    steps = max(steps, min(min_steps, rows // _FEWEST_BLOCK_ROWS), 1)
     return steps, max(math.ceil(needed / steps), min(_FEWEST_BLOCKS, rows // (steps * _FEWEST_BLOCK_ROWS)), 1)
 
 
@@ -113,11 +118,14 @@ def stage(
         f"{checksum(fitted)} FILTER (WHERE {trains})",
         *(f"try_divide(sum({mass} * {sql.name(label)}), sum({mass}))" for label in labels),
     )
-    (train_rows, validation_rows, digest, *means), tokens = runtime.concurrently(
-        spark, summary.first, lambda: files.materialize(used_tokens(examples.where(trains), model.features), "tokens")
-    )
 
-    steps, blocks = layout(train_rows, runtime.BLOCK_ROWS.of(spark), min_steps)
+    def stored_tokens() -> tuple[DataFrame, int]:
+        stored = files.materialize(used_tokens(examples.where(trains), model.features), "tokens")
+        return stored, stored.count()
+
+    totals, (tokens, token_count) = runtime.concurrently(spark, summary.first, stored_tokens)
+    train_rows, validation_rows, digest, *means = totals
+    steps, blocks = layout(train_rows, token_count, runtime.BLOCK_ROWS.of(spark), min_steps)
     place = f"pmod(xxhash64({sql.name(key)}, 'deal'), {steps * blocks})"
     dealt = examples.where(trains).selectExpr(
         *map(sql.name, fitted), f"int({place} % {blocks}) AS {BLOCK}", f"int({place} div {blocks}) AS _step"

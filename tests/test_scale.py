@@ -99,6 +99,14 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
 
 
 @pytest.mark.parametrize("rows", [10**4, 10**7, 10**12])
-def test_training_blocks_stay_bounded_while_steps_grow_slowly(rows):
-    steps, blocks = layout(rows, block_rows=32_768)
-    assert rows / (steps * blocks) <= 32_768 and steps <= blocks and 8 <= blocks < 20_000
+@pytest.mark.parametrize("rows_per_token", [1, 30, 10**4])
+def test_training_blocks_stay_bounded_and_table_rewrites_linear(rows, rows_per_token):
+    tokens = rows // rows_per_token
+    steps, blocks = layout(rows, tokens, block_rows=32_768)
+    assert rows / (steps * blocks) <= 32_768 and blocks >= max(steps, 8)
+    assert steps * tokens <= 4 * rows
+
+
+def test_a_small_embedding_table_is_merged_often():
+    steps, blocks = layout(10**12, 26_000, block_rows=32_768)
+    assert steps > 1000 and blocks < 20_000

@@ -45,14 +45,19 @@ def test_a_horizon_that_covers_all_rows_changes_no_metric(spark, tiny_dir):
     assert_same_rows(rows_of(job(spark, tiny_dir, horizon="30 days")), sql_rows(stated_sql(job), tiny_dir))
 
 
-def test_upserts_keep_the_latest_row_of_each_key_across_merges(spark, tmp_path):
-    table, expected = BatchTable(spark, str(tmp_path), "key bigint, batch int", ["key"], merge_every=3), {}
+@pytest.mark.parametrize("keys", [["key"], []], ids=["upsert", "append"])
+def test_each_batch_counts_once_across_replays_and_merges(spark, tmp_path, keys):
+    table, expected = BatchTable(spark, str(tmp_path), "key bigint, batch int", keys, merge_every=2), {}
     assert table.read().isEmpty()
-    for batch in [0, 1, 1, 2, 3]:
+    for batch in [0, 1, 1, 2, 3, 4, 5, 6]:
         rows = spark.range(batch, batch + 3).selectExpr("nullif(id, 2) AS key", f"{batch} AS batch")
         table.write(rows, batch)
-        expected.update(rows.collect())
-        assert Counter(map(tuple, table.read().collect())) == Counter(expected.items())
+        expected.update((row.key if keys else row, row) for row in rows.collect())
+        assert Counter(BatchTable.open(spark, str(tmp_path)).read().collect()) == Counter(expected.values())
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.write(rows, 0)
+    with pytest.raises(ValueError, match="written by a stream"):
+        outputs.read_table(spark, str(tmp_path))
 
 
 def online_predictions(log):
