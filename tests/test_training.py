@@ -21,7 +21,7 @@ CLASSIFIERS = {
     "ad_click_train": (LABEL, 0.77),
     "ad_click_train_hashed": (LABEL, 0.77),
     "ad_click_train_resumable": (LABEL, 0.7),
-    "ad_model_comparison": (LABEL, 0.65),
+    "ad_model_comparison": (LABEL, 0.75),
     "other_models_train": (LABEL, 0.75),
     "example_records_train": (LABEL, 0.65),
     "interaction_features_train": (LABEL, 0.8),
