@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -22,6 +25,8 @@ from clickloom.sources.outputs import Draft, Output
 from clickloom.sources.weights import Weights, embedding_lookup, save_model
 from clickloom.training.descent import Descent, descend
 
+log = logging.getLogger("clickloom")
+
 KEY = "impression_id"
 FINETUNING = Descent(linear_rate=0.005, embedding_rate=0.01, layer_rate=0, initial_squares=0.1)
 
@@ -40,7 +45,10 @@ def deepfm_gradient_steps(
     output = Output(spark, output_dir)
     saved = Weights.read(spark, data_dir).predictor(datasets.saved_ad_model("deepfm"))
     trained = descend(saved, _labelled(spark, data_dir), KEY, rule, output.path("checkpoints"), measure_last=True)
-    save_model(trained.predictor, output.path("model"))
+    if all(math.isfinite(loss) for _, loss, _ in trained.history):
+        save_model(trained.predictor, output.path("model"))
+    else:
+        log.warning("the loss is no longer finite, so the model is not saved; lower the learning rates")
     return runtime.small_table(spark, trained.history, "step int, log_loss double, gradient_norm double")
 
 

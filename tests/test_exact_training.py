@@ -7,6 +7,7 @@ import pytest
 
 from clickloom.plans.datasets import RATING_FEATURES
 from clickloom.sources import outputs, tables
+from clickloom.training.descent import Descent
 from clickloom.training.linear import BIAS, fit_linear
 from tests.support import formulas, odd_tables
 from tests.support.formulas import sigmoid, token
@@ -59,6 +60,13 @@ def test_gradient_steps_match_back_propagation_across_a_stop(request, session, o
     assert_same_rows(rows_of(JOBS["deepfm_gradient_steps"](*arguments)), expected)
 
 
+def test_a_diverged_model_is_not_saved(spark, tiny_dir, tmp_path):
+    rule = Descent(steps=1, embedding_rate=1e200, layer_rate=1e200)
+    losses = JOBS["deepfm_gradient_steps"](spark, tiny_dir, str(tmp_path), rule).toPandas().log_loss
+    assert list(np.isfinite(losses)) == [True, False]
+    assert not outputs.versions(spark, str(tmp_path / "model"))
+
+
 def test_finetuning_matches_adagrad_across_a_stop(spark, odd_dir, tmp_path):
     saved, squares = formulas.Saved(odd_dir), defaultdict(lambda: 0.1)
     for _ in range(5):

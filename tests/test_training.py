@@ -181,6 +181,7 @@ def test_which_slots_a_trained_history_model_heeds(name, order_matters, trained,
     ("job", "table", "key", "label"),
     [
         ("ad_click_train", "ad_log", "impression_id", "label"),
+        ("interaction_features_train", "ad_log", "impression_id", "label"),
         ("class_weighted_train", "mobile_log", "id", "click"),
         ("history_evolution_train", "history_samples", "sample_id", "label"),
     ],
