@@ -2,7 +2,8 @@
 
 One dictionary is built from good text and one from bad. Texts are compressed in short pieces, as a
 dictionary only helps until the compressor has seen enough of the text itself. The difference of the
-two sizes over their sum is the *margin*, which a fitted logistic curve turns into a probability.
+two sizes per byte of text is the *margin*, which a fitted logistic curve turns into a probability.
+A few words prove nothing, so every text counts as lengthened by some bytes of typical margin.
 """
 
 from __future__ import annotations
@@ -20,16 +21,18 @@ from clickloom import runtime
 from clickloom.llm import batches, expressions
 from clickloom.llm.scratch import stored
 
-_PIECE_BYTES = 2048
+_PIECE_BYTES = 256
+_PRIOR_BYTES = 256
 _LEVEL = 3
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries and the curve from margins to probabilities."""
+    """The two dictionaries, the margin of a typical text, and the curve from margins to probabilities."""
 
     good: bytes
     bad: bytes
+    typical: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -37,32 +40,33 @@ class CompressionClassifier:
         """The rows with ``margin`` and ``score``, the probability of good quality; these replace namesakes.
 
         Every row is scored on its own whole text, whatever its length or id. A null or empty text
-        has margin 0, and an empty table gives an empty one.
+        has the typical margin, and an empty table gives an empty one.
         """
         runtime.ship_package(docs.sparkSession)
-        measured = docs.withColumn("margin", self._margin(expressions.text()))
+        text = expressions.text()
+        measured = docs.withColumn("margin", _margin(self.saving(text), F.octet_length(text), self.typical))
         return measured.withColumn("score", 1 / (1 + F.exp(-self.slope * F.col("margin") - self.intercept)))
 
-    def _margin(self, text: Column) -> Column:
-        @F.arrow_udf("double")
-        def margins(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            compressors = [_compressor(self.good), _compressor(self.bad)]
+    def saving(self, text: Column) -> Column:
+        """By how many bytes the good dictionary compresses a text better than the bad one."""
+
+        @F.arrow_udf("long")
+        def savings(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            good, bad = _compressor(self.good).compress, _compressor(self.bad).compress
             for column in columns:
-                good, bad = np.zeros((2, len(column)))
-                for at, value in enumerate(column):
-                    pieces = _pieces(value.as_buffer().to_pybytes())
-                    good[at], bad[at] = (sum(map(len, map(each.compress, pieces))) for each in compressors)
-                yield pa.array((bad - good) / np.maximum(bad + good, 1))
+                texts = (_pieces(value.as_py()) for value in column.cast(pa.large_binary()))
+                saved = [sum(map(len, map(bad, pieces))) - sum(map(len, map(good, pieces))) for pieces in texts]
+                yield pa.array(saved, pa.int64())
 
         # Keeps a filter on the score from compressing every text a second time.
-        return margins.asNondeterministic()(text)
+        return savings.asNondeterministic()(text)
 
 
 def fit(
     docs: DataFrame,
     labels: DataFrame,
     sample_rows: int = 4000,
-    sample_pieces: int = 2000,
+    sample_pieces: int = 8000,
     dictionary_bytes: int = 32 << 10,
 ) -> CompressionClassifier:
     """Learn from ``labels`` (``doc_id`` and ``quality``: 1 good, 0 bad) of documents in ``docs``.
@@ -100,10 +104,18 @@ def fit(
         return _dictionary([bytes(row.piece) for row in pieces.take(sample_pieces)], dictionary_bytes)
 
     raw = CompressionClassifier(dictionary(1), dictionary(0))
-    held_out = raw.score(sample.where("calibrates")).select("doc_id", "margin", "quality").toArrow().sort_by("doc_id")
-    sizes = np.array([totals.get(0, 0), totals.get(1, 0)])
-    slope, intercept = _calibrate(held_out["margin"].to_numpy(), held_out["quality"].to_numpy(), sizes)
-    return replace(raw, slope=slope, intercept=intercept)
+    measures = [raw.saving(F.col("text")).alias("saving"), F.octet_length("text").alias("size"), "quality"]
+    held_out = sample.where("calibrates").select(*measures, "doc_id").toArrow().sort_by("doc_id")
+    saving, size, label, _ = (column.to_numpy() for column in held_out.columns)
+    typical = float(saving[label == 1].sum() / max(size[label == 1].sum(), 1))
+    class_sizes = np.array([totals.get(0, 0), totals.get(1, 0)])
+    slope, intercept = _calibrate(_margin(saving, size, typical), label, class_sizes)
+    return replace(raw, typical=typical, slope=slope, intercept=intercept)
+
+
+def _margin(saving, size, typical: float):
+    """Bytes saved per byte of text, for columns or arrays."""
+    return (saving + typical * _PRIOR_BYTES) / (size + _PRIOR_BYTES)
 
 
 def _pieces(text: bytes) -> list[bytes]:

@@ -6,12 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import runtime
-from clickloom.llm import compression, expressions, markov, repeats, rules, simhash
+from clickloom.llm import (
+    compression,
+    expressions,
+    markov,
+    mixing,
+    nearest,
+    privacy,
+    repeats,
+    rules,
+    segmentations,
+    simhash,
+    token_counts,
+)
 
 # The least probability of good quality at which a document is accepted.
 QUALITY_THRESHOLD = 0.3
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 2
+SEGMENTATIONS = 2
+# The default vocabulary scores a piece by minus its rank: a thousand ranks then weigh a factor of e.
+SEGMENTATION_ALPHA = 0.001
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +84,42 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id in its group of near duplicates."""
     groups = simhash.near_duplicates(documents(spark, data_dir), SHINGLE_WORDS, SIMHASH_RADIUS)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each text's best segmentation has, and its score."""
+    return token_counts.count_tokens(documents(spark, data_dir))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slot of every part of every document in the most even mixture that uses four fifths of the corpus."""
+    return mixing.interleave(documents(spark, data_dir), keep=["doc_id", "source"])
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product, in steps of 1/1024."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    vectors = embeddings.select("vec_id", nearest.to_integers(F.col("embedding"), 1024).alias("vector"))
+    return nearest.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's entities by kind, a digest of their places, and all spans that sanitising changes."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return privacy.sanitise(documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in privacy.PATTERNS),
+        F.sha2(listed(of_kinds(*privacy.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different encodings of each text, their probabilities, and whether they decode to the text."""
+    return segmentations.sample_segmentations(documents(spark, data_dir), SEGMENTATIONS, SEGMENTATION_ALPHA)
