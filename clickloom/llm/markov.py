@@ -28,8 +28,6 @@ from clickloom.llm.scratch import stored
 # Symbols are the end, then the shapes, then the frequent words.
 END = 0
 SHAPES = 4096
-# How many of the commonest words tasks look up in memory; all others are looked up by a join.
-_LOCAL_WORDS = 1 << 17
 # Only words up to this many bytes are held in memory, which bounds the broadcast.
 _LOCAL_WORD_BYTES = 64
 # How many state probabilities a task holds at a time.
@@ -103,6 +101,7 @@ def score_documents(
     states: int = 8,
     iterations: int = 5,
     frequent_words: int = 4096,
+    local_words: int = 1 << 17,
     smoothing: float = 0.05,
     seed: int = 0,
 ) -> DataFrame:
@@ -110,7 +109,8 @@ def score_documents(
 
     Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``score`` (the text's log10 probability) and, as a yardstick, ``unigram_score``
-    (the same under add-one token counts).
+    (the same under add-one token counts). The ``frequent_words`` commonest words are symbols of their
+    own. Tasks look the ``local_words`` commonest up in memory, and a join finds all others.
 
     Each input row gives one output row and counts in training, also if it is repeated or its id is
     null. A null or empty text is the end token alone; a text of any length is scored whole. A null
@@ -122,7 +122,7 @@ def score_documents(
     rows = expressions.texts(docs, F.coalesce(training, F.lit(False)).alias("training"))
     counted = batches.map_batches(rows.where("training").select("text"), _count, "word binary, shape int, n long")
     vocabulary = stored(counted.groupBy("word", "shape").agg(F.sum("n").alias("n")), "vocabulary")
-    alphabet = _Alphabet.of(vocabulary, frequent_words)
+    alphabet = _Alphabet.of(vocabulary, frequent_words, max(local_words, frequent_words))
     encoded = batches.map_batches(
         rows,
         partial(_encode, docs.sparkSession.sparkContext.broadcast(alphabet)),
@@ -189,9 +189,9 @@ class _Alphabet:
     distinct: int
 
     @staticmethod
-    def of(vocabulary: DataFrame, frequent_words: int) -> _Alphabet:
+    def of(vocabulary: DataFrame, frequent_words: int, local_words: int) -> _Alphabet:
         short = vocabulary.where(F.length("word").between(1, _LOCAL_WORD_BYTES))
-        top = short.orderBy(F.desc("n"), "word").limit(_LOCAL_WORDS).toArrow()
+        top = short.orderBy(F.desc("n"), "word").limit(local_words).toArrow()
         shapes = vocabulary.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
         own = top[:frequent_words]
         tallies = np.zeros((1 + SHAPES, 2), np.int64)
