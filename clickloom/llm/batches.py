@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,11 +15,19 @@ from clickloom import runtime
 
 # How much text a task works on at a time; its working arrays take some tens of times as much.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send Python workers this package and, unless the session says otherwise, batches of a few slices only."""
+    runtime.ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
 
 
 def map_batches(frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[list]], schema: str) -> DataFrame:
     """Run ``task`` on every partition. It yields lists of columns in the order of ``schema``."""
-    runtime.ship_package(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 

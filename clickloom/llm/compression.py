@@ -24,6 +24,8 @@ from clickloom.llm.scratch import stored
 _PIECE_BYTES = 256
 _PRIOR_BYTES = 256
 _LEVEL = 3
+# A dictionary is made of text segments this long; short ones let it cover many kinds of text.
+_SEGMENT_BYTES = 50
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class CompressionClassifier:
         Every row is scored on its own whole text, whatever its length or id. A null or empty text
         has the typical margin, and an empty table gives an empty one.
         """
-        runtime.ship_package(docs.sparkSession)
+        batches.prepare_workers(docs.sparkSession)
         text = expressions.text()
         measured = docs.withColumn("margin", _margin(self.saving(text), F.octet_length(text), self.typical))
         return measured.withColumn("score", 1 / (1 + F.exp(-self.slope * F.col("margin") - self.intercept)))
@@ -132,7 +134,7 @@ def _split(rows):
 def _dictionary(pieces: list[bytes], size: int) -> bytes:
     """A trained dictionary or, where there is too little text to train one, the text itself."""
     try:
-        return zstandard.train_dictionary(size, pieces, k=200, d=8, level=_LEVEL, dict_id=1).as_bytes()
+        return zstandard.train_dictionary(size, pieces, k=_SEGMENT_BYTES, d=8, level=_LEVEL, dict_id=1).as_bytes()
     except zstandard.ZstdError:
         return b" ".join([b"", *pieces])[:size]
 

@@ -49,7 +49,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = 8192
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
-    runtime.ship_package(spark)
     candidates, blocks = _in_blocks(vectors, block_rows)
     asking, groups = _in_blocks(queries, block_rows)
     files = candidates.groupBy("block").applyInArrow(_approximate, _FILE)

@@ -21,7 +21,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom import runtime
 from clickloom.llm import batches, expressions
 from clickloom.llm.lattice import Lattice, Vocabulary, share_model, vocabulary_of
 
@@ -53,7 +52,7 @@ def sample_segmentations(
 
 def decode(spark: SparkSession, ids: Column, model_path: str | None = None) -> Column:
     """The text of a list of ids, as the tokenizer decodes it; null if the list or an id is null or out of range."""
-    runtime.ship_package(spark)
+    batches.prepare_workers(spark)
     model = share_model(spark, model_path)
 
     @F.arrow_udf("string")
