@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from clickloom import runtime
 from clickloom.llm import batches
-from clickloom.llm.scratch import stored
 
 _CELLS = 16
 # How many bounds a task holds at a time.
@@ -52,7 +51,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = 8192
     candidates, blocks = _in_blocks(vectors, block_rows)
     asking, groups = _in_blocks(queries, block_rows)
     files = candidates.groupBy("block").applyInArrow(_approximate, _FILE)
-    packed = asking.groupBy(F.col("block").alias("group")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("asked"))
+    asked = F.collect_list(F.struct("vec_id", "vector")).alias("asked")
+    packed = asking.groupBy(F.col("block").alias("group")).agg(asked)
 
     def copies(side: DataFrame, name: str, count: int) -> DataFrame:
         copied = side.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
@@ -103,20 +103,23 @@ def _approximate(block: pa.Table) -> pa.Table:
 def _search(k: int, rows):
     for batch in rows:
         for row in range(len(batch)):
-            ids = np.frombuffer(batch["ids"][row].as_buffer(), np.int64)
-            vectors = np.frombuffer(batch["vectors"][row].as_buffer(), np.int64).reshape(len(ids), -1)
-            pairs = np.frombuffer(batch["cells"][row].as_buffer(), np.uint8)
-            cells = np.stack([pairs >> 4, pairs & 15], axis=1).reshape(vectors.shape)
-            edges = (np.frombuffer(batch[side][row].as_buffer(), np.int64).reshape(_CELLS, -1) for side in ("low", "high"))
-            corners = np.hstack([np.take_along_axis(edge, cells, axis=0) for edge in edges])
-            query_ids, queries = batch["asked"][row].values.flatten()
-            queries = _matrix(queries, vectors.shape[1])
-            found = [
-                (query_id, ids[at], score)
-                for query_id, query, bounds in zip(query_ids.to_pylist(), queries, score_bounds(queries, corners))
-                for at, score in zip(*read_until_certain(query, vectors, *bounds, np.flatnonzero(ids == query_id), k)[:2])
-            ]
-            yield list(np.array(found, np.int64).reshape(-1, 3).T)
+            parts = (batch[name][row].as_buffer() for name in ("ids", "low", "high", "cells", "vectors"))
+            found = _search_file(k, *batch["asked"][row].values.flatten(), *parts)
+            yield list(np.array(list(found), np.int64).reshape(-1, 3).T)
+
+
+def _search_file(k: int, query_ids: pa.Array, queries: pa.Array, ids, low, high, cells, vectors):
+    """The query's id, the vector's id and the score of each query's best vectors in one block."""
+    ids = np.frombuffer(ids, np.int64)
+    vectors = np.frombuffer(vectors, np.int64).reshape(len(ids), -1)
+    pairs = np.frombuffer(cells, np.uint8)
+    cells = np.stack([pairs >> 4, pairs & 15], axis=1).reshape(vectors.shape)
+    edges = (np.frombuffer(side, np.int64).reshape(_CELLS, -1) for side in (low, high))
+    corners = np.hstack([np.take_along_axis(edge, cells, axis=0) for edge in edges])
+    queries = _matrix(queries, vectors.shape[1])
+    for query_id, query, bounds in zip(query_ids.to_pylist(), queries, score_bounds(queries, corners)):
+        best, scores, _ = read_until_certain(query, vectors, *bounds, np.flatnonzero(ids == query_id), k)
+        yield from ((query_id, vec_id, score) for vec_id, score in zip(ids[best], scores))
 
 
 def score_bounds(queries: np.ndarray, corners: np.ndarray):
@@ -126,7 +129,8 @@ def score_bounds(queries: np.ndarray, corners: np.ndarray):
     corners = corners.T.astype(float if exact_as_floats else object)
     step = max(1, _BOUNDS // corners.shape[1])
     for start in range(0, len(queries), step):
-        rising, falling = (side(queries[start : start + step], 0).astype(corners.dtype) for side in (np.maximum, np.minimum))
+        some = queries[start : start + step].astype(corners.dtype)
+        rising, falling = np.maximum(some, 0), np.minimum(some, 0)
         yield from zip(np.hstack([rising, falling]) @ corners, np.hstack([falling, rising]) @ corners)
 
 

@@ -157,7 +157,10 @@ def _locate(text: Column, pattern: str, kind: str) -> Column:
             found,
             ends,
             lambda value, end: F.struct(
-                F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
+                F.lit(kind).alias("kind"),
+                (end - F.length(value)).alias("start"),
+                end.alias("end"),
+                value.alias("value"),
             ),
         )
 
@@ -173,12 +176,13 @@ def _placeholder(span: Column, width: Column) -> Column:
 
 
 def _rewrite(text: Column, spans: Column, replacement: Callable[[Column, Column], Column]) -> Column:
-    """A text with its spans, one at least, replaced; ``replacement`` also gets the width that no earlier span covers."""
+    """A text with one or more spans replaced; ``replacement`` also gets the width that no earlier span covers."""
 
     def rewritten(wide: Column, ordered: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # In UTF-32 a code point is found without counting from the start of the text.
-            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
+            part = wide.substr(4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
         def up_to_end_of(item: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))

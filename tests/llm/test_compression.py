@@ -30,7 +30,7 @@ def test_held_out_labels_affect_no_score(spark, tiny_dir, tmp_path):
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
     labels = spark.read.parquet(f"{tiny_dir}/labels.parquet").withColumn("quality", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    first, second = (queries.with_quality(docs, str(folder)).select("doc_id", "score") for folder in (tiny_dir, tmp_path))
+    first, second = (queries.with_quality(docs, str(at)).select("doc_id", "score") for at in (tiny_dir, tmp_path))
     assert dict(first.collect()) == dict(second.collect())
 
 

@@ -74,10 +74,11 @@ def test_token_counts_are_exact_for_every_row(scored):
     tokens = [(doc_id, [*words_of(lowered(text)), None]) for doc_id, text in ROWS]
     counts = Counter(token for doc_id, own in tokens if doc_id and doc_id % 5 for token in own)
     mass = counts.total() + len(counts) + 1
-    expected = Counter(
-        (doc_id, len(own), sum(t in counts for t in own), round(sum(math.log10((counts[t] + 1) / mass) for t in own), 5))
-        for doc_id, own in tokens
-    )
+
+    def unigram_score(own):
+        return round(sum(math.log10((counts[token] + 1) / mass) for token in own), 5)
+
+    expected = Counter((at, len(own), sum(token in counts for token in own), unigram_score(own)) for at, own in tokens)
     assert Counter((row.doc_id, row.n_tokens, row.n_known, round(row.unigram_score, 5)) for row in scored) == expected
     assert {row.train_tokens for row in scored} == {counts.total()}
     assert all(-math.inf < row.score < 0 for row in scored)

@@ -68,7 +68,8 @@ def all_segmentations(text):
 def test_counts_follow_the_tokenizers_rules_for_ties_and_unknown_characters(spark, small_model):
     rows, tokenizer = random_rows(3000, 25) + ODD_ROWS, SentencePieceProcessor(small_model)
     counted = token_counts.count_tokens(table(spark, rows), small_model).select("doc_id", "n_tokens")
-    assert Counter(map(tuple, counted.collect())) == Counter((at, len(tokenizer.encode(text or ""))) for at, text in rows)
+    expected = Counter((at, len(tokenizer.encode(text or ""))) for at, text in rows)
+    assert Counter(map(tuple, counted.collect())) == expected
 
 
 def test_counts_of_whole_documents_under_a_public_vocabulary(spark, public, documents):
@@ -142,7 +143,8 @@ def test_whole_documents_decode_again_and_do_not_depend_on_partitioning(spark, p
 def test_decoding_matches_the_tokenizer(spark, public):
     draw = random.Random(0)
     lists = [draw.choices([0, 1, 2, 35, 198, 172, 259, 28705, 261, 262, 20000, 31999], k=at % 6) for at in range(1500)]
-    rows = runtime.small_table(spark, list(enumerate([*lists, None, [261, None], [-1], [32000]])), "at int, ids array<int>")
+    invalid = [None, [261, None], [-1], [32000]]
+    rows = runtime.small_table(spark, list(enumerate(lists + invalid)), "at int, ids array<int>")
     texts = [row[0] for row in rows.orderBy("at").select(segmentations.decode(spark, F.col("ids"))).collect()]
     assert texts == [public.decode(ids) if ids else "" for ids in lists] + [None] * 4
 
