@@ -10,6 +10,10 @@ from typing import Any
 from clickloom.functions import scalars, sequences, sql, vectors
 
 COMBINERS = ("sum", "mean", "max", None)
+# Keeps the mean of an empty list at 0 instead of null.
+MEAN_EPSILON = 1e-8
+# Stands for the maximum of an empty list.
+EMPTY_MAXIMUM = -1e9
 
 
 @dataclass(frozen=True)
@@ -161,6 +165,11 @@ def of_kind(features: Sequence[Feature], kind: type) -> list:
     return [feature for feature in features if isinstance(feature, kind)]
 
 
+def fields_of(features: Sequence[Feature]) -> list[Embedded]:
+    """The features that give one vector per row: categories, then pooled lists."""
+    return [*of_kind(features, Category), *(listed for listed in of_kind(features, CategoryList) if listed.combiner)]
+
+
 def table_dims(features: Sequence[Feature]) -> dict[str, int]:
     """The embedding length of every table that the features use."""
     return {feature.table: feature.dim for feature in of_kind(features, Embedded)}

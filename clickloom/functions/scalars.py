@@ -45,12 +45,10 @@ def uniform(seed: int, *keys: str) -> str:
 
 
 def min_max(value: str, low: float, high: float, target: tuple[float, float] = (0.0, 1.0)) -> str:
-    """Map ``low..high`` onto ``target``; a constant column lands on the lower end."""
+    """Map ``low..high`` onto ``target``; an empty range counts as 1 wide, so a constant lands on the lower end."""
     start, end = target
-    if low == high:
-        return sql.number(start)
     # Halving is exact and keeps the span finite even between the largest doubles.
-    share = f"(({value} * 0.5D - {sql.number(low / 2)}) / {sql.number(high / 2 - low / 2)})"
+    share = f"(({value} * 0.5D - {sql.number(low / 2)}) / {sql.number(high / 2 - low / 2 or 0.5)})"
     if target == (0.0, 1.0):
         return share
     return f"({share} * {sql.number(end - start)} + {sql.number(start)})"

@@ -6,11 +6,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, asdict, dataclass, field
 from typing import Any
 
+import numpy as np
+
 from clickloom import features as declarations
 from clickloom.features import Feature
-from clickloom.networks import derivatives as d
-from clickloom.networks import multitask, sequential, tabular
-from clickloom.networks.derivatives import Array
+from clickloom.networks import gradients, multitask, sequential, tabular
+from clickloom.networks.arrays import Array, sigmoid
 from clickloom.networks.inputs import Inputs
 from clickloom.networks.layers import ACTIVATIONS, Net
 
@@ -60,10 +61,12 @@ FAMILIES = {
     "attention_pooling": sequential.attention_pooling,
     "transformer": sequential.transformer,
     "interest_evolution": sequential.interest_evolution,
+    "session_interests": sequential.session_interests,
+    "generated_fields": tabular.generated_fields,
 }
 
-# Keeps the log loss of a probability finite in single precision.
-_PROBABILITY_MARGIN = 1e-6
+# Keeps the log loss of a probability finite.
+_PROBABILITY_MARGIN = 1e-15
 
 
 @dataclass(frozen=True)
@@ -99,8 +102,6 @@ class Model:
         options: Keyword arguments of the family's function, such as ``hidden``.
         scope: The prefix of the model's layer names, by default the family.
         activation: The activation of hidden layers.
-        dropout: The share of hidden units that training drops.
-        batch_norm: Whether hidden layers are normalised before their activation.
         linear_layer: The layer that weighs dense values in the linear term.
         scale_layer: A saved layer that dense values pass through first.
     """
@@ -112,8 +113,6 @@ class Model:
     options: Mapping[str, Any] = field(default_factory=dict)
     scope: str = ""
     activation: str = "relu"
-    dropout: float = 0.0
-    batch_norm: bool = False
     linear_layer: str = "wide/linear"
     scale_layer: str | None = None
 
@@ -123,8 +122,8 @@ class Model:
         object.__setattr__(self, "scope", self.scope or self.family)
         if self.family not in FAMILIES:
             raise ValueError(f"unknown model family {self.family!r}; choose from {sorted(FAMILIES)}")
-        if self.activation not in ACTIVATIONS or not 0 <= self.dropout < 1:
-            raise ValueError(f"activation must be one of {sorted(ACTIVATIONS)} and dropout lie in [0, 1)")
+        if self.activation not in ACTIVATIONS:
+            raise ValueError(f"activation must be one of {sorted(ACTIVATIONS)}")
         if not self.features:
             raise ValueError("a model needs features")
         names = {task.name for task in self.tasks}
@@ -135,9 +134,14 @@ class Model:
         if self.family == "esmm" and [task.kind for task in self.tasks] != [BINARY, BINARY]:
             raise ValueError("esmm needs exactly two binary tasks")
 
-    def net(self, layers: dict, create=None, noise=None) -> Net:
+    @property
+    def has_linear_term(self) -> bool:
+        """Whether per-value weights and a linear layer over the dense values add to the logit."""
+        return self.family in _WITH_LINEAR_TERM
+
+    def net(self, layers: dict, create=None) -> Net:
         """The given layers under this model's names; see ``Net``."""
-        return Net(layers, self.scope, self.activation, self.dropout, self.batch_norm, create, noise)
+        return Net(layers, self.scope, self.activation, create)
 
     def forward(self, net: Net, x: Inputs) -> dict[str, Any]:
         """All outputs for a batch."""
@@ -145,15 +149,15 @@ class Model:
             x.numbers = net.dense(self.scale_layer, x.numbers, x.numbers.shape[1])
         outputs = FAMILIES[self.family](net, x, **self._task_options(), **self.options)
 
-        if self.family in _WITH_LINEAR_TERM:
+        if self.has_linear_term:
             wide = x.linear_sum(outputs.get("factors"))
             if x.linear_numbers.shape[1]:
-                wide = wide + net.score(self.linear_layer, x.linear_numbers)
+                wide = wide + net.score(self.linear_layer, x.linear_numbers, start=0.0)
             outputs.update(wide_logit=wide, logit=wide + outputs["logit"])
         for task in self.tasks:
             if task.output("logit") in outputs:
                 logit = outputs[task.output("logit")] = outputs[task.output("logit")] + task.offset
-                outputs[task.output("pred")] = d.sigmoid(logit) if task.kind == BINARY else logit
+                outputs[task.output("pred")] = sigmoid(logit) if task.kind == BINARY else logit
         return outputs
 
     def _task_options(self) -> dict[str, Any]:
@@ -162,19 +166,21 @@ class Model:
             return {"tasks": [task.name for task in self.tasks]}
         return {"binary": self.tasks[0].kind == BINARY} if self.family == "region_mixture" else {}
 
-    def losses(self, outputs: Mapping[str, Any], labels: Sequence[Array]) -> Array:
-        """Each example's loss, summed over the tasks: log loss or squared error."""
-        total = outputs.get("extra_loss", 0.0)
+    def gradient(self, net: Net, x: Inputs, labels: Sequence[Array], weights: Array) -> tuple[float, gradients.Slopes]:
+        """A batch's weighted loss, summed over examples and tasks, and its slopes: log loss or squared error."""
+        outputs, total, errors = self.forward(net, x), 0.0, []
         for task, label in zip(self.tasks, labels):
-            logit, pred = outputs.get(task.output("logit")), outputs[task.output("pred")]
-            if task.kind == REGRESSION:
-                loss = (pred - label) ** 2
-            elif logit is not None:
-                loss = d.softplus(logit) - logit * label
-            else:
-                loss = 0 - d.log(pred * (2 * label - 1) + (1 - label + _PROBABILITY_MARGIN))
-            total = total + loss * task.loss_weight
-        return total
+            loss, error = _loss_and_slope(task, outputs, label)
+            total += task.loss_weight * weights @ loss
+            errors.append(task.loss_weight * weights * error)
+        slopes = gradients.Slopes(net, x, outputs)
+        gradients.TRAINABLE[self.family](slopes, *errors, **self._task_options(), **self.options)
+        if self.has_linear_term:
+            gradients.linear_term(slopes, *errors, self.linear_layer)
+        for place, feature in enumerate(x.declared):
+            if feature.name in x.lists:
+                slopes.lists[feature.name] += x.lists[feature.name].shares(feature) * slopes.rows[:, place, None]
+        return total, slopes
 
     def to_json(self) -> dict[str, Any]:
         """The description as plain data, to be saved with the weights."""
@@ -185,3 +191,14 @@ class Model:
         """The model that ``to_json`` described."""
         features = [declarations.from_json(feature) for feature in saved["features"]]
         return cls(**{**saved, "features": features, "tasks": [Task(**task) for task in saved["tasks"]]})
+
+
+def _loss_and_slope(task: Task, outputs: Mapping[str, Any], label: Array) -> tuple[Array, Array]:
+    """Each example's loss, and its derivative by the task's logit or, without one, by its prediction."""
+    logit, pred = outputs.get(task.output("logit")), outputs[task.output("pred")]
+    if task.kind == REGRESSION:
+        return (pred - label) ** 2, 2 * (pred - label)
+    if logit is not None:
+        return np.logaddexp(logit, 0) - logit * label, pred - label
+    likelihood = pred * (2 * label - 1) + (1 - label) + _PROBABILITY_MARGIN
+    return -np.log(likelihood), (1 - 2 * label) / likelihood

@@ -1,5 +1,5 @@
 """The formulas of the model families, as evaluated on one Arrow batch inside a Spark task.
 
-Each family is one short function from looked-up inputs to named outputs. The same function scores,
-trains and tells which layers a saved model must have.
+Each family is one short function from looked-up inputs to named outputs, which also tells which
+layers a saved model must have. The families that can be trained have a second one in ``gradients``.
 """

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import cache, cached_property
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -32,27 +32,27 @@ def to_lists(values: np.ndarray, mask: np.ndarray | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), to_lists(entries))
 
 
-@cache
-def _recycle_temporaries() -> None:
-    """Once a process has freed one large array, glibc reuses the memory of smaller ones instead of remapping it."""
-    np.empty(31 << 20, np.uint8)
-
-
 class Vectors:
     """The embedding rows that one task holds. Position -1 stands for an absent token.
 
-    The index is built on first use, so a broadcast copy builds it once per Python worker.
+    The index is built on first use, so a broadcast copy builds it once per Python worker. Rows of other
+    tables can be put ``beside`` such a copy without indexing it again.
     """
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, beside: Vectors | None = None):
+        self._own, self._beside = table, beside
+        if beside is not None:
+            table = pa.concat_tables([beside.table, table.select(beside.table.column_names).cast(beside.table.schema)])
         self.table = table
 
     @cached_property
     def _tables(self) -> dict[str, tuple[pd.Index, np.ndarray]]:
-        names = self.table["table_name"].combine_chunks().dictionary_encode()
-        tokens, owners = self.table["token"].to_numpy(), names.indices.to_numpy()
+        names = self._own["table_name"].combine_chunks().dictionary_encode()
+        tokens, owners = self._own["token"].to_numpy(), names.indices.to_numpy()
         places = {name: np.flatnonzero(owners == code) for code, name in enumerate(names.dictionary.to_pylist())}
-        return {name: (pd.Index(tokens[own]), np.append(own, -1)) for name, own in places.items()}
+        first = len(self.table) - len(self._own)
+        own = {name: (pd.Index(tokens[rows]), np.append(first + rows, -1)) for name, rows in places.items()}
+        return own if self._beside is None else self._beside._tables | own
 
     def find(self, table_name: str, tokens: pa.Array) -> np.ndarray:
         """The position of each token's row."""
@@ -63,11 +63,11 @@ class Vectors:
         found = positions[index.get_indexer(distinct.dictionary.to_numpy(zero_copy_only=False))]
         return found[distinct.indices.to_numpy()]
 
-    def matrix(self, column: str, width: int, dtype: type, positions: np.ndarray) -> np.ndarray:
-        """A row of zeros, then the rows of a list column at ``positions``, all padded to ``width``."""
-        lists = self.table[column].take(positions)
+    def matrix(self, width: int, positions: np.ndarray) -> np.ndarray:
+        """A row of zeros, then the ``weights`` at ``positions``, all padded to ``width``."""
+        lists = self.table["weights"].take(positions)
         sizes = np.append(0, pc.list_value_length(lists).to_numpy())
-        matrix = np.zeros((len(sizes), width), dtype)
+        matrix = np.zeros((len(sizes), width))
         matrix[np.arange(width) < sizes[:, None]] = pc.list_flatten(lists).to_numpy()
         return matrix
 
@@ -76,11 +76,10 @@ class Examples:
     """Encoded examples as arrays, their tokens numbered from 1 in the order of the rows ``used``.
 
     Id 0 is kept for padding and absent tokens. ``ids`` starts with one such 0, then lists the
-    categories row by row, then the entries of each list feature.
+    categories row by row, then the entries of each list feature. ``stored`` holds each id's row.
     """
 
     def __init__(self, rows: pa.Table, features: Sequence[Feature], vectors: Vectors):
-        _recycle_temporaries()
         self.features, self.size = features, rows.num_rows
         columns = {feature.name: rows[input_name(feature)].combine_chunks() for feature in features}
         singles = [vectors.find(feature.table, columns[feature.name]) for feature in of_kind(features, Category)]
@@ -97,6 +96,7 @@ class Examples:
             self.longest = np.maximum(self.longest, sizes)
         self.ids, positions = pd.factorize(np.concatenate(found))
         self.used = positions[1:]
+        self.stored = vectors.matrix(row_width(features), self.used)
 
         numbers = [
             np.reshape(columns[feature.name].flatten() if feature.width > 1 else columns[feature.name], (self.size, -1))
@@ -104,16 +104,15 @@ class Examples:
         ]
         self.numbers = np.hstack([np.empty((self.size, 0)), *numbers])
 
-    def inputs(self, chosen: np.ndarray, fetch: Callable, dtype: type) -> Inputs:
-        """The model input of some examples; ``fetch`` turns an array of ids into their rows."""
+    def inputs(self, chosen: np.ndarray) -> tuple[Inputs, list[np.ndarray]]:
+        """The model input of some examples, and the ids behind its categories and behind each of its lists."""
+        ids = [self.ids[1 + chosen[:, None] * self._fields + np.arange(self._fields)]]
         slots, lists = np.arange(self.longest[chosen].max()), {}
         for name, (base, starts, sizes, weights) in self._lists.items():
             mask, entries = slots < sizes[chosen, None], starts[chosen, None] + slots
-            if weights is not None:
-                weights = weights[np.where(mask, entries, -1)].astype(dtype)
-            lists[name] = Slots(fetch(self.ids[(base + entries) * mask]), mask, weights)
-        singles = fetch(self.ids[1 + chosen[:, None] * self._fields + np.arange(self._fields)])
-        return Inputs(self.features, singles, lists, self.numbers[chosen].astype(dtype))
+            ids.append(self.ids[(base + entries) * mask])
+            lists[name] = Slots(self.stored[ids[-1]], mask, None if weights is None else weights[entries * mask])
+        return Inputs(self.features, self.stored[ids[0]], lists, self.numbers[chosen]), ids
 
 
 def chunks(examples: Examples) -> Iterator[np.ndarray]:

@@ -8,9 +8,8 @@ from functools import cached_property
 
 import numpy as np
 
-from clickloom.features import Category, CategoryList, Dense, Embedded, Feature, of_kind
-from clickloom.networks import derivatives as d
-from clickloom.networks.derivatives import Array
+from clickloom.features import EMPTY_MAXIMUM, MEAN_EPSILON, CategoryList, Dense, Feature, fields_of, of_kind
+from clickloom.networks.arrays import Array, concat, softmax
 
 
 @dataclass
@@ -18,44 +17,51 @@ class Slots:
     """A padded list feature: per slot the stored row ``[linear weight, *embedding]``."""
 
     rows: Array
-    mask: np.ndarray
-    weights: np.ndarray | None
+    mask: Array
+    weights: Array | None
 
-    def pooled(self, feature: CategoryList) -> Array:
-        """One row per example, of shape (examples, 1, width); zeros for an empty list."""
-        mask = self.mask.astype(d.plain(self.rows).dtype)
-        rows = self.rows
+    def shares(self, feature: CategoryList) -> Array:
+        """The factor with which each number of each slot enters the pooled row."""
+        used = self.mask[..., None]
+        shares = used.astype(float)
         if self.weights is not None:
-            rows = rows * (d.softmax(self.weights, self.mask) if feature.normalize else self.weights)[..., None]
+            shares *= (softmax(self.weights, self.mask) if feature.normalize else self.weights)[..., None]
+        if feature.combiner == "max":
+            peaks = np.where(used, self.rows * shares, -np.inf).argmax(1, keepdims=True)
+            return shares * (np.arange(used.shape[1])[:, None] == peaks)
+        return shares / (used.sum(1, keepdims=True) + MEAN_EPSILON) if feature.combiner == "mean" else shares
+
+    def pooled(self, feature: CategoryList) -> Array:
+        """One row per example, of shape (examples, 1, width)."""
+        pooled = (self.rows * self.shares(feature)).sum(1, keepdims=True)
         if feature.combiner == "max":
-            return d.largest(rows + (mask[..., None] - 1) * 1e9, 1, 1) * mask[:, :1, None]
-        if feature.combiner == "mean":
-            mask /= np.maximum(mask.sum(1, keepdims=True), 1)
-        return d.matmul(mask[:, None, :], rows)
+            pooled[~self.mask.any(1)] = EMPTY_MAXIMUM
+        return pooled
 
 
 class Inputs:
-    """The *fields* (categories, then pooled lists), unpooled lists and numbers of a batch."""
-
-    def __init__(self, features: Sequence[Feature], singles: Array, lists: dict[str, Slots], numbers: np.ndarray):
-        pooled = [feature for feature in of_kind(features, CategoryList) if feature.combiner]
-        self._features = {feature.name: feature for feature in features}
-        self._fields: list[Embedded] = [*of_kind(features, Category), *pooled]
-        self._rows = d.concat([singles, *(lists[feature.name].pooled(feature) for feature in pooled)], 1)
-        self._deep = [place for place, field in enumerate(self._fields) if field.deep]
-        self._columns = [feature for feature in of_kind(features, Dense) for _ in range(feature.width)]
+    """The *fields* (categories, then pooled lists), unpooled lists and numbers of a batch.
+
+    ``rows`` holds each field's ``[linear weight, *embedding]``, and ``deep`` the places of the fields
+    that enter interactions and networks.
+    """
+
+    def __init__(self, features: Sequence[Feature], singles: Array, lists: dict[str, Slots], numbers: Array):
+        self.declared = fields_of(features)
+        pooled = [lists[field.name].pooled(field) for field in self.declared if field.name in lists]
+        self.rows = concat([singles, *pooled], 1)
+        self.deep = np.flatnonzero([field.deep for field in self.declared])
+        self.is_linear = np.array([field.linear for field in self.declared], bool)
         self.lists, self.numbers, self.size = lists, numbers, len(numbers)
-
-    @property
-    def has_linear_fields(self) -> bool:
-        """Whether any field enters the linear term."""
-        return any(field.linear for field in self._fields)
+        self.dims = {feature.name: feature.dim for feature in features if not isinstance(feature, Dense)}
+        self._columns = [feature for feature in of_kind(features, Dense) for _ in range(feature.width)]
 
     def linear_sum(self, factors: Array | None = None) -> Array:
         """The summed weights of the linear term's fields; ``factors`` scale those that are deep fields too."""
-        weights = self._rows[:, :, 0] * np.array([field.linear for field in self._fields], bool)
-        total = weights.sum(1)
-        return total if factors is None else total + (weights[:, self._deep] * (factors - 1)).sum(1)
+        weights = self.rows[:, :, 0] * self.is_linear
+        if factors is not None:
+            weights[:, self.deep] *= factors
+        return weights.sum(1)
 
     @cached_property
     def linear_numbers(self) -> Array:
@@ -70,44 +76,50 @@ class Inputs:
     @cached_property
     def fields(self) -> Array:
         """The embeddings of the deep part: (examples, fields, length)."""
-        dims = {self._fields[place].dim for place in self._deep}
+        dims = {self.declared[place].dim for place in self.deep}
         if len(dims) != 1:
             raise ValueError("this model needs categorical features, all with embeddings of one length")
-        chosen = slice(None) if len(self._deep) == len(self._fields) else self._deep
-        return self._rows[:, chosen, 1 : 1 + dims.pop()]
+        chosen = slice(None) if len(self.deep) == len(self.declared) else self.deep
+        return self.rows[:, chosen, 1 : 1 + dims.pop()]
+
+    def cells(self, names: Sequence[str] | None = None) -> list[int]:
+        """Where the embeddings of the named fields, by default the deep ones, lie in an example's ``rows``."""
+        known = [field.name for field in self.declared]
+        places = self.deep if names is None else map(known.index, names)
+        return [place * self.rows.shape[2] + 1 + k for place in places for k in range(self.declared[place].dim)]
+
+    def vector(self, names: Sequence[str] | None = None) -> Array:
+        """The embeddings of the named fields end to end; their lengths may differ."""
+        return self.rows.reshape(self.size, -1)[:, self.cells(names)]
 
     @cached_property
     def flat(self) -> Array:
-        """The embeddings of the deep part end to end; their lengths may differ."""
-        _, fields, width = self._rows.shape
-        columns = [place * width + 1 + k for place in self._deep for k in range(self._fields[place].dim)]
-        return self._rows.reshape(self.size, fields * width)[:, columns]
+        """The embeddings of the deep part end to end."""
+        return self.vector()
 
     @cached_property
     def joined(self) -> Array:
         """The usual input of a network: all embeddings, then the dense values."""
         if not self.flat.shape[1] + self.dense.shape[1]:
             raise ValueError("the deep part of the model has no features")
-        return d.concat([self.flat, self.dense])
+        return concat([self.flat, self.dense])
 
-    def groups(self, names: Sequence[str] | None = None) -> list[Array]:
-        """``fields`` split by group, in order of first mention; only the named groups if given."""
+    def members(self, groups: Sequence[str] | None = None) -> list[list[int]]:
+        """The places in ``fields`` by group, in order of first mention; only the named groups if given."""
         members: dict[str, list[int]] = {}
-        for index, place in enumerate(self._deep):
-            members.setdefault(self._fields[place].group, []).append(index)
-        chosen = [indices for group, indices in members.items() if names is None or group in names]
-        return [self.fields if len(members) == 1 else self.fields[:, indices] for indices in chosen]
+        for index, place in enumerate(self.deep):
+            members.setdefault(self.declared[place].group, []).append(index)
+        return [indices for group, indices in members.items() if groups is None or group in groups]
 
-    def vector(self, names: Sequence[str]) -> Array:
-        """The embeddings of the named fields, end to end."""
-        fields = [self._features[name] for name in names]
-        return d.concat([self._rows[:, self._fields.index(field), 1 : 1 + field.dim] for field in fields])
+    def groups(self, names: Sequence[str] | None = None) -> list[Array]:
+        """``fields`` split as in ``members``."""
+        return [self.fields if len(own) == len(self.deep) else self.fields[:, own] for own in self.members(names)]
 
-    def sequence(self, names: Sequence[str]) -> tuple[Array, np.ndarray]:
+    def sequence(self, names: Sequence[str]) -> tuple[Array, Array]:
         """The embeddings of parallel lists, end to end per slot, and the first list's mask."""
-        parts = [self.lists[name].rows[:, :, 1 : 1 + self._features[name].dim] for name in names]
-        return d.concat(parts), self.lists[names[0]].mask
+        parts = [self.lists[name].rows[:, :, 1 : 1 + self.dims[name]] for name in names]
+        return concat(parts), self.lists[names[0]].mask
 
-    def column(self, name: str) -> np.ndarray:
+    def column(self, name: str) -> Array:
         """The values of one dense feature: (examples, width)."""
-        return d.plain(self.numbers)[:, [feature.name == name for feature in self._columns]]
+        return self.numbers[:, [feature.name == name for feature in self._columns]]

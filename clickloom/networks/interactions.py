@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from clickloom.networks import derivatives as d
-from clickloom.networks.derivatives import Array
+from clickloom.networks.arrays import Array, concat, relu, softmax
 from clickloom.networks.layers import Net
 
 # In a very long list only so many entries attend at a time, which keeps the memory of scoring linear.
@@ -34,20 +33,19 @@ def pair_indices(fields: int) -> tuple[np.ndarray, np.ndarray]:
 
 def bi_interaction(v: Array) -> Array:
     """The sum of all pairs' element-wise products, in time linear in the fields."""
-    total = v.sum(1)
-    return (total * total - (v * v).sum(1)) * 0.5
+    return (v[:, 1:] * v[:, :-1].cumsum(1)).sum(1)
 
 
 def pair_products(v: Array) -> Array:
     """Each pair's element-wise product."""
     left, right = pair_indices(v.shape[1])
-    return d.take(v, left) * d.take(v, right)
+    return v[:, left] * v[:, right]
 
 
 def inner_products(v: Array) -> Array:
     """Each pair's dot product."""
     left, right = pair_indices(v.shape[1])
-    return flatten(d.matmul(v, v.swapaxes(1, 2)))[:, left * v.shape[1] + right]
+    return flatten(v @ v.mT)[:, left * v.shape[1] + right]
 
 
 def bilinear(net: Net, name: str, v: Array, sharing: str = "pair", symmetric: bool = False) -> Array:
@@ -57,10 +55,10 @@ def bilinear(net: Net, name: str, v: Array, sharing: str = "pair", symmetric: bo
     left, right = pair_indices(fields)
     owner = {"all": np.zeros_like(left), "field": left, "pair": np.arange(len(left))}[sharing]
     stored = net.kernel(name, int(owner[-1]) + 1, dim * dim)
-    matrices = (stored if sharing == "pair" else d.take(stored, owner)).reshape(-1, dim, dim)
+    matrices = stored[owner].reshape(-1, dim, dim)
     if symmetric:
         matrices = matrices + matrices.swapaxes(1, 2)
-    return d.matmul(d.take(v, left).swapaxes(0, 1), matrices).swapaxes(0, 1) * d.take(v, right)
+    return (v[:, left].swapaxes(0, 1) @ matrices).swapaxes(0, 1) * v[:, right]
 
 
 def outer_products(net: Net, name: str, v: Array, kernel: str) -> Array:
@@ -78,7 +76,7 @@ def cross(net: Net, name: str, start: Array, u: Array, form: str) -> Array:
     width = start.shape[1]
     if form == "matrix":
         return start * net.dense(name, u, width) + u
-    return d.matmul(u, net.kernel(name, width, 1)) * start + net.bias(name, width) + u
+    return (u @ net.kernel(name, width, 1)) * start + net.bias(name, width) + u
 
 
 def mix(experts: Sequence[Array], gate: Array) -> Array:
@@ -88,37 +86,16 @@ def mix(experts: Sequence[Array], gate: Array) -> Array:
     return sum(expert * gate[:, index : index + 1] for index, expert in enumerate(experts))
 
 
-def _similarities(net: Net, pattern: str, query: Array, key: Array, kind: str) -> Array:
-    """Every query against every key: by ``dot`` product, ``scaled``, ``cosine``, ``normed`` or ``additive``."""
-    check_choice("similarity", kind, "dot", "scaled", "cosine", "normed", "additive")
-    size = query.shape[3]
-    if kind == "additive":
-        summed = query[:, :, :, None] + key[:, :, None] + net.bias(pattern.format("shift"), size)
-        return net.score(pattern.format("similarity"), d.tanh(summed))
-    if kind == "cosine":
-        query, key = (x * ((x * x).sum(3, keepdims=True) + 1e-12) ** -0.5 for x in (query, key))
-    if kind == "normed":
-        query, key = d.standardize(query, 3, 1e-9), d.standardize(key, 3, 1e-9)
-    return d.matmul(query * {"dot": 1, "cosine": 20}.get(kind, size**-0.5), key.swapaxes(2, 3))
-
-
-def self_attention(net: Net, pattern: str, v: Array, heads: int, size: int, similarity: str, mask=None) -> Array:
-    """Multi-head attention among the entries of axis 1; ``pattern`` names the three projections.
-
-    ``mask[example, receiver, sender]`` says who may attend to whom.
-    """
+def self_attention(net: Net, pattern: str, v: Array, heads: int, size: int, scaled: bool, mask=None) -> Array:
+    """Multi-head attention among the entries of axis 1 that ``mask`` shows; ``pattern`` names the projections."""
     examples, entries, _ = v.shape
     query, key, value = (
         net.dense(pattern.format(role), v, heads * size).reshape(examples, entries, heads, size).swapaxes(1, 2)
         for role in ("query", "key", "value")
     )
-    visible = np.broadcast_to(True if mask is None else mask, (examples, entries, entries))
-
-    def received_by(span: slice) -> Array:
-        scores = _similarities(net, pattern, query[:, :, span], key, similarity)
-        return d.matmul(d.softmax(scores, None if mask is None else visible[:, None, span]), value)
-
-    received = d.concat([received_by(slice(start, start + _RECEIVERS)) for start in range(0, entries, _RECEIVERS)], 2)
+    query, visible = query * (size**-0.5 if scaled else 1), None if mask is None else mask[:, None, None]
+    spans = (slice(start, start + _RECEIVERS) for start in range(0, entries, _RECEIVERS))
+    received = concat([softmax(query[:, :, span] @ key.mT, visible) @ value for span in spans], 2)
     return received.swapaxes(1, 2).reshape(examples, entries, heads * size)
 
 
@@ -127,8 +104,8 @@ def convolve(net: Net, name: str, x: Array, width: int, channels: int) -> Array:
     examples, components, positions, _ = x.shape
     seen = (np.arange(positions)[:, None] + np.arange(width) - (width - 1) // 2).ravel()
     inside = (seen >= 0) & (seen < positions)
-    windows = d.take(x, seen * inside) * inside[:, None]
-    return d.tanh(net.dense(name, windows.reshape(examples, components, positions, -1), channels))
+    windows = x.take(seen * inside, 2) * inside[:, None]
+    return np.tanh(net.dense(name, windows.reshape(examples, components, positions, -1), channels))
 
 
 def bridge(net: Net, name: str, x: Array, h: Array, kind: str) -> Array:
@@ -136,10 +113,10 @@ def bridge(net: Net, name: str, x: Array, h: Array, kind: str) -> Array:
     check_choice("bridge", kind, "add", "multiply", "concatenate", "attend")
     width = x.shape[1]
     if kind == "concatenate":
-        return d.relu(net.dense(name, d.concat([x, h]), width))
+        return relu(net.dense(name, concat([x, h]), width))
     if kind == "attend":
         x, h = (
-            side * d.softmax(net.dense(f"{name}{label}.1", net.hidden(f"{name}{label}.0", side, width), width))
+            side * softmax(net.dense(f"{name}{label}.1", net.hidden(f"{name}{label}.0", side, width), width))
             for label, side in (("_cross", x), ("_deep", h))
         )
     return x * h if kind == "multiply" else x + h

@@ -1,4 +1,4 @@
-"""Named layers: created on first use for a new model, checked for size in a saved one."""
+"""A model's named layers, checked for size as its formula reads them."""
 
 from __future__ import annotations
 
@@ -8,52 +8,47 @@ from itertools import count, takewhile
 
 import numpy as np
 
-from clickloom.networks import derivatives as d
-from clickloom.networks.derivatives import Array
+from clickloom.networks.arrays import Array, relu, sigmoid, times
 
 # A model's layers, by (layer name, "kernel" or "bias").
 Layers = dict[tuple[str, str], np.ndarray]
 
-_PLAIN_ACTIVATIONS = {"relu": d.relu, "sigmoid": d.sigmoid, "tanh": d.tanh, "linear": lambda x: x}
-ACTIVATIONS = (*_PLAIN_ACTIVATIONS, "prelu", "dice")
-# The share of a minibatch's statistics in the running ones that scoring uses.
-_RECENT_SHARE = 0.1
+ACTIVATIONS = {"relu": relu, "sigmoid": sigmoid, "tanh": np.tanh, "linear": lambda x: x}
 
 
 @dataclass
 class Net:
     """A model's layers as its formula sees them.
 
-    A name without a slash belongs to the model's own ``scope``. With ``create``, a random
-    generator, absent layers are initialised; without it they are an error. ``noise`` is given
-    during training only, and drives dropout and batch statistics.
+    A name without a slash belongs to the model's own ``scope``. An absent layer is an error, unless
+    ``create``, a random generator, is given to draw a new model. ``stacks`` keeps the input and each
+    level's output of every stack that was applied.
     """
 
-    layers: dict
+    layers: Layers
     scope: str
     activation: str = "relu"
-    dropout: float = 0.0
-    batch_norm: bool = False
     create: np.random.Generator | None = None
-    noise: np.random.Generator | None = None
-    used: dict = field(default_factory=dict)
+    used: Layers = field(default_factory=dict)
+    stacks: dict[str, list[Array]] = field(default_factory=dict)
 
-    def _key(self, name: str, part: str) -> tuple[str, str]:
+    def key(self, name: str, part: str) -> tuple[str, str]:
+        """Where a layer's kernel or bias stands in ``layers``."""
         return (name if "/" in name else f"{self.scope}/{name}", part)
 
-    def _array(self, name: str, part: str, shape: tuple[int, ...], fill: float | np.ndarray | None) -> Array:
-        key = self._key(name, part)
+    def _array(self, name: str, part: str, shape: tuple[int, ...], fill: float | None) -> Array:
+        key = self.key(name, part)
         if key not in self.layers:
             if self.create is None:
                 raise ValueError(f"the model lacks layer {key[0]}")
-            spread = (2 / sum(shape)) ** 0.5
+            spread = (2 / shape[0]) ** 0.5
             self.layers[key] = self.create.normal(0, spread, shape) if fill is None else np.full(shape, fill, float)
         found = self.used[key] = self.layers[key]
         if found.shape != shape:
             raise ValueError(f"the {part} of layer {key[0]} has shape {found.shape}, but {shape} is needed")
         return found
 
-    def kernel(self, name: str, rows: int, columns: int, fill: float | np.ndarray | None = None) -> Array:
+    def kernel(self, name: str, rows: int, columns: int, fill: float | None = None) -> Array:
         """A layer's kernel; a new one is random unless ``fill`` is given."""
         return self._array(name, "kernel", (rows, columns), fill)
 
@@ -61,62 +56,29 @@ class Net:
         """A layer's bias."""
         return self._array(name, "bias", (length,), fill)
 
-    def _affine(self, name: str, x: Array, units: int, start: float | None) -> Array:
+    def affine(self, name: str, x: Array, units: int, start: float | None = None) -> Array:
+        """``x · kernel + bias`` with exactly so many outputs. A new layer is random, or gives ``start``."""
         kernel = self.kernel(name, x.shape[-1], units, None if start is None else 0.0)
-        return d.matmul(x, kernel) + self.bias(name, units, start or 0.0)
+        return times(x, kernel) + self.bias(name, units, start or 0.0)
 
     def dense(self, name: str, x: Array, units: int, start: float | None = None) -> Array:
-        """``x · kernel + bias``. A saved layer keeps its number of units; a new one is random, or gives ``start``."""
-        saved = self.layers.get(self._key(name, "kernel"))
-        return self._affine(name, x, units if saved is None else saved.shape[1], start)
+        """As ``affine``, but a saved layer keeps its own number of units."""
+        saved = self.layers.get(self.key(name, "kernel"))
+        return self.affine(name, x, units if saved is None else saved.shape[1], start)
 
     def score(self, name: str, x: Array, start: float | None = None) -> Array:
-        """A dense layer with a single output: one number per vector."""
-        return self._affine(name, x, 1, start).reshape(*x.shape[:-1])
-
-    def rescale(self, name: str, x: Array, gain: float = 1.0) -> Array:
-        """The learned scale and shift of a normalisation; a new one only multiplies by ``gain``."""
-        width = x.shape[-1]
-        return d.matmul(x, self.kernel(name, width, width, np.eye(width) * gain)) + self.bias(name, width)
-
-    def standardized(self, name: str, x: Array, epsilon: float) -> Array:
-        """Each unit at mean 0 and variance 1: by the batch in training, else by the running statistics."""
-        units = x.shape[-1]
-        mean, variance = d.plain(self.bias(f"{name}.mean", units)), d.plain(self.bias(f"{name}.variance", units, 1))
-        if self.noise is None or self.create is not None:
-            return (x - mean) * (variance + epsilon) ** -0.5
-        rows = x.reshape(-1, units)
-        mean += _RECENT_SHARE * (d.plain(rows).mean(0) - mean)
-        variance += _RECENT_SHARE * (d.plain(rows).var(0) - variance)
-        return d.standardize(rows, 0, epsilon).reshape(*x.shape)
-
-    def activate(self, name: str, x: Array, activation: str) -> Array:
-        """An activation; ``prelu`` and ``dice`` learn a slope for values below 0 and below the mean."""
-        if activation in _PLAIN_ACTIVATIONS:
-            return _PLAIN_ACTIVATIONS[activation](x)
-        if activation not in ACTIVATIONS:
-            raise ValueError(f"an activation must be one of {ACTIVATIONS}, not {activation!r}")
-        upper = d.relu(x) if activation == "prelu" else x * d.sigmoid(self.standardized(f"{name}.dice", x, 1e-9))
-        return upper + (x - upper) * self.bias(f"{name}.slope", x.shape[-1])
+        """A layer with a single output: one number per vector."""
+        return self.affine(name, x, 1, start)[..., 0]
 
     def hidden(self, name: str, x: Array, units: int, activation: str | None = None) -> Array:
-        """A dense layer and the given activation or, without one, the model's normalisation, activation and dropout."""
-        y = self.dense(name, x, units)
-        if activation:
-            return self.activate(name, y, activation)
-        if self.batch_norm:
-            gain, shift = self.bias(f"{name}.gain", y.shape[-1], 1), self.bias(f"{name}.shift", y.shape[-1])
-            y = self.standardized(name, y, 1e-3) * gain + shift
-        y = self.activate(name, y, self.activation)
-        if self.dropout and self.noise is not None:
-            kept = self.noise.random(y.shape) >= self.dropout
-            y = y * kept * (1 / (1 - self.dropout))
-        return y
+        """A dense layer and an activation, by default the model's."""
+        return ACTIVATIONS[activation or self.activation](self.dense(name, x, units))
 
     def stack(self, name: str, x: Array, units: Sequence[int], activation: str | None = None) -> Array:
         """The hidden layers ``name.0``, ``name.1``, ... in turn; a saved stack keeps its own depth."""
-        kernels = (self.layers.get(self._key(f"{name}.{level}", "kernel")) for level in count())
+        kernels = (self.layers.get(self.key(f"{name}.{level}", "kernel")) for level in count())
         saved = [kernel.shape[1] for kernel in takewhile(lambda kernel: kernel is not None, kernels)]
+        states = self.stacks[name] = [x]
         for level, size in enumerate(saved or units):
-            x = self.hidden(f"{name}.{level}", x, size, activation)
-        return x
+            states.append(self.hidden(f"{name}.{level}", states[-1], size, activation))
+        return states[-1]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from clickloom.networks import derivatives as d
-from clickloom.networks.derivatives import Array
+from collections.abc import Iterator
+
+from clickloom.networks.arrays import Array, sigmoid, softmax
 from clickloom.networks.inputs import Inputs
 from clickloom.networks.interactions import mix
 from clickloom.networks.layers import Net
@@ -15,7 +16,7 @@ def _tower(net: Net, task: str, h: Array, units) -> Array:
 
 
 def _gate(net: Net, name: str, h: Array, units, experts: int) -> Array:
-    return d.softmax(net.dense(name, net.stack(f"{name}_hidden", h, units), experts))
+    return softmax(net.dense(name, net.stack(f"{name}_hidden", h, units), experts))
 
 
 def shared_bottom(net: Net, x: Inputs, tasks, bottom=(256, 128), tower=(64,)) -> Outputs:
@@ -27,7 +28,7 @@ def shared_bottom(net: Net, x: Inputs, tasks, bottom=(256, 128), tower=(64,)) ->
 def esmm(net: Net, x: Inputs, tasks, tower=HIDDEN) -> Outputs:
     """Entire-space model: the second task's probability is the first's times a conditional one."""
     first, both = tasks
-    chance, conditional = (d.sigmoid(_tower(net, name, x.joined, tower)) for name in (first, "cvr"))
+    chance, conditional = (sigmoid(_tower(net, name, x.joined, tower)) for name in (first, "cvr"))
     return {f"pred_{first}": chance, "pred_cvr": conditional, f"pred_{both}": chance * conditional}
 
 
@@ -43,20 +44,22 @@ def mmoe(net: Net, x: Inputs, tasks, experts=3, expert=(256, 128), tower=(64,),
     return outputs
 
 
-def ple(net: Net, x: Inputs, tasks, levels=2, own=1, common=1, expert=(256,), tower=(64,), gate=()) -> Outputs:
-    """Levels of task-specific and common experts; a task mixes only its own with the common ones."""
-    owners = {**dict.fromkeys(tasks, own), "common": common}
-    states = dict.fromkeys(owners, x.joined)
+def expert_levels(tasks, levels: int, own: int, common: int) -> Iterator[tuple[dict, dict]]:
+    """For each level: the experts that each task and ``common`` own, and those that each of them mixes."""
     for level in range(levels):
-        opinions = {
-            owner: [net.stack(f"expert{level}_{owner}{index or ''}", states[owner], expert) for index in range(count)]
-            for owner, count in owners.items()
-        }
-        heard = {task: opinions[task] + opinions["common"] for task in tasks}
-        if level < levels - 1:
-            heard["common"] = [opinion for owner in owners for opinion in opinions[owner]]
-        states = {
-            owner: mix(chosen, _gate(net, f"gate{level}_{owner}", states[owner], gate, len(chosen)))
-            for owner, chosen in heard.items()
+        owned = {
+            owner: [f"expert{level}_{owner}{index or ''}" for index in range(count)]
+            for owner, count in {**dict.fromkeys(tasks, own), "common": common}.items()
         }
+        heard = {task: owned[task] + owned["common"] for task in tasks}
+        yield owned, heard | ({"common": sum(owned.values(), [])} if level < levels - 1 else {})
+
+
+def ple(net: Net, x: Inputs, tasks, levels=2, own=1, common=1, expert=(256,), tower=(64,), gate=()) -> Outputs:
+    """Levels of task-specific and common experts; a task mixes only its own with the common ones."""
+    states = dict.fromkeys([*tasks, "common"], x.joined)
+    for level, (owned, heard) in enumerate(expert_levels(tasks, levels, own, common)):
+        opinions = {name: net.stack(name, states[owner], expert) for owner in owned for name in owned[owner]}
+        gates = {owner: _gate(net, f"gate{level}_{owner}", states[owner], gate, len(heard[owner])) for owner in heard}
+        states = {owner: mix([opinions[name] for name in heard[owner]], gates[owner]) for owner in heard}
     return {f"logit_{task}": _tower(net, task, states[task], tower) for task in tasks}

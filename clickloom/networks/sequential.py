@@ -1,208 +1,163 @@
 """Model families that read a behaviour history.
 
-``history`` names the candidate's features; their lists are ``hist_<name>``, with negatives in
-``neg_hist_<name>``. An output given as ``(values, mask)`` has one entry per used slot.
+``history`` names the candidate's features; their lists are ``hist_<name>``. An output given as
+``(values, mask)`` has one entry per used slot.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from clickloom.networks import derivatives as d
 from clickloom.networks import interactions as ix
-from clickloom.networks.derivatives import Array
+from clickloom.networks.arrays import Array, concat, relu, sigmoid, softmax
 from clickloom.networks.inputs import Inputs
 from clickloom.networks.layers import Net
-from clickloom.networks.tabular import HIDDEN, Outputs
+from clickloom.networks.tabular import HIDDEN, Outputs, deep
 
 
-def _history(x: Inputs, history, prefix: str = "hist_") -> tuple[Array, np.ndarray]:
-    return x.sequence([prefix + name for name in history])
+def _history(x: Inputs, history) -> tuple[Array, Array]:
+    return x.sequence([f"hist_{name}" for name in history])
 
 
-def _attend(
-    net: Net, prefix: str, query: Array, keys: Array, mask, attention=(64, 16), normalize=True, activation="sigmoid"
-) -> Array:
-    """How relevant each slot is to the candidate, by a network of ``attention`` units; 0 for unused slots."""
-    query = query[:, None] * np.ones_like(d.plain(keys)[..., :1])
-    compared = d.concat([query, keys, query - keys, query * keys])
-    hidden = net.stack(f"{prefix}attend", compared, attention, activation)
-    if normalize:
-        return d.softmax(net.score(f"{prefix}score", hidden), mask)
+def _relevance(net: Net, pattern: str, query: Array, keys: Array, units=(64, 16)) -> Array:
+    """How relevant each slot is to the candidate; ``pattern`` names the stack and its read-out."""
+    query = np.broadcast_to(query[:, None], keys.shape)
+    hidden = net.stack(pattern.format("attend"), concat([query, keys, query - keys, query * keys]), units, "sigmoid")
     # Random scores, summed over a long history, would drown the other inputs of a new model.
-    return net.score(f"{prefix}score", hidden, start=0.05) * mask
+    return net.score(pattern.format("score"), hidden, start=0.1)
 
 
 def _weighted_sum(scores: Array, keys: Array) -> Array:
-    return d.matmul(scores[:, None], keys)[:, 0]
+    return (scores[:, None] @ keys)[:, 0]
 
 
 def _read_out(net: Net, x: Inputs, summary: Array, hidden) -> Array:
-    return net.score("head", net.stack("dnn", d.concat([x.flat, summary, x.dense]), hidden))
+    return deep(net, concat([x.flat, summary, x.dense]), hidden)
 
 
-def attention_pooling(net: Net, x: Inputs, history, attention=(80, 40), normalize=False, **attending) -> Outputs:
+def attention_pooling(net: Net, x: Inputs, history, attention=(80, 40), normalize=False) -> Outputs:
     """The history pooled by each slot's relevance to the candidate."""
     keys, mask = _history(x, history)
-    scores = _attend(net, "", x.vector(history), keys, mask, attention, normalize, **attending)
+    relevance = _relevance(net, "{}", x.vector(history), keys, attention)
+    scores = softmax(relevance, mask) if normalize else relevance * mask
     return {"scores": (scores, mask), "pooled": _weighted_sum(scores, keys)}
 
 
 def din(net: Net, x: Inputs, history, hidden=HIDDEN, **pooling) -> Outputs:
     """Deep interest network: a network over the fields and the attention-pooled history."""
-    return {"logit": _read_out(net, x, attention_pooling(net, x, history, **pooling)["pooled"], hidden)}
+    attended = attention_pooling(net, x, history, **pooling)
+    return {**attended, "logit": _read_out(net, x, attended["pooled"], hidden)}
 
 
-def _with_positions(slots: Array, amplitude: float | None = None) -> Array:
+def _with_positions(slots: Array) -> Array:
     _, length, dim = slots.shape
     component = np.arange(dim)
     angles = np.arange(length)[:, None] / 10000 ** (2 * (component // 2) / dim)
-    waves = np.where(component % 2, np.cos(angles), np.sin(angles)) * (dim**0.5 if amplitude is None else amplitude)
-    return slots + waves.astype(d.plain(slots).dtype)
+    return slots + np.where(component % 2, np.cos(angles), np.sin(angles)) * dim**0.5
 
 
-def _encode(net: Net, scope: str, slots: Array, visible, heads: int, normalize: bool, similarity="scaled") -> Array:
-    """One transformer block: self-attention and a feed-forward layer, each with a residual."""
-    dim = slots.shape[2]
-    if dim % heads:
-        raise ValueError(f"slots of {dim} numbers cannot be cut into {heads} heads")
+def _fed_forward(net: Net, scope: str, u: Array) -> Array:
+    dim = u.shape[-1]
+    return u + net.affine(f"{scope}/narrow", relu(net.dense(f"{scope}/widen", u, 4 * dim)), dim)
 
-    def normed(z: Array) -> Array:
-        # A small first gain keeps the result from drowning the new, small embeddings beside it.
-        return net.rescale(f"{scope}/norm", d.standardize(z, 2, 1e-9), gain=0.1) if normalize else z
 
-    u = normed(slots + ix.self_attention(net, scope + "/{}", slots, heads, dim // heads, similarity, visible))
-    return normed(u + net.dense(f"{scope}/narrow", d.relu(net.dense(f"{scope}/widen", u, 4 * dim)), dim))
+def _normed(net: Net, scope: str, z: Array) -> Array:
+    standardized = (z - z.mean(2, keepdims=True)) / np.sqrt(z.var(2, keepdims=True) + 1e-9)
+    return net.affine(f"{scope}/norm", standardized, z.shape[2])
 
 
-def transformer(net: Net, x: Inputs, history, heads=4, depth=1, amplitude=None, similarity="scaled") -> Outputs:
-    """Every slot encoded with its position and by self-attention over the history.
-
-    The ``amplitude`` of the position waves is by default the square root of a slot's length.
-    """
+def transformer(net: Net, x: Inputs, history, heads=4, depth=1) -> Outputs:
+    """Every slot encoded with its position, by self-attention over the history and by a feed-forward layer."""
     slots, mask = _history(x, history)
+    dim = slots.shape[2]
+    if dim % heads:
+        raise ValueError(f"slots of {dim} numbers cannot be cut into {heads} heads")
     for level in range(depth):
-        placed = _with_positions(slots, amplitude)
-        slots = _encode(net, f"encoder{level or ''}", placed, mask[:, None], heads, True, similarity)
+        scope, placed = f"encoder{level or ''}", _with_positions(slots)
+        attended = ix.self_attention(net, scope + "/{}", placed, heads, dim // heads, True, mask)
+        slots = _normed(net, scope, _fed_forward(net, scope, _normed(net, scope, placed + attended)))
     return {"encoded": (slots, mask)}
 
 
 def bst(net: Net, x: Inputs, history, hidden=HIDDEN, **encoding) -> Outputs:
     """Behaviour sequence transformer: the encoded history, pooled by attention to the candidate."""
     slots, mask = transformer(net, x, history, **encoding)["encoded"]
-    scores = _attend(net, "", x.vector(history), slots, mask)
+    scores = softmax(_relevance(net, "{}", x.vector(history), slots), mask)
     return {"logit": _read_out(net, x, _weighted_sum(scores, slots), hidden)}
 
 
-def _gated_states(net: Net, scope: str, slots: Array, mask: np.ndarray, attention=None, own_gate=True) -> Array:
+def _gated_states(net: Net, scope: str, slots: Array, mask: Array, attention: Array) -> Array:
     """The state of a gated recurrent cell after each slot; unused slots leave it as it is."""
     dim = slots.shape[2]
-    state, states = np.zeros_like(d.plain(slots)[:, 0]), []
+    state, states = np.zeros_like(slots[:, 0]), np.empty_like(slots)
     for t in range(slots.shape[1]):
-        entry = slots[:, t]
-        both = d.concat([entry, state])
-        reset = d.sigmoid(net.dense(f"{scope}/reset", both, dim))
-        keep = d.sigmoid(net.dense(f"{scope}/update", both, dim)) if own_gate else 1.0
-        if attention is not None:
-            keep = keep * (1 - attention[:, t : t + 1])
-        fresh = d.tanh(net.dense(f"{scope}/fresh", d.concat([entry, reset * state]), dim))
-        state = state + (1 - keep) * (fresh - state) * mask[:, t : t + 1]
-        states.append(state)
-    return d.concat(states).reshape(*slots.shape)
-
-
-def _next_item_loss(net: Net, x: Inputs, sampled, states: Array) -> Array:
-    """How badly each state tells the next clicked item from that slot's negative, averaged over steps."""
-    (items, mask), (negatives, has_negative) = _history(x, sampled), _history(x, sampled, "neg_hist_")
-    clicked, unclicked = (
-        net.score("next_score", net.stack("next", d.concat([states[:, :-1], shown[:, 1:]]), (100, 50), "sigmoid"))
-        for shown in (items, negatives)
-    )
-    steps = (mask & has_negative)[:, 1:].astype(d.plain(states).dtype)
-    steps /= np.maximum(steps.sum(1, keepdims=True), 1)
-    return ((d.softplus(0 - clicked) + d.softplus(unclicked)) * steps).sum(1)
+        both = concat([slots[:, t], state])
+        reset = sigmoid(net.affine(f"{scope}/reset", both, dim))
+        keep = sigmoid(net.affine(f"{scope}/update", both, dim)) * (1 - attention[:, t, None])
+        fresh = np.tanh(net.affine(f"{scope}/fresh", concat([slots[:, t], reset * state]), dim))
+        state = states[:, t] = state + (1 - keep) * (fresh - state) * mask[:, t, None]
+    return states
 
 
-def interest_evolution(net: Net, x: Inputs, history, cell="scaled_gate", **attending) -> Outputs:
-    """The interest that one recurrent layer extracts and a second evolves towards the candidate.
-
-    Attention scales the second layer's update gate (``scaled_gate``), stands in for it (``gate``),
-    scales its ``input`` or pools its ``output``. Training with negatives adds an ``extra_loss``.
-    """
-    ix.check_choice("cell", cell, "scaled_gate", "gate", "input", "output")
+def interest_evolution(net: Net, x: Inputs, history) -> Outputs:
+    """The interest that one recurrent layer extracts, and a second evolves with its gate scaled by attention."""
     slots, mask = _history(x, history)
-    states = _gated_states(net, "extract", slots, mask)
-    attended = _gated_states(net, "evolve", states, mask) if cell == "output" else states
-    scores = _attend(net, "evolve/", x.vector(history), attended, mask, **attending)
-    if cell == "output":
-        evolved = _weighted_sum(scores, attended)
-    elif cell == "input":
-        evolved = _gated_states(net, "evolve", states * scores[..., None], mask)[:, -1]
-    else:
-        evolved = _gated_states(net, "evolve", states, mask, scores, cell == "scaled_gate")[:, -1]
-    outputs = {"extracted": states[:, -1], "evolved": evolved}
-
-    sampled = [name for name in history if f"neg_hist_{name}" in x.lists]
-    if sampled and net.noise is not None:
-        outputs["extra_loss"] = _next_item_loss(net, x, sampled, states)
-    return outputs
+    states = _gated_states(net, "extract", slots, mask, np.zeros(mask.shape))
+    attention = softmax(_relevance(net, "evolve/{}", x.vector(history), states), mask)
+    return {"extracted": states[:, -1], "evolved": _gated_states(net, "evolve", states, mask, attention)[:, -1]}
 
 
-def dien(net: Net, x: Inputs, history, hidden=HIDDEN, next_item_weight=1.0, **evolution) -> Outputs:
+def dien(net: Net, x: Inputs, history, hidden=HIDDEN) -> Outputs:
     """Deep interest evolution network: a network over the fields and the evolved interest."""
-    interest = interest_evolution(net, x, history, **evolution)
-    logit = _read_out(net, x, interest["evolved"], hidden)
-    return {"logit": logit, "extra_loss": interest.get("extra_loss", 0.0) * next_item_weight}
+    return {"logit": _read_out(net, x, interest_evolution(net, x, history)["evolved"], hidden)}
+
+
+def session_interests(net: Net, x: Inputs, history, sessions: int, session_length: int) -> Outputs:
+    """One vector per session, by self-attention with a head per component in which no click attends to itself.
 
+    The lists hold the sessions end to end, each padded with nulls. The dense features ``session_sizes``
+    and ``session_ranks`` say how many clicks each has, and which of the latest ``sessions`` it is.
+    """
+    sizes, ranks = x.column("session_sizes"), x.column("session_ranks").astype(int)
+    listed, _ = _history(x, history)
+    dim = listed.shape[2]
+    offsets = net.bias("session/rank", sessions)[ranks, None] + net.bias("session/slot", session_length)
+    slots = listed.reshape(*offsets.shape, dim) + offsets[..., None] + net.bias("session/component", dim)
 
-def _memory_states(net: Net, name: str, steps: list[Array], masks: list[np.ndarray]) -> list[Array]:
+    begun = sizes > 0
+    filled = np.arange(session_length) < sizes[begun, None]
+    query, key, value = (net.affine(f"within/{role}", slots[begun], dim).mT for role in ("query", "key", "value"))
+    shares = softmax(query[..., None] * key[:, :, None], filled[:, None, None] & ~np.eye(session_length, dtype=bool))
+    # A lone click has nothing to attend to, and takes all slots alike.
+    shares[sizes[begun] == 1] = 1 / session_length
+    slots[begun] += (shares @ value[..., None])[..., 0].mT * filled[..., None]
+    return {"interests": _fed_forward(net, "within", slots).mean(2)}
+
+
+def _memory_states(net: Net, name: str, steps: Array) -> Array:
     """The output of a long short-term memory cell after each step."""
-    dim = steps[0].shape[1]
-    output = memory = np.zeros_like(d.plain(steps[0]))
-    outputs = []
-    for entry, used in zip(steps, masks):
-        z = net.dense(name, d.concat([entry, output]), 4 * dim)
-        admit, keep, show = (d.sigmoid(z[:, part * dim : (part + 1) * dim]) for part in range(3))
-        memory = (keep * memory + admit * d.tanh(z[:, 3 * dim :])) * used
-        output = show * d.tanh(memory)
-        outputs.append(output)
+    output = memory = np.zeros_like(steps[:, 0])
+    outputs = np.empty_like(steps)
+    for t in range(steps.shape[1]):
+        admit, keep, fresh, show = np.split(net.affine(name, concat([steps[:, t], output]), 4 * steps.shape[2]), 4, 1)
+        memory = sigmoid(keep) * memory + sigmoid(admit) * np.tanh(fresh)
+        output = outputs[:, t] = sigmoid(show) * np.tanh(memory)
     return outputs
 
 
-def dsin(net: Net, x: Inputs, history, session_length: int, hidden=HIDDEN, heads=4, offsets=True) -> Outputs:
+def dsin(net: Net, x: Inputs, history, hidden=HIDDEN, **layout) -> Outputs:
     """Deep session interest network: an interest per session, and how interests follow each other.
 
-    The lists hold the sessions end to end, without padding; the dense feature ``session_sizes`` says
-    how many slots each has.
+    Attention to the candidate pools the sessions that exist; without any, all count alike.
     """
-    sizes = x.column("session_sizes").astype(int)
-    examples, sessions = sizes.shape
-    listed, _ = _history(x, history)
-    dim = listed.shape[2]
-    # Only sessions that exist are encoded; the first always is, so that there is at least one.
-    owner, rank = np.nonzero((sizes > 0) | (np.arange(sizes.size) == 0).reshape(sizes.shape))
-    places = (sizes.cumsum(1) - sizes)[owner, rank, None] + np.arange(session_length)
-    used = np.arange(session_length) < sizes[owner, rank, None]
-    slots = d.scatter(listed[owner.repeat(used.sum(1)), places[used]], used, (*used.shape, dim))
-    if offsets:
-        by_rank = d.take(net.bias("session/rank", sessions)[:, None], rank)
-        by_place = by_rank + net.bias("session/slot", session_length)
-        slots = slots + by_place[..., None] + net.bias("session/component", dim)
-
-    others = used[:, None] & ~np.eye(session_length, dtype=bool)
-    encoded = _encode(net, "within", slots if offsets else _with_positions(slots), others, heads, False)
-    shares = (used / np.maximum(used.sum(1, keepdims=True), 1)).astype(d.plain(slots).dtype)
-    interests = d.scatter(_weighted_sum(shares, encoded), (owner, rank), (examples, sessions, dim))
-
-    present, both_ways = sizes > 0, 0.0
-    for label, way in (("forward", 1), ("backward", -1)):
-        steps = [interests[:, place] for place in range(sessions)][::way]
-        for level in range(2):
-            steps = _memory_states(net, f"{label}{level}", steps, list(present.T[::way, :, None]))
-        both_ways = both_ways + d.concat(steps[::way]).reshape(examples, sessions, dim) * 0.5
-
-    pooled = [
-        _weighted_sum(_attend(net, prefix, x.vector(history), keys, present), keys)
-        for prefix, keys in (("interest_", interests), ("sequence_", both_ways))
-    ]
-    return {"logit": _read_out(net, x, d.concat(pooled), hidden)}
+    interests = session_interests(net, x, history, **layout)["interests"]
+    states = sum(
+        _memory_states(net, f"{label}1", _memory_states(net, f"{label}0", interests[:, ::way]))[:, ::way] / 2
+        for label, way in (("forward", 1), ("backward", -1))
+    )
+    begun, pooled = x.column("session_sizes") > 0, []
+    for pattern, keys in (("{}_interest", interests), ("{}_state", states)):
+        shares = softmax(_relevance(net, pattern, x.vector(history), keys), begun)
+        shares[~begun.any(1)] = 1 / begun.shape[1]
+        pooled.append(_weighted_sum(shares, keys))
+    return {"logit": _read_out(net, x, concat(pooled), hidden)}

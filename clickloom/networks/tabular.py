@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from clickloom.networks import derivatives as d
+import numpy as np
+
 from clickloom.networks import interactions as ix
-from clickloom.networks.derivatives import Array
+from clickloom.networks.arrays import Array, concat, relu, sigmoid, softmax
 from clickloom.networks.inputs import Inputs
 from clickloom.networks.layers import Net
 
@@ -18,7 +19,8 @@ HIDDEN = (256, 128, 64)
 Outputs = dict[str, Array]
 
 
-def _deep(net: Net, x: Array, hidden) -> Array:
+def deep(net: Net, x: Array, hidden) -> Array:
+    """The logit of a network over ``x``."""
     return net.score("head", net.stack("dnn", x, hidden))
 
 
@@ -27,7 +29,7 @@ def _beside_deep(net: Net, x: Inputs, crossed: Array | None, hidden) -> Array:
     parts = ([] if crossed is None else [crossed]) + ([net.stack("dnn", x.joined, hidden)] if hidden else [])
     if not parts:
         raise ValueError("the model needs hidden layers or at least one crossing layer")
-    return net.score("head", d.concat(parts))
+    return net.score("head", concat(parts))
 
 
 def _pairwise(x: Inputs, groups) -> Array:
@@ -46,19 +48,19 @@ def fm(net: Net, x: Inputs, groups=None) -> Outputs:
 
 def wide_deep(net: Net, x: Inputs, hidden=HIDDEN) -> Outputs:
     """A network over embeddings and dense values."""
-    return {"logit": _deep(net, x.joined, hidden)}
+    return {"logit": deep(net, x.joined, hidden)}
 
 
 def deepfm(net: Net, x: Inputs, hidden=HIDDEN, groups=None) -> Outputs:
     """A factorisation machine and a network on shared embeddings."""
-    deep = _deep(net, x.joined, hidden)
-    return {"deep_logit": deep, "logit": deep + _pairwise(x, groups)}
+    network = deep(net, x.joined, hidden)
+    return {"deep_logit": network, "logit": network + _pairwise(x, groups)}
 
 
 def nfm(net: Net, x: Inputs, hidden=HIDDEN) -> Outputs:
     """A network over the summed element-wise products of all pairs."""
     pooled = ix.bi_interaction(x.fields)
-    return {"bi_interaction": pooled, "logit": _deep(net, d.concat([pooled, x.dense]), hidden)}
+    return {"bi_interaction": pooled, "logit": deep(net, concat([pooled, x.dense]), hidden)}
 
 
 def afm(net: Net, x: Inputs, units=8, groups=None) -> Outputs:
@@ -66,9 +68,9 @@ def afm(net: Net, x: Inputs, units=8, groups=None) -> Outputs:
     logit, attention = 0.0, []
     for index, v in enumerate(x.groups(groups)):
         suffix, products = index or "", ix.pair_products(v)
-        attention.append(d.softmax(net.score(f"score{suffix}", d.relu(net.dense(f"attend{suffix}", products, units)))))
-        logit = logit + net.score(f"head{suffix}", ix.flatten(d.matmul(attention[-1][:, None], products)))
-    return {"attention": d.concat(attention), "attention_logit": logit, "logit": logit}
+        attention.append(softmax(net.score(f"score{suffix}", relu(net.dense(f"attend{suffix}", products, units)))))
+        logit = logit + net.score(f"head{suffix}", ix.flatten(attention[-1][:, None] @ products))
+    return {"attention": concat(attention), "attention_logit": logit, "logit": logit}
 
 
 def dcn(net: Net, x: Inputs, hidden=HIDDEN, depth=2, form="vector") -> Outputs:
@@ -83,12 +85,12 @@ def dcn_mix(net: Net, x: Inputs, hidden=HIDDEN, depth=2, experts=4, rank=32) ->
     """Cross layers made of gated low-rank experts, beside a network."""
 
     def expert(name: str, u: Array) -> Array:
-        low = d.tanh(net.dense(f"mid{name}", d.tanh(net.dense(f"down{name}", u, rank)), rank))
+        low = np.tanh(net.dense(f"mid{name}", np.tanh(net.dense(f"down{name}", u, rank)), rank))
         return net.dense(f"up{name}", low, u.shape[1])
 
     u = x.joined
     for level in range(depth):
-        gate = d.softmax(net.dense("gate", u, experts))
+        gate = softmax(net.dense("gate", u, experts))
         u = u + x.joined * ix.mix([expert(f"{level}_{index}", u) for index in range(experts)], gate)
     return {"logit": _beside_deep(net, x, u if depth else None, hidden)}
 
@@ -105,20 +107,20 @@ def xdeepfm(net: Net, x: Inputs, hidden=HIDDEN, maps=(128, 128), split_half=True
                 raise ValueError("all layers but the last need an even size to be split in half")
             state, shown = state[..., : size // 2], state[..., size // 2 :]
         kept.append(shown.sum(1))
-    compressed = net.score("cinhead", d.concat(kept)) if kept else 0.0
-    return {"cin_logit": compressed, "logit": compressed + _deep(net, x.joined, hidden)}
+    compressed = net.score("cinhead", concat(kept)) if kept else 0.0
+    return {"cin_logit": compressed, "logit": compressed + deep(net, x.joined, hidden)}
 
 
-def _field_attention(net: Net, level, v: Array, heads: int, size: int, similarity: str, residual: bool) -> Array:
-    attended = ix.self_attention(net, f"{{}}{level}", v, heads, size, similarity)
-    return d.relu(attended + net.dense(f"res{level}", v, heads * size) if residual else attended)
+def _field_attention(net: Net, level, v: Array, heads: int, size: int, scaled: bool, residual: bool) -> Array:
+    attended = ix.self_attention(net, f"{{}}{level}", v, heads, size, scaled)
+    return relu(attended + net.dense(f"res{level}", v, heads * size) if residual else attended)
 
 
 def autoint(net: Net, x: Inputs, hidden=HIDDEN, depth=3, heads=2, head_size=8, residual=True) -> Outputs:
     """Layers of self-attention between fields, beside a network."""
     v = x.fields
     for level in range(depth):
-        v = _field_attention(net, level, v, heads, head_size, "dot", residual)
+        v = _field_attention(net, level, v, heads, head_size, False, residual)
     return {"logit": _beside_deep(net, x, ix.flatten(v) if depth else None, hidden)}
 
 
@@ -128,7 +130,7 @@ def fibinet(net: Net, x: Inputs, hidden=HIDDEN, sharing="pair", reduction=3) ->
     _, fields, dim = v.shape
     weights = net.stack("se", v.sum(2) * (1 / dim), (max(1, fields // reduction), fields), "relu")
     crossed = [ix.bilinear(net, "scaled", v * weights[..., None], sharing), ix.bilinear(net, "plain", v, sharing)]
-    return {"field_weights": weights, "logit": _deep(net, d.concat([ix.flatten(d.concat(crossed)), x.dense]), hidden)}
+    return {"field_weights": weights, "logit": deep(net, concat([ix.flatten(concat(crossed)), x.dense]), hidden)}
 
 
 def fwfm(net: Net, x: Inputs, hidden=HIDDEN, groups=None) -> Outputs:
@@ -137,16 +139,16 @@ def fwfm(net: Net, x: Inputs, hidden=HIDDEN, groups=None) -> Outputs:
     for index, v in enumerate(x.groups(groups)):
         strength = net.kernel(f"strength{index or ''}", v.shape[1], v.shape[1])[ix.pair_indices(v.shape[1])]
         weighted = weighted + (ix.inner_products(v) * strength).sum(1)
-    return {"fwfm_logit": weighted, "logit": weighted + (_deep(net, x.joined, hidden) if hidden else 0.0)}
+    return {"fwfm_logit": weighted, "logit": weighted + (deep(net, x.joined, hidden) if hidden else 0.0)}
 
 
 def deepfefm(net: Net, x: Inputs, hidden=HIDDEN, sum_pairs=True, feed_pairs=True, feed_input=True) -> Outputs:
     """Pair scores through a symmetric matrix per pair, summed and fed to a network."""
     scores = ix.bilinear(net, "pairs", x.fields, symmetric=True).sum(2)
     fed = [x.joined] * feed_input + [scores] * feed_pairs
-    deep = _deep(net, d.concat(fed), hidden) if hidden else 0.0
+    network = deep(net, concat(fed), hidden) if hidden else 0.0
     total = scores.sum(1)
-    return {"fefm_logit": total, "logit": deep + total if sum_pairs else deep}
+    return {"fefm_logit": total, "logit": network + total if sum_pairs else network}
 
 
 def pnn(net: Net, x: Inputs, hidden=HIDDEN, inner=True, outer=None) -> Outputs:
@@ -154,7 +156,7 @@ def pnn(net: Net, x: Inputs, hidden=HIDDEN, inner=True, outer=None) -> Outputs:
     products = [ix.inner_products(x.fields)] if inner else []
     if outer:
         products.append(ix.outer_products(net, "pairs", x.fields, outer))
-    return {"logit": _deep(net, d.concat([x.flat, *products, x.dense]), hidden)}
+    return {"logit": deep(net, concat([x.flat, *products, x.dense]), hidden)}
 
 
 def _input_aware(x: Inputs, factors: Array) -> Outputs:
@@ -170,12 +172,12 @@ def _network_factors(net: Net, x: Inputs, hidden) -> Array:
 
 def ifm(net: Net, x: Inputs, hidden=HIDDEN) -> Outputs:
     """A factorisation machine whose fields, linear weights included, a network rescales per row."""
-    return _input_aware(x, d.softmax(_network_factors(net, x, hidden)) * x.fields.shape[1])
+    return _input_aware(x, softmax(_network_factors(net, x, hidden)) * x.fields.shape[1])
 
 
 def difm(net: Net, x: Inputs, hidden=HIDDEN, heads=8, head_size=8, residual=True) -> Outputs:
     """A factorisation machine whose fields are rescaled by self-attention and by a network."""
-    attended = ix.flatten(_field_attention(net, "", x.fields, heads, head_size, "scaled", residual))
+    attended = ix.flatten(_field_attention(net, "", x.fields, heads, head_size, True, residual))
     by_attention = net.dense("attfactor", attended, x.fields.shape[1], start=0.0)
     return _input_aware(x, by_attention + _network_factors(net, x, hidden))
 
@@ -187,15 +189,15 @@ def edcn(net: Net, x: Inputs, depth=2, form="vector", bridge="concatenate", temp
     shape = x.fields.shape
 
     def gated(name: str, h: Array) -> Array:
-        return ix.flatten(h.reshape(*shape) * d.softmax(net.bias(name, shape[1]) * (1 / temperature))[:, None])
+        return ix.flatten(h.reshape(*shape) * softmax(net.bias(name, shape[1]) * (1 / temperature))[:, None])
 
     h = x.flat
     for level in range(depth):
         c = gated(f"crossgate{level}", h)
         crossed = ix.cross(net, f"cross{level}", c, c, form)
-        deep = net.hidden(f"deep{level}", gated(f"deepgate{level}", h), h.shape[1])
-        h = ix.bridge(net, f"bridge{level}", crossed, deep, bridge)
-    return {"logit": net.score("head", d.concat([crossed, deep, h]))}
+        hidden = net.hidden(f"deep{level}", gated(f"deepgate{level}", h), h.shape[1])
+        h = ix.bridge(net, f"bridge{level}", crossed, hidden, bridge)
+    return {"logit": net.score("head", concat([crossed, hidden, h]))}
 
 
 def ccpm(net: Net, x: Inputs, hidden=(128, 64), widths=(6, 5), channels=(4, 4)) -> Outputs:
@@ -204,24 +206,29 @@ def ccpm(net: Net, x: Inputs, hidden=(128, 64), widths=(6, 5), channels=(4, 4))
     state = x.fields.swapaxes(1, 2)[..., None]
     for level, (width, size) in enumerate(zip(widths, channels, strict=True), 1):
         keep = max(1, int((1 - (level / depth) ** (depth - level)) * fields)) if level < depth else 3
-        state = d.largest(ix.convolve(net, f"conv{level - 1}", state, width, size), min(keep, state.shape[2]), 2)
-    return {"logit": _deep(net, ix.flatten(state.swapaxes(1, 2)), hidden)}
+        state = np.sort(ix.convolve(net, f"conv{level - 1}", state, width, size), 2)[:, :, : -keep - 1 : -1]
+    return {"logit": deep(net, ix.flatten(state.swapaxes(1, 2)), hidden)}
 
 
-def fgcnn(net: Net, x: Inputs, hidden=HIDDEN, channels=(14, 16, 18, 20), width=7, maps=3, pooling=2) -> Outputs:
-    """New fields generated by convolution and pooling, crossed with the original ones."""
-    examples, _, dim = x.fields.shape
-    state, fields = x.fields.swapaxes(1, 2)[..., None], [x.fields]
+def generated_fields(net: Net, x: Inputs, sources, channels=(14, 16, 18, 20), width=7, maps=3, pooling=2) -> Outputs:
+    """New fields made from the fields named in ``sources`` by convolution, pooling and recombination."""
+    state, fields = x.vector(sources).reshape(x.size, len(sources), -1).mT[..., None], []
+    dim = state.shape[1]
     for level, size in enumerate(channels):
         positions = state.shape[2] // pooling
         if not positions:
             raise ValueError(f"too few fields for {len(channels)} levels of pooling")
         state = ix.convolve(net, f"conv{level}", state, width, size)[:, :, : positions * pooling]
-        state = d.largest(state.reshape(examples, dim, positions, pooling, -1), 1, 3)[:, :, :, 0]
-        new = d.tanh(net.dense(f"recombine{level}", ix.flatten(state.swapaxes(1, 2)), positions * maps * dim))
-        fields.append(new.reshape(examples, -1, dim))
-    v = d.concat(fields, 1)
-    return {"logit": _deep(net, d.concat([ix.flatten(v), ix.inner_products(v)]), hidden)}
+        state = state.reshape(x.size, dim, positions, pooling, -1).max(3)
+        new = np.tanh(net.affine(f"recombine{level}", ix.flatten(state.swapaxes(1, 2)), positions * maps * dim))
+        fields.append(new.reshape(x.size, -1, dim))
+    return {"new_fields": concat(fields, 1)}
+
+
+def fgcnn(net: Net, x: Inputs, hidden=HIDDEN, **generating) -> Outputs:
+    """A network over the given and the generated fields, and the dot products of all their pairs."""
+    v = concat([x.fields, generated_fields(net, x, **generating)["new_fields"]], 1)
+    return {"logit": deep(net, concat([ix.flatten(v), ix.inner_products(v)]), hidden)}
 
 
 def flen(net: Net, x: Inputs, hidden=HIDDEN) -> Outputs:
@@ -237,7 +244,7 @@ def flen(net: Net, x: Inputs, hidden=HIDDEN) -> Outputs:
     return {"field_interaction": crossed, "logit": _beside_deep(net, x, crossed, hidden)}
 
 
-def onn(net: Net, x: Inputs, hidden=HIDDEN, sum_pairs=False, normalize=False) -> Outputs:
+def onn(net: Net, x: Inputs, hidden=HIDDEN, normalize=False) -> Outputs:
     """Pair products of field-aware embeddings: a value's holds one part for each other field."""
     examples, fields, dim = x.fields.shape
     left, right = ix.pair_indices(fields)
@@ -245,11 +252,10 @@ def onn(net: Net, x: Inputs, hidden=HIDDEN, sum_pairs=False, normalize=False) ->
         raise ValueError(f"the embedding length must be a multiple of {fields - 1}, the number of other fields")
     parts = x.fields.reshape(examples, fields, fields - 1, -1)
     products = parts[:, left, right - 1] * parts[:, right, left]
-    sums = products.sum(2)
-    crossed = sums if sum_pairs else ix.flatten(products)
+    crossed = ix.flatten(products)
     if normalize:
-        crossed = net.rescale("norm", crossed)
-    return {"pair_sums": sums, "logit": _deep(net, d.concat([crossed, x.dense]), hidden)}
+        crossed = net.affine("norm", crossed, crossed.shape[1])
+    return {"pair_sums": products.sum(2), "logit": deep(net, concat([crossed, x.dense]), hidden)}
 
 
 def pair_features(net: Net, x: Inputs) -> Outputs:
@@ -257,15 +263,15 @@ def pair_features(net: Net, x: Inputs) -> Outputs:
     v = x.fields
     _, fields, dim = v.shape
     left, right = ix.pair_indices(fields)
-    each = d.concat([net.dense(f"each{field}", v[:, field : field + 1], dim) for field in range(fields - 1)], 1)
+    each = concat([net.dense(f"each{field}", v[:, field : field + 1], dim) for field in range(fields - 1)], 1)
     products = ix.pair_products(v)
     return {
         "product": products,
         "inner_product": products.sum(2),
         "outer_vec": ix.outer_products(net, "vec", v, "vector"),
         "outer_num": ix.outer_products(net, "num", v, "number"),
-        "bilinear_all": d.take(net.dense("all", v, dim), left) * d.take(v, right),
-        "bilinear_each": d.take(each, left) * d.take(v, right),
+        "bilinear_all": net.dense("all", v, dim)[:, left] * v[:, right],
+        "bilinear_each": each[:, left] * v[:, right],
     }
 
 
@@ -282,12 +288,12 @@ def region_mixture(net: Net, x: Inputs, binary: bool, regions=4, region_groups=N
 
     def summed(name: str, groups, part: slice) -> Array:
         total = sum(v[:, :, part].sum(1) for v in x.groups(groups))
-        return total + d.matmul(x.dense, net.kernel(name, x.dense.shape[1], regions)) if x.dense.shape[1] else total
+        return total + x.dense @ net.kernel(name, x.dense.shape[1], regions) if x.dense.shape[1] else total
 
-    shares = d.softmax(summed("regions", region_groups, slice(regions)))
+    shares = softmax(summed("regions", region_groups, slice(regions)))
     learners = summed("learners", learner_groups, slice(regions, None))
-    learners = d.sigmoid(learners) if binary else learners
+    learners = sigmoid(learners) if binary else learners
     pred = (shares * learners).sum(1)
-    if x.has_linear_fields:
-        pred = pred * d.sigmoid(x.linear_sum())
+    if x.is_linear.any():
+        pred = pred * sigmoid(x.linear_sum())
     return {"region_scores": shares, "learner_scores": learners, "pred": pred}

@@ -1,34 +1,36 @@
 """Bringing blocks of examples together with the embedding rows that they refer to.
 
-An embedding table is a DataFrame keyed by ``(table_name, token)``. If its measured size allows, it
-is broadcast and the examples stay where they are. Otherwise the examples are hashed into blocks of
-bounded size, each block's *distinct* tokens are joined to the table, and the block is cogrouped
-with the answer. However often a token occurs, it is requested once per block, so frequent values
-cause no skew and no task ever sees the whole table.
+Embeddings are a DataFrame keyed by ``(table_name, token)``. The tables whose measured size allows it
+are broadcast, and if that is all of them, the examples stay where they are. Otherwise the examples
+are hashed into blocks of bounded size, each block's *distinct* tokens are joined to the large tables,
+and the block is cogrouped with the answer. However often a token occurs, it is requested once per
+block, so frequent values cause no skew and no task ever sees a whole large table.
 """
 
 from __future__ import annotations
 
+import copy
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from clickloom import runtime
 from clickloom.features import Category, CategoryList, Embedded, Feature, input_name, of_kind, table_dims
 from clickloom.functions import sql
 from clickloom.networks.examples import Vectors
-from clickloom.operators.lookup import BLOCK, with_block
+from clickloom.operators.lookup import BLOCK, too_large, with_block
 
 KEY = ["table_name", "token"]
 
 
-def used_tokens(examples: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """The distinct ``(table_name, token)`` that encoded examples refer to."""
+def token_uses(examples: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """The distinct ``(table_name, token)`` that encoded examples refer to, and their number of ``uses``."""
     singles, lists = of_kind(features, Category), of_kind(features, CategoryList)
     groups = [f"cast(array({sql.names(map(input_name, singles))}) AS array<string>)"]
     groups += [sql.name(input_name(feature)) for feature in lists]
@@ -38,7 +40,8 @@ def used_tokens(examples: DataFrame, features: Sequence[Feature]) -> DataFrame:
         .selectExpr("_list", "posexplode(_tokens) AS (_slot, token)")
         .where("token IS NOT NULL")
         .selectExpr(f"{tables}[if(_list = 0, _slot, _list + {len(singles) - 1})] AS table_name", "token")
-        .distinct()
+        .groupBy(*KEY)
+        .agg(F.count("*").alias("uses"))
     )
 
 
@@ -59,25 +62,26 @@ def _requests(blocks: GroupedData, features: Sequence[Feature]) -> DataFrame:
 
 
 class EmbeddingTable:
-    """Rows ``(table_name, token, ...)`` of a known size, and the ways to bring them to examples."""
-
-    def __init__(self, rows: DataFrame, size_bytes: int):
-        self.rows, self.size_bytes = rows, size_bytes
-        self.is_small = size_bytes <= runtime.BROADCAST_BYTES.of(rows.sparkSession)
+    """Rows ``(table_name, token, weights, ...)``, the bytes of each table, and the way to bring them to examples."""
+
+    def __init__(self, rows: DataFrame, sizes: Mapping[str, int]):
+        self.rows, self.sizes = rows, sizes
+        self._large = too_large(rows.sparkSession, sizes)
+        # Which rows are joined; all others are broadcast.
+        self.is_large = F.expr(sql.one_of("table_name", self._large))
+        self.is_small = not self._large
+        self._small_rows: pa.Table | None = None
         self._shared: Broadcast | None = None
         self._sharing = Lock()
 
-    def _broadcast(self) -> Broadcast:
+    def prepare(self) -> EmbeddingTable:
+        """Broadcast the small tables now, beside other work, instead of on first use."""
         with self._sharing:
+            if self._small_rows is None:
+                small = sql.one_of("table_name", sorted(self.sizes.keys() - self._large))
+                self._small_rows = self.rows.where(small).toArrow().combine_chunks()
             if self._shared is None:
-                vectors = Vectors(self.rows.toArrow().combine_chunks())
-                self._shared = self.rows.sparkSession.sparkContext.broadcast(vectors)
-            return self._shared
-
-    def prepare(self) -> EmbeddingTable:
-        """Broadcast a small table now, beside other work, instead of on first use."""
-        if self.is_small:
-            self._broadcast()
+                self._shared = self.rows.sparkSession.sparkContext.broadcast(Vectors(self._small_rows))
         return self
 
     def release(self) -> None:
@@ -86,29 +90,19 @@ class EmbeddingTable:
             self._shared.destroy()
             self._shared = None
 
-    def map_blocks(
-        self,
-        examples: DataFrame,
-        blocks: int,
-        features: Sequence[Feature],
-        work: Callable[[pa.Table, Vectors], pa.Table],
-        schema: str,
-        columns: Sequence[str] = ("weights",),
-    ) -> DataFrame:
-        """Run ``work`` once per block; examples carry their ``BLOCK``.
+    def restricted(self, rows: DataFrame) -> EmbeddingTable:
+        """The same tables, with the large ones read from ``rows``: all that certain examples need of them."""
+        narrow = copy.copy(self.prepare())
+        narrow.rows = rows
+        return narrow
 
-        ``columns`` are those of this table that the work reads.
-        """
-        runtime.ship_package(examples.sparkSession)
-        tasks = min(blocks, runtime.shuffle_tasks(examples.sparkSession))
-        grouped = examples.repartitionById(tasks, BLOCK).groupBy(BLOCK)
-        if self.is_small:
-            shared = self._broadcast()
-            return grouped.applyInArrow(lambda rows: work(rows, shared.value), schema)
-        asked = _requests(grouped, features)
-        entries = self.rows.select(*KEY, *columns).hint("merge")
-        answers = asked.join(entries, KEY).repartitionById(tasks, "_asker").groupBy("_asker")
-        return grouped.cogroup(answers).applyInArrow(lambda rows, found: work(rows, Vectors(found)), schema)
+    def updated(self, rows: DataFrame, new: pa.Table) -> EmbeddingTable:
+        """The tables ``rows``; their small ones differ from these only in ``new``, and are not fetched again."""
+        following, old = EmbeddingTable(rows, self.sizes), self.prepare()._small_rows
+        old_keys, new_keys = (pc.binary_join_element_wise(own["table_name"], own["token"], "\0") for own in (old, new))
+        kept = old.filter(pc.invert(pc.is_in(old_keys, new_keys)))
+        following._small_rows = pa.concat_tables([kept, new.cast(old.schema)]).combine_chunks()
+        return following
 
     def map_batches(
         self,
@@ -117,11 +111,13 @@ class EmbeddingTable:
         features: Sequence[Feature],
         work: Callable[[Iterator[pa.Table], Vectors], Iterator[pa.Table]],
         schema: str,
+        rows: int | None = None,
     ) -> DataFrame:
-        """Run ``work`` over all examples, cut into batches in whatever way is cheapest."""
-        runtime.ship_package(examples.sparkSession)
+        """Run ``work`` over all examples, cut into batches in whatever way is cheapest; ``rows`` is their number."""
+        spark = examples.sparkSession
+        runtime.ship_package(spark)
+        shared = self.prepare()._shared
         if self.is_small:
-            shared = self._broadcast()
 
             def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tables = (pa.Table.from_batches([batch]) for batch in batches if batch.num_rows)
@@ -129,9 +125,14 @@ class EmbeddingTable:
                     yield from result.to_batches()
 
             return examples.mapInArrow(in_place, schema)
-        blocks = max(math.ceil(examples.count() / runtime.BLOCK_ROWS.of(examples.sparkSession)), 1)
 
-        def per_block(rows: pa.Table, found: Vectors) -> pa.Table:
-            return pa.concat_tables(work(iter([rows]), found))
+        def per_block(block: pa.Table, found: pa.Table) -> pa.Table:
+            return pa.concat_tables(work(iter([block]), Vectors(found, beside=shared.value)))
 
-        return self.map_blocks(with_block(examples, key, blocks), blocks, features, per_block, schema)
+        blocks = max(math.ceil((rows or runtime.estimated_rows(examples)) / runtime.BLOCK_ROWS.of(spark)), 1)
+        tasks = min(blocks, runtime.shuffle_tasks(spark))
+        grouped = with_block(examples, key, blocks).repartitionById(tasks, BLOCK).groupBy(BLOCK)
+        asked = _requests(grouped, [feature for feature in of_kind(features, Embedded) if feature.table in self._large])
+        answers = asked.join(self.rows.where(self.is_large).hint("merge"), KEY)
+        delivered = answers.repartitionById(tasks, "_asker").groupBy("_asker")
+        return grouped.cogroup(delivered).applyInArrow(per_block, schema)

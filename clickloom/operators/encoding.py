@@ -1,7 +1,7 @@
 """Dictionaries that turn categories into consecutive ids.
 
 All features share one long table ``(feature, token, token_id)``. Fitting is one aggregation and
-one range sort, and encoding one join, however many features there are.
+one range sort, and encoding shuffles the rows once at most, however many features there are.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql.types import FractionalType, IntegralType
 
 from clickloom import runtime
 from clickloom.functions import sql
-from clickloom.operators.fields import aggregate_fields, of_type, stack, tokens
-from clickloom.operators.lookup import BLOCK, Lookup, in_blocks
+from clickloom.operators.fields import of_type, stack, token_of
+from clickloom.operators.lookup import NamedTables
 from clickloom.operators.ordering import number_rows
 
 
@@ -41,16 +41,13 @@ class Dictionary:
     entries: DataFrame
 
     @cached_property
-    def _lookup(self) -> Lookup:
-        return Lookup(self.entries, "feature", "token")
+    def _tables(self) -> NamedTables:
+        return NamedTables(self.entries.select("feature", "token", "token_id"))
 
     def encode_columns(self, rows: DataFrame, row_key: str, outputs: Mapping[str, str], default: int = 0) -> DataFrame:
-        """Add one id column per entry ``feature column: output name``; meant for a few features."""
-        rows = in_blocks(rows, row_key, self._lookup)
-        for column, output in outputs.items():
-            keys = [sql.text(column), f"{tokens(rows, [column])}[0]"]
-            rows = self._lookup.join(rows, keys, {output: "token_id"}, row_key)
-        return rows.fillna(default, list(outputs.values())).drop(BLOCK)
+        """Add one id column per entry ``feature column: output name``."""
+        asked = {output: (column, token_of(rows, column)) for column, output in outputs.items()}
+        return self._tables.find(rows, row_key, asked, {}).fillna(default, list(asked))
 
     def encode(
         self, rows: DataFrame, row_key: str, columns: Sequence[str], listed: str | None = None, default: int = 0
@@ -59,18 +56,12 @@ class Dictionary:
 
         Tokens that the dictionary lacks get ``default``.
         """
-        if not listed:
-            keep = [row_key, *(column for column in rows.columns if column not in (row_key, *columns))]
-            ids = (f"coalesce(max(token_id) FILTER (WHERE slot = {slot}), {default})" for slot in range(len(columns)))
-            return aggregate_fields(rows, keep, columns, "", self._lookup, sparse_ids=sql.array(ids))
-        features = [*columns, listed]
-        items = f"concat({tokens(rows, columns)}, coalesce({sql.name(listed)}, array()))"
-        asking = rows.selectExpr(f"* EXCEPT ({sql.names(features)})", f"{items} AS _ids")
-        keys = [sql.text_at(features, f"least(slot, {len(columns)})"), "item"]
-        return self._lookup.join_each(asking, row_key, "_ids", keys, "token_id", f"{default}L").selectExpr(
-            "* EXCEPT (_ids)",
-            f"slice(_ids, 1, {len(columns)}) AS sparse_ids",
-            f"slice(_ids, {len(columns) + 1}, size(_ids)) AS {sql.name(listed)}",
+        singles = {f"_id{place}": (column, token_of(rows, column)) for place, column in enumerate(columns)}
+        found = self._tables.find(rows, row_key, singles, {"_ids": (listed, sql.name(listed))} if listed else {})
+        return found.selectExpr(
+            *(sql.name(column) for column in rows.columns if column not in (*columns, listed)),
+            f"{sql.array(f'coalesce({name}, {default})' for name in singles)} AS sparse_ids",
+            *([f"transform(_ids, _id -> coalesce(_id, {default})) AS {sql.name(listed)}"] if listed else []),
         )
 
 

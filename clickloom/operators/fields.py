@@ -16,14 +16,17 @@ def of_type(frame: DataFrame, kind: type) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, kind)]
 
 
-def tokens(frame: DataFrame, columns: Sequence[str]) -> str:
-    """An expression that lists the values of ``columns`` as text, null as -1."""
-    reals = of_type(frame, FractionalType)
+def token_of(frame: DataFrame, column: str) -> str:
+    """An expression for a column's value as text, null as -1."""
     # Adding zero turns -0.0 into 0.0, so that equal numbers give equal text.
-    return sql.array(
-        f"string(coalesce({sql.name(column)}, -1) + 0D)" if column in reals else scalars.token(sql.name(column))
-        for column in columns
-    )
+    if column in of_type(frame, FractionalType):
+        return f"string(coalesce({sql.name(column)}, -1) + 0D)"
+    return scalars.token(sql.name(column))
+
+
+def tokens(frame: DataFrame, columns: Sequence[str]) -> str:
+    """An expression that lists the tokens of ``columns``."""
+    return sql.array(token_of(frame, column) for column in columns)
 
 
 def stack(frame: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
@@ -43,7 +46,8 @@ def aggregate_fields(
     that unfolded the row, so no shuffle ever carries a row per field.
     """
     unfolded = f"posexplode({tokens(rows, fields)}) AS (slot, _token)"
-    slots = in_blocks(rows, keep[0], saved).selectExpr(f"* EXCEPT ({sql.names(fields)})", unfolded)
+    needed = rows.selectExpr(*map(sql.name, [*keep, *fields]))
+    slots = in_blocks(needed, keep[0], saved).selectExpr(f"* EXCEPT ({sql.names(fields)})", unfolded)
     table = sql.text_at([prefix + field for field in fields], "slot")
     values = {column: column for column in saved.table.columns if column not in saved.keys}
     return regroup(saved.join(slots, [table, "_token"], values, keep[0]), keep, **aggregates)

@@ -128,6 +128,15 @@ def with_sessions(events: DataFrame, timeline: Timeline, features: Sequence[str]
     )
 
 
+def latest_events(events: DataFrame, timeline: Timeline, length: int) -> DataFrame:
+    """Per user, ``events``: the last ``length`` distinct ones, oldest first, as time, key and the other columns."""
+    fields = dict.fromkeys([timeline.time, timeline.key, *events.drop(timeline.user).columns])
+    # Spark applies this limit in every task before the shuffle too, so no user overloads one task.
+    aged = events.distinct().selectExpr("*", f"row_number() {timeline.over(newest_first=True)} AS _age")
+    listed = F.sort_array(F.collect_list(F.struct(*fields)))
+    return aged.where(f"_age <= {length}").groupBy(timeline.user).agg(listed.alias("events"))
+
+
 def latest_sessions(events: DataFrame, timeline: Timeline, sessions: Sessions) -> DataFrame:
     """The kept events of each user's latest sessions, with ``session_rank`` and ``slot``."""
     clicks = _ranged(events.where(timeline.counted), timeline).withColumn("_began", F.col(timeline.time))

@@ -3,21 +3,26 @@
 A table is broadcast if its measured size allows. Otherwise the rows are dealt into *blocks* by a
 hash of their own key, each block asks the table for its distinct values, and the answers are
 shuffled to the block and joined there. Rows are never shuffled by the value that they look up, so
-one that fills a third of all rows is spread like any other and costs one request per block. Lists
-are unfolded and folded again within their block, which moves nothing.
+one that fills a third of all rows is spread like any other and costs one request per block. The rows
+are computed and shuffled once, for asking and joining alike. Lists are unfolded and folded again
+within their block, which moves nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FloatType, StringType, StructType
 
 from clickloom import runtime
 from clickloom.functions import sequences, sql
 
+# By the name of a column to add: a table, and an expression for what is looked up in it.
+Requests = Mapping[str, tuple[str, str]]
+
 BLOCK = "_block"
 _OVERHEAD_BYTES = 16
 # A block's answers are no larger than the table. Up to this many times the broadcast limit they are
@@ -49,6 +54,17 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.selectExpr(f"coalesce(sum({row_bytes(frame)}), 0)").collect()[0][0]
 
 
+def table_sizes(frame: DataFrame) -> dict[str, int]:
+    """As ``measured_bytes``, for each of a few tables that share a frame and are named in its first column."""
+    return dict(frame.groupBy(frame.columns[0]).agg(F.expr(f"sum({row_bytes(frame)})")).collect())
+
+
+def too_large(spark: SparkSession, sizes: Mapping[str, int]) -> list[str]:
+    """The tables that must be shuffled, when the smallest ones are broadcast up to the limit in all."""
+    names, limit = sorted(sizes, key=lambda name: (sizes[name], name)), runtime.BROADCAST_BYTES.of(spark)
+    return [name for name, total in zip(names, accumulate(map(sizes.get, names))) if total > limit]
+
+
 class Lookup:
     """A table with one row per key, to be joined to far more rows that refer to it."""
 
@@ -87,19 +103,66 @@ class Lookup:
 
         ``keys`` are expressions over ``slot`` and ``item``; ``default`` stands for absent entries.
         """
-        found = self.join(unfold(in_blocks(rows, row_key, self), items), keys, {"_value": value}, row_key)
-        return refold(found, row_key, f"coalesce(_value, {default})", items)
+        found = self.join(_unfold(in_blocks(rows, row_key, self), row_key, items), keys, {"_value": value}, "_row")
+        return _refold(found, f"coalesce(_value, {default})", items)
+
+
+class NamedTables:
+    """Several lookup tables in one frame of three columns: a table's name, a token and its value."""
+
+    def __init__(self, entries: DataFrame, sizes: Mapping[str, int] | None = None):
+        self.entries = entries.toDF("name", "token", "value")
+        self.sizes = table_sizes(self.entries) if sizes is None else sizes
+
+    def find(self, rows: DataFrame, row_key: str, singles: Requests, lists: Requests) -> DataFrame:
+        """Add a column for each request: the value of a single token, or the values of a list of them.
+
+        An unknown token gives null. Single tokens of small tables are looked up where the rows are.
+        All others share one join, so the shuffles do not grow with their number.
+        """
+        wanted = {table: self.sizes.get(table, 0) for table, _ in [*singles.values(), *lists.values()]}
+        large = too_large(rows.sparkSession, wanted)
+        stacked = {column: asked for column, asked in singles.items() if asked[0] in large}
+        if stacked or lists:
+            rows = self._find_stacked(rows, row_key, stacked, lists)
+        direct = {column: asked for column, asked in singles.items() if column not in stacked}
+        entries = F.broadcast(self._of(direct).selectExpr("concat(name, chr(0), token)", "value"))
+        for column, (table, token) in direct.items():
+            matches = F.expr(f"_entry = concat({sql.text(table)}, chr(0), {token})")
+            rows = rows.join(entries.toDF("_entry", column), matches, "left").drop("_entry")
+        return rows
+
+    def _of(self, asked: Requests) -> DataFrame:
+        return self.entries.where(sql.one_of("name", sorted({table for table, _ in asked.values()})))
+
+    def _find_stacked(self, rows: DataFrame, row_key: str, singles: Requests, lists: Requests) -> DataFrame:
+        def request(table: str, token: str) -> str:
+            return f"struct({sql.text(table)} AS name, {token} AS token)"
+
+        requests = [f"array({request(*asked)})" for asked in singles.values()]
+        found = [f"_found[{place}] AS {sql.name(column)}" for place, column in enumerate(singles)]
+        start = str(len(singles) + 1)
+        for column, (table, tokens) in lists.items():
+            requests.append(f"transform(coalesce({tokens}, array()), _token -> {request(table, '_token')})")
+            found.append(f"slice(_found, {start}, {sequences.length(tokens)}) AS {sql.name(column)}")
+            start += f" + {sequences.length(tokens)}"
+        asked = {**singles, **lists}
+        size_bytes = sum(self.sizes.get(table, 0) for table in {table for table, _ in asked.values()})
+        lookup = Lookup(self._of(asked), "name", "token", size_bytes=size_bytes)
+        asking = rows.selectExpr("*", f"concat({', '.join(requests)}) AS _found")
+        answered = lookup.join_each(asking, row_key, "_found", ["item.name", "item.token"], "value", "NULL")
+        return answered.selectExpr("* EXCEPT (_found)", *found)
 
 
 def in_blocks(rows: DataFrame, row_key: str, *lookups: Lookup) -> DataFrame:
     """The rows with their ``BLOCK`` and partitioned by it, unless all ``lookups`` are broadcast.
 
-    Call this before unfolding lists, or before several joins, so that the rows are dealt only once.
+    Call this before unfolding lists, so that rows are dealt and not their slots. All columns are dealt.
     """
     if all(lookup.is_small for lookup in lookups) or BLOCK in rows.columns:
         return rows
     blocks = runtime.shuffle_tasks(rows.sparkSession)
-    return with_block(rows, row_key, blocks).repartitionById(blocks, BLOCK)
+    return runtime.read_whole(with_block(rows, row_key, blocks).repartitionById(blocks, BLOCK))
 
 
 def with_block(rows: DataFrame, row_key: str, blocks: int) -> DataFrame:
@@ -113,18 +176,19 @@ def regroup(slots: DataFrame, keep: Sequence[str], **aggregates: str) -> DataFra
     return grouped.agg(*(F.expr(f"{value} AS {sql.name(name)}") for name, value in aggregates.items())).drop(BLOCK)
 
 
-def unfold(rows: DataFrame, items: str) -> DataFrame:
+def _unfold(rows: DataFrame, row_key: str, items: str) -> DataFrame:
     """One row per entry of a list column, as ``slot`` and ``item``; one without a slot if it has none.
 
-    What ``refold`` restores travels with the first slot only, so it needs no second join.
+    What ``_refold`` restores travels with the first slot only, so it needs no second join.
     """
     rest = sql.names(column for column in rows.columns if column not in (items, BLOCK))
-    slots = rows.selectExpr("*", f"posexplode_outer({sql.name(items)}) AS (slot, item)")
-    return slots.selectExpr("*", f"if(slot > 0, NULL, struct({rest})) AS _rest")
+    kept = [f"{sql.name(row_key)} AS _row", *({BLOCK} & set(rows.columns))]
+    slots = rows.selectExpr(*kept, f"struct({rest}) AS _rest", f"posexplode_outer({sql.name(items)}) AS (slot, item)")
+    return slots.withColumn("_rest", F.expr("if(slot > 0, NULL, _rest)"))
 
 
-def refold(slots: DataFrame, row_key: str, value: str, name: str) -> DataFrame:
-    """Undo ``unfold``, listing an expression in slot order. Each group is one original row."""
+def _refold(slots: DataFrame, value: str, name: str) -> DataFrame:
+    """Undo ``_unfold``, listing an expression in slot order. Each group is one original row."""
     listed = f"sort_array(collect_list(if(slot IS NULL, NULL, struct(slot, {value} AS value)))).value"
-    folded = regroup(slots, [row_key], _rest="first(_rest, true)", _listed=listed)
+    folded = regroup(slots, ["_row"], _rest="first(_rest, true)", _listed=listed)
     return folded.selectExpr("_rest.*", f"_listed AS {sql.name(name)}")

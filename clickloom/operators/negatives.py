@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from clickloom.functions import sequences, sql
 from clickloom.operators.histories import Timeline, with_history
@@ -40,26 +38,10 @@ def with_negative_history(
     )
 
     by_place = Lookup(pool, "place", size_bytes=size_bytes)
-    if by_place.is_small:
-        lists = _taken_in_place(pool, features)
-    else:
-        drawn = by_place.join_each(drawn, timeline.key, "_drawn", ["item"], f"struct({sql.names(features)})", "NULL")
-        lists = {name: F.expr(f"transform(_drawn, found -> coalesce(found.{sql.name(name)}, 0))") for name in features}
-    names = [f"neg_hist_{feature}" for feature in features]
-    found = drawn.withColumns(dict(zip(names, lists.values()))).drop("_drawn")
-    return found.withColumns({name: F.expr(sequences.padded(sql.name(name), length)) for name in names})
+    found = by_place.join_each(drawn, timeline.key, "_drawn", ["item"], f"struct({sql.names(features)})", "NULL")
 
+    def listed(feature: str) -> str:
+        ids = f"transform(_drawn, found -> coalesce(found.{sql.name(feature)}, 0))"
+        return f"{sequences.padded(ids, length)} AS {sql.name('neg_hist_' + feature)}"
 
-def _taken_in_place(pool: DataFrame, features: Sequence[str]) -> dict[str, Column]:
-    """Each feature at the places ``_drawn``. Indexing a broadcast pool needs neither a join nor a shuffle."""
-    shared = pool.sparkSession.sparkContext.broadcast(pool.toArrow().sort_by("place").combine_chunks())
-
-    def taken(feature: str) -> Column:
-        @F.arrow_udf("array<bigint>")
-        def take(places: pa.Array) -> pa.Array:
-            values = shared.value[feature].take(places.values).combine_chunks().fill_null(0)
-            return pa.ListArray.from_arrays(places.offsets, values)
-
-        return take("_drawn")
-
-    return {feature: taken(feature) for feature in features}
+    return found.selectExpr("* EXCEPT (_drawn)", *map(listed, features))

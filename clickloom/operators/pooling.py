@@ -10,14 +10,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from clickloom.features import EMPTY_MAXIMUM, MEAN_EPSILON
 from clickloom.functions import sequences, sql, vectors
 from clickloom.operators.lookup import regroup
 
-# Keeps the mean of an empty list at 0 instead of null.
-MEAN_EPSILON = 1e-8
-# Stands for the maximum of an empty list.
-EMPTY_MAXIMUM = -1e9
-
 
 def _mean(total: str, slots: str, dim: int) -> str:
     return vectors.divided(total, f"{slots} + {sql.number(MEAN_EPSILON)}", dim)

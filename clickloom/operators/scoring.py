@@ -33,13 +33,14 @@ def dry_run(model: Model, layers: Layers, seed: int | None = None) -> tuple[Laye
     """
     width = row_width(model.features)
     lists = {
-        feature.name: Slots(np.zeros((1, 2, width)), np.ones((1, 2), bool), None)
+        feature.name: Slots(np.zeros((1, length, width)), np.ones((1, length), bool), None)
         for feature in of_kind(model.features, CategoryList)
+        for length in [feature.maxlen or 2]
     }
     singles = np.zeros((1, len(of_kind(model.features, Category)), width))
     numbers = np.zeros((1, sum(feature.width for feature in of_kind(model.features, Dense))))
     random = None if seed is None else np.random.default_rng(seed)
-    net = model.net(dict(layers), create=random, noise=random)
+    net = model.net(dict(layers), create=random)
     outputs = model.forward(net, Inputs(model.features, singles, lists, numbers))
     depths = {name: np.ndim(value[0] if isinstance(value, tuple) else value) - 1 for name, value in outputs.items()}
     return net.used, {name: "array<" * depth + "double" + ">" * depth for name, depth in depths.items() if depth >= 0}
@@ -114,14 +115,12 @@ class _Part:
 
 
 def _score_batch(rows: pa.Table, vectors: Vectors, keep: list[str], parts: Sequence[_Part]) -> pa.Table:
-    features = parts[0].model.features
-    examples = Examples(rows, features, vectors)
-    stored = vectors.matrix("weights", row_width(features), np.float64, examples.used)
+    examples = Examples(rows, parts[0].model.features, vectors)
     order, scored = list(chunks(examples)), []
     for chosen in order:
         columns = {}
         for part in parts:
-            columns.update(part.fill(examples.inputs(chosen, stored.__getitem__, np.float64)))
+            columns.update(part.fill(examples.inputs(chosen)[0]))
         scored.append(pa.table(columns))
     kept, filled = rows.select(keep).take(np.concatenate(order)), pa.concat_tables(scored)
     return pa.table([*kept.columns, *filled.columns], [*keep, *filled.column_names]).combine_chunks()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.features import Category, Dense, table_dims
+from clickloom.features import Category, Dense
 from clickloom.functions import scalars, sequences, sql
 from clickloom.model import Model
 from clickloom.operators import encoding, fields
@@ -115,6 +115,12 @@ def shop_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return tables.BEHAVIOR_LOG.read_distinct(spark, data_dir, "user_id", "event_time", "item_id", "click", *columns)
 
 
+def converted_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled shop event once: its features, ``click``, and ``converted`` for a click with a conversion."""
+    events = tables.BEHAVIOR_LOG.read_distinct(spark, data_dir, *SHOP_DIMS, "pay_score", "click", "conversion")
+    return events.where("click IN (0, 1) AND conversion IN (0, 1)").selectExpr("*", "click * conversion AS converted")
+
+
 def item_vectors(spark: SparkSession, data_dir: str) -> Lookup:
     """The catalog's pretrained ``item_vec`` by ``item_id``."""
     return Lookup(tables.ITEM_CATALOG.read(spark, data_dir).select("item_id", "item_vec"), "item_id")
@@ -128,13 +134,13 @@ def pretrained_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shop_weights(spark: SparkSession, data_dir: str, model: Model, layers: DataFrame | None = None) -> Weights:
-    """The saved weights that a shop model may need, with item embeddings taken from the catalog."""
-    saved = Weights.read(spark, data_dir, layers)
-    others = sql.one_of("table_name", sorted(table_dims(model.features).keys() - {"shop/item_id"}))
-    return Weights(saved.embeddings.where(others).union(pretrained_items(spark, data_dir)), saved.layers)
+def shop_weights(spark: SparkSession, data_dir: str, extra: bool = False) -> Weights:
+    """The saved weights, with item embeddings taken from the catalog."""
+    saved = Weights.read(spark, data_dir, extra)
+    others = saved.embeddings.where("table_name != 'shop/item_id'")
+    return Weights(others.union(pretrained_items(spark, data_dir)), saved.layers)
 
 
-def shop_predictor(spark: SparkSession, data_dir: str, model: Model) -> Predictor:
+def shop_predictor(spark: SparkSession, data_dir: str, model: Model, extra: bool = False) -> Predictor:
     """A saved shop model, loaded and checked."""
-    return shop_weights(spark, data_dir, model).predictor(model)
+    return shop_weights(spark, data_dir, extra).predictor(model)

@@ -7,9 +7,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom import runtime
 from clickloom.functions import losses, sql, vectors
 from clickloom.operators import encoding, fields, metrics
-from clickloom.plans import datasets
+from clickloom.plans import datasets, shop_models
 from clickloom.sources import outputs, tables
 from clickloom.sources.outputs import Output
 from clickloom.sources.weights import Weights
@@ -26,6 +27,22 @@ def saved_model_evaluate(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
+def saved_multitask_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Evaluate each task of the saved mixture of experts on the labelled shop events, each counted once."""
+    model = shop_models.two_task_model("mmoe")
+    shown = [task.output(kind) for task in model.tasks for kind in ("logit", "pred")]
+    events = datasets.converted_events(spark, data_dir)
+    scored = datasets.shop_predictor(spark, data_dir, model).predict(events, ["event_id", "click", "converted"], shown)
+    outcomes = (f"'{task.name}', {task.label}, {task.output('logit')}, {task.output('pred')}" for task in model.tasks)
+    per_task = scored.selectExpr(f"stack({len(model.tasks)}, {', '.join(outcomes)}) AS (task, label, logit, pred)")
+    measured = metrics.means_and_auc(per_task, ["task"], losses.logit_loss("label", "logit"), score="logit")
+    tasks = runtime.small_table(spark, [(task.name,) for task in model.tasks], "task string")
+    counts = ["coalesce(n, 0) AS n", "bigint(coalesce(positives, 0)) AS positives"]
+    figures = ["label_mean", "prediction_mean", "loss AS log_loss", "auc"]
+    listed = tasks.join(measured, "task", "left").selectExpr("task", *counts, *figures)
+    return Output(spark, output_dir).table("metrics", listed)
+
+
 def pair_attention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and the largest attention that the saved attentional model gives each feature pair."""
     predictor = Weights.read(spark, data_dir).predictor(datasets.saved_ad_model("afm"))

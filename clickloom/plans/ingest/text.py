@@ -10,12 +10,15 @@ from clickloom.sources import delimited, tables
 from clickloom.sources.outputs import Output
 
 
-def ratings_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ratings_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_breaks_in_fields: bool = True
+) -> DataFrame:
     """Load a folder of comma-separated ratings, with a header and quoted titles, into a typed table.
 
-    A header that differs from the declared schema fails the job.
+    A header that differs from the declared schema fails the job. A file is read by one task, unless
+    ``line_breaks_in_fields`` is false, which lets Spark split large ones.
     """
-    ratings = delimited.read_csv(spark, data_dir, tables.MOVIE_RATINGS.schema)
+    ratings = delimited.read_csv(spark, data_dir, tables.MOVIE_RATINGS.schema, line_breaks_in_fields)
     return Output(spark, output_dir).table("ratings", ratings)
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import runtime
 from clickloom.functions import scalars, sequences, sql
-from clickloom.operators import encoding, fields, scaling
+from clickloom.operators import encoding, fields, ordering, scaling
 from clickloom.plans import datasets
 from clickloom.sources import files, tables
+from clickloom.sources.encoders import UNSEEN, FittedEncoders
 from clickloom.sources.outputs import Output
 
 
@@ -28,20 +29,14 @@ def _publish(output: Output, encoded: DataFrame, dictionaries: DataFrame, **enco
 def encode_numbered(
     rows: DataFrame, key: str, keep: Sequence[str], categories: Sequence[str], dense: Sequence[str], output: Output
 ) -> DataFrame:
-    """Rows with ``sparse_ids`` and ``dense_values``; dictionaries, sizes and ranges go to ``output``."""
-    (dictionary, sizes), ranges = runtime.concurrently(
-        output.spark,
-        lambda: encoding.fit_sorted(fields.stack(rows, categories), rows),
-        lambda: scaling.fit_ranges(rows, dense),
-    )
+    """Rows with ``sparse_ids`` and ``dense_values``; the dictionaries and ranges are saved as ``encoders``."""
+    fitted = FittedEncoders.fit(rows, categories, dense)
     encoded, _ = runtime.concurrently(
         output.spark,
-        lambda: dictionary.encode(runtime.spread(rows, key).select(key, *keep, *categories, *dense), key, categories),
-        lambda: output.table("dictionaries", dictionary.entries),
+        lambda: fitted.encode(rows, [key, *keep], categories, dense),
+        lambda: fitted.save(output.path("encoders")),
     )
-    output.report("encoders", {"vocabulary_sizes": sizes, "ranges": ranges})
-    dense_values = f"{sql.array(scaling.scaled(ranges))} AS dense_values"
-    return encoded.selectExpr(*map(sql.name, [key, *keep]), "sparse_ids", dense_values)
+    return encoded
 
 
 def ad_features_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,6 +47,30 @@ def ad_features_prepare(spark: SparkSession, data_dir: str, output_dir: str | No
     return output.table("encoded", encoded)
 
 
+def saved_encoders_apply(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, later_share: float = 0.2
+) -> DataFrame:
+    """Fit and save encoders on the earlier ads, then encode all ads with them; ``is_later`` marks the others."""
+    output, log = Output(spark, output_dir), tables.AD_LOG.read(spark, data_dir)
+    log = log.withColumn("is_later", ordering.in_tail(log, ["impression_id"], later_share))
+    FittedEncoders.fit(log.where("NOT is_later"), tables.AD_CATEGORIES, tables.AD_DENSE).save(output.path("encoders"))
+    return _encode_with_saved(output, log, ["impression_id", "label", "is_later"], output.path("encoders"))
+
+
+def encode_new_ads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, encoders_dir: str
+) -> DataFrame:
+    """Encode the ad log with the encoders that an earlier job saved in ``encoders_dir``; new values get -1."""
+    log = tables.AD_LOG.read(spark, data_dir)
+    return _encode_with_saved(Output(spark, output_dir), log, ["impression_id", "label"], encoders_dir)
+
+
+def _encode_with_saved(output: Output, log: DataFrame, keep: Sequence[str], encoders_dir: str) -> DataFrame:
+    encoded = FittedEncoders.load(output.spark, encoders_dir).encode(log, keep, tables.AD_CATEGORIES, tables.AD_DENSE)
+    unseen = f"size(sparse_ids) - size(array_remove(sparse_ids, {UNSEEN})) AS unseen_count"
+    return output.table("encoded", encoded.selectExpr(*keep, "sparse_ids", unseen, "dense_values"))
+
+
 def ad_features_hashed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = datasets.AD_HASH_BUCKETS
 ) -> DataFrame:

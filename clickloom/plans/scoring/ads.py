@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import runtime
+from clickloom.features import Category
 from clickloom.functions import interactions, scalars, sql
 from clickloom.model import Model
 from clickloom.networks.layers import Layers
 from clickloom.operators import scoring
+from clickloom.operators.encoding import Encoders
 from clickloom.operators.fields import aggregate_fields
 from clickloom.plans.datasets import AD_DIM, AD_TABLES, saved_ad_model
 from clickloom.sources import tables
@@ -16,7 +20,12 @@ from clickloom.sources.outputs import Output
 from clickloom.sources.weights import Weights, embedding_lookup, layer_arrays
 
 KEY = "impression_id"
-FGCNN = saved_ad_model("fgcnn", channels=(6, 8), maps=1)
+# New fields are generated from a second embedding of every category.
+_SECOND_COLUMNS = {f"second_{column}": column for column in tables.AD_CATEGORIES}
+_SECOND_FIELDS = tuple(
+    Category(name, AD_DIM, table=f"fgcnn/{column}", linear=False, deep=False)
+    for name, column in _SECOND_COLUMNS.items()
+)
 
 
 def _score(spark: SparkSession, data_dir: str, output_dir: str | None, model: Model, *shown: str) -> DataFrame:
@@ -147,13 +156,22 @@ def score_ccpm(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return _score(spark, data_dir, output_dir, saved_ad_model("ccpm"))
 
 
-def score_fgcnn(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, layers: DataFrame | None = None
-) -> DataFrame:
-    """Score with the model that generates new fields by convolution and crosses them with the given ones.
+def _with_generated_fields(spark: SparkSession, data_dir: str, model: Model, *outputs: str) -> DataFrame:
+    model = replace(model, options={"sources": list(_SECOND_COLUMNS)})
+    predictor = Weights.read(spark, data_dir, extra=True).predictor(model)
+    log = Encoders(_SECOND_COLUMNS).apply(tables.AD_LOG.read_spread(spark, data_dir), KEY)
+    return predictor.predict(log, [KEY], outputs)
+
+
+def generated_field_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate 69 new fields for every ad by saved convolution, pooling and recombination, for any learner."""
+    model = Model("generated_fields", _SECOND_FIELDS, scope="fgcnn")
+    return _with_generated_fields(spark, data_dir, model, "new_fields")
+
 
-    ``layers`` is the model's layer table, where that is kept apart from ``layer_weights``.
-    """
-    predictor = Weights.read(spark, data_dir, layers).predictor(FGCNN)
-    scored = predictor.predict(tables.AD_LOG.read_spread(spark, data_dir), [KEY], ["logit", "pred"])
+def score_fgcnn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score with the model that generates new fields by convolution and crosses them with the given ones."""
+    model = saved_ad_model("fgcnn")
+    model = replace(model, features=[*model.features, *_SECOND_FIELDS])
+    scored = _with_generated_fields(spark, data_dir, model, "logit", "pred")
     return Output(spark, output_dir).table("predictions", scored)

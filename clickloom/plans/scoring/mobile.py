@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,33 @@ def score_flen(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return Output(spark, output_dir).table("predictions", scored)
 
 
+def score_grouped_fm(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    groups: Mapping[str, str] = datasets.MOBILE_FEATURES,
+    interacting: Sequence[str] = ("context", "user"),
+) -> DataFrame:
+    """Score with a factorisation machine whose features interact only within chosen groups, in plain SQL.
+
+    ``groups`` gives each feature's group. Every ``interacting`` one has a column ``<group>_logit``.
+    """
+    if unknown := set(interacting) - set(groups.values()):
+        raise ValueError(f"no feature belongs to the groups {sorted(unknown)}")
+    group = sql.text_at(groups.values(), "slot")
+    terms = {"linear_logit": interactions.linear_term("linear_weight")}
+    for name in interacting:
+        own = f"if({group} = {sql.text(name)}, embedding, NULL)"
+        terms[f"{name}_logit"] = interactions.pairwise_term(own, MOBILE_DIM)
+    dims = {f"mobile/{feature}": MOBILE_DIM for feature in groups}
+    saved = embedding_lookup(tables.EMBEDDING_WEIGHTS.read(spark, data_dir), dims)
+    impressions = datasets.mobile_impressions(spark, data_dir)
+    scored = aggregate_fields(impressions, ["id"], list(groups), "mobile/", saved, **terms).selectExpr(
+        "*", f"{sql.total(map(sql.name, terms))} AS logit", f"{scalars.sigmoid('logit')} AS pred"
+    )
+    return Output(spark, output_dir).table("predictions", scored)
+
+
 def _field_aware(saved: Weights) -> Weights:
     """One row per value: its weight in ``mobile/F``, and its vectors in all ``pair/F/G`` end to end."""
     parts = {f"mobile/{field}": -1 for field in MOBILE_CORE}

@@ -6,19 +6,28 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom import runtime
-from clickloom.features import Dense
+from clickloom.features import CategoryList, Dense
+from clickloom.functions import scalars, sql
 from clickloom.model import Model
-from clickloom.operators import histories
+from clickloom.operators import assembly, histories
 from clickloom.operators.histories import Sessions
+from clickloom.operators.lookup import Lookup
 from clickloom.plans import datasets, shop_models
 from clickloom.plans.datasets import HISTORY_FEATURES, SHOP_DIMS
-from clickloom.plans.shop_models import CLICK_AND_CONVERSION, history_lists, history_model, shop_features
-from clickloom.sources import tables
+from clickloom.plans.shop_models import history_lists, history_model, shop_features, two_task_model
+from clickloom.sources import files, tables, weights
 from clickloom.sources.outputs import Output
 
 ITEM_ONLY = ("item_id",)
+POOLINGS = {
+    "summed": {"combiner": "sum"},
+    "averaged": {"combiner": "mean"},
+    "peak": {"combiner": "max"},
+    "weighted": {"combiner": "mean", "length": "seq_length", "weights": "hist_weight"},
+}
 
 
 def _history_part(family: str, history: Sequence[str], scope: str = "", **options) -> Model:
@@ -79,28 +88,90 @@ def behavior_history_score(spark: SparkSession, data_dir: str, output_dir: str |
     return Output(spark, output_dir).table("predictions", predictor.predict(samples, ["event_id", "seq_length"]))
 
 
-def score_dsin(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    layers: DataFrame | None = None,
-    sessions: Sessions = Sessions(),
-) -> DataFrame:
-    """Score every event that has a user and a time with the session interest model, over its earlier sessions.
+def user_top_items(spark: SparkSession, data_dir: str, output_dir: str | None = None, items: int = 10) -> DataFrame:
+    """Rank the items that each user saw but never clicked by the deep interest model, and keep the best.
 
-    ``layers`` is the model's layer table, where that is kept apart from ``layer_weights``.
+    An item is scored as it was last shown, against the user's latest clicks. Equal scores go by item id.
     """
-    model = shop_models.session_model(sessions, ITEM_ONLY)
-    samples, predictor = runtime.concurrently(
+    timeline, shown = datasets.CLICKS, "cate_id, gender, pay_score"
+    log = timeline.placed(tables.BEHAVIOR_LOG.read(spark, data_dir)).where("item_id != 0 AND cate_id != 0")
+    candidates = (
+        log.groupBy("user_id", "item_id")
+        .agg(F.expr(f"max(struct(event_time, event_id, {shown})) AS last"), F.expr("bool_or(click <=> 1) AS clicked"))
+        .where("NOT clicked")
+        .selectExpr("user_id", "item_id", "last.*")
+    )
+
+    def current_histories() -> Lookup:
+        clicks = log.where("click = 1").select("user_id", "event_time", "event_id", *HISTORY_FEATURES)
+        latest = histories.latest_events(clicks, timeline, datasets.HISTORY_LENGTH)
+        return Lookup(files.materialize(latest, "histories"), "user_id")
+
+    clicked, predictor = runtime.concurrently(
         spark,
-        lambda: shop_models.session_samples(spark, data_dir, sessions, ITEM_ONLY),
-        lambda: datasets.shop_weights(spark, data_dir, model, layers).predictor(model),
+        current_histories,
+        lambda: datasets.shop_predictor(spark, data_dir, history_model("din", HISTORY_FEATURES, None)),
     )
-    return Output(spark, output_dir).table("predictions", predictor.predict(samples, ["event_id"], ["logit", "pred"]))
+    lists = {f"hist_{name}": f"events.{name}" for name in HISTORY_FEATURES}
+    samples = clicked.join(runtime.spread(candidates, "event_id"), ["user_id"], lists, "event_id")
+    place = "row_number() OVER (PARTITION BY user_id ORDER BY round(pred, 9) DESC, item_id) AS place"
+    scored = predictor.predict(samples, ["event_id", "user_id", "item_id"])
+    ranked = scored.selectExpr("user_id", "item_id", place, "pred")
+    return Output(spark, output_dir).table("ranked_items", ranked.where(F.col("place") <= items))
+
 
+def score_pooled_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score samples with a factorisation machine over ids and histories pooled in four ways, in plain SQL.
 
-def _two_task_model(family: str, scope: str = "") -> Model:
-    return Model(family, [*shop_features(), Dense("pay_score")], CLICK_AND_CONVERSION, scope=scope)
+    Items interact among themselves, and so do categories and gender.
+    """
+    user, gender, item, category = shop_features()
+    items, categories = (
+        [
+            CategoryList(f"{label}_{field.name}", field.dim, table=field.table, missing=None, **pooling)
+            for label, pooling in POOLINGS.items()
+        ]
+        for field in (item, category)
+    )
+    features = [user, gender, item, category, *items, *categories]
+    copies = {f"{label}_{name}": F.col(f"hist_{name}") for label in POOLINGS for name in HISTORY_FEATURES}
+    saved = weights.declared_tables(datasets.shop_weights(spark, data_dir).embeddings, features)
+    samples = tables.HISTORY_SAMPLES.read_spread(spark, data_dir).withColumns(copies)
+    scored = assembly.with_fields(samples, ["sample_id"], features, saved).selectExpr(
+        "sample_id",
+        f"{assembly.linear_term([user, gender, category, *categories])} AS linear_logit",
+        f"{assembly.pairwise_term([item, *items])} AS item_logit",
+        f"{assembly.pairwise_term([gender, category, *categories])} AS category_logit",
+        f"{scalars.sigmoid('linear_logit + item_logit + category_logit')} AS pred",
+    )
+    return Output(spark, output_dir).table("predictions", scored)
+
+
+def session_interest_extract(spark: SparkSession, data_dir: str, sessions: Sessions = Sessions()) -> DataFrame:
+    """Condense each of a user's latest click sessions into one interest vector, by saved self-attention."""
+    kept = histories.latest_sessions(datasets.shop_events(spark, data_dir), datasets.CLICKS, sessions)
+    items = sql.array(f"max(item_id) FILTER (WHERE slot = {slot})" for slot in range(sessions.length))
+    rows = kept.groupBy("user_id", "session_rank").agg(
+        F.expr("int(count(*)) AS clicks"), F.expr(f"{items} AS hist_item_id")
+    )
+    model = shop_models.session_model("session_interests", [], sessions, per_row=1)
+    predictor = datasets.shop_predictor(spark, data_dir, model, extra=True)
+    rows = rows.selectExpr("*", "clicks AS session_sizes", "session_rank AS session_ranks")
+    condensed = predictor.predict(rows, ["user_id", "session_rank", "clicks"], ["interests"])
+    return condensed.selectExpr("* EXCEPT (interests)", "interests[0] AS interest")
+
+
+def score_dsin(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sessions: Sessions = Sessions()
+) -> DataFrame:
+    """Score every event that has a user and a time with the session interest model, over its earlier sessions."""
+    model = shop_models.session_model("dsin", [*shop_features(), Dense("pay_score")], sessions, sessions.count)
+    samples, predictor = runtime.concurrently(
+        spark,
+        lambda: shop_models.session_samples(spark, data_dir, sessions),
+        lambda: datasets.shop_predictor(spark, data_dir, model, extra=True),
+    )
+    return Output(spark, output_dir).table("predictions", predictor.predict(samples, ["event_id"], ["logit", "pred"]))
 
 
 def _score_events(spark: SparkSession, data_dir: str, output_dir: str | None, model: Model, *outputs: str) -> DataFrame:
@@ -111,20 +182,20 @@ def _score_events(spark: SparkSession, data_dir: str, output_dir: str | None, mo
 
 def score_shared_bottom(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score events for click and click-then-convert with one shared network and two towers."""
-    return _score_events(spark, data_dir, output_dir, _two_task_model("shared_bottom", scope="shared"))
+    return _score_events(spark, data_dir, output_dir, two_task_model("shared_bottom", scope="shared"))
 
 
 def score_esmm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score events with the entire-space model: click-then-convert is the product of two towers."""
-    return _score_events(spark, data_dir, output_dir, _two_task_model("esmm"), "pred_ctr", "pred_cvr", "pred_ctcvr")
+    return _score_events(spark, data_dir, output_dir, two_task_model("esmm"), "pred_ctr", "pred_cvr", "pred_ctcvr")
 
 
 def score_mmoe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score events for both tasks with a mixture of three experts, and show each task's gate."""
     outputs = ("pred_ctr", "pred_ctcvr", "gate_ctr", "gate_ctcvr")
-    return _score_events(spark, data_dir, output_dir, _two_task_model("mmoe"), *outputs)
+    return _score_events(spark, data_dir, output_dir, two_task_model("mmoe"), *outputs)
 
 
 def score_ple(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score events for both tasks with two levels of task-specific and common experts."""
-    return _score_events(spark, data_dir, output_dir, _two_task_model("ple"))
+    return _score_events(spark, data_dir, output_dir, two_task_model("ple"))

@@ -5,50 +5,40 @@ A null or unknown id, or an item without a vector, gives zeros.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import runtime
-from clickloom.functions import scalars, sequences, sql, vectors
-from clickloom.operators import histories, lookup
+from clickloom.features import Category, CategoryList, Dense, Feature
+from clickloom.functions import sequences, sql, vectors
+from clickloom.operators import assembly, histories
 from clickloom.operators.histories import Sessions
-from clickloom.operators.lookup import Lookup
 from clickloom.plans import datasets
-from clickloom.plans.datasets import ITEM_DIM, PICTURE_DIM, SHOP_DIMS
+from clickloom.plans.datasets import HISTORY_FEATURES, ITEM_DIM, PICTURE_DIM, SHOP_DIMS
+from clickloom.plans.shop_models import shop_features
 from clickloom.sources import tables, weights
 
 
-def _saved_embeddings(spark: SparkSession, data_dir: str, *features: str) -> Lookup:
-    dims = {f"shop/{feature}": SHOP_DIMS[feature] for feature in features}
-    return weights.embedding_lookup(tables.EMBEDDING_WEIGHTS.read(spark, data_dir), dims)
-
-
-def _with_embedding(saved: Lookup, rows: DataFrame, feature: str, value: str, row_key: str) -> DataFrame:
-    keys = [sql.text(f"shop/{feature}"), scalars.token(value, missing=None)]
-    return saved.join(rows, keys, {f"{feature}_vec": "embedding"}, row_key)
-
+def history_embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The [item, category] vector of each sample's candidate and of every used history slot."""
+    item, category = features = shop_features(HISTORY_FEATURES)
+    saved = weights.declared_tables(datasets.shop_weights(spark, data_dir).embeddings, features)
+    used = sequences.used_length("hist_item_id", "seq_length")
 
-def _found(feature: str) -> str:
-    return vectors.or_zeros(f"{feature}_vec", SHOP_DIMS[feature])
+    def candidate_and_slots(feature: Category) -> tuple[str, str]:
+        ids = f"concat(array({feature.name}), {sequences.used_slots(f'hist_{feature.name}', used)})"
+        return feature.table, f"cast({ids} AS array<string>)"
 
+    def vector(feature: Category) -> str:
+        return vectors.or_zeros(f"slice({feature.name}_row, 2, {feature.dim})", feature.dim)
 
-def history_embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The [item, category] vector of each sample's candidate and of every used history slot."""
-    items, saved = runtime.concurrently(
-        spark, lambda: datasets.item_vectors(spark, data_dir), lambda: _saved_embeddings(spark, data_dir, "cate_id")
-    )
-    # The candidate goes first in the list, so that both are served by the same two joins.
-    samples = tables.HISTORY_SAMPLES.read_spread(spark, data_dir).selectExpr(
-        "sample_id",
-        f"concat(array(item_id), {sequences.used_slots('hist_item_id', 'seq_length')}) AS item_id",
-        "concat(array(cate_id), coalesce(hist_cate_id, array())) AS cate_id",
-    )
-    paired = samples.selectExpr("sample_id", "slice(arrays_zip(item_id, cate_id), 1, size(item_id)) AS pairs")
-    slots = lookup.unfold(lookup.in_blocks(paired, "sample_id", items, saved), "pairs")
-    slots = items.join(slots, ["item.item_id"], {"item_id_vec": "item_vec"}, "sample_id")
-    slots = _with_embedding(saved, slots, "cate_id", "item.cate_id", "sample_id")
-    return lookup.refold(slots, "sample_id", f"concat({_found('item_id')}, {_found('cate_id')})", "found").selectExpr(
-        "sample_id", "found[0] AS candidate", "slice(found, 2, size(found)) AS history"
-    )
+    lists = {"items": candidate_and_slots(item), "categories": candidate_and_slots(category)}
+    samples = tables.HISTORY_SAMPLES.read_spread(spark, data_dir)
+    samples = samples.select("sample_id", "seq_length", *HISTORY_FEATURES, "hist_item_id", "hist_cate_id")
+    both = f"zip_with(items, categories, (item_id_row, cate_id_row) -> concat({vector(item)}, {vector(category)}))"
+    found = saved.find(samples, "sample_id", {}, lists).selectExpr("sample_id", f"{both} AS found")
+    return found.selectExpr("sample_id", "found[0] AS candidate", "slice(found, 2, size(found)) AS history")
 
 
 def deep_input_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,23 +46,38 @@ def deep_input_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``pic_ok`` tells whether the item had a complete picture vector.
     """
-    picture = f"if({vectors.is_complete('pic_vec', PICTURE_DIM)}, pic_vec, NULL) AS picture"
-    catalog = tables.ITEM_CATALOG.read(spark, data_dir).selectExpr("item_id", "item_vec", picture)
-    embedded = ("user_id", "gender", "cate_id")
-    # Each table is measured on its own, so the short ones are broadcast however many users there are.
-    items, *saved = runtime.concurrently(
-        spark,
-        lambda: Lookup(catalog, "item_id"),
-        *(lambda feature=feature: _saved_embeddings(spark, data_dir, feature) for feature in embedded),
+    # Pictures are looked up like embeddings; a linear weight of 1 marks those that exist.
+    picture = Category("picture", PICTURE_DIM, missing=None)
+    pictures = tables.ITEM_CATALOG.read(spark, data_dir).where(vectors.is_complete("pic_vec", PICTURE_DIM))
+    pictures = pictures.selectExpr("'picture'", "string(item_id)", "float(1)", "pic_vec")
+    features = [*shop_features(), picture, Dense("pay_score")]
+    saved = weights.declared_tables(datasets.shop_weights(spark, data_dir).embeddings.union(pictures), features)
+    events = tables.BEHAVIOR_LOG.read_distinct(spark, data_dir, *SHOP_DIMS, "pay_score", "item_id AS picture")
+    parts = [*map(assembly.embedding_of, shop_features()), "array(input_pay_score)", assembly.embedding_of(picture)]
+    return assembly.with_fields(events, ["event_id"], features, saved).selectExpr(
+        "event_id", f"concat({', '.join(parts)}) AS features", f"{assembly.linear_term([picture])} = 1 AS pic_ok"
     )
-    events = tables.BEHAVIOR_LOG.read_distinct(spark, data_dir, *SHOP_DIMS, "pay_score")
-    rows = lookup.in_blocks(events, "event_id", items, *saved)
-    rows = items.join(rows, ["item_id"], {"item_id_vec": "item_vec", "picture": "picture"}, "event_id")
-    for feature, embeddings in zip(embedded, saved):
-        rows = _with_embedding(embeddings, rows, feature, feature, "event_id")
-    dense = [f"array({scalars.finite_or('pay_score')})", vectors.or_zeros("picture", PICTURE_DIM)]
-    features = f"concat({', '.join([*map(_found, SHOP_DIMS), *dense])})"
-    return rows.selectExpr("event_id", f"{features} AS features", "picture IS NOT NULL AS pic_ok")
+
+
+def declared_input_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat network input of every ad, mobile impression and history sample, each from its declaration alone."""
+    pooled = [
+        CategoryList(f"hist_{field.name}", field.dim, table=field.table, missing=None, combiner=combiner)
+        for field, combiner in zip(shop_features(HISTORY_FEATURES), ("mean", "sum"))
+    ]
+    embeddings = datasets.shop_weights(spark, data_dir).embeddings
+
+    def assembled(table: tables.Table, rows: DataFrame, features: list[Feature]) -> DataFrame:
+        flat = assembly.assemble(rows, [table.key], features, weights.declared_tables(embeddings, features))
+        return flat.selectExpr(f"{sql.text(table.name)} AS source", f"string({table.key}) AS row_id", "features")
+
+    ads, samples = tables.AD_LOG, tables.HISTORY_SAMPLES
+    declared = [
+        (ads, ads.read_spread(spark, data_dir), datasets.saved_ad_model("mlp").features),
+        (tables.MOBILE_LOG, datasets.mobile_impressions(spark, data_dir), datasets.grouped_mobile_features()),
+        (samples, samples.read_spread(spark, data_dir), [*shop_features(), *pooled, Dense("pay_score")]),
+    ]
+    return reduce(DataFrame.union, runtime.concurrently(spark, *(partial(assembled, *given) for given in declared)))
 
 
 def session_bias_encoding(spark: SparkSession, data_dir: str, sessions: Sessions = Sessions()) -> DataFrame:
@@ -91,7 +96,7 @@ def session_bias_encoding(spark: SparkSession, data_dir: str, sessions: Sessions
     kept = histories.latest_sessions(datasets.shop_events(spark, data_dir), datasets.CLICKS, sessions)
     placed = items.join(kept, ["item_id"], {"item_id_vec": "item_vec"}, "event_id").selectExpr(
         "*",
-        f"{_found('item_id')} AS vector",
+        f"{vectors.or_zeros('item_id_vec', ITEM_DIM)} AS vector",
         f"{sql.array(offsets['rank'])}[session_rank] + {sql.array(offsets['slot'])}[slot] AS shift",
     )
     components = zip(vectors.components("vector", ITEM_DIM), offsets["component"])

@@ -17,7 +17,8 @@ _USED = sequences.used_slots("hist_item_id", "seq_length")
 def _item_slots(spark: SparkSession, data_dir: str, *steps: str) -> DataFrame:
     """The samples unfolded by ``steps``, which add columns in turn, with the ``vector`` of each ``item``."""
     items = datasets.item_vectors(spark, data_dir)
-    slots = in_blocks(tables.HISTORY_SAMPLES.read_spread(spark, data_dir), "sample_id", items)
+    samples = tables.HISTORY_SAMPLES.read_spread(spark, data_dir)
+    slots = in_blocks(samples.select("sample_id", "hist_item_id", "hist_weight", "seq_length"), "sample_id", items)
     for step in steps:
         slots = slots.selectExpr("*", step)
     found = items.join(slots, ["item"], {"found": "item_vec"}, "sample_id")

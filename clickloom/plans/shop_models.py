@@ -22,22 +22,20 @@ def shop_features(names: Sequence[str] = tuple(SHOP_DIMS), missing: str | None =
     return [Category(name, SHOP_DIMS[name], table=f"shop/{name}", missing=missing) for name in names]
 
 
-def _lists(names: Sequence[str], missing: str | None, prefix: str, **slots) -> list[Feature]:
+def _lists(names: Sequence[str], missing: str | None, **slots) -> list[Feature]:
     return [
-        CategoryList(prefix + name, SHOP_DIMS[name], table=f"shop/{name}", missing=missing, combiner=None, **slots)
+        CategoryList(f"hist_{name}", SHOP_DIMS[name], table=f"shop/{name}", missing=missing, combiner=None, **slots)
         for name in names
     ]
 
 
-def history_lists(
-    names: Sequence[str], length: str | None, missing: str | None = None, prefix: str = "hist_"
-) -> list[Feature]:
+def history_lists(names: Sequence[str], length: str | None, missing: str | None = None) -> list[Feature]:
     """Unpooled lists that share the embeddings of the named features.
 
     Slots count by the column ``length`` or, without one, where no list holds null or 0.
     """
-    slots = {"length": length} if length else {"masked_by": tuple(prefix + name for name in names)}
-    return _lists(names, missing, prefix, **slots)
+    slots = {"length": length} if length else {"masked_by": tuple(f"hist_{name}" for name in names)}
+    return _lists(names, missing, **slots)
 
 
 def history_model(
@@ -48,28 +46,32 @@ def history_model(
     return Model(family, features, options={"history": history, **options})
 
 
-def session_model(sessions: Sessions, history: Sequence[str], missing: str | None = None) -> Model:
-    """The session interest model over the rows of ``session_samples``."""
-    features = [
-        *shop_features(missing=missing),
-        Dense("pay_score"),
-        *_lists(history, missing, "hist_", padding=None),
-        Dense("session_sizes", sessions.count, linear=False, deep=False),
-    ]
-    options = {"history": history, "session_length": sessions.length}
-    return Model("dsin", features, [Task("click")], options=options)
+def two_task_model(family: str, scope: str = "") -> Model:
+    """A model of click and click-then-convert over all ids and the pay score."""
+    return Model(family, [*shop_features(), Dense("pay_score")], CLICK_AND_CONVERSION, scope=scope)
+
+
+def session_model(family: str, others: Sequence[Feature], sessions: Sessions, per_row: int) -> Model:
+    """A model over ``others`` and the items of ``per_row`` sessions; see ``sequential.session_interests``."""
+    items = _lists(["item_id"], None, padding=None, maxlen=per_row * sessions.length)
+    layout = [Dense(name, per_row, linear=False, deep=False) for name in ("session_sizes", "session_ranks")]
+    options = {"history": ["item_id"], "sessions": sessions.count, "session_length": sessions.length}
+    return Model(family, [*others, *items, *layout], options=options)
 
 
-def session_samples(spark: SparkSession, data_dir: str, sessions: Sessions, history: Sequence[str]) -> DataFrame:
-    """Each shop event with the clicks of its user's earlier sessions end to end, and their ``session_sizes``."""
+def session_samples(spark: SparkSession, data_dir: str, sessions: Sessions) -> DataFrame:
+    """Each shop event with its user's earlier sessions, as a ``session_model`` reads them."""
     events = datasets.shop_events(spark, data_dir, "cate_id", "gender", "pay_score")
-    built = histories.with_sessions(events, datasets.CLICKS, history, sessions)
-    # Item 0 is never part of a session, so it can only be padding.
-    sizes = [f"size(array_remove(sess_{rank}_item_id, 0))" for rank in range(sessions.count)]
+    built = histories.with_sessions(events, datasets.CLICKS, ["item_id"], sessions)
+    lists = [f"sess_{rank}_item_id" for rank in range(sessions.count)]
 
-    def joined(name: str) -> str:
-        used = ", ".join(f"slice(sess_{rank}_{name}, 1, {size})" for rank, size in enumerate(sizes))
-        return f"concat({used}) AS hist_{name}"
+    def listed(values: list[str]) -> str:
+        return sql.array(values) if len(values) > 1 else values[0]
 
-    listed_sizes = sql.array(sizes) if sessions.count > 1 else sizes[0]
-    return built.selectExpr(*events.columns, *map(joined, history), f"{listed_sizes} AS session_sizes")
+    # Item 0 is never part of a session, so it can only be padding.
+    return built.selectExpr(
+        *events.columns,
+        f"transform(concat({', '.join(lists)}), item -> nullif(item, 0)) AS hist_item_id",
+        f"{listed([f'size(array_remove({items}, 0))' for items in lists])} AS session_sizes",
+        f"{listed(list(map(str, range(sessions.count))))} AS session_ranks",
+    )

@@ -6,24 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions import sql
 from clickloom.plans import datasets
+from clickloom.plans.streams import FILES_PER_BATCH
+from clickloom.sources import tables
 from clickloom.sources.outputs import Output
-from clickloom.streaming.online import OnlineLearner, replay_periods
+from clickloom.streaming.batches import run_available
+from clickloom.streaming.online import OnlineLearner
 
 _HOUR_CODE = r"\A([0-9]{6})[0-9]{2}\z"
 
 
 def stream_online_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rate: float = 0.1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    rate: float = 0.1,
 ) -> DataFrame:
     """Train a linear click model day by day, and return what it predicted for each day before learning it.
 
-    Uses each labelled impression with a well-formed hour code once. A later run takes up the days
-    that are new; a day that has been learned is closed.
+    Uses each labelled impression with a well-formed hour code once, however late it arrives: its day
+    and the later ones are then learned again.
     """
     output = Output(spark, output_dir)
     day_code = f"regexp_extract(hour_code, {sql.text(_HOUR_CODE)}, 1) AS day_code"
-    rows = datasets.mobile_impressions(spark, data_dir, "click", day_code).where("click IN (0, 1) AND day_code != ''")
-    features = list(datasets.MOBILE_FEATURES)
-    learner = OnlineLearner(spark, output.path("model"), ["id", "day_code"], "click", features, rate)
-    replay_periods(rows, "day_code", output.folder, learner.learn)
-    return learner.predictions("id string, day_code string, pred double")
+    log = tables.MOBILE_LOG.read_stream(spark, data_dir, files_per_batch)
+    rows = log.selectExpr("id", day_code, "click", *datasets.MOBILE_COLUMNS).where("click IN (0, 1) AND day_code != ''")
+    learner = OnlineLearner(spark, output.path("model"), rows.schema.toDDL(), rate)
+    run_available(rows, output.path("checkpoint"), learner.write)
+    return learner.predictions()

@@ -3,37 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.operators import metrics
 from clickloom.plans.evaluation.served import TASK_LOSS, USABLE
 from clickloom.plans.streams import FILES_PER_BATCH
 from clickloom.sources import tables
+from clickloom.sources.batch_table import BatchTable
 from clickloom.sources.outputs import Output
-from clickloom.streaming.batches import BatchTable, first_deliveries, run_available
+from clickloom.streaming.batches import run_available
+
+_GROUP = ["hour_start", "model_name", "task"]
+_HOUR_START = "timestamp_micros(unix_micros(served_at) - pmod(unix_micros(served_at), 3600000000)) AS hour_start"
+
+
+def _hourly(predictions: DataFrame) -> DataFrame:
+    measured = metrics.means(predictions.distinct(), _GROUP, TASK_LOSS)
+    return measured.select(*_GROUP, "n", "label_mean", "prediction_mean", "mae", "loss")
 
 
 def stream_hourly_metrics(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-    horizon: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep loss and calibration per UTC hour, model and task current, upserting the hours that change.
 
-    By default a row counts once in its own hour however late it comes, so the state store keeps
-    every prediction's id. A ``horizon`` such as ``"7 days"`` bounds that state; older rows are then ignored.
+    Predictions are filed by hour in the table ``seen``, and a batch measures only the hours that it
+    touches. A row thus counts once in its own hour however late it comes, and the stream has no state.
     """
     output = Output(spark, output_dir)
     served = tables.SERVED_PREDICTIONS.read_stream(spark, data_dir, files_per_batch)
-    columns = ["prediction_id", "served_at", "model_name", "task", "label", "pred"]
-    usable = served.where(f"served_at IS NOT NULL AND ({USABLE})").select(*columns)
-    once = first_deliveries(usable, "prediction_id", "served_at", horizon)
-    windowed = once.withColumn("hour", F.window("served_at", "1 hour"))
-    hourly = metrics.means(windowed, ["hour", "model_name", "task"], TASK_LOSS).selectExpr(
-        "hour.start AS hour_start", "model_name", "task", "n", "label_mean", "prediction_mean", "mae", "loss"
-    )
-    table = BatchTable(spark, output.path("metrics"), hourly.schema.toDDL(), keys=["hour_start", "model_name", "task"])
-    run_available(hourly, output.path("checkpoint"), table.write)
-    return table.read()
+    usable = served.where(f"served_at IS NOT NULL AND ({USABLE})")
+    usable = usable.selectExpr("prediction_id", _HOUR_START, "model_name", "task", "label", "pred")
+    seen = BatchTable(spark, output.path("seen"), usable.schema.toDDL(), partition="unix_seconds(hour_start)")
+    hourly = BatchTable(spark, output.path("metrics"), _hourly(usable).schema.toDDL(), _GROUP)
+
+    def measure(predictions: DataFrame, batch_id: int) -> None:
+        seen.write(predictions.distinct(), batch_id)
+        hourly.write(_hourly(seen.read(partitions=seen.partitions_of(predictions))), batch_id)
+
+    run_available(usable, output.path("checkpoint"), measure)
+    return hourly.read()

@@ -12,8 +12,9 @@ from clickloom.plans import datasets
 from clickloom.plans.datasets import MOBILE_DIM, MOBILE_FEATURES
 from clickloom.plans.streams import FILES_PER_BATCH
 from clickloom.sources import tables, vocabulary, weights
+from clickloom.sources.batch_table import BatchTable
 from clickloom.sources.outputs import Output
-from clickloom.streaming.batches import BatchTable, run_available
+from clickloom.streaming.batches import run_available
 from clickloom.streaming.histories import HistoryTable
 
 
@@ -82,10 +83,15 @@ def stream_user_history(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     length: int = datasets.HISTORY_LENGTH,
+    buckets: int = 16,
 ) -> DataFrame:
-    """Keep each user's latest clicks current, padded as a history model takes them; no user expires."""
+    """Keep each user's latest clicks current, padded as a history model takes them; no user expires.
+
+    The more ``buckets`` the users are stored in, the less a small batch reads; their number cannot change later.
+    """
     output = Output(spark, output_dir)
-    histories = HistoryTable(spark, output.path("histories"), datasets.CLICKS, datasets.HISTORY_FEATURES, length)
+    folder = output.path("histories")
+    histories = HistoryTable(spark, folder, datasets.CLICKS, datasets.HISTORY_FEATURES, length, buckets)
     events = tables.BEHAVIOR_LOG.read_stream(spark, data_dir, files_per_batch)
     run_available(events, output.path("checkpoint"), histories.write)
     return histories.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,11 @@ from clickloom.training import DEEP_ONLY, Settings
 
 KEY = "line_no"
 INCOME_AND_MARITAL = (Task("label_income", name="income"), Task("label_marital", name="marital"))
+CENSUS_SETTINGS = replace(DEEP_ONLY, batch_size=4096)
 
 
 def census_multitask_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEEP_ONLY
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = CENSUS_SETTINGS
 ) -> DataFrame:
     """Predict high income and never having married with one gated mixture of three experts.
 

@@ -79,7 +79,8 @@ def interaction_features_train(
 
     ``features`` lists the summed linear weights, the bi-interaction vector and the 13 counts. The
     folder ``learner`` holds the fitted stages, which take the logarithm of the heavy-tailed counts
-    first. Another ``learner``, such as ``GBTClassifier()``, must give a ``probability``.
+    first. Another ``learner``, such as ``GBTClassifier()``, must give a ``probability``. Without training
+    rows there is no learner and every prediction is 0.5; the report ``training`` and a warning say so.
     """
     output = Output(spark, output_dir)
     summed = aggregate_fields(
@@ -95,7 +96,10 @@ def interaction_features_train(
     rows = files.materialize(sampling.split(summed.selectExpr(KEY, "label", features), KEY, steps.HELD_OUT), "features")
 
     training_rows = rows.where(F.col("subset") == sampling.TRAIN)
-    if training_rows.isEmpty():
+    fitted_rows = training_rows.count()
+    output.report("training", {"rows": fitted_rows, "learner_saved": fitted_rows > 0})
+    if not fitted_rows:
+        log.warning("no row trains, so no learner is saved and every prediction is 0.5")
         scored = rows.withColumn("pred", F.lit(0.5))
     else:
         learner = learner or LogisticRegression(regParam=1e-4, tol=1e-4, family="binomial")

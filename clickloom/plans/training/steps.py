@@ -29,7 +29,8 @@ def scaled_features(rows: DataFrame, columns: Sequence[str]) -> list[Dense]:
 
 
 def fit(output: Output, model: Model, data: TrainingSet, settings: Settings, **start) -> Predictor:
-    """Train with checkpoints in ``output``, and report the losses per epoch there."""
+    """Train with checkpoints in ``output``, and report the settings and the losses per epoch there."""
+    output.report("settings", asdict(settings))
     fitted = training.fit(model, data, settings, output.path("checkpoints"), **start)
     output.report("losses", [asdict(epoch) for epoch in fitted.history])
     return fitted.predictor

@@ -22,6 +22,8 @@ from clickloom.sources import files
 
 # A table with fewer bytes than this has too few row groups to keep all cores evenly busy.
 _IDLE_BYTES_PER_CORE = 8 << 20
+# What a row with a key and a few features takes in a compressed file, at the least.
+_STORED_ROW_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.clickloom.broadcastBytes", 64 << 20)
 # How many bytes of stored input go to one task that builds histories or lays out batches.
 TASK_BYTES = Setting("spark.clickloom.taskBytes", 16 << 20)
-# How many examples one task holds in memory while it trains or scores.
+# How many examples one task holds in memory while it trains or scores; it changes no result.
 BLOCK_ROWS = Setting("spark.clickloom.blockRows", 32_768)
 
 
@@ -54,6 +56,13 @@ def task_count(stored: DataFrame) -> int:
     return max(cores, math.ceil(_estimated_bytes(stored) / TASK_BYTES.of(stored.sparkSession)))
 
 
+def estimated_rows(frame: DataFrame) -> int:
+    """About how many rows a table has, judged by the files that it is made from; counted if their size is unknown."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    stored = max(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+    return stored // _STORED_ROW_BYTES if stored < 1 << 62 else frame.count()
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many partitions a shuffle of whole rows gets: what the session says, and one per core at least."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -73,6 +82,23 @@ def rereadable(frame: DataFrame) -> DataFrame:
     return frame if plan.children().isEmpty() else files.materialize(frame, "rows")
 
 
+def read_whole(shuffled: DataFrame) -> DataFrame:
+    """A shuffled table that all parts of a plan read from one and the same shuffle.
+
+    Spark reuses a shuffle only if its readers want the same rows and columns of it. This condition
+    always holds, but as it is not deterministic and names every column, the optimiser moves none of
+    the readers' filters and projections below it.
+    """
+    return shuffled.where("spark_partition_id() >= 0 OR string(struct(*)) = ''")
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The Parquet files in and below some folders, or none, as one table."""
+    if not paths:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(files.literal_pattern, paths))
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a table. Handed over as Arrow data, they need no Python tasks to be read."""
     fields = StructType.fromDDL(schema)

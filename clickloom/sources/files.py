@@ -42,7 +42,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_new(spark: SparkSession, path: str, content: bytes, modified_ms: int | None = None) -> None:
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; it appears under its name only once it is whole."""
     folder, _, _ = path.rpartition("/")
     system, draft = _locate(spark, f"{folder}/{unique('_draft')}")
@@ -51,8 +51,6 @@ def write_new(spark: SparkSession, path: str, content: bytes, modified_ms: int |
         stream.write(content)
     finally:
         stream.close()
-    if modified_ms is not None:
-        system.setTimes(draft, modified_ms, -1)
     target = _locate(spark, path)[1]
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(f"could not create {path}")

@@ -80,7 +80,7 @@ class Draft:
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
     """The current content of a table that a job wrote."""
     version = latest(spark, folder)
-    if "merge_every" in version.manifest(spark):
+    if "layout" in version.manifest(spark):
         raise ValueError(f"{folder} is written by a stream, in several versions; read it with BatchTable.open")
     return version.table(spark)
 

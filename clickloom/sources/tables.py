@@ -120,3 +120,6 @@ EMBEDDING_WEIGHTS = Table(
 )
 # Saved network layers, named ``model/layer``; a kernel has one list per input.
 LAYER_WEIGHTS = Table("layer_weights", "layer string, kernel array<array<float>>, bias array<float>", "layer")
+# A second pair of such tables, with the weights of the field-generating and the session model.
+EXTRA_EMBEDDING_WEIGHTS = Table("extra_embedding_weights", EMBEDDING_WEIGHTS.schema)
+EXTRA_LAYER_WEIGHTS = Table("extra_layer_weights", LAYER_WEIGHTS.schema, "layer")

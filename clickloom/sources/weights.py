@@ -6,7 +6,7 @@ Weights are two Parquet tables: ``embeddings`` (table_name, token, linear_weight
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -17,43 +17,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import runtime
-from clickloom.features import table_dims
+from clickloom.features import Feature, table_dims
 from clickloom.functions import sql
 from clickloom.model import Model
 from clickloom.networks.examples import to_lists
 from clickloom.networks.layers import Layers
 from clickloom.operators.blocks import KEY, EmbeddingTable
 from clickloom.operators.encoding import Encoders
-from clickloom.operators.lookup import Lookup, measured_bytes, row_bytes
+from clickloom.operators.lookup import Lookup, NamedTables, measured_bytes, row_bytes
 from clickloom.operators.scoring import Predictor, dry_run
 from clickloom.sources import outputs
-from clickloom.sources.tables import EMBEDDING_WEIGHTS, LAYER_WEIGHTS
+from clickloom.sources.tables import EMBEDDING_WEIGHTS, EXTRA_EMBEDDING_WEIGHTS, EXTRA_LAYER_WEIGHTS, LAYER_WEIGHTS
 
 # Every task holds a model's layers. Their size depends on the model alone, never on the data.
 MAX_LAYER_BYTES = 1 << 30
 
 
-def checked_tables(embeddings: DataFrame, dims: Mapping[str, int]) -> tuple[DataFrame, int]:
-    """The rows of the named embedding tables and their bytes; refuses other lengths than ``dims``."""
+def checked_tables(embeddings: DataFrame, dims: Mapping[str, int]) -> tuple[DataFrame, dict[str, int]]:
+    """The rows of the named embedding tables and the bytes of each; refuses other lengths than ``dims``."""
     rows = embeddings.where(sql.one_of("table_name", dims))
-    misfit = f"NOT array_size(embedding) <=> {sql.constant(dict(dims), 'map<string, int>')}[table_name]"
-    misfits, size = rows.selectExpr(f"count_if({misfit})", f"coalesce(sum({row_bytes(rows)}), 0)").collect()[0]
-    if misfits:
-        table = rows.where(misfit).first().table_name
+    misfit = f"bool_or(NOT array_size(embedding) <=> {sql.constant(dict(dims), 'map<string, int>')}[table_name])"
+    measured = rows.groupBy("table_name").agg(F.expr(misfit), F.expr(f"sum({row_bytes(rows)})")).collect()
+    if table := min((name for name, is_misfit, _ in measured if is_misfit), default=None):
         raise ValueError(f"embedding table {table} holds vectors whose length is not {dims[table]}")
-    return rows, size
+    return rows, {name: size for name, _, size in measured}
 
 
 def embedding_lookup(embeddings: DataFrame, dims: Mapping[str, int]) -> Lookup:
     """The named embedding tables, checked and ready to be joined on table name and token."""
-    rows, size = checked_tables(embeddings, dims)
-    return Lookup(rows, *KEY, size_bytes=size)
+    rows, sizes = checked_tables(embeddings, dims)
+    return Lookup(rows, *KEY, size_bytes=sum(sizes.values()))
 
 
 def embedding_table(embeddings: DataFrame, dims: Mapping[str, int]) -> EmbeddingTable:
     """The named embedding tables, checked and ready for scoring or training."""
-    rows, size = checked_tables(embeddings, dims)
-    return EmbeddingTable(rows.selectExpr(*KEY, "concat(array(linear_weight), embedding) AS weights"), size)
+    rows, sizes = checked_tables(embeddings, dims)
+    return EmbeddingTable(rows.selectExpr(*KEY, "concat(array(linear_weight), embedding) AS weights"), sizes)
+
+
+def declared_tables(embeddings: DataFrame, features: Sequence[Feature]) -> NamedTables:
+    """The embedding tables of some features, checked against their declared lengths and ready for assembly."""
+    checked = embedding_table(embeddings, table_dims(features))
+    return NamedTables(checked.rows, checked.sizes)
 
 
 def layer_arrays(layers: DataFrame, *scopes: str) -> Layers:
@@ -79,10 +84,13 @@ class Weights:
     layers: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, layers: DataFrame | None = None) -> Weights:
-        """The weights that lie among the input tables; ``layers`` may stand in for the saved ones."""
-        layers = LAYER_WEIGHTS.read(spark, data_dir) if layers is None else layers
-        return cls(EMBEDDING_WEIGHTS.read(spark, data_dir), layers)
+    def read(cls, spark: SparkSession, data_dir: str, extra: bool = False) -> Weights:
+        """The weights that lie among the input tables; with ``extra``, also those of the second pair of tables."""
+        embeddings, layers = EMBEDDING_WEIGHTS.read(spark, data_dir), LAYER_WEIGHTS.read(spark, data_dir)
+        if extra:
+            embeddings = embeddings.union(EXTRA_EMBEDDING_WEIGHTS.read(spark, data_dir))
+            layers = layers.union(EXTRA_LAYER_WEIGHTS.read(spark, data_dir))
+        return cls(embeddings, layers)
 
     @classmethod
     def of(cls, predictor: Predictor) -> Weights:

@@ -1,114 +1,13 @@
-"""Running a stream batch by batch, and tables that take each batch exactly once."""
+"""Running a stream batch by batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from threading import Lock
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from clickloom import runtime
-from clickloom.functions import sql
-from clickloom.sources import files, outputs
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_starting = Lock()
+from pyspark.sql import DataFrame
 
 
 def run_available(stream: DataFrame, checkpoint_dir: str, process: Callable[[DataFrame, int], None]) -> None:
-    """Process all that has arrived since the checkpoint, then stop. Aggregates pass on changed rows only.
-
-    Unless the session names a state store, state is kept on disk, where it may outgrow the heap.
-    """
-    conf = stream.sparkSession.conf
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    # A query copies the settings when it starts, so the session is left as it was.
-    with _starting:
-        chosen = conf.get(_STATE_STORE, None)
-        conf.set(_STATE_STORE, chosen or _ON_DISK)
-        try:
-            query = writer.foreachBatch(process).trigger(availableNow=True).start()
-        finally:
-            if chosen is None:
-                conf.unset(_STATE_STORE)
-    query.awaitTermination()
-
-
-def first_deliveries(stream: DataFrame, key: str, time: str, horizon: str | None = None) -> DataFrame:
-    """Each row of a stream once; rows of equal ``key`` are copies. A ``horizon`` on ``time`` bounds the state.
-
-    Stateful deduplication shuffles every row, so copies are first thinned out where they are read.
-    """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.filter(~batch[key].to_pandas().duplicated().to_numpy()) for batch in batches)
-
-    fewer = stream.mapInArrow(thinned, stream.schema)
-    return (fewer.withWatermark(time, horizon) if horizon else fewer).dropDuplicates([key, time])
-
-
-class BatchTable:
-    """A table that a stream appends to or, given ``keys``, upserts into.
-
-    Each batch becomes one numbered version, so a batch that is replayed after a stop is recognised
-    and skipped. A version holds only its batch's rows, and readers take the latest row of each key.
-    To keep reads short, every 16th version also takes in the 15 before it, every 256th the 255
-    before it, and so on; a row is thus rewritten only a few times, however long the stream runs.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str] = (), merge_every: int = 16):
-        self.spark, self.folder, self.schema, self.keys, self.merge_every = spark, folder, schema, keys, merge_every
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch, which has at most one row per key; suits ``foreachBatch``."""
-        number, live = batch_id + 1, self._live()
-        if live and live[-1].number > number:
-            raise ValueError(f"{self.folder} is ahead of the stream; it belongs to another checkpoint")
-        if live and live[-1].number == number:
-            # Stateful operators commit their state only when the batch is consumed.
-            rows.write.format("noop").mode("overwrite").save()
-            return
-        taken_in = [self._rows(version) for version in live if version.number > self._starts_after(number)]
-        draft = outputs.Draft(self.spark, self.folder, number)
-        draft.add(self._merged([*taken_in, rows]))
-        draft.commit(keys=list(self.keys), merge_every=self.merge_every)
-
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> BatchTable:
-        """The table that a stream has been writing to a folder."""
-        version = outputs.latest(spark, folder)
-        facts = version.manifest(spark)
-        return cls(spark, folder, version.table(spark).schema.toDDL(), facts["keys"], facts["merge_every"])
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The present content; ``narrow`` may pick keys before their versions are compared."""
-        parts = [self._rows(version) for version in self._live()]
-        return self._merged(parts, narrow) if parts else runtime.small_table(self.spark, [], self.schema)
-
-    def _starts_after(self, number: int) -> int:
-        """The latest version that the one of this number does not take in."""
-        span = 1
-        while number % (span * self.merge_every) == 0:
-            span *= self.merge_every
-        return number - span
-
-    def _live(self) -> list[outputs.Version]:
-        """The versions that no later one has taken in, oldest first."""
-        live = []
-        for version in outputs.versions(self.spark, self.folder):
-            live = [earlier for earlier in live if earlier.number <= self._starts_after(version.number)] + [version]
-        return live
-
-    def _rows(self, version: outputs.Version) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(files.literal_pattern(f"{version.path}/data"))
-
-    def _merged(self, parts: list[DataFrame], narrow: Callable = lambda rows: rows) -> DataFrame:
-        if not self.keys or len(parts) == 1:
-            return narrow(reduce(DataFrame.unionByName, parts))
-        aged = reduce(DataFrame.unionByName, (part.withColumn("_order", F.lit(at)) for at, part in enumerate(parts)))
-        latest = F.expr(f"max_by(struct({sql.names(parts[0].columns)}), _order) AS _row")
-        return narrow(aged).groupBy(*self.keys).agg(latest).select("_row.*")
+    """Process all that has arrived since the checkpoint, then stop. A batch cut short by a stop is replayed."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
+    writer.trigger(availableNow=True).start().awaitTermination()

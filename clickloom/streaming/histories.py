@@ -5,26 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickloom.functions import sequences, sql
-from clickloom.operators.histories import Timeline
-from clickloom.streaming.batches import BatchTable
+from clickloom.operators.histories import Timeline, latest_events
+from clickloom.sources.batch_table import BatchTable
 
 
 class HistoryTable:
     """One row per user with at most ``length`` events: both the stream's state and its result.
 
     Keeping the latest distinct events gives the same rows in whatever order and however often the
-    events arrive, so there is no watermark and nothing is ever too late.
+    events arrive, so there is no watermark and nothing is ever too late. Users are hashed into
+    ``buckets``, and a batch reads only those of its own users.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, timeline: Timeline, features: Sequence[str], length: int):
+    def __init__(
+        self, spark: SparkSession, folder: str, timeline: Timeline, features: Sequence[str], length: int, buckets: int
+    ):
         self.timeline, self.features, self.length = timeline, features, length
         fields = {timeline.time: "timestamp", timeline.key: "bigint", **dict.fromkeys(features, "bigint")}
         event = ", ".join(f"{sql.name(name)}: {data_type}" for name, data_type in fields.items())
         schema = f"{sql.name(timeline.user)} bigint, events array<struct<{event}>>"
-        self._table = BatchTable(spark, folder, schema, [timeline.user])
+        bucket = f"pmod(xxhash64({sql.name(timeline.user)}), {buckets})"
+        self._table = BatchTable(spark, folder, schema, [timeline.user], bucket)
 
     def write(self, events: DataFrame, batch_id: int) -> None:
         """Merge a batch of events into the rows of the users that it touches; suits ``foreachBatch``."""
@@ -33,12 +36,10 @@ class HistoryTable:
             *map(sql.name, (user, timeline.time, timeline.key)),
             *(f"bigint(coalesce({name}, 0)) AS {name}" for name in map(sql.name, self.features)),
         )
-        stored = self._table.read(lambda rows: rows.join(clicks.select(user).distinct(), user, "left_semi"))
-        both = clicks.union(stored.selectExpr(sql.name(user), "inline(events)")).distinct()
-        # Spark applies this limit in every task before the shuffle too, so no user overloads one task.
-        aged = both.selectExpr("*", f"row_number() {timeline.over(newest_first=True)} AS _age")
-        listed = F.sort_array(F.collect_list(F.struct(timeline.time, timeline.key, *self.features)))
-        self._table.write(aged.where(f"_age <= {self.length}").groupBy(user).agg(listed.alias("events")), batch_id)
+        touched = self._table.partitions_of(clicks) if self._table.batches else ()
+        stored = self._table.read(lambda rows: rows.join(clicks.select(user).distinct(), user, "left_semi"), touched)
+        both = clicks.union(stored.selectExpr(sql.name(user), "inline(events)"))
+        self._table.write(latest_events(both, timeline, self.length), batch_id)
 
     def read(self) -> DataFrame:
         """Per user, the padded ``hist_<feature>`` lists, oldest first, ``seq_length`` and ``last_click_time``."""

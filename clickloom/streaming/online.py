@@ -1,9 +1,7 @@
-"""A linear click model that predicts each batch of a stream before it learns from it."""
+"""A linear click model that predicts each day of a stream before it learns from it."""
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,91 +11,92 @@ from clickloom import runtime
 from clickloom.functions import interactions, scalars, sql
 from clickloom.operators.fields import aggregate_fields, stack
 from clickloom.operators.lookup import Lookup
-from clickloom.sources import files, outputs
-from clickloom.streaming.batches import run_available
+from clickloom.sources import outputs
+from clickloom.sources.batch_table import BatchTable
 
-_WEIGHTS = "feature string, token string, weight double, squares double"
+_WEIGHTS = "feature string, token string, weight double, squares double, age int"
 _BIAS = "_bias"
 
 
 @dataclass(frozen=True)
+class _Lesson:
+    """A learned day: how many rows it had, and the version with their predictions and the weights they changed."""
+
+    day: str
+    rows: int
+    version: outputs.Version
+
+
 class OnlineLearner:
-    """A bias and a weight per value of each feature, all from 0, with one Adagrad step per batch.
+    """A bias and a weight per value of each feature, all from 0, with one Adagrad step per day.
 
-    A batch's predictions and the weights after it are committed together, as one version of
-    ``folder``. A batch that is replayed after a stop is therefore never learned from twice.
+    ``schema`` describes the rows: their key, their day as a text of digits, their label and then the
+    features. Arriving rows are kept by day. If a day that was learned gains rows, it and the days
+    after it are learned again from the weights before it, so the result never depends on the order of
+    arrival. A day's predictions and the weights that it touched are committed together, as one version.
     """
 
-    spark: SparkSession
-    folder: str
-    keep: Sequence[str]
-    label: str
-    features: Sequence[str]
-    rate: float = 0.1
-    initial_squares: float = 0.1
-
-    def learn(self, rows: DataFrame, batch_id: int) -> None:
-        """Predict a batch, then upsert the weights that it changes or adds; suits ``foreachBatch``."""
-        done = outputs.versions(self.spark, self.folder)
-        if done and done[-1].number > batch_id:
-            return
-        rows, weights = rows.selectExpr("*", f"'' AS {_BIAS}"), self.weights()
-        draft = outputs.Draft(self.spark, self.folder, batch_id + 1)
-        predictions = draft.add(self._predict(rows, weights), "predictions")
-        draft.add(self._updated(weights, rows, predictions), "weights")
-        draft.commit()
-
-    def _predict(self, rows: DataFrame, weights: DataFrame) -> DataFrame:
-        known = Lookup(weights.drop("squares"), "feature", "token")
-        pred = scalars.sigmoid(interactions.linear_term("weight"))
-        return aggregate_fields(rows, self.keep, [*self.features, _BIAS], "", known, pred=pred)
-
-    def _updated(self, weights: DataFrame, rows: DataFrame, predictions: DataFrame) -> DataFrame:
-        """Stored weights and the batch's errors meet in one aggregation, which also adds the new values."""
-        predicted = rows.join(predictions.select(self.keep[0], "pred"), self.keep[0])
-        errors = predicted.selectExpr("*", f"pred - {sql.name(self.label)} AS error")
-        terms = weights.unionByName(stack(errors, [*self.features, _BIAS], "error"), allowMissingColumns=True)
-        summed = terms.groupBy("feature", "token").agg(
-            *(F.expr(f"coalesce(sum({name}), 0D) AS _{name}") for name in ("weight", "squares", "error"))
-        )
-        squares = "_squares + _error * _error"
-        change = f"{sql.number(self.rate)} * _error / sqrt({sql.number(self.initial_squares)} + {squares})"
-        return summed.selectExpr("feature", "token", f"_weight - {change} AS weight", f"{squares} AS squares")
+    def __init__(self, spark: SparkSession, folder: str, schema: str, rate: float = 0.1, initial_squares: float = 0.1):
+        self.spark, self.rate, self.initial_squares = spark, rate, initial_squares
+        blank = runtime.small_table(spark, [], schema)
+        self.key, self.day, self.label, *self.features = blank.columns
+        self._predicted = f"{blank.select(self.key, self.day).schema.toDDL()}, pred double"
+        self._arrived = BatchTable(spark, f"{folder}/arrived", schema, partition=sql.name(self.day))
+        self._folder, self._lessons = f"{folder}/days", []
+        for version in outputs.versions(spark, self._folder):
+            facts = version.manifest(spark)
+            self._forget_from(facts["day"])
+            self._lessons.append(_Lesson(facts["day"], facts["rows"], version))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in a batch and learn every day that is new or has changed; suits ``foreachBatch``."""
+        self._arrived.write(rows.distinct(), batch_id)
+        learned = {lesson.day: lesson.rows for lesson in self._lessons}
+        touched = self._sizes(self._arrived.partitions_of(rows) & learned.keys())
+        if reopened := [day for day, size in touched.items() if size != learned[day]]:
+            self._forget_from(min(reopened))
+        days = self._arrived.partitions()
+        if waiting := days - {lesson.day for lesson in self._lessons}:
+            self._forget_from(min(waiting))
+            for day, size in sorted(self._sizes({day for day in days if day >= min(waiting)}).items()):
+                self._learn(day, size)
 
     def weights(self) -> DataFrame:
-        """The weights after the last complete batch."""
-        done = outputs.versions(self.spark, self.folder)
-        return done[-1].table(self.spark, "weights") if done else runtime.small_table(self.spark, [], _WEIGHTS)
+        """The ``weight`` and summed ``squares`` of every ``feature`` and ``token`` after the last learned day."""
+        changes = runtime.read_folders(self.spark, [f"{at.version.path}/weights" for at in self._lessons], _WEIGHTS)
+        return changes.groupBy("feature", "token").agg(*(F.max_by(at, "age").alias(at) for at in ("weight", "squares")))
 
-    def predictions(self, schema: str) -> DataFrame:
-        """The ``keep`` columns and ``pred`` of all complete batches."""
-        done = outputs.versions(self.spark, self.folder)
-        paths = [files.literal_pattern(f"{version.path}/predictions") for version in done]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else runtime.small_table(self.spark, [], schema)
+    def predictions(self) -> DataFrame:
+        """The key, day and ``pred`` of the rows of all learned days."""
+        paths = [f"{lesson.version.path}/predictions" for lesson in self._lessons]
+        return runtime.read_folders(self.spark, paths, self._predicted)
 
+    def _forget_from(self, day: str) -> None:
+        self._lessons = [lesson for lesson in self._lessons if lesson.day < day]
 
-def replay_periods(rows: DataFrame, period: str, folder: str, process: Callable[[DataFrame, int], None]) -> None:
-    """Stream a table as one batch per ``period``, a text column such as a day, in ascending order.
+    def _sizes(self, days: set[str]) -> dict[str, int]:
+        rows = self._arrived.read(partitions=days).select(self.day, self.key).distinct()
+        return dict(rows.groupBy(self.day).count().collect()) if days else {}
 
-    Periods not seen before are stored in folders of their own, and each is announced by a one-line
-    file. The stream reads those announcements, so a batch is a whole period of any number of files.
-    """
-    spark, inbox = rows.sparkSession, f"{folder}/announced"
-    announced = [files.read_text(spark, path).partition("\t")[0] for path in files.matching(spark, inbox, "*.txt")]
-    staging = f"{folder}/{files.unique('periods')}"
-    stored = files.store(rows.where(f"NOT {sql.one_of(sql.name(period), announced)}"), staging, [period])
-    periods = sorted(value for (value,) in stored.select(period).distinct().collect())
-    # A file stream goes by modification time.
-    first_time = time.time_ns() // 10**6
-    for place, value in enumerate(periods, len(announced)):
-        files.write_new(spark, f"{inbox}/{place:010d}.txt", f"{value}\t{staging}".encode(), first_time + place)
-
-    def process_announced(announcements: DataFrame, batch_id: int) -> None:
-        for (line,) in announcements.collect():
-            value, _, path = line.partition("\t")
-            staged = spark.read.schema(rows.schema).parquet(files.literal_pattern(path))
-            process(staged.where(F.col(period) == value), batch_id)
-
-    if announced or periods:
-        stream = spark.readStream.option("maxFilesPerTrigger", 1).text(files.literal_pattern(inbox))
-        run_available(stream, f"{folder}/checkpoint", process_announced)
+    def _learn(self, day: str, size: int) -> None:
+        rows = self._arrived.read(partitions=[day]).distinct().selectExpr("*", f"'' AS {_BIAS}")
+        fields, weights = [*self.features, _BIAS], self.weights()
+        known = Lookup(weights.drop("squares"), "feature", "token")
+        pred = scalars.sigmoid(interactions.linear_term("weight"))
+        draft = outputs.Draft(self.spark, self._folder)
+        predicted = aggregate_fields(rows, [self.key, self.day], fields, "", known, pred=pred)
+        predictions = draft.add(predicted, "predictions")
+
+        errors = rows.join(predictions.drop(self.day), self.key).withColumn("error", F.col("pred") - rows[self.label])
+        slopes = stack(errors, fields, "error").groupBy("feature", "token").agg(F.sum("error").alias("slope"))
+        squares = "coalesce(squares, 0D) + slope * slope"
+        change = f"{sql.number(self.rate)} * slope / sqrt({sql.number(self.initial_squares)} + {squares})"
+        touched = slopes.join(weights, ["feature", "token"], "left").selectExpr(
+            "feature",
+            "token",
+            f"coalesce(weight, 0D) - {change} AS weight",
+            f"{squares} AS squares",
+            f"{len(self._lessons)} AS age",
+        )
+        draft.add(touched, "weights")
+        self._lessons.append(_Lesson(day, size, draft.commit(day=day, rows=size)))

@@ -29,17 +29,21 @@ def layer_digest(layers: Layers) -> str:
     return hashlib.sha256(b"".join(layers[key].tobytes() for key in sorted(layers))).hexdigest()
 
 
-class Checkpoints:
-    """Numbered states of one run, each a written table with a few facts about the progress.
+def run_folder(spark: SparkSession, folder: str | None, *identity: Any) -> str:
+    """Where a run keeps its state; without a ``folder``, that lasts as long as the application.
 
-    A run is known by its ``identity``: its inputs and settings. Another run in the same ``folder``
-    therefore starts afresh instead of resuming from state that is not its own. Without a folder,
-    states last as long as the application.
+    A run is known by its ``identity``: its inputs and settings. Another run in the same folder
+    therefore starts afresh instead of resuming from state that is not its own.
     """
+    run = hashlib.sha256(json.dumps(identity, sort_keys=True).encode()).hexdigest()[:16]
+    return f"{folder or files.scratch_path(spark, 'checkpoints')}/run-{run}"
+
+
+class Checkpoints:
+    """Numbered states of one run, each a whole table with a few facts about the progress; see ``run_folder``."""
 
     def __init__(self, spark: SparkSession, folder: str | None, *identity: Any):
-        run = hashlib.sha256(json.dumps(identity, sort_keys=True).encode()).hexdigest()[:16]
-        self.spark, self.folder = spark, f"{folder or files.scratch_path(spark, 'checkpoints')}/run-{run}"
+        self.spark, self.folder = spark, run_folder(spark, folder, *identity)
         self._written: list[files.OwnFolder] = []
 
     def latest(self) -> tuple[DataFrame, dict[str, Any]] | None:

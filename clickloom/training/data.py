@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,73 +15,58 @@ from clickloom.features import model_inputs
 from clickloom.functions import sql
 from clickloom.model import Model
 from clickloom.operators import scoring
-from clickloom.operators.blocks import used_tokens
+from clickloom.operators.blocks import token_uses
 from clickloom.operators.encoding import Encoders
-from clickloom.operators.lookup import BLOCK
 from clickloom.operators.sampling import TRAIN, VALIDATION
 from clickloom.sources import files
 from clickloom.training.checkpoints import checksum
 
-# Small tables are still cut into this many blocks, as long as each gets a few batches of rows.
-_FEWEST_BLOCKS = 8
-_FEWEST_BLOCK_ROWS = 256
-# How many embedding rows an epoch may write per training row.
-_REWRITES_PER_ROW = 4
+# Fewer rows than this are not worth a task of their own.
+_FEWEST_TASK_ROWS = 2048
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded rows of all subsets, and the training rows dealt into ``steps`` of ``blocks`` each.
-
-    The layout follows from the rows' keys and number alone, so results depend neither on how the
-    input is partitioned nor on the size of the cluster. Models with the same inputs can share it.
+    """Encoded rows of all subsets; models with the same inputs can share them.
 
     Attributes:
         examples: The model inputs and the ``carried`` columns of all rows.
-        dealt: The training rows, each with its step and block.
-        tokens: The distinct ``(table_name, token)`` of the training rows.
+        fitted: The key, labels, weight and model inputs of the training rows.
+        tokens: The ``(table_name, token)`` of the training rows, and their ``uses``.
+        mass: The summed weight of the training rows.
         checksum: A digest of the training rows.
     """
 
     examples: DataFrame
-    dealt: DataFrame
+    fitted: DataFrame
     tokens: DataFrame
     encoders: Encoders
     carried: list[str]
     weight: str | None
     train_rows: int
     validation_rows: int
+    mass: float
     label_means: dict[str, float]
     checksum: int
-    steps: int
-    blocks: int
+    _dealt: dict[int, DataFrame] = field(default_factory=dict)
+    _dealing: Lock = field(default_factory=Lock)
 
     @property
     def key(self) -> str:
         """The column that tells rows apart; the first of those ``carried`` beside the model inputs."""
         return self.carried[0]
 
-    @property
-    def identity(self) -> tuple[int, ...]:
-        """What tells these training rows, so laid out, from any others."""
-        return self.checksum, self.train_rows, self.steps, self.blocks
-
-    def step(self, number: int) -> DataFrame:
-        """The training rows of one step, each with its block."""
-        return self.dealt.where(f"_step = {number}").drop("_step")
-
-
-def layout(rows: int, tokens: int, block_rows: int, min_steps: int = 1) -> tuple[int, int]:
-    """Steps per epoch and blocks per step.
-
-    More steps merge the blocks' results more often, and more blocks keep more cores busy, so both
-    grow with the square root of the rows. But every step rewrites the table of ``tokens``: where
-    that is large, there are fewer steps, which keeps an epoch's cost linear in the rows.
-    """
-    needed = math.ceil(rows / block_rows)
-    steps = min(math.ceil(math.sqrt(needed / _FEWEST_BLOCKS)), _REWRITES_PER_ROW * rows // max(tokens, 1))
-    steps = max(steps, min(min_steps, rows // _FEWEST_BLOCK_ROWS), 1)
-    return steps, max(math.ceil(needed / steps), min(_FEWEST_BLOCKS, rows // (steps * _FEWEST_BLOCK_ROWS)), 1)
+    def batch(self, number: int, batches: int) -> DataFrame:
+        """One of so many batches of training rows. They follow from the rows' keys alone, and each has a folder."""
+        with self._dealing:
+            if batches not in self._dealt:
+                spark, rows = self.fitted.sparkSession, self.train_rows / batches
+                tasks = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_TASK_ROWS))
+                places = batches * max(tasks, math.ceil(rows / runtime.BLOCK_ROWS.of(spark)))
+                place = F.expr(f"int(pmod(xxhash64({sql.name(self.key)}, 'deal'), {places}))")
+                dealt = self.fitted.repartitionById(places, place).withColumn("_batch", place % batches)
+                self._dealt[batches] = files.materialize(dealt, "batches", ["_batch"])
+        return self._dealt[batches].where(f"_batch = {number}").drop("_batch")
 
 
 def stage(
@@ -91,16 +77,14 @@ def stage(
     encoders: Encoders = Encoders(),
     keep: Sequence[str] = (),
     weight: str | None = None,
-    min_steps: int = 1,
 ) -> TrainingSet:
-    """Encode labelled rows for a model and deal out those that train.
+    """Encode labelled rows for a model, and count those that train and their tokens.
 
     Args:
         rows: One row per ``key``. Its column ``subset`` says which rows train; without it all do.
         encoders: Applied to the rows first, and later by the trained model to the rows that it scores.
         keep: Further columns that predictions should be able to show.
         weight: A column with each row's weight in the loss.
-        min_steps: At least so many steps, and thereby checkpoints, per epoch.
     """
     if "subset" not in rows.columns:
         rows = rows.withColumn("subset", F.lit(TRAIN))
@@ -110,45 +94,30 @@ def stage(
     examples = runtime.rereadable(scoring.encode(encoders.apply(rows, key), model.features, carried))
     fitted += model_inputs(model.features)
 
-    spark, trains = rows.sparkSession, f"subset = {sql.text(TRAIN)}"
+    trains = f"subset = {sql.text(TRAIN)}"
     mass = f"if({trains}, double({sql.name(weight) if weight else 1}), NULL)"
     summary = examples.selectExpr(
         f"count_if({trains})",
         f"count_if(subset = {sql.text(VALIDATION)})",
-        f"{checksum(fitted)} FILTER (WHERE {trains})",
+        f"coalesce(sum({mass}), 0D)",
+        f"coalesce({checksum(fitted)} FILTER (WHERE {trains}), 0)",
         *(f"try_divide(sum({mass} * {sql.name(label)}), sum({mass}))" for label in labels),
     )
-
-    def stored_tokens() -> tuple[DataFrame, int]:
-        stored = files.materialize(used_tokens(examples.where(trains), model.features), "tokens")
-        return stored, stored.count()
-
-    totals, (tokens, token_count) = runtime.concurrently(spark, summary.first, stored_tokens)
-    train_rows, validation_rows, digest, *means = totals
-    steps, blocks = layout(train_rows, token_count, runtime.BLOCK_ROWS.of(spark), min_steps)
-    place = f"pmod(xxhash64({sql.name(key)}, 'deal'), {steps * blocks})"
-    dealt = examples.where(trains).selectExpr(
-        *map(sql.name, fitted), f"int({place} % {blocks}) AS {BLOCK}", f"int({place} div {blocks}) AS _step"
+    (train_rows, validation_rows, total_mass, digest, *means), tokens = runtime.concurrently(
+        rows.sparkSession,
+        summary.first,
+        lambda: files.materialize(token_uses(examples.where(trains), model.features), "tokens"),
     )
     return TrainingSet(
         examples=examples,
-        dealt=_stored_by_step(dealt, steps, blocks) if steps > 1 else dealt,
+        fitted=examples.where(trains).selectExpr(*map(sql.name, fitted)),
         tokens=tokens,
         encoders=encoders,
         carried=carried,
         weight=weight,
         train_rows=train_rows,
         validation_rows=validation_rows,
+        mass=total_mass,
         label_means={label: mean for label, mean in zip(labels, means) if mean is not None},
-        checksum=digest or 0,
-        steps=steps if train_rows else 0,
-        blocks=blocks,
+        checksum=digest,
     )
-
-
-def _stored_by_step(dealt: DataFrame, steps: int, blocks: int) -> DataFrame:
-    """Give each step a folder, so that it reads only its own rows; a task writes one file of one step."""
-    spark = dealt.sparkSession
-    files_per_step = min(blocks, max(runtime.shuffle_tasks(spark) // steps, _FEWEST_BLOCKS))
-    file_number = F.expr(f"_step * {files_per_step} + {BLOCK} % {files_per_step}")
-    return files.materialize(dealt.repartitionById(steps * files_per_step, file_number), "steps", ["_step"])

@@ -7,23 +7,20 @@ does not depend on partitioning. Tokens without a stored row stay zeros.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom import runtime
 from clickloom.functions import sql, vectors
-from clickloom.networks.examples import Vectors
+from clickloom.networks.layers import Layers
 from clickloom.operators import scoring
 from clickloom.operators.blocks import KEY, EmbeddingTable
 from clickloom.operators.scoring import Predictor
-from clickloom.training import local
+from clickloom.training import sums
 from clickloom.training.checkpoints import Checkpoints, checksum, layer_digest, table_digest
-from clickloom.training.rows import IS_EMBEDDING, LAYERS, LOSS, FlatLayers, vector_of
+from clickloom.training.sums import IS_EMBEDDING, LAYERS, LOSS
 
 
 @dataclass(frozen=True)
@@ -76,59 +73,50 @@ def descend(
     )
     if not count:
         return Descended(start, [])
-    layout = FlatLayers.of(model, start.layers if rule.layer_rate else {})
+    trained = sums.trained_layers(model, start.layers)
+    # The same rows as at the start, in double precision.
+    sizes = {table: 2 * size for table, size in start.embeddings.sizes.items()}
     identity = (model.to_json(), asdict(rule), digest, origin, layer_digest(start.layers))
     checkpoints = Checkpoints(spark, checkpoint_dir, *identity)
 
     def load(stored: DataFrame) -> tuple[Predictor, tuple[float, float]]:
-        # The same rows as at the start, in double precision.
-        embeddings = EmbeddingTable(stored.where(IS_EMBEDDING).select(*KEY, "weights"), 2 * start.embeddings.size_bytes)
+        embeddings = EmbeddingTable(stored.where(IS_EMBEDDING).select(*KEY, "weights"), sizes)
         others = stored.where(f"NOT ({IS_EMBEDDING})").select(*KEY, "weights")
         layer_rows, measured, _ = runtime.concurrently(
             spark, others.toArrow, lambda: _loss_and_norm(stored, count), embeddings.prepare
         )
-        layers = {**start.layers, **layout.views(vector_of(layer_rows, LAYERS))}
+        layers = start.layers | sums.layers_of(layer_rows, trained)
         return replace(start, embeddings=embeddings, layers=layers), measured
 
+    def gradient_at(predictor: Predictor) -> DataFrame:
+        return sums.added_up(sums.partial_gradients(predictor, examples, key, count)).drop("uses")
+
     # A checkpoint holds the gradient that led to it, and the measurements of all earlier ones.
-    state, predictor, measurements = _first_state(start, layout), start, []
+    state, predictor, measurements = _first_state(start, trained), start, []
     if resumed := checkpoints.latest():
         state, progress = resumed
         predictor, measured = load(state)
         measurements = [*progress["measurements"], measured]
     while len(measurements) < rule.steps:
-        gradient = _gradient(predictor, examples, key, layout)
+        gradient = gradient_at(predictor)
         state = checkpoints.save(_updated(state, gradient, rule, count), measurements=measurements)
         if predictor is not start:
             predictor.embeddings.release()
         predictor, measured = load(state)
         measurements.append(measured)
     if measure_last:
-        measurements.append(_loss_and_norm(_gradient(predictor, examples, key, layout), count))
+        measurements.append(_loss_and_norm(gradient_at(predictor), count))
     return Descended(predictor, [(step, loss, norm) for step, (loss, norm) in enumerate(measurements)])
 
 
-def _first_state(start: Predictor, layout: FlatLayers) -> DataFrame:
+def _first_state(start: Predictor, layers: Layers) -> DataFrame:
     embeddings = start.embeddings.rows.selectExpr(*KEY, "cast(weights AS array<double>) AS weights")
-    others = layout.to_rows("weights", {LAYERS: layout.flatten(start.layers, np.float64), LOSS: np.zeros(1)})
+    others = sums.layer_rows("weights", layers)
     return embeddings.union(embeddings.sparkSession.createDataFrame(others)).selectExpr(
         "*", "array_repeat(0D, size(weights)) AS squares"
     )
 
 
-def _gradient(predictor: Predictor, examples: DataFrame, key: str, layout: FlatLayers) -> DataFrame:
-    """The ``gradient`` of the summed loss per stored row and layer row, and the loss itself."""
-    model = predictor.model
-    shared = examples.sparkSession.sparkContext.broadcast(predictor.layers)
-
-    def work(batches: Iterator[pa.Table], found: Vectors) -> Iterator[pa.Table]:
-        yield local.summed_gradients(batches, found, model, layout, shared.value)
-
-    schema = "table_name string, token string, gradient array<double>"
-    partial = predictor.embeddings.map_batches(examples, key, model.features, work, schema)
-    return partial.groupBy(*KEY).agg(F.expr(f"{vectors.summed('gradient', layout.width)} AS gradient"))
-
-
 def _updated(state: DataFrame, gradient: DataFrame, rule: Descent, count: int) -> DataFrame:
     rate = f"""CASE
         WHEN table_name = {sql.text(LAYERS)} THEN {sql.number(rule.layer_rate)}

@@ -1,8 +1,9 @@
 """Linear models fitted to convergence: the mean loss plus ``l2`` times the sum of squared weights.
 
-While the weight vector is small enough to broadcast, Spark ML fits it. Beyond that the weights stay
-a table that is joined to the examples, and L-BFGS runs on dot products alone (Chen, Wang and Zhou,
-"Large-scale L-BFGS using MapReduce", 2014), so no process ever holds the vector.
+The weights are a table that is joined to the examples, and L-BFGS runs on dot products alone (Chen,
+Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014), so no process need hold the vector. A fit
+ends only once its gradient proves the objective close to the minimum. Where the vector is small enough
+to broadcast, Spark ML supplies the starting point, which leaves few iterations or none.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ _MAX_ITERATIONS = 1000
 _REMEMBERED_STEPS = 6
 _BYTES_PER_WEIGHT = 16
 # Spark ML ends once twenty iterations together gain less than this.
-_TOLERANCE = 3e-5
-# The table-based fit ends once the objective is provably this close to its minimum.
+_TOLERANCE = 1e-6
+# A fit ends once the objective is provably this close to its minimum.
 _GAP = 5e-4
 _ENTRIES = "inline(pairs) AS (index, amount)"
 
@@ -50,16 +51,22 @@ def fit_linear(examples: DataFrame, key: str, size: int, kind: str, l2: float) -
     if l2 <= 0:
         raise ValueError("l2 must be positive, or the minimum need not exist")
     spark = examples.sparkSession
-    is_small = _BYTES_PER_WEIGHT * size <= runtime.BROADCAST_BYTES.of(spark)
-    stored = _as_vectors(examples, size) if is_small else files.materialize(examples, "examples")
+    stored = files.materialize(examples, "examples")
     count, spread = stored.selectExpr("count(*)", "coalesce(stddev_samp(label), 0D)").first()
     if kind == BINARY and not spread:
         raise ValueError("a linear click model needs rows with both labels")
     if not count:
         return LinearFit(runtime.small_table(spark, [(BIAS, 0.0)], "index bigint, weight double"), [])
-    if is_small:
-        return _fit_vector(stored, spread, kind, l2)
-    return _fit_table(_TableObjective(stored, key, count, size, kind, l2))
+    objective = _TableObjective(stored, key, count, size, kind, l2)
+    if _BYTES_PER_WEIGHT * size > runtime.BROADCAST_BYTES.of(spark):
+        return _fit_table(objective, objective.origin(), [])
+    origin, start = runtime.concurrently(
+        spark, objective.origin, lambda: _fit_vector(_as_vectors(stored, size), spread, kind, l2)
+    )
+    state = origin.drop("weight").join(start.weights, "index")
+    (shift,) = state.selectExpr("sum(weight * mean)").first()
+    centred = state.withColumn("weight", F.expr(f"weight + if(index = {BIAS}, {sql.number(shift)}, 0D)"))
+    return _fit_table(objective, files.materialize(centred, "weights"), start.objectives[:-1])
 
 
 def _as_vectors(examples: DataFrame, size: int) -> DataFrame:
@@ -144,9 +151,9 @@ class _TableObjective:
         return self._states.save(state.selectExpr("index", "mean", "scale", "weight", f"{basis} AS basis"))
 
 
-def _fit_table(objective: _TableObjective) -> LinearFit:
-    trial = objective.moved(objective.origin(), "0D")
-    state, objectives = objective.accepted(trial, "array(gradient)"), [trial.objective]
+def _fit_table(objective: _TableObjective, start: DataFrame, earlier: list[float]) -> LinearFit:
+    trial = objective.moved(start, "0D")
+    state, objectives = objective.accepted(trial, "array(gradient)"), [*earlier, trial.objective]
     for iteration in range(_MAX_ITERATIONS):
         width = 2 * min(iteration, _REMEMBERED_STEPS) + 1
         products, squared_gradient = _dot_products(state, width)

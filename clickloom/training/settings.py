@@ -2,51 +2,59 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How a model is trained: Adagrad on the summed loss of each minibatch.
+    """How a model is trained.
 
-    The components of an embedding share one sum of squared gradients, which nearly halves the state.
-    The defaults suit click models with a linear term, whose held-out loss levels off after one epoch.
+    The objective is the mean loss of the training rows, plus ``l2`` times the squares of all per-value
+    weights and embeddings, plus ``layer_l2`` times those of all layers. Each batch takes one Adagrad
+    step on its share of that objective, summed over its rows. The defaults suit click models with a
+    linear term.
 
     Attributes:
         epochs: How often every training row is seen, at most.
-        batch_size: Rows per update; a small block uses smaller batches to get enough updates.
+        batch_size: Rows per step, at most; a hash deals them out, so single batches vary by chance. A
+            step is one Spark job, so a large cluster wants some thousand rows for each core.
         linear_rate: The learning rate of the linear term.
         embedding_rate: The learning rate of embeddings.
-        layer_rate: The learning rate of all other layers.
-        initial_squares: What each parameter's sum of squared gradients starts from.
-        gradient_limit: Larger gradients are cut to this, so that one outlier cannot stall later updates.
-        l2: The penalty on squared weights and embeddings, applied where a batch uses them.
-        layer_l2: The penalty on squared layer parameters.
+        layer_rate: The learning rate of all other layers, divided by the root of a layer's inputs.
+        initial_squares: What each parameter's sum of squared gradients starts from. The higher it is,
+            the more evidence a rare value needs before its weights move.
         initial_spread: The standard deviation of new embeddings.
-        prior_mass: How many occurrences a token's present row weighs when blocks' results are merged.
-        patience: Stop after so many epochs in a row without a new lowest validation loss.
+        patience: Stop after so many epochs in a row that fail to lower the validation loss.
+        tolerance: The share by which an epoch must beat all earlier validation losses not to fail.
+        keep_best: Return the model of the epoch with the lowest validation loss, not of the last.
         remeasure: Report training loss as measured after each epoch, not as met during it.
     """
 
-    epochs: int = 1
-    batch_size: int = 256
+    epochs: int = 10
+    batch_size: int = 16_384
     linear_rate: float = 0.2
-    embedding_rate: float = 0.05
-    layer_rate: float = 0.02
-    initial_squares: float = 1.0
-    gradient_limit: float = 256.0
+    embedding_rate: float = 0.03
+    layer_rate: float = 0.05
+    initial_squares: float = 400.0
     l2: float = 1e-5
     layer_l2: float = 0.0
     initial_spread: float = 0.01
-    prior_mass: float = 4.0
     seed: int = 1024
-    patience: int | None = None
+    patience: int = 2
+    tolerance: float = 0.01
+    keep_best: bool = True
     remeasure: bool = False
 
     def __post_init__(self):
-        if min(self.epochs, self.batch_size, self.initial_squares, self.prior_mass) <= 0:
-            raise ValueError("epochs, batch_size, initial_squares and prior_mass must be positive")
+        if min(self.epochs, self.batch_size, self.initial_squares, self.patience) <= 0:
+            raise ValueError("epochs, batch_size, initial_squares and patience must be positive")
 
+    def at_rate(self, linear_rate: float) -> Settings:
+        """These settings with another rate for the linear term, and the other rates changed in proportion."""
+        rates = ("linear_rate", "embedding_rate", "layer_rate")
+        return replace(self, **{name: getattr(self, name) / self.linear_rate * linear_rate for name in rates})
 
-# Without a linear term, all that is known of a value must reach the output through its embedding.
-DEEP_ONLY = Settings(epochs=2, embedding_rate=0.3, layer_rate=0.05, prior_mass=2.0)
+
+# Without a linear term, all that is known of a value must reach the output through its embedding,
+# and the first steps gain little.
+DEEP_ONLY = Settings(embedding_rate=0.1, layer_rate=0.1, initial_squares=4.0, patience=3, tolerance=0.002)

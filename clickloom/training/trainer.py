@@ -1,44 +1,45 @@
-"""Minibatch training, with the model held as a table.
+"""Synchronous minibatch training, with the model held as a table.
 
-One step is one Spark job. Each block of examples is joined to the embedding rows that it uses and
-trained on by one task; an aggregation by ``(table_name, token)`` then merges what the
-blocks propose, and the result is written as the next checkpoint. A token gets at most one proposal
-per block, so a frequent one weighs on no task more than a rare one.
+One step is one Spark job. Tasks work out the gradient of their part of a batch, an aggregation by
+``(table_name, token)`` adds the parts up, an expression applies the update, and the rows that the
+batch touched are upserted into the model table, which is also the checkpoint. The model therefore
+depends on the settings alone, never on partitioning or on the size of the cluster.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom import runtime
-from clickloom.features import Embedded, of_kind, table_dims
-from clickloom.functions import losses, scalars, sql, vectors
+from clickloom.features import Category, Embedded, of_kind, table_dims
+from clickloom.functions import losses, scalars, sql
 from clickloom.model import BINARY, Model
-from clickloom.networks.examples import Vectors
+from clickloom.networks.gradients import TRAINABLE
 from clickloom.networks.layers import Layers
-from clickloom.operators.blocks import KEY, EmbeddingTable
-from clickloom.operators.lookup import BLOCK, measured_bytes
+from clickloom.operators.blocks import KEY, EmbeddingTable, token_uses
+from clickloom.operators.lookup import Lookup, table_sizes
 from clickloom.operators.sampling import TRAIN, VALIDATION
 from clickloom.operators.scoring import Predictor, dry_run
-from clickloom.training.checkpoints import Checkpoints, layer_digest, table_digest
+from clickloom.sources.batch_table import BatchTable
+from clickloom.training import sums
+from clickloom.training.checkpoints import layer_digest, run_folder, table_digest
 from clickloom.training.data import TrainingSet
-from clickloom.training.local import BlockTrainer
-from clickloom.training.rows import IS_EMBEDDING, LAYER_SQUARES, LAYERS, LOSS, FlatLayers, vector_of
 from clickloom.training.settings import Settings
+from clickloom.training.sums import IS_EMBEDDING, LOSS
 
 log = logging.getLogger("clickloom")
 
-_PROPOSALS = "table_name string, token string, weights array<float>, squares array<float>, mass double"
+# What a row of the model table has beside its key: Adagrad's summed ``squares``, the learning rates
+# of its first and its other numbers, and what each of its uses adds to the gradient per unit of weight.
+_STATE = "weights array<float>, squares array<double>, first_rate double, rate double, penalty double"
+_CARRIED = ("weights", "squares", "first_rate", "rate", "penalty")
 
 
 @dataclass(frozen=True)
@@ -60,11 +61,11 @@ class Fitted:
 
 @dataclass(frozen=True)
 class _State:
-    """A model between two steps, with the sums of squared gradients that the optimiser keeps."""
+    """The model after a ``step``, and the summed loss and weight of its epoch's batches so far."""
 
+    step: int
     predictor: Predictor
-    layer_squares: np.ndarray
-    step_loss: float | None = None
+    totals: list[float]
 
 
 def fit(
@@ -82,37 +83,33 @@ def fit(
             random or, in a table that is not trainable, at zero.
         layers: Layers to start from; others start at random.
     """
-    if not layers:
-        model = _centred(model, data)
-    first_layers, _ = dry_run(model, layers or {}, settings.seed)
-    layout = FlatLayers.of(model, first_layers)
-    origin = (None if embeddings is None else table_digest(embeddings), layer_digest(first_layers))
-    spark = data.examples.sparkSession
-    checkpoints = Checkpoints(spark, checkpoint_dir, model.to_json(), asdict(settings), data.identity, origin)
-
-    if resumed := checkpoints.latest():
-        stored, progress = resumed
-        state = _load(stored, measured_bytes(stored.where(IS_EMBEDDING)), model, layout, first_layers)
-        history = [Epoch(**epoch) for epoch in progress["history"]]
-        # The progress lists the losses of the epoch's earlier steps; the latest step's is in the table itself.
-        step_losses = [*progress["losses"], state.step_loss]
-    else:
-        first = runtime.rereadable(_first_embeddings(model, data.tokens, settings, embeddings))
-        predictor = Predictor(model, EmbeddingTable(first, measured_bytes(first)), first_layers)
-        state, history, step_losses = _State(predictor, layout.flatten({}, np.float32)), [], []
-
-    # Training changes the table's numbers but not its rows, so one measurement holds for all steps.
-    size_bytes = state.predictor.embeddings.size_bytes
+    if model.family not in TRAINABLE:
+        raise ValueError(f"{model.family} can be scored, but only {sorted(TRAINABLE)} can be trained")
+    model = model if layers else _centred(model, data)
+    layers, _ = dry_run(model, layers or {}, settings.seed)
+    spark, batches = data.examples.sparkSession, math.ceil(data.train_rows / settings.batch_size)
+    origin = (None if embeddings is None else table_digest(embeddings), layer_digest(layers))
+    identity = model.to_json(), asdict(settings), data.checksum, data.train_rows, origin
+    folder = run_folder(spark, checkpoint_dir, *identity)
+    table = BatchTable(spark, folder, f"table_name string, token string, {_STATE}, moved double", KEY)
+    if not table.batches:
+        first = _first_rows(model, layers, data, settings, embeddings)
+        table.write(first, 0, history=[], totals=[0, 0], offset=model.tasks[0].offset)
+
+    stored = table.read().where(IS_EMBEDDING)
+    start = Predictor(model, EmbeddingTable(stored, table_sizes(stored)), layers)
+    state = _load(table, table.batches - 1, start)
+    history = [Epoch(**epoch) for epoch in table.facts(state.step)["history"]]
     while data.train_rows + data.validation_rows and not _is_finished(history, settings):
-        epoch = len(history) + 1
-        for step in range(len(step_losses), data.steps):
-            with _step(state, data, settings, layout, epoch, step) as merged:
-                stored = checkpoints.save(merged, losses=step_losses, history=[asdict(past) for past in history])
-            state = _load(stored, size_bytes, model, layout, first_layers)
-            step_losses.append(state.step_loss)
-        history.append(_measure(state.predictor, data, settings, epoch, step_losses))
+        order = np.random.default_rng([settings.seed, len(history)]).permutation(batches)
+        for number in order[state.step - len(history) * batches :]:
+            state = _step(table, state, data, data.batch(number, batches), batches, history)
+            table.prune(keep_as_of=_best_epoch(history) * batches)
+        history.append(_measure(state, data, settings, len(history) + 1))
         log.info("%s: %s", model.scope, history[-1])
-        step_losses = []
+        state = replace(state, totals=[0, 0])
+    if settings.keep_best and _best_epoch(history) * batches < state.step:
+        state = _load(table, _best_epoch(history) * batches, start)
     return Fitted(replace(state.predictor, encoders=data.encoders), history)
 
 
@@ -128,74 +125,122 @@ def _centred(model: Model, data: TrainingSet) -> Model:
     return replace(model, tasks=tasks)
 
 
-def _first_embeddings(model: Model, tokens: DataFrame, settings: Settings, given: DataFrame | None) -> DataFrame:
-    """The given rows, and a new one for every other token. Its random numbers are hashes of the token."""
+def _first_rows(
+    model: Model, layers: Layers, data: TrainingSet, settings: Settings, given: DataFrame | None
+) -> DataFrame:
+    """The model table before the first step. A new embedding's random numbers are hashes of its token."""
     dims = table_dims(model.features)
+    trainable = sql.one_of("table_name", [f.table for f in of_kind(model.features, Embedded) if f.trainable])
     # Numbers drawn evenly from a range of this width have the wanted spread.
-    spans = {
-        feature.table: settings.initial_spread * 12**0.5 * feature.trainable
-        for feature in of_kind(model.features, Embedded)
-    }
-    tokens = tokens.selectExpr(
-        "*",
-        f"xxhash64({settings.seed}L, table_name, token) AS digest",
-        f"{sql.constant(dims, 'map<string, int>')}[table_name] AS dim",
-        f"{sql.constant(spans, 'map<string, double>')}[table_name] AS span",
-    )
-    drawn = (f"float(span * ({scalars.uniform(k, 'digest')} - 0.5D))" for k in range(max(dims.values(), default=0)))
-    weights = f"slice({sql.array(['float(0)', *drawn])}, 1, 1 + dim)"
+    span = f"if({trainable}, {sql.number(settings.initial_spread * 12**0.5)}, 0D)"
+    drawn = f"if(k = 0, 0D, {span} * ({scalars.uniform(settings.seed, 'table_name', 'token', 'k')} - 0.5D))"
+    weights = f"transform(sequence(0, {sql.constant(dims, 'map<string, int>')}[table_name]), k -> {drawn})"
+    tokens = data.tokens
     if given is not None:
-        tokens = tokens.join(given.select(*KEY, "weights"), KEY, "full")
-        weights = f"coalesce(cast(weights AS array<float>), {weights})"
-    return tokens.selectExpr(*KEY, f"{weights} AS weights", f"{vectors.zeros(2)} AS squares")
+        tokens, weights = tokens.join(given.select(*KEY, "weights"), KEY, "full"), f"coalesce(weights, {weights})"
+    embeddings = tokens.selectExpr(
+        *KEY,
+        f"{weights} AS weights",
+        f"{sql.number(settings.linear_rate)} AS first_rate",
+        f"if({trainable}, {sql.number(settings.embedding_rate)}, 0D) AS rate",
+        # A token's uses share its penalty, so that an epoch applies it in full though a step sees few tokens.
+        f"coalesce({sql.number(2 * settings.l2 * data.mass)} / uses, 0D) AS penalty",
+    )
 
+    def rate(name: str) -> float:
+        if name == model.linear_layer or (name, "kernel") not in layers:
+            return settings.linear_rate
+        return settings.layer_rate / len(layers[name, "kernel"]) ** 0.5
 
-def _load(stored: DataFrame, size_bytes: int, model: Model, layout: FlatLayers, first_layers: Layers) -> _State:
-    """The state that a checkpoint holds. Only its layers, whose size the model fixes, are collected."""
-    embeddings = EmbeddingTable(stored.where(IS_EMBEDDING), size_bytes)
-    others = stored.where(f"NOT ({IS_EMBEDDING})")
-    rows, _ = runtime.concurrently(stored.sparkSession, others.toArrow, embeddings.prepare)
-    predictor = Predictor(model, embeddings, {**first_layers, **layout.views(vector_of(rows, LAYERS))})
-    return _State(predictor, vector_of(rows, LAYER_SQUARES), float(vector_of(rows, LOSS)[0]))
+    trained = sums.trained_layers(model, layers)
+    rates = sums.layer_rows("rates", {key: np.full(value.shape, rate(key[0])) for key, value in trained.items()})
+    others = data.tokens.sparkSession.createDataFrame(
+        sums.layer_rows("weights", trained).append_column("rate", pc.list_element(rates["rates"], 0))
+    )
+    layer_penalty = sql.number(2 * settings.layer_l2 * data.mass)
+    return embeddings.union(others.selectExpr("*", "rate", layer_penalty)).withColumns(
+        {
+            "weights": F.col("weights").cast("array<float>"),
+            "squares": F.array_repeat(F.lit(float(settings.initial_squares)), F.size("weights")),
+            "moved": F.lit(0.0),
+        }
+    )
 
 
-@contextmanager
 def _step(
-    state: _State, data: TrainingSet, settings: Settings, layout: FlatLayers, epoch: int, step: int
-) -> Iterator[DataFrame]:
-    """The plan of the next state. Leaving the context frees what was broadcast of the present one."""
-    model, embeddings, key = state.predictor.model, state.predictor.embeddings, data.key
-    trainer = BlockTrainer(model, settings, data.weight, layout, state.predictor.layers, state.layer_squares)
-    shared = data.examples.sparkSession.sparkContext.broadcast(trainer)
-
-    def work(rows: pa.Table, found: Vectors) -> pa.Table:
-        random = np.random.default_rng([settings.seed, epoch, step, rows[BLOCK][0].as_py()])
-        return shared.value.propose(rows.sort_by(key), found, random)
-
-    read = ("weights", "squares")
-    proposals = embeddings.map_blocks(data.step(step), data.blocks, model.features, work, _PROPOSALS, read)
-    present = embeddings.rows.selectExpr("*", f"{sql.number(settings.prior_mass)} AS mass")
-    yield _mean_by_mass(proposals.union(present), layout.width)
-    shared.destroy()
-    embeddings.release()
-
-
-def _mean_by_mass(rows: DataFrame, width: int) -> DataFrame:
-    def mean(column: str, length: int) -> str:
-        return sql.array(f"float(sum(get({column}, {k}) * mass) / sum(mass))" for k in range(length))
-
-    # Proposals are padded to the longest embedding; a token's present row has its table's own length.
-    weights = f"slice({mean('weights', width)}, 1, min(size(weights))) AS weights"
-    return rows.groupBy(*KEY).agg(F.expr(weights), F.expr(f"{mean('squares', 2)} AS squares"))
-
-
-def _measure(predictor: Predictor, data: TrainingSet, settings: Settings, epoch: int, step_losses: list) -> Epoch:
+    table: BatchTable, state: _State, data: TrainingSet, examples: DataFrame, batches: int, history: list[Epoch]
+) -> _State:
+    """Learn from one batch, and write the rows that it touches."""
+    predictor = state.predictor
+    reading = predictor if predictor.embeddings.is_small else _narrowed(predictor, table, examples)
+    partials = sums.partial_gradients(reading, examples, data.key, data.train_rows // batches, data.weight, _CARRIED)
+    layers = table.written_by(state.step).where(f"NOT ({IS_EMBEDDING})").select(*KEY, *_CARRIED)
+    summed = sums.added_up(partials.unionByName(layers, allowMissingColumns=True))
+
+    slope = f"coalesce(part, 0D) + penalty * coalesce(uses, {sql.number(1 / batches)}) * weight"
+    gradient = "slice(coalesce(gradient, array()), 1, size(weights))"
+    change = "if(k = 0, first_rate, rate) * slopes[k] / sqrt(new_squares[k])"
+    updated = (
+        summed.selectExpr("*", f"zip_with(weights, {gradient}, (weight, part) -> {slope}) AS slopes")
+        .selectExpr("*", "zip_with(squares, slopes, (sum, slope) -> sum + slope * slope) AS new_squares")
+        .selectExpr("*", f"transform(weights, (weight, k) -> float(weight - {change})) AS new_weights")
+        .selectExpr(
+            *KEY,
+            "new_weights AS weights",
+            f"if(table_name = {sql.text(LOSS)}, slopes, new_squares) AS squares",
+            *_CARRIED[2:],
+            "uses * (double(new_weights[0]) - weights[0]) AS moved",
+        )
+    )
+    progress = {"history": [asdict(epoch) for epoch in history], "batch_rows": data.train_rows / batches}
+    table.write(updated, state.step + 1, totals=state.totals, offset=predictor.model.tasks[0].offset, **progress)
+    following = _load(table, state.step + 1, predictor, follows=True)
+    predictor.embeddings.release()
+    return following
+
+
+def _narrowed(predictor: Predictor, table: BatchTable, examples: DataFrame) -> Predictor:
+    """The model with only the rows that a batch uses, so that no others are shuffled if its tokens can be broadcast."""
+    used = Lookup(token_uses(examples, predictor.model.features).select(*KEY), *KEY)
+    wanted = F.broadcast(used.table) if used.is_small else used.table
+    rows = table.read(lambda versions: versions.join(wanted, KEY, "left_semi"))
+    return replace(predictor, embeddings=predictor.embeddings.restricted(rows))
+
+
+def _load(table: BatchTable, step: int, earlier: Predictor, follows: bool = False) -> _State:
+    """The state after a step. If that ``follows`` the ``earlier`` model, only its changes are fetched."""
+    model, facts, touched = earlier.model, table.facts(step), table.written_by(step)
+    rows, is_large = table.read(as_of=step).where(IS_EMBEDDING), earlier.embeddings.is_large
+    fetched = touched.where(~is_large).toArrow()
+
+    def fetched_of(tables: list[str]) -> pa.Table:
+        return fetched.filter(pc.is_in(fetched["table_name"], pa.array(tables, pa.string())))
+
+    embeddings = EmbeddingTable(rows, earlier.embeddings.sizes)
+    if follows:
+        embeddings = earlier.embeddings.updated(rows, fetched_of(list(embeddings.sizes)))
+    linear = [field.table for field in of_kind(model.features, Category) if field.linear]
+    moved = pc.sum(fetched_of(linear)["moved"], min_count=0).as_py()
+    if not embeddings.is_small:
+        moved += touched.where(is_large).where(sql.one_of("table_name", linear)).agg(F.sum("moved")).first()[0] or 0
+    totals = fetched_of([LOSS])["squares"][0].as_py() if step else [0, 0]
+    if not math.isfinite(totals[0]):
+        raise FloatingPointError("the training loss is not finite: check the inputs or lower the learning rates")
+    # Every field corrects a wrong mean at once, and together they would overshoot it. So the offset takes
+    # back what their weights add to the batch's mean logit, and the bias alone moves that.
+    offset = facts["offset"] - (moved / facts["batch_rows"] if step and model.has_linear_term else 0.0)
+    model = replace(model, tasks=[replace(model.tasks[0], offset=offset), *model.tasks[1:]])
+    layers = earlier.layers | sums.layers_of(fetched, sums.trained_layers(model, earlier.layers))
+    return _State(step, Predictor(model, embeddings, layers), np.add(facts["totals"], totals).tolist())
+
+
+def _measure(state: _State, data: TrainingSet, settings: Settings, epoch: int) -> Epoch:
     subsets = [TRAIN] * settings.remeasure + [VALIDATION] * bool(data.validation_rows)
-    found = {TRAIN: fmean(step_losses) if step_losses else None}
+    found = {TRAIN: state.totals[0] / state.totals[1] if state.totals[1] else None}
     if subsets:
-        tasks = predictor.model.tasks
+        tasks = state.predictor.model.tasks
         keep = [data.key, "subset", *(task.label for task in tasks), *filter(None, [data.weight])]
-        scored = predictor.score(data.examples.where(sql.one_of("subset", subsets)), keep)
+        scored = state.predictor.score(data.examples.where(sql.one_of("subset", subsets)), keep)
         loss = sql.total(
             f"{sql.number(task.loss_weight)} * {losses.of_kind(task.kind, sql.name(task.label), task.output('pred'))}"
             for task in tasks
@@ -206,7 +251,15 @@ def _measure(predictor: Predictor, data: TrainingSet, settings: Settings, epoch:
     return Epoch(epoch, found[TRAIN], found.get(VALIDATION))
 
 
+def _best_epoch(history: list[Epoch]) -> int:
+    """The epoch with the lowest validation loss or, without validation rows, the last."""
+    measured = [epoch for epoch in history if epoch.validation_loss is not None]
+    return min(measured, key=lambda epoch: epoch.validation_loss).epoch if measured else len(history)
+
+
 def _is_finished(history: list[Epoch], settings: Settings) -> bool:
-    measured = [epoch.validation_loss for epoch in history if epoch.validation_loss is not None]
-    since_best = len(measured) - 1 - measured.index(min(measured)) if measured else 0
-    return len(history) >= settings.epochs or since_best >= (settings.patience or math.inf)
+    lowest, failures = math.inf, 0
+    for loss in (epoch.validation_loss for epoch in history if epoch.validation_loss is not None):
+        failures = 0 if loss < lowest * (1 - settings.tolerance) else failures + 1
+        lowest = min(lowest, loss)
+    return len(history) >= settings.epochs or failures >= settings.patience

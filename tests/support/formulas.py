@@ -57,13 +57,14 @@ def ending(logit, **shown):
 
 
 class Saved:
-    """The saved weights of a folder; ``layers`` may stand in for its own."""
+    """The saved weights of a folder."""
 
-    def __init__(self, data_dir, layers=None):
-        layers, stored = layers or read(data_dir, "layer_weights"), read(data_dir, "embedding_weights")
+    def __init__(self, data_dir):
+        layers = read(data_dir, "layer_weights") + read(data_dir, "extra_layer_weights")
+        stored, second = read(data_dir, "embedding_weights"), read(data_dir, "extra_embedding_weights")
         self.kernel = {row["layer"]: np.array(row["kernel"]) for row in layers}
         self.bias = {row["layer"]: np.array(row["bias"]) for row in layers}
-        self.vectors = {(row["table_name"], row["token"]): np.array(row["embedding"]) for row in stored}
+        self.vectors = {(row["table_name"], row["token"]): np.array(row["embedding"]) for row in stored + second}
         self.weights = {(row["table_name"], row["token"]): row["linear_weight"] for row in stored}
         self.items = {row["item_id"]: row["item_vec"] for row in read(data_dir, "item_catalog")}
 
@@ -97,8 +98,8 @@ class Saved:
         return np.hstack([softmax(query[:, part] @ key[:, part].T * scale) @ value[:, part] for part in parts])
 
     def relevance(self, model, q, keys, part=""):
-        hidden = (self.stack(f"{model}/{part}attend", join(q, k, q - k, q * k), sigmoid) for k in keys)
-        return np.array([self(f"{model}/{part}score", h)[0] for h in hidden])
+        hidden = (self.stack(f"{model}/attend{part}", join(q, k, q - k, q * k), sigmoid) for k in keys)
+        return np.array([self(f"{model}/score{part}", h)[0] for h in hidden])
 
 
 class Ad:
@@ -237,15 +238,29 @@ def score_ccpm(s, a):
     return ending(a.linear + s.deep("ccpm", np.stack(kept, 1).ravel()))
 
 
-def score_fgcnn(s, a):
-    state, fields = a.v[:, :, None], list(a.v)
-    for level in range(2):
+def generated_field_features(s, a):
+    state = np.array([s.vector(table.replace("ad/", "fgcnn/"), value, 4) for table, value in a.keys])[:, :, None]
+    fields = []
+    for level in range(4):
         padded = np.pad(state, [(3, 3), (0, 0), (0, 0)])
         windows = [[padded[t : t + 7, component].ravel() for component in range(4)] for t in range(len(state))]
         responses = np.tanh(s(f"fgcnn/conv{level}", np.array(windows)))
         state = np.array([np.maximum(*responses[t : t + 2]) for t in range(0, len(state) - 1, 2)])
         fields += list(np.tanh(s(f"fgcnn/recombine{level}", state.ravel())).reshape(-1, 4))
-    return ending(a.linear + s.deep("fgcnn", join(fields, [left @ right for left, right in combinations(fields, 2)])))
+    return {"new_fields": fields}
+
+
+def score_fgcnn(s, a):
+    fields = np.array([*a.v, *generated_field_features(s, a)["new_fields"]])
+    products = (fields[place + 1 :] @ field for place, field in enumerate(fields))
+    return ending(a.linear + s.deep("fgcnn", join(fields, *products)))
+
+
+def score_grouped_fm(s, row):
+    keys = [[(f"mobile/{name}", mobile_token(row, name)) for name in group] for group in MOBILE_GROUPS]
+    linear = sum(s.weights.get(key, 0) for group in keys for key in group)
+    context, user = (sum(s.vector(*a, 16) @ s.vector(*b, 16) for a, b in combinations(group, 2)) for group in keys[:2])
+    return ending(linear + context + user, linear_logit=linear, context_logit=context, user_logit=user)
 
 
 def score_flen(s, row):
@@ -393,39 +408,70 @@ def score_dien(s, row):
 def _remembered(s, layer, entries):
     output, memory, outputs = np.zeros(8), np.zeros(8), []
     for entry in entries:
-        admit, keep, show, fresh = np.split(s(layer, join(entry, output)), 4)
+        admit, keep, fresh, show = np.split(s(layer, join(entry, output)), 4)
         memory = sigmoid(keep) * memory + sigmoid(admit) * np.tanh(fresh)
         output = sigmoid(show) * np.tanh(memory)
         outputs.append(output)
     return outputs
 
 
-def _session_interest(s, rank, items):
+def session_interest(s, rank, items):
     offset = s.bias["session/rank"][rank] + s.bias["session/component"]
-    e = np.array([s.item(item) + s.bias["session/slot"][slot] + offset for slot, item in enumerate(items)])
-    query, key, value = (s(f"within/{role}", e).reshape(-1, 4, 2) for role in ("query", "key", "value"))
+    padded = [*items, *[None] * 10][:10]
+    e = np.array([s.item(item) + s.bias["session/slot"][slot] + offset for slot, item in enumerate(padded)])
+    query, key, value = (s(f"within/{role}", e) for role in ("query", "key", "value"))
     u = e.copy()
-    for slot in range(len(e)):
-        others = np.arange(len(e)) != slot
-        u[slot] += join(*(softmax(key[others, h] @ query[slot, h] / 2**0.5) @ value[others, h] for h in range(4)))
+    for slot in range(len(items)):
+        others = [other for other in range(len(items)) if other != slot]
+        u[slot] += (softmax((query[slot] * key[others]).T) * value[others].T).sum(1) if others else value.mean(0)
     return (u + s("within/narrow", relu(s("within/widen", u)))).mean(0)
 
 
-def score_dsin(s, row, clicks):
+def latest_sessions(clicks):
     sessions = []
     for earlier, click in zip([None, *clicks], clicks):
         if earlier is None or (click["event_time"] - earlier["event_time"]).total_seconds() > 1800:
             sessions.insert(0, [])
         sessions[0].append(click["item_id"])
-    interests = [_session_interest(s, rank, items[-10:]) for rank, items in enumerate(sessions[:5])]
+    return [items[-10:] for items in sessions[:5]]
+
+
+def score_dsin(s, row, clicks):
+    sessions = latest_sessions(clicks)
+    interests = [session_interest(s, rank, items) for rank, items in enumerate([*sessions, *[[]] * 5][:5])]
     forward = _remembered(s, "dsin/forward1", _remembered(s, "dsin/forward0", interests))
     backward = _remembered(s, "dsin/backward1", _remembered(s, "dsin/backward0", interests[::-1]))[::-1]
-    attended = {"interest_": interests, "sequence_": [(one + other) / 2 for one, other in zip(forward, backward)]}
-    candidate = s.item(row["item_id"])
-    pooled = [_pooled(softmax(s.relevance("dsin", candidate, keys, part)), keys, 8) for part, keys in attended.items()]
+    pooled = []
+    for part, keys in {"_interest": interests, "_state": (np.array(forward) + backward) / 2}.items():
+        relevance = s.relevance("dsin", s.item(row["item_id"]), keys[: len(sessions)], part)
+        pooled.append(_pooled(softmax(relevance) if sessions else [0.2] * 5, keys, 8))
     return _with_summary(s, "dsin", row, pooled)
 
 
+def _four_poolings(row, ids, vector):
+    counted = [vector(value) for value in ids if value]
+    first = [vector(value) for value in ids[: max(row["seq_length"] or 0, 0)]]
+    weights = dict(enumerate(row["hist_weight"] or []))
+    shares = softmax(np.array([finite(weights.get(slot)) for slot in range(len(first))]))
+    total, peak = sum(counted, vector(None)), np.max([vector(None) - 1e9, *counted], axis=0)
+    return [total, total / (len(counted) + 1e-8), peak, _pooled(shares, first, len(total)) / (len(first) + 1e-8)]
+
+
+def score_pooled_lists(s, row):
+    def stored(value, name="cate_id", dim=4):
+        return join(s.weights.get((f"shop/{name}", str(value)), 0.0), s.vector(f"shop/{name}", value, dim))
+
+    items = [s.item(row["item_id"]), *_four_poolings(row, row["hist_item_id"] or [], s.item)]
+    others = [stored(row["gender"], "gender"), stored(row["cate_id"])]
+    others += _four_poolings(row, row["hist_cate_id"] or [], stored)
+    logits = {
+        "linear_logit": stored(row["user_id"], "user_id", 10)[0] + sum(field[0] for field in others),
+        "item_logit": sum(a @ b for a, b in combinations(items, 2)),
+        "category_logit": sum(a[1:] @ b[1:] for a, b in combinations(others, 2)),
+    }
+    return {**logits, "pred": sigmoid(sum(logits.values()))}
+
+
 def with_earlier_clicks(events, *required, most=20):
     """Each placed event once, with its user's latest earlier clicks whose ``required`` ids are set."""
     placed = [row for row in distinct(events, "event_id") if row["user_id"] is not None and row["event_time"]]

@@ -1,6 +1,7 @@
 """Small input tables with awkward rows. All rows added here, corrupted text included, are made up for the tests."""
 
 import random
+import shutil
 from datetime import datetime, timedelta, timezone
 from math import inf, nan
 from pathlib import Path
@@ -37,14 +38,16 @@ def like(data_dir, name, rows: list[dict]) -> pa.Table:
 
 def changed(data_dir, folder, **rows: list[dict]) -> str:
     """A copy of all tables in which the named ones have other rows."""
-    contents = {name: pq.read_table(Path(data_dir) / f"{name}.parquet") for name in NAMES}
-    return write(folder, contents | {name: like(data_dir, name, given) for name, given in rows.items()})
+    write(folder, {name: like(data_dir, name, given) for name, given in rows.items()})
+    for name in set(NAMES) - rows.keys():
+        shutil.copyfile(Path(data_dir) / f"{name}.parquet", Path(folder) / f"{name}.parquet")
+    return str(folder)
 
 
 def without_rows(data_dir) -> dict[str, pa.Table]:
     """All tables empty, except for the saved layers."""
     contents = {name: pq.read_table(Path(data_dir) / f"{name}.parquet") for name in NAMES}
-    return {name: table if name == "layer_weights" else table.slice(0, 0) for name, table in contents.items()}
+    return {name: table if "layer" in name else table.slice(0, 0) for name, table in contents.items()}
 
 
 def with_odd_rows(data_dir) -> dict[str, pa.Table]:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from clickloom.operators import encoding
 from clickloom.plans.datasets import RATING_FEATURES
 from clickloom.sources import outputs, tables
 from clickloom.training.descent import Descent
@@ -134,19 +135,15 @@ def test_linear_rating_model_reaches_the_minimum(spark, odd_dir, tmp_path):
     assert outputs.read_report(spark, str(tmp_path / "objectives"))[-1] == pytest.approx(reached)
 
 
-@pytest.mark.parametrize("kind", ["binary", "regression"])
-def test_weights_too_many_to_broadcast_reach_the_minimum_too(configured, kind):
-    session = configured({"spark.clickloom.broadcastBytes": 0})
-    examples = session.range(0, 300, 1, 2).selectExpr(
-        "id",
-        "array(id % 3, 3 + id % 7, 10) AS indices",
-        "array(1D, 1D, id / 300) AS amounts",
-        "int(pmod(xxhash64(id), 12) < id % 3 + id % 7 + id / 100) AS label",
-    )
-    fitted, rows = fit_linear(examples, "id", 11, kind, l2=1e-3), rows_of(examples)
+@pytest.mark.parametrize(("kind", "label"), [("binary", "int(rating > 3)"), ("regression", "rating")])
+def test_weights_too_many_to_broadcast_reach_the_minimum_too(configured, tiny_dir, kind, label):
+    ratings = tables.MOVIE_RATINGS.read(configured({"spark.clickloom.broadcastBytes": 0}), tiny_dir)
+    rated = ratings.where("rating > 0").selectExpr("rating_id", f"{label} AS label", "gender", "age", "occupation")
+    sparse = encoding.one_hot(rated, "rating_id", ["gender", "age", "occupation"])
+    fitted, rows = fit_linear(sparse.rows, "rating_id", sparse.size, kind, l2=1e-5), rows_of(sparse.rows)
     vectors, labels = [dict(zip(row["indices"], row["amounts"])) for row in rows], [row["label"] for row in rows]
     weights = dict(fitted.weights.collect())
-    reached, least = objective_and_minimum(vectors, labels, weights, BIAS, kind == "binary", 1e-3)
+    reached, least = objective_and_minimum(vectors, labels, weights, BIAS, kind == "binary", 1e-5)
     assert least <= reached < least + 5e-4
     assert fitted.objectives == sorted(fitted.objectives, reverse=True)
     assert fitted.objectives[-1] == pytest.approx(reached)

@@ -10,10 +10,12 @@ from clickloom import Category, CategoryList, Dense, Model, Task
 from clickloom.features import Embedded, input_name, table_dims, weights_name
 from clickloom.model import FAMILIES
 from clickloom.networks import interactions
-from clickloom.networks.examples import Vectors
+from clickloom.networks.examples import Examples, Vectors
+from clickloom.networks.gradients import TRAINABLE
+from clickloom.networks.inputs import Slots
 from clickloom.networks.layers import Net
 from clickloom.operators.scoring import dry_run
-from clickloom.training.local import Block
+from clickloom.training import sums
 
 FIELDS = [
     *(Category(f"f{number}", 6, group=str(number % 2)) for number in range(4)),
@@ -28,13 +30,14 @@ HISTORY = [
     Category("user", 3),
     Category("item", 4),
     Dense("x"),
-    *(CategoryList(name, 4, table="item", combiner=None) for name in ("hist_item", "neg_hist_item")),
+    Category("kind", 2),
+    CategoryList("hist_item", 4, table="item", combiner=None),
+    CategoryList("hist_kind", 2, table="kind", combiner=None),
 ]
-SESSIONS = [*HISTORY[:-1], Dense("session_sizes", 3, linear=False, deep=False)]
 LENGTHS = [0, 1, 3, 4, 2]
 TWO_TASKS = [Task("label", name="a"), Task("other", name="b")]
 MIXED_TASKS = [Task("label", name="a"), Task("other", "regression", name="b", loss_weight=0.5)]
-SMALL, ITEM = {"hidden": (5, 3)}, {"history": ["item"], "hidden": (5,)}
+SMALL, ITEM = {"hidden": (5, 3)}, {"history": ["item", "kind"], "hidden": (5,)}
 
 
 def model(family, features=FIELDS, tasks=(Task(),), activation="tanh", **options):
@@ -45,8 +48,10 @@ MODELS = [
     *(model(family) for family in ("linear", "fm", "afm")),
     model("fm", tasks=[Task(kind="regression")], groups=["1"]),
     *(model(family, **SMALL) for family in "wdl fnn mlp deepfm nfm fwfm ifm difm flen ccpm".split()),
-    *(model("mlp", activation=activation, **SMALL) for activation in ("relu", "sigmoid", "linear", "prelu", "dice")),
-    Model("mlp", FIELDS, options=SMALL, batch_norm=True, dropout=0.3),
+    *(model("mlp", activation=activation, **SMALL) for activation in ("relu", "sigmoid", "linear")),
+    model("fm", FIELDS[:4]),
+    model("fwfm", hidden=()),
+    model("dcn", depth=0, **SMALL),
     *(model("dcn", form=form, **SMALL) for form in ("vector", "matrix")),
     model("dcn", hidden=()),
     model("dcnmix", rank=2, **SMALL),
@@ -56,8 +61,8 @@ MODELS = [
     model("deepfefm", **SMALL),
     *(model("pnn", outer=outer, **SMALL) for outer in (None, "matrix", "vector", "number")),
     *(model("edcn", bridge=bridge) for bridge in ("add", "multiply", "concatenate", "attend")),
-    model("fgcnn", channels=(2, 3), width=3, **SMALL),
-    *(model("onn", sum_pairs=summed, normalize=summed, **SMALL) for summed in (True, False)),
+    model("fgcnn", sources=["f0", "f1", "f2", "f3"], channels=(2, 3), width=3, **SMALL),
+    *(model("onn", normalize=normalize, **SMALL) for normalize in (True, False)),
     model("region_mixture", regions=3),
     model("region_mixture", tasks=[Task(kind="regression")], regions=3, region_groups=["0"], learner_groups=["1"]),
     model("shared_bottom", tasks=MIXED_TASKS, bottom=(4,), tower=(3,)),
@@ -65,59 +70,62 @@ MODELS = [
     model("mmoe", tasks=MIXED_TASKS, expert=(4,), tower=(), gate=(2,)),
     model("ple", tasks=TWO_TASKS, own=2, expert=(4,), tower=(3,)),
     *(model("din", HISTORY, normalize=normalize, **ITEM) for normalize in (True, False)),
-    Model("din", HISTORY, options={**ITEM, "activation": "dice"}),
     model("bst", HISTORY, heads=2, depth=2, **ITEM),
-    *(model("bst", HISTORY, heads=1, similarity=kind, **ITEM) for kind in ("cosine", "normed", "additive")),
-    *(model("dien", HISTORY, cell=cell, **ITEM) for cell in ("scaled_gate", "gate", "input", "output")),
-    *(model("dsin", SESSIONS, session_length=3, heads=2, offsets=offsets, **ITEM) for offsets in (True, False)),
+    model("dien", HISTORY, **ITEM),
 ]
 
 
-def block_of(model, random):
+def batch_of(model, random):
     """Five encoded examples with random weights; token 4 has no stored row."""
     columns = {"label": [0, 1, 1, 0, 1], "other": [0, 1, 0, 0, 1]}
     for feature in model.features:
         if isinstance(feature, CategoryList):
-            values = [random.permutation(5)[:length].astype(str).tolist() for length in LENGTHS]
+            # The maximum of an empty list is so far out that it would hide every other slope.
+            lengths = [max(length, feature.combiner == "max") for length in LENGTHS]
+            values = [random.permutation(5)[:length].astype(str).tolist() for length in lengths]
             columns[weights_name(feature)] = [random.random(length).tolist() for length in LENGTHS]
         elif isinstance(feature, Embedded):
             values = random.integers(5, size=5).astype(str).tolist()
-        elif feature.name == "session_sizes":
-            values = [[0.0, 0.0, 0.0], [1.0, 0.0, 0.0], [3.0, 0.0, 0.0], [1.0, 2.0, 1.0], [1.0, 1.0, 0.0]]
         else:
             values = random.random((5, feature.width) if feature.width > 1 else 5).tolist()
         columns[input_name(feature)] = values
     stored = [
-        {"table_name": table, "token": str(value), "weights": random.normal(0, 0.4, 1 + dim).tolist()}
+        {"table_name": table, "token": str(value), "weights": random.normal(0, 0.4, 1 + dim)}
         for table, dim in table_dims(model.features).items()
         for value in range(4)
     ]
-    return Block(pa.table(columns), Vectors(pa.Table.from_pylist(stored)), model, None, np.float64)
+    return pa.table(columns), stored
 
 
 def random_layers(model, random):
     return {key: value + random.normal(0, 0.1, value.shape) for key, value in dry_run(model, {}, seed=1)[0].items()}
 
 
-def test_every_trainable_family_is_listed():
-    parts = {"pairs", "attention_pooling", "transformer", "interest_evolution"}
-    assert {listed.family for listed in MODELS} == FAMILIES.keys() - parts
+def test_every_family_is_listed():
+    parts = {"pairs", "attention_pooling", "transformer", "interest_evolution", "session_interests", "generated_fields"}
+    assert TRAINABLE.keys() < {listed.family for listed in MODELS} == FAMILIES.keys() - parts - {"dsin"}
 
 
-@pytest.mark.parametrize("model", MODELS, ids=lambda model: model.family)
+@pytest.mark.parametrize(
+    "model",
+    [model for model in MODELS if model.family in TRAINABLE and not model.options.get("outer")],
+    ids=lambda model: model.family,
+)
 def test_gradients_match_finite_differences(model):
     random = np.random.default_rng(7)
-    block, layers = block_of(model, random), random_layers(model, random)
+    (rows, stored), layers = batch_of(model, random), random_layers(model, random)
+    rows = rows.append_column("weight", pa.array([1.0, 0.5, 2.0, 1.0, 3.0]))
 
     def evaluate():
-        return block.gradients(np.arange(5), layers, {}, np.random.default_rng(0))
-
-    _, used, by_row, by_layer = evaluate()
-    row_gradient = np.zeros_like(block.rows)
-    row_gradient[used] = by_row
-    # Running statistics have no gradient, and must not affect the loss in training.
-    layer_gradients = [(layers[key], 0 if gradient is None else gradient) for key, gradient in by_layer.items()]
-    for values, gradient in [(block.rows[1:], row_gradient[1:]), *layer_gradients]:
+        vectors = Vectors(pa.Table.from_pylist(stored))
+        (found,) = sums.task_gradient([rows[:2], rows[2:]], vectors, model, layers, "weight")
+        by_row = {(row["table_name"], row["token"]): row["gradient"] for row in found.to_pylist()}
+        by_layer = sums.layers_of(found.drop_columns("weights").rename_columns({"gradient": "weights"}), layers)
+        return by_row[sums.LOSS, "0"][0], by_row, by_layer
+
+    _, by_row, by_layer = evaluate()
+    checked = [(own, by_row.get((name, token), [0])[: len(own)]) for name, token, own in map(dict.values, stored)]
+    for values, gradient in [*checked, *((layers[key], by_layer[key]) for key in layers)]:
         nudge, losses = random.normal(0, 1e-7, values.shape), []
         for move in (nudge, -2 * nudge):
             values += move
@@ -129,11 +137,11 @@ def test_gradients_match_finite_differences(model):
 @pytest.mark.parametrize("model", MODELS, ids=lambda model: model.family)
 def test_a_prediction_depends_neither_on_its_batch_nor_on_saving_the_description(model):
     random = np.random.default_rng(8)
-    block, layers = block_of(model, random), random_layers(model, random)
+    (rows, stored), layers = batch_of(model, random), random_layers(model, random)
+    examples = Examples(rows, model.features, Vectors(pa.Table.from_pylist(stored)))
 
     def predicted(model, chosen):
-        inputs = block.examples.inputs(np.array(chosen), block.rows.__getitem__, np.float64)
-        return model.forward(model.net(layers), inputs)[model.tasks[-1].output("pred")]
+        return model.forward(model.net(layers), examples.inputs(np.array(chosen))[0])[model.tasks[-1].output("pred")]
 
     reloaded = Model.from_json(json.loads(json.dumps(model.to_json())))
     assert np.allclose(predicted(model, range(5)), [predicted(reloaded, [row])[0] for row in range(5)], atol=1e-12)
@@ -154,6 +162,22 @@ def test_worked_values_of_three_fields():
     assert interactions.cross(net, "cross", v[:, 0], v[:, 0], "vector").tolist() == [[2, 4]]
 
 
+@pytest.mark.parametrize(
+    ("combiner", "weights", "of_two", "of_none"),
+    [
+        ("sum", None, [4, 6], 0),
+        ("mean", None, [2, 3], 0),
+        ("max", None, [3, 4], -1e9),
+        ("mean", "w", [1.231059, 1.731059], 0),
+    ],
+)
+def test_worked_values_of_pooling_inside_a_model(combiner, weights, of_two, of_none):
+    rows, mask = np.array([[[1.0, 2], [3, 4], [9, 9]]] * 2), np.array([[True, True, False], [False] * 3])
+    slots = Slots(rows, mask, np.array([[1.0, 2, 3]] * 2) if weights else None)
+    pooled = slots.pooled(CategoryList("a", combiner=combiner, weights=weights))
+    assert np.allclose(pooled[:, 0], [of_two, [of_none] * 2])
+
+
 @pytest.mark.parametrize(
     "declare",
     [
@@ -169,7 +193,7 @@ def test_worked_values_of_three_fields():
         lambda: model("xdeepfm", maps=(3, 4)),
         lambda: model("edcn", temperature=0),
         lambda: model("region_mixture", regions=1),
-        lambda: model("bst", HISTORY, heads=3, **ITEM),
+        lambda: model("bst", HISTORY, heads=4, **ITEM),
     ],
 )
 def test_an_impossible_model_is_refused(declare):

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from clickloom.operators import histories, metrics, ordering
 from clickloom.operators.fields import aggregate_fields
 from clickloom.operators.histories import Timeline
-from clickloom.operators.lookup import Lookup
-from clickloom.training.data import layout
+from clickloom.operators.lookup import Lookup, NamedTables
+from clickloom.sources.outputs import Output
 from tests.support.results import JOBS
 
 ROWS = 24_000
@@ -98,15 +98,41 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     assert "served_at" not in re.search("ReadSchema: .*", plan).group()
 
 
-@pytest.mark.parametrize("rows", [10**4, 10**7, 10**12])
-@pytest.mark.parametrize("rows_per_token", [1, 30, 10**4])
-def test_training_blocks_stay_bounded_and_table_rewrites_linear(rows, rows_per_token):
-    tokens = rows // rows_per_token
-    steps, blocks = layout(rows, tokens, block_rows=32_768)
-    assert rows / (steps * blocks) <= 32_768 and blocks >= max(steps, 8)
-    assert steps * tokens <= 4 * rows
-
-
-def test_a_small_embedding_table_is_merged_often():
-    steps, blocks = layout(10**12, 26_000, block_rows=32_768)
-    assert steps > 1000 and blocks < 20_000
+@pytest.fixture
+def unbroadcast(configured):
+    """A session in which plans are final before they run, and every lookup takes the way of huge tables."""
+    off = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    return configured({**off, "spark.clickloom.broadcastBytes": 0, "spark.sql.maxMetadataStringLength": 1000})
+
+
+@pytest.mark.parametrize(
+    ("name", "log"),
+    [
+        ("deep_input_assemble", "behavior_log"),
+        ("vocabulary_encode", "mobile_log"),
+        ("score_fm", "ad_log"),
+        ("score_deepfm", "ad_log"),
+        ("ad_features_prepare", "ad_log"),
+        ("history_embedding_lookup", "history_samples"),
+    ],
+)
+def test_large_lookups_scan_the_log_once(unbroadcast, tiny_dir, monkeypatch, name, log):
+    monkeypatch.setattr(Output, "table", lambda output, name, frame: frame)
+    assert plan_of(JOBS[name](unbroadcast, tiny_dir)).count(f"/{log}.parquet") == 1
+
+
+def test_shuffles_do_not_grow_with_the_number_of_features(unbroadcast):
+    saved = NamedTables(unbroadcast.range(100).selectExpr("string(id % 20)", "string(id)", "id"))
+
+    def exchanges(features):
+        singles = {f"found{at}": (str(at), f"string(id + {at})") for at in range(features)}
+        return plan_of(saved.find(unbroadcast.range(100), "id", singles, {})).count("- Exchange")
+
+    assert exchanges(2) == exchanges(20) <= 4
+
+
+def test_negatives_from_a_large_catalog_build_the_histories_once(unbroadcast, tiny_dir):
+    shuffled = plan_of(JOBS["negative_history"](unbroadcast, tiny_dir))
+    unbroadcast.conf.unset("spark.clickloom.broadcastBytes")
+    broadcast = plan_of(JOBS["negative_history"](unbroadcast, tiny_dir))
+    assert shuffled.count("Window ") == broadcast.count("Window ") and "Python" not in broadcast

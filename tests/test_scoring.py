@@ -1,24 +1,26 @@
 """Saved models give what their formulas give one row at a time."""
 
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from clickloom.operators.histories import Sessions
-from clickloom.operators.scoring import dry_run
-from clickloom.plans.scoring.ads import FGCNN
-from clickloom.plans.shop_models import session_model
-from clickloom.sources.weights import layer_table
+from clickloom import Category, CategoryList
+from clickloom.operators.assembly import assemble
+from clickloom.sources import tables
+from clickloom.sources.weights import declared_tables
 from tests.support import formulas, odd_tables
 from tests.support.odd_tables import read
 from tests.support.results import JOBS, assert_same_rows, auc, rows_of, run_selected
 
-AD_MODELS = "deepfm wide_deep nfm afm dcn dcn_mix xdeepfm autoint fibinet fwfm deepfefm pnn ifm difm edcn ccpm"
+AD_MODELS = "deepfm wide_deep nfm afm dcn dcn_mix xdeepfm autoint fibinet fwfm deepfefm pnn ifm difm edcn ccpm fgcnn"
 HISTORY_PARTS = ["history_attention_pooling", "history_transformer_encode", "history_interest_evolution"]
 INPUTS = {
     **dict.fromkeys([f"score_{model}" for model in AD_MODELS.split()], ("ad_log", "impression_id")),
-    **dict.fromkeys(["score_flen", "score_onn", "pair_interaction_features"], ("mobile_log", "id")),
+    **dict.fromkeys(["score_flen", "score_onn", "score_grouped_fm", "pair_interaction_features"], ("mobile_log", "id")),
+    "generated_field_features": ("ad_log", "impression_id"),
+    "score_pooled_lists": ("history_samples", "sample_id"),
     **dict.fromkeys(["score_shared_bottom", "score_esmm", "score_mmoe", "score_ple"], ("behavior_log", "event_id")),
     **dict.fromkeys(["score_din", "score_bst", "score_dien", *HISTORY_PARTS], ("history_samples", "sample_id")),
 }
@@ -53,7 +55,9 @@ def test_matches_its_formula(name, broadcast, saved, odd_dir):
     assert_same_rows(broadcast[name].result(), by_formula(name, saved, odd_dir))
 
 
-@pytest.mark.parametrize("name", ["score_dcn", "score_onn", "pair_interaction_features", "score_ple", "score_din"])
+@pytest.mark.parametrize(
+    "name", ["score_dcn", "score_onn", "pair_interaction_features", "score_ple", "score_din", "score_pooled_lists"]
+)
 def test_matches_with_embeddings_too_large_to_broadcast(name, shuffled, saved, odd_dir):
     assert_same_rows(shuffled[name].result(), by_formula(name, saved, odd_dir))
 
@@ -104,30 +108,112 @@ def test_evaluation_without_rows_is_one_row_of_nulls(spark, empty_dir):
     assert list(measured.values()) == [0, None, None, None, None]
 
 
-def random_layers(spark, model):
-    """A layer table with made-up numbers, for a model that the given tables lack."""
-    random, (layers, _) = np.random.default_rng(2), dry_run(model, {}, seed=1)
-    return layer_table(spark, {key: value + random.normal(0, 0.02, value.shape) for key, value in layers.items()})
+@pytest.mark.parametrize("name", ["score_din", "score_pooled_lists"])
+def test_small_tables_are_broadcast_beside_shuffled_ones(name, configured, saved, odd_dir):
+    session = configured({"spark.clickloom.broadcastBytes": 4000})
+    assert_same_rows(rows_of(JOBS[name](session, odd_dir)), by_formula(name, saved, odd_dir))
 
 
-def test_convolution_model_matches_its_formula(spark, odd_dir):
-    layers = random_layers(spark, FGCNN)
-    saved = formulas.Saved(odd_dir, rows_of(layers))
-    expected = [
-        {"impression_id": row["impression_id"], **formulas.score_fgcnn(saved, formulas.Ad(saved, row))}
-        for row in read(odd_dir, "ad_log")
-    ]
-    assert_same_rows(rows_of(JOBS["score_fgcnn"](spark, odd_dir, layers=layers)), expected)
+@pytest.mark.parametrize("name", ["score_fgcnn"])
+def test_labels_play_no_role_in_scoring(name, broadcast, spark, odd_dir, tmp_path):
+    flipped = [{**row, "label": int(not row["label"])} for row in read(odd_dir, "ad_log")]
+    scored = JOBS[name](spark, odd_tables.changed(odd_dir, tmp_path, ad_log=flipped))
+    assert_same_rows(rows_of(scored), broadcast[name].result())
 
 
-def test_session_model_matches_its_formula(spark, odd_dir):
-    layers = random_layers(spark, session_model(Sessions(), ["item_id"]))
-    saved = formulas.Saved(odd_dir, rows_of(layers))
+@pytest.mark.parametrize("name", ["score_dsin"])
+def test_session_model_matches_its_formula(name, broadcast, saved, odd_dir):
     expected = [
         {"event_id": row["event_id"], **formulas.score_dsin(saved, row, clicks)}
         for row, clicks in formulas.with_earlier_clicks(read(odd_dir, "behavior_log"), "item_id", most=10**6)
     ]
-    assert_same_rows(rows_of(JOBS["score_dsin"](spark, odd_dir, layers=layers)), expected)
+    assert_same_rows(broadcast[name].result(), expected)
+
+
+def events_by_user(data_dir, *required):
+    found = defaultdict(list)
+    for row, _ in formulas.with_earlier_clicks(read(data_dir, "behavior_log")):
+        if all(row[name] for name in required):
+            found[row["user_id"]].append(row)
+    return {user: (events, [row for row in events if row["click"] == 1]) for user, events in found.items()}
+
+
+@pytest.mark.parametrize("name", ["session_interest_extract"])
+def test_each_latest_session_gives_one_interest(name, broadcast, saved, odd_dir):
+    expected = [
+        dict(user_id=user, session_rank=rank, clicks=len(items), interest=formulas.session_interest(saved, rank, items))
+        for user, (_, clicks) in events_by_user(odd_dir, "item_id").items()
+        for rank, items in enumerate(formulas.latest_sessions(clicks))
+    ]
+    assert_same_rows(broadcast[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", ["user_top_items"])
+def test_unclicked_items_are_ranked_against_the_current_history(name, broadcast, shuffled, saved, odd_dir):
+    expected = []
+    for user, (events, clicks) in events_by_user(odd_dir, "item_id", "cate_id").items():
+        lists = {f"hist_{feature}": [click[feature] for click in clicks[-20:]] for feature in ("item_id", "cate_id")}
+        last = {row["item_id"]: row for row in events}
+        unclicked = last.keys() - {click["item_id"] for click in clicks}
+        preds = {item: formulas.score_din(saved, last[item] | lists)["pred"] for item in unclicked}
+        best = sorted(preds, key=lambda item: (-round(preds[item], 9), item))[:10]
+        expected += [dict(user_id=user, item_id=item, place=at, pred=preds[item]) for at, item in enumerate(best, 1)]
+    assert_same_rows(broadcast[name].result(), expected)
+    assert_same_rows(shuffled[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", ["saved_multitask_evaluate"])
+def test_each_task_is_evaluated_even_without_events(name, broadcast, spark, saved, odd_dir, empty_dir):
+    events = formulas.distinct(read(odd_dir, "behavior_log"), "event_id")
+    events, expected = [row for row in events if {row["click"], row["conversion"]} <= {0, 1}], []
+    for task in ("ctr", "ctcvr"):
+        labels = np.array([row["click"] * (task == "ctr" or row["conversion"]) for row in events])
+        preds = np.array([formulas.score_mmoe(saved, row)[f"pred_{task}"] for row in events])
+        means = {"label_mean": labels.mean(), "prediction_mean": preds.mean()}
+        fit = {"log_loss": -np.log(np.where(labels, preds, 1 - preds)).mean(), "auc": auc(labels, preds)}
+        expected.append({"task": task, "n": len(events), "positives": labels.sum(), **means, **fit})
+    assert_same_rows(broadcast[name].result(), expected)
+    assert sorted(JOBS[name](spark, empty_dir).collect()) == [(task, 0, 0, *[None] * 4) for task in ("ctcvr", "ctr")]
+
+
+@pytest.mark.parametrize("name", ["declared_input_assemble"])
+def test_three_tables_are_assembled_from_their_declarations(name, broadcast, shuffled, saved, odd_dir):
+    def of_ad(row):
+        return formulas.join(formulas.Ad(saved, row).v, [formulas.finite(row[name]) for name in tables.AD_DENSE])
+
+    def of_impression(row):
+        names = sum(formulas.MOBILE_GROUPS, [])
+        return formulas.join(*(saved.vector(f"mobile/{name}", formulas.mobile_token(row, name), 16) for name in names))
+
+    def of_sample(row):
+        items = [saved.item(item) for item in row["hist_item_id"] or [] if item]
+        categories = [saved.vector("shop/cate_id", category, 4) for category in row["hist_cate_id"] or [] if category]
+        pooled = sum(items, np.zeros(8)) / (len(items) + 1e-8), sum(categories, np.zeros(4))
+        return formulas.join(saved.shop_fields(row), *pooled, formulas.finite(row["pay_score"]))
+
+    sources = {tables.AD_LOG: of_ad, tables.MOBILE_LOG: of_impression, tables.HISTORY_SAMPLES: of_sample}
+    expected = [
+        {"source": table.name, "row_id": str(row[table.key]), "features": flat(row)}
+        for table, flat in sources.items()
+        for row in formulas.distinct(read(odd_dir, table.name), table.key)
+    ]
+    assert_same_rows(broadcast[name].result(), expected)
+    assert_same_rows(shuffled[name].result(), expected)
+
+
+@pytest.mark.parametrize(
+    ("features", "error"),
+    [
+        ([], ValueError),
+        (["gender"], TypeError),
+        ([Category("gender", 5, table="shop/gender")], ValueError),
+        ([CategoryList("hist_cate_id", table="shop/cate_id", combiner=None)], ValueError),
+    ],
+)
+def test_assembly_refuses_a_declaration_that_does_not_fit(spark, tiny_dir, features, error):
+    samples, embeddings = (table.read(spark, tiny_dir) for table in (tables.HISTORY_SAMPLES, tables.EMBEDDING_WEIGHTS))
+    with pytest.raises(error):
+        assemble(samples, ["sample_id"], features, declared_tables(embeddings, features))
 
 
 @pytest.mark.parametrize(

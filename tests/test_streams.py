@@ -3,13 +3,14 @@
 import re
 from collections import Counter, defaultdict
 from contextlib import nullcontext
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from clickloom.plans.catalog import stated_sql
 from clickloom.sources import outputs
-from clickloom.streaming.batches import BatchTable
+from clickloom.sources.batch_table import BatchTable
 from tests.support import formulas, odd_tables
 from tests.support.results import JOBS, assert_same_rows, rows_of, sql_rows, stopping_at
 
@@ -40,9 +41,49 @@ def test_late_files_and_stops_change_nothing(spark, odd_dir, tmp_path, name):
     assert_same_rows(rows_of(result), sql_rows(stated_sql(JOBS[name]), odd_dir))
 
 
-def test_a_horizon_that_covers_all_rows_changes_no_metric(spark, tiny_dir):
-    job = JOBS["stream_hourly_metrics"]
-    assert_same_rows(rows_of(job(spark, tiny_dir, horizon="30 days")), sql_rows(stated_sql(job), tiny_dir))
+def arrive(data_dir, table, like_dir, rows):
+    inbox = data_dir / f"{table}.parquet"
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(odd_tables.like(like_dir, table, rows), inbox / f"part-{len(list(inbox.iterdir()))}.parquet")
+
+
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """The partition folders that reads of single partitions have opened."""
+    opened, read = set(), BatchTable.read
+
+    def watched(table, narrow=lambda rows: rows, partitions=None):
+        rows = read(table, narrow, partitions)
+        opened.update(path.split("/")[-2] for path in rows.inputFiles() if partitions is not None)
+        return rows
+
+    monkeypatch.setattr(BatchTable, "read", watched)
+    return opened
+
+
+def test_a_row_sixty_days_late_counts_once_and_reads_only_its_hour(spark, tiny_dir, tmp_path, partitions_read):
+    def served(number, days):
+        when = odd_tables.START + timedelta(days=days)
+        return {"prediction_id": number, "task": "rating", "label": 1.0, "pred": float(number), "served_at": when}
+
+    for rows in ([served(1, 0), served(2, 30), served(3, 60)], [served(1, 0), served(5, 0), served(5, 0)]):
+        partitions_read.clear()
+        arrive(tmp_path, "served_predictions", tiny_dir, rows)
+        result = JOBS["stream_hourly_metrics"](spark, str(tmp_path), str(tmp_path / "output"))
+    assert result.orderBy("hour_start").select("n", "prediction_mean").collect() == [(2, 3), (1, 2), (1, 3)]
+    assert partitions_read == {f"part={odd_tables.START.timestamp():.0f}"}
+
+
+def test_a_batch_with_one_user_reads_only_their_bucket(spark, tiny_dir, tmp_path, partitions_read):
+    def click(number, user):
+        return {"event_id": number, "user_id": user, "item_id": number + 1, "click": 1, "event_time": odd_tables.START}
+
+    for rows in ([click(user, user) for user in range(50)], [click(99, 7)]):
+        arrive(tmp_path, "behavior_log", tiny_dir, rows)
+        result = JOBS["stream_user_history"](spark, str(tmp_path), str(tmp_path / "output"))
+    longer = result.where("seq_length > 1").selectExpr("user_id", "slice(hist_item_id, 1, 3)")
+    assert longer.collect() == [(7, [8, 100, 0])]
+    assert result.count() == 50 and len(partitions_read) == 1
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["upsert", "append"])
@@ -79,9 +120,24 @@ def online_predictions(log):
             weights[key] -= 0.1 * total / squares[key] ** 0.5
 
 
-def test_online_training_learns_each_day_once_after_predicting_it(spark, strained, odd_dir, tmp_path):
-    job, log = JOBS["stream_online_training"], odd_tables.read(odd_dir, "mobile_log")
-    early = [row for row in log if (row["hour_code"] or "") < "240310"]
-    with stopping_at(outputs.Draft, "commit", 9, after=True):
-        job(spark, odd_tables.changed(odd_dir, tmp_path / "early", mobile_log=early), str(tmp_path))
-    assert_same_rows(rows_of(job(strained, odd_dir, str(tmp_path))), list(online_predictions(log)))
+def test_online_training_gives_one_result_however_days_are_split_and_stopped(spark, strained, odd_dir, tmp_path):
+    log = [row for row in odd_tables.read(odd_dir, "mobile_log") if not "240306" <= (row["hour_code"] or "") < "3"]
+    late = [row for row in log if (row["hour_code"] or "").startswith("240302")][::2]
+    job, folders = JOBS["stream_online_training"], (str(tmp_path), str(tmp_path / "output"))
+
+    arrive(tmp_path, "mobile_log", odd_dir, [row for row in log if row not in late])
+    job(spark, *folders)
+    arrive(tmp_path, "mobile_log", odd_dir, late)
+    with stopping_at(outputs.Draft, "commit", 2, after=True):
+        job(spark, *folders)
+    assert late and job(strained, *folders).count() == len(list(online_predictions(log)))
+
+    # Copies of known rows teach nothing, and a day stores only the weights of its own values and the bias.
+    lessons = outputs.versions(spark, f"{folders[1]}/model/days")
+    arrive(tmp_path, "mobile_log", odd_dir, log[:20])
+    assert_same_rows(rows_of(job(spark, *folders)), list(online_predictions(log)))
+    assert outputs.versions(spark, f"{folders[1]}/model/days") == lessons
+    used = {row.id for row in lessons[-1].table(spark, "predictions").collect()}
+    names = sum(formulas.MOBILE_GROUPS, [])
+    values = {(name, formulas.mobile_token(row, name)) for row in log if row["id"] in used for name in names}
+    assert lessons[-1].table(spark, "weights").count() == len(values) + 1

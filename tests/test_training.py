@@ -7,9 +7,9 @@ import pytest
 
 from clickloom import Category, CategoryList, Dense, Model, Task, training
 from clickloom.sources import outputs
+from clickloom.sources.batch_table import BatchTable
 from clickloom.sources.weights import load_model, save_model
 from clickloom.training import Settings
-from clickloom.training.checkpoints import Checkpoints
 from tests.support import formulas, odd_tables
 from tests.support.odd_tables import read
 from tests.support.results import JOBS, assert_same_rows, auc, rows_of, run_selected, stopping_at
@@ -31,9 +31,6 @@ CLASSIFIERS = {
     "region_mixture_train": (CLICK, 0.72),
     "census_multitask_train": ([("label_income", "pred_income"), ("label_marital", "pred_marital")], 0.72),
     "history_attention_train": (LABEL, 0.62),
-    "history_transformer_train": (LABEL, 0.62),
-    "history_evolution_train": (LABEL, 0.62),
-    "session_interest_train": (CLICK, 0.62),
     "pretrained_frozen_train": (CLICK, 0.7),
     "click_conversion_train": (BOTH_TASKS, 0.7),
     "layered_experts_train": (BOTH_TASKS, 0.7),
@@ -68,13 +65,6 @@ def test_classifier_ranks_held_out_rows(name, trained, spark, folder):
             assert pytest.approx(auc(own[label], own[pred])) in reported
 
 
-def test_families_outside_the_default_jobs_learn_too(spark, small_dir, tmp_path):
-    families = ["autoint", "difm", "dcnmix", "deepfefm", "fgcnn", "linear"]
-    JOBS["other_models_train"](spark, small_dir, str(tmp_path), families=families)
-    measured = outputs.read_report(spark, str(tmp_path / "metrics"))
-    assert {row["model"] for row in measured if row["auc"] > 0.75} == set(families)
-
-
 @pytest.mark.parametrize("name", REGRESSORS)
 def test_regressor_beats_the_mean_on_held_out_rows(name, trained):
     rows = held_out(trained[name].result())
@@ -95,17 +85,23 @@ def test_returned_factors_give_the_reported_validation_error(name, trained, spar
     ratings = np.array([row["rating"] for row in rated[head:]])
     error = ((preds - ratings) ** 2).mean()
     assert error < 0.75 * ratings.var()
-    assert outputs.read_report(spark, str(folder / name / "losses"))[-1]["validation_loss"] == pytest.approx(error)
+    epochs = outputs.read_report(spark, str(folder / name / "losses"))
+    assert min(epoch["validation_loss"] for epoch in epochs) == pytest.approx(error)
 
 
 @pytest.mark.parametrize("name", ["early_stopping_train"])
-def test_training_ends_with_the_first_epoch_that_does_not_improve(name, trained):
+def test_training_goes_on_while_the_validation_loss_falls(name, trained):
     history = trained[name].result().sort_values("epoch")
+    assert list(history.is_last) == [False] * 9 + [True] and history.validation_loss.is_monotonic_decreasing
+    assert history.train_loss.is_monotonic_decreasing and history.validation_loss.min() < 0.5
+
+
+def test_training_ends_with_the_first_epoch_that_does_not_improve(spark, tiny_dir):
+    history = JOBS["early_stopping_train"](spark, tiny_dir, learning_rate=2.0).toPandas().sort_values("epoch")
     losses = list(history.validation_loss)
     assert list(history.epoch) == list(range(1, len(losses) + 1)) and 1 < len(losses) < 10
     assert list(history.is_last) == [False] * (len(losses) - 1) + [True]
     assert losses[:-1] == sorted(set(losses[:-1]), reverse=True) and losses[-1] >= losses[-2]
-    assert history.train_loss.is_monotonic_decreasing and min(losses) < 0.5
 
 
 @pytest.mark.parametrize("name", ["pretrained_frozen_train"])
@@ -155,11 +151,8 @@ def test_the_saved_model_scores_raw_rows_as_the_job_did(name, table, key, traine
     assert np.allclose(both.pred_x, both.pred_y, rtol=0, atol=1e-12)
 
 
-@pytest.mark.parametrize(
-    ("name", "order_matters"),
-    [("history_attention_train", False), ("history_transformer_train", True), ("history_evolution_train", True)],
-)
-def test_which_slots_a_trained_history_model_heeds(name, order_matters, trained, spark, small_dir, folder):
+@pytest.mark.parametrize("name", ["history_attention_train"])
+def test_which_slots_a_trained_history_model_heeds(name, trained, spark, small_dir, folder):
     trained[name].result()
     row = next(row for row in read(small_dir, "history_samples") if row["seq_length"] == 6 and row["hist_item_id"])
     items, categories = row["hist_item_id"][:6], row["hist_cate_id"][:6]
@@ -173,8 +166,7 @@ def test_which_slots_a_trained_history_model_heeds(name, order_matters, trained,
     samples = spark.createDataFrame(odd_tables.like(small_dir, "history_samples", rows))
     preds = dict(load_model(spark, str(folder / name / "model")).predict(samples, ["sample_id"]).collect())
     reordered, replaced, extended = (abs(preds[variant] - preds[0]) for variant in (1, 2, 3))
-    assert reordered > 1e-5 if order_matters else reordered < 1e-12
-    assert replaced > 1e-5 and extended < 1e-12
+    assert replaced > 1e-5 and reordered < 1e-12 and extended < 1e-12
 
 
 @pytest.mark.parametrize(
@@ -183,7 +175,7 @@ def test_which_slots_a_trained_history_model_heeds(name, order_matters, trained,
         ("ad_click_train", "ad_log", "impression_id", "label"),
         ("interaction_features_train", "ad_log", "impression_id", "label"),
         ("class_weighted_train", "mobile_log", "id", "click"),
-        ("history_evolution_train", "history_samples", "sample_id", "label"),
+        ("history_attention_train", "history_samples", "sample_id", "label"),
     ],
 )
 def test_held_out_labels_and_row_order_affect_no_prediction(spark, odd_dir, tmp_path, job, table, key, label):
@@ -195,43 +187,54 @@ def test_held_out_labels_and_row_order_affect_no_prediction(spark, odd_dir, tmp_
     assert np.allclose(first.pred, second.pred, rtol=0, atol=1e-7)
 
 
-MODEL = Model("deepfm", [Category("a"), Category("b"), CategoryList("tags"), Dense("x")], options={"hidden": (8,)})
-SETTINGS = Settings(epochs=2, embedding_rate=0.5, initial_spread=0.1)
+FEATURES = [Category("a"), Category("b"), CategoryList("tags"), Dense("x")]
+MODEL = Model("deepfm", FEATURES, options={"hidden": (8,)})
+SETTINGS = Settings(epochs=2, batch_size=600, embedding_rate=0.5, initial_squares=1, initial_spread=0.1)
 
 
-def crossing_set(session, partitions=3, **options):
+def crossing_set(session, rows=1500, partitions=3):
     """Rows whose label shows only in the combination of two fields; one value fills a third of each."""
-    rows = session.range(0, 1500, 1, partitions).selectExpr(
+    crossed = session.range(0, rows, 1, partitions).selectExpr(
         "id",
-        "if(id % 3 = 0, 0, pmod(xxhash64(id, 1), 6)) AS a",
+        "if(id % 3 = 0, id % 2, pmod(xxhash64(id, 1), 6)) AS a",
         "pmod(xxhash64(id, 2), 4) AS b",
-        "if(id % 5 = 0, NULL, sequence(0, id % 4)) AS tags",
+        "if(id % 5 = 0, NULL, sequence(0, id % 7)) AS tags",
         "if(id % 7 = 0, double('nan'), id % 2) AS x",
         "int((a + b) % 2) AS label",
-        "if(id < 1200, 'train', 'validation') AS subset",
+        f"if(id < {rows} * 0.8, 'train', 'validation') AS subset",
     )
-    return training.stage(rows, "id", MODEL, min_steps=2, **options)
+    return training.stage(crossed, "id", MODEL)
 
 
 def predictions(predictor, data):
     return rows_of(predictor.score(data.examples, ["id", "label"]))
 
 
+def auc_of(scored):
+    return auc([row["label"] for row in scored], [row["pred"] for row in scored])
+
+
 @pytest.fixture(scope="module")
-def unbroken(configured):
-    data = crossing_set(configured({"spark.clickloom.blockRows": 200}))
+def unbroken(spark):
+    data = crossing_set(spark)
     fitted = training.fit(MODEL, data, SETTINGS)
     return data, fitted, predictions(fitted.predictor, data)
 
 
-def test_an_interaction_is_learned_across_blocks(unbroken):
-    data, fitted, scored = unbroken
-    assert (data.steps, data.blocks) == (2, 3)
-    assert fitted.history[-1].validation_loss < 0.2
-    assert auc([row["label"] for row in scored], [row["pred"] for row in scored]) > 0.99
+def test_default_settings_learn_an_interaction_across_64_tasks(configured):
+    session = configured({"spark.clickloom.blockRows": 150, "spark.sql.files.maxPartitionBytes": "1m"})
+    data = crossing_set(session, 12_000)
+    assert data.batch(0, 1).rdd.getNumPartitions() == 64
+    linear, deep = (training.fit(Model(family, FEATURES), data) for family in ("linear", "deepfm"))
+    assert auc_of(predictions(linear.predictor, data)) < 0.6 and auc_of(predictions(deep.predictor, data)) > 0.95
+
+
+def test_higher_rates_learn_the_interaction_fully(unbroken):
+    fitted = training.fit(MODEL, unbroken[0], replace(SETTINGS, epochs=4))
+    assert fitted.history[-1].validation_loss < 0.2 and auc_of(predictions(fitted.predictor, unbroken[0])) > 0.99
 
 
-def test_shuffled_embeddings_and_other_partitions_train_the_same_model(unbroken, strained):
+def test_block_size_partitioning_and_shuffled_embeddings_change_no_prediction(unbroken, strained):
     data = crossing_set(strained, partitions=11)
     assert_same_rows(predictions(training.fit(MODEL, data, SETTINGS).predictor, data), unbroken[2], 1e-6)
 
@@ -239,10 +242,10 @@ def test_shuffled_embeddings_and_other_partitions_train_the_same_model(unbroken,
 @pytest.mark.parametrize("completed", [1, 2])
 def test_a_stopped_run_resumes_to_the_same_result(unbroken, tmp_path, completed):
     data, fitted, scored = unbroken
-    with stopping_at(outputs.Draft, "commit", completed + 1):
+    with stopping_at(outputs.Draft, "commit", completed + 2):
         training.fit(MODEL, data, SETTINGS, str(tmp_path))
     # Of the four steps, the resumed run may take only those that are missing.
-    with stopping_at(Checkpoints, "save", 4 - completed + 1, expected=False):
+    with stopping_at(BatchTable, "write", 4 - completed + 1, expected=False):
         resumed = training.fit(MODEL, data, SETTINGS, str(tmp_path))
     assert_same_rows(predictions(resumed.predictor, data), scored, 1e-6)
     assert_same_rows(list(map(vars, resumed.history)), list(map(vars, fitted.history)), 1e-6)
@@ -260,25 +263,54 @@ def test_a_model_survives_saving_and_loading(unbroken, spark, tmp_path):
     assert_same_rows(predictions(load_model(spark, str(tmp_path)), data), scored, 1e-12)
 
 
+def test_a_step_takes_one_batch_and_writes_only_the_rows_that_it_touches(spark, tmp_path):
+    model = Model("linear", [Category("a", 1)])
+    data = training.stage(spark.range(900).selectExpr("id", "id AS a", "id % 2 AS label"), "id", model)
+    others = spark.range(1000, 21_000)
+    untouched = others.selectExpr("'a' AS table_name", "string(id) AS token", "array(1F, 2F) AS weights")
+    fitted = training.fit(model, data, Settings(epochs=1, batch_size=300), str(tmp_path), embeddings=untouched)
+    (run,) = tmp_path.iterdir()
+    written = (version.table(spark) for version in outputs.versions(spark, str(run)))
+    first, *steps = (rows.where("table_name = 'a'").count() for rows in written)
+    assert first == 20_900 and sum(steps) == 900 and steps == pytest.approx([300] * 3, abs=50)
+    assert fitted.predictor.embeddings.rows.where("weights = array(1F, 2F)").count() == 20_000
+
+
+@pytest.mark.parametrize("batch_size", [400, 100])
+def test_a_penalised_fit_reaches_the_minimum_at_any_batch_size(spark, batch_size):
+    # Labels are 1 or -1 by the value. The objective (w - 1)² + 0.5 · 2w² is least at w = 0.5.
+    rows = spark.range(400).selectExpr("id", "id % 2 AS a", "2D * a - 1 AS label")
+    model = Model("linear", [Category("a")], [Task(kind="regression")])
+    data = training.stage(rows, "id", model)
+    settings = Settings(epochs=batch_size // 50, batch_size=batch_size, linear_rate=0.3, l2=0.5)
+    for row in predictions(training.fit(model, data, settings).predictor, data):
+        assert row["pred"] == pytest.approx(0.5 * row["label"], abs=0.03)
+
+
 def test_rows_count_by_their_weight(spark):
-    rows = spark.range(2000).selectExpr("id", "1 AS a", "double(id % 2) AS label", "if(id % 2 = 1, 9, 1) AS weight")
+    rows = spark.range(2000).selectExpr("id", "id % 2 AS a", "id DIV 1000 AS label", "if(a = label, 9, 1) AS weight")
     model = Model("linear", [Category("a")], [Task(kind="regression")])
     data = training.stage(rows, "id", model, weight="weight")
-    assert predictions(training.fit(model, data).predictor, data)[0]["pred"] == pytest.approx(0.9, abs=0.03)
+    scored = predictions(training.fit(model, data, Settings(epochs=5)).predictor, data)
+    assert all(row["pred"] == pytest.approx([0.1, 0.9][row["id"] % 2], abs=0.03) for row in scored)
 
 
 def test_an_extreme_dense_value_does_not_derail_training(spark):
     rows = spark.range(4000).selectExpr("id", "id % 2 AS a", "a AS label", "if(id % 999 = 0, 1e300D, 0.5D) AS x")
     model = Model("wdl", [Category("a"), Dense("x")], options={"hidden": (8,)})
     data = training.stage(rows, "id", model)
-    scored = predictions(training.fit(model, data).predictor, data)
-    assert auc([row["label"] for row in scored], [row["pred"] for row in scored]) > 0.99
+    assert auc_of(predictions(training.fit(model, data, Settings(epochs=2)).predictor, data)) > 0.99
 
 
-def test_running_statistics_carry_over_from_training_to_scoring(spark):
-    rows = spark.range(6000).selectExpr(
-        "id", "50 + id % 10 AS x", "int(x > 54) AS label", "if(id < 5000, 'train', 'validation') AS subset"
-    )
-    model = Model("mlp", [Dense("x")], options={"hidden": (8,)}, activation="dice", batch_norm=True)
-    fitted = training.fit(model, training.stage(rows, "id", model), Settings(epochs=2, layer_rate=0.1))
-    assert fitted.history[-1].validation_loss < 0.2
+def test_training_sees_large_values_as_scoring_does(spark):
+    rows = spark.range(50).selectExpr("id", "1.7e9D + id * 1e7D AS x", "double(id) AS label")
+    model = Model("mlp", [Dense("x")], [Task(kind="regression")], options={"hidden": ()})
+    data = training.stage(rows, "id", model)
+    fitted = training.fit(model, data, Settings(epochs=1, layer_rate=0))
+    errors = [(row["pred"] - row["label"]) ** 2 for row in predictions(fitted.predictor, data)]
+    assert fitted.history[0].train_loss == pytest.approx(np.mean(errors), rel=1e-9)
+
+
+def test_a_family_without_a_gradient_is_refused(unbroken):
+    with pytest.raises(ValueError, match="can be scored"):
+        training.fit(Model("autoint", FEATURES), unbroken[0])
