@@ -5,7 +5,7 @@ source with weight w may fill a slot of the mixture with its block j (from 0) no
 floor(j / w), and must before ceil((j + 1) / w). Giving each slot to the released block with the
 earliest deadline meets all deadlines, so after any number of slots every source is less than one
 block from its share. The schedule repeats after as many slots as the weights' common denominator:
-one period is worked out, and every block finds its slot by a join with it.
+one period is worked out, and every block looks its slot up in it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,13 +42,14 @@ def interleave(
 
     With ``weights``, a source that runs out starts another epoch; weights of sources without words are
     shared among the rest, and sources without a weight are not used. Without them, the mixture is as
-    even as it can be with no source repeated. Weights finer than one in ``MAX_PERIOD`` are rounded.
+    even as it can be, and nothing is ever repeated. Weights finer than one in ``MAX_PERIOD`` are
+    rounded, which can leave a few of the last slots of an even mixture empty.
 
-    Returns a row for each part of a document that lies in one block and each epoch that uses it, with
-    the columns in ``keep`` and these, which replace namesakes: the part's ``first_word`` and ``n_words``, its
-    ``offset`` in its source's ``block``, the ``epoch``, the source's ``weight``, and the block's
-    ``release``, ``deadline`` and ``slot``. A part that the mixture does not reach has one row with the
-    last three null. Only a source's last block can be short.
+    Returns a row for each part of a document that lies in one block, and each epoch that uses it. Beside
+    the columns in ``keep``, whose namesakes they replace, it has the part's ``first_word`` and
+    ``n_words``, its ``offset`` in its source's ``block``, the ``epoch``, the source's ``weight``, and
+    the block's ``release``, ``deadline`` and ``slot``. A part that the mixture does not reach has one
+    row with the last three null.
 
     A null source is a source. Null and empty texts are one unused part without words, and a long text
     spans as many blocks as it needs. Repeated rows and rows with null ids are documents of their own.
@@ -59,31 +59,30 @@ def interleave(
         raise ValueError("blocks need a word, and a volume beyond 0 to 1 needs weights")
     placed, sizes = _lay_out(docs, keep, block_words, seed)
     if weights is None:
-        weights = even_shares(sizes, volume)
-        slots = sum(weights.values())
+        shares = even_shares(sizes, volume)
+        slots = sum(shares.values())
     else:
+        shares = {source: weights.get(source, 0) for source in sizes}
         slots = math.ceil(volume * sum(sizes.values()))
-    turns = whole_weights({source: weights.get(source, 0) for source in sizes})
+    turns = whole_weights(shares)
     period = max(sum(turns.values()), 1)
 
-    spark, names = docs.sparkSession, list(turns)
-    sources = [(source, rank, turns[source], sizes[source]) for rank, source in enumerate(names)]
-    sources = runtime.small_table(spark, sources, "name string, rank int, turns long, blocks long")
-    pattern = [(*turn, slot) for slot, turn in enumerate(islice(earliest_deadline_first(list(turns.values())), slots))]
-    pattern = runtime.small_table(spark, pattern, "rank int, turn long, place long")
+    places = [[] for _ in turns]
+    for slot, (source, _) in enumerate(earliest_deadline_first(list(turns.values()))):
+        places[source].append(slot)
+    sources = [(source, turns[source], sizes[source], own) for source, own in zip(turns, places)]
+    sources = runtime.small_table(docs.sparkSession, sources, "name string, turns long, blocks long, places array<int>")
 
     spanned = f"sequence(start DIV {block_words}, (start + greatest(size, 1) - 1) DIV {block_words})"
     # The blocks that a source releases within the mixture; all but perhaps the last are also used.
     released = f"({slots}L * turns + {period} - 1) DIV {period}"
-    epochs = f"sequence(0L, IF(size > 0, greatest(({released} - 1 - block) DIV blocks, 0), 0))"
+    repeats = f"IF(size > 0, greatest(({released} - 1 - block) DIV blocks, 0), 0)" if weights else "0"
     parts = (
         placed.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")), "left")
         .withColumn("block", F.explode(F.expr(spanned)))
-        .withColumn("epoch", F.explode(F.expr(epochs)))
+        .withColumn("epoch", F.explode(F.expr(f"sequence(0L, {repeats})")))
         .withColumn("job", F.expr("epoch * blocks + block"))
-        .withColumn("turn", F.expr("job % turns"))
-        .join(F.broadcast(pattern), ["rank", "turn"], "left")
-        .withColumn("slot", F.expr(f"job DIV turns * {period} + place"))
+        .withColumn("slot", F.expr(f"job DIV turns * {period} + places[int(job % turns)]"))
     )
     used = (F.col("slot") < slots) & (F.col("size") > 0)
     begins = F.greatest("start", F.col("block") * block_words)

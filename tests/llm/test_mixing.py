@@ -75,6 +75,14 @@ def test_given_weights_repeat_small_sources_and_leave_out_others(spark):
     assert min(uses.values()) > 5 and max(uses.values()) - min(uses.values()) <= 1
 
 
+def test_a_mixture_longer_than_its_period_repeats_nothing_unasked(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 16)
+    parts = mixing.interleave(table(spark, ROWS), block_words=16).collect()
+    used = {(part.slot, part.source, part.block) for part in parts if part.slot is not None}
+    assert {part.epoch for part in parts} == {0} and len({slot for slot, *_ in used}) == len(used) > 10 * 16
+    assert all(part.release <= part.slot < part.deadline for part in parts if part.slot is not None)
+
+
 def test_tables_without_rows_or_words(spark):
     assert mixing.interleave(table(spark, [])).isEmpty()
     assert mixing.interleave(table(spark, [(1, None)])).select("n_words", "slot").collect() == [(0, None)]
