@@ -164,7 +164,7 @@ def next_steps(samples: DataFrame, key: str, items: str, negatives: str, length:
 
 def _segment_count(events: DataFrame) -> int:
     # Naming a number keeps adaptive execution from merging segments, whose rows grow many times wider.
-    return min(runtime.task_count(events), runtime.shuffle_tasks(events.sparkSession))
+    return min(runtime.task_count(events), runtime.tasks_for(events))
 
 
 def _ranged(events: DataFrame, timeline: Timeline) -> DataFrame:

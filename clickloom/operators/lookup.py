@@ -92,7 +92,7 @@ class Lookup:
             joined = asking.join(F.broadcast(entries), on, "left")
         else:
             answers = asking.select(BLOCK, *on).distinct().join(entries.hint("merge"), on)
-            delivered = answers.repartitionById(runtime.shuffle_tasks(rows.sparkSession), BLOCK)
+            delivered = answers.repartitionById(runtime.tasks_for(rows), BLOCK)
             joined = asking.join(delivered.hint(self._strategy), [BLOCK, *on], "left")
         return joined.selectExpr(*map(sql.name, [*rows.columns, *values]))
 
@@ -161,7 +161,7 @@ def in_blocks(rows: DataFrame, row_key: str, *lookups: Lookup) -> DataFrame:
     """
     if all(lookup.is_small for lookup in lookups) or BLOCK in rows.columns:
         return rows
-    blocks = runtime.shuffle_tasks(rows.sparkSession)
+    blocks = runtime.tasks_for(rows)
     return runtime.read_whole(with_block(rows, row_key, blocks).repartitionById(blocks, BLOCK))
 
 

@@ -65,7 +65,7 @@ def shuffled_batches(stored: DataFrame, key: str, batch_size: int, epochs: int,
     """
     if batch_size < 1 or epochs < 1:
         raise ValueError("batch_size and epochs must be at least 1")
-    ranges = min(math.ceil(runtime.task_count(stored) / 2), runtime.shuffle_tasks(stored.sparkSession))
+    ranges = min(math.ceil(runtime.task_count(stored) / 2), runtime.tasks_for(stored))
     drawn = stored.selectExpr(f"explode(sequence(0, {epochs - 1})) AS epoch", "*").selectExpr(
         "*",
         f"{scalars.uniform(seed, 'epoch', sql.name(key))} AS _draw",

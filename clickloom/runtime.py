@@ -24,6 +24,7 @@ from clickloom.sources import files
 _IDLE_BYTES_PER_CORE = 8 << 20
 # What a row with a key and a few features takes in a compressed file, at the least.
 _STORED_ROW_BYTES = 16
+_MOST_TASK_ROWS = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(frame: DataFrame) -> int:
+    """As ``shuffle_tasks``, but more where a table is so large that each would get too many of its rows."""
+    return max(shuffle_tasks(frame.sparkSession), estimated_rows(frame) // _MOST_TASK_ROWS)
+
+
 def spread(stored: DataFrame, key: str, bytes_per_core: int = _IDLE_BYTES_PER_CORE) -> DataFrame:
     """Deal out a table that is too small to occupy the cores; a larger one is not shuffled."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
