@@ -1,15 +1,16 @@
-"""A quality classifier that asks which of two zstandard dictionaries compresses a text better.
+"""A quality classifier that asks whether zstandard dictionaries of good or of bad text compress a text better.
 
-One dictionary is built from good text and one from bad. Texts are compressed in short pieces, as a
-dictionary only helps until the compressor has seen enough of the text itself. The difference of the
-two sizes per byte of text is the *margin*, which a fitted logistic curve turns into a probability.
-A few words prove nothing, so every text counts as lengthened by some bytes of typical margin.
+Texts are compressed in short pieces, as a dictionary only helps until the compressor has seen enough
+of the text itself. The difference of the sizes per byte of text is the *margin*, which a fitted
+logistic curve turns into a probability. A few words prove nothing, so every text counts as lengthened
+by some bytes of typical margin.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,18 @@ from clickloom.llm import batches, expressions
 from clickloom.llm.scratch import stored
 
 _PIECE_BYTES = 256
-_PRIOR_BYTES = 256
+_PRIOR_BYTES = 64
 _LEVEL = 3
 # A dictionary is made of text segments this long; short ones let it cover many kinds of text.
-_SEGMENT_BYTES = 50
+_SEGMENT_BYTES = 16
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries, the margin of a typical text, and the curve from margins to probabilities."""
+    """Each class's dictionaries, the margin of a typical text, and the curve from margins to probabilities."""
 
-    good: bytes
-    bad: bytes
+    good: tuple[bytes, ...]
+    bad: tuple[bytes, ...]
     typical: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
@@ -50,15 +51,14 @@ class CompressionClassifier:
         return measured.withColumn("score", 1 / (1 + F.exp(-self.slope * F.col("margin") - self.intercept)))
 
     def saving(self, text: Column) -> Column:
-        """By how many bytes the good dictionary compresses a text better than the bad one."""
+        """By how many bytes the good dictionaries compress a text better than the bad ones, on average."""
 
-        @F.arrow_udf("long")
+        @F.arrow_udf("double")
         def savings(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            good, bad = _compressor(self.good).compress, _compressor(self.bad).compress
+            good, bad = list(map(_compressor, self.good)), list(map(_compressor, self.bad))
             for column in columns:
                 texts = (_pieces(value.as_py()) for value in column.cast(pa.large_binary()))
-                saved = [sum(map(len, map(bad, pieces))) - sum(map(len, map(good, pieces))) for pieces in texts]
-                yield pa.array(saved, pa.int64())
+                yield pa.array([_mean_size(bad, pieces) - _mean_size(good, pieces) for pieces in texts], pa.float64())
 
         # Keeps a filter on the score from compressing every text a second time.
         return savings.asNondeterministic()(text)
@@ -69,13 +69,16 @@ def fit(
     labels: DataFrame,
     sample_rows: int = 4000,
     sample_pieces: int = 8000,
-    dictionary_bytes: int = 32 << 10,
+    pieces_per_text: int = 8,
+    dictionary_bytes: int = 16 << 10,
 ) -> CompressionClassifier:
     """Learn from ``labels`` (``doc_id`` and ``quality``: 1 good, 0 bad) of documents in ``docs``.
 
     At most ``sample_rows`` labelled documents of each class are used, chosen by a hash of their id.
-    Every other one supplies the class's dictionary, through at most ``sample_pieces`` pieces from
-    anywhere in the texts; the rest fit the curve, weighted back to the true shares of the classes.
+    They give at most ``sample_pieces`` pieces; so that no long text dominates, each gives at most
+    ``pieces_per_text``, spread over its length. Each half of a class's sample makes one dictionary. The
+    curve is fitted to the margins that each half has under the dictionaries of the other, weighted back
+    to the true shares of the classes.
 
     Labels that are null, contradict each other or have no document are ignored, and repeated ones
     count once. Of rows that share an id, the least text is learned from. With too few labels the score
@@ -92,27 +95,33 @@ def fit(
     known = stored(agreed.join(rows.select("doc_id"), "doc_id", "left_semi").drop("highest"), "labels")
     totals = dict(known.groupBy("quality").count().collect())
     chosen = [
-        (row.doc_id, label, place % 2 == 1)
+        (row.doc_id, label, place % 2)
         for label in (0, 1)
         for place, row in enumerate(known.where(quality == label).orderBy(F.xxhash64("doc_id")).take(sample_rows))
     ]
-    chosen = runtime.small_table(docs.sparkSession, chosen, "doc_id long, quality int, calibrates boolean")
+    chosen = runtime.small_table(docs.sparkSession, chosen, "doc_id long, quality int, half int")
     sample = rows.join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns).agg(F.min("text").alias("text"))
     sample = stored(sample, "labelled")
 
-    def dictionary(label: int) -> bytes:
-        texts = sample.where((quality == label) & ~F.col("calibrates")).select("text")
-        pieces = batches.map_batches(texts, _split, "piece binary").distinct().orderBy(F.xxhash64("piece"))
-        return _dictionary([bytes(row.piece) for row in pieces.take(sample_pieces)], dictionary_bytes)
+    def dictionaries(label: int) -> tuple[bytes, ...]:
+        split = partial(_sample_pieces, pieces_per_text)
+        pieces = batches.map_batches(sample.where(quality == label), split, "piece binary, half int")
+        pieces = pieces.distinct().orderBy(F.xxhash64("piece"), "half").take(sample_pieces)
+        halves = ([bytes(row.piece) for row in pieces if row.half == half] for half in (0, 1))
+        return tuple(_dictionary(own, dictionary_bytes) for own in halves)
 
-    raw = CompressionClassifier(dictionary(1), dictionary(0))
-    measures = [raw.saving(F.col("text")).alias("saving"), F.octet_length("text").alias("size"), "quality"]
-    held_out = sample.where("calibrates").select(*measures, "doc_id").toArrow().sort_by("doc_id")
+    good, bad = dictionaries(1), dictionaries(0)
+
+    def measured(half: int) -> DataFrame:
+        saving = CompressionClassifier((good[1 - half],), (bad[1 - half],)).saving(F.col("text"))
+        return sample.where(F.col("half") == half).select(saving, F.octet_length("text"), "quality", "doc_id")
+
+    held_out = measured(0).union(measured(1)).toArrow().sort_by("doc_id")
     saving, size, label, _ = (column.to_numpy() for column in held_out.columns)
     typical = float(saving[label == 1].sum() / max(size[label == 1].sum(), 1))
     class_sizes = np.array([totals.get(0, 0), totals.get(1, 0)])
     slope, intercept = _calibrate(_margin(saving, size, typical), label, class_sizes)
-    return replace(raw, typical=typical, slope=slope, intercept=intercept)
+    return CompressionClassifier(good, bad, typical, slope, intercept)
 
 
 def _margin(saving, size, typical: float):
@@ -126,15 +135,17 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[len(text) * at // count : len(text) * (at + 1) // count] for at in range(count)]
 
 
-def _split(rows):
+def _sample_pieces(per_text: int, rows):
     for batch in batches.slices(rows):
-        yield [[piece for text in batches.utf8(batch["text"]) for piece in _pieces(text)]]
+        spread = [own[:: -(-len(own) // per_text) or 1] for own in map(_pieces, batches.utf8(batch["text"]))]
+        pieces = pa.array(spread, pa.list_(pa.binary()))
+        yield [pieces.flatten(), batch["half"].take(pieces.value_parent_indices())]
 
 
 def _dictionary(pieces: list[bytes], size: int) -> bytes:
     """A trained dictionary or, where there is too little text to train one, the text itself."""
     try:
-        return zstandard.train_dictionary(size, pieces, k=_SEGMENT_BYTES, d=8, level=_LEVEL, dict_id=1).as_bytes()
+        return zstandard.train_dictionary(size, pieces, k=_SEGMENT_BYTES, d=6, level=_LEVEL, dict_id=1).as_bytes()
     except zstandard.ZstdError:
         return b" ".join([b"", *pieces])[:size]
 
@@ -144,6 +155,10 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(_LEVEL, loaded, write_content_size=False, write_dict_id=False)
 
 
+def _mean_size(compressors: list[zstandard.ZstdCompressor], pieces: list[bytes]) -> float:
+    return sum(sum(map(len, map(each.compress, pieces))) for each in compressors) / len(compressors)
+
+
 def _calibrate(margins: np.ndarray, labels: np.ndarray, class_sizes: np.ndarray) -> tuple[float, float]:
     """Platt scaling by damped Newton steps; its softened targets keep the curve finite on separable classes."""
     sampled = np.bincount(labels, minlength=2)
