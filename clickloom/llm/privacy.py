@@ -30,16 +30,14 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 _SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 
 
-def sanitise(
-    docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.99, min_support: int = 3
-) -> DataFrame:
+def sanitise(docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.99, min_support: int = 2) -> DataFrame:
     """The rows with ``text`` sanitised and with ``spans``, which replaces a namesake.
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points of the original text.
     Entities, of the kinds in ``PATTERNS``, become their kind, as in ``[EMAIL]``. In a document that
     mentions an entity, a term whose disclosure of it reaches ``generalise_at`` is ``generalised`` to
     ``[NAME]``, ``[NUMBER]`` or ``[WORD]``, and from ``remove_at`` on ``removed``. A term must share
-    ``min_support`` different texts with the entity for that, as fewer are no evidence. Spans are
+    ``min_support`` different texts with the entity for that: one alone is no evidence. Spans are
     ordered by those kinds, then by start; where they overlap, the first replaces them all.
 
     Each input row gives one output row, whatever its id, and copies of a text count as documents but
