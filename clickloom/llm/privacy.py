@@ -27,6 +27,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = r"[\p{L}\p{M}\p{N}]+"
+_NAME, _NUMBER = r"^\p{Lu}", r"\p{N}"
 _SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 
 
@@ -36,9 +37,10 @@ def sanitise(docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.9
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points of the original text.
     Entities, of the kinds in ``PATTERNS``, become their kind, as in ``[EMAIL]``. In a document that
     mentions an entity, a term whose disclosure of it reaches ``generalise_at`` is ``generalised`` to
-    ``[NAME]``, ``[NUMBER]`` or ``[WORD]``, and from ``remove_at`` on ``removed``. A term must share
-    ``min_support`` different texts with the entity for that: one alone is no evidence. Spans are
-    ordered by those kinds, then by start; where they overlap, the first replaces them all.
+    ``[NAME]``, ``[NUMBER]`` or ``[WORD]``, and from ``remove_at`` on ``removed``. A term that shares
+    fewer than ``min_support`` different texts with the entity may do so by chance: it is generalised
+    only if it looks like a name or number, and never removed. Spans are ordered by those kinds, then
+    by start; where they overlap, the first replaces them all.
 
     Each input row gives one output row, whatever its id, and copies of a text count as documents but
     not as support. A text without an entity, a null or an empty one too, is returned as it is. Texts
@@ -49,7 +51,7 @@ def sanitise(docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.9
     rows = _bound(rows, "entities", find_entities(F.col("text")))
     holders = stored(rows.where(F.size("entities") > 0).withColumn("digest", F.unhex(F.md5("text"))), "holders")
     revealing = _revealing_terms(expressions.texts(docs), holders, generalise_at, min_support)
-    kind = F.when(F.col("disclosure") >= remove_at, "removed").otherwise("generalised").alias("kind")
+    kind = F.when(F.col("proven") >= remove_at, "removed").otherwise("generalised").alias("kind")
     terms = revealing.groupBy("digest").agg(F.collect_list(F.struct(kind, "start", "end", "value")).alias("terms"))
     none = F.array().cast(_SPANS)
     marked = holders.join(stored(terms, "terms"), "digest", "left")
@@ -83,44 +85,50 @@ def find_entities(text: Column) -> Column:
 
 
 def _revealing_terms(corpus: DataFrame, holders: DataFrame, threshold: float, min_support: int) -> DataFrame:
-    """By ``digest`` of a text, the spans of its terms whose ``disclosure`` of one of its entities is high."""
+    """By ``digest`` of a text, the spans of its revealing terms, with their highest well supported disclosure."""
     texts = holders.groupBy("digest").agg(
         F.count("*").alias("copies"), F.first("text").alias("text"), F.first("entities").alias("entities")
     )
     texts = stored(texts, "texts")
-    mentions = stored(_supported_mentions(texts, min_support), "mentions")
+    mentions = stored(_mentions(texts), "mentions")
+    supported, identifying = F.col("support") >= min_support, F.col("value").rlike(f"{_NAME}|{_NUMBER}")
+
+    best_support = stored(mentions.groupBy("digest").agg(F.max("support").alias("support")), "support")
     blanked = _rewrite(F.col("text"), F.col("entities"), lambda span, width: F.repeat(F.lit(" "), width))
-    places = _bound(texts.join(mentions, "digest", "left_semi"), "blanked", blanked)
-    places = places.select("digest", F.inline(_locate(F.col("blanked"), TERM, "term"))).drop("kind")
-    places = stored(places.withColumn("term", F.lower("value")), "places")
+    places = (
+        _bound(texts.join(best_support, "digest"), "blanked", blanked)
+        .select("digest", "support", F.inline(_locate(F.col("blanked"), TERM, "term")))
+        .where(supported | identifying)
+        .select("digest", "start", "end", "value", F.lower("value").alias("term"))
+    )
+    places = stored(places, "places")
 
     total = F.lit(corpus.count())
     in_text = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(TERM), 0), lambda term: F.lower(term)))
     frequencies = corpus.select(F.explode(in_text).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    frequencies = stored(frequencies.where(F.col("n_term") >= min_support), "frequencies")
 
     def disclosure(together: Column) -> Column:
         return 1 - F.try_divide(F.log(F.greatest("n_term", together) / together), F.log(total / F.col("n_entity")))
 
     # A term that stays below the threshold even if it is in all of an entity's documents needs no count.
-    pairs = places.select("digest", "term").distinct().join(frequencies, "term").join(mentions, "digest")
-    pairs = stored(pairs.where(disclosure(F.col("n_entity")) >= threshold), "pairs")
+    pairs = places.select("digest", "term").distinct().join(stored(frequencies, "frequencies"), "term")
+    pairs = stored(pairs.join(mentions, "digest").where(disclosure(F.col("n_entity")) >= threshold), "pairs")
     risks = (
         pairs.groupBy("entity", "term", "n_entity", "n_term")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
-        .where(F.col("support") >= min_support)
-        .select("entity", "term", disclosure(F.col("together")).alias("disclosure"))
+        .select("entity", "term", "support", disclosure(F.col("together")).alias("disclosure"))
         .where(F.col("disclosure") >= threshold)
     )
-    worst = pairs.join(stored(risks, "risks"), ["entity", "term"]).groupBy("digest", "term")
-    return places.join(stored(worst.agg(F.max("disclosure").alias("disclosure")), "worst"), ["digest", "term"])
+    risky = pairs.drop("support").join(stored(risks, "risks"), ["entity", "term"]).groupBy("digest", "term")
+    risky = stored(risky.agg(F.max(F.when(supported, F.col("disclosure"))).alias("proven")), "risky")
+    return places.join(risky, ["digest", "term"]).where(F.col("proven").isNotNull() | identifying)
 
 
-def _supported_mentions(texts: DataFrame, min_support: int) -> DataFrame:
-    """``digest``, ``copies``, ``entity`` and ``n_entity`` for the entities that enough different texts mention.
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each text's ``digest`` and ``copies`` with each ``entity``, its documents and its ``support`` in texts.
 
     Entities that occur in exactly the same texts are revealed by the same terms and count as one, so a
-    copied mailing list pairs its terms with one entity instead of with every address.
+    mailing list pairs its terms with one entity instead of with every address.
     """
 
     def normal(span: Column) -> Column:
@@ -132,8 +140,7 @@ def _supported_mentions(texts: DataFrame, min_support: int) -> DataFrame:
     entities = named.groupBy("name").agg(
         signature.alias("entity"), F.sum("copies").alias("n_entity"), F.count("*").alias("support")
     )
-    entities = stored(entities.where(F.col("support") >= min_support), "entities")
-    return named.join(entities, "name").select("digest", "copies", "entity", "n_entity").distinct()
+    return named.join(stored(entities, "entities"), "name").drop("name").distinct()
 
 
 def _bound(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -167,7 +174,7 @@ def _locate(text: Column, pattern: str, kind: str) -> Column:
 
 
 def _placeholder(span: Column, width: Column) -> Column:
-    general = F.when(span["value"].rlike(r"\p{N}"), "NUMBER").when(span["value"].rlike(r"^\p{Lu}"), "NAME")
+    general = F.when(span["value"].rlike(_NUMBER), "NUMBER").when(span["value"].rlike(_NAME), "NAME")
     name = F.when(span["kind"] == "generalised", general.otherwise("WORD")).otherwise(F.upper(span["kind"]))
     overlapped = width < span["end"] - span["start"]
     return F.when((span["kind"] == "removed") | overlapped, "").otherwise(F.concat(F.lit("["), name, F.lit("]")))

@@ -41,15 +41,15 @@ def scrambled(seed):
 
 ROWS = [(at, scrambled(at)) for at in range(400)]
 ROWS += [
-    *((500 + at, f"the Quillon of Zembla wrote note{at} from q@example.org") for at in range(4)),
+    *((500 + at, f"the Quillon of Zembla wrote note{end} from q@example.org") for at, end in enumerate("dsry")),
     (504, "the map shows zembla"),
     *((510 + at, f"the rest of it came from number{at} who wrote") for at in range(30)),
-    *((550 + at, "copied Xanadu x@example.org") for at in range(5)),
+    *((550 + at, "copied Xanadu at 77b x@example.org") for at in range(5)),
     (560, "﻿a \U0001f600 10.0.0.1﻿+1 555 010 0000x@example.org 4111111111111111"),
     *ODD_ROWS,
 ]
 LONG = [(600, "1" * 100_000 + " " + "a" * 100_000 + " @ " + "1 " * 50_000), (601, "a@b" + ".c" * 50_000)]
-LONG += [(602 + copy, f"{copy} " + " ".join(f"é{at} u{at}@example.org" for at in range(2000))) for copy in range(3)]
+LONG += [(602 + copy, "the " * copy + " ".join(f"é{at} u{at}@example.org" for at in range(2000))) for copy in range(3)]
 
 
 @pytest.fixture(scope="module")
@@ -71,12 +71,15 @@ def test_entities_are_those_of_the_plain_patterns(sanitised):
 
 def test_revealing_terms_are_removed_or_generalised(by_id):
     # Quillon occurs only with the address. Zembla does in 4 of 5 documents: 1 - ln(5/4) / ln(455/4) = 0.95.
-    assert by_id[501].text == "the  of [NAME] wrote note1 from [EMAIL]"
+    assert by_id[501].text == "the  of [NAME] wrote notes from [EMAIL]"
     assert by_id[501].spans == [("email", 39, 52), ("generalised", 15, 21), ("removed", 4, 11)]
 
 
-def test_copies_are_no_evidence_and_overlaps_are_replaced_once(by_id):
-    assert by_id[550].text == "copied Xanadu [EMAIL]"
+def test_copies_of_one_text_are_evidence_against_names_and_numbers_only(by_id):
+    assert by_id[550].text == "copied [NAME] at [NUMBER] [EMAIL]"
+
+
+def test_overlapping_entities_are_replaced_once(by_id):
     assert by_id[560].text == "﻿a \U0001f600 [IP]﻿[PHONE] [CARD]"
 
 
