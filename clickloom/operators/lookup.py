@@ -127,10 +127,11 @@ class NamedTables:
             rows = self._find_stacked(rows, row_key, stacked, lists)
         direct = {column: asked for column, asked in singles.items() if column not in stacked}
         entries = F.broadcast(self._of(direct).selectExpr("concat(name, chr(0), token)", "value"))
-        for column, (table, token) in direct.items():
-            matches = F.expr(f"_entry = concat({sql.text(table)}, chr(0), {token})")
-            rows = rows.join(entries.toDF("_entry", column), matches, "left").drop("_entry")
-        return rows
+        keys = [f"_entry{place}" for place in range(len(direct))]
+        for key, (column, (table, token)) in zip(keys, direct.items()):
+            matches = F.expr(f"{key} = concat({sql.text(table)}, chr(0), {token})")
+            rows = rows.join(entries.toDF(key, column), matches, "left")
+        return rows.drop(*keys)
 
     def _of(self, asked: Requests) -> DataFrame:
         return self.entries.where(sql.one_of("name", sorted({table for table, _ in asked.values()})))

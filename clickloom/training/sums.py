@@ -75,7 +75,7 @@ def task_gradient(
         # Id 0 stands for padding and absent tokens, which have no row.
         by_row[examples.used] += by_id.reshape(-1, width)[1:]
         uses[examples.used] += np.bincount(examples.ids)[1:]
-    if totals[1] or uses.any() or by_layer:
+    if by_layer or uses.any():
         used = np.flatnonzero(uses)
         own = vectors.table.take(used).append_column("uses", pa.array(uses[used]))
         parts = [own.append_column("gradient", to_lists(by_row[used])), layer_rows("gradient", by_layer, totals)]
