@@ -24,9 +24,10 @@ class Settings:
         initial_squares: What each parameter's sum of squared gradients starts from. The higher it is,
             the more evidence a rare value needs before its weights move.
         initial_spread: The standard deviation of new embeddings.
-        patience: Stop after so many epochs in a row that fail to lower the validation loss.
+        patience: Stop after so many epochs in a row that fail to lower the validation loss. With
+            ``None``, all epochs run and validation labels have no say in the model.
         tolerance: The share by which an epoch must beat all earlier validation losses not to fail.
-        keep_best: Return the model of the epoch with the lowest validation loss, not of the last.
+        keep_best: With ``patience``, return the model with the lowest validation loss, not the last.
         remeasure: Report training loss as measured after each epoch, not as met during it.
     """
 
@@ -40,13 +41,14 @@ class Settings:
     layer_l2: float = 0.0
     initial_spread: float = 0.01
     seed: int = 1024
-    patience: int = 2
+    patience: int | None = 2
     tolerance: float = 0.01
     keep_best: bool = True
     remeasure: bool = False
 
     def __post_init__(self):
-        if min(self.epochs, self.batch_size, self.initial_squares, self.patience) <= 0:
+        counts = (self.epochs, self.batch_size, self.initial_squares, self.patience)
+        if any(count is not None and count <= 0 for count in counts):
             raise ValueError("epochs, batch_size, initial_squares and patience must be positive")
 
     def at_rate(self, linear_rate: float) -> Settings:

@@ -108,7 +108,7 @@ def fit(
         history.append(_measure(state, data, settings, len(history) + 1))
         log.info("%s: %s", model.scope, history[-1])
         state = replace(state, totals=[0, 0])
-    if settings.keep_best and _best_epoch(history) * batches < state.step:
+    if settings.patience and settings.keep_best and _best_epoch(history) * batches < state.step:
         state = _load(table, _best_epoch(history) * batches, start)
     return Fitted(replace(state.predictor, encoders=data.encoders), history)
 
@@ -262,4 +262,4 @@ def _is_finished(history: list[Epoch], settings: Settings) -> bool:
     for loss in (epoch.validation_loss for epoch in history if epoch.validation_loss is not None):
         failures = 0 if loss < lowest * (1 - settings.tolerance) else failures + 1
         lowest = min(lowest, loss)
-    return len(history) >= settings.epochs or failures >= settings.patience
+    return len(history) >= settings.epochs or failures >= (settings.patience or math.inf)

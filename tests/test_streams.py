@@ -101,6 +101,15 @@ def test_each_batch_counts_once_across_replays_and_merges(spark, tmp_path, keys)
         outputs.read_table(spark, str(tmp_path))
 
 
+def test_pruning_keeps_the_present_and_one_earlier_content(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "key int, batch int", ["key"], merge_every=2)
+    for batch in range(5):
+        table.write(spark.sql(f"SELECT {batch % 2} AS key, {batch} AS batch"), batch)
+    table.prune(keep_as_of=2)
+    assert [version.number for version in outputs.versions(spark, str(tmp_path))] == [2, 3, 4, 5]
+    assert (dict(table.read(as_of=2).collect()), dict(table.read().collect())) == ({0: 2, 1: 1}, {0: 4, 1: 3})
+
+
 def online_predictions(log):
     days = defaultdict(list)
     for row in formulas.distinct(log, "id"):
