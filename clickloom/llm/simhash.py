@@ -45,10 +45,12 @@ def drop_near_duplicates(
 
     Null ids come last, equal ids are told apart by a hash of the text, and of repeated rows one stays.
     """
-    keepers = _members(docs, shingle_words, radius, bucket_rows).where("doc = keeper").select("doc")
+    # Keyed by one plain column, the join and the window below share a single shuffle of the texts.
+    key = F.concat_ws(":", "doc.doc_id", "doc.digest").alias("key")
+    keepers = _members(docs, shingle_words, radius, bucket_rows).where("doc = keeper").select(key)
     rows = docs.select(expressions.whole_row(docs).alias("row"), expressions.identity().alias("doc"))
-    kept = rows.join(stored(keepers, "keepers"), "doc", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc").orderBy(F.xxhash64(F.col("row").cast("string"))))
+    kept = rows.select("row", key).join(stored(keepers, "keepers"), "key", "left_semi")
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
     return expressions.unpack_row(kept.withColumn("place", place).where("place = 1"))
 
 
