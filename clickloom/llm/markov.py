@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -190,8 +190,7 @@ class _Alphabet:
 
     @staticmethod
     def of(vocabulary: DataFrame, frequent_words: int, local_words: int) -> _Alphabet:
-        short = vocabulary.where(F.length("word").between(1, _LOCAL_WORD_BYTES))
-        top = short.orderBy(F.desc("n"), "word").limit(local_words).toArrow()
+        top = _commonest(vocabulary.where(F.length("word").between(1, _LOCAL_WORD_BYTES)), local_words)
         shapes = vocabulary.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow()
         own = top[:frequent_words]
         tallies = np.zeros((1 + SHAPES, 2), np.int64)
@@ -204,6 +203,14 @@ class _Alphabet:
         return _Alphabet(top["word"].combine_chunks(), top["n"].to_numpy(), len(own), counts, masses, int(words.sum()))
 
 
+def _commonest(vocabulary: DataFrame, wanted: int) -> pa.Table:
+    """The commonest words. Their least count is found first, so that no task gathers the best of all other tasks."""
+    levels = vocabulary.groupBy("n").count().orderBy(F.desc("n")).take(wanted)
+    reached = accumulate(words for _, words in levels)
+    least = next((n for (n, _), words in zip(levels, reached) if words >= wanted), 0)
+    return vocabulary.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(wanted).toArrow()
+
+
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The lower-cased words of all texts, and the offsets between texts."""
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
