@@ -32,7 +32,7 @@ class Settings:
     """
 
     epochs: int = 10
-    batch_size: int = 16_384
+    batch_size: int = 65_536
     linear_rate: float = 0.2
     embedding_rate: float = 0.03
     layer_rate: float = 0.05
