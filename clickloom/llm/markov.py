@@ -7,6 +7,9 @@ corpus count plus one; all its unseen words are one unknown word. Emissions are
 that every word has a probability of its own while only the state-by-symbol matrices, whose size is
 fixed, are ever broadcast. The vocabulary stays a table, and since frequent words never reach the
 join with it, that join has no hot keys.
+
+A long text is worked on in *stretches*, side by side. What the rest of the text says about the states
+at a stretch's borders follows from the other stretches' transfer matrices, so results stay exact.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ SHAPES = 4096
 _LOCAL_WORD_BYTES = 64
 # How many state probabilities a task holds at a time.
 _TRELLIS_CELLS = 1 << 22
+# The most tokens that are stepped through one after another.
+_STRETCH_TOKENS = 4096
 
 
 @dataclass(frozen=True)
@@ -53,21 +58,49 @@ class Chain:
         return Chain(start[0] / start.sum(), moves / moves.sum(1, keepdims=True), emissions / emissions.sum(0))
 
 
+@dataclass(frozen=True)
+class Borders:
+    """What lies around each of some stretches.
+
+    Attributes:
+        before: The probabilities of its first state, given all earlier tokens.
+        after: For each state that follows it, the probability of all later tokens, up to a factor.
+        opens: Whether it begins a text.
+        continues: Whether another stretch follows it.
+    """
+
+    before: np.ndarray
+    after: np.ndarray
+    opens: np.ndarray
+    continues: np.ndarray
+
+
 class Trellis:
-    """Sequences of falling length, laid out step by step so that one matrix product advances them all."""
+    """Stretches of falling length, laid out step by step so that one matrix product advances them all."""
 
     def __init__(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
         widths = np.searchsorted(-lengths, -np.arange(lengths[0]))
-        self.steps = list(pairwise(batches.offsets_of(widths).tolist()))
-        self.sequence = batches.ranges(np.zeros_like(widths), widths)
-        self.symbols = symbols[starts[self.sequence] + np.repeat(np.arange(len(widths)), widths)].astype(np.intp)
+        offsets = batches.offsets_of(widths)
+        self.steps = list(pairwise(offsets.tolist()))
+        self.lasts = offsets[lengths - 1] + np.arange(len(lengths))
+        self.stretch = batches.ranges(np.zeros_like(widths), widths)
+        self.symbols = symbols[starts[self.stretch] + np.repeat(np.arange(len(widths)), widths)].astype(np.intp)
+
+    def transfers(self, chain: Chain) -> np.ndarray:
+        """Each stretch's probability, up to a factor, by its first state and the state that follows it."""
+        states = len(chain.start)
+        products = np.tile(np.eye(states)[..., None], len(self.lasts))
+        for low, high in self.steps:
+            step = products[..., : high - low]
+            step *= chain.emissions.take(self.symbols[low:high], axis=0).T / step.sum((0, 1))
+            step[:] = chain.moves.T @ step
+        return products.transpose(2, 0, 1)
 
-    def _forward(self, chain: Chain) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, chain: Chain, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """At each token, the state probabilities given the text so far, and that token's probability."""
         filtered = chain.emissions.take(self.symbols, axis=0)
         scales = np.empty((len(filtered), 1))
         ones = np.ones((len(chain.start), 1))
-        predicted = chain.start[None]
         for low, high in self.steps:
             step = filtered[low:high]
             step *= predicted[: high - low]
@@ -75,24 +108,32 @@ class Trellis:
             predicted = step.dot(chain.moves)
         return filtered, scales
 
-    def log10_likelihoods(self, chain: Chain) -> np.ndarray:
-        """The probability of each sequence, summed over all paths of states."""
-        return np.bincount(self.sequence, np.log10(self._forward(chain)[1][:, 0]))
+    def log10_likelihoods(self, chain: Chain, borders: Borders) -> np.ndarray:
+        """The probability of each stretch given the tokens before it, summed over all paths of states."""
+        return np.bincount(self.stretch, np.log10(self._forward(chain, borders.before)[1][:, 0]))
 
-    def expected_counts(self, chain: Chain) -> Chain:
-        """How often each start, move and emission is expected to occur in these sequences."""
-        occupied, scales = self._forward(chain)
+    def expected_counts(self, chain: Chain, borders: Borders) -> Chain:
+        """How often each start, move and emission is expected in these stretches, moves out of them included."""
+        occupied, scales = self._forward(chain, borders.before)
         evidence = chain.emissions.take(self.symbols, axis=0)
         evidence /= scales
-        moves = np.zeros_like(chain.moves)
-        for (low, high), (before, _) in pairwise(reversed(self.steps)):
-            earlier, later = slice(before, before + high - low), evidence[low:high]
-            moves += occupied[earlier].T.dot(later)
+        final = occupied[self.lasts]
+        beyond = borders.after / (final.dot(chain.moves) * borders.after).sum(1, keepdims=True)
+        moves = final[borders.continues].T.dot(beyond[borders.continues])
+
+        def pass_back(later: np.ndarray, earlier: slice | np.ndarray) -> None:
             backward = later.dot(chain.moves.T)
             occupied[earlier] *= backward
             evidence[earlier] *= backward
+
+        pass_back(beyond, self.lasts)
+        for (low, high), (before, _) in pairwise(reversed(self.steps)):
+            earlier, later = slice(before, before + high - low), evidence[low:high]
+            moves += occupied[earlier].T.dot(later)
+            pass_back(later, earlier)
         emissions = [np.bincount(self.symbols, state, len(chain.emissions)) for state in occupied.T]
-        return Chain(occupied[: self.steps[0][1]].sum(0), moves * chain.moves, np.stack(emissions, axis=1))
+        start = occupied[: len(self.lasts)][borders.opens].sum(0)
+        return Chain(start, moves * chain.moves, np.stack(emissions, axis=1))
 
 
 def score_documents(
@@ -256,26 +297,57 @@ def _encode(shared, rows):
         ]
 
 
-def _trellises(sequences: pa.Array, states: int) -> Iterator[tuple[np.ndarray, Trellis]]:
+def _trellises(sequences: pa.Array, chain: Chain) -> Iterator[tuple[np.ndarray, Trellis, Borders]]:
+    """All stretches in trellises of bounded size, with the sequence that each belongs to and its borders."""
     content, offsets = batches.flat_bytes(sequences)
-    lengths = np.diff(offsets) // 2
-    order = np.argsort(-lengths, kind="stable")
-    for run in batches.runs(lengths[order], _TRELLIS_CELLS // states):
-        yield order[run], Trellis(content.view("<u2"), offsets[order[run]] // 2, lengths[order[run]])
+    offsets = offsets // 2
+    stretches = -(-np.diff(offsets) // _STRETCH_TOKENS)
+    owner, place = np.repeat(np.arange(len(stretches)), stretches), batches.ranges(np.zeros_like(stretches), stretches)
+    starts = offsets[owner] + place * _STRETCH_TOKENS
+    lengths = np.minimum(offsets[owner + 1] - starts, _STRETCH_TOKENS)
+
+    def laid_out(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, Trellis]]:
+        order = chosen[np.argsort(-lengths[chosen], kind="stable")]
+        for run in batches.runs(lengths[order], _TRELLIS_CELLS // len(chain.start)):
+            yield order[run], Trellis(content.view("<u2"), starts[order[run]], lengths[order[run]])
+
+    transfers = {}
+    for members, trellis in laid_out(np.flatnonzero(stretches[owner] > 1)):
+        transfers.update(zip(members, trellis.transfers(chain)))
+    before = np.tile(chain.start, (len(owner), 1))
+    after, continues = np.ones_like(before), place < stretches[owner] - 1
+    for at in np.flatnonzero(continues):
+        before[at + 1] = _shares(before[at] @ transfers[at])
+    for at in np.flatnonzero(continues)[::-1]:
+        after[at] = _shares(transfers[at + 1] @ after[at + 1])
+    for members, trellis in laid_out(np.arange(len(owner))):
+        yield owner[members], trellis, Borders(before[members], after[members], place[members] == 0, continues[members])
+
+
+def _shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum()
+
+
+def expected_counts(sequences: pa.Array, chain: Chain) -> np.ndarray:
+    """The stacked counts that ``chain`` expects in some sequences of symbols."""
+    parts = (trellis.expected_counts(chain, borders).stacked() for _, trellis, borders in _trellises(sequences, chain))
+    return sum(parts, np.zeros_like(chain.stacked()))
+
+
+def log10_likelihoods(sequences: pa.Array, chain: Chain) -> np.ndarray:
+    """The probability of each sequence of symbols."""
+    scores = np.zeros(len(sequences))
+    for owners, trellis, borders in _trellises(sequences, chain):
+        np.add.at(scores, owners, trellis.log10_likelihoods(chain, borders))
+    return scores
 
 
 def _expect(chain: Chain, rows):
-    counts = np.zeros_like(chain.stacked())
-    for batch in rows:
-        for _, trellis in _trellises(batch["symbols"], len(chain.start)):
-            counts += trellis.expected_counts(chain).stacked()
+    counts = sum((expected_counts(batch["symbols"], chain) for batch in rows), np.zeros_like(chain.stacked()))
     lines = np.flatnonzero(counts.any(axis=1))
     yield [lines, *counts[lines].T]
 
 
 def _likelihoods(chain: Chain, rows):
     for batch in rows:
-        scores = np.empty(len(batch))
-        for members, trellis in _trellises(batch["symbols"], len(chain.start)):
-            scores[members] = trellis.log10_likelihoods(chain)
-        yield [*batch.drop_columns("symbols").columns, scores]
+        yield [*batch.drop_columns("symbols").columns, log10_likelihoods(batch["symbols"], chain)]

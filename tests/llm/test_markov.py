@@ -5,20 +5,20 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clickloom.llm import markov
-from clickloom.llm.markov import Chain, Trellis
+from clickloom.llm.markov import Chain
 from tests.llm.corpus import ODD_ROWS, lowered, prose, table, words_of
 
-SEQUENCES = [[1, 2, 3, 1, 0], [3, 3, 0], [2, 1, 0], [0]]
+SEQUENCES = [[3, 3, 0], [1, 2, 3, 1, 0], [0], [2, 1, 0], [2, 2, 1, 3, 3, 0]]
 CHAIN = Chain.estimated(np.random.default_rng(0).random((1 + 3 + 4, 3)), 0)
 
 
-def trellis(sequences):
-    lengths = np.array([len(sequence) for sequence in sequences])
-    return Trellis(np.concatenate(sequences), lengths.cumsum() - lengths, lengths)
+def packed(sequences):
+    return pa.array([np.array(sequence, "<u2").tobytes() for sequence in sequences])
 
 
 def path_probabilities(chain, sequence):
@@ -41,21 +41,28 @@ def counts_over_all_paths(chain):
     return counts.stacked()
 
 
-def test_the_forward_recursion_sums_over_all_paths():
+@pytest.mark.parametrize(("stretch_tokens", "cells"), [(4096, 1 << 22), (1, 1 << 22), (2, 12), (3, 1), (4, 30)])
+def test_likelihoods_and_counts_sum_over_all_paths_however_texts_are_cut(monkeypatch, stretch_tokens, cells):
+    monkeypatch.setattr(markov, "_STRETCH_TOKENS", stretch_tokens)
+    monkeypatch.setattr(markov, "_TRELLIS_CELLS", cells)
     expected = [math.log10(sum(path_probabilities(CHAIN, sequence).values())) for sequence in SEQUENCES]
-    assert np.allclose(trellis(SEQUENCES).log10_likelihoods(CHAIN), expected, rtol=1e-12)
+    assert np.allclose(markov.log10_likelihoods(packed(SEQUENCES), CHAIN), expected, rtol=1e-12)
+    assert np.allclose(markov.expected_counts(packed(SEQUENCES), CHAIN), counts_over_all_paths(CHAIN), rtol=1e-12)
 
 
 def test_a_long_sequence_does_not_underflow():
     even = Chain.estimated(np.ones((1 + 3 + 4, 3)), 0)
-    assert trellis([[1] * 20_000]).log10_likelihoods(even)[0] == pytest.approx(20_000 * math.log10(0.25))
+    sequence = packed([[1] * 1_000_000])
+    assert markov.log10_likelihoods(sequence, even)[0] == pytest.approx(1_000_000 * math.log10(0.25))
+    start, moves, emissions = np.split(markov.expected_counts(sequence, even), [1, 4])
+    assert [start.sum(), moves.sum(), emissions[1].sum()] == pytest.approx([1, 999_999, 1_000_000], abs=1e-3)
 
 
 def test_counts_from_several_partitions_make_one_baum_welch_step(spark):
-    rows = [(np.array(sequence, "<u2").tobytes(),) for sequence in SEQUENCES]
-    stepped = markov.reestimate(spark.createDataFrame(rows, "symbols binary").repartition(3), CHAIN, 0)
+    sequences = packed(SEQUENCES)
+    stepped = markov.reestimate(spark.createDataFrame(pa.table({"symbols": sequences})).repartition(3), CHAIN, 0)
     assert np.allclose(stepped.stacked(), Chain.estimated(counts_over_all_paths(CHAIN), 0).stacked())
-    assert trellis(SEQUENCES).log10_likelihoods(stepped).sum() > trellis(SEQUENCES).log10_likelihoods(CHAIN).sum()
+    assert markov.log10_likelihoods(sequences, stepped).sum() > markov.log10_likelihoods(sequences, CHAIN).sum()
 
 
 ROWS = [(at, prose(at, 80, 400, "ab"[at % 2])) for at in range(120)]
