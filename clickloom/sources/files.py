@@ -100,6 +100,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark.sparkContext.applicationId, shared_root(spark))}/{unique(label)}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder in the shared one, for data that can be removed before the application ends."""
+    return OwnFolder(spark, _scratch_root(spark.sparkContext.applicationId, shared_root(spark)), label)
+
+
 def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table to a new path and return it as read from there, columns in the same order."""
     frame.write.parquet(path, partitionBy=list(partition_by) or None)
