@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Where tables go while ``stored_alone`` builds its result.
+_workspace: ContextVar[files.OwnFolder | None] = ContextVar("workspace", default=None)
 
 
 def stored(frame: DataFrame, label: str) -> DataFrame:
@@ -14,8 +19,8 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
 
     An aggregate that is stored before it is joined also lets Spark split the join's hot keys.
     """
-    spark = frame.sparkSession
-    path = files.scratch_path(spark, label)
+    spark, workspace = frame.sparkSession, _workspace.get()
+    path = f"{workspace.path}/{files.unique(label)}" if workspace else files.scratch_path(spark, label)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -23,3 +28,17 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(files.literal_pattern(path))
+
+
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the table that ``build`` returns, then remove all that it stored on the way, also if it fails."""
+    workspace = files.scratch_folder(spark, f"towards-{label}")
+    try:
+        outer = _workspace.set(workspace)
+        try:
+            frame = build()
+        finally:
+            _workspace.reset(outer)
+        return stored(frame, label)
+    finally:
+        workspace.remove()

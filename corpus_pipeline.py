@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm import mixing, privacy, queries, segmentations, simhash
-from clickloom.llm.scratch import stored
+from clickloom.llm.scratch import stored_alone
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -60,11 +60,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each reads what the one before it wrote to the shared folder."""
-    docs = queries.documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to ``documents``; each reads what the one before it wrote to the shared folder.
+
+    Once a stage is written, its working tables and its predecessor's result are removed, so the shared
+    folder never holds the results of more than two stages.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return queries.documents(spark, sf_dir)
+        *earlier, (name, stage) = stages
+        return stored_alone(spark, lambda: stage(spark, after(earlier), sf_dir), name)
+
+    return after(STAGES)
 
 
 if __name__ == "__main__":

@@ -8,6 +8,7 @@ import corpus_pipeline
 from clickloom.llm import queries
 from clickloom.llm.scratch import stored
 from clickloom.plans.catalog import stated_sql
+from clickloom.sources import files
 from tests.llm.corpus import ODD_ROWS, table, words_of
 from tests.support.results import assert_same_rows, rows_of, sql_rows
 
@@ -49,6 +50,15 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tiny_dir):
     assert all(row.round_trip for row in encoded)
 
 
+def test_a_whole_run_leaves_only_its_result_in_the_shared_folder(configured, tiny_dir, tmp_path):
+    session = configured({"spark.sql.shuffle.partitions": 2})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "shared_root", lambda _: str(tmp_path))
+        encoded = corpus_pipeline.run(session, tiny_dir).collect()
+    assert len(encoded) > 100 and all(row.round_trip for row in encoded)
+    assert [done.parent.name.partition("-")[0] for done in tmp_path.rglob("_SUCCESS")] == ["sentencepiece_encoding"]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tiny_dir, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{tiny_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
