@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm import batches, expressions
-from clickloom.llm.scratch import stored
+from clickloom.llm.scratch import stored, stored_alone
 
 # Seeds of two documents that line up are extended together, in stretches of this many words.
 _STRETCH_WORDS = 1024
@@ -53,7 +53,8 @@ def find_repeats(docs: DataFrame, min_words: int, anchor_words: int) -> DataFram
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be between 1 and min_words")
     rows = expressions.texts(docs, expressions.identity().alias("doc")).where("doc_id IS NOT NULL")
-    stretches = stored(_seed(rows.select("doc", "text"), min_words, anchor_words), "seeds")
+    seed = partial(_seed, rows.select("doc", "text"), min_words, anchor_words)
+    stretches = stored_alone(docs.sparkSession, seed, "seeds")
     found = batches.map_batches(
         _with_excerpts(stretches, rows),
         partial(_extend, min_words),
