@@ -4,8 +4,8 @@ Each source's documents are shuffled, laid end to end and cut into blocks of equ
 source with weight w may fill a slot of the mixture with its block j (from 0) no earlier than
 floor(j / w), and must before ceil((j + 1) / w). Giving each slot to the released block with the
 earliest deadline meets all deadlines, so after any number of slots every source is less than one
-block from its share. The schedule repeats after as many slots as the weights' common denominator:
-one period is worked out, and every block looks its slot up in it.
+block from its share. Tasks work out the schedule in ranges of slots. Each range starts with the blocks
+that those before it leave waiting, so the result is that of one pass over all slots.
 """
 
 from __future__ import annotations
@@ -13,19 +13,21 @@ from __future__ import annotations
 import heapq
 import math
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom import runtime
 from clickloom.llm import expressions
 from clickloom.llm.scratch import stored
 
-# The longest period, and so the finest weight and the most sources. It bounds what is broadcast.
-MAX_PERIOD = 1 << 18
+# How many slots are scheduled in one piece, and how many at least for each source; they change no result.
+RANGE_SLOTS = runtime.Setting("spark.clickloom.rangeSlots", 1 << 16)
+_RANGE_SLOTS_PER_SOURCE = 4
 
 Source = str | None
 
@@ -42,8 +44,7 @@ def interleave(
 
     With ``weights``, a source that runs out starts another epoch; weights of sources without words are
     shared among the rest, and sources without a weight are not used. Without them, the mixture is as
-    even as it can be, and nothing is ever repeated. Weights finer than one in ``MAX_PERIOD`` are
-    rounded, which can leave a few of the last slots of an even mixture empty.
+    even as it can be, and nothing is ever repeated. Weights are exact at any length.
 
     Returns a row for each part of a document that lies in one block, and each epoch that uses it. Beside
     the columns in ``keep``, whose namesakes they replace, it has the part's ``first_word`` and
@@ -63,40 +64,32 @@ def interleave(
         slots = sum(shares.values())
     else:
         shares = {source: weights.get(source, 0) for source in sizes}
-        slots = math.ceil(volume * sum(sizes.values()))
+        slots = math.ceil(volume * sum(sizes.values())) if any(shares.values()) else 0
     turns = whole_weights(shares)
     period = max(sum(turns.values()), 1)
 
-    places = [[] for _ in turns]
-    for slot, (source, _) in enumerate(earliest_deadline_first(list(turns.values()))):
-        places[source].append(slot)
-    sources = [(source, turns[source], sizes[source], own) for source, own in zip(turns, places)]
-    sources = runtime.small_table(docs.sparkSession, sources, "name string, turns long, blocks long, places array<int>")
+    sources = [(source, rank, own / period) for rank, (source, own) in enumerate(turns.items())]
+    sources = runtime.small_table(docs.sparkSession, sources, "name string, rank long, weight double")
+    schedule = _schedule(docs.sparkSession, list(turns.values()), [sizes[source] for source in turns], slots)
 
     spanned = f"sequence(start DIV {block_words}, (start + greatest(size, 1) - 1) DIV {block_words})"
-    # The blocks that a source releases within the mixture; all but perhaps the last are also used.
-    released = f"({slots}L * turns + {period} - 1) DIV {period}"
-    repeats = f"IF(size > 0, greatest(({released} - 1 - block) DIV blocks, 0), 0)" if weights else "0"
     parts = (
         placed.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")), "left")
         .withColumn("block", F.explode(F.expr(spanned)))
-        .withColumn("epoch", F.explode(F.expr(f"sequence(0L, {repeats})")))
-        .withColumn("job", F.expr("epoch * blocks + block"))
-        .withColumn("slot", F.expr(f"job DIV turns * {period} + places[int(job % turns)]"))
+        .join(schedule, F.expr("rank = filler AND block = filling AND size > 0"), "left")
     )
-    used = (F.col("slot") < slots) & (F.col("size") > 0)
     begins = F.greatest("start", F.col("block") * block_words)
     return expressions.unpack_row(
-        parts.where(used | (F.col("epoch") == 0)),
+        parts,
         first_word=begins - F.col("start"),
         n_words=F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) - begins,
         block=F.col("block"),
         offset=begins % block_words,
-        epoch=F.col("epoch"),
-        weight=F.zeroifnull("turns") / period,
-        release=F.when(used, F.expr(f"job * {period} DIV turns")),
-        deadline=F.when(used, F.expr(f"((job + 1) * {period} + turns - 1) DIV turns")),
-        slot=F.when(used, F.col("slot")),
+        epoch=F.zeroifnull("epoch"),
+        weight=F.zeroifnull("weight"),
+        release=F.col("release"),
+        deadline=F.col("deadline"),
+        slot=F.col("slot"),
     )
 
 
@@ -117,23 +110,107 @@ def whole_weights(weights: Mapping[Source, float]) -> dict[Source, int]:
     names = sorted((name for name in weights if weights[name]), key=lambda name: (name is not None, name))
     given = [Fraction(str(weights[name])) for name in names]
     total = sum(given)
-    shares = [(weight / total).limit_denominator(MAX_PERIOD) for weight in given]
-    period = 1
-    for share in shares:
-        period = min(math.lcm(period, share.denominator if share else MAX_PERIOD), MAX_PERIOD)
-    return {name: max(1, round(share * period)) for name, share in zip(names, shares)}
+    shares = [weight / total for weight in given]
+    period = math.lcm(*(share.denominator for share in shares))
+    return {name: int(share * period) for name, share in zip(names, shares)}
 
 
-def earliest_deadline_first(turns: list[int]) -> Iterator[tuple[int, int]]:
-    """For each slot of one period, the source that fills it and which of its turns that is."""
-    period = sum(turns)
-    releases, ready = defaultdict(list, {0: [(source, 0) for source in range(len(turns))]}), []
-    for slot in range(period):
-        for source, turn in releases.pop(slot, ()):
-            heapq.heappush(ready, (-(-(turn + 1) * period // turns[source]), source, turn))
+def earliest_deadline_first(
+    turns: list[int], slots: range | None = None, waiting: Iterable[int] = ()
+) -> Iterator[tuple[int, int]]:
+    """For each of the ``slots``, by default one period, the source that fills it and which of its turns that is.
+
+    ``waiting`` are the sources with a turn that was released before these slots and is not yet taken.
+    """
+    period, waiting = sum(turns), set(waiting)
+    slots = range(period) if slots is None else slots
+
+    def job(source: int, turn: int) -> tuple[int, int, int, int]:
+        return *_window(turn, turns[source], period), source, turn
+
+    firsts = (_released(slots.start, own, period) - (source in waiting) for source, own in enumerate(turns))
+    coming, ready = sorted(job(source, turn) for source, turn in enumerate(firsts)), []
+    for slot in slots:
+        while coming and coming[0][0] <= slot:
+            heapq.heappush(ready, heapq.heappop(coming)[1:])
         _, source, turn = heapq.heappop(ready)
         yield source, turn
-        releases[max((turn + 1) * period // turns[source], slot + 1)].append((source, turn + 1))
+        heapq.heappush(coming, job(source, turn + 1))
+
+
+def _window(turn: int, own: int, period: int) -> tuple[int, int]:
+    """The release and deadline of a turn of a source that has ``own`` turns in a period."""
+    return turn * period // own, -(-(turn + 1) * period // own)
+
+
+def _released(slot: int, own: int, period: int) -> int:
+    """How many turns such a source releases before a slot."""
+    return -(-slot * own // period)
+
+
+def _overhang(turns: list[int], slots: range) -> tuple[int, list[tuple[int, int]]]:
+    """What decides which turns wait at the end of a range, whichever waited at its start.
+
+    How many turns wait after a slot follows from the releases alone. Returns the least such number in
+    the range and, for each turn that is released in it and due after it, in the order of release, its
+    source and the least such number from then on.
+    """
+    period, growth, late = sum(turns), [-1] * len(slots), []
+    growth[0] += sum(_released(slots.start, own, period) for own in turns) - slots.start
+    for source, own in enumerate(turns):
+        for turn in range(_released(slots.start, own, period), _released(slots.stop, own, period)):
+            release, deadline = _window(turn, own, period)
+            growth[release - slots.start] += 1
+            if deadline > slots.stop:
+                late.append((release - slots.start, source))
+    least = list(accumulate(reversed(list(accumulate(growth))), min))[::-1]
+    return least[0], [(source, least[at]) for at, source in sorted(late)]
+
+
+def _left_waiting(turns: list[int], end: int, waiting: list[int], room: int, late: list[tuple[int, int]]) -> list[int]:
+    """The sources that wait at the ``end`` of a range, from those ``waiting`` at its start and its ``_overhang``.
+
+    A turn that is due after the range is taken only if no other kind waits: when there is no room left for it.
+    """
+    period = sum(turns)
+
+    def last_turn(source: int) -> tuple[int, int]:
+        return _window(_released(end, turns[source], period) - 1, turns[source], period)[1], source
+
+    carried = map(last_turn, set(waiting) - {source for source, _ in late})
+    queue = sorted(turn for turn in carried if turn[0] > end)
+    queue = queue[max(len(queue) - room, 0) :]
+    for source, least in late:
+        heapq.heappush(queue, last_turn(source))
+        while len(queue) > least:
+            heapq.heappop(queue)
+    return [source for _, source in queue]
+
+
+def _schedule(spark: SparkSession, turns: list[int], blocks: list[int], slots: int) -> DataFrame:
+    """For each ``slot``, the source that is its ``filler``, and the block ``filling`` it with epoch and window."""
+    runtime.ship_package(spark)
+    period, length = sum(turns), max(RANGE_SLOTS.of(spark), _RANGE_SLOTS_PER_SOURCE * len(turns))
+    ranges = [range(first, min(first + length, slots)) for first in range(0, slots, length)]
+    tasks = max(min(len(ranges), runtime.shuffle_tasks(spark)), 1)
+    overhangs = spark.sparkContext.parallelize(ranges, tasks).map(lambda own: _overhang(turns, own)).collect()
+    starts, waiting = [], []
+    for own, overhang in zip(ranges, overhangs):
+        starts.append((own.start, own.stop, waiting))
+        waiting = _left_waiting(turns, own.stop, waiting, *overhang)
+    columns = ["slot", "filler", "epoch", "filling", "release", "deadline"]
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (row for batch in batches for row in batch.to_pylist()):
+            own = range(start["first"], start["stop"])
+            rows = [
+                (slot, source, *divmod(turn, blocks[source]), *_window(turn, turns[source], period))
+                for slot, (source, turn) in zip(own, earliest_deadline_first(turns, own, start["waiting"]))
+            ]
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], columns)
+
+    starts = runtime.small_table(spark, starts, "first long, stop long, waiting array<int>").repartition(tasks)
+    return stored(starts.mapInArrow(fill, ", ".join(f"{column} long" for column in columns)), "schedule")
 
 
 def _lay_out(docs: DataFrame, keep: Sequence[str], block_words: int, seed: int) -> tuple[DataFrame, dict[Source, int]]:
@@ -150,9 +227,7 @@ def _lay_out(docs: DataFrame, keep: Sequence[str], block_words: int, seed: int)
         expressions.doc_id().alias("doc_id"),
     ).withColumn("range", F.shiftright("draw", 64 - range_bits))
     totals = stored(rows.groupBy("source", "range").agg(F.sum("size").alias("size")), "ranges")
-    words = totals.groupBy("source").agg(F.sum("size").alias("size")).where("size > 0").take(MAX_PERIOD + 1)
-    if len(words) > MAX_PERIOD:
-        raise ValueError(f"more than {MAX_PERIOD} sources cannot be weighted; group them first")
+    words = totals.groupBy("source").agg(F.sum("size").alias("size")).where("size > 0").collect()
 
     def before(window: Window):
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")

@@ -40,7 +40,7 @@ def test_weights_become_whole_turns_and_ties_go_by_name():
     turns = mixing.whole_weights({"b": 0.3, "c": 0, "a": 0.3, None: 0.4})
     assert list(turns.items()) == [(None, 4), ("a", 3), ("b", 3)]
     assert mixing.whole_weights({"a": 1 / 3, "b": 2 / 3}) == {"a": 1, "b": 2}
-    assert mixing.whole_weights({"a": 1, "b": 1e-12}) == {"a": mixing.MAX_PERIOD, "b": 1}
+    assert mixing.whole_weights({"a": 1, "b": 1e-12}) == {"a": 10**12, "b": 1}
     assert [source for source, _ in mixing.earliest_deadline_first([1, 1, 1])] == [0, 1, 2]
     with pytest.raises(ValueError):
         mixing.whole_weights({"a": -1})
@@ -75,14 +75,45 @@ def test_given_weights_repeat_small_sources_and_leave_out_others(spark):
     assert min(uses.values()) > 5 and max(uses.values()) - min(uses.values()) <= 1
 
 
-def test_a_mixture_longer_than_its_period_repeats_nothing_unasked(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 16)
-    parts = mixing.interleave(table(spark, ROWS), block_words=16).collect()
+def test_a_mixture_of_many_ranges_equals_that_of_one_and_repeats_nothing_unasked(spark, configured):
+    parts = mixing.interleave(table(configured({mixing.RANGE_SLOTS.key: 16}), ROWS), block_words=16).collect()
+    assert Counter(parts) == Counter(mixing.interleave(table(spark, ROWS), block_words=16).collect())
     used = {(part.slot, part.source, part.block) for part in parts if part.slot is not None}
     assert {part.epoch for part in parts} == {0} and len({slot for slot, *_ in used}) == len(used) > 10 * 16
     assert all(part.release <= part.slot < part.deadline for part in parts if part.slot is not None)
 
 
+@pytest.mark.parametrize("length", [1, 2, 7, 50])
+def test_ranges_continue_each_other_exactly(length):
+    draw = random.Random(length)
+    for _ in range(100):
+        turns = [draw.choice([1, 1, 2, 3, 7, 31, 60, 200]) for _ in range(draw.randint(1, 12))]
+        order, waiting = [], []
+        for slots in (range(first, first + length) for first in range(0, 700, length)):
+            order += mixing.earliest_deadline_first(turns, slots, waiting)
+            waiting = mixing._left_waiting(turns, slots.stop, waiting, *mixing._overhang(turns, slots))
+        assert order == list(mixing.earliest_deadline_first(turns, range(700)))
+
+
+def test_a_long_mixture_stays_within_a_block_and_keeps_small_sources_whole(spark):
+    sizes = {"hot": 450_000, "a": 40_001, "b": 1_234, "c": 5, "d": 2}
+    rows = [(at, "w " * min(size - at, 5000), name) for name, size in sizes.items() for at in range(0, size, 5000)]
+    parts = mixing.interleave(table(spark, rows), block_words=1, keep=["source"])
+    used = parts.where("slot IS NOT NULL").select("slot", "source").toArrow().sort_by("slot").to_pydict()
+    target = sizes | {"hot": 351_752}
+    assert Counter(used["source"]) == target
+    length, served = sum(target.values()), Counter()
+    assert used["slot"] == list(range(length))
+    for slots, source in enumerate(used["source"], 1):
+        served[source] += 1
+        assert all(abs(served[name] * length - own * slots) < length for name, own in target.items())
+
+
+def test_weights_of_absent_sources_alone_schedule_nothing(spark):
+    parts = mixing.interleave(table(spark, [(1, "w w", "a")]), {"absent": 1}, volume=1)
+    assert parts.select("n_words", "weight", "slot").collect() == [(2, 0, None)]
+
+
 def test_tables_without_rows_or_words(spark):
     assert mixing.interleave(table(spark, [])).isEmpty()
     assert mixing.interleave(table(spark, [(1, None)])).select("n_words", "slot").collect() == [(0, None)]
