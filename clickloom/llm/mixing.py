@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import math
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -30,21 +30,26 @@ RANGE_SLOTS = runtime.Setting("spark.clickloom.rangeSlots", 1 << 16)
 _RANGE_SLOTS_PER_SOURCE = 4
 
 Source = str | None
+Weights = Mapping[Source, float]
 
 
 def interleave(
     docs: DataFrame,
-    weights: Mapping[Source, float] | None = None,
-    volume: float = 0.8,
+    weights: Weights | Callable[[Mapping[Source, int]], Weights] | None = None,
+    volume: float | None = None,
     block_words: int = 1024,
     seed: int = 0,
     keep: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Schedule a mixture of the documents' ``source`` values that is ``volume`` times as long as the corpus.
+    """Schedule a mixture of the documents' ``source`` values, with weights that are exact at any length.
 
-    With ``weights``, a source that runs out starts another epoch; weights of sources without words are
-    shared among the rest, and sources without a weight are not used. Without them, the mixture is as
-    even as it can be, and nothing is ever repeated. Weights are exact at any length.
+    ``weights`` are given by source, or as a function of the sources' sizes in blocks. Weights of sources
+    without words are shared among the rest, and sources without a weight are not used. Without weights,
+    the mixture has the ``even_shares``, and nothing is ever repeated.
+
+    The mixture is the longest that meets its weights and repeats nothing, so a corpus that already meets
+    them is used whole. Given a ``volume``, it is that many times as long as the corpus instead, and a
+    source that runs out starts another epoch.
 
     Returns a row for each part of a document that lies in one block, and each epoch that uses it. Beside
     the columns in ``keep``, whose namesakes they replace, it has the part's ``first_word`` and
@@ -56,17 +61,20 @@ def interleave(
     spans as many blocks as it needs. Repeated rows and rows with null ids are documents of their own.
     Equal deadlines go by source name, null first. An empty table gives an empty one.
     """
-    if block_words < 1 or volume < 0 or (volume > 1 and weights is None):
+    if block_words < 1 or (volume is not None and (volume < 0 or (volume > 1 and weights is None))):
         raise ValueError("blocks need a word, and a volume beyond 0 to 1 needs weights")
     placed, sizes = _lay_out(docs, keep, block_words, seed)
     if weights is None:
-        shares = even_shares(sizes, volume)
-        slots = sum(shares.values())
+        shares = even_shares(sizes) if volume is None else even_shares(sizes, volume)
     else:
-        shares = {source: weights.get(source, 0) for source in sizes}
-        slots = math.ceil(volume * sum(sizes.values())) if any(shares.values()) else 0
+        stated = weights(sizes) if callable(weights) else weights
+        shares = {source: stated.get(source, 0) for source in sizes}
     turns = whole_weights(shares)
-    period = max(sum(turns.values()), 1)
+    period = sum(turns.values())
+    if volume is None or not turns:
+        slots = min((sizes[source] * period // own for source, own in turns.items()), default=0)
+    else:
+        slots = sum(shares.values()) if weights is None else math.ceil(volume * sum(sizes.values()))
 
     sources = [(source, rank, own / period) for rank, (source, own) in enumerate(turns.items())]
     sources = runtime.small_table(docs.sparkSession, sources, "name string, rank long, weight double")
@@ -93,7 +101,7 @@ def interleave(
     )
 
 
-def even_shares(sizes: Mapping[Source, int], volume: float) -> dict[Source, int]:
+def even_shares(sizes: Mapping[Source, int], volume: float = 0.8) -> dict[Source, int]:
     """The blocks to take from each source: all it has, up to the lowest common limit that reaches ``volume``."""
 
     def taken(limit: int) -> int:
@@ -103,7 +111,7 @@ def even_shares(sizes: Mapping[Source, int], volume: float) -> dict[Source, int]
     return {source: min(size, limit) for source, size in sizes.items()}
 
 
-def whole_weights(weights: Mapping[Source, float]) -> dict[Source, int]:
+def whole_weights(weights: Weights) -> dict[Source, int]:
     """Positive weights as each source's turns in one period, by source name."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")

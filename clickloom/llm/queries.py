@@ -24,6 +24,8 @@ from clickloom.llm import (
 QUALITY_THRESHOLD = 0.3
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 2
+# Equal weights, or the nearest to them that cost no more than a fifth of the corpus.
+SOURCE_WEIGHTS = mixing.even_shares
 SEGMENTATIONS = 2
 # The default vocabulary scores a piece by minus its rank: a thousand ranks then weigh a factor of e.
 SEGMENTATION_ALPHA = 0.001
@@ -92,8 +94,8 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slot of every part of every document in the most even mixture that uses four fifths of the corpus."""
-    return mixing.interleave(documents(spark, data_dir), keep=["doc_id", "source"])
+    """The slot of every part of every document in the longest mixture with ``SOURCE_WEIGHTS`` and no repeats."""
+    return mixing.interleave(documents(spark, data_dir), SOURCE_WEIGHTS, keep=["doc_id", "source"])
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

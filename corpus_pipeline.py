@@ -40,8 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the largest sources down to an even mixture, and order the documents as they begin in it.
 
     A document stays whole if its first word is scheduled. None is repeated, and those without words go.
+    A corpus of one source, or of equally large ones, is not cut.
     """
-    begun = mixing.interleave(docs, keep=COLUMNS).where("first_word = 0 AND slot IS NOT NULL")
+    begun = mixing.interleave(docs, queries.SOURCE_WEIGHTS, keep=COLUMNS).where("first_word = 0 AND slot IS NOT NULL")
     return begun.orderBy("slot", "offset").select(COLUMNS)
 
 

@@ -6,7 +6,8 @@ from fractions import Fraction
 
 import pytest
 
-from clickloom.llm import mixing
+import corpus_pipeline
+from clickloom.llm import mixing, queries
 from tests.llm.corpus import ODD_ROWS, table, words_of
 
 ROWS = [(at, "w " * (at * 7 % 23), ["hot", "hot", "hot", "a", "b", None][at % 6]) for at in range(240)]
@@ -109,6 +110,20 @@ def test_a_long_mixture_stays_within_a_block_and_keeps_small_sources_whole(spark
         assert all(abs(served[name] * length - own * slots) < length for name, own in target.items())
 
 
+@pytest.mark.parametrize("sources", ["a", "abc"])
+def test_an_even_corpus_is_mixed_whole(spark, tmp_path, sources):
+    docs = table(spark, [(at, "w " * 1024, sources[at % len(sources)]) for at in range(30)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert {part.slot for part in queries.source_mixture(spark, str(tmp_path)).collect()} == set(range(30))
+    assert sorted(row.doc_id for row in corpus_pipeline.mix_sources(spark, docs, "").collect()) == list(range(30))
+
+
+@pytest.mark.parametrize("weights, blocks", [({"a": 3, "b": 1}, (30, 10)), ({"a": 2, "b": 1}, (20, 10))])
+def test_the_volume_follows_from_the_weights(spark, weights, blocks):
+    parts = mixing.interleave(table(spark, [(1, "w " * 30, "a"), (2, "w " * 10, "b")]), weights, block_words=1)
+    assert Counter(source_by_slot(parts.collect())) == dict(zip("ab", blocks))
+
+
 def test_weights_of_absent_sources_alone_schedule_nothing(spark):
     parts = mixing.interleave(table(spark, [(1, "w w", "a")]), {"absent": 1}, volume=1)
     assert parts.select("n_words", "weight", "slot").collect() == [(2, 0, None)]
