@@ -28,6 +28,8 @@ PATTERNS = {
 }
 TERM = r"[\p{L}\p{M}\p{N}]+"
 _NAME, _NUMBER = r"^\p{Lu}", r"\p{N}"
+# Scripts in which no capital marks a name. Unicode counts Georgian letters as lower case.
+_CASELESS = r"[\p{Lo}\p{IsGeorgian}]"
 _SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 
 
@@ -39,8 +41,9 @@ def sanitise(docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.9
     mentions an entity, a term whose disclosure of it reaches ``generalise_at`` is ``generalised`` to
     ``[NAME]``, ``[NUMBER]`` or ``[WORD]``, and from ``remove_at`` on ``removed``. A term that shares
     fewer than ``min_support`` different texts with the entity may do so by chance: it is generalised
-    only if it looks like a name or number, and never removed. Spans are ordered by those kinds, then
-    by start; where they overlap, the first replaces them all.
+    only if it starts with a capital, holds a digit, is in a script without case or is part of one of
+    the text's entities, and never removed. Spans are ordered by those kinds, then by start; where they
+    overlap, the first replaces them all.
 
     Each input row gives one output row, whatever its id, and copies of a text count as documents but
     not as support. A text without an entity, a null or an empty one too, is returned as it is. Texts
@@ -91,15 +94,20 @@ def _revealing_terms(corpus: DataFrame, holders: DataFrame, threshold: float, mi
     )
     texts = stored(texts, "texts")
     mentions = stored(_mentions(texts), "mentions")
-    supported, identifying = F.col("support") >= min_support, F.col("value").rlike(f"{_NAME}|{_NUMBER}")
+    supported, identifying = F.col("support") >= min_support, F.col("identifying")
+
+    def judged(term: Column) -> Column:
+        by_form = term["value"].rlike(f"{_NAME}|{_NUMBER}|{_CASELESS}")
+        return term.withField("identifying", by_form | F.col("hidden").contains(F.lower(term["value"])))
 
     best_support = stored(mentions.groupBy("digest").agg(F.max("support").alias("support")), "support")
     blanked = _rewrite(F.col("text"), F.col("entities"), lambda span, width: F.repeat(F.lit(" "), width))
+    hidden = F.lower(F.array_join("entities.value", " "))
     places = (
-        _bound(texts.join(best_support, "digest"), "blanked", blanked)
-        .select("digest", "support", F.inline(_locate(F.col("blanked"), TERM, "term")))
+        _bound(_bound(texts.join(best_support, "digest"), "blanked", blanked), "hidden", hidden)
+        .select("digest", "support", F.inline(F.transform(_locate(F.col("blanked"), TERM, "term"), judged)))
         .where(supported | identifying)
-        .select("digest", "start", "end", "value", F.lower("value").alias("term"))
+        .select("digest", "start", "end", "value", "identifying", F.lower("value").alias("term"))
     )
     places = stored(places, "places")
 

@@ -79,6 +79,18 @@ def test_copies_of_one_text_are_evidence_against_names_and_numbers_only(by_id):
     assert by_id[550].text == "copied [NAME] at [NUMBER] [EMAIL]"
 
 
+def test_one_text_is_evidence_against_parts_of_its_entity_and_names_without_case(spark):
+    # The people and addresses are made up for the test.
+    expected = {
+        "ask jdoe or doe kindly at JDoe@example.org": "ask [WORD] or [WORD] kindly at [EMAIL]",
+        "ask 山田 or ليلى or ნინო at +1 555 010 0000": "ask [WORD] or [WORD] or [WORD] at [PHONE]",
+        "ask 请 for example at z@example.org": "ask 请 for example at [EMAIL]",
+    }
+    expected |= {text: text for text in (f"ask 请 for example or at {at}" for at in range(20))}
+    rows = privacy.sanitise(table(spark, list(enumerate(expected)) * 2)).collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(list(enumerate(expected.values())) * 2)
+
+
 def test_overlapping_entities_are_replaced_once(by_id):
     assert by_id[560].text == "﻿a \U0001f600 [IP]﻿[PHONE] [CARD]"
 
