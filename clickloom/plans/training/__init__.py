@@ -3,5 +3,5 @@
 Unless its docstring says otherwise, a job writes the folder ``model`` (weights, tokens, scaling
 ranges and hash sizes: all that later scoring needs), the report ``losses``, the table
 ``predictions`` and the report ``metrics`` on the held-out rows. Run again with the same
-``output_dir`` after a stop, it goes on from its last complete step in ``checkpoints``.
+``output_dir`` after a stop, it goes on from the last complete one of its ``checkpoints``.
 """
