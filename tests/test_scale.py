@@ -136,3 +136,12 @@ def test_negatives_from_a_large_catalog_build_the_histories_once(unbroadcast, ti
     unbroadcast.conf.unset("spark.clickloom.broadcastBytes")
     broadcast = plan_of(JOBS["negative_history"](unbroadcast, tiny_dir))
     assert shuffled.count("Window ") == broadcast.count("Window ") and "Python" not in broadcast
+
+
+def test_only_tiny_tables_share_a_broadcast(configured):
+    session = configured({"spark.sql.adaptive.enabled": False})
+    entries = session.range(100).selectExpr("string(id % 4)", "string(id)", "id")
+    saved = NamedTables(entries, {"0": 1000, "1": 1000, "2": 1000, "3": 30 << 20})
+    found = saved.find(session.range(1), "id", {f"at{at}": (str(at), f"string(id + {at})") for at in range(4)}, {})
+    assert plan_of(found).count("- BroadcastExchange") == 2
+    assert tuple(found.first()) == (0, 0, 1, 2, 3)
