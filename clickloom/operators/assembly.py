@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from clickloom import features as declarations
+from clickloom import runtime
 from clickloom.features import EMPTY_MAXIMUM, MEAN_EPSILON, Category, CategoryList, Dense, Feature, input_name, of_kind
 from clickloom.functions import sql
 from clickloom.operators import scoring
@@ -28,6 +29,9 @@ def with_fields(rows: DataFrame, keep: Sequence[str], features: Sequence[Feature
     def asked(kind: type) -> dict[str, tuple[str, str]]:
         return {f"_found_{field.name}": (field.table, sql.name(input_name(field))) for field in of_kind(fields, kind)}
 
+    # Lists are folded by key. Dealing the rows that way first moves their ids, and not a vector for each slot.
+    if of_kind(fields, CategoryList):
+        rows = rows.repartition(min(runtime.task_count(rows), runtime.tasks_for(rows)), sql.name(keep[0]))
     found = saved.find(scoring.encode(rows, features, keep), keep[0], asked(Category), asked(CategoryList))
     return found.selectExpr(
         *map(sql.name, keep),

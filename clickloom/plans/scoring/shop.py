@@ -136,7 +136,7 @@ def score_pooled_lists(spark: SparkSession, data_dir: str, output_dir: str | Non
     features = [user, gender, item, category, *items, *categories]
     copies = {f"{label}_{name}": F.col(f"hist_{name}") for label in POOLINGS for name in HISTORY_FEATURES}
     saved = weights.declared_tables(datasets.shop_weights(spark, data_dir).embeddings, features)
-    samples = tables.HISTORY_SAMPLES.read_spread(spark, data_dir).withColumns(copies)
+    samples = tables.HISTORY_SAMPLES.read(spark, data_dir).withColumns(copies)
     scored = assembly.with_fields(samples, ["sample_id"], features, saved).selectExpr(
         "sample_id",
         f"{assembly.linear_term([user, gender, category, *categories])} AS linear_logit",

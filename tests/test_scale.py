@@ -7,7 +7,8 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.operators import histories, metrics, ordering
+from clickloom import CategoryList
+from clickloom.operators import assembly, histories, metrics, ordering
 from clickloom.operators.fields import aggregate_fields
 from clickloom.operators.histories import Timeline
 from clickloom.operators.lookup import Lookup, NamedTables
@@ -145,3 +146,26 @@ def test_only_tiny_tables_share_a_broadcast(configured):
     found = saved.find(session.range(1), "id", {f"at{at}": (str(at), f"string(id + {at})") for at in range(4)}, {})
     assert plan_of(found).count("- BroadcastExchange") == 2
     assert tuple(found.first()) == (0, 0, 1, 2, 3)
+
+
+def test_equal_lists_of_a_row_are_looked_up_once(unbroadcast, monkeypatch):
+    def counting(lookup, rows, *arguments):
+        slots.append(rows.where("slot IS NOT NULL").count())
+        return join(lookup, rows, *arguments)
+
+    slots, join = [], Lookup.join
+    monkeypatch.setattr(Lookup, "join", counting)
+    saved = NamedTables(unbroadcast.range(10).selectExpr("'t'", "string(id)", "id"))
+    lists = "(0, array('1', '77'), array('1', '77')), (1, array('2'), array('3', '2')), (2, NULL, NULL)"
+    rows = unbroadcast.sql(f"SELECT * FROM VALUES {lists} AS lists(id, a, b)")
+    found = saved.find(rows, "id", {}, {"x": ("t", "a"), "y": ("t", "a"), "z": ("t", "b")}).drop("a", "b")
+    assert sorted(map(tuple, found.collect())) == [(0, *[[1, None]] * 3), (1, [2], [2], [3, 2]), (2, [], [], [])]
+    assert slots == [5]
+
+
+def test_the_vectors_of_pooled_lists_are_not_shuffled(spark):
+    saved = NamedTables(spark.range(10).selectExpr("'tags'", "string(id)", "array(0F, float(id))"))
+    rows = spark.range(100).selectExpr("xxhash64(id) AS key", "array(1, id % 9) AS tags")
+    plan = plan_of(assembly.with_fields(rows, ["key"], [CategoryList("tags", 1)], saved))
+    down_to_unfolding = plan.partition("Generate")[0]
+    assert "Join" in down_to_unfolding and "Exchange" not in down_to_unfolding
