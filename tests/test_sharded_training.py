@@ -1,13 +1,14 @@
 """Long epochs: stretches of steps on shards give the model of single steps, with far less traffic."""
 
+import gc
 from dataclasses import replace
 
 import pytest
 
-from clickloom import Category, CategoryList, Dense, Model, training
+from clickloom import Category, CategoryList, Dense, Model, runtime, training
 from clickloom.sources import outputs
 from clickloom.sources.batch_table import BatchTable
-from clickloom.training import Settings
+from clickloom.training import Settings, pieces
 from tests.support.results import assert_same_rows, rows_of, stopping_at
 
 FEATURES = [Category("a", 3), Category("b", 2, trainable=False), CategoryList("tags"), Dense("x")]
@@ -77,3 +78,12 @@ def test_steps_collect_no_embeddings_and_pass_over_empty_batches(spark, configur
     assert collected == {"#layers", "#loss"}
     assert any(data.batch(number, 6).isEmpty() for number in range(6))
     assert_same_fit(data, fitted, fitted_in(configured({"spark.clickloom.checkpointSteps": 1}))[1])
+
+
+def test_workers_do_not_search_their_modules_for_garbage_after_every_step(spark):
+    def searched_share(own):
+        pieces.received(own)
+        yield len(gc.get_objects()) / (len(gc.get_objects()) + gc.get_freeze_count())
+
+    runtime.ship_package(spark)
+    assert spark.sparkContext.parallelize([(0, 0)], 1).mapPartitions(searched_share).sum() < 0.5
