@@ -87,3 +87,22 @@ def test_workers_do_not_search_their_modules_for_garbage_after_every_step(spark)
 
     runtime.ship_package(spark)
     assert spark.sparkContext.parallelize([(0, 0)], 1).mapPartitions(searched_share).sum() < 0.5
+
+
+def test_losses_are_measured_without_collecting_embeddings(data, spark, monkeypatch):
+    def recording(frame):
+        table = to_arrow(frame)
+        collected.update(table["table_name"].to_pylist())
+        return table
+
+    frame_type, collected = type(spark.range(0)), set()
+    to_arrow = frame_type.toArrow
+    with monkeypatch.context() as patch:
+        patch.setattr(frame_type, "toArrow", recording)
+        fitted = training.fit(MODEL, data, replace(SETTINGS, epochs=1, remeasure=True))
+    assert collected == {"#layers", "#loss"}
+    scored = fitted.predictor.score(data.examples, data.carried)
+    lost = scored.selectExpr("subset", "weight", "-weight * ln(if(label = 1, pred, 1 - pred)) AS loss")
+    means = {subset: loss / weight for subset, weight, loss in lost.groupBy("subset").sum().collect()}
+    (epoch,) = fitted.history
+    assert {"train": epoch.train_loss, "validation": epoch.validation_loss} == pytest.approx(means, rel=1e-9)
