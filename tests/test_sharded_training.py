@@ -4,6 +4,7 @@ import gc
 from dataclasses import replace
 
 import pytest
+from pyspark import RDD
 
 from clickloom import Category, CategoryList, Dense, Model, runtime, training
 from clickloom.sources import outputs
@@ -106,3 +107,14 @@ def test_losses_are_measured_without_collecting_embeddings(data, spark, monkeypa
     means = {subset: loss / weight for subset, weight, loss in lost.groupBy("subset").sum().collect()}
     (epoch,) = fitted.history
     assert {"train": epoch.train_loss, "validation": epoch.validation_loss} == pytest.approx(means, rel=1e-9)
+
+
+def test_small_batches_give_the_same_model_without_shuffles_for_each_step(step_by_step, configured, monkeypatch):
+    def fitted_with(settings):
+        shuffles.clear()
+        return training.fit(MODEL, data, settings), len(shuffles)
+
+    data, shuffles, partition_by = staged(configured({"spark.clickloom.blockRows": 480})), [], RDD.partitionBy
+    monkeypatch.setattr(RDD, "partitionBy", lambda rdd, count: shuffles.append(count) or partition_by(rdd, count))
+    assert_same_fit(data, fitted_with(SETTINGS)[0], step_by_step)
+    assert fitted_with(replace(SETTINGS, epochs=1, batch_size=40))[1] < 20
