@@ -1,41 +1,54 @@
 """Linear models fitted to convergence: the mean loss plus ``l2`` times the sum of squared weights.
 
-The weights are a table that is joined to the examples, and L-BFGS runs on dot products alone (Chen,
-Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014), so no process need hold the vector. A fit
-ends only once its gradient proves the objective close to the minimum. Where the vector is small enough
-to broadcast, Spark ML supplies the starting point, which leaves few iterations or none.
+The weights lie in shards and the examples in blocks. An iteration sends each block the weights that it
+uses and returns its gradient, so examples are shuffled once in all. L-BFGS runs on dot products alone
+(Chen, Wang and Zhou, "Large-scale L-BFGS using MapReduce", 2014), so no process need hold the vector.
+A fit ends only once its gradient proves the objective close to the minimum. Where the vector is short,
+Spark ML supplies the starting point, which leaves few iterations or none.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import combinations_with_replacement
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom import runtime
-from clickloom.functions import losses, scalars, sql
+from clickloom.functions import sql
 from clickloom.model import BINARY
-from clickloom.operators.lookup import Lookup, in_blocks, regroup
+from clickloom.networks.arrays import sigmoid
+from clickloom.operators.packing import in_runs
 from clickloom.sources import files
-from clickloom.training.checkpoints import Checkpoints
+from clickloom.training.pieces import Addressed, as_frame, cut_up, paired, received, shard_count
 
 BIAS = -1
 _MAX_ITERATIONS = 1000
 _REMEMBERED_STEPS = 6
 _BYTES_PER_WEIGHT = 16
+# Spark ML collects whole gradients in every iteration, so it only gets vectors up to this size.
+_MOST_VECTOR_BYTES = 4 << 20
+_TASK_ROWS = 1 << 19
+# How far apart the first block numbers of two partitions are.
+_BLOCK_STRIDE = 2**31 - 1
+# After so many iterations the shards are stored, which bounds what a lost executor costs.
+_STORED_EVERY = 20
 # Spark ML ends once twenty iterations together gain less than this.
 _TOLERANCE = 1e-6
 # A fit ends once the objective is provably this close to its minimum.
 _GAP = 5e-4
-_ENTRIES = "inline(pairs) AS (index, amount)"
+_WEIGHTS = "index bigint, weight double"
 
 
 @dataclass(frozen=True)
@@ -51,22 +64,20 @@ def fit_linear(examples: DataFrame, key: str, size: int, kind: str, l2: float) -
     if l2 <= 0:
         raise ValueError("l2 must be positive, or the minimum need not exist")
     spark = examples.sparkSession
-    stored = files.materialize(examples, "examples")
+    stored = files.materialize(examples.selectExpr(sql.name(key), "label", "indices", "amounts"), "examples")
     count, spread = stored.selectExpr("count(*)", "coalesce(stddev_samp(label), 0D)").first()
     if kind == BINARY and not spread:
         raise ValueError("a linear click model needs rows with both labels")
     if not count:
-        return LinearFit(runtime.small_table(spark, [(BIAS, 0.0)], "index bigint, weight double"), [])
-    objective = _TableObjective(stored, key, count, size, kind, l2)
-    if _BYTES_PER_WEIGHT * size > runtime.BROADCAST_BYTES.of(spark):
-        return _fit_table(objective, objective.origin(), [])
-    origin, start = runtime.concurrently(
-        spark, objective.origin, lambda: _fit_vector(_as_vectors(stored, size), spread, kind, l2)
-    )
-    state = origin.drop("weight").join(start.weights, "index")
-    (shift,) = state.selectExpr("sum(weight * mean)").first()
-    centred = state.withColumn("weight", F.expr(f"weight + if(index = {BIAS}, {sql.number(shift)}, 0D)"))
-    return _fit_table(objective, files.materialize(centred, "weights"), start.objectives[:-1])
+        return LinearFit(runtime.small_table(spark, [(BIAS, 0.0)], _WEIGHTS), [])
+    start, earlier = None, []
+    if _BYTES_PER_WEIGHT * size <= min(runtime.BROADCAST_BYTES.of(spark), _MOST_VECTOR_BYTES):
+        start, earlier = _fit_vector(_as_vectors(stored, size), spread, kind, l2)
+    objective = _Objective(stored, count, size, kind, l2)
+    try:
+        return _minimize(objective, objective.origin(start), earlier[:-1])
+    finally:
+        objective.close()
 
 
 def _as_vectors(examples: DataFrame, size: int) -> DataFrame:
@@ -78,7 +89,8 @@ def _as_vectors(examples: DataFrame, size: int) -> DataFrame:
     return examples.sparkSession.read.schema(schema).parquet(files.literal_pattern(path))
 
 
-def _fit_vector(stored: DataFrame, spread: float, kind: str, l2: float) -> LinearFit:
+def _fit_vector(stored: DataFrame, spread: float, kind: str, l2: float) -> tuple[np.ndarray, list[float]]:
+    """The bias followed by the weights, and the objective per iteration."""
     shared = {"maxIter": _MAX_ITERATIONS, "standardization": False, "tol": _TOLERANCE}
     # Spark ML halves the penalty; in a regression it halves the loss too, and scales labels by their spread.
     if kind == BINARY:
@@ -87,107 +99,255 @@ def _fit_vector(stored: DataFrame, spread: float, kind: str, l2: float) -> Linea
         learner, scale = LinearRegression(regParam=l2 * spread, solver="l-bfgs", **shared), 2 * spread**2
     fitted = learner.fit(stored)
     weights = np.append(fitted.intercept, fitted.coefficients.toArray())
-    indexed = pa.table({"index": BIAS + np.arange(len(weights)), "weight": weights})
-    objectives = [scale * objective for objective in fitted.summary.objectiveHistory]
-    return LinearFit(stored.sparkSession.createDataFrame(indexed), objectives)
+    return weights, [scale * objective for objective in fitted.summary.objectiveHistory]
 
 
 @dataclass(frozen=True)
-class _Trial:
-    """Weights after a step, with each example's ``slope`` of the loss under them."""
+class _Entries:
+    """Sparse rows: how many entries each has, their places among a block's weights, and their amounts."""
 
-    weights: DataFrame
-    slopes: DataFrame
-    objective: float
-    mean_slope: float
+    sizes: np.ndarray
+    places: np.ndarray
+    amounts: np.ndarray | float
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        sums, filled = np.zeros(len(self.sizes)), self.sizes > 0
+        starts = (self.sizes.cumsum() - self.sizes)[filled]
+        sums[filled] = np.add.reduceat(weights.take(self.places) * self.amounts, starts)
+        return sums
+
+    def pulls(self, slopes: np.ndarray, length: int) -> np.ndarray:
+        return np.bincount(self.places, slopes.repeat(self.sizes) * self.amounts, length)
+
+
+@dataclass(frozen=True)
+class _Block:
+    labels: np.ndarray
+    entries: list[_Entries]
+
+
+@dataclass(frozen=True)
+class _Request:
+    """The indices of one shard that a block uses, with the sums of their amounts and of the squares of these."""
+
+    block: int
+    indices: np.ndarray
+    sums: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Weights:
+    shard: int
+    values: np.ndarray
     shift: float
 
 
-class _TableObjective:
-    """The objective and its gradient at weights ``(index, mean, scale, weight, basis)``.
+@dataclass(frozen=True)
+class _Pulls:
+    block: int
+    values: np.ndarray
+    loss: float
+    slope: float
+
+
+@dataclass(frozen=True)
+class _Shard:
+    """Some weights, the places of those that each block uses, and the mean ``loss`` of all examples.
 
     Amounts are centred on their ``mean`` and steps taken in units of ``scale``, which gives rare and
-    frequent values the same curvature. ``basis`` holds the index's component of each remembered
-    step and gradient change, then of the gradient.
+    frequent values the same curvature. The rows of ``basis`` are the remembered steps and gradient
+    changes in turn, then the gradient.
     """
 
-    def __init__(self, examples: DataFrame, key: str, count: int, size: int, kind: str, l2: float):
-        self.count, self.size, self.l2 = count, size, l2
-        pairs = f"arrays_zip(concat(array({BIAS}L), indices), concat(array(1D), amounts))"
-        self.examples = examples.selectExpr(f"{sql.name(key)} AS example", "label", f"{pairs} AS pairs")
-        self.penalty = f"if(index = {BIAS}, 0D, {sql.number(l2)})"
-        self._states, self._slopes = (Checkpoints(examples.sparkSession, None) for _ in range(2))
+    indices: np.ndarray
+    routes: dict[int, np.ndarray]
+    mean: np.ndarray
+    scale: np.ndarray
+    weights: np.ndarray
+    basis: np.ndarray
+    loss: float = 0.0
+
+    @property
+    def penalised(self) -> np.ndarray:
+        return self.weights * (self.indices != BIAS)
+
+    def totals(self) -> tuple:
+        """The loss, then this shard's part of the squared weights and of the sums in a ``_Trial``."""
+        gradient, weights = self.basis[-1] / self.scale, self.penalised
+        return self.loss, weights @ weights, weights @ self.mean, gradient @ gradient, self.basis @ self.basis.T
+
+
+@dataclass(frozen=True)
+class _Trial:
+    """The shards after a step, what centring takes from each logit, and the dot products of the basis."""
+
+    shards: RDD
+    objective: float
+    shift: float
+    squared_gradient: float
+    products: np.ndarray
+
+
+class _Objective:
+    """The objective of stored examples and its gradient, at weights that are cached in shards."""
+
+    def __init__(self, examples: DataFrame, count: int, size: int, kind: str, l2: float):
+        self.spark, self.count, self.kind, self.l2 = examples.sparkSession, count, kind, l2
+        runtime.ship_package(self.spark)
+        self._shards = shard_count(self.spark, 8 * (2 * _REMEMBERED_STEPS + 6) * size)
+        self._tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(count / _TASK_ROWS))
+        indices, amounts = f"concat(array({BIAS}L), indices) AS indices", "concat(array(1D), amounts) AS amounts"
+        cut = partial(_cut, size=runtime.BLOCK_ROWS.of(self.spark), shards=self._shards)
+        dealt = cut_up(examples.selectExpr("double(label) AS label", indices, amounts), cut).partitionBy(self._tasks)
+        self._blocks = dealt.mapValues(lambda both: both[0]).persist(StorageLevel.MEMORY_AND_DISK)
+        self._requests = dealt.values().flatMap(lambda both: enumerate(both[1])).partitionBy(self._shards)
+        self._cached: list[RDD] = []
+        self._stored: list[files.OwnFolder] = []
+
+    def origin(self, start: np.ndarray | None) -> RDD:
+        """The shards at zero, or at a bias and weights to ``start`` from."""
+        lay_out = partial(_lay_out, count=self.count, bend=0.25 if self.kind == BINARY else 2.0, l2=self.l2)
+        shards = self._requests.mapPartitions(lay_out, True)
+        if start is None:
+            return shards
+        centred = start.copy()
+        centred[0] += shards.values().map(lambda shard: start[shard.indices - BIAS] @ shard.mean).sum()
+        return shards.mapValues(lambda shard: replace(shard, weights=centred[shard.indices - BIAS]))
+
+    def moved(self, shards: RDD, direction: np.ndarray) -> _Trial:
+        """Try a step, given as a combination of the basis."""
+        self._release(shards)
+        weights = shards.mapPartitions(partial(_send, direction=direction)).partitionBy(self._tasks)
+        pulls = paired(self._blocks, weights).mapPartitions(partial(_pull, kind=self.kind)).partitionBy(self._shards)
+        step = partial(_step, direction=direction, count=self.count, l2=self.l2)
+        following = paired(shards, pulls).mapPartitions(step, True).persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(following)
+        losses, squares, *others = zip(*following.values().map(_Shard.totals).collect())
+        return _Trial(following, float(losses[0] + self.l2 * sum(squares)), *map(sum, others))
+
+    def stored(self, shards: RDD) -> RDD:
+        """The shards as read from the shared folder, free of the iterations that led to them."""
+        self._stored.append(files.scratch_folder(self.spark, "weights"))
+        path = f"{self._stored[-1].path}/shards"
+        shards.saveAsPickleFile(path, 1)
+        if len(self._stored) > 1:
+            self._stored.pop(0).remove()
+        pattern = files.literal_pattern(path).replace(",", "?")
+        return self.spark.sparkContext.pickleFile(pattern).partitionBy(self._shards)
+
+    def weights(self, trial: _Trial) -> DataFrame:
+        """A trial's weights for amounts that are not centred, for use after ``close``."""
+        shift = trial.shift
+
+        def rows(shard: _Shard) -> pa.Table:
+            return pa.table({"index": shard.indices, "weight": shard.weights - shift * (shard.indices == BIAS)})
+
+        tables = trial.shards.values().map(rows)
+        return files.materialize(as_frame(self.spark, tables, StructType.fromDDL(_WEIGHTS)), "weights")
+
+    def close(self) -> None:
+        """Drop all cached data."""
+        self._release()
+        self._blocks.unpersist()
+
+    def _release(self, *kept: RDD) -> None:
+        for cached in self._cached:
+            if cached not in kept:
+                cached.unpersist()
+        self._cached = list(kept)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], size: int, shards: int) -> Addressed:
+    """Blocks of consecutive examples, each with its requests in the order of the shards."""
+    for number, rows in enumerate(in_runs(batches, size), TaskContext.get().partitionId() * _BLOCK_STRIDE):
+        amounts = pc.list_flatten(rows["amounts"]).to_numpy()
+        codes, indices = pd.factorize(pc.list_flatten(rows["indices"]).to_numpy())
+        order = np.argsort(indices % shards, kind="stable")
+        indices, places = indices[order], np.argsort(order).astype(np.min_scalar_type(len(order)))[codes]
+        sums = np.array([np.bincount(places, amounts), np.bincount(places, amounts * amounts)])
+        bounds = np.searchsorted(indices % shards, range(1, shards))
+        requests = [_Request(number, *own) for own in zip(np.split(indices, bounds), np.split(sums, bounds, 1))]
+
+        # Most amounts are 0 or 1, and neither need be stored.
+        sizes = pc.list_value_length(rows["indices"]).to_numpy()
+        ones, others = amounts == 1, (amounts != 0) & (amounts != 1)
+        entries = [
+            _Entries(np.add.reduceat(chosen, sizes.cumsum() - sizes, dtype=np.int32), places[chosen], values)
+            for chosen, values in ((ones, 1.0), (others, amounts[others]))
+        ]
+        yield number, (_Block(rows["label"].to_numpy(), entries), requests)
+
+
+def _lay_out(pieces: Addressed, count: int, bend: float, l2: float) -> Addressed:
+    """Each shard at zero; ``bend`` is the greatest curvature of one example's loss."""
+    for number, own in received(pieces):
+        requests = sorted(own[_Request], key=lambda request: request.block)
+        indices = np.unique(np.concatenate([request.indices for request in requests]))
+        routes = {request.block: np.searchsorted(indices, request.indices).astype(np.int32) for request in requests}
+        sums = np.zeros((2, len(indices)))
+        for request in requests:
+            sums[:, routes[request.block]] += request.sums
+        mean = sums[0] / count * (indices != BIAS)
+        scale = (bend * (sums[1] / count - mean * mean) + 2 * l2) ** -0.5
+        yield number, _Shard(indices, routes, mean, scale, np.zeros(len(indices)), np.empty((0, len(indices))))
+
+
+def _send(pieces: Addressed, direction: np.ndarray) -> Addressed:
+    for number, shard in pieces:
+        weights = shard.weights + shard.scale * (direction @ shard.basis)
+        shift = weights @ shard.mean
+        for block, places in shard.routes.items():
+            yield block, _Weights(number, weights[places], shift)
+
+
+def _pull(pieces: Addressed, kind: str) -> Addressed:
+    """The gradient of each block's summed loss, cut up as the weights that the shards sent."""
+    for number, own in received(pieces):
+        (block,), parts = own[_Block], sorted(own[_Weights], key=lambda part: part.shard)
+        weights, labels = np.concatenate([part.values for part in parts]), block.labels
+        logits = sum(entries.times(weights) for entries in block.entries) - sum(part.shift for part in parts)
         if kind == BINARY:
-            self.loss, self.slope, self.bend = losses.logit_loss("label", "z"), f"{scalars.sigmoid('z')} - label", 0.25
+            losses, slopes = np.logaddexp(logits, 0) - logits * labels, sigmoid(logits) - labels
         else:
-            self.loss, self.slope, self.bend = losses.squared_error("label", "z"), "2 * (z - label)", 2.0
-
-    def origin(self) -> DataFrame:
-        sums = self.examples.selectExpr(_ENTRIES).groupBy("index").agg(
-            F.expr(f"if(index = {BIAS}, 0D, sum(amount) / {self.count}) AS mean"),
-            F.expr(f"sum(amount * amount) / {self.count} AS square"),
-        )
-        curvature = f"{sql.number(self.bend)} * (square - mean * mean) + {sql.number(2 * self.l2)}"
-        start = sums.selectExpr("index", "mean", f"pow({curvature}, -0.5D) AS scale", "0D AS weight")
-        return self._states.save(start)
-
-    def moved(self, state: DataFrame, step: str) -> _Trial:
-        weights = state.selectExpr("* EXCEPT (weight)", f"{step} AS step", "weight + scale * step AS weight")
-        shift, penalty = weights.selectExpr("sum(weight * mean)", f"sum({self.penalty} * weight * weight)").first()
-        lookup = Lookup(weights.select("index", "weight"), "index", size_bytes=_BYTES_PER_WEIGHT * self.size)
-        entries = in_blocks(self.examples, "example", lookup).selectExpr("*", _ENTRIES)
-        found = lookup.join(entries, ["index"], {"weight": "weight"}, "example")
-        logits = regroup(found, ["example", "label"], z=f"sum(amount * weight) - {sql.number(shift)}")
-        slopes = self._slopes.save(logits.selectExpr("example", f"{self.loss} AS loss", f"{self.slope} AS slope"))
-        loss, mean_slope = slopes.selectExpr("avg(loss)", "avg(slope)").first()
-        return _Trial(weights, slopes, loss + penalty, mean_slope, shift)
-
-    def accepted(self, trial: _Trial, basis: str) -> DataFrame:
-        """The next state; ``basis`` is an expression over the old one, the ``step`` and the new ``gradient``."""
-        entries = self.examples.join(trial.slopes, "example").selectExpr("slope", _ENTRIES)
-        pulls = entries.groupBy("index").agg(F.expr(f"sum(amount * slope) / {self.count} AS pull"))
-        gradient = f"scale * (pull - mean * {sql.number(trial.mean_slope)} + 2 * {self.penalty} * weight)"
-        state = trial.weights.join(pulls, "index").selectExpr("*", f"{gradient} AS gradient")
-        return self._states.save(state.selectExpr("index", "mean", "scale", "weight", f"{basis} AS basis"))
-
-
-def _fit_table(objective: _TableObjective, start: DataFrame, earlier: list[float]) -> LinearFit:
-    trial = objective.moved(start, "0D")
-    state, objectives = objective.accepted(trial, "array(gradient)"), [*earlier, trial.objective]
-    for iteration in range(_MAX_ITERATIONS):
-        width = 2 * min(iteration, _REMEMBERED_STEPS) + 1
-        products, squared_gradient = _dot_products(state, width)
+            losses, slopes = (logits - labels) ** 2, 2 * (logits - labels)
+        pulls = sum(entries.pulls(slopes, len(weights)) for entries in block.entries)
+        totals = losses.sum(), slopes.sum()
+        for part, values in zip(parts, np.split(pulls, np.cumsum([len(part.values) for part in parts]))):
+            yield part.shard, _Pulls(number, values, *totals)
+
+
+def _step(pieces: Addressed, direction: np.ndarray, count: int, l2: float) -> Addressed:
+    """Each shard after a step, which joins its basis together with the new gradient."""
+    for number, own in received(pieces):
+        (shard,), parts = own[_Shard], sorted(own[_Pulls], key=lambda part: part.block)
+        step, pulls = direction @ shard.basis, -shard.mean * sum(part.slope for part in parts)
+        for part in parts:
+            pulls[shard.routes[part.block]] += part.values
+        moved = replace(shard, weights=shard.weights + shard.scale * step)
+        gradient = shard.scale * (pulls / count + 2 * l2 * moved.penalised)
+        earlier = [*shard.basis[:-1], step, gradient - shard.basis[-1]] if len(direction) else []
+        basis = np.array([*earlier[-2 * _REMEMBERED_STEPS :], gradient])
+        yield number, replace(moved, basis=basis, loss=sum(part.loss for part in parts) / count)
+
+
+def _minimize(objective: _Objective, start: RDD, earlier: list[float]) -> LinearFit:
+    trial = objective.moved(start, np.empty(0))
+    objectives = [*earlier, trial.objective]
+    for iteration in range(1, _MAX_ITERATIONS + 1):
         # The penalty makes the objective strongly convex, so the gradient bounds the remaining gap.
-        if squared_gradient / (4 * objective.l2) <= _GAP:
-            uncentred = f"weight - if(index = {BIAS}, {sql.number(trial.shift)}, 0D) AS weight"
-            return LinearFit(state.selectExpr("index", uncentred), objectives)
-        direction = _direction(products)
+        if trial.squared_gradient / (4 * objective.l2) <= _GAP:
+            return LinearFit(objective.weights(trial), objectives)
+        shards = trial.shards if iteration % _STORED_EVERY else objective.stored(trial.shards)
+        direction, gradient = _direction(trial.products), trial.products[-1]
         while True:
-            step = sql.total(f"{sql.number(share)} * basis[{k}]" for k, share in enumerate(direction))
-            trial = objective.moved(state, step)
-            if trial.objective <= objectives[-1] + 1e-4 * direction @ products[-1] + 1e-12:
+            trial = objective.moved(shards, direction)
+            if trial.objective <= objectives[-1] + 1e-4 * direction @ gradient + 1e-12:
                 break
             direction = direction / 2
-        kept = min(width - 1, 2 * _REMEMBERED_STEPS - 2)
-        basis = f"concat(slice(basis, {width - kept}, {kept}), array(step, gradient - basis[{width - 1}], gradient))"
-        state = objective.accepted(trial, basis)
         objectives.append(trial.objective)
     raise ArithmeticError(f"the linear fit has not converged after {_MAX_ITERATIONS} iterations")
 
 
-def _dot_products(state: DataFrame, width: int) -> tuple[np.ndarray, float]:
-    """The dot products of all basis vectors, and the squared length of the unscaled gradient."""
-    pairs = list(combinations_with_replacement(range(width), 2))
-    sums, squared_gradient = state.selectExpr(
-        sql.array(f"sum(basis[{left}] * basis[{right}])" for left, right in pairs),
-        f"sum(pow(basis[{width - 1}] / scale, 2))",
-    ).collect()[0]
-    products = np.empty((width, width))
-    for (left, right), total in zip(pairs, sums):
-        products[left, right] = products[right, left] = total
-    return products, squared_gradient
-
-
 def _direction(products: np.ndarray) -> np.ndarray:
     """The quasi-Newton direction as a combination of the basis vectors, by the two-loop recursion."""
     shares = np.zeros(len(products))
