@@ -14,7 +14,6 @@ from clickloom.functions import scalars, sql
 from clickloom.model import Model
 from clickloom.operators import assembly, histories
 from clickloom.operators.histories import Sessions
-from clickloom.operators.lookup import Lookup
 from clickloom.plans import datasets, shop_models
 from clickloom.plans.datasets import HISTORY_FEATURES, SHOP_DIMS
 from clickloom.plans.shop_models import history_lists, history_model, shop_features, two_task_model
@@ -28,6 +27,8 @@ POOLINGS = {
     "peak": {"combiner": "max"},
     "weighted": {"combiner": "mean", "length": "seq_length", "weights": "hist_weight"},
 }
+# Blocks of examples follow their key. This one puts like histories side by side: they pack well and share tokens.
+_BY_USER = "struct(user_id, event_id) AS by_user"
 
 
 def _history_part(family: str, history: Sequence[str], scope: str = "", **options) -> Model:
@@ -102,20 +103,21 @@ def user_top_items(spark: SparkSession, data_dir: str, output_dir: str | None =
         .selectExpr("user_id", "item_id", "last.*")
     )
 
-    def current_histories() -> Lookup:
+    def current_histories() -> DataFrame:
         clicks = log.where("click = 1").select("user_id", "event_time", "event_id", *HISTORY_FEATURES)
+        lists = (f"events.{name} AS hist_{name}" for name in HISTORY_FEATURES)
         latest = histories.latest_events(clicks, timeline, datasets.HISTORY_LENGTH)
-        return Lookup(files.materialize(latest, "histories"), "user_id")
+        return files.materialize(latest.selectExpr("user_id", *lists), "histories")
 
     clicked, predictor = runtime.concurrently(
         spark,
         current_histories,
         lambda: datasets.shop_predictor(spark, data_dir, history_model("din", HISTORY_FEATURES, None)),
     )
-    lists = {f"hist_{name}": f"events.{name}" for name in HISTORY_FEATURES}
-    samples = clicked.join(runtime.spread(candidates, "event_id"), ["user_id"], lists, "event_id")
+    # A user has at most one candidate per item, and this join moves each history once, however many there are.
+    samples = runtime.spread(candidates, "user_id").join(clicked.hint("merge"), "user_id", "left")
     place = "row_number() OVER (PARTITION BY user_id ORDER BY round(pred, 9) DESC, item_id) AS place"
-    scored = predictor.predict(samples, ["event_id", "user_id", "item_id"])
+    scored = predictor.predict(samples.selectExpr("*", _BY_USER), ["by_user", "user_id", "item_id"])
     ranked = scored.selectExpr("user_id", "item_id", place, "pred")
     return Output(spark, output_dir).table("ranked_items", ranked.where(F.col("place") <= items))
 

@@ -169,3 +169,9 @@ def test_the_vectors_of_pooled_lists_are_not_shuffled(spark):
     plan = plan_of(assembly.with_fields(rows, ["key"], [CategoryList("tags", 1)], saved))
     down_to_unfolding = plan.partition("Generate")[0]
     assert "Join" in down_to_unfolding and "Exchange" not in down_to_unfolding
+
+
+def test_a_history_is_shuffled_once_and_not_with_each_candidate(unbroadcast, tiny_dir, monkeypatch):
+    monkeypatch.setattr(Output, "table", lambda output, name, frame: frame)
+    plan = plan_of(JOBS["user_top_items"](unbroadcast, tiny_dir))
+    assert re.search(r"SortMergeJoin \[user_id#\w+\], \[user_id#\w+\], LeftOuter", plan)
