@@ -86,7 +86,8 @@ def behavior_history_score(spark: SparkSession, data_dir: str, output_dir: str |
         lambda: histories.with_history(events, timeline, HISTORY_FEATURES, datasets.HISTORY_LENGTH),
         lambda: datasets.shop_predictor(spark, data_dir, history_model("din", HISTORY_FEATURES, "seq_length")),
     )
-    return Output(spark, output_dir).table("predictions", predictor.predict(samples, ["event_id", "seq_length"]))
+    scored = predictor.predict(samples.selectExpr("*", _BY_USER), ["by_user", "seq_length"])
+    return Output(spark, output_dir).table("predictions", scored.select("by_user.event_id", "seq_length", "pred"))
 
 
 def user_top_items(spark: SparkSession, data_dir: str, output_dir: str | None = None, items: int = 10) -> DataFrame:

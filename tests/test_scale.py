@@ -175,3 +175,8 @@ def test_a_history_is_shuffled_once_and_not_with_each_candidate(unbroadcast, tin
     monkeypatch.setattr(Output, "table", lambda output, name, frame: frame)
     plan = plan_of(JOBS["user_top_items"](unbroadcast, tiny_dir))
     assert re.search(r"SortMergeJoin \[user_id#\w+\], \[user_id#\w+\], LeftOuter", plan)
+
+
+def test_the_histories_of_a_user_are_packed_together(unbroadcast, tiny_dir, monkeypatch):
+    monkeypatch.setattr(Output, "table", lambda output, name, frame: frame)
+    assert "Sort [by_user#" in plan_of(JOBS["behavior_history_score"](unbroadcast, tiny_dir))
