@@ -1,15 +1,17 @@
 """Long epochs: stretches of steps on shards give the model of single steps, with far less traffic."""
 
 import gc
+import pickle
 from dataclasses import replace
 
 import pytest
 from pyspark import RDD
 
 from clickloom import Category, CategoryList, Dense, Model, runtime, training
+from clickloom.operators import scoring
 from clickloom.sources import outputs
 from clickloom.sources.batch_table import BatchTable
-from clickloom.training import Settings, pieces
+from clickloom.training import Settings, pieces, shards
 from tests.support.results import assert_same_rows, rows_of, stopping_at
 
 FEATURES = [Category("a", 3), Category("b", 2, trainable=False), CategoryList("tags"), Dense("x")]
@@ -118,3 +120,11 @@ def test_small_batches_give_the_same_model_without_shuffles_for_each_step(step_b
     monkeypatch.setattr(RDD, "partitionBy", lambda rdd, count: shuffles.append(count) or partition_by(rdd, count))
     assert_same_fit(data, fitted_with(SETTINGS)[0], step_by_step)
     assert fitted_with(replace(SETTINGS, epochs=1, batch_size=40))[1] < 20
+
+
+def test_a_block_holds_the_text_of_each_token_once(spark):
+    features = [Category("a")]
+    rows = spark.range(0, 500, 1, 1).selectExpr("id", "0 AS _batch", "'frequent' || id % 2 AS a")
+    runtime.ship_package(spark)
+    batch = shards.Batch.of([0], scoring.encode(rows, features, ["id", "_batch"]), features, None, 1, 1)
+    assert pickle.dumps(batch.blocks.collect()).count(b"frequent") == 2
