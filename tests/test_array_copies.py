@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from clickloom.networks import interactions
 from clickloom.networks.layers import ACTIVATIONS, Net
 
 
@@ -22,3 +23,9 @@ def test_a_hidden_layer_needs_one_array_and_leaves_its_input_alone(activation):
     hidden, peak = with_peak_bytes(lambda: net.hidden("first", given, 128))
     assert peak < 1.5 * hidden.nbytes and (given == 1).all()
     assert np.allclose(hidden, ACTIVATIONS[activation](given @ net.layers["own/first", "kernel"]))
+
+
+def test_experts_are_mixed_into_one_running_total():
+    experts, gate = [np.full((1024, 128), value) for value in (1.0, 2.0, 8.0)], np.tile([0.5, 0.25, 0.25], (1024, 1))
+    mixed, peak = with_peak_bytes(lambda: interactions.mix(experts, gate))
+    assert peak < 2.5 * mixed.nbytes and (mixed == 3).all() and (experts[0] == 1).all()
