@@ -29,3 +29,9 @@ def test_experts_are_mixed_into_one_running_total():
     experts, gate = [np.full((1024, 128), value) for value in (1.0, 2.0, 8.0)], np.tile([0.5, 0.25, 0.25], (1024, 1))
     mixed, peak = with_peak_bytes(lambda: interactions.mix(experts, gate))
     assert peak < 2.5 * mixed.nbytes and (mixed == 3).all() and (experts[0] == 1).all()
+
+
+def test_pair_products_are_summed_without_a_copy_of_all_fields():
+    fields = np.random.default_rng(2).normal(size=(256, 21, 16))
+    summed, peak = with_peak_bytes(lambda: interactions.bi_interaction(fields))
+    assert peak < fields.nbytes / 2 and np.allclose(summed, interactions.pair_products(fields).sum(1))
