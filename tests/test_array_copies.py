@@ -3,10 +3,15 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from clickloom import Category, CategoryList, Model
 from clickloom.networks import interactions
+from clickloom.networks.examples import Vectors
 from clickloom.networks.layers import ACTIVATIONS, Net
+from clickloom.operators.scoring import dry_run
+from clickloom.training import sums
 
 
 def with_peak_bytes(compute):
@@ -35,3 +40,13 @@ def test_pair_products_are_summed_without_a_copy_of_all_fields():
     fields = np.random.default_rng(2).normal(size=(256, 21, 16))
     summed, peak = with_peak_bytes(lambda: interactions.bi_interaction(fields))
     assert peak < fields.nbytes / 2 and np.allclose(summed, interactions.pair_products(fields).sum(1))
+
+
+def test_the_gradient_of_attention_holds_few_slots_at_a_time():
+    features = [Category("item", 4), CategoryList("hist_item", 4, table="item", combiner=None)]
+    model = Model("din", features, options={"history": ["item"], "hidden": (8,)})
+    rows = pa.table({"label": [0, 1] * 128, "input_item": ["1"] * 256, "input_hist_item": [["1"] * 32] * 256})
+    vectors = Vectors(pa.table({"table_name": ["item"], "token": ["1"], "weights": [[0.1] * 5]}))
+    layers, _ = dry_run(model, {}, seed=3)
+    (found,), peak = with_peak_bytes(lambda: list(sums.task_gradient([rows], vectors, model, layers)))
+    assert peak < 12 << 20 and found["uses"][0].as_py() == 256 * 33
