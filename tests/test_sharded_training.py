@@ -11,7 +11,7 @@ from clickloom import Category, CategoryList, Dense, Model, runtime, training
 from clickloom.operators import scoring
 from clickloom.sources import outputs
 from clickloom.sources.batch_table import BatchTable
-from clickloom.training import Settings, pieces, shards
+from clickloom.training import Settings, pieces, shards, trainer
 from tests.support.results import assert_same_rows, rows_of, stopping_at
 
 FEATURES = [Category("a", 3), Category("b", 2, trainable=False), CategoryList("tags"), Dense("x")]
@@ -128,3 +128,15 @@ def test_a_block_holds_the_text_of_each_token_once(spark):
     runtime.ship_package(spark)
     batch = shards.Batch.of([0], scoring.encode(rows, features, ["id", "_batch"]), features, None, 1, 1)
     assert pickle.dumps(batch.blocks.collect()).count(b"frequent") == 2
+
+
+def test_small_batches_of_a_costly_model_are_shared_among_tasks(step_by_step, spark, monkeypatch):
+    def recording(own, stretch, *arguments):
+        blocks.extend(stretch[0].blocks.glom().map(len).collect())
+        return trained(own, stretch, *arguments)
+
+    data, blocks, trained = staged(spark), [], shards.Shards.trained
+    monkeypatch.setattr(shards.Shards, "trained", recording)
+    monkeypatch.setattr(trainer, "_SLICE_PRODUCTS", 1000)
+    assert_same_fit(data, training.fit(MODEL, data, SETTINGS), step_by_step)
+    assert blocks == [1] * spark.sparkContext.defaultParallelism * SETTINGS.epochs
