@@ -140,3 +140,10 @@ def test_small_batches_of_a_costly_model_are_shared_among_tasks(step_by_step, sp
     monkeypatch.setattr(trainer, "_SLICE_PRODUCTS", 1000)
     assert_same_fit(data, training.fit(MODEL, data, SETTINGS), step_by_step)
     assert blocks == [1] * spark.sparkContext.defaultParallelism * SETTINGS.epochs
+
+
+@pytest.mark.parametrize("block_rows", [60, 200])
+def test_a_stretch_in_several_legs_gives_the_same_model(step_by_step, configured, monkeypatch, block_rows):
+    data = staged(configured({"spark.clickloom.blockRows": block_rows}))
+    monkeypatch.setattr(shards, "_LEG_BATCHES", 2)
+    assert_same_fit(data, training.fit(MODEL, data, SETTINGS), step_by_step)
