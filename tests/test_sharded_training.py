@@ -147,3 +147,11 @@ def test_a_stretch_in_several_legs_gives_the_same_model(step_by_step, configured
     data = staged(configured({"spark.clickloom.blockRows": block_rows}))
     monkeypatch.setattr(shards, "_LEG_BATCHES", 2)
     assert_same_fit(data, training.fit(MODEL, data, SETTINGS), step_by_step)
+
+
+def test_lists_are_encoded_once_however_often_the_examples_are_read(spark):
+    model = Model("linear", [CategoryList("tags", size=10, hashed=True)])
+    rows = spark.range(6).selectExpr("id", "id % 2 AS label", "sequence(0, id) AS tags", "'train' AS subset")
+    data = training.stage(rows, "id", model)
+    assert data.examples.inputFiles()
+    assert sorted(data.examples.collect()) == scoring.encode(rows, model.features, data.carried).collect()
