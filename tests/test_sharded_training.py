@@ -155,3 +155,13 @@ def test_lists_are_encoded_once_however_often_the_examples_are_read(spark):
     data = training.stage(rows, "id", model)
     assert data.examples.inputFiles()
     assert sorted(data.examples.collect()) == scoring.encode(rows, model.features, data.carried).collect()
+
+
+def test_models_with_the_same_inputs_share_the_blocks_of_a_batch(data):
+    def first_batch(rows, model):
+        return trainer._Layout(rows, 2, model, shards=2).stretch([0])[0]
+
+    batch = first_batch(data, MODEL)
+    assert first_batch(data, Model("mlp", FEATURES)) is batch
+    assert first_batch(data, Model("mlp", FEATURES[:1])) is not batch
+    assert first_batch(data.validation(), MODEL) is not batch
