@@ -165,3 +165,10 @@ def test_models_with_the_same_inputs_share_the_blocks_of_a_batch(data):
     assert first_batch(data, Model("mlp", FEATURES)) is batch
     assert first_batch(data, Model("mlp", FEATURES[:1])) is not batch
     assert first_batch(data.validation(), MODEL) is not batch
+
+
+def test_many_small_batches_are_written_by_few_tasks(spark):
+    dealt = staged(spark).batches(range(30), 30)
+    writers = {path.rpartition("/")[2].split("-")[1] for path in dealt.inputFiles()}
+    assert len(dealt.inputFiles()) == 30 and len(writers) <= spark.sparkContext.defaultParallelism
+    assert dealt.where("_batch = pmod(xxhash64(id, 'deal'), 30)").count() == 800
