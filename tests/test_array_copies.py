@@ -11,7 +11,7 @@ from clickloom.networks import interactions
 from clickloom.networks.examples import Vectors
 from clickloom.networks.layers import ACTIVATIONS, Net
 from clickloom.operators.scoring import dry_run
-from clickloom.training import sums
+from clickloom.training import shards, sums
 
 
 def with_peak_bytes(compute):
@@ -50,3 +50,21 @@ def test_the_gradient_of_attention_holds_few_slots_at_a_time():
     layers, _ = dry_run(model, {}, seed=3)
     (found,), peak = with_peak_bytes(lambda: list(sums.task_gradient([rows], vectors, model, layers)))
     assert peak < 12 << 20 and found["uses"][0].as_py() == 256 * 33
+
+
+def test_a_step_adds_up_the_gradients_of_its_blocks_one_by_one():
+    size, blocks = 4096, 64
+    rows = shards._Rows(
+        layers=["1"],
+        routes={0: {block: np.array([0, 1 + block % 2]) for block in range(blocks)}},
+        offsets=np.array([0, size, size + 2, size + 4]),
+        **dict.fromkeys(("first_rate", "rate", "penalty"), np.ones(3)),
+        **dict.fromkeys(("is_linear", "is_loss"), np.zeros(3, bool)),
+        weights=np.zeros(size + 4, np.float32),
+        squares=np.zeros(size + 4),
+        moved=np.zeros(3),
+    )
+    parts = [(0, shards._Gradient(block, np.array([0, 1]), np.ones(size + 2))) for block in range(blocks)]
+    _, peak = with_peak_bytes(lambda: list(shards._update([(0, rows), *parts], batch=0, batches=1)))
+    assert peak < 8 * size * blocks / 2
+    assert list(rows.squares) == [64**2] * size + [32**2] * 4 and list(rows.moved) == [0, -32, -32]

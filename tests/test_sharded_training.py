@@ -9,7 +9,7 @@ from pyspark import RDD
 
 from clickloom import Category, CategoryList, Dense, Model, runtime, training
 from clickloom.operators import scoring
-from clickloom.sources import outputs
+from clickloom.sources import files, outputs
 from clickloom.sources.batch_table import BatchTable
 from clickloom.training import Settings, pieces, shards, trainer
 from tests.support.results import assert_same_rows, rows_of, stopping_at
@@ -172,3 +172,16 @@ def test_many_small_batches_are_written_by_few_tasks(spark):
     writers = {path.rpartition("/")[2].split("-")[1] for path in dealt.inputFiles()}
     assert len(dealt.inputFiles()) == 30 and len(writers) <= spark.sparkContext.defaultParallelism
     assert dealt.where("_batch = pmod(xxhash64(id, 'deal'), 30)").count() == 800
+
+
+@pytest.mark.parametrize("own", [None, "20000"])
+def test_examples_are_encoded_by_methods_that_the_jvm_compiles(configured, monkeypatch, own):
+    def recording(frame, *arguments):
+        limits.add(session.conf.get(key))
+        return materialize(frame, *arguments)
+
+    key, limits, materialize = "spark.sql.codegen.hugeMethodLimit", set(), files.materialize
+    session = configured({key: own} if own else {})
+    monkeypatch.setattr(files, "materialize", recording)
+    staged(session).batch(0, 2)
+    assert limits == {own or "8000"} and session.conf.get(key, None) == own
