@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from clickloom import Category, CategoryList, Model
-from clickloom.networks import interactions
+from clickloom.networks import interactions, tabular
 from clickloom.networks.examples import Vectors
+from clickloom.networks.inputs import Inputs
 from clickloom.networks.layers import ACTIVATIONS, Net
 from clickloom.operators.scoring import dry_run
 from clickloom.training import shards, sums
@@ -68,3 +69,23 @@ def test_a_step_adds_up_the_gradients_of_its_blocks_one_by_one():
     _, peak = with_peak_bytes(lambda: list(shards._update([(0, rows), *parts], batch=0, batches=1)))
     assert peak < 8 * size * blocks / 2
     assert list(rows.squares) == [64**2] * size + [32**2] * 4 and list(rows.moved) == [0, -32, -32]
+
+
+def with_random_layers(formula):
+    random = np.random.default_rng(4)
+    formula(drawn := Net({}, "own", create=random))
+    return Net({key: random.normal(0, 0.3, layer.shape) for key, layer in drawn.layers.items()}, "own")
+
+
+def wide_inputs():
+    features = [Category(f"field{number}", 4) for number in range(26)]
+    return Inputs(features, np.random.default_rng(5).normal(size=(256, 26, 5)), {}, np.zeros((256, 0)))
+
+
+def test_attention_among_fields_holds_the_scores_of_few_examples():
+    x = wide_inputs()
+    net = with_random_layers(lambda new: tabular.difm(new, x))
+    assert with_peak_bytes(lambda: tabular.difm(net, x))[1] < 256 * 8 * 26 * 26 * 8
+    for scaled in (True, False):
+        given = (net, "{}", x.fields, 8, 8, scaled)
+        assert np.allclose(interactions.field_attention(*given), interactions.self_attention(*given), 0, 1e-12)
