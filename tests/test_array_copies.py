@@ -89,3 +89,11 @@ def test_attention_among_fields_holds_the_scores_of_few_examples():
     for scaled in (True, False):
         given = (net, "{}", x.fields, 8, 8, scaled)
         assert np.allclose(interactions.field_attention(*given), interactions.self_attention(*given), 0, 1e-12)
+
+
+def test_pair_scores_need_no_vector_for_every_pair():
+    x = wide_inputs()
+    net = with_random_layers(lambda new: tabular.deepfefm(new, x, hidden=()))
+    assert with_peak_bytes(lambda: tabular.deepfefm(net, x, hidden=()))[1] < 256 * 325 * 4 * 8
+    given = (net, "pairs", x.fields)
+    assert np.allclose(interactions.bilinear_scores(*given), interactions.bilinear(*given).sum(2), 0, 1e-12)
