@@ -97,3 +97,12 @@ def test_pair_scores_need_no_vector_for_every_pair():
     assert with_peak_bytes(lambda: tabular.deepfefm(net, x, hidden=()))[1] < 256 * 325 * 4 * 8
     given = (net, "pairs", x.fields)
     assert np.allclose(interactions.bilinear_scores(*given), interactions.bilinear(*given).sum(2), 0, 1e-12)
+
+
+def test_compressed_interactions_hold_the_products_of_few_examples():
+    x = wide_inputs()
+    net = with_random_layers(lambda new: tabular.xdeepfm(new, x))
+    outputs, peak = with_peak_bytes(lambda: tabular.xdeepfm(net, x))
+    assert peak < 256 * 4 * 26 * 64 * 8 / 2
+    last = tabular.xdeepfm(net, Inputs(x.declared, x.rows[-1:], {}, x.numbers[-1:]))
+    assert outputs["cin_logit"][-1] == pytest.approx(last["cin_logit"][0], rel=1e-12)
